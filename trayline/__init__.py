@@ -1,5 +1,5 @@
 """Trayline: a PySpark warehouse for restaurant self-order kiosks.
 
 Raw order documents, device events and master-data feeds go in; dimensions, facts, reports and
-model features come out. ``python -m trayline --list`` names every job.
+model features come out. ``python -m trayline --help`` names every job.
 """

@@ -77,11 +77,9 @@ def location_catalogs(listings: DataFrame) -> DataFrame:
 def sellable_menu(listings: DataFrame, menu_items: DataFrame, sites: DataFrame) -> DataFrame:
     """Each organisation's active items and combos, once per catalog and category name."""
     sellable = menu_items.where(f"{IS_SELLABLE} AND entitytype IN ('Item', 'Combo')")
-    key = ("organizationid", "catalogid", "categoryname", "menuitemid")
-    placed = owned(listings, sites).select(*key).distinct()
-    return placed.join(sellable, ["catalogid", "menuitemid"]).selectExpr(
-        *key, "entitytype AS item_type", "menuitemname", "calories"
-    )
+    described = sellable.selectExpr("catalogid", "menuitemid", "entitytype AS item_type", "menuitemname", "calories")
+    placed = owned(listings, sites).select("organizationid", "catalogid", "categoryname", "menuitemid").distinct()
+    return placed.join(described, ["catalogid", "menuitemid"]).select(*placed.columns, *described.columns[2:])
 
 
 def classify(listings: DataFrame, rules: Sequence[tuple[int, Sequence[str]]] = CLASS_RULES) -> DataFrame:

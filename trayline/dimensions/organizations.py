@@ -86,11 +86,11 @@ def owned(rows: DataFrame, sites: DataFrame) -> DataFrame:
     return rows.join(sites.where("organizationid IS NOT NULL").select("locationid", "organizationid"), "locationid")
 
 
-def tenant_scope(tenant: str | None) -> Column:
+def tenant_scope(tenant: str | None, organization: str = "organizationid", location: str = "locationid") -> Column:
     """The condition for rows of one location ('loc-...') or organisation; for all rows without a tenant."""
     if tenant is None:
         return F.lit(True)
-    return F.col("locationid" if tenant.startswith("loc-") else "organizationid") == tenant
+    return F.col(location if tenant.startswith("loc-") else organization) == tenant
 
 
 def feature_flag(feature: str) -> Column:

@@ -36,6 +36,7 @@ def abandoned_sessions(events: DataFrame, kiosks: DataFrame) -> DataFrame:
             "token AS ordersessionid",
             "concat('abort-', id) AS transactionheaderid",
             "device AS kioskid",
+            "string(NULL) AS frequentcustomerid",
             "concat('ord-', coalesce(nullif(payload.order.sessionId, ''), token)) AS orderid",
             "if(eventtype IN ('Abandoned', 'Exception'), 'Abandoned', 'Cancelled') AS orderstatus",
             "decode(try_cast(payload.channel AS int), 1, 'OnlineOrdering', 2, 'External', 'Kiosk') AS channel",

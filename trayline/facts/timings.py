@@ -6,8 +6,9 @@ from trayline.facts.milestones import Milestone, combining, reduce_sessions
 from trayline.facts.orders import kept_documents
 from trayline.functions.times import seconds_between
 from trayline.jobs import job
+from trayline.operators.merge import Policy, fill
 from trayline.sources.feeds import Feeds
-from trayline.sources.warehouse import TableSpec, Warehouse
+from trayline.sources.warehouse import Table, TableSpec, Warehouse
 from trayline.staging.entities import ORDER_KEY
 from trayline.staging.events import kiosk_events
 
@@ -53,6 +54,11 @@ def with_page_timings(orders: DataFrame, sessions: DataFrame) -> DataFrame:
     return with_durations(orders.join(sessions.select(*SESSION_KEY, *PAGE_MILESTONES), list(SESSION_KEY), "left"))
 
 
+def fill_stored_timings(orders: Table, sessions: DataFrame) -> None:
+    """Let late events supply the milestones that stored orders still lack. Stored times stay."""
+    orders.update(sessions.select(*SESSION_KEY, *PAGE_MILESTONES), SESSION_KEY, Policy(fill), derive=with_durations)
+
+
 @job
 def order_page_timings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give each order the time spent on the menu, review and payment pages, to show where guests stall."""

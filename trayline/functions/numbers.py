@@ -38,5 +38,15 @@ def rounded_ratio(numerator: Column, denominator: Column, precision: int, scale:
 
 
 def zero_filled(*names: str) -> dict[str, Column]:
-    """Columns for ``withColumns`` that replace a missing number with 0."""
-    return {name: F.expr(f"coalesce({name}, 0)") for name in names}
+    """Columns for ``withColumns`` that replace a missing number with 0. A tinyint zero widens no type."""
+    return {name: F.expr(f"coalesce({name}, 0Y)") for name in names}
+
+
+def money_per(total: Column, count: Column) -> Column:
+    """A money total divided by a count, rounded as money; null when the count is 0."""
+    return rounded_ratio(total, F.nullifzero(count), 22, 3)
+
+
+def money_average(amount: str) -> Column:
+    """The mean of an amount's non-null values, as money."""
+    return money_per(F.sum(amount), F.count(amount)).cast(MONEY)

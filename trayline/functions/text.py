@@ -25,3 +25,9 @@ def comma_list(values: Column | str) -> Column:
     """The distinct non-empty values of an array, sorted and joined by commas; null without any."""
     present = F.array_remove(F.array_distinct(values), "")
     return non_empty(F.array_join(F.sort_array(present), ","))
+
+
+def record_list(records: Column | str, *fields: str) -> Column:
+    """An array of records as 'a:b,a:b' text, in the array's order; null when it is empty."""
+    entries = F.transform(records, lambda record: F.concat_ws(":", *(record[name] for name in fields)))
+    return non_empty(F.array_join(entries, ","))

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -89,3 +90,8 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` independent frames side by side."""
+    return run_concurrently(frames[0].sparkSession, (partial(materialize, rows) for rows in frames))

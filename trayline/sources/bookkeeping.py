@@ -45,15 +45,15 @@ class FolderRegistry:
         self.table = warehouse[registry_spec(load)]
         self.is_new = not self.table.exists
         entries = [] if self.is_new else self.table.read().collect()
-        self.completed = {entry.bronze_folderpath for entry in entries if entry.status == "completed"}
+        self.completed = {entry.bronze_folderpath: entry.file_count for entry in entries if entry.status == "completed"}
         self.run_number = 1 + max((entry.run_number for entry in entries), default=0)
 
     def pending(self, deliveries: DataFrame, folder: str | None = None) -> HourFolders:
-        """The folders of ``deliveries`` that are not completed, or just ``folder`` if it is one of them."""
+        """The folders of ``deliveries``, or just ``folder``, that are not completed or have grown since."""
         if folder:
             deliveries = deliveries.where(F.col("bronze_folderpath") == folder)
         counts = deliveries.groupBy("bronze_folderpath").count().collect()
-        return HourFolders({path: count for path, count in counts if path and path not in self.completed})
+        return HourFolders({path: count for path, count in counts if count > self.completed.get(path, 0)})
 
     def record(self, *taken: HourFolders) -> None:
         """Mark folders with files as completed. Those without are 'not found' and stay pending."""

@@ -23,6 +23,23 @@ from trayline.sources.files import Files
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def dates_of(rows: DataFrame, date_columns: Sequence[str]) -> Column:
+    """A condition for the dates that occur in ``rows``, and for undated rows.
+
+    The distinct dates, of which a calendar has few, become literals that prune folders and files.
+    """
+    condition = F.lit(True)
+    if date_columns:
+        dates = rows.agg(*(F.collect_set(name) for name in date_columns)).first()
+        for name, values in zip(date_columns, dates):
+            condition &= F.col(name).isin(values) | F.isnull(name)
+    return condition
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """Name, key and layout of a stored table.
@@ -91,28 +108,34 @@ class Table:
         keys = keys or self.spec.keys
         with cached(rows):
             # The semi join lets a small batch be broadcast, so the stored keys need no shuffle.
-            known = merge.matching(self._near(self.read(), rows), rows, keys)
+            known = merge.matching(self.read().where(dates_of(rows, self.spec.key_dates)), rows, keys)
             return self.append(merge.unseen(rows, known, keys))
 
     def upsert(
-        self, rows: DataFrame, policy: merge.Policy = merge.Policy(), derive: Transform = lambda rows: rows
+        self, rows: DataFrame, policy: merge.Policy = merge.Policy(), derive: Transform = _unchanged
     ) -> DataFrame:
         """Merge in one row per key, then let ``derive`` recompute the dependent columns."""
         if not self.exists:
             return self.append(derive(rows))
         with cached(rows):
             return self.rewrite(
-                lambda stored: merge.matching(self._near(stored, rows), rows, self.spec.keys),
+                lambda stored: merge.matching(stored.where(dates_of(rows, self.spec.key_dates)), rows, self.spec.keys),
                 lambda stored: derive(merge.upsert(stored, rows, self.spec.keys, policy)),
             )
 
-    def update(self, changes: DataFrame, keys: Sequence[str] = (), policy: merge.Policy = merge.Policy()) -> DataFrame:
+    def update(
+        self,
+        changes: DataFrame,
+        keys: Sequence[str] = (),
+        policy: merge.Policy = merge.Policy(),
+        derive: Transform = _unchanged,
+    ) -> DataFrame:
         """Apply the columns of ``changes`` to the stored rows with the same ``keys``."""
         keys = keys or self.spec.keys
         with cached(changes):
             return self.rewrite(
                 lambda stored: merge.matching(stored, changes, keys),
-                lambda stored: merge.update(stored, changes, keys, policy),
+                lambda stored: derive(merge.update(stored, changes, keys, policy)),
             )
 
     def replace_where(self, condition: Column, rows: DataFrame) -> DataFrame:
@@ -139,15 +162,6 @@ class Table:
         rows = change(self._scan(current.schema, sorted(touched)))
         return self._write(rows, _Version(current.number, current.schema, kept))
 
-    def _near(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        """The stored rows of the key dates in ``rows``. Only distinct calendar dates are gathered."""
-        if not self.spec.key_dates:
-            return stored
-        dates = rows.agg(*(F.collect_set(name) for name in self.spec.key_dates)).first()
-        for name, values in zip(self.spec.key_dates, dates):
-            stored = stored.where(F.col(name).isin(values) | F.isnull(name))
-        return stored
-
     def _folders_with(self, current: _Version, affected: Transform) -> set[str]:
         if not current.folders:
             return set()
