@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trayline.dimensions.organizations import locations, with_owner
-from trayline.functions.payloads import leaf, with_payload
+from trayline.functions.payloads import leaf, parse_payload, with_payload
 from trayline.functions.times import iso_date
 from trayline.jobs import job
-from trayline.operators.ranking import first_per_key, latest_by_key
+from trayline.operators.ranking import latest_by_key
 from trayline.sources.feeds import Feeds
 
 WEATHER_KEY = ("locationid", "weatherdate", "hh")
@@ -27,25 +27,32 @@ MEASURES = {
 }
 
 
+def _daily_reports(weather_days: DataFrame, entry_type: str) -> DataFrame:
+    """The last usable call for each location and ``weatherdate``, with its hourly ``entries`` in key order."""
+    calls = weather_days.where(F.col("weatherinfo").startswith('{"Date":'))
+    calls = with_payload(calls, "weatherinfo", f"struct<Date string, Hours map<string,{entry_type}>>", "report")
+    # One entry that is not an object nulls the whole typed map. Only then are the entries parsed one by one.
+    as_text = parse_payload("weatherinfo", "struct<Hours map<string,string>>")["Hours"]
+    hours = F.coalesce("report.Hours", F.transform_values(as_text, lambda _, text: parse_payload(text, entry_type)))
+    reports = calls.withColumns(
+        {"weatherdate": iso_date(F.col("report.Date")), "entries": F.sort_array(F.map_entries(hours))["value"]}
+    )
+    return latest_by_key(reports.where("weatherdate IS NOT NULL"), ["locationid", "weatherdate"], ["apicalldate"])
+
+
 def weather_hours(
     weather_days: DataFrame, sites: DataFrame, measures: Mapping[str, tuple[str, str]] = MEASURES
 ) -> DataFrame:
-    """One typed row per location, day and local hour, from the last call that reported that day."""
-    reports = weather_days.where(F.col("weatherinfo").startswith('{"Date":'))
-    reports = with_payload(reports, "weatherinfo", "struct<Date string, Hours map<string,string>>", "report")
-    reports = reports.withColumn("weatherdate", iso_date(F.col("report.Date"))).where("weatherdate IS NOT NULL")
-    entries = latest_by_key(reports, ["locationid", "weatherdate"], ["apicalldate"]).selectExpr(
-        "locationid", "weatherdate", "explode(report.Hours) AS (entry_key, json)"
-    )
+    """One typed row per location, day and local hour. Of entries for the same hour, the least key counts."""
     entry_type = f"struct<Hour string, {', '.join(f'{key} string' for key, _ in measures.values())}>"
-    hours = (
-        with_payload(entries, "json", entry_type, "entry")
+    return (
+        with_owner(_daily_reports(weather_days, entry_type), sites)
+        .selectExpr("*", "transform(entries, entry -> try_cast(entry.Hour AS int)) AS hours")
+        .selectExpr("*", "posexplode(entries) AS (position, entry)")
+        .selectExpr("*", "hours[position] AS hh", "year(weatherdate) AS yyyy", "weekofyear(weatherdate) AS ww")
+        .where("array_position(hours, hh) = position + 1")
         .withColumns({name: leaf(f"entry.{key}", data_type) for name, (key, data_type) in measures.items()})
-        .withColumn("hh", leaf("entry.Hour", "int"))
-        .where("hh IS NOT NULL")
-    )
-    return with_owner(first_per_key(hours, WEATHER_KEY, ["entry_key"]), sites).selectExpr(
-        *WEATHER_KEY, "organizationid", "year(weatherdate) AS yyyy", "weekofyear(weatherdate) AS ww", *measures
+        .selectExpr(*WEATHER_KEY, "organizationid", "yyyy", "ww", *measures)
     )
 
 

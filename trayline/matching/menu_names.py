@@ -44,12 +44,12 @@ def similar_items(rules: DataFrame, menu_items: DataFrame, min_similarity: float
     items = menu_items.where("NOT is_item_deleted").select("catalogid", "menuitemid", "menuitemname", "itemunitprice")
     items = top_per_key(with_name_keys(items, "menuitemname", "item"), ["catalogid", "item_key"], ["menuitemid"], top, "namesake")
     modifiers, items = materialize_all(with_name_keys(modifiers, "modifiername", "modifier"), items)
-
-    def trigram_sets(rows: DataFrame, key: str) -> DataFrame:
-        return rows.selectExpr("catalogid AS block", f"{key} AS key").distinct().withColumn("tokens", trigrams("key"))
-
-    pairs = jaccard_join(trigram_sets(modifiers, "modifier_key"), trigram_sets(items, "item_key"), min_similarity)
-    pairs = pairs.withColumnsRenamed({"block": "catalogid", "left_key": "modifier_key", "right_key": "item_key"})
+    pairs = jaccard_join(
+        modifiers.selectExpr("catalogid AS block", "modifier_key AS text"),
+        items.selectExpr("catalogid AS block", "item_key AS text"),
+        trigrams,
+        min_similarity,
+    ).toDF("catalogid", "modifier_key", "item_key", "similarity")
     name = ["catalogid", "modifier_key"]
     ranked = top_per_key(pairs.join(items, ["catalogid", "item_key"]), name, [F.desc("similarity"), "menuitemid"], top, "match_rank")
     return modifiers.join(ranked, name)

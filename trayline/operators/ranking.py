@@ -1,7 +1,8 @@
 """Best rows per key.
 
 A filter on ``row_number`` is planned as a group limit on both sides of the shuffle, so a hot key
-sends at most ``k`` rows from each map task.
+sends at most ``k`` rows from each map task. Rows are sorted by the keys in the order given, and the
+sort is fastest when the first few bytes of the first key already tell most rows apart.
 """
 
 from collections.abc import Sequence

@@ -5,7 +5,9 @@ Near Duplicate Detection" (2008). With every set sorted rarest token first, two
 similar if they share a token near the start of both, so the commonest tokens are rarely joined on.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trayline.session import materialize
@@ -14,47 +16,51 @@ from trayline.session import materialize
 _SLACK = 1e-9
 
 
-def jaccard_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of sets in the same block whose similarity is at least ``threshold``.
+def jaccard_join(left: DataFrame, right: DataFrame, tokenize: Callable[[str], Column], threshold: float) -> DataFrame:
+    """The pairs of texts in the same block whose token sets have a similarity of at least ``threshold``.
 
-    Both sides have one row per (``block``, ``key``) with an array of distinct ``tokens``. The
-    result has ``block``, ``left_key``, ``right_key`` and ``similarity``.
+    Both sides have ``block`` and ``text``, and ``tokenize`` turns a named column into an array of
+    distinct tokens. The result has one row per ``block``, ``left_text`` and ``right_text``, with
+    their ``similarity``.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, got {threshold}")
-    sets = left.selectExpr("block", "key", "tokens", "true AS is_left").union(right.selectExpr("block", "key", "tokens", "false"))
-    prefixes = _prefixes(materialize(_rarest_first(sets)), threshold)
+    sets = materialize(_rarest_first(left.unionByName(right), tokenize))
 
-    def side(name: str, condition: str) -> DataFrame:
-        columns = (f"{column} AS {name}_{column}" for column in ("key", "tokens", "size", "rest"))
-        return prefixes.where(condition).selectExpr("block", "token", *columns)
+    def prefixes(rows: DataFrame, side: str) -> DataFrame:
+        """One row per token that could be a pair's first shared one, with the ``rest`` of the set from it on."""
+        length = f"size(tokens) - int(ceil({threshold}D * size(tokens) - {_SLACK}D)) + 1"
+        return (
+            rows.distinct()
+            .join(sets, "text")
+            .selectExpr("*", f"posexplode(slice(tokens, 1, {length})) AS (position, token)")
+            .selectExpr(
+                *("block", "token", f"text AS {side}_text"),
+                *(f"size(tokens) AS {side}_size", f"size(tokens) - position AS {side}_rest"),
+            )
+        )
 
     needed_overlap = f"{threshold / (1 + threshold)}D * (left_size + right_size) - {_SLACK}D"
-    return (
-        side("left", "is_left")
-        .join(side("right", "NOT is_left"), ["block", "token"])
+    # The optimizer takes an exploded side for as small as its input, and must not broadcast it.
+    candidates = (
+        prefixes(left, "left")
+        .join(prefixes(right, "right").hint("merge"), ["token", "block"])
         .where(f"least(left_rest, right_rest) >= {needed_overlap}")
-        .withColumn("shared", F.explode(F.array(F.array_intersect("left_tokens", "right_tokens"))))
-        # A pair meets once for each shared token of its prefixes. Only the first meeting counts.
-        .where("token = shared[0]")
-        .selectExpr("block", "left_key", "right_key", "size(shared) / (left_size + right_size - size(shared)) AS similarity")
+        .select("block", "left_text", "right_text")
+        .distinct()
+    )
+    shared = "size(array_intersect(left_tokens, right_tokens))"
+    return (
+        candidates.join(sets.toDF("left_text", "left_tokens"), "left_text")
+        .join(sets.toDF("right_text", "right_tokens"), "right_text")
+        .selectExpr(*candidates.columns, f"{shared} / (size(left_tokens) + size(right_tokens) - {shared}) AS similarity")
         .where(F.col("similarity") >= threshold)
     )
 
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Sort each set's tokens by how many pairs of its block would meet on them."""
-    postings = sets.selectExpr("block", "key", "is_left", "explode(tokens) AS token")
-    meetings = postings.groupBy("block", "token").agg(F.expr("double(count_if(is_left)) * count_if(NOT is_left) AS pairs"))
-    ordered = F.expr("sort_array(collect_list(struct(pairs, token))).token AS tokens")
-    return postings.join(meetings, ["block", "token"]).groupBy("block", "key", "is_left").agg(ordered)
-
-
-def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
-    """One row per token that could be a similar pair's first shared one, with the ``rest`` of the set from it on."""
-    length = f"size - int(ceil({threshold}D * size - {_SLACK}D)) + 1"
-    return (
-        sets.selectExpr("*", "size(tokens) AS size")
-        .selectExpr("*", f"posexplode(slice(tokens, 1, {length})) AS (position, token)")
-        .selectExpr("*", "size - position AS rest")
-    )
+def _rarest_first(texts: DataFrame, tokenize: Callable[[str], Column]) -> DataFrame:
+    """Each distinct ``text`` with its ``tokens``, sorted by how many of all the texts hold them."""
+    postings = texts.groupBy("text").count().withColumn("token", F.explode(tokenize("text")))
+    frequencies = postings.groupBy("token").agg(F.expr("sum(count) AS frequency"))
+    ordered = F.expr("sort_array(collect_list(struct(frequency, token))).token AS tokens")
+    return postings.join(frequencies, "token", "left").groupBy("text").agg(ordered)

@@ -30,7 +30,8 @@ def deduplicate(rows: DataFrame, keys: tuple[str, ...], version: tuple[str, ...]
 
 def clean_history(warehouse: Warehouse, history: DataFrame) -> DataFrame:
     """Store ``history`` without duplicates and return it. The old table stands until the new one is whole."""
-    survivors = deduplicate(history.drop("removed", "received_date"), HISTORY_KEY, EVENT_VERSION)
+    distinctive_first = ("token", "eventinstant", "eventtype", "eventcategory", "locationid")
+    survivors = deduplicate(history.drop("removed", "received_date"), distinctive_first, EVENT_VERSION)
     cleaned = warehouse[EVENT_HISTORY].replace(survivors.withColumn("received_date", epoch_date("syscosmosts")))
     removals = cleaned.groupBy("locationid").agg(F.expr("count(*) AS kept"), F.expr("sum(removed) AS removed"))
     follow_ups = [partial(warehouse[REMOVED_EVENTS].replace, removals), partial(require_unique, cleaned, HISTORY_KEY, EVENT_HISTORY.name)]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trayline.facts.devices import HIGHER_PEAK_WINS, HOURLY_PEAKS, hourly_peaks
-from trayline.facts.events import EVENT_KEY, event_table, with_event_dates, with_event_identity
+from trayline.facts.events import EVENT_KEY, EVENT_SORT_KEY, event_table, with_event_dates, with_event_identity
 from trayline.facts.funnel import FUNNEL_KEY, FUNNEL_MILESTONES, FUNNELS, load_funnels
 from trayline.facts.milestones import combining
 from trayline.facts.orders import order_deliveries
@@ -35,7 +35,7 @@ _WIDE_EVENT_COLUMNS = ("eventdata", "summary", "devicename", "companyid", "id",
 
 def append_distinct_events(warehouse: Warehouse, events: DataFrame) -> None:
     """Append the first delivery of each event that is not stored yet."""
-    first = first_per_key(with_event_identity(events), EVENT_KEY, ["bronze_folderpath", "id"])
+    first = first_per_key(with_event_identity(events), EVENT_SORT_KEY, ["bronze_folderpath", "id"])
     warehouse[DISTINCT_EVENTS].insert_new(with_event_dates(first))
 
 
