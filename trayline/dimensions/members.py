@@ -47,7 +47,7 @@ class FeedDimension:
         table = warehouse[self.table]
         loads = latest_by_key(self._keyed(feed), (*self.table.keys, "sysinserttime"), self.version)
         loads = loads.selectExpr(*self.table.keys, *self.attributes, *self.unstamped, "sysinserttime AS loaded_at")
-        return materialize(apply_loads(table.read() if table.exists else None, loads, self.table.keys, self.attributes))
+        return apply_loads(table.read() if table.exists else None, loads, self.table.keys, self.attributes)
 
     def store(self, warehouse: Warehouse, merged: DataFrame) -> DataFrame:
         """Number the new members of a :meth:`merged` result, earlier loads first, and store it."""
@@ -58,7 +58,9 @@ class FeedDimension:
 
     def merge(self, warehouse: Warehouse, feed: DataFrame) -> DataFrame:
         """Apply the loads in ``feed`` to the stored dimension in one write, and return its rows."""
-        return self.store(warehouse, self.merged(warehouse, feed))
+        merged = self.merged(warehouse, feed)
+        # Numbering reads the members several times.
+        return self.store(warehouse, materialize(merged) if self.surrogate else merged)
 
     def refresh(self, warehouse: Warehouse, feeds: Feeds) -> DataFrame:
         """Merge the feed's loads into the stored dimension one after another, and return its members."""

@@ -25,7 +25,7 @@ _ENDS_ORDER = """token <> '' AND eventcategory IN ('Order', 'insight')
 
 def abandoned_sessions(events: DataFrame, kiosks: DataFrame) -> DataFrame:
     """An order header for the newest cancellation or abandonment in each session on a non-test kiosk."""
-    real_devices = kiosks.where("NOT istestkiosk").selectExpr("kioskid AS device")
+    real_devices = kiosks.where("NOT istestkiosk").selectExpr("kioskid AS device").distinct()
     endings = kiosk_events(events, _ENDS_ORDER).join(real_devices, "device", "left_semi")
     return (
         latest_by_key(endings, ["locationid", "token"], EVENT_VERSION)

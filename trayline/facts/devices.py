@@ -86,7 +86,7 @@ def _resource_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def hourly_peaks(readings: DataFrame) -> DataFrame:
+def peak_rows(readings: DataFrame) -> DataFrame:
     """The ``peak`` of each resource per device and hour: the greatest reading, and of equal ones the latest."""
     return _resource_readings(readings).groupBy(*HOURLY_PEAKS.keys, "utc_date").agg(F.max("reading").alias("peak"))
 
@@ -114,6 +114,17 @@ def load_telemetry(warehouse: Warehouse, readings: DataFrame, live: DataFrame) -
     warehouse[TELEMETRY].upsert(telemetry_peaks(readings, live), HIGHER_PEAK_WINS, derive=with_fractions)
 
 
+def load_peaks(warehouse: Warehouse, readings: DataFrame) -> None:
+    """Merge the readings' hourly peaks into the stored ones."""
+    warehouse[HOURLY_PEAKS].upsert(peak_rows(readings), HIGHER_PEAK_WINS)
+
+
+def stored_peaks(warehouse: Warehouse) -> DataFrame:
+    """The stored hourly peaks, each with its value and time."""
+    peaks = warehouse[HOURLY_PEAKS].read()
+    return peaks.selectExpr(*HOURLY_PEAKS.keys, "peak.value AS peak_value", "peak.time AS peak_time")
+
+
 def feed_live_kiosks(feeds: Feeds) -> DataFrame:
     """The kiosks that are live according to the feeds."""
     return live_kiosks(KIOSKS.current(feeds.kiosk_feed), locations(feeds.org_feed))
@@ -128,6 +139,14 @@ def device_state(spark: SparkSession, source_dir: str, warehouse_dir: str | None
     return warehouse[DEVICE_STATES].read().drop("utc_date")
 
 
+@job
+def hourly_peaks(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Keep the raw hourly CPU and memory peaks of every device, including those still being installed."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    load_peaks(warehouse, Feeds(spark, source_dir).device_readings)
+    return stored_peaks(warehouse)
+
+
 @job
 def device_telemetry(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep each live kiosk's hourly CPU and memory peaks as fractions, to spot overloaded hardware."""

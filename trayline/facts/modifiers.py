@@ -1,7 +1,5 @@
 """Modifier recommendations that guests saw, and what guests did with modifiers."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from trayline.dimensions.modifiers import GROUP_MODIFIERS, MODIFIER_GROUPS, RULE_KEY
@@ -10,7 +8,6 @@ from trayline.facts.orders import CHILD_CONTEXT, INFERRED_ACTIONS, RECORDED_ACTI
 from trayline.functions.numbers import list_size
 from trayline.jobs import job
 from trayline.operators.ranking import first_per_key
-from trayline.session import run_concurrently
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import TableSpec, Warehouse
 from trayline.staging.entities import ORDER_KEY, impressions, interactions, modifier_sessions
@@ -78,8 +75,7 @@ def inferred_interactions(orders: DataFrame, pairs: DataFrame, groups: DataFrame
 
 def load_impressions(warehouse: Warehouse, orders: DataFrame) -> None:
     """Append unseen impressions, and the session rows that they were cut from."""
-    facts = {IMPRESSIONS: shown_modifiers(orders), MODIFIER_SESSIONS: recommendation_sessions(orders)}
-    run_concurrently(warehouse.spark, (partial(warehouse[spec].insert_new, rows) for spec, rows in facts.items()))
+    warehouse.insert_new({IMPRESSIONS: shown_modifiers(orders), MODIFIER_SESSIONS: recommendation_sessions(orders)})
 
 
 def load_inferred_interactions(warehouse: Warehouse, orders: DataFrame, modifier_feed: DataFrame) -> None:
@@ -98,6 +94,15 @@ def fact_modifier_impressions(spark: SparkSession, source_dir: str, warehouse_di
     return warehouse[IMPRESSIONS].read().selectExpr(*IMPRESSION_KEY, *shown, *order)
 
 
+@job
+def fact_modifier_sessions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Keep the whole recommendation dialogue of each order for replay, and return how long each was."""
+    table = Warehouse(spark, warehouse_dir)[MODIFIER_SESSIONS]
+    table.insert_new(recommendation_sessions(feed_orders(Feeds(spark, source_dir))))
+    lengths = [list_size(f"{name}s").alias(f"{name}_count") for name in ("impression", "interaction")]
+    return table.read().select(*ORDER_KEY, "orderid", "businessdate", "orderdatelocal", *lengths)
+
+
 @job
 def recorded_modifier_interactions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the modifier actions that kiosks recorded, beside the quantity and price finally bought."""

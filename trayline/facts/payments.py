@@ -31,7 +31,8 @@ def refund_deliveries(order_docs: DataFrame) -> DataFrame:
 def paid_refunds(deliveries: DataFrame, headers: DataFrame) -> DataFrame:
     """The newest version of each refund whose order id belongs to a paid order."""
     newest = latest_by_key(deliveries, ORDER_KEY, ["syscosmosts", "bronze_folderpath"])
-    return newest.join(headers.where("numberofpayments > 0"), _REFUNDED_ORDER, "left_semi")
+    paid = headers.where("numberofpayments > 0").select(*_REFUNDED_ORDER).distinct()
+    return newest.join(paid, _REFUNDED_ORDER, "left_semi")
 
 
 def refund_statuses(kept_refunds: DataFrame) -> DataFrame:

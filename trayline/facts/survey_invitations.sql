@@ -1,19 +1,10 @@
 -- One invitation per order, survey and item.
-WITH sent AS (
-    SELECT *, payload ->> 'orderId' AS transactionheaderid,
-        if(json_type(payload, '$.surveyIds') = 'ARRAY', payload ->> '$.surveyIds[*]', split(payload ->> 'surveyIds', ','))
-            AS survey_texts,
-        if(json_type(payload, '$.itemId') = 'ARRAY', payload ->> '$.itemId[*]', split(payload ->> 'itemId', ','))
-            AS item_texts
-    FROM kiosk_events WHERE eventcategory = 'Survey' AND eventtype = 'Sent' AND token <> ''
-    QUALIFY recency = max(recency) OVER (PARTITION BY locationid, token)
-), per_survey AS (
-    SELECT *, unnest([trim(x) FOR x IN survey_texts IF trim(x) <> '']) AS surveyid,
-        [trim(x) FOR x IN item_texts IF trim(x) <> ''] AS items
-    FROM sent SEMI JOIN fact_orders USING (locationid, transactionheaderid)
+WITH per_survey AS (
+    SELECT *, unnest(surveys) AS surveyid
+    FROM sent_survey_lists SEMI JOIN fact_orders USING (locationid, transactionheaderid)
 ), per_item AS (
     SELECT *, unnest(if(len(items) > 0, items, [NULL])) AS itemid FROM per_survey
 )
-SELECT locationid, transactionheaderid, surveyid, itemid, token AS ordersessionid, organizationid, instant AS issued_at
+SELECT locationid, transactionheaderid, surveyid, itemid, ordersessionid, organizationid, issued_at
 FROM per_item LEFT JOIN owners USING (locationid)
 QUALIFY row_number() OVER (PARTITION BY locationid, transactionheaderid, surveyid, itemid ORDER BY recency DESC) = 1

@@ -8,6 +8,7 @@ from trayline.dimensions.settings import SURVEYS, survey_definitions
 from trayline.facts.orders import FROM_DOCUMENTS, FROM_EVENTS, kept_documents, order_deliveries
 from trayline.facts.timings import SESSION_KEY
 from trayline.functions.payloads import parse_payload
+from trayline.functions.text import comma_list
 from trayline.functions.times import dateid, epoch_date, epoch_time, iso_time, local_time
 from trayline.jobs import job
 from trayline.operators.merge import Policy, update
@@ -39,7 +40,7 @@ def _completed_at(text: str) -> Column:
     return F.coalesce(iso_time(text), epoch_time("syscosmosts"))
 
 
-def sent_surveys(events: DataFrame) -> DataFrame:
+def sent_rows(events: DataFrame) -> DataFrame:
     """The newest survey sent in each session, with its lists of ``surveyids`` and ``itemids``."""
     sent = kiosk_events(events, "eventcategory = 'Survey' AND eventtype = 'Sent' AND token <> ''")
     return (
@@ -64,7 +65,7 @@ def invitations(sent: DataFrame, orders: DataFrame, sites: DataFrame) -> DataFra
     expanded = (
         sent.withColumn("surveyid", F.explode("surveyids"))
         .withColumn("itemid", F.explode_outer("itemids"))
-        .join(orders.select(*ORDER_KEY), list(ORDER_KEY), "left_semi")
+        .join(orders.select(*ORDER_KEY).distinct(), list(ORDER_KEY), "left_semi")
     )
     return (
         latest_by_key(expanded, INVITATION_KEY, EVENT_VERSION)
@@ -137,7 +138,7 @@ def visit_survey_rows(
 
 def load_invitations(warehouse: Warehouse, feeds: Feeds) -> None:
     """Append the unseen sent surveys and the unseen invitations in them."""
-    with cached(sent_surveys(feeds.device_events)) as sent:
+    with cached(sent_rows(feeds.device_events)) as sent:
         warehouse[SENT_SURVEYS].insert_new(sent)
         warehouse[INVITATIONS].insert_new(invitations(sent, order_deliveries(feeds.order_docs), locations(feeds.org_feed)))
 
@@ -153,6 +154,15 @@ def load_item_answers(warehouse: Warehouse, answers: DataFrame, surveys: DataFra
         warehouse[INVITATIONS].rewrite(affected, lambda stored: answered_invitations(stored, answers, surveys))
 
 
+@job
+def sent_surveys(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store the survey sent in each session, even if its order is unknown, to show invitations that got lost."""
+    table = Warehouse(spark, warehouse_dir)[SENT_SURVEYS]
+    table.insert_new(sent_rows(Feeds(spark, source_dir).device_events))
+    lists = [comma_list(name).alias(name) for name in ("surveyids", "itemids")]
+    return table.read().select(*SESSION_KEY, "transactionheaderid", *lists, "issued_at")
+
+
 @job
 def survey_invitations(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store one invitation per order, survey and item, so that response rates have a denominator."""

@@ -94,6 +94,19 @@ def offer_rows(shown_prompts: DataFrame, listings: DataFrame, groups: DataFrame)
     return distinct.join(groups, "upsellgroupid", "left").selectExpr(*offer, "upsellgroupname", "quantity", "prompt_date")
 
 
+def rebuild_offers(warehouse: Warehouse, order_keys: DataFrame, listings: DataFrame, groups: DataFrame) -> None:
+    """Replace the stored offers of some orders with those that their stored prompts give now."""
+    table, key = warehouse[OFFERS], list(ORDER_KEY)
+    rebuilt = offer_rows(warehouse[PROMPTS].read().join(order_keys, key, "left_semi"), listings, groups)
+    if not table.exists:
+        table.append(rebuilt)
+        return
+    table.rewrite(
+        lambda stored: stored.join(order_keys, key, "left_semi"),
+        lambda stored: stored.join(order_keys, key, "left_anti").unionByName(rebuilt),
+    )
+
+
 @job
 def fact_prompts(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert the upsell prompts of each order, so that a later version cannot undo a conversion."""

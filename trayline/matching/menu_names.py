@@ -125,7 +125,7 @@ def match_modifiers_to_items(
     star = Star(spark, source_dir, warehouse_dir)
     catalogs, menu_items = tenant_catalogs(star, tenant), star.menu_items
     if tenant:
-        menu_items = menu_items.join(catalogs, "catalogid", "left_semi")
+        menu_items = menu_items.join(catalogs.select("catalogid").distinct(), "catalogid")
     candidates = similar_items(food_modifiers(star.modifier_rules, menu_items), menu_items, min_similarity, CANDIDATES)
     matches = best_matches(candidates, min_score)
     table = star.warehouse[MODIFIER_MATCHES]

@@ -1,6 +1,6 @@
 """Ordering a location's menu for each loyalty customer."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trayline.dimensions.menu import IS_SELLABLE
@@ -27,10 +27,9 @@ def rank_menus(purchases: DataFrame, candidates: DataFrame, top: int) -> DataFra
     """
     bought = materialize(purchases.groupBy(*_VISITOR, "menuitemid").agg(F.expr("count(*) AS purchases")))
     sold = bought.groupBy(*_ON_MENU).agg(F.expr("sum(purchases) AS sold"))
-    smoothed = F.expr("coalesce(sold, 0) + 1")
-    menus = candidates.join(sold, _ON_MENU, "left").withColumn(
-        "crowd_score", CROWD_WEIGHT * smoothed / F.sum(smoothed).over(Window.partitionBy("locationid"))
-    )
+    smoothed = candidates.join(sold, _ON_MENU, "left").selectExpr(*_ON_MENU, "coalesce(sold, 0) + 1 AS sold")
+    totals = smoothed.groupBy("locationid").agg(F.expr("sum(sold) AS total"))
+    menus = smoothed.join(totals, "locationid").selectExpr(*_ON_MENU, f"{CROWD_WEIGHT} * sold / total AS crowd_score")
     by_members = bought.where("frequentcustomerid IS NOT NULL")
     visitors = by_members.select(*_VISITOR).distinct()
 

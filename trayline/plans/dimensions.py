@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trayline.dimensions.customers import CUSTOMERS
 from trayline.dimensions.kiosks import KIOSKS
-from trayline.dimensions.members import load_sequence
+from trayline.dimensions.members import FeedDimension, load_sequence
 from trayline.dimensions.menu import CATALOGS, CATEGORIES, LISTINGS, MENU_ITEMS
 from trayline.dimensions.modifiers import GROUP_MODIFIERS, MODIFIER_GROUPS, MODIFIERS
 from trayline.jobs import job
@@ -27,8 +27,11 @@ def refresh_from_load(warehouse: Warehouse, feeds: Feeds, load: str) -> None:
     The counts are logged before the members are stored: once they are, a repeat finds no changes.
     """
     spark = warehouse.spark
-    merges = (partial(dimension.merged, warehouse, feeds.read(dimension.feed).where(load)) for dimension in DIMENSIONS)
-    merged = dict(zip(DIMENSIONS, run_concurrently(spark, merges)))
+
+    def merge(dimension: FeedDimension) -> DataFrame:
+        return materialize(dimension.merged(warehouse, feeds.read(dimension.feed).where(load)))
+
+    merged = dict(zip(DIMENSIONS, run_concurrently(spark, (partial(merge, dimension) for dimension in DIMENSIONS))))
     changes = union_all(
         members.selectExpr(f"'{dimension.table.name.removeprefix('dim_')}' AS dimension", "inline(changes)")
         for dimension, members in merged.items()

@@ -41,11 +41,8 @@ def _load_children(warehouse: Warehouse, docs: DataFrame, headers: DataFrame, si
     sources = docs.join(headers.withColumnRenamed("transactionheaderid", "id"), delivery, "left_semi")
     orders = placed_orders(sources, sites)
     # A child has its header's date, so only those dates are searched for children stored before.
-    loads = (
-        partial(warehouse[replace(spec, keys=ORDER_KEY, key_dates=("businessdate",))].insert_new, cut(orders))
-        for spec, cut in _CHILDREN.items()
-    )
-    run_concurrently(warehouse.spark, loads)
+    by_order = {"keys": ORDER_KEY, "key_dates": ("businessdate",)}
+    warehouse.insert_new({replace(spec, **by_order): cut(orders) for spec, cut in _CHILDREN.items()})
 
 
 def validate_orders(warehouse: Warehouse, loaded: DataFrame) -> None:
@@ -62,7 +59,8 @@ def _load(warehouse: Warehouse, feeds: Feeds, order_folders: HourFolders, event_
     docs, sites = order_folders.select(feeds.order_docs), locations(feeds.org_feed)
     _load_headers(warehouse, docs, event_folders.select(feeds.device_events), sites, run_number)
     loaded = order_folders.select(stored_orders(warehouse))
-    run_concurrently(warehouse.spark, [partial(_load_children, warehouse, docs, loaded, sites), partial(load_refunds, warehouse, docs)])
+    dependents = [partial(_load_children, warehouse, docs, loaded, sites), partial(load_refunds, warehouse, docs)]
+    run_concurrently(warehouse.spark, dependents)
     validate_orders(warehouse, loaded)
     advance_marks(warehouse, [ORDERS, *_CHILDREN, REFUNDS])
 

@@ -10,7 +10,7 @@ from trayline.dimensions.organizations import current_units, feature_flag, locat
 from trayline.dimensions.settings import upsell_groups
 from trayline.facts.lines import LINE_MODIFIERS, LINES
 from trayline.facts.orders import ORDERS, complete_headers
-from trayline.facts.upsells import OFFERS, PROMPT_KEY, PROMPTS, offer_rows
+from trayline.facts.upsells import OFFERS, PROMPT_KEY, PROMPTS, rebuild_offers
 from trayline.functions.numbers import zero_filled
 from trayline.functions.text import decode
 from trayline.jobs import job
@@ -77,17 +77,13 @@ def smart_upsell_orders(star: Star, first_day: str, end_day: str) -> DataFrame:
     return star.orders.where((day >= first_day) & (day < end_day)).join(smart, "locationid", "left_semi").select(*ORDER_KEY)
 
 
-def _in_scope(rows: DataFrame, scope: DataFrame) -> DataFrame:
-    return rows.join(scope, list(ORDER_KEY), "left_semi")
-
-
 def _rewrite_in_scope(table: Table, scope: DataFrame, columns: Mapping[str, Column]) -> None:
     def change(stored: DataFrame) -> DataFrame:
         marked = stored.join(scope.selectExpr("*", "true AS in_scope"), list(ORDER_KEY), "left")
         changed = {name: F.when(F.col("in_scope"), value).otherwise(F.col(name)) for name, value in columns.items()}
         return marked.withColumns(changed).drop("in_scope")
 
-    table.rewrite(lambda stored: _in_scope(stored, scope), change)
+    table.rewrite(lambda stored: stored.join(scope, list(ORDER_KEY), "left_semi"), change)
 
 
 def relabel(star: Star, scope: DataFrame, mapping: Mapping[str, str]) -> None:
@@ -102,11 +98,7 @@ def relabel(star: Star, scope: DataFrame, mapping: Mapping[str, str]) -> None:
 
     def relabel_prompts() -> None:
         _rewrite_in_scope(warehouse[PROMPTS], scope, {name: F.transform(name, mapped_entry) for name in _PROMPT_LISTS})
-        rebuilt = offer_rows(_in_scope(warehouse[PROMPTS].read(), scope), star.listings, upsell_groups(star.feeds.config_feed))
-        warehouse[OFFERS].rewrite(
-            lambda stored: _in_scope(stored, scope),
-            lambda stored: stored.join(scope, list(ORDER_KEY), "left_anti").unionByName(rebuilt),
-        )
+        rebuild_offers(warehouse, scope, star.listings, upsell_groups(star.feeds.config_feed))
 
     relabel_lines = partial(_rewrite_in_scope, warehouse[LINES], scope, {"upselllevel": mapped(F.col("upselllevel"))})
     run_concurrently(star.spark, [relabel_prompts, relabel_lines])
@@ -142,14 +134,8 @@ def relabel_upsells(
     """
     star = Star(spark, source_dir, warehouse_dir)
     warehouse = star.warehouse
-    facts = {PROMPTS: star.prompts, LINES: star.lines, OFFERS: star.offers}
-    scope, *_ = run_concurrently(
-        spark,
-        [
-            partial(materialize, smart_upsell_orders(star, first_day, end_day)),
-            *(partial(warehouse[spec].insert_new, rows) for spec, rows in facts.items()),
-        ],
-    )
+    warehouse.insert_new({PROMPTS: star.prompts, LINES: star.lines, OFFERS: star.offers})
+    scope = materialize(smart_upsell_orders(star, first_day, end_day))
     before = warehouse[PROMPTS].read()
     relabel(star, scope, SMART_RELABELLING)
     return level_changes(before, warehouse[PROMPTS].read(), scope)

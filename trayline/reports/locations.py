@@ -17,17 +17,12 @@ POPULAR_RANKS = 20
 def popular_items(lines: DataFrame, ranks: int = POPULAR_RANKS) -> DataFrame:
     """Each location's ``total_lines`` and its ``popular_items``: those with the greatest counts, ties included."""
     counts = lines.groupBy("locationid", "menuitemid").agg(F.expr("count(*) AS line_count"))
-    # Counted first, a location's window holds its menu rather than its sales.
-    location = Window.partitionBy("locationid")
-    ranked = counts.withColumns(
-        {
-            "total_lines": F.sum("line_count").over(location),
-            "item_rank": F.dense_rank().over(location.orderBy(F.isnull("menuitemid"), F.desc("line_count"))),
-        }
-    )
+    totals = counts.groupBy("locationid").agg(F.expr("sum(line_count) AS total_lines"))
+    best_first = Window.partitionBy("locationid").orderBy(F.isnull("menuitemid"), F.desc("line_count"))
+    ranked = counts.withColumn("item_rank", F.dense_rank().over(best_first)).where(f"item_rank <= {ranks}")
     entry = "struct(item_rank, menuitemid, line_count, 100 * line_count / total_lines AS percentage)"
-    listed = f"collect_list({entry}) FILTER (WHERE menuitemid IS NOT NULL AND item_rank <= {ranks})"
-    return ranked.groupBy("locationid", "total_lines").agg(F.expr(f"sort_array({listed}) AS popular_items"))
+    entries = F.expr(f"sort_array(collect_list({entry}) FILTER (WHERE menuitemid IS NOT NULL)) AS popular_items")
+    return ranked.join(totals, "locationid").groupBy("locationid", "total_lines").agg(entries)
 
 
 def location_profiles(star: Star) -> DataFrame:

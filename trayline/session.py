@@ -24,13 +24,23 @@ RUNTIME_DEFAULTS = {
 LOCAL_DEFAULTS = {
     # On one machine, listing folders directly is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Local tasks are cheap, so even a small table's many date folders are written by several cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.shuffle.partitions": "32",
+}
+STARTUP_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording a Python call site for every Column makes building a wide plan take seconds.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load generates more than the default 100 classes, and would compile them again on each run.
+    "spark.sql.codegen.cache.maxEntries": "4000",
 }
 CONCURRENT_ACTIONS = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("trayline").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("trayline").config(map=STARTUP_DEFAULTS)
     if master:
         builder = builder.master(master)
     return tune(builder.config(map=dict(settings or {})).getOrCreate())

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +15,18 @@ from trayline.sources.files import Files
 
 RATING_COLUMNS = ("menuitemid", "menuitemname", "average_rating", "rating_count", "rating_stddev")
 
+# Spark holds the listing of a file scan in memory, so a long backlog is read this many folders at a time.
+FOLDERS_PER_PASS = 72
+
 _ANY_HOUR = "/".join("[0-9]" * digits for digits in (4, 2, 2, 2))
 _DOCUMENT_PATH_SEGMENTS = len("entity/raw/yyyy/MM/dd/HH/name".split("/"))
 
 
+def in_passes(folders: Sequence[str]) -> list[Sequence[str]]:
+    """The folders in groups of a size that one scan can list. No folders make one empty group."""
+    return list(batched(folders, FOLDERS_PER_PASS)) or [()]
+
+
 class Landing:
     """The folder that raw files arrive in. Paths in and out are relative to it."""
 

@@ -8,8 +8,9 @@ rewrites only the folders it touches, and nothing is ever deleted. A table has o
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trayline.operators import merge
-from trayline.session import cached, scratch_folder, tune
+from trayline.session import cached, run_concurrently, scratch_folder, tune
 from trayline.sources.files import Files
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -210,3 +211,7 @@ class Warehouse:
 
     def __getitem__(self, spec: TableSpec) -> Table:
         return Table(self.spark, self._files, spec)
+
+    def insert_new(self, rows_by_table: Mapping[TableSpec, DataFrame]) -> None:
+        """:meth:`Table.insert_new` for several tables side by side."""
+        run_concurrently(self.spark, (partial(self[spec].insert_new, rows) for spec, rows in rows_by_table.items()))

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from trayline.functions.numbers import zero_filled
 from trayline.jobs import job
+from trayline.operators.reshape import union_all
 from trayline.session import cached, materialize
-from trayline.sources.landing import Landing
+from trayline.sources.landing import Landing, in_passes
 
 RAW_ENTITIES = ("orders", "events")
 
@@ -38,17 +39,23 @@ def read_compacted(landing: Landing, hour_folders: Sequence[str]) -> DataFrame:
     )
 
 
-def _write_lines(landing: Landing, files: DataFrame, hour_folders: Sequence[str]) -> None:
-    """Write all hours in one job, split by size rather than by hour, then publish each hour's part."""
+def _compact(landing: Landing, hour_folders: Sequence[str]) -> DataFrame:
+    """Write the hours in one job, in files split by size, publish each hour, and return its source file counts."""
     draft = f"_compacting/{uuid.uuid4().hex}"
-    lines = files.select(
-        F.translate("bronze_folderpath", "/", "-").alias("hour"), F.trim(F.translate("body", "\r\n", "")).alias("line")
-    )
-    lines.where("line <> ''").hint("rebalance", "hour").write.partitionBy("hour").text(f"{landing.files.root}/{draft}")
+    with cached(landing.read_files(hour_folders)) as files:
+        lines = files.select(
+            F.translate("bronze_folderpath", "/", "-").alias("hour"),
+            F.trim(F.translate("body", "\r\n", "")).alias("line"),
+        )
+        writer = lines.where("line <> ''").hint("rebalance", "hour").write.partitionBy("hour")
+        writer.text(f"{landing.files.root}/{draft}")
+        counts = F.expr("count(*) AS total_source_files"), F.expr("count_if(body IS NULL) AS failed_file_count")
+        sources = materialize(files.groupBy(F.expr("bronze_folderpath AS hour_folder")).agg(*counts))
     for folder in hour_folders:
         last = _last_run(landing, folder)
-        number = int(last.rpartition("-")[2]) + 1 if last else 1
-        landing.files.publish_folder(f"{draft}/hour={folder.replace('/', '-')}", f"{_compacted(folder)}/run-{number:06d}")
+        run = f"run-{int(last.rpartition('-')[2]) + 1 if last else 1:06d}"
+        landing.files.publish_folder(f"{draft}/hour={folder.replace('/', '-')}", f"{_compacted(folder)}/{run}")
+    return sources
 
 
 @job
@@ -65,13 +72,7 @@ def compact_hours(spark: SparkSession, landing_dir: str, hour_folders: Sequence[
     if not all("/raw/" in folder for folder in hour_folders):
         raise ValueError(f"Expected folders like orders/raw/2026/03/16/07, got {hour_folders}")
 
-    with cached(landing.read_files(hour_folders)) as files:
-        _write_lines(landing, files, hour_folders)
-        sources = materialize(
-            files.groupBy(F.expr("bronze_folderpath AS hour_folder")).agg(
-                F.expr("count(*) AS total_source_files"), F.expr("count_if(body IS NULL) AS failed_file_count")
-            )
-        )
+    sources = union_all(_compact(landing, folders) for folders in in_passes(hour_folders))
     output = read_compacted(landing, hour_folders).groupBy("compacted_folder").agg(
         F.expr("count(*) AS line_count"),
         F.expr("sum(length(body)) AS char_count"),

@@ -1,13 +1,10 @@
 """Sorting device events into kiosk events and order-failure incidents."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from trayline.jobs import job
 from trayline.operators.ranking import first_per_key
 from trayline.operators.reshape import union_all
-from trayline.session import run_concurrently
 from trayline.sources.bookkeeping import FolderRegistry
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import TableSpec, Warehouse
@@ -33,11 +30,9 @@ def kiosk_events(events: DataFrame, condition: str = "true") -> DataFrame:
 
 def stage_events(warehouse: Warehouse, events: DataFrame) -> None:
     """Append each event, whole and as first delivered, to the table of its route. Others are dropped."""
-    loads = (
-        partial(warehouse[table].insert_new, first_per_key(events.where(condition), table.keys, ["bronze_folderpath"]))
-        for condition, table in ROUTES.values()
-    )
-    run_concurrently(warehouse.spark, loads)
+    routed = {table: events.where(condition) for condition, table in ROUTES.values()}
+    first = {table: first_per_key(rows, table.keys, ["bronze_folderpath"]) for table, rows in routed.items()}
+    warehouse.insert_new(first)
 
 
 @job

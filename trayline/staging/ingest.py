@@ -1,7 +1,6 @@
 """Taking in raw order and event files."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +8,9 @@ from pyspark.sql import functions as F
 from trayline.functions.times import dateid, folder_hour
 from trayline.jobs import job
 from trayline.operators.reshape import union_all
-from trayline.session import cached, run_concurrently
+from trayline.session import cached
 from trayline.sources.bookkeeping import FolderRegistry, HourFolders
-from trayline.sources.landing import Landing
+from trayline.sources.landing import Landing, in_passes
 from trayline.sources.schemas import EVENT_FIELDS, ORDER_FIELDS
 from trayline.sources.warehouse import TableSpec, Warehouse
 from trayline.staging.entities import IS_PLACED, IS_REAL, ORDER_ENTITIES, identified
@@ -33,6 +32,24 @@ def _set_aside(files: DataFrame) -> DataFrame:
     return files.where("is_bad").select("file_path", "bronze_folderpath", "body")
 
 
+def _write_orders(warehouse: Warehouse, documents: DataFrame) -> None:
+    outcome = f"CASE WHEN is_bad THEN 'bad' WHEN {IS_PLACED} AND {IS_REAL} THEN 'written' ELSE 'skipped' END"
+    files = identified(documents).selectExpr(
+        "*", f"{outcome} AS outcome", "CAST(orderdateutc AS date) AS date", "hour(orderdateutc) AS hour"
+    )
+    with cached(files):
+        warehouse[BAD_ORDER_FILES].insert_new(_set_aside(files))
+        orders, carry = files.where("outcome = 'written'"), (*LINEAGE, "file_path", "date", "hour")
+        warehouse.insert_new({SILVER[entity.table]: entity.rows(orders, carry) for entity in ORDER_ENTITIES})
+        warehouse[ORDER_FILES].upsert(files.select("file_path", "outcome", "transactionheaderid", "locationid"))
+
+
+def _write_events(warehouse: Warehouse, files: DataFrame) -> None:
+    events = files.where("NOT is_bad").withColumn("arrival", folder_hour("bronze_folderpath"))
+    events = events.withColumn("folder_hour", dateid("arrival")).drop("body", "is_bad", "arrival")
+    warehouse.insert_new({EVENT_INTAKE: events, BAD_EVENT_FILES: _set_aside(files)})
+
+
 @job
 def ingest_orders(
     spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, hours: Sequence[str] | None = None
@@ -43,18 +60,8 @@ def ingest_orders(
     while a document redelivered in another file is written again. Returns one row per file.
     """
     landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir)
-    outcome = f"CASE WHEN is_bad THEN 'bad' WHEN {IS_PLACED} AND {IS_REAL} THEN 'written' ELSE 'skipped' END"
-    files = identified(landing.read_documents(landing.hour_folders("orders", hours), ORDER_FIELDS)).selectExpr(
-        "*", f"{outcome} AS outcome", "CAST(orderdateutc AS date) AS date", "hour(orderdateutc) AS hour"
-    )
-    with cached(files):
-        warehouse[BAD_ORDER_FILES].insert_new(_set_aside(files))
-        orders, carry = files.where("outcome = 'written'"), (*LINEAGE, "file_path", "date", "hour")
-        run_concurrently(
-            spark,
-            (partial(warehouse[SILVER[entity.table]].insert_new, entity.rows(orders, carry)) for entity in ORDER_ENTITIES),
-        )
-        warehouse[ORDER_FILES].upsert(files.select("file_path", "outcome", "transactionheaderid", "locationid"))
+    for folders in in_passes(landing.hour_folders("orders", hours)):
+        _write_orders(warehouse, landing.read_documents(folders, ORDER_FIELDS))
     return order_file_report(warehouse)
 
 
@@ -87,13 +94,11 @@ def ingest_events(
     expected = landing.hour_folders("events", landing.expected_hours("events") if hours is None else hours)
     pending = [folder for folder in expected if folder not in registry.completed]
     if pending or registry.is_new:
-        with cached(landing.read_documents(pending, EVENT_FIELDS)) as files:
-            found = dict(files.groupBy("bronze_folderpath").count().collect())
-            events = files.where("NOT is_bad").withColumn("arrival", folder_hour("bronze_folderpath"))
-            events = events.withColumn("folder_hour", dateid("arrival")).drop("body", "is_bad", "arrival")
-            warehouse[EVENT_INTAKE].insert_new(events)
-            warehouse[BAD_EVENT_FILES].insert_new(_set_aside(files))
-        registry.record(HourFolders(dict.fromkeys(pending, 0) | found))
+        for folders in in_passes(pending):
+            with cached(landing.read_documents(folders, EVENT_FIELDS)) as files:
+                file_counts = dict(files.groupBy("bronze_folderpath").count().collect())
+                _write_events(warehouse, files)
+            registry.record(HourFolders(dict.fromkeys(folders, 0) | file_counts))
     return event_file_report(warehouse)
 
 

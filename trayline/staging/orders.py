@@ -1,7 +1,5 @@
 """Fanning order documents out into the ten staging tables."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from trayline.jobs import job
 from trayline.operators.merge import with_matches
 from trayline.operators.ranking import first_per_key
 from trayline.operators.reshape import union_all
-from trayline.session import cached, run_concurrently
+from trayline.session import cached
 from trayline.sources.bookkeeping import FolderRegistry
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import TableSpec, Warehouse
@@ -34,8 +32,7 @@ def stage_documents(warehouse: Warehouse, order_docs: DataFrame) -> None:
         docs = with_matches(docs, claims.read(), ORDER_KEY).where("claimed_by IS NULL OR claimed_by = bronze_folderpath")
     with cached(docs):
         claims.insert_new(docs.selectExpr(*ORDER_KEY, "bronze_folderpath AS claimed_by"))
-        loads = (partial(warehouse[STAGED[entity.name]].insert_new, entity.rows(docs, LINEAGE)) for entity in ENTITIES)
-        run_concurrently(warehouse.spark, loads)
+        warehouse.insert_new({STAGED[entity.name]: entity.rows(docs, LINEAGE) for entity in ENTITIES})
 
 
 def staged_rows(warehouse: Warehouse) -> DataFrame:

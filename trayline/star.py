@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trayline.dimensions import customers, kiosks, menu, modifiers, organizations, settings, weather
 from trayline.facts import abandoned, devices, funnel, incidents, lines, orders, surveys, timings, upsells
-from trayline.facts.modifiers import shown_modifiers
+from trayline.facts.modifiers import IMPRESSIONS, shown_modifiers
 from trayline.session import materialize_all
 from trayline.sources.bookkeeping import registry_spec
 from trayline.sources.feeds import Feeds
@@ -14,13 +14,14 @@ from trayline.sources.warehouse import Warehouse
 
 ORDER_LOAD = "order_warehouse"
 EVENT_LOAD = "event_warehouse"
+UPSELL_LOAD = "upsell_warehouse"
 
 
 class Star:
     """Current dimensions and facts as lazy DataFrames.
 
-    Where the incremental order or event load has run in ``warehouse_dir``, its facts are read from
-    the stored tables. Everything else is derived from the feeds when it is used. With ``before``
+    Where the incremental order, event or upsell load has run in ``warehouse_dir``, its facts are read
+    from the stored tables. Everything else is derived from the feeds when it is used. With ``before``
     (``yyyy/MM/dd/HH``), all facts are derived from what had arrived by that hour.
     """
 
@@ -114,7 +115,9 @@ class Star:
     @cached_property
     def orders(self) -> DataFrame:
         """Headers of placed orders."""
-        return orders.stored_orders(self.warehouse) if self._has_run(ORDER_LOAD) else orders.order_headers(self._documents)
+        if self._has_run(ORDER_LOAD):
+            return orders.stored_orders(self.warehouse)
+        return orders.order_headers(self._documents)
 
     @cached_property
     def timed_orders(self) -> DataFrame:
@@ -126,7 +129,9 @@ class Star:
     @cached_property
     def lines(self) -> DataFrame:
         """Lines of placed orders."""
-        return lines.stored_lines(self.warehouse) if self._has_run(ORDER_LOAD) else lines.order_lines(self._documents)
+        if self._has_run(ORDER_LOAD):
+            return lines.stored_lines(self.warehouse)
+        return lines.order_lines(self._documents)
 
     @cached_property
     def line_modifiers(self) -> DataFrame:
@@ -138,22 +143,28 @@ class Star:
     @cached_property
     def impressions(self) -> DataFrame:
         """Modifier recommendations that were shown."""
+        if self._has_run(UPSELL_LOAD):
+            return self.warehouse[IMPRESSIONS].read()
         return shown_modifiers(self._documents)
 
     @cached_property
     def prompts(self) -> DataFrame:
         """Upsell prompts."""
+        if self._has_run(UPSELL_LOAD):
+            return self.warehouse[upsells.PROMPTS].read()
         return upsells.order_prompts(self.feeds.order_docs)
 
     @cached_property
     def offers(self) -> DataFrame:
         """Upsell offers with their selections."""
+        if self._has_run(UPSELL_LOAD):
+            return self.warehouse[upsells.OFFERS].read()
         return upsells.offer_rows(self.prompts, self.listings, settings.upsell_groups(self.feeds.config_feed))
 
     @cached_property
     def item_surveys(self) -> DataFrame:
         """Invitations to rate an item, with their answers."""
-        sent = surveys.sent_surveys(self.feeds.device_events)
+        sent = surveys.sent_rows(self.feeds.device_events)
         invited = surveys.invitations(sent, orders.order_deliveries(self.feeds.order_docs), self.sites)
         answers = surveys.item_answers(self.feeds.survey_responses, self.sites)
         return surveys.answered_invitations(invited, answers, settings.survey_definitions(self.feeds.config_feed))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trayline.facts.devices import HIGHER_PEAK_WINS, HOURLY_PEAKS, hourly_peaks
+from trayline.facts.devices import HOURLY_PEAKS, load_peaks, stored_peaks
 from trayline.facts.events import EVENT_KEY, EVENT_SORT_KEY, event_table, with_event_dates, with_event_identity
 from trayline.facts.funnel import FUNNEL_KEY, FUNNEL_MILESTONES, FUNNELS, load_funnels
 from trayline.facts.milestones import combining
@@ -39,11 +39,6 @@ def append_distinct_events(warehouse: Warehouse, events: DataFrame) -> None:
     warehouse[DISTINCT_EVENTS].insert_new(with_event_dates(first))
 
 
-def raise_peaks(warehouse: Warehouse, readings: DataFrame) -> None:
-    """Merge the readings' hourly peaks into the stored ones."""
-    warehouse[HOURLY_PEAKS].upsert(hourly_peaks(readings), HIGHER_PEAK_WINS)
-
-
 def merge_order_timings(warehouse: Warehouse, arrivals: DataFrame) -> None:
     """Apply a batch of ``event`` and ``document`` records: events move stored orders, then new orders are added."""
     table = warehouse[ORDER_TIMINGS]
@@ -76,8 +71,8 @@ def follow_distinct_events(spark: SparkSession, events_dir: str, warehouse_dir:
 def follow_hourly_peaks(spark: SparkSession, readings_dir: str, warehouse_dir: str, interval: str | None = None) -> DataFrame:
     """Keep every device's hourly CPU and memory peaks current as readings arrive, in any order."""
     warehouse = Warehouse(spark, warehouse_dir)
-    follow(read_inbox(spark, "device_readings", readings_dir), warehouse, HOURLY_PEAKS, raise_peaks, interval)
-    return warehouse[HOURLY_PEAKS].read().selectExpr(*HOURLY_PEAKS.keys, "peak.value AS peak_value", "peak.time AS peak_time")
+    follow(read_inbox(spark, "device_readings", readings_dir), warehouse, HOURLY_PEAKS, load_peaks, interval)
+    return stored_peaks(warehouse)
 
 
 @job
