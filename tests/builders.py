@@ -31,7 +31,9 @@ def refund(refund_id, of, kind="partial", **fields):
 
 
 def item(line_id, menu_item="itm-1", **fields):
-    return {"orderItemId": line_id, "itemSessionId": "is", "menuItemId": menu_item, "name": "Dish", "quantity": 1} | fields
+    return {
+        "orderItemId": line_id, "itemSessionId": "is", "menuItemId": menu_item, "name": "Dish", "quantity": 1
+    } | fields
 
 
 def option(modifier, group="grp-1", **fields):
@@ -97,7 +99,9 @@ def unit(unit_id="loc-1", owner="org-1", **fields):
 
 
 def kiosk(kiosk_id="ksk-1", load=LOAD_1, **fields):
-    return {"kioskid": kiosk_id, "locationid": "loc-1", "istestkiosk": False, "devicestate": "Active", "sysinserttime": load} | fields
+    return {
+        "kioskid": kiosk_id, "locationid": "loc-1", "istestkiosk": False, "devicestate": "Active", "sysinserttime": load
+    } | fields
 
 
 def listing(menu_item, name="Dish", category="cat-1", load=LOAD_1, **fields):
@@ -129,7 +133,9 @@ def modifier(modifier_id, name="Extra", group="grp-1", **fields):
 
 
 def customer(customer_id, load=LOAD_1, **fields):
-    return {"frequentcustomerid": customer_id, "organizationid": "org-1", "ordercount": 1, "sysinserttime": load} | fields
+    return {
+        "frequentcustomerid": customer_id, "organizationid": "org-1", "ordercount": 1, "sysinserttime": load
+    } | fields
 
 
 def setting(feed, body, owner="loc-1", docid="doc", version=1):

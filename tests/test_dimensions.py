@@ -31,7 +31,8 @@ def test_customer_keys_last_and_only_real_changes_are_stamped(run):
 
 
 def test_a_backlog_of_loads_is_covered_by_few_merges(make_feeds):
-    feed = make_feeds(customer_feed=[customer("a", datetime(2026, 3, day, 2, 30)) for day in range(1, 11)]).customer_feed
+    loads = [customer("a", datetime(2026, 3, day, 2, 30)) for day in range(1, 11)]
+    feed = make_feeds(customer_feed=loads).customer_feed
     taken = [rows(feed.where(load), "day(sysinserttime)") for load in load_sequence(feed)]
     assert len(taken) == SEPARATE_LOADS
     assert sum(taken, []) == list(range(1, 11))
@@ -46,7 +47,15 @@ def test_survey_keys_stay_when_surveys_are_renamed_or_added(run):
 
 
 def test_only_iana_names_are_usable_zones(make_feeds):
-    zones = {"America/St_Johns": True, "UTC": True, "MST": True, "Mountain Standard Time": False, "PST": False, "+02:00": False, "": False}
+    zones = {
+        "America/St_Johns": True,
+        "UTC": True,
+        "MST": True,
+        "Mountain Standard Time": False,
+        "PST": False,
+        "+02:00": False,
+        "": False,
+    }
     sites = locations(make_feeds(org_feed=[unit(zone, timezone=zone) for zone in zones]).org_feed)
     assert by_key(sites, "locationid", "zone IS NOT NULL") == zones
 
@@ -57,25 +66,43 @@ def test_install_base_ignores_older_lists_when_the_newest_is_broken(run, warehou
         install_base,
         org_feed=[unit(), unit("loc-2"), unit("org-1", owner=None)],
         kiosk_feed=[kiosk(), kiosk("ksk-2"), kiosk(locationid="loc-2")],
-        config_feed=[setting("kiosks", listed), setting("kiosks", listed, "loc-2"), setting("kiosks", "{", "loc-2", version=2)],
+        config_feed=[
+            setting("kiosks", listed), setting("kiosks", listed, "loc-2"), setting("kiosks", "{", "loc-2", version=2)
+        ],
     )
-    assert by_key(devices, "kioskid", "hardware_id", "kiosk_mode", "is_live") == {"ksk-1": ("7", "Live", True), "ksk-2": (None, None, False)}
+    assert by_key(devices, "kioskid", "hardware_id", "kiosk_mode", "is_live") == {
+        "ksk-1": ("7", "Live", True), "ksk-2": (None, None, False)
+    }
     assert rows(warehouse[LIVE_DEVICES].read(), "kioskid") == ["ksk-1"]
 
 
 def test_the_first_fitting_rule_classifies(spark, make_feeds):
-    classes = {"SWEET BEVERAGES": "Drink", "Kids' Big Meal": "Meal", "Meal for a kid": None, "Salads": "Main", None: "Undefined"}
+    classes = {
+        "SWEET BEVERAGES": "Drink",
+        "Kids' Big Meal": "Meal",
+        "Meal for a kid": None,
+        "Salads": "Main",
+        None: "Undefined",
+    }
     feeds = make_feeds(menu_feed=[listing(f"itm-{n}", categoryname=name) for n, name in enumerate(classes)])
     assert by_key(classify_items(spark, feeds.folder), "categoryname", "item_class") == classes
 
 
 def test_weather_takes_the_last_call_and_the_least_key(spark, make_feeds):
     def call(day, hours):
-        return {"locationid": "loc-1", "apicalldate": date(2026, 3, day), "weatherinfo": json.dumps({"Date": "2026-03-02", "Hours": hours})}
-
-    hours = {"9": {"Hour": 1, "RainMm": 9}, "10": {"Hour": "1", "RainMm": "0.5", "IsHot": "?"}, "x": {"Hour": "late"}, "y": 7}
+        return {
+            "locationid": "loc-1",
+            "apicalldate": date(2026, 3, day),
+            "weatherinfo": json.dumps({"Date": "2026-03-02", "Hours": hours}),
+        }
+
+    hours = {
+        "9": {"Hour": 1, "RainMm": 9}, "10": {"Hour": "1", "RainMm": "0.5", "IsHot": "?"}, "x": {"Hour": "late"}, "y": 7
+    }
     cut_off = call(4, {}) | {"weatherinfo": '{"Date": "2026-03-02", "Hours": {'}
-    weather = hourly_weather(spark, make_feeds(weather_days=[call(2, {"5": {"Hour": 5}}), call(3, hours), cut_off]).folder)
+    weather = hourly_weather(
+        spark, make_feeds(weather_days=[call(2, {"5": {"Hour": 5}}), call(3, hours), cut_off]).folder
+    )
     assert rows(weather, "hh", "rain_mm", "is_hot") == [(1, Decimal("0.5"), None)]
 
 
@@ -88,11 +115,17 @@ def test_nested_modifiers_stop_at_loops_and_inactive_rows(spark, make_feeds):
         modifier("foreign", group="middle", catalogid="ctl-2"),
         modifier("unreachable", group="hidden"),
     ]
-    feeds = make_feeds(menu_feed=[listing("itm-1", modifiergroups=[{"modifiergroupid": "top"}] * 2)], modifier_feed=rules)
+    feeds = make_feeds(
+        menu_feed=[listing("itm-1", modifiergroups=[{"modifiergroupid": "top"}] * 2)], modifier_feed=rules
+    )
     reached = nested_modifier_closure(spark, feeds.folder)
-    assert by_key(reached, "modifierid", "nesting_depth", "parent_modifier_id") == {"a": (0, None), "b": (0, None), "back": (1, "a")}
+    assert by_key(reached, "modifierid", "nesting_depth", "parent_modifier_id") == {
+        "a": (0, None), "b": (0, None), "back": (1, "a")
+    }
 
 
 def test_prior_year_hours_share_week_weekday_and_hour(spark):
     pairs = prior_year_hours(hourly_calendar(spark, date(2026, 12, 31)), 2026)
-    assert rows(pairs.where("dateid IN (2026030802, 2026123012)"), "prior_dateid") == [2025010112, 2025030902, 2025123112]
+    assert rows(pairs.where("dateid IN (2026030802, 2026123012)"), "prior_dateid") == [
+        2025010112, 2025030902, 2025123112
+    ]

@@ -12,7 +12,7 @@ from tests.builders import item, listing, order, prompted
 from tests.support import by_key, duckdb_over, rows, stated
 from trayline.models.acceptance import modifier_selection_model, upsell_acceptance_model
 from trayline.models.ranking import personal_menu_ranking
-from trayline.reports.operations import TIMED_PAGES, approx_active_sessions, approx_order_time_percentiles
+from trayline.reports.estimates import TIMED_PAGES, approx_active_sessions, approx_order_time_percentiles
 
 HELD_OUT_FROM = date(2026, 3, 9)
 
@@ -37,7 +37,9 @@ def test_session_estimates_are_close(spark, sample):
 
 def test_percentiles_are_within_one_percent_of_their_rank(spark, sample):
     values = defaultdict(list)
-    timings = stated(duckdb_over(sample), "order_page_timings", f"SELECT locationid, {', '.join(TIMED_PAGES)} FROM stated")
+    timings = stated(
+        duckdb_over(sample), "order_page_timings", f"SELECT locationid, {', '.join(TIMED_PAGES)} FROM stated"
+    )
     for location, *durations in timings:
         for metric, seconds in zip(TIMED_PAGES, durations):
             if seconds is not None and seconds >= 0:
@@ -54,7 +56,8 @@ def test_percentiles_are_within_one_percent_of_their_rank(spark, sample):
 
 
 @pytest.mark.parametrize(
-    ("model", "label", "least_area"), [(upsell_acceptance_model, "accepted", 0.6), (modifier_selection_model, "selected", 0.68)]
+    ("model", "label", "least_area"),
+    [(upsell_acceptance_model, "accepted", 0.6), (modifier_selection_model, "selected", 0.68)]
 )
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_models_beat_any_constant_on_held_out_days(spark, data_dir, size, model, label, least_area):
@@ -77,36 +80,59 @@ def test_an_offer_scores_the_same_whether_or_not_it_was_taken(spark, make_feeds)
         prompted("refused", ["itm-1"], [], total="99", **later),
         prompted("unseen", ["itm-9"], [], level=None, locationid="loc-9", orderdate=None, **later),
     ]
-    chances = by_key(upsell_acceptance_model(spark, make_feeds(order_docs=past + scored).folder), "transactionheaderid", "probability")
+    chances = by_key(
+        upsell_acceptance_model(spark, make_feeds(order_docs=past + scored).folder),
+        "transactionheaderid",
+        "probability",
+    )
     assert chances["taken"] == chances["refused"] > chances["unseen"] > 0
 
     without_history = upsell_acceptance_model(spark, make_feeds(order_docs=scored).folder)
     assert rows(without_history, "probability") == [0.5] * 3
 
 
-def test_personal_lists_recall_more_than_best_sellers(spark, sample):
-    database = duckdb_over(sample)
-    headers = "SELECT locationid, transactionheaderid, frequentcustomerid, businessdate FROM stated WHERE businessdate IS NOT NULL"
+def purchases_around_the_split(database):
+    """The (guest, location, dish) of each item bought before the held-out days, and of each bought on them."""
+    headers = "SELECT locationid, transactionheaderid, frequentcustomerid, businessdate FROM stated"
     orders = {row[:2]: row[2:] for row in stated(database, "fact_orders", headers)}
-    lines = "SELECT locationid, transactionheaderid, menuitemid FROM stated WHERE itemtype = 'item' AND menuitemid IS NOT NULL"
-    purchases = [(*orders[row[:2]], row[0], row[2]) for row in stated(database, "fact_order_lines", lines) if row[:2] in orders]
-    earlier = [(guest, location, dish) for guest, day, location, dish in purchases if day < HELD_OUT_FROM]
-    visitors = {(guest, location) for guest, location, _ in earlier if guest}
-    later = {(guest, location, dish) for guest, day, location, dish in purchases if day >= HELD_OUT_FROM and (guest, location) in visitors}
+    lines = "SELECT locationid, transactionheaderid, menuitemid FROM stated WHERE itemtype = 'item'"
+    earlier, later = [], []
+    for location, header, dish in stated(database, "fact_order_lines", lines):
+        guest, day = orders[location, header]
+        if dish is not None and day is not None:
+            (earlier if day < HELD_OUT_FROM else later).append((guest, location, dish))
+    return earlier, later
+
 
+def menus_by_popularity(database, purchases):
     sellable = "SELECT menuitemid FROM stated WHERE entitytype = 'Item' AND is_item_active AND NOT is_item_deleted"
     dishes = {dish for (dish,) in stated(database, "menu_items", sellable)}
-    sold, menus = Counter(row[1:] for row in earlier), defaultdict(list)
+    sold, menus = Counter(row[1:] for row in purchases), defaultdict(list)
     listed = stated(database, "listings", "SELECT DISTINCT locationid, menuitemid FROM stated")
     for location, dish in sorted(listed, key=lambda entry: (-sold[entry], entry)):
         if dish in dishes:
             menus[location].append(dish)
+    return menus
 
-    ranked = personal_menu_ranking(spark, sample).collect()
-    assert sorted(row[:3] for row in ranked) == sorted((*visitor, n + 1) for visitor in visitors for n in range(len(menus[visitor[1]][:10])))
-    suggested = {(row.frequentcustomerid, row.locationid, row.menuitemid) for row in ranked}
-    assert len(suggested) == len(ranked) and all(dish in menus[location] for _, location, dish in suggested)
-    assert len(later & suggested) > sum(dish in menus[location][:10] for _, location, dish in later)
+
+def test_personal_lists_recall_more_than_best_sellers(spark, sample):
+    database = duckdb_over(sample)
+    earlier, later = purchases_around_the_split(database)
+    menus = menus_by_popularity(database, earlier)
+    visitors = {(guest, location) for guest, location, _ in earlier if guest is not None}
+
+    lists = defaultdict(list)
+    for guest, location, rank, dish, _ in rows(personal_menu_ranking(spark, sample)):
+        assert dish in menus[location] and dish not in lists[guest, location]
+        lists[guest, location].append(dish)
+        assert rank == len(lists[guest, location])
+    assert lists.keys() <= visitors
+    assert all(len(lists[guest, location]) == len(menus[location][:10]) for guest, location in visitors)
+
+    wanted = {purchase for purchase in later if purchase[:2] in visitors}
+    personal_hits = sum(dish in lists[guest, location] for guest, location, dish in wanted)
+    best_seller_hits = sum(dish in menus[location][:10] for _, location, dish in wanted)
+    assert personal_hits > best_seller_hits
 
 
 def test_own_purchases_lift_an_item_but_later_ones_do_not(run):
@@ -115,6 +141,10 @@ def test_own_purchases_lift_an_item_but_later_ones_do_not(run):
 
     member = {"loyaltyuser": {"id": "c"}}
     docs = [bought(f"{dish}{n}", dish) for dish in ("itm-1", "itm-2", "itm-3") for n in range(10)]
-    docs += [bought("crowd", "itm-2"), bought("own", "itm-3", **member), bought("future", "itm-1", businessdate="2026-03-09", **member)]
+    docs += [
+        bought("crowd", "itm-2"),
+        bought("own", "itm-3", **member),
+        bought("future", "itm-1", businessdate="2026-03-09", **member),
+    ]
     ranked = run(personal_menu_ranking, top=2, order_docs=docs, menu_feed=[listing(f"itm-{n}") for n in (1, 2, 3)])
     assert by_key(ranked, "item_rank", "menuitemid") == {1: "itm-3", 2: "itm-2"}

@@ -40,7 +40,10 @@ def test_clicks_keep_their_member_keys_across_loads(run):
     menu = event("insight/first", payload={"view": " Menu ", "elementId": "z", "quantity": "2"})
     run(clickstream, device_events=[menu], **LIVE)
     # The cut-off payload is made up for the test.
-    later = [event("insight/second", payload={"view": "Cart", "element": "Pay"}), event("insight/cut", eventdata='{"view": "Me')]
+    later = [
+        event("insight/second", payload={"view": "Cart", "element": "Pay"}),
+        event("insight/cut", eventdata='{"view": "Me'),
+    ]
     clicks = run(clickstream, device_events=[menu, *later, event("insight/bare", eventdata="")], **LIVE)
     assert by_key(clicks, "eventtype", "viewname", "view_key", "elementname", "element_key", "quantity") == {
         "first": ("Menu", 1, "None", 1, 2),
@@ -50,7 +53,9 @@ def test_clicks_keep_their_member_keys_across_loads(run):
 
 
 def test_late_events_complete_a_funnel(run):
-    started = run(session_funnel, device_events=[event("Session/Started", "17:00:10"), event("Item/Selected", "?", "junk")])
+    started = run(
+        session_funnel, device_events=[event("Session/Started", "17:00:10"), event("Item/Selected", "?", "junk")]
+    )
     assert rows(started, "eventtoken", "totalordertime") == [("s-a", 0)]
     late = [event("session/started", "17:00:00"), event("Session/Closed", "17:01:00.5", syscosmosts=10**6)]
     assert rows(run(session_funnel, device_events=late), "totalordertime") == [Decimal("60.5")]
@@ -58,7 +63,11 @@ def test_late_events_complete_a_funnel(run):
 
 def test_a_checkin_never_loses_a_value(run):
     # The guest's name is made up for the test.
-    paid = {"OrderId": "ord-1", "Order": {"OrderIdentity": {"Name": "Kit"}}, "Payments": [{"TotalPaid": "1250", "PreTipTotal": 1000}]}
+    paid = {
+        "OrderId": "ord-1",
+        "Order": {"OrderIdentity": {"Name": "Kit"}},
+        "Payments": [{"TotalPaid": "1250", "PreTipTotal": 1000}],
+    }
     run(fact_checkins, device_events=[event("Order/UserCheckedIn", payload={"request": paid})], **LIVE)
     unpaid = event("Order/UserCheckedIn", "18:00:00", payload={"OrderId": "ord-1", "Payments": []})
     stored = run(fact_checkins, device_events=[unpaid], **LIVE)
@@ -70,7 +79,9 @@ def test_a_checkin_never_loses_a_value(run):
 def test_device_states_and_their_mark(run, warehouse):
     changed = {"statuschangetime": datetime(2026, 3, 8, 1, 58, 30)}
     reports = [reading("health", "Ok", "08 02:30", **changed), reading("health", None, "08 01:00", **changed)]
-    states = run(device_state, device_readings=[*reports, reading("health", "Ok", "09 00:00", deviceid="ksk-unknown")], **LIVE)
+    states = run(
+        device_state, device_readings=[*reports, reading("health", "Ok", "09 00:00", deviceid="ksk-unknown")], **LIVE
+    )
     assert by_key(states, "device_status", "duration_minutes") == {"Up": Decimal("31.5"), "PartialUp": 0}
     assert stored_mark(warehouse, DEVICE_STATES.name) == datetime(2026, 3, 8, 2, 29, 50, tzinfo=UTC).timestamp()
 
@@ -78,7 +89,11 @@ def test_device_states_and_their_mark(run, warehouse):
 def test_telemetry_compares_raw_numbers_and_late_readings_only_add(run):
     first = [reading("cpu", "9", "02 10:00"), reading("cpu", "40", "02 10:01"), reading("cpu", "NaN", "02 10:02")]
     run(device_telemetry, device_readings=[*first, reading("cpu", "0.4", "02 10:00", deviceid="pc-1")], **LIVE)
-    peaks = run(device_telemetry, device_readings=[reading("cpu", "0.9", "02 10:30"), reading("memory", "1", "02 10:30")], **LIVE)
+    peaks = run(
+        device_telemetry,
+        device_readings=[reading("cpu", "0.9", "02 10:30"), reading("memory", "1", "02 10:30")],
+        **LIVE,
+    )
     assert by_key(peaks, "deviceid", "cpuvalue", "minute(cputimestamp)", "memoryvalue") == {
         "ksk-1": (Decimal("0.4"), 1, 1),
         "pc-1": (None, 0, None),
@@ -86,8 +101,17 @@ def test_telemetry_compares_raw_numbers_and_late_readings_only_add(run):
 
 
 def test_an_outage_past_midnight_counts_once(run):
-    states = {"02 22:00": "Ok", "02 23:00": "Unknown", "04 01:00": "Unknown", "04 02:00": "Ok", "04 03:00": "Unknown", "05 00:00": "Unknown"}
-    days = run(kiosk_reliability, device_readings=[reading("health", state, at) for at, state in states.items()], **LIVE)
+    states = {
+        "02 22:00": "Ok",
+        "02 23:00": "Unknown",
+        "04 01:00": "Unknown",
+        "04 02:00": "Ok",
+        "04 03:00": "Unknown",
+        "05 00:00": "Unknown",
+    }
+    days = run(
+        kiosk_reliability, device_readings=[reading("health", state, at) for at, state in states.items()], **LIVE
+    )
     assert by_key(days, "day(utc_date)", "outages") == {2: 1, 4: 1, 5: 0}
 
 
@@ -95,7 +119,11 @@ def test_an_incident_finds_a_notice_from_an_earlier_load(run):
     details = {"incidentId": 7, "incidentCount": "3", "firstOccurred": "03/02/2026 05:00:00 PM", "lastOccurred": "soon"}
     kind = "Order/OrderSubmitResponse"
     run(order_failure_incidents, device_events=[event(kind, eventmodule="Job", payload=details)], **LIVE)
-    incidents = run(order_failure_incidents, device_events=[event(kind, id="7", eventmodule="connector", severity="Critical")], **LIVE)
+    incidents = run(
+        order_failure_incidents,
+        device_events=[event(kind, id="7", eventmodule="connector", severity="Critical")],
+        **LIVE,
+    )
     assert rows(incidents, "incidentcount", "firstoccurred", "lastoccurred") == [(3, datetime(2026, 3, 2, 17), None)]
 
 
@@ -104,8 +132,20 @@ def test_invitations_take_their_first_answer_only(run):
         invitation = {"locationid": "loc-1", "orderid": "a", "surveyid": "srv-1", "itemid": rated_item}
         return invitation | {"surveytransid": transaction, "rating": rating, "surveytransstatus": "2", "syscosmosts": 1}
 
-    sent = event("Survey/Sent", payload={"orderId": "a", "surveyIds": "srv-1, srv-unknown,", "itemId": ["itm-1", " itm-2", "itm-3"]})
-    known = {"device_events": [sent], "order_docs": [order("a")], "config_feed": [setting("survey", {}, "org-1", "srv-1")], **LIVE}
+    sent = event(
+        "Survey/Sent",
+        payload={"orderId": "a", "surveyIds": "srv-1, srv-unknown,", "itemId": ["itm-1", " itm-2", "itm-3"]},
+    )
+    known = {
+        "device_events": [sent],
+        "order_docs": [order("a")],
+        "config_feed": [setting("survey", {}, "org-1", "srv-1")],
+        **LIVE,
+    }
     run(item_survey_responses, survey_responses=[answer("t1", "itm-1", "5")], **known)
-    stored = run(item_survey_responses, survey_responses=[answer("t2", "itm-1", "1"), answer("t2", "itm-2", "good")], **known)
-    assert by_key(stored, "itemid", "itemrating", "is_responded") == {"itm-1": ("5", True), "itm-2": ("good", True), "itm-3": (None, False)}
+    stored = run(
+        item_survey_responses, survey_responses=[answer("t2", "itm-1", "1"), answer("t2", "itm-2", "good")], **known
+    )
+    assert by_key(stored, "itemid", "itemrating", "is_responded") == {
+        "itm-1": ("5", True), "itm-2": ("good", True), "itm-3": (None, False)
+    }

@@ -15,7 +15,9 @@ def test_matches_are_described_and_replaced_by_tenant(run):
         listing("itm-1", "Tenders, 6 Piece", itemunitprice=Decimal(5), **OPENS_SIDES),
         listing("itm-2", "Onion Rings"),
         listing("itm-3", "Garden Salad Bowl"),
-        listing("itm-4", "Lemonade", catalogid="ctl-2", locationid="loc-2", modifiergroups=[{"modifiergroupid": "grp-2"}]),
+        listing(
+            "itm-4", "Lemonade", catalogid="ctl-2", locationid="loc-2", modifiergroups=[{"modifiergroupid": "grp-2"}]
+        ),
     ]
     modifiers = [
         modifier("same", "6pc tenders", price=Decimal(3)),
@@ -51,4 +53,5 @@ def test_identities_chain_within_an_organisation(spark, make_feeds):
     ]
     clusters = customer_identity_clusters(spark, make_feeds(customer_feed=accounts).folder)
     alone = {name: (name, 1, 1) for name in ("elsewhere", "moved", "placeholder")}
-    assert by_key(clusters, "frequentcustomerid", "cluster_id", "cluster_size", "cluster_ordercount") == alone | dict.fromkeys("abc", ("a", 3, 7))
+    found = by_key(clusters, "frequentcustomerid", "cluster_id", "cluster_size", "cluster_ordercount")
+    assert found == alone | dict.fromkeys("abc", ("a", 3, 7))

@@ -29,9 +29,15 @@ def test_latest_by_key_thins_a_hot_key_before_the_shuffle(spark, capsys):
 
 def test_upsert_applies_a_rule_to_each_column(spark):
     schema = "k string, overwritten int, kept int, filled int, patched int, highest int"
-    target = frame(spark, schema, [(None, 1, 1, 1, 1, 1), ("a", *[None] * 5), ("b", 5, 5, 5, 5, 5), ("c", 7, 7, 7, 7, 7)])
-    source = frame(spark, schema, [(None, *[None] * 5), ("a", 2, 2, 2, 2, 2), ("b", 3, 3, 3, 3, 3), ("d", 9, 9, 9, 9, 9)])
-    policy = merge.Policy(rules={"kept": merge.keep, "filled": merge.fill, "patched": merge.patch, "highest": F.greatest})
+    target = frame(
+        spark, schema, [(None, 1, 1, 1, 1, 1), ("a", *[None] * 5), ("b", 5, 5, 5, 5, 5), ("c", 7, 7, 7, 7, 7)]
+    )
+    source = frame(
+        spark, schema, [(None, *[None] * 5), ("a", 2, 2, 2, 2, 2), ("b", 3, 3, 3, 3, 3), ("d", 9, 9, 9, 9, 9)]
+    )
+    policy = merge.Policy(
+        rules={"kept": merge.keep, "filled": merge.fill, "patched": merge.patch, "highest": F.greatest}
+    )
     assert rows(merge.upsert(target, source, ["k"], policy)) == [
         (None, None, 1, 1, 1, 1),
         ("a", 2, None, 2, 2, 2),
@@ -62,7 +68,9 @@ def test_assign_keys_keeps_old_numbers(spark):
 def test_apply_loads_gives_the_same_at_once_or_load_by_load(spark):
     generator = random.Random(5)
     days = [datetime(2026, 3, day) for day in range(1, 5)]
-    history = [(k, generator.choice([None, "x", "y"]), day) for k in range(30) for day in days if generator.random() < 0.7]
+    history = [
+        (k, generator.choice([None, "x", "y"]), day) for k in range(30) for day in days if generator.random() < 0.7
+    ]
     loads = frame(spark, "k int, v string, loaded_at timestamp_ntz", history)
 
     expected = {}
@@ -103,7 +111,9 @@ def test_jaccard_join_misses_no_pair(spark, threshold):
     generator = random.Random(7)
 
     def texts():
-        words = (generator.choices("abcdefghijklmn", weights=range(14, 0, -1), k=generator.randint(1, 12)) for _ in range(90))
+        words = (
+            generator.choices("abcdefghijklmn", weights=range(14, 0, -1), k=generator.randint(1, 12)) for _ in range(90)
+        )
         return [(generator.randrange(2), " ".join(letters)) for letters in words]
 
     left, right = texts(), texts()

@@ -68,8 +68,11 @@ def test_lines_from_items_combos_and_components(make_feeds):
         {"comboId": "cmb-2", "orderItemId": "hollow", "componentSelections": []},
     ]
     items = [item("1", upsellSource={"upsellLevelType": "AIITEM"}), item("1", quantity=5), item(None), None]
-    orders = feed_orders(make_feeds(order_docs=[order("a", orderitems=items, combos=combos), order("b", combos=combos[1:])]))
-    assert by_key(order_lines(orders), "itemid", "itemtype", "comboid", "itemquantity", "itemunitprice", "upselllevel") == {
+    orders = feed_orders(
+        make_feeds(order_docs=[order("a", orderitems=items, combos=combos), order("b", combos=combos[1:])])
+    )
+    lines = order_lines(orders)
+    assert by_key(lines, "itemid", "itemtype", "comboid", "itemquantity", "itemunitprice", "upselllevel") == {
         "1": ("item", None, 1, None, "AI-Item"),
         "is": ("item", None, 1, None, None),
         "2": ("combo", "cmb-1", None, Decimal("10.99"), None),
@@ -119,10 +122,16 @@ def test_page_timings_take_first_and_last_and_may_be_negative(spark, make_feeds)
 def test_a_session_is_abandoned_once_even_beside_a_placed_order(run, warehouse):
     run(fact_orders, order_docs=[order("a")])
     kiosks = [kiosk(), kiosk("ksk-test", istestkiosk=True)]
-    endings = [event("Order/Cancelled", id="1"), event("insight/Exception", id="2"), event("Order/Cancelled", token="t", device="ksk-test")]
+    endings = [
+        event("Order/Cancelled", id="1"),
+        event("insight/Exception", id="2"),
+        event("Order/Cancelled", token="t", device="ksk-test"),
+    ]
     run(abandoned_orders, device_events=endings, kiosk_feed=kiosks)
     abandoned = run(abandoned_orders, device_events=[event("Order/Cancelled", id="3")], kiosk_feed=kiosks)
-    assert rows(abandoned, ID, "orderid", "orderstatus", "orderdatelocal") == [("abort-2", "ord-s-a", "Abandoned", datetime(2026, 3, 2, 12))]
+    assert rows(abandoned, ID, "orderid", "orderstatus", "orderdatelocal") == [
+        ("abort-2", "ord-s-a", "Abandoned", datetime(2026, 3, 2, 12))
+    ]
     assert rows(warehouse[LINES].read(), ID, "itemquantity") == [("abort-2", 0)]
     assert rows(stored_orders(warehouse), ID) == ["a"]
 
@@ -136,7 +145,9 @@ def test_an_order_keeps_its_first_experiment(run):
 
 def test_a_converted_prompt_is_frozen(run):
     run(fact_prompts, order_docs=[prompted("won", ["itm-1"], ["itm-1"]), prompted("open", ["itm-1"], [])])
-    prompts = run(fact_prompts, order_docs=[prompted(name, ["itm-2"], ["itm-2"], syscosmosts=200) for name in ("won", "open")])
+    prompts = run(
+        fact_prompts, order_docs=[prompted(name, ["itm-2"], ["itm-2"], syscosmosts=200) for name in ("won", "open")]
+    )
     assert by_key(prompts, ID, "offered_items", "selected_items", "syscosmosts") == {
         "won": ("itm-1", "itm-1", 100),
         "open": ("itm-1", "itm-2", 200),
@@ -162,10 +173,20 @@ def test_actions_are_inferred_only_for_orders_without_stored_ones(run):
     bought = [item("1", options=[option("m")])]
     recorded = order("recorded", orderitems=bought, upsellinformation={"modifierInteractions": [action, action]})
     for _ in range(2):
-        assert rows(run(recorded_modifier_interactions, order_docs=[recorded]), "orderitemid", "recorded_at") == [("1", None)]
-
-    cases = {"added": (False, 0, 1), "selected": (False, 1, 2), "kept": (True, 1, 1), "removed": (True, 1, 0), "none": (True, 0, 1)}
-    rules = [modifier(name, group=name, is_default=default, min_selection=least, max_selection=3) for name, (default, least, _) in cases.items()]
+        stored = run(recorded_modifier_interactions, order_docs=[recorded])
+        assert rows(stored, "orderitemid", "recorded_at") == [("1", None)]
+
+    cases = {
+        "added": (False, 0, 1),
+        "selected": (False, 1, 2),
+        "kept": (True, 1, 1),
+        "removed": (True, 1, 0),
+        "none": (True, 0, 1),
+    }
+    rules = [
+        modifier(name, group=name, is_default=default, min_selection=least, max_selection=3)
+        for name, (default, least, _) in cases.items()
+    ]
     options = [option(name, name, quantity=quantity) for name, (*_, quantity) in cases.items()]
     docs = [order("recorded", orderitems=bought), order("silent", orderitems=[item("1", options=options)])]
     inferred = run(inferred_modifier_interactions, order_docs=docs, modifier_feed=rules)

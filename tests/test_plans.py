@@ -43,28 +43,38 @@ def stored_files(tmp_path):
     return set((tmp_path / "warehouse").rglob("*"))
 
 
-def test_order_warehouse_equals_its_rules_applied_run_by_run(spark, sample, warehouse, tmp_path):
+def orders_after_two_runs(sample):
+    """Each order as its first run stores it, with the session times that either run could fill."""
     stored = {}
     for number, inputs, events_so_far in ((1, FIRST_RUN, FIRST_RUN), (2, SECOND_RUN, {})):
         database = duckdb_over(sample, **inputs)
         facts = ("fact_order_lines", "fact_line_modifiers", "fact_payments")
         children = [Counter(row[:2] for row in stated(database, fact)) for fact in facts]
-        columns = "locationid, transactionheaderid, ordersessionid, orderid, dateid, ordertotal, paymentstatus"
-        for location, header, session, order_id, *values in stated(database, "fact_orders", f"SELECT {columns} FROM stated"):
-            counts = [counted[location, header] for counted in children]
-            stored.setdefault((location, header), (session, order_id, [number, *values], [None, None], counts))
+        for (header,) in stated(database, "fact_orders", "SELECT stated FROM stated"):
+            key = header["locationid"], header["transactionheaderid"]
+            added = {"run": number, "times": (None, None), "children": [counted[key] for counted in children]}
+            stored.setdefault(key, header | added)
+
         ends = "SELECT locationid, ordersessionid, orderstarttime, sessionendtime FROM stated"
         sessions = {row[:2]: row[2:] for row in stated(duckdb_over(sample, **events_so_far), "session_pages", ends)}
-        for (location, _), (session, _, _, times, _) in stored.items():
-            times[:] = [old or new for old, new in zip(times, sessions.get((location, session), times))]
-
-    statuses = {(row[0], row[2]): row[-1] for row in stated(duckdb_over(sample), "refund_documents")}
-    paid = {(location, order_id) for (location, _), (_, order_id, values, _, _) in stored.items() if values[-1] == "paid"}
-    refunded = {key: statuses[key] for key in paid & statuses.keys()}
-    expected = [
-        (*key, *values[:-1], refunded.get((key[0], order_id), values[-1]), *times, *counts)
-        for key, (_, order_id, values, times, counts) in stored.items()
-    ]
+        for header in stored.values():
+            known = sessions.get((header["locationid"], header["ordersessionid"]), (None, None))
+            header["times"] = [old or new for old, new in zip(header["times"], known)]
+    return stored
+
+
+def test_order_warehouse_equals_its_rules_applied_run_by_run(spark, sample, warehouse, tmp_path):
+    stored = orders_after_two_runs(sample)
+    paid = {(header["locationid"], header["orderid"]) for header in stored.values() if header["numberofpayments"]}
+    decisions = "SELECT locationid, orderid, order_paymentstatus FROM stated"
+    refunded = {
+        row[:2]: row[2] for row in stated(duckdb_over(sample), "refund_documents", decisions) if row[:2] in paid
+    }
+    expected = []
+    for key, header in stored.items():
+        status = refunded.get((header["locationid"], header["orderid"]), header["paymentstatus"])
+        values = (header["run"], header["dateid"], header["ordertotal"], status)
+        expected.append((*key, *values, *header["times"], *header["children"]))
     assert bag(load_order_warehouse(spark, sample, warehouse.folder).collect()) == bag(expected)
 
     files = stored_files(tmp_path)
@@ -80,7 +90,9 @@ def test_a_stopped_order_load_resumes_from_the_documents_it_had_stored(spark, ru
     late = [event("Session/Started", "16:00:00", hour="03/02/18"), event("Session/Closed", "18:00:00", hour="03/02/18")]
     run(load_orders, order_docs=[*first, newer, order("b", "03/02/18", syscosmosts=200)], device_events=late)
 
-    shown = ("ordertotal", "paymentstatus", "hour(orderstarttime)", "hour(sessionendtime)", "line_count", "payment_count")
+    shown = (
+        "ordertotal", "paymentstatus", "hour(orderstarttime)", "hour(sessionendtime)", "line_count", "payment_count"
+    )
     assert by_key(order_summary(warehouse), "transactionheaderid", *shown) == {
         "a": (10, "paid", 17, 18, 1, 1),
         "b": (10, "Fully refunded", None, None, 0, 1),
@@ -107,7 +119,10 @@ def test_event_warehouse_stores_each_key_of_either_run_once(spark, sample, wareh
     }
     expected = []
     for table, key in keys.items():
-        first, second = (set(stated(duckdb_over(sample, **run), table, f"SELECT {key} FROM stated")) for run in (FIRST_RUN, SECOND_RUN))
+        first, second = (
+            set(stated(duckdb_over(sample, **run), table, f"SELECT {key} FROM stated"))
+            for run in (FIRST_RUN, SECOND_RUN)
+        )
         after_first, after_both = Counter(row[0] for row in first), Counter(row[0] for row in first | second)
         expected += [(table, location, after_first[location], count) for location, count in after_both.items()]
     assert bag(load_event_warehouse(spark, sample, warehouse.folder).collect()) == bag(expected)
@@ -122,7 +137,9 @@ def test_event_warehouse_stores_each_key_of_either_run_once(spark, sample, wareh
 
 
 def test_a_redelivery_that_converts_a_prompt_reaches_the_offer_report(run, stop_before):
-    docs = [prompted("a", ["itm-1"], []), prompted("b", ["itm-1"], []), prompted("a", ["itm-1"], ["itm-1"], hour="03/02/18")]
+    docs = [
+        prompted("a", ["itm-1"], []), prompted("b", ["itm-1"], []), prompted("a", ["itm-1"], ["itm-1"], hour="03/02/18")
+    ]
     run(load_upsell_warehouse, order_docs=docs, before="2026/03/02/18")
     assert rows(run(offer_conversion), "times_offered", "times_selected") == [(2, 0)]
     stop_before(OFFERS.name, lambda: run(load_upsell_warehouse, order_docs=docs))
@@ -194,25 +211,28 @@ def test_a_narrow_export_replaces_only_its_own_slices(spark, make_feeds, warehou
         ("loc-2", "2601", 2),
         ("loc-2", "2610", 1),
     ]
-    assert any("/organization=org-1/location=loc-2/week=2601/" in path for path in warehouse[lines.spec].read().inputFiles())
+    assert any(
+        "/organization=org-1/location=loc-2/week=2601/" in path for path in warehouse[lines.spec].read().inputFiles()
+    )
     assert export(customers, 1, "loc-2").isEmpty()
 
 
 def test_rerunning_a_week_of_item_shares_leaves_the_others(run):
-    def sales(lines):
-        docs = [order(day, businessdate=day, orderitems=[item(str(n)) for n in range(lines)]) for day in ("2026-03-01", "2026-03-02")]
-        return {"order_docs": [doc | {"orderitems": [line | {"categoryId": "cat-1"} for line in doc["orderitems"]]} for doc in docs]}
+    def orders(line_count):
+        lines = [item(str(number), categoryId="cat-1") for number in range(line_count)]
+        return [order(day, businessdate=day, orderitems=lines) for day in ("2026-03-01", "2026-03-02")]
 
     menu = {"org_feed": [unit()], "menu_feed": [listing("itm-1")]}
-    run(weekly_item_share, **sales(1), **menu)
-    shares = run(weekly_item_share, week_of="2026-03-08", **sales(2), **menu)
+    run(weekly_item_share, order_docs=orders(1), **menu)
+    shares = run(weekly_item_share, week_of="2026-03-08", order_docs=orders(2), **menu)
     assert by_key(shares, "string(week_start)", "loc_count") == {"2026-02-23": 1, "2026-03-02": 2}
 
 
 def test_a_mark_follows_its_rows_and_late_rows_are_counted(make_feeds, warehouse, stop_before):
     def load(**versions):
-        docs = make_feeds(order_docs=[order(name, syscosmosts=version) for name, version in versions.items()]).order_docs
-        return rows(load_deltas(warehouse, {"orders": docs}), "mark_before", "mark_after", "keys_inserted", "keys_missed")
+        feeds = make_feeds(order_docs=[order(name, syscosmosts=version) for name, version in versions.items()])
+        outcome = load_deltas(warehouse, {"orders": feeds.order_docs})
+        return rows(outcome, "mark_before", "mark_after", "keys_inserted", "keys_missed")
 
     stop_before(LOAD_MARKS.name, lambda: load(a=1000))
     assert load(a=1000) == [(None, 1000, 0, 0)]

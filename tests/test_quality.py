@@ -26,7 +26,8 @@ def test_repeated_keys_fail_validation_even_when_null(spark):
 
 
 def test_history_cleaning_loses_nothing_when_stopped_and_settles(make_feeds, warehouse, stop_before):
-    copies = [event("A/B", id="1", token=None)] * 50 + [event("A/B", id="2", token=None, syscosmosts=200), event("A/B", id="3", token="")]
+    copies = [event("A/B", id="1", token=None)] * 50
+    copies += [event("A/B", id="2", token=None, syscosmosts=200), event("A/B", id="3", token="")]
     table = warehouse[EVENT_HISTORY]
     table.replace(make_feeds(device_events=copies).device_events.selectExpr("*", "DATE '2026-03-02' AS received_date"))
 
@@ -55,7 +56,9 @@ def test_repairs_reach_children_and_a_second_one_changes_nothing(run, make_feeds
 
 def test_rekeying_resumes_between_the_dimension_and_the_facts(spark, warehouse, stop_before):
     dimension, facts = TableSpec("members", ("name",)), TableSpec("taps")
-    warehouse[dimension].replace(frame(spark, "name string, n bigint", [("z", 2), (None, 4), ("z", 6), (None, 8), ("a", 10)]))
+    warehouse[dimension].replace(
+        frame(spark, "name string, n bigint", [("z", 2), (None, 4), ("z", 6), (None, 8), ("a", 10)])
+    )
     warehouse[facts].replace(frame(spark, "tap int, n bigint", [(1, 2), (2, 6), (3, 8), (4, 10), (5, None)]))
 
     stop_before("taps", lambda: rekey(warehouse, dimension, facts, "n"))
@@ -72,7 +75,9 @@ def test_relabelling_reaches_lines_and_offers_in_scope_only(run, warehouse):
     changes = run(relabel_upsells, order_docs=docs, org_feed=smart)
     assert by_key(changes, ID, "old_level", "new_level") == {"10": ("Item", "AI-Item"), "11": ("Item", "Item")}
     assert by_key(warehouse[LINES].read(), ID, "upselllevel") == {"10": "AI-Item", "11": "Item"}
-    assert by_key(warehouse[OFFERS].read(), ID, "upselltype") == {"10": "Smart Item Upsells", "11": "Item Level Upsells"}
+    assert by_key(warehouse[OFFERS].read(), ID, "upselltype") == {
+        "10": "Smart Item Upsells", "11": "Item Level Upsells"
+    }
 
 
 def test_copies_catch_up_and_a_second_sync_appends_nothing(spark, warehouse):

@@ -38,13 +38,16 @@ def test_order_files_are_flattened_once_and_bad_ones_set_aside(spark, tmp_path,
     good = {"good.json": order_json(items=items, upsellInformation=prompts, unknown=[1]).replace("\n", "\r\n")}
     skipped = {"test.json": order_json(isTestOrder=True), "status.json": order_json(type="order-status-changed")}
     write_files(tmp_path / "orders/raw/2026/03/16/01", bad | good | skipped)
-    write_files(tmp_path / "orders/raw/2026/03/16/02", {"again.json": order_json(), "undated.json": order_json(orderDate="?")})
+    write_files(
+        tmp_path / "orders/raw/2026/03/16/02", {"again.json": order_json(), "undated.json": order_json(orderDate="?")}
+    )
     (tmp_path / "orders/raw/2026/03/16/03").mkdir()
 
     ingest_orders(spark, str(tmp_path), warehouse.folder, ["2026/03/16/00", "2026/03/16/01"])
     report = ingest_orders(spark, str(tmp_path), warehouse.folder)
 
-    assert by_key(report, FILE_NAME, "outcome", "silver_date", "silver_hour", "order_items", "item_modifiers", "prompts") == {
+    shown = ("outcome", "silver_date", "silver_hour", "order_items", "item_modifiers", "prompts")
+    assert by_key(report, FILE_NAME, *shown) == {
         **dict.fromkeys(bad, ("bad", None, None, 0, 0, 0)),
         **dict.fromkeys(skipped, ("skipped", None, None, 0, 0, 0)),
         "good.json": ("written", date(2026, 3, 16), 1, 2, 2, 1),
@@ -78,7 +81,8 @@ def test_event_ingest_retries_absent_hours_and_leaves_completed_ones(spark, tmp_
 
 def test_compaction_round_trips_and_a_rerun_replaces_the_hour(spark, tmp_path):
     hour = "events/raw/2026/03/16/01"
-    raw = {f"{n}.json": f' {{\r\n"é": {n}\n}} ' for n in range(30)} | {"cut.json": "{", "blank.json": " \n", "x.json": b"\xff"}
+    raw = {f"{n}.json": f' {{\r\n"é": {n}\n}} ' for n in range(30)}
+    raw |= {"cut.json": "{", "blank.json": " \n", "x.json": b"\xff"}
     write_files(tmp_path / hour, raw)
     compact_hours(spark, str(tmp_path), [hour, "events/raw/2026/03/16/02"])
     write_files(tmp_path / hour, {"late.json": "{}", "empty.json": ""})
@@ -92,9 +96,15 @@ def test_compaction_round_trips_and_a_rerun_replaces_the_hour(spark, tmp_path):
 
 def test_rating_files(spark, tmp_path, warehouse, make_feeds):
     header = "menuitemid,menuitemname,average_rating,rating_count,rating_stddev"
-    accepted = ['itm-1,"Ham, ""Egg""\n& Cheese",4.10,7,0.2', "itm-1,Ham,4.90,3,0.1", "itm-2,Tea,,5,", "itm-9,Gone,3.00,1,0"]
-    rejected = ["itm-3,Pie,4.00,n/a,0", "itm-3,Pie,10.00,1,0", "itm-3,Pie,4.00,1", "itm-3,Pie,4.00,1,0,0", ",Pie,4.00,1,0"]
-    files = {"a.csv": "\n".join([header, *accepted]), "b.csv": "\r\n".join([header, *rejected, "itm-1,Ham,4.20,7,0", ""])}
+    accepted = [
+        'itm-1,"Ham, ""Egg""\n& Cheese",4.10,7,0.2', "itm-1,Ham,4.90,3,0.1", "itm-2,Tea,,5,", "itm-9,Gone,3.00,1,0"
+    ]
+    rejected = [
+        "itm-3,Pie,4.00,n/a,0", "itm-3,Pie,10.00,1,0", "itm-3,Pie,4.00,1", "itm-3,Pie,4.00,1,0,0", ",Pie,4.00,1,0"
+    ]
+    files = {
+        "a.csv": "\n".join([header, *accepted]), "b.csv": "\r\n".join([header, *rejected, "itm-1,Ham,4.20,7,0", ""])
+    }
     write_files(tmp_path / "ratings", files | {"unreadable.csv": b"\xff"})
     feeds = make_feeds(menu_feed=[listing(f"itm-{n}") for n in (1, 2, 3)])
 
@@ -132,10 +142,14 @@ def test_distribution_resumes_and_ignores_later_deliveries(run, warehouse, stop_
 
 def test_routing_skips_staged_events(run):
     failure = {"eventmodule": "Connector", "severity": "CRITICAL"}
-    events = [event("A/B", id="1"), event("Order/OrderSubmitResponse", id="2", **failure), event("A/B", eventmodule="kiosk ")]
+    events = [
+        event("A/B", id="1"), event("Order/OrderSubmitResponse", id="2", **failure), event("A/B", eventmodule="kiosk ")
+    ]
     run(route_device_events, device_events=events)
     routed = run(route_device_events, device_events=[*events, event("A/B", id="1", hour="03/05/00")])
-    assert by_key(routed, "id", "route", "right(bronze_folderpath, 5)") == {"1": ("kiosk", "02/17"), "2": ("incident", "02/17")}
+    assert by_key(routed, "id", "route", "right(bronze_folderpath, 5)") == {
+        "1": ("kiosk", "02/17"), "2": ("incident", "02/17")
+    }
 
 
 def test_expiry_keeps_exactly_the_tail(run, warehouse):

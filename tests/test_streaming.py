@@ -28,20 +28,31 @@ def deliver(spark, tmp_path):
 def test_a_failed_order_batch_is_retried_without_duplicates(spark, deliver, warehouse, stop_before):
     inbox = deliver("order_docs", order("a", orderitems=[item("1"), item("2")]))
     stop_before(STAGED["item"].name, lambda: loads.follow_order_entities(spark, inbox, warehouse.folder))
-    deliver("order_docs", order("a", "03/09/00", total="99"), order("old", "03/09/00", orderdate="2025-01-01T00:00:00Z"))
+    deliver(
+        "order_docs", order("a", "03/09/00", total="99"), order("old", "03/09/00", orderdate="2025-01-01T00:00:00Z")
+    )
     staged = loads.follow_order_entities(spark, inbox, warehouse.folder)
-    assert by_key(staged, ID, "headers", "payments", "order_items", "amount") == {"a": (1, 1, 2, 10), "old": (1, 1, 0, 10)}
+    assert by_key(staged, ID, "headers", "payments", "order_items", "amount") == {
+        "a": (1, 1, 2, 10), "old": (1, 1, 0, 10)
+    }
 
 
 def test_a_resumed_stream_reads_no_old_file_and_drops_only_true_duplicates(spark, deliver, warehouse, tmp_path):
     future = event("A/future", id="1", eventinstant="2099-01-01T00:00:00Z")
-    inbox = deliver("device_events", future, event("A/resent", id="2"), event("A/unreadable", id="3", eventinstant=None))
+    inbox = deliver(
+        "device_events", future, event("A/resent", id="2"), event("A/unreadable", id="3", eventinstant=None)
+    )
     loads.follow_distinct_events(spark, inbox, warehouse.folder)
 
     # Corrupted for the test: reading this file again would fail the stream.
     (tmp_path / "device_events/0.parquet").write_text("no longer Parquet")
     late = {"hour": "03/16/00"}
-    deliver("device_events", event("A/resent", **late), event("A/unreadable", eventinstant=None, **late), event("A/late", id="4", **late))
+    deliver(
+        "device_events",
+        event("A/resent", **late),
+        event("A/unreadable", eventinstant=None, **late),
+        event("A/late", id="4", **late),
+    )
     distinct = loads.follow_distinct_events(spark, inbox, warehouse.folder)
     assert by_key(distinct, "eventtype", "id") == {"future": "1", "resent": "2", "unreadable": "3", "late": "4"}
 
@@ -50,14 +61,18 @@ def test_peaks_start_empty_and_take_late_readings(spark, deliver, warehouse, tmp
     inbox = tmp_path / "device_readings"
     inbox.mkdir()
     assert loads.follow_hourly_peaks(spark, str(inbox), warehouse.folder).isEmpty()
-    for batch in ([("40", "02 10:30"), ("1", "09 10:00")], [("40.0", "02 10:10"), ("9", "02 10:50"), ("1.5", "09 10:05")]):
+    for batch in (
+        [("40", "02 10:30"), ("1", "09 10:00")], [("40.0", "02 10:10"), ("9", "02 10:50"), ("1.5", "09 10:05")]
+    ):
         deliver("device_readings", *(reading("cpu", value, at, locationid=None) for value, at in batch))
         peaks = loads.follow_hourly_peaks(spark, str(inbox), warehouse.folder)
     assert by_key(peaks, "day(hour_start)", "peak_value", "minute(peak_time)") == {2: (40, 30), 9: (Decimal("1.5"), 5)}
 
 
 def test_a_session_that_arrives_backwards_ends_as_one_row(spark, deliver, warehouse):
-    for arrival in (event("Session/Closed", "17:02:00", device=None), event("Session/Started", "17:00:00", device=None)):
+    for arrival in (
+        event("Session/Closed", "17:02:00", device=None), event("Session/Started", "17:00:00", device=None)
+    ):
         funnels = loads.follow_session_funnel(spark, deliver("device_events", arrival), warehouse.folder)
     assert rows(funnels, "starttocheckout", "totalordertime") == [(0, 120)]
 
@@ -67,7 +82,11 @@ def test_orders_and_events_meet_whichever_comes_first(spark, deliver, warehouse)
         inboxes = deliver("order_docs", *orders), deliver("device_events", *events)
         return by_key(loads.follow_order_timings(spark, *inboxes, warehouse.folder), ID, "ordertotal", "totalordertime")
 
-    early = [event("Session/Started", "17:00:30"), event("Session/Started", token="s-b"), event("Session/Closed", "17:00:05", "s-b")]
+    early = [
+        event("Session/Started", "17:00:30"),
+        event("Session/Started", token="s-b"),
+        event("Session/Closed", "17:00:05", "s-b"),
+    ]
     assert follow([order("a")], early) == {"a": (10, None)}
     late = [event("Session/Started", "17:00:00"), event("Order/Closed", "17:01:00")]
     assert follow([order("a", "03/09/00", total="99"), order("b", "03/09/00")], late) == {"a": (10, 60), "b": (10, 5)}

@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import by_key, frame, rows
+from trayline.plans.upkeep import compact_table, read_table, superseded_folders
 from trayline.session import scratch_folder
 from trayline.sources.bookkeeping import FolderRegistry, advance_marks, stored_mark
 from trayline.sources.files import Files
 from trayline.sources.warehouse import TableSpec
 
-SALES = TableSpec("sales", ("k",), partition_by=("day",), version="v")
+SALES = TableSpec("sales", ("k",), partition_by=("day",), mark="v")
 SCHEMA = "k string, day date, v bigint"
 MONDAY, TUESDAY = date(2026, 3, 2), date(2026, 3, 3)
 
@@ -65,6 +66,16 @@ def test_partition_values_that_need_escaping(spark, warehouse):
     assert by_key(table.read(), "name", "v") == dict.fromkeys(names, 2)
 
 
+def test_compaction_merges_the_chosen_batches_and_names_what_it_left_behind(spark, warehouse, sales):
+    sales.append(frame(spark, SCHEMA, [("c", MONDAY, 4)]))
+    assert superseded_folders(spark, warehouse.folder, "sales").isEmpty()
+    compact_table(spark, warehouse.folder, "sales", where=f"day = '{MONDAY}'")
+    stored = read_table(spark, warehouse.folder, "sales")
+    assert rows(stored, "v") == [1, 2, 3, 4] and len(stored.inputFiles()) == 3
+    left_behind = rows(superseded_folders(spark, warehouse.folder, "sales"), "substring_index(folder, '/', -1)")
+    assert left_behind == [f"day={MONDAY}"] * 2
+
+
 def test_reading_an_unloaded_table_says_so(warehouse):
     with pytest.raises(FileNotFoundError, match="has not been loaded"):
         warehouse[SALES].read()

@@ -13,4 +13,5 @@ WITH classed AS (
         END AS item_class_type
     FROM listings
 )
-SELECT *, ['Undefined', 'Main', 'Side', 'Drink', 'Dessert', 'Meal', 'Other'][item_class_type + 1] AS item_class FROM classed
+SELECT *, ['Undefined', 'Main', 'Side', 'Drink', 'Dessert', 'Meal', 'Other'][item_class_type + 1] AS item_class
+FROM classed

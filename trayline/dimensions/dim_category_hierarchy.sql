@@ -1,6 +1,7 @@
 -- Listings as of their last load, with the loads that inserted and last changed them.
 WITH loads AS (
-    SELECT locationid, categoryid, menuitemid, sysinserttime, struct_pack(catalogid, categoryname, menuitemname) AS state
+    SELECT locationid, categoryid, menuitemid, sysinserttime,
+        struct_pack(catalogid, categoryname, menuitemname) AS state
     FROM menu_feed WHERE menuitemid IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY locationid, categoryid, menuitemid, sysinserttime ORDER BY mapping_modified_on DESC) = 1

@@ -5,7 +5,8 @@ WITH loads AS (
     FROM customer_feed
     QUALIFY row_number() OVER (PARTITION BY frequentcustomerid, sysinserttime ORDER BY syscosmosts DESC) = 1
 ), compared AS (
-    SELECT *, to_json(state) <> lag(to_json(state)) OVER (PARTITION BY frequentcustomerid ORDER BY sysinserttime) AS differs
+    SELECT *, to_json(state) <> lag(to_json(state)) OVER (PARTITION BY frequentcustomerid ORDER BY sysinserttime)
+        AS differs
     FROM loads
 ), members AS (
     SELECT frequentcustomerid, arg_max(state, sysinserttime) AS state,

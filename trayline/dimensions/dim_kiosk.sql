@@ -6,7 +6,8 @@ WITH loads AS (
     FROM kiosk_feed
     QUALIFY row_number() OVER (PARTITION BY locationid, kioskid, sysinserttime ORDER BY devicecreatedon DESC) = 1
 ), compared AS (
-    SELECT *, to_json(state) <> lag(to_json(state)) OVER (PARTITION BY locationid, kioskid ORDER BY sysinserttime) AS differs
+    SELECT *, to_json(state) <> lag(to_json(state)) OVER (PARTITION BY locationid, kioskid ORDER BY sysinserttime)
+        AS differs
     FROM loads
 ), members AS (
     SELECT locationid, kioskid, arg_max(state, sysinserttime) AS state,

@@ -1,6 +1,7 @@
 -- The last modified version of each survey.
 WITH versions AS (
-    SELECT *, doc ->> 'modifiedOn' AS modified_text FROM settings_documents WHERE feed = 'survey' AND ownerid IS NOT NULL
+    SELECT *, doc ->> 'modifiedOn' AS modified_text FROM settings_documents
+    WHERE feed = 'survey' AND ownerid IS NOT NULL
 ), newest AS (
     SELECT *, iso_time(modified_text) AS modified_on FROM versions
     QUALIFY row_number() OVER (PARTITION BY ownerid, docid ORDER BY modified_on DESC, syscosmosts DESC) = 1

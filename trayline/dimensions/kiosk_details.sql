@@ -8,7 +8,8 @@ WITH entries AS (
         WHEN feed = 'loyalty_provider' THEN [doc ->> 'provider'] END) AS entry
     FROM settings_documents
 ), lists AS (
-    SELECT ownerid, feed, string_agg(DISTINCT entry, ',' ORDER BY entry) AS joined FROM entries WHERE entry <> '' GROUP BY ALL
+    SELECT ownerid, feed, string_agg(DISTINCT entry, ',' ORDER BY entry) AS joined FROM entries WHERE entry <> ''
+    GROUP BY ALL
 ), by_owner AS (
     SELECT ownerid,
         max(joined) FILTER (feed = 'kiosk_config') AS order_type_labels,

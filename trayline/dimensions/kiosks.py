@@ -47,12 +47,12 @@ def installed_kiosks(settings: DataFrame, kiosks: DataFrame, sites: DataFrame) -
         .select(
             *KIOSK_KEY,
             "organizationid",
-            F.expr("entry.name AS kiosk_name"),
+            F.col("entry.name").alias("kiosk_name"),
             F.expr("regexp_replace(entry.kioskHardwareId, '^kiosk-hardware-', '') AS hardware_id"),
-            F.expr("entry.deviceDetails.appVersion AS software_version"),
+            F.col("entry.deviceDetails.appVersion").alias("software_version"),
             mode.alias("kiosk_mode"),
             decode(leaf("entry.kioskActivation", "int"), KIOSK_ACTIVATIONS).alias("kiosk_activation"),
-            F.expr("istestkiosk AS is_test_kiosk"),
+            F.col("istestkiosk").alias("is_test_kiosk"),
             F.expr("devicedeletedon IS NOT NULL AS is_kiosk_deleted"),
             decode("unitstatus", UNIT_STATUSES).alias("location_status"),
             "pos_providers",

@@ -98,7 +98,7 @@ def reachable_modifiers(menu_items: DataFrame, rules: DataFrame) -> DataFrame:
     )
     opened = (
         entries.join(breadth_first(entries, openings, scope=["catalogid"]), ["catalogid", "root"])
-        .groupBy("menuitemid", "catalogid", F.expr("node AS modifiergroupid"))
+        .groupBy("menuitemid", "catalogid", F.col("node").alias("modifiergroupid"))
         .agg(F.expr("min(struct(depth, label)) AS path"))
     )
     return opened.join(offered, ["catalogid", "modifiergroupid"]).selectExpr(

@@ -59,7 +59,7 @@ def location_settings(config_feed: DataFrame) -> DataFrame:
     providers = (
         config_feed.where(F.col("feed").isin(*PROVIDER_PREFIXES))
         .withColumn("body", parse_payload("body", "struct<provider string>"))
-        .groupBy(F.expr("ownerid AS locationid"))
+        .groupBy(F.col("ownerid").alias("locationid"))
         .agg(*(_provider_list(feed, prefix) for feed, prefix in PROVIDER_PREFIXES.items()))
     )
     return (

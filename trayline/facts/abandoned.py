@@ -49,10 +49,10 @@ def abandoned_sessions(events: DataFrame, kiosks: DataFrame) -> DataFrame:
     )
 
 
-def abandoned_headers(events: DataFrame, kiosks: DataFrame, sites: DataFrame) -> DataFrame:
-    """:func:`abandoned_sessions` with local times and page timings."""
+def abandoned_headers(events: DataFrame, sessions: DataFrame, kiosks: DataFrame, sites: DataFrame) -> DataFrame:
+    """:func:`abandoned_sessions` with local times and the page timings of their ``sessions``."""
     undated = abandoned_sessions(events, kiosks).withColumns(dict.fromkeys(_LOCAL_COLUMNS, F.lit(None)))
-    return complete_headers(with_page_timings(undated, session_pages(events)), sites)
+    return complete_headers(with_page_timings(undated, sessions), sites)
 
 
 def stored_abandoned(warehouse: Warehouse) -> DataFrame:
@@ -82,10 +82,10 @@ def load_abandoned(warehouse: Warehouse, headers: DataFrame) -> None:
 def abandoned_orders(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store cancelled and abandoned sessions beside the placed orders, so that lost sales can be counted."""
     feeds, warehouse = Feeds(spark, source_dir), Warehouse(spark, warehouse_dir)
-    kiosks, sites = KIOSKS.current(feeds.kiosk_feed), locations(feeds.org_feed)
-    load_abandoned(warehouse, abandoned_headers(feeds.device_events, kiosks, sites))
+    events, kiosks, sites = feeds.device_events, KIOSKS.current(feeds.kiosk_feed), locations(feeds.org_feed)
+    load_abandoned(warehouse, abandoned_headers(events, session_pages(events), kiosks, sites))
     return stored_abandoned(warehouse).selectExpr(
         *SESSION_KEY,
-        *("transactionheaderid", "kioskid", "orderid", "orderstatus", "channel", "orderdateutc", "orderdatelocal"),
-        *("ordertotal", "orderstarttime", "checkouttime", "sessionendtime", "totalordertime"),
+        "transactionheaderid", "kioskid", "orderid", "orderstatus", "channel", "orderdateutc", "orderdatelocal",
+        "ordertotal", "orderstarttime", "checkouttime", "sessionendtime", "totalordertime",
     )

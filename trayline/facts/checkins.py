@@ -47,7 +47,7 @@ def checkins(events: DataFrame, sites: DataFrame) -> DataFrame:
     return (
         requests.withColumns(values)
         .withColumn("recency", F.struct("ordertime", *EVENT_VERSION))
-        .groupBy("locationid", F.expr("request.OrderId AS orderid"))
+        .groupBy("locationid", F.col("request.OrderId").alias("orderid"))
         .agg(*latest, F.max("syscosmosts").alias("syscosmosts"))
         .join(sites.where("organizationid IS NOT NULL").select("locationid", "zone"), "locationid")
         .withColumns({"orderdatelocal": local_time("ordertime"), "received_date": epoch_date("syscosmosts")})
@@ -57,7 +57,8 @@ def checkins(events: DataFrame, sites: DataFrame) -> DataFrame:
 
 def load_checkins(warehouse: Warehouse, events: DataFrame, sites: DataFrame) -> None:
     """Upsert check-ins. A later null never erases a stored value."""
-    warehouse[CHECKINS].upsert(checkins(events, sites), Policy(patch, {"syscosmosts": F.greatest, "received_date": keep}))
+    policy = Policy(patch, {"syscosmosts": F.greatest, "received_date": keep})
+    warehouse[CHECKINS].upsert(checkins(events, sites), policy)
 
 
 @job

@@ -24,9 +24,11 @@ ELEMENTS = TableSpec("dim_element", ("sourceelementid", "elementname"))
 
 UNNAMED = "None"
 
-_ON_SCREEN = "eventmodule = 'kiosk' AND eventcategory IN ('insight', 'Order', 'StoreTiming', 'BusinessHours', 'Session')"
+_ON_SCREEN = """eventmodule = 'kiosk'
+    AND eventcategory IN ('insight', 'Order', 'StoreTiming', 'BusinessHours', 'Session')"""
 _ACTION_TYPE = "struct<view string, element string, elementId string, quantity string, itemSessionId string>"
 _ACTION = ("viewname", "elementname", "sourceelementid", "itemsessionid", "quantity")
+_BOOKKEEPING = ("syscosmosts", "event_date", "event_month")
 
 
 def screen_actions(events: DataFrame) -> DataFrame:
@@ -75,18 +77,21 @@ def resolve_clicks(won: DataFrame, orders: DataFrame, views: DataFrame, elements
         won.join(session_types, session, "left")
         .join(views, list(VIEWS.keys), "left")
         .join(elements, list(ELEMENTS.keys), "left")
-        .selectExpr(
-            *EVENT_KEY,
-            *("deviceid", "dateid", *_ACTION, "ordertypeid", "view_key", "if(has_element, element_key, NULL) AS element_key"),
-            *("syscosmosts", "event_date", "event_month"),
-        )
+        .withColumn("element_key", F.expr("if(has_element, element_key, NULL)"))
+        .select(*EVENT_KEY, "deviceid", "dateid", *_ACTION, "ordertypeid", "view_key", "element_key", *_BOOKKEEPING)
     )
 
 
-def load_clicks(warehouse: Warehouse, events: DataFrame, sites: DataFrame, orders: DataFrame) -> None:
-    """Extend the screen and element dimensions, then append the unseen clicks."""
+def registered_actions(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    """The events' :func:`screen_actions`, after their screens and elements have been added to the dimensions."""
     actions = materialize(screen_actions(events))
-    views, elements = extend_ui_dimensions(warehouse, actions)
+    extend_ui_dimensions(warehouse, actions)
+    return actions
+
+
+def load_clicks(warehouse: Warehouse, actions: DataFrame, sites: DataFrame, orders: DataFrame) -> None:
+    """Append the unseen clicks among :func:`registered_actions`."""
+    views, elements = warehouse[VIEWS].read(), warehouse[ELEMENTS].read()
     warehouse[CLICKS].insert_new(resolve_clicks(clicks(actions, sites), orders, views, elements))
 
 
@@ -95,7 +100,9 @@ def dim_ui_members(spark: SparkSession, source_dir: str, warehouse_dir: str | No
     """Discover screens and screen elements in event payloads, as no feed lists them, under lasting numbers."""
     actions = screen_actions(Feeds(spark, source_dir).device_events)
     views, elements = extend_ui_dimensions(Warehouse(spark, warehouse_dir), actions)
-    views = views.selectExpr("'view' AS kind", "viewname AS member_name", "'' AS sourceelementid", "view_key AS member_key")
+    views = views.selectExpr(
+        "'view' AS kind", "viewname AS member_name", "'' AS sourceelementid", "view_key AS member_key"
+    )
     return views.union(elements.selectExpr("'element'", "elementname", "sourceelementid", "element_key"))
 
 
@@ -103,5 +110,6 @@ def dim_ui_members(spark: SparkSession, source_dir: str, warehouse_dir: str | No
 def clickstream(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append unseen screen actions, resolved to screen, element and order type, for studies of navigation."""
     feeds, warehouse = Feeds(spark, source_dir), Warehouse(spark, warehouse_dir)
-    load_clicks(warehouse, feeds.device_events, locations(feeds.org_feed), kept_documents(feeds.order_docs))
-    return warehouse[CLICKS].read().drop("syscosmosts", "event_date", "event_month")
+    actions = registered_actions(warehouse, feeds.device_events)
+    load_clicks(warehouse, actions, locations(feeds.org_feed), kept_documents(feeds.order_docs))
+    return warehouse[CLICKS].read().drop(*_BOOKKEEPING)

@@ -10,7 +10,8 @@ WITH winners AS (
 )
 SELECT locationid, eventtoken, eventcategory, eventtype, eventinstant, deviceid, dateid, viewname, elementname,
     coalesce(element_id, 'None') AS sourceelementid, nullif(trim(payload ->> 'itemSessionId'), '') AS itemsessionid,
-    try_cast(payload ->> 'quantity' AS int) AS quantity, ordertypeid, v.member_key AS view_key, e.member_key AS element_key
+    try_cast(payload ->> 'quantity' AS int) AS quantity, ordertypeid, v.member_key AS view_key,
+    e.member_key AS element_key
 FROM winners
 LEFT JOIN session_types USING (locationid, eventtoken)
 LEFT JOIN (SELECT * FROM dim_ui_members WHERE kind = 'view') v ON v.member_name = viewname

@@ -6,6 +6,7 @@ SELECT locationid, deviceid, readingtime AS lasteventtime,
         AS duration_minutes,
     strftime(readingtime, '%Y%m%d%H')::int AS dateid, statusmessage
 FROM device_readings JOIN live_kiosks USING (locationid, deviceid)
-WHERE readingname = 'health' AND readingtime IS NOT NULL AND deviceid <> 'no-serial' AND devicestate NOT IN ('New', 'Deleted')
+WHERE readingname = 'health' AND readingtime IS NOT NULL AND deviceid <> 'no-serial'
+    AND devicestate NOT IN ('New', 'Deleted')
 QUALIFY row_number() OVER (
     PARTITION BY locationid, deviceid, readingtime ORDER BY statuschangetime DESC, readingid DESC) = 1

@@ -1,6 +1,7 @@
 -- The hourly peaks of live kiosks, as fractions.
 WITH scaled AS (
-    SELECT *, if(peak_value > 1, round(peak_value * 0.01, 5), if(deviceid LIKE 'ksk-%', peak_value, NULL))::decimal(10,5)
+    SELECT *, if(peak_value > 1, round(peak_value * 0.01, 5),
+        if(deviceid LIKE 'ksk-%', peak_value, NULL))::decimal(10,5)
         AS fraction
     FROM hourly_peaks SEMI JOIN live_kiosks USING (locationid, deviceid)
 )

@@ -34,14 +34,14 @@ DEVICE_STATES = TableSpec(
     (*DEVICE_KEY, "lasteventtime"),
     partition_by=("utc_date",),
     key_dates=("utc_date",),
-    version=f"{_epoch_seconds('lasteventtime')} - {MARK_OVERLAP_SECONDS}",
+    mark=f"{_epoch_seconds('lasteventtime')} - {MARK_OVERLAP_SECONDS}",
 )
 TELEMETRY = TableSpec(
     "fact_device_telemetry",
     (*DEVICE_KEY, "dateid"),
     partition_by=("utc_date",),
     key_dates=("utc_date",),
-    version=_epoch_seconds("greatest(cputimestamp, memorytimestamp)"),
+    mark=_epoch_seconds("greatest(cputimestamp, memorytimestamp)"),
 )
 HOURLY_PEAKS = TableSpec(
     "hourly_peaks", (*DEVICE_KEY, "readingname", "hour_start"), partition_by=("utc_date",), key_dates=("utc_date",)

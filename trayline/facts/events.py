@@ -52,15 +52,16 @@ def winning_events(identified_events: DataFrame) -> DataFrame:
 
 def of_known_tenants(events: DataFrame, links: DataFrame) -> DataFrame:
     """The events whose company is a parent of their location."""
-    return events.join(links.selectExpr("locationid", "organizationid AS companyid"), ["locationid", "companyid"], "left_semi")
+    tenants = links.selectExpr("locationid", "organizationid AS companyid")
+    return events.join(tenants, ["locationid", "companyid"], "left_semi")
 
 
 def event_rows(events: DataFrame, links: DataFrame) -> DataFrame:
     """The deduplicated kiosk events of known tenants, with their payloads."""
     return winning_events(with_event_identity(of_known_tenants(kiosk_events(events), links))).selectExpr(
         *EVENT_KEY,
-        *("companyid", "application", "eventmodule", "severity", "deviceid", "dateid", "syscosmosticks", "syscosmosts"),
-        *("eventdata", "event_time", "event_date", "event_month"),
+        "companyid", "application", "eventmodule", "severity", "deviceid", "dateid", "syscosmosticks", "syscosmosts",
+        "eventdata", "event_time", "event_date", "event_month",
     )
 
 

@@ -1,6 +1,7 @@
 -- The modifiers recommended during each order.
 WITH shown AS (
-    SELECT locationid, transactionheaderid, i.itemId AS menuitemid, r.modifierId AS modifierid, r.position AS shown_position,
+    SELECT locationid, transactionheaderid, i.itemId AS menuitemid, r.modifierId AS modifierid,
+        r.position AS shown_position,
         i.parentModifierId AS parent_modifier_id, i.selectionType AS selection_type, i.nestingDepth AS nesting_depth,
         i.strategy, r.score, r.selected, r.preSelected AS pre_selected
     FROM kept_documents, unnest(upsellinformation.modifierImpressions) WITH ORDINALITY t(i, n),

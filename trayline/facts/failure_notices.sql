@@ -1,6 +1,7 @@
 -- The newest notice about each incident.
 WITH notices AS (
-    SELECT *, CASE WHEN json_valid(eventdata) THEN eventdata::json END AS payload, payload ->> 'incidentId' AS incidentid,
+    SELECT *, CASE WHEN json_valid(eventdata) THEN eventdata::json END AS payload,
+        payload ->> 'incidentId' AS incidentid,
         payload ->> 'firstOccurred' AS first_text, payload ->> 'lastOccurred' AS last_text
     FROM device_events WHERE lower(eventmodule) = 'job'
 )

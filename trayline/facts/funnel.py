@@ -46,7 +46,9 @@ def funnel_milestones(events: DataFrame) -> DataFrame:
 
 def with_stage_durations(sessions: DataFrame) -> DataFrame:
     """Add the seconds that each stage took: 0 where an end is missing, negative where clocks disagree."""
-    return sessions.withColumns({name: F.coalesce(seconds_between(*ends), F.lit(0)) for name, ends in FUNNEL_STAGES.items()})
+    return sessions.withColumns(
+        {name: F.coalesce(seconds_between(*ends), F.lit(0)) for name, ends in FUNNEL_STAGES.items()}
+    )
 
 
 def load_funnels(warehouse: Warehouse, events: DataFrame) -> None:

@@ -18,7 +18,8 @@ NOTICES = TableSpec("fact_failure_notices", INCIDENT_KEY)
 INCIDENTS = TableSpec("fact_incidents", INCIDENT_KEY)
 
 _SAME_FAILURE = (*INCIDENT_KEY, "eventcategory", "eventtype")
-_NOTICE_TYPE = "struct<incidentId string, incidentType string, incidentCount string, firstOccurred string, lastOccurred string>"
+_NOTICE_TYPE = """struct<incidentId string, incidentType string, incidentCount string,
+    firstOccurred string, lastOccurred string>"""
 
 
 def _notice_time(path: str) -> Column:
@@ -31,7 +32,7 @@ def notice_rows(events: DataFrame) -> DataFrame:
     keyed = notices.selectExpr("*", "payload.incidentId AS incidentid", "token AS eventtoken")
     return latest_by_key(keyed.where("incidentid IS NOT NULL"), INCIDENT_KEY, EVENT_VERSION).select(
         *_SAME_FAILURE,
-        F.expr("payload.incidentType AS incidenttype"),
+        F.col("payload.incidentType").alias("incidenttype"),
         leaf("payload.incidentCount", "int").alias("incidentcount"),
         _notice_time("payload.firstOccurred").alias("firstoccurred"),
         _notice_time("payload.lastOccurred").alias("lastoccurred"),
@@ -42,8 +43,8 @@ def failures(events: DataFrame, links: DataFrame) -> DataFrame:
     """The failed submissions of known tenants, each as last delivered."""
     newest = latest_by_key(of_known_tenants(events.where(IS_INCIDENT), links), ["id", "token"], EVENT_VERSION)
     return newest.withColumn("occurred_at", iso_time("eventinstant")).selectExpr(
-        *("id AS incidentid", "token AS eventtoken", "eventcategory", "eventtype", "locationid"),
-        *("companyid AS organizationid", "device AS deviceid", "occurred_at", "syscosmosts"),
+        "id AS incidentid", "token AS eventtoken", "eventcategory", "eventtype", "locationid",
+        "companyid AS organizationid", "device AS deviceid", "occurred_at", "syscosmosts",
     )
 
 

@@ -1,7 +1,8 @@
 -- Invitations to known surveys, with their first answers.
 SELECT locationid, transactionheaderid, surveyid, itemid, surveytransid, rating AS itemrating,
     coalesce(surveytransstatus = '2', false) AS is_responded, completed_at,
-    strftime(timezone(coalesce(tz, 'America/New_York'), timezone('UTC', coalesce(completed_at, issued_at))), '%Y%m%d%H')::int
+    strftime(timezone(coalesce(tz, 'America/New_York'), timezone('UTC', coalesce(completed_at, issued_at))),
+        '%Y%m%d%H')::int
         AS dateid
 FROM survey_invitations
 SEMI JOIN dim_survey USING (organizationid, surveyid)

@@ -1,6 +1,7 @@
 -- Every bought modifier with the labels that the menu's rules give it.
 WITH ruled AS (
-    SELECT b.*, r.is_default, g.min_selection, g.max_selection, g.min_selection >= 1 AND g.max_selection >= 1 AS is_forced
+    SELECT b.*, r.is_default, g.min_selection, g.max_selection,
+        g.min_selection >= 1 AND g.max_selection >= 1 AS is_forced
     FROM fact_line_modifiers b
     LEFT JOIN dim_modifier_rules r ON r.modifiergroupid = b.modifiergroupid AND r.modifierid = b.modifierid
     LEFT JOIN current_modifier_groups g ON g.modifiergroupid = b.modifiergroupid

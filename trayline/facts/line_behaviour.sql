@@ -1,6 +1,7 @@
 -- Each line joined to all the events of its session.
 SELECT l.locationid, l.transactionheaderid, itemid, itemname,
-    count(*) FILTER (eventtype IN ('ItemCustomizeClicked', 'CustomizeItemSelected', 'ComboCustomizeClicked')) > 0 AS customize,
+    count(*) FILTER (eventtype IN ('ItemCustomizeClicked', 'CustomizeItemSelected', 'ComboCustomizeClicked')) > 0
+        AS customize,
     count(*) FILTER (eventtype = 'ComboSizeSelected') > 0 AS upgrade,
     NOT customize AS asis,
     max(instant) FILTER (eventtype IN ('RegularItemSelected', 'ComboItemSelected', 'ComboComponentItemSelected'))

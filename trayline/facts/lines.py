@@ -26,7 +26,13 @@ LINE_MODIFIERS = TableSpec("fact_line_modifiers", LINE_MODIFIER_KEY, partition_b
 PLACEHOLDER = "placeholder"
 
 # Lower-case spellings of the two model-driven upsell levels.
-SMART_LEVELS = {"aiitem": "AI-Item", "ai-item": "AI-Item", "ai": "AI-Order", "aiorder": "AI-Order", "ai-order": "AI-Order"}
+SMART_LEVELS = {
+    "aiitem": "AI-Item",
+    "ai-item": "AI-Item",
+    "ai": "AI-Order",
+    "aiorder": "AI-Order",
+    "ai-order": "AI-Order",
+}
 
 # Event types that show how a line was put together.
 CUSTOMIZE_EVENTS = ("ItemCustomizeClicked", "CustomizeItemSelected", "ComboCustomizeClicked")
@@ -34,26 +40,49 @@ UPGRADE_EVENTS = ("ComboSizeSelected",)
 SELECT_EVENTS = ("RegularItemSelected", "ComboItemSelected", "ComboComponentItemSelected")
 ADD_TO_CART_EVENTS = ("AddToCartClicked", "AddAsIsSelected")
 
-# Each line column as read from an item, from a combo, and from an item chosen as a combo's component.
-_LINE_COLUMNS = {
-    "itemid": ("coalesce(item.orderItemId, item.itemSessionId, item.menuItemId)", "combo.orderItemId", "item.orderItemId"),
-    "itemname": ("item.name", "combo.name", "item.name"),
-    "itemtype": ("'item'", "'combo'", "'combocomponent'"),
-    "menuitemid": ("item.menuItemId", "string(NULL)", "item.menuItemId"),
-    "comboid": ("string(NULL)", "combo.comboId", "combo.comboId"),
-    "categoryid": ("item.categoryId", "string(NULL)", "string(NULL)"),
-    "itemsessionid": ("item.itemSessionId", "combo.itemSessionId", "item.itemSessionId"),
-    "itemquantity": ("item.quantity", "combo.quantity", "item.quantity"),
-    "itemunitprice": ("item.unitPrice", f"try_cast(combo.unitPriceCents * 0.01 AS {MONEY})", "item.unitPrice"),
-    "upselllevel": tuple(f"{owner}.upsellSource.upsellLevelType" for owner in ("item", "combo", "item")),
-}
+_LINE_COLUMNS = (
+    "itemid", "itemname", "itemtype", "menuitemid", "comboid", "categoryid",
+    "itemsessionid", "itemquantity", "itemunitprice", "upselllevel",
+)
+
+
+def _line(element: str, itemtype: str, **values: str) -> str:
+    """SQL for the line record of a list ``element``. Columns without a value here or in ``values`` are null."""
+    values |= {
+        "itemtype": f"'{itemtype}'",
+        "itemname": f"{element}.name",
+        "itemsessionid": f"{element}.itemSessionId",
+        "itemquantity": f"{element}.quantity",
+        "upselllevel": f"{element}.upsellSource.upsellLevelType",
+    }
+    fields = (f"{values.get(name, 'string(NULL)')} AS {name}" for name in _LINE_COLUMNS)
+    return f"struct({', '.join(fields)})"
 
 
 def _line_list() -> str:
     """SQL for a document's lines in order of precedence: items, then combos, then their components."""
-    item, combo, component = (
-        f"struct({', '.join(f'{source} AS {name}' for name, source in zip(_LINE_COLUMNS, sources))})"
-        for sources in zip(*_LINE_COLUMNS.values())
+    item = _line(
+        "item",
+        "item",
+        itemid="coalesce(item.orderItemId, item.itemSessionId, item.menuItemId)",
+        menuitemid="item.menuItemId",
+        categoryid="item.categoryId",
+        itemunitprice="item.unitPrice",
+    )
+    combo = _line(
+        "combo",
+        "combo",
+        itemid="combo.orderItemId",
+        comboid="combo.comboId",
+        itemunitprice=f"try_cast(combo.unitPriceCents * 0.01 AS {MONEY})",
+    )
+    component = _line(
+        "item",
+        "combocomponent",
+        itemid="item.orderItemId",
+        menuitemid="item.menuItemId",
+        comboid="combo.comboId",
+        itemunitprice="item.unitPrice",
     )
     combos = "filter(coalesce(combos, array()), c -> exists(c.componentSelections, s -> s IS NOT NULL))"
     chosen = "filter(combo.componentSelections.item, i -> i.name IS NOT NULL AND i.orderItemId IS NOT NULL)"
@@ -85,7 +114,7 @@ def session_behaviour(events: DataFrame) -> DataFrame:
         kiosk_events(events.where(kind.isin(*CUSTOMIZE_EVENTS, *UPGRADE_EVENTS, *SELECT_EVENTS, *ADD_TO_CART_EVENTS)))
         .where("token <> ''")
         .withColumn("instant", iso_time("eventinstant"))
-        .groupBy("locationid", F.expr("token AS ordersessionid"))
+        .groupBy("locationid", F.col("token").alias("ordersessionid"))
         .agg(
             F.bool_or(kind.isin(*CUSTOMIZE_EVENTS)).alias("customize"),
             F.bool_or(kind.isin(*UPGRADE_EVENTS)).alias("upgrade"),

@@ -42,7 +42,7 @@ def reduce_sessions(events: DataFrame, keys: Sequence[str], milestones: Mapping[
     ]
     return (
         events.where(F.lower("eventtype").isin(*sorted(types)))
-        .select(*keys, "syscosmosts", F.expr(f"CASE {cases} END AS milestone"), iso_time("eventinstant").alias("instant"))
+        .withColumns({"milestone": F.expr(f"CASE {cases} END"), "instant": iso_time("eventinstant")})
         .groupBy(*keys)
         .agg(*times, epoch_date(F.min("syscosmosts")).alias("received_date"), F.max("syscosmosts").alias("syscosmosts"))
         .where(f"coalesce({', '.join(milestones)}) IS NOT NULL")

@@ -1,6 +1,7 @@
 """Modifier recommendations that guests saw, and what guests did with modifiers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trayline.dimensions.modifiers import GROUP_MODIFIERS, MODIFIER_GROUPS, RULE_KEY
 from trayline.facts.lines import line_modifiers
@@ -63,11 +64,12 @@ def with_inferred_action(bought: DataFrame, pairs: DataFrame, groups: DataFrame)
 
 def inferred_interactions(orders: DataFrame, pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """The bought modifiers of orders that recorded no action, labelled by :func:`with_inferred_action`."""
-    silent = orders.where("startswith(locationid, 'loc-')").where(list_size("upsellinformation.modifierInteractions") == 0)
+    has_no_actions = list_size("upsellinformation.modifierInteractions") == 0
+    silent = orders.where(F.col("locationid").startswith("loc-") & has_no_actions)
     return with_inferred_action(line_modifiers(silent), pairs, groups).selectExpr(
         *CHILD_CONTEXT,
         *RULE_KEY,
-        *("itemid AS orderitemid", "menuitemid", "modifierquantity", "modifierprice", "selection_type", "modifier_action"),
+        "itemid AS orderitemid", "menuitemid", "modifierquantity", "modifierprice", "selection_type", "modifier_action",
         "string(NULL) AS recorded_at",
         f"{INFERRED_ACTIONS} AS sourceid",
     )
@@ -109,7 +111,9 @@ def recorded_modifier_interactions(spark: SparkSession, source_dir: str, warehou
     table = Warehouse(spark, warehouse_dir)[INTERACTIONS]
     table.insert_new(recorded_interactions(feed_orders(Feeds(spark, source_dir))))
     recorded = table.read().where(f"sourceid = {RECORDED_ACTIONS}")
-    return recorded.select(*INTERACTIONS.keys, "menuitemid", "selection_type", "modifierquantity", "modifierprice", "sourceid")
+    return recorded.select(
+        *INTERACTIONS.keys, "menuitemid", "selection_type", "modifierquantity", "modifierprice", "sourceid"
+    )
 
 
 @job

@@ -1,6 +1,7 @@
 -- Every offer with the selections that answer it.
 WITH offers AS (
-    SELECT locationid, transactionheaderid, recommendationid, selected, isconverted, unnest(offered) AS o FROM prompt_lists
+    SELECT locationid, transactionheaderid, recommendationid, selected, isconverted, unnest(offered) AS o
+    FROM prompt_lists
 ), tried AS (
     SELECT *, unnest(selected) AS s FROM offers
 ), pairs AS (

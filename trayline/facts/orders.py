@@ -30,8 +30,8 @@ PAID_STATUS = "if(numberofpayments > 0, 'paid', NULL)"
 
 ORDER_CONTEXT = (
     *ORDER_KEY,
-    *("orderid", "ordersessionid", "kioskid", "frequentcustomerid"),
-    *("orderdateutc", "orderdatelocal", "dateid", "businessdate"),
+    "orderid", "ordersessionid", "kioskid", "frequentcustomerid",
+    "orderdateutc", "orderdatelocal", "dateid", "businessdate",
 )
 CHILD_CONTEXT = (*ORDER_CONTEXT, "syscosmosts")
 _DESCRIPTION = ("channel", "ordertypeid", "numberofitems", "numberofpayments", "paymentstatus")
@@ -68,13 +68,13 @@ def complete_headers(orders: DataFrame, sites: DataFrame) -> DataFrame:
     order_id = """CASE WHEN startswith(orderid, 'ord-') AND orderid <> 'ord-' THEN orderid
         WHEN orderid = 'ord-' AND ordersessionid <> '' THEN concat('ord-', ordersessionid)
         ELSE concat('ord-', substring(transactionheaderid, 8)) END"""
-    local = with_zone(orders, sites).withColumn("orderdatelocal", F.coalesce("orderdatelocal", local_time("orderdateutc")))
-    return local.drop("zone").withColumns(
-        {
-            "orderid": F.expr(order_id),
-            "dateid": F.coalesce("dateid", dateid("orderdatelocal")),
-            "businessdate": F.expr("coalesce(businessdate, CAST(orderdatelocal AS date))"),
-        }
+    return (
+        with_zone(orders, sites)
+        .withColumn("orderid", F.expr(order_id))
+        .withColumn("orderdatelocal", F.coalesce("orderdatelocal", local_time("orderdateutc")))
+        .withColumn("dateid", F.coalesce("dateid", dateid("orderdatelocal")))
+        .withColumn("businessdate", F.expr("coalesce(businessdate, CAST(orderdatelocal AS date))"))
+        .drop("zone")
     )
 
 

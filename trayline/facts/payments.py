@@ -79,4 +79,5 @@ def fact_refunds(spark: SparkSession, source_dir: str, warehouse_dir: str | None
     load_refunds(warehouse, feeds.order_docs)
     stored = warehouse[REFUNDS].read()
     refund = ("paymentid", "refundtransactionid", "refundtype", "refundamount", "refunded_at")
-    return stored.join(refund_statuses(stored), _REFUNDED_ORDER).select(*ORDER_KEY, "orderid", *refund, "order_paymentstatus")
+    judged = stored.join(refund_statuses(stored), _REFUNDED_ORDER)
+    return judged.select(*ORDER_KEY, "orderid", *refund, "order_paymentstatus")

@@ -4,7 +4,8 @@ WITH newest AS (
     WHERE doctype IN ('order-refund-amount', 'order-refund-transaction')
     QUALIFY row_number() OVER (PARTITION BY locationid, id ORDER BY syscosmosts DESC, bronze_folderpath DESC) = 1
 )
-SELECT locationid, id AS transactionheaderid, orderid, originaltransactionid AS paymentid, refundtransactionid, refundtype,
+SELECT locationid, id AS transactionheaderid, orderid, originaltransactionid AS paymentid, refundtransactionid,
+    refundtype,
     refundedamount AS refundamount, refunded_at,
     first_value(if(refundtype ILIKE 'fullrefund', 'Fully refunded', 'Partially refunded')) OVER (
         PARTITION BY locationid, orderid ORDER BY refunded_at DESC, id DESC) AS order_paymentstatus

@@ -24,7 +24,9 @@ INVITATION_KEY = (*ORDER_KEY, "surveyid", "itemid")
 
 SENT_SURVEYS = TableSpec("fact_sent_surveys", SESSION_KEY, partition_by=("received_date",))
 INVITATIONS = TableSpec("fact_survey_invitations", INVITATION_KEY, partition_by=("received_date",))
-VISIT_SURVEYS = TableSpec("fact_visit_surveys", ("sourceid", *ORDER_KEY, "surveytransid"), partition_by=("received_date",))
+VISIT_SURVEYS = TableSpec(
+    "fact_visit_surveys", ("sourceid", *ORDER_KEY, "surveytransid"), partition_by=("received_date",)
+)
 
 FIRST_ANSWER_ONLY = Policy(frozen="surveytransid IS NOT NULL")
 
@@ -48,8 +50,8 @@ def sent_rows(events: DataFrame) -> DataFrame:
         .withColumn("payload", parse_payload("eventdata", "struct<orderId string, surveyIds string, itemId string>"))
         .select(
             "locationid",
-            F.expr("token AS ordersessionid"),
-            F.expr("payload.orderId AS transactionheaderid"),
+            F.col("token").alias("ordersessionid"),
+            F.col("payload.orderId").alias("transactionheaderid"),
             _id_list("payload.surveyIds").alias("surveyids"),
             _id_list("payload.itemId").alias("itemids"),
             iso_time("eventinstant").alias("issued_at"),
@@ -74,8 +76,8 @@ def invitations(sent: DataFrame, orders: DataFrame, sites: DataFrame) -> DataFra
         .withColumn("dateid", dateid("issued_local"))
         .selectExpr(
             *INVITATION_KEY,
-            *("ordersessionid", "organizationid", "issued_at", "string(NULL) AS surveytransid"),
-            *("is_responded", "dateid", "received_date"),
+            "ordersessionid", "organizationid", "issued_at", "string(NULL) AS surveytransid",
+            "is_responded", "dateid", "received_date",
         )
     )
 
@@ -89,7 +91,14 @@ def item_answers(responses: DataFrame, sites: DataFrame) -> DataFrame:
         .withColumn("completed_at", _completed_at("surveycompletedtimestamp"))
         .withColumn("completed_local", local_time("completed_at"))
         .withColumn("dateid", dateid("completed_local"))
-        .selectExpr(*INVITATION_KEY, "surveytransid", "itemrating", "surveytransstatus <=> '2' AS is_responded", "completed_at", "dateid")
+        .selectExpr(
+            *INVITATION_KEY,
+            "surveytransid",
+            "itemrating",
+            "surveytransstatus <=> '2' AS is_responded",
+            "completed_at",
+            "dateid",
+        )
     )
 
 
@@ -107,7 +116,7 @@ def visit_survey_rows(
         latest_by_key(responses.where("itemid IS NULL"), ["surveytransid"], ["syscosmosts"])
         .selectExpr(
             f"{FROM_DOCUMENTS} AS sourceid",
-            *("locationid", "orderid AS transactionheaderid", "surveytransid", "surveyid", "rating AS surveyrating"),
+            "locationid", "orderid AS transactionheaderid", "surveytransid", "surveyid", "rating AS surveyrating",
             r"coalesce(surveytype, if(rating RLIKE r'^[0-9]+\z', 1, 2)) AS surveytype",
             "surveycompletedtimestamp AS completed_text",
             "syscosmosts",
@@ -117,7 +126,13 @@ def visit_survey_rows(
     skipped = "eventmodule = 'kiosk' AND eventcategory = 'Survey' AND eventtype = 'SurveySkipped' AND token <> ''"
     skips = (
         latest_by_key(kiosk_events(events, skipped), ["locationid", "token"], EVENT_VERSION)
-        .selectExpr(f"{FROM_EVENTS} AS sourceid", "locationid", "token AS ordersessionid", "eventinstant AS completed_text", "syscosmosts")
+        .selectExpr(
+            f"{FROM_EVENTS} AS sourceid",
+            "locationid",
+            "token AS ordersessionid",
+            "eventinstant AS completed_text",
+            "syscosmosts",
+        )
         .join(orders.select(*SESSION_KEY, "transactionheaderid"), list(SESSION_KEY))
     )
     return (
@@ -130,17 +145,17 @@ def visit_survey_rows(
         .withColumns({"dateid": dateid("completed_local"), "received_date": epoch_date("syscosmosts")})
         .selectExpr(
             *VISIT_SURVEYS.keys,
-            *("surveyid", "organizationid", "surveyrating", "surveytype"),
-            *("completed_at", "completed_local", "dateid", "received_date"),
+            "surveyid", "organizationid", "surveyrating", "surveytype",
+            "completed_at", "completed_local", "dateid", "received_date",
         )
     )
 
 
 def load_invitations(warehouse: Warehouse, feeds: Feeds) -> None:
     """Append the unseen sent surveys and the unseen invitations in them."""
+    orders, sites = order_deliveries(feeds.order_docs), locations(feeds.org_feed)
     with cached(sent_rows(feeds.device_events)) as sent:
-        warehouse[SENT_SURVEYS].insert_new(sent)
-        warehouse[INVITATIONS].insert_new(invitations(sent, order_deliveries(feeds.order_docs), locations(feeds.org_feed)))
+        warehouse.insert_new({SENT_SURVEYS: sent, INVITATIONS: invitations(sent, orders, sites)})
 
 
 def load_item_answers(warehouse: Warehouse, answers: DataFrame, surveys: DataFrame) -> None:
@@ -185,6 +200,7 @@ def item_survey_responses(spark: SparkSession, source_dir: str, warehouse_dir: s
 def visit_surveys(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append unseen answers about a visit, and skipped surveys, so that both can be counted by local hour."""
     feeds, table = Feeds(spark, source_dir), Warehouse(spark, warehouse_dir)[VISIT_SURVEYS]
-    orders, sites, surveys = kept_documents(feeds.order_docs), locations(feeds.org_feed), survey_definitions(feeds.config_feed)
+    orders, sites = kept_documents(feeds.order_docs), locations(feeds.org_feed)
+    surveys = survey_definitions(feeds.config_feed)
     table.insert_new(visit_survey_rows(feeds.survey_responses, feeds.device_events, orders, sites, surveys))
     return table.read().drop("received_date")

@@ -35,6 +35,7 @@ def order_prompts(order_docs: DataFrame) -> DataFrame:
     """
     usable_ids = "transform(upsellinformation.upsellPrompt, p -> if(p.offeredItems IS NULL, NULL, p.promptId))"
     docs = order_deliveries(order_docs).selectExpr("*", f"{usable_ids} AS usable_ids")
+    first_converted = F.expr("min_by(outcome, folder) FILTER (WHERE outcome.isconverted)")
     return (
         prompts(docs, (*ORDER_KEY, "syscosmosts", "bronze_folderpath AS folder", "usable_ids"))
         .where("array_position(usable_ids, recommendationid) = prompt_position + 1")
@@ -42,7 +43,7 @@ def order_prompts(order_docs: DataFrame) -> DataFrame:
         .groupBy(*PROMPT_KEY)
         .agg(
             F.expr("min_by(struct(prompttime, offered), folder) AS shown"),
-            F.expr("coalesce(min_by(outcome, folder) FILTER (WHERE outcome.isconverted), max_by(outcome, folder)) AS outcome"),
+            F.coalesce(first_converted, F.max_by("outcome", "folder")).alias("outcome"),
         )
         .selectExpr(*PROMPT_KEY, "shown.*", "outcome.*", "CAST(shown.prompttime AS date) AS prompt_date")
     )
@@ -67,7 +68,9 @@ def paired_offers(shown_prompts: DataFrame, listings: DataFrame) -> DataFrame:
     """
     answers = """CASE WHEN startswith(offer.itemId, 'cat-') THEN selected
         ELSE filter(selected, s -> s.itemId = offer.itemId) END"""
-    listed = listings.selectExpr("locationid", "categoryid AS offereditem", "menuitemid AS selecteditem", "true AS is_listed")
+    listed = listings.selectExpr(
+        "locationid", "categoryid AS offereditem", "menuitemid AS selecteditem", "true AS is_listed"
+    )
     return (
         shown_prompts.selectExpr("*", "posexplode(offered) AS (offer_position, offer)")
         .where("startswith(offer.itemId, 'itm-') OR startswith(offer.itemId, 'cat-')")
@@ -89,9 +92,13 @@ def offer_rows(shown_prompts: DataFrame, listings: DataFrame, groups: DataFrame)
             "quantity": F.expr("if(lower(selection.quantity) = 'true', 1, try_cast(selection.quantity AS int))"),
         }
     )
-    offer = (*PROMPT_KEY, "offereditem", "selecteditem", "offered_level", "selected_level", "upselltype", "upsellgroupid")
-    distinct = described.selectExpr(*offer, "quantity", "prompt_date").distinct()
-    return distinct.join(groups, "upsellgroupid", "left").selectExpr(*offer, "upsellgroupname", "quantity", "prompt_date")
+    offer = (*PROMPT_KEY, "offereditem", "selecteditem", "offered_level", "selected_level", "upselltype")
+    return (
+        described.select(*offer, "upsellgroupid", "quantity", "prompt_date")
+        .distinct()
+        .join(groups, "upsellgroupid", "left")
+        .select(*offer, "upsellgroupid", "upsellgroupname", "quantity", "prompt_date")
+    )
 
 
 def rebuild_offers(warehouse: Warehouse, order_keys: DataFrame, listings: DataFrame, groups: DataFrame) -> None:

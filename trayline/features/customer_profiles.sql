@@ -4,7 +4,8 @@ WITH own_orders AS (
     FROM fact_orders JOIN owners USING (locationid) JOIN current_customers USING (frequentcustomerid, organizationid)
 ), bought AS (
     SELECT frequentcustomerid, locationid, menuitemid
-    FROM own_orders JOIN fact_order_lines USING (locationid, transactionheaderid) SEMI JOIN menu_items USING (menuitemid)
+    FROM own_orders JOIN fact_order_lines USING (locationid, transactionheaderid)
+    SEMI JOIN menu_items USING (menuitemid)
 ), entries AS (
     SELECT frequentcustomerid, 'overall' AS list, [menuitemid] AS ids, count(*) AS n, n::varchar AS numbers
     FROM bought GROUP BY frequentcustomerid, menuitemid
@@ -15,7 +16,8 @@ WITH own_orders AS (
     FROM own_orders JOIN offer_analysis USING (locationid, transactionheaderid)
     WHERE offereditem IN (SELECT menuitemid FROM menu_items) GROUP BY ALL
 ), lists AS (
-    SELECT frequentcustomerid, list, string_agg(array_to_string(ids, ':') || ':' || numbers, ',' ORDER BY n DESC, ids) AS joined
+    SELECT frequentcustomerid, list,
+        string_agg(array_to_string(ids, ':') || ':' || numbers, ',' ORDER BY n DESC, ids) AS joined
     FROM entries GROUP BY ALL
 ), accounts AS (
     SELECT frequentcustomerid, organizationid, count(transactionheaderid) AS lifetime_orders,

@@ -1,7 +1,5 @@
 """What each loyalty customer spends, likes and responds to."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,38 +21,49 @@ PROFILE_LISTS = {
 }
 
 _ACCOUNT = ["frequentcustomerid", "organizationid"]
+_BY_MEMBER = "frequentcustomerid IS NOT NULL"
 
 
-def _as_list(counts: DataFrame, name: str, fields: Sequence[str]) -> DataFrame:
+def _as_list(counts: DataFrame, name: str) -> DataFrame:
     """Gather an account's counted rows. They number at most its organisation's menu, however much it orders."""
-    ordered = F.sort_array(F.collect_list(F.struct(F.negative(fields[-1]).alias("order"), F.struct(*fields).alias("record"))))
-    return counts.groupBy(*_ACCOUNT).agg(ordered["record"].alias(name))
+    fields = PROFILE_LISTS[name]
+    sortable = F.struct(F.negative(fields[-1]).alias("order"), F.struct(*fields).alias("record"))
+    return counts.groupBy(*_ACCOUNT).agg(F.sort_array(F.collect_list(sortable))["record"].alias(name))
 
 
-def profile_rows(star: Star) -> DataFrame:
-    """One profile per account of an organisation that owns locations, from its orders at those locations."""
+def _items_bought(star: Star) -> DataFrame:
+    lines = star.lines.where(_BY_MEMBER).groupBy("frequentcustomerid", "locationid", "menuitemid")
+    counts = lines.agg(F.count("*").alias("line_count"))
+    return owned(counts, star.sites).join(star.menu_items, "menuitemid", "left_semi")
 
-    def at_own_brand(rows: DataFrame) -> DataFrame:
-        return owned(rows.where("frequentcustomerid IS NOT NULL"), star.sites)
 
-    orders = at_own_brand(star.orders)
-    spend = orders.groupBy(*_ACCOUNT).agg(F.expr("count(*) AS lifetime_orders"), money_sum("ordertotal").alias("amountspent"))
-    bought = star.lines.groupBy("frequentcustomerid", "locationid", "menuitemid").agg(F.expr("count(*) AS line_count"))
-    by_location = at_own_brand(bought).join(star.menu_items, "menuitemid", "left_semi")
-    counts = {
-        "favourites": by_location.groupBy(*_ACCOUNT, "menuitemid").agg(F.expr("sum(line_count) AS line_count")),
-        "location_favourites": by_location,
-        "offer_history": star.offers.join(orders.select(*ORDER_KEY, *_ACCOUNT), list(ORDER_KEY))
+def _items_offered(star: Star, orders: DataFrame) -> DataFrame:
+    return (
+        star.offers.join(orders.select(*ORDER_KEY, *_ACCOUNT), list(ORDER_KEY))
         .groupBy(*_ACCOUNT, "offereditem")
-        .agg(F.expr("count(*) AS offered"), F.expr("count(selecteditem) AS selected"))
-        .join(star.menu_items.selectExpr("menuitemid AS offereditem"), "offereditem", "left_semi"),
-    }
-    accounts = star.customers.select(*_ACCOUNT, "ordercount").join(star.sites.select("organizationid").distinct(), "organizationid")
-    profiles = accounts.join(spend, _ACCOUNT, "left").withColumns(zero_filled("lifetime_orders", "amountspent"))
-    profiles = profiles.withColumn("avg_amount_spent", money_per(F.col("amountspent"), F.expr("greatest(ordercount, 1)")))
-    for name, fields in PROFILE_LISTS.items():
-        profiles = profiles.join(_as_list(counts[name], name, fields), _ACCOUNT, "left")
-    return profiles.drop("ordercount")
+        .agg(F.count("*").alias("offered"), F.count("selecteditem").alias("selected"))
+        .join(star.menu_items.selectExpr("menuitemid AS offereditem"), "offereditem", "left_semi")
+    )
+
+
+def profile_rows(star: Star) -> DataFrame:
+    """One profile per account of an organisation that owns locations, from its orders at those locations."""
+    orders, by_location = owned(star.orders.where(_BY_MEMBER), star.sites), _items_bought(star)
+    overall = by_location.groupBy(*_ACCOUNT, "menuitemid").agg(F.sum("line_count").alias("line_count"))
+    spend = orders.groupBy(*_ACCOUNT).agg(
+        F.count("*").alias("lifetime_orders"), money_sum("ordertotal").alias("amountspent")
+    )
+    return (
+        star.customers.select(*_ACCOUNT, "ordercount")
+        .join(star.sites.select("organizationid").distinct(), "organizationid")
+        .join(spend, _ACCOUNT, "left")
+        .withColumns(zero_filled("lifetime_orders", "amountspent"))
+        .withColumn("avg_amount_spent", money_per(F.col("amountspent"), F.expr("greatest(ordercount, 1)")))
+        .join(_as_list(overall, "favourites"), _ACCOUNT, "left")
+        .join(_as_list(by_location, "location_favourites"), _ACCOUNT, "left")
+        .join(_as_list(_items_offered(star, orders), "offer_history"), _ACCOUNT, "left")
+        .drop("ordercount")
+    )
 
 
 @job

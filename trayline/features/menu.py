@@ -14,21 +14,23 @@ from trayline.sources.warehouse import TableSpec
 from trayline.star import Star
 
 MENU_FEATURES = TableSpec("menu_features", LISTING_KEY)
-WEEKLY_ITEM_SHARE = TableSpec("weekly_item_share", ("locationid", "week_start", "menuitemid"), partition_by=("week_start",))
+WEEKLY_ITEM_SHARE = TableSpec(
+    "weekly_item_share", ("locationid", "week_start", "menuitemid"), partition_by=("week_start",)
+)
 
 
 def menu_rows(star: Star) -> DataFrame:
     """Each listing at an owned location, with the attributes and survey rating of its item."""
     item = (
-        *("catalogid", "menuitemname", "entitytype", "item_class_type", "itemunitprice", "calories"),
-        *("is_vegetarian", "is_item_active", "is_item_deleted"),
+        "catalogid", "menuitemname", "entitytype", "item_class_type", "itemunitprice", "calories",
+        "is_vegetarian", "is_item_active", "is_item_deleted",
     )
-    rated_items = star.menu_items.select("menuitemid", *item).join(survey_ratings(star.item_surveys), "menuitemid", "left")
+    ratings = survey_ratings(star.item_surveys)
     return (
         star.listings.select(*LISTING_KEY, "categoryname")
         .join(star.sites.where("organizationid IS NOT NULL"), "locationid")
-        .join(rated_items, "menuitemid")
-        .selectExpr(*LISTING_KEY, "organizationid", "locationname", "categoryname", *item, "average_rating", "rating_count")
+        .join(star.menu_items.select("menuitemid", *item).join(ratings, "menuitemid", "left"), "menuitemid")
+        .select(*LISTING_KEY, "organizationid", "locationname", "categoryname", *item, "average_rating", "rating_count")
     )
 
 
@@ -37,15 +39,13 @@ def item_shares(star: Star, lines: DataFrame) -> DataFrame:
 
     An item appears, sold or not, from the week it was created, so that no row knows the future.
     """
-    counts = materialize(
-        owned(
-            lines.where("businessdate IS NOT NULL")
-            .join(star.categories, ["locationid", "categoryid"], "left_semi")
-            .groupBy("locationid", week_start("businessdate").alias("week_start"), "menuitemid")
-            .agg(F.expr("count(*) AS loc_count")),
-            star.sites,
-        )
+    sold = (
+        lines.where("businessdate IS NOT NULL")
+        .join(star.categories, ["locationid", "categoryid"], "left_semi")
+        .groupBy("locationid", week_start("businessdate").alias("week_start"), "menuitemid")
+        .agg(F.count("*").alias("loc_count"))
     )
+    counts = materialize(owned(sold, star.sites))
     organization_week = ["organizationid", "week_start"]
 
     def summed(name: str, *group: str) -> DataFrame:
@@ -63,8 +63,8 @@ def item_shares(star: Star, lines: DataFrame) -> DataFrame:
         .selectExpr(
             *WEEKLY_ITEM_SHARE.keys,
             "organizationid",
-            *("loc_count", "loc_total", "100 * loc_count / loc_total AS loc_pct"),
-            *("org_count", "org_total", "100 * org_count / org_total AS org_pct"),
+            "loc_count", "loc_total", "100 * loc_count / loc_total AS loc_pct",
+            "org_count", "org_total", "100 * org_count / org_total AS org_pct",
         )
     )
 

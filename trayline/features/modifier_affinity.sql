@@ -5,7 +5,8 @@ WITH counts AS (
     FROM fact_line_modifiers JOIN owners USING (locationid)
     WHERE menuitemid IS NOT NULL AND businessdate IS NOT NULL GROUP BY ALL
 ), widened AS (
-    SELECT *, (sum(loc_count) OVER (PARTITION BY organizationid, week_start, modifierid, menuitemid))::bigint AS org_count
+    SELECT *, (sum(loc_count) OVER (PARTITION BY organizationid, week_start, modifierid, menuitemid))::bigint
+        AS org_count
     FROM counts
 )
 SELECT * EXCLUDE (org_count),

@@ -27,11 +27,12 @@ def tenant_catalogs(star: Star, tenant: str | None = None) -> DataFrame:
 
 def catalog_rows(star: Star, tenant: str | None = None) -> DataFrame:
     """Every item, group and modifier in the catalogs that each location uses."""
-    return tenant_catalogs(star, tenant).join(item_modifiers(star.menu_items, star.modifier_rules), "catalogid").selectExpr(
+    choices = item_modifiers(star.menu_items, star.modifier_rules)
+    return tenant_catalogs(star, tenant).join(choices, "catalogid").select(
         *CATALOG_FEATURES.keys,
-        *("organizationid", "catalogid", "item_min_selection", "item_max_selection"),
-        *("modifiergroupname", "min_selection", "max_selection"),
-        *("modifiername", "price", "is_default", "is_modifier_active", "is_modifier_deleted"),
+        "organizationid", "catalogid", "item_min_selection", "item_max_selection",
+        "modifiergroupname", "min_selection", "max_selection",
+        "modifiername", "price", "is_default", "is_modifier_active", "is_modifier_deleted",
     )
 
 
@@ -41,29 +42,33 @@ def on_known_menu(rows: DataFrame, star: Star) -> DataFrame:
     They gain ``organizationid``, ``catalogid``, and the records ``menu_item`` and ``menu_modifier``.
     """
     items = star.menu_items.selectExpr("menuitemid", "struct(menuitemname, item_class_type) AS menu_item")
-    modifiers = star.modifiers.selectExpr("modifierid", "catalogid", "struct(modifiername, classification, price) AS menu_modifier")
-    return rows.join(items, "menuitemid").join(modifiers, "modifierid").join(tenant_catalogs(star), ["locationid", "catalogid"])
+    modifiers = star.modifiers.selectExpr(
+        "modifierid", "catalogid", "struct(modifiername, classification, price) AS menu_modifier"
+    )
+    described = rows.join(items, "menuitemid").join(modifiers, "modifierid")
+    return described.join(tenant_catalogs(star), ["locationid", "catalogid"])
 
 
 def impression_rows(star: Star) -> DataFrame:
     """The impressions on known menus, with the class and list price of the modifier."""
     return on_known_menu(star.impressions, star).withColumns(date_parts("businessdate")).selectExpr(
         *IMPRESSION_KEY,
-        *("organizationid", "catalogid", "menu_modifier.modifiername"),
-        *("menu_modifier.classification AS modifier_class_type", "menu_modifier.price AS modifierprice", "menu_item.*"),
-        *("selection_type", "strategy", "score", "selected", "pre_selected"),
-        *("frequentcustomerid", "businessdate", "yyyy", "ww"),
+        "organizationid", "catalogid", "menu_modifier.modifiername",
+        "menu_modifier.classification AS modifier_class_type", "menu_modifier.price AS modifierprice", "menu_item.*",
+        "selection_type", "strategy", "score", "selected", "pre_selected",
+        "frequentcustomerid", "businessdate", "yyyy", "ww",
     )
 
 
 def interaction_rows(star: Star) -> DataFrame:
     """The modifiers bought from known menus, labelled by the menu's rules."""
-    labelled = with_inferred_action(on_known_menu(star.line_modifiers, star), star.group_modifiers, star.modifier_groups)
+    bought = on_known_menu(star.line_modifiers, star)
+    labelled = with_inferred_action(bought, star.group_modifiers, star.modifier_groups)
     return labelled.withColumns(date_parts("businessdate")).selectExpr(
         *LINE_MODIFIER_KEY,
-        *("organizationid", "menuitemid", "modifierquantity", "modifierprice", "businessdate", "frequentcustomerid"),
-        *("menu_item.item_class_type", "menu_modifier.classification AS modifier_class_type"),
-        *("is_default", "min_selection", "max_selection", "selection_type", "modifier_action", "yyyy", "ww"),
+        "organizationid", "menuitemid", "modifierquantity", "modifierprice", "businessdate", "frequentcustomerid",
+        "menu_item.item_class_type", "menu_modifier.classification AS modifier_class_type",
+        "is_default", "min_selection", "max_selection", "selection_type", "modifier_action", "yyyy", "ww",
     )
 
 
@@ -81,12 +86,12 @@ def affinity_rows(line_modifiers: DataFrame, sites: DataFrame) -> DataFrame:
     pairing = [*modifier_week, "menuitemid"]
     bought = line_modifiers.where("menuitemid IS NOT NULL AND businessdate IS NOT NULL")
     weekly = bought.withColumn("week_start", week_start("businessdate")).groupBy("locationid", *pairing)
-    by_location = owned(weekly.agg(F.expr("count(*) AS loc_count")), sites)
-    by_organization = by_location.groupBy("organizationid", *pairing).agg(F.expr("sum(loc_count) AS org_count"))
-    return (
-        _with_share_and_rank(by_location, ["locationid", *modifier_week], "loc")
-        .join(_with_share_and_rank(by_organization, ["organizationid", *modifier_week], "org"), ["organizationid", *pairing])
-        .select("locationid", *pairing, "organizationid", "loc_count", "loc_pct", "loc_rank", "org_count", "org_pct", "org_rank")
+    by_location = owned(weekly.agg(F.count("*").alias("loc_count")), sites)
+    by_organization = by_location.groupBy("organizationid", *pairing).agg(F.sum("loc_count").alias("org_count"))
+    by_location = _with_share_and_rank(by_location, ["locationid", *modifier_week], "loc")
+    by_organization = _with_share_and_rank(by_organization, ["organizationid", *modifier_week], "org")
+    return by_location.join(by_organization, ["organizationid", *pairing]).select(
+        "locationid", *pairing, "organizationid", "loc_count", "loc_pct", "loc_rank", "org_count", "org_pct", "org_rank"
     )
 
 

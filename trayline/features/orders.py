@@ -32,8 +32,8 @@ def transaction_rows(star: Star) -> DataFrame:
         .join(weather, ["locationid", "businessdate", "hh"], "left")
         .selectExpr(
             *LINE_KEY,
-            *("organizationid", "menuitemid", "itemquantity", "itemunitprice", "upselllevel"),
-            *("frequentcustomerid", "ordertotal", "businessdate", "item_class_type", "categoryname", "ordertypelabel"),
+            "organizationid", "menuitemid", "itemquantity", "itemunitprice", "upselllevel",
+            "frequentcustomerid", "ordertotal", "businessdate", "item_class_type", "categoryname", "ordertypelabel",
             *TIME_PARTS,
             *conditions,
         )

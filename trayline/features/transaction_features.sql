@@ -1,6 +1,7 @@
 -- Lines at owned locations with their item, order, time and weather.
 SELECT l.locationid, transactionheaderid, itemid, itemname, o.organizationid, menuitemid, itemquantity, l.itemunitprice,
-    coalesce(upselllevel, '') AS upselllevel, frequentcustomerid, ordertotal, businessdate, item_class_type, categoryname,
+    coalesce(upselllevel, '') AS upselllevel, frequentcustomerid, ordertotal, businessdate, item_class_type,
+    categoryname,
     ordertypelabel, year(businessdate)::int AS yyyy, month(businessdate)::int AS mm, day(businessdate)::int AS dd,
     week(businessdate)::int AS ww, hour(orderdatelocal)::int AS hh, humidity, weather_condition, temperature_c
 FROM fact_order_lines l

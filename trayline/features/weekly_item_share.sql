@@ -14,7 +14,8 @@ SELECT locationid, week_start, menuitemid, organizationid,
     coalesce(here, 0) AS loc_count, loc_total, 100 * loc_count / loc_total AS loc_pct,
     coalesce(everywhere, 0) AS org_count, org_total, 100 * org_count / org_total AS org_pct
 FROM grid
-JOIN (SELECT organizationid, week_start, count(*) AS org_total FROM counted GROUP BY ALL) USING (organizationid, week_start)
+JOIN (SELECT organizationid, week_start, count(*) AS org_total FROM counted
+    GROUP BY ALL) USING (organizationid, week_start)
 LEFT JOIN (SELECT locationid, week_start, menuitemid, count(*) AS here FROM counted GROUP BY ALL)
     USING (locationid, week_start, menuitemid)
 LEFT JOIN (SELECT organizationid, week_start, menuitemid, count(*) AS everywhere FROM counted GROUP BY ALL)

@@ -95,6 +95,16 @@ def iso_week_label(date: Column | str) -> Column:
     return F.lpad((week_year % 100 * 100 + F.weekofyear(date)).cast("string"), 4, "0")
 
 
+def in_period(date: str, first_day: str | None, last_day: str | None) -> Column:
+    """Whether the named date or time falls on the ``yyyy-MM-dd`` days, inclusive. A missing end is open."""
+    condition = F.lit(True)
+    if first_day:
+        condition &= F.col(date).cast("date") >= F.to_date(F.lit(first_day))
+    if last_day:
+        condition &= F.col(date).cast("date") <= F.to_date(F.lit(last_day))
+    return condition
+
+
 def date_parts(date: Column | str) -> dict[str, Column]:
     """Calendar year, month and day, and the ISO week number."""
     return {"yyyy": F.year(date), "mm": F.month(date), "dd": F.day(date), "ww": F.weekofyear(date)}

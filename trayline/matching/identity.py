@@ -27,7 +27,7 @@ def shared_contacts(accounts: DataFrame) -> DataFrame:
         .where(f"contact <> '' AND NOT (kind = 'phone' AND endswith(contact, '{PLACEHOLDER_PHONE_ENDING}'))")
     )
     contact = ["organizationid", "kind", "contact"]
-    holders = contacts.groupBy(*contact).agg(F.expr("min(node) AS other"), F.expr("count(*) AS holders"))
+    holders = contacts.groupBy(*contact).agg(F.min("node").alias("other"), F.count("*").alias("holders"))
     return contacts.join(holders.where("holders > 1"), contact).select("node", "other")
 
 
@@ -38,7 +38,9 @@ def identity_clusters(accounts: DataFrame) -> DataFrame:
     labelled = accounts.join(components, "frequentcustomerid", "left").selectExpr(
         "frequentcustomerid", "organizationid", "coalesce(component, frequentcustomerid) AS cluster_id", "ordercount"
     )
-    totals = labelled.groupBy("cluster_id").agg(F.expr("count(*) AS cluster_size"), F.expr("sum(ordercount) AS cluster_ordercount"))
+    totals = labelled.groupBy("cluster_id").agg(
+        F.count("*").alias("cluster_size"), F.sum("ordercount").alias("cluster_ordercount")
+    )
     return labelled.join(totals, "cluster_id").select("frequentcustomerid", "organizationid", *totals.columns)
 
 

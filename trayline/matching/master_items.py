@@ -21,9 +21,11 @@ def duplicate_listings(listings: DataFrame, lines: DataFrame, sites: DataFrame)
     named = listings.selectExpr(*LISTING_KEY, "lower(trim(menuitemname)) AS name_key")
     shared = named.groupBy(*name).count().where("count > 1")
     master_id = F.concat(F.lit("mstritm-"), uuid5(uuid.NAMESPACE_DNS, F.concat_ws(":", *name)))
-    sold = lines.groupBy(*item).agg(F.expr("count(*) AS instance_count"))
+    sold = lines.groupBy(*item).agg(F.count("*").alias("instance_count"))
     duplicates = named.join(shared.withColumn("masteritemid", master_id), name).join(sold, item, "left")
-    return with_owner(duplicates, sites).select(*LISTING_KEY, "organizationid", "name_key", "masteritemid", "instance_count")
+    return with_owner(duplicates, sites).select(
+        *LISTING_KEY, "organizationid", "name_key", "masteritemid", "instance_count"
+    )
 
 
 @job

@@ -21,8 +21,10 @@ WITH candidates AS (
 )
 SELECT locationid, catalogid, modifierid, menuitemid AS matched_menuitemid, score,
     if(score >= 90, 'high', if(score >= 75, 'medium', 'review')) AS tier,
-    CASE WHEN length(item_text) > length(modifier_text) AND contains(item_text, modifier_text) THEN 'item_extends_modifier'
-        WHEN adds_size THEN 'modifier_adds_size' WHEN adds_flavor THEN 'modifier_adds_flavor' ELSE 'near_equal' END AS direction,
+    CASE WHEN length(item_text) > length(modifier_text) AND contains(item_text, modifier_text)
+        THEN 'item_extends_modifier'
+        WHEN adds_size THEN 'modifier_adds_size' WHEN adds_flavor THEN 'modifier_adds_flavor' ELSE 'near_equal' END
+            AS direction,
     price_delta, bool_or(adds_size) OVER w AS is_size_variant, string_agg(menuitemid, ',') OVER w AS all_matches
 FROM eligible JOIN scored USING (catalogid, modifierid)
 WHERE score >= 70

@@ -31,7 +31,8 @@ FLAVOR_WORDS = ("vanilla", "chocolate", "strawberry", "blueberry", "cucumber", "
 
 def with_name_keys(rows: DataFrame, name: str, role: str) -> DataFrame:
     """Add a name's normalized ``<role>_text``, and its ``<role>_key`` with the words sorted."""
-    return rows.withColumn(f"{role}_text", normalized_name(name)).withColumn(f"{role}_key", sorted_words(f"{role}_text"))
+    normalized = rows.withColumn(f"{role}_text", normalized_name(name))
+    return normalized.withColumn(f"{role}_key", sorted_words(f"{role}_text"))
 
 
 def similar_items(rules: DataFrame, menu_items: DataFrame, min_similarity: float, top: int) -> DataFrame:
@@ -42,8 +43,11 @@ def similar_items(rules: DataFrame, menu_items: DataFrame, min_similarity: float
     """
     modifiers = rules.select("catalogid", "modifierid", "modifiername", "price").distinct()
     items = menu_items.where("NOT is_item_deleted").select("catalogid", "menuitemid", "menuitemname", "itemunitprice")
-    items = top_per_key(with_name_keys(items, "menuitemname", "item"), ["catalogid", "item_key"], ["menuitemid"], top, "namesake")
-    modifiers, items = materialize_all(with_name_keys(modifiers, "modifiername", "modifier"), items)
+    modifiers = with_name_keys(modifiers, "modifiername", "modifier")
+    items = with_name_keys(items, "menuitemname", "item")
+    items = top_per_key(items, ["catalogid", "item_key"], ["menuitemid"], top, "namesake")
+    modifiers, items = materialize_all(modifiers, items)
+
     pairs = jaccard_join(
         modifiers.selectExpr("catalogid AS block", "modifier_key AS text"),
         items.selectExpr("catalogid AS block", "item_key AS text"),
@@ -51,8 +55,8 @@ def similar_items(rules: DataFrame, menu_items: DataFrame, min_similarity: float
         min_similarity,
     ).toDF("catalogid", "modifier_key", "item_key", "similarity")
     name = ["catalogid", "modifier_key"]
-    ranked = top_per_key(pairs.join(items, ["catalogid", "item_key"]), name, [F.desc("similarity"), "menuitemid"], top, "match_rank")
-    return modifiers.join(ranked, name)
+    candidates = pairs.join(items, ["catalogid", "item_key"])
+    return modifiers.join(top_per_key(candidates, name, [F.desc("similarity"), "menuitemid"], top, "match_rank"), name)
 
 
 def _only_modifier_has(words: Sequence[str]) -> Column:
@@ -61,7 +65,7 @@ def _only_modifier_has(words: Sequence[str]) -> Column:
 
 
 def best_matches(candidates: DataFrame, min_score: float) -> DataFrame:
-    """Score :func:`similar_items` by edit distance, and describe each modifier's best match of ``min_score`` or more."""
+    """Score :func:`similar_items` by edit distance, and describe each modifier's best from ``min_score`` up."""
     lengths = F.length("modifier_key") + F.length("item_key")
     direction = (
         F.when(F.expr("contains(item_text, modifier_text) AND item_text <> modifier_text"), "item_extends_modifier")
@@ -76,24 +80,23 @@ def best_matches(candidates: DataFrame, min_score: float) -> DataFrame:
             "adds_size": _only_modifier_has(SIZE_WORDS),
         }
     )
-    match = "struct(-score AS order, menuitemid, score, direction, itemunitprice - price AS price_delta, adds_size)"
+    tier = "CASE WHEN score >= 90 THEN 'high' WHEN score >= 75 THEN 'medium' ELSE 'review' END"
+    match = f"""struct(-score AS order, menuitemid AS matched_menuitemid, score, {tier} AS tier, direction,
+        itemunitprice - price AS price_delta)"""
     return (
         scored.where(F.col("score") >= min_score)
         .groupBy("catalogid", "modifierid")
-        .agg(F.expr(f"sort_array(collect_list({match})) AS matches"))
-        .selectExpr(
-            *("catalogid", "modifierid", "matches[0].menuitemid AS matched_menuitemid", "matches[0].score AS score"),
-            "CASE WHEN matches[0].score >= 90 THEN 'high' WHEN matches[0].score >= 75 THEN 'medium' ELSE 'review' END AS tier",
-            *("matches[0].direction AS direction", "matches[0].price_delta AS price_delta"),
-            "array_contains(matches.adds_size, true) AS is_size_variant",
-            "array_join(matches.menuitemid, ',') AS all_matches",
-        )
+        .agg(F.expr(f"sort_array(collect_list({match})) AS matches"), F.bool_or("adds_size").alias("is_size_variant"))
+        .withColumns({"best": F.get("matches", 0), "all_matches": F.array_join("matches.matched_menuitemid", ",")})
+        .select("catalogid", "modifierid", "best.*", "is_size_variant", "all_matches")
+        .drop("order")
     )
 
 
 def food_modifiers(rules: DataFrame, menu_items: DataFrame) -> DataFrame:
     """The rules of offered modifiers that some item opens, without instructions such as 'No onions'."""
-    is_instruction = F.lower("modifiergroupname").rlike("|".join(INSTRUCTION_GROUPS)) | F.lower("modifiername").startswith("no ")
+    in_instruction_group = F.lower("modifiergroupname").rlike("|".join(INSTRUCTION_GROUPS))
+    is_instruction = in_instruction_group | F.lower("modifiername").startswith("no ")
     opened = item_groups(menu_items).select("catalogid", "modifiergroupid").distinct()
     return rules.where(IS_OFFERED).where(~is_instruction).join(opened, ["catalogid", "modifiergroupid"])
 

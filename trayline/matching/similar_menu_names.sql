@@ -8,5 +8,6 @@ WITH compared AS (
     JOIN name_forms b ON b.name = menuitemname
     WHERE NOT is_item_deleted
 )
-SELECT *, (row_number() OVER (PARTITION BY catalogid, modifierid ORDER BY similarity DESC, menuitemid))::int AS match_rank
+SELECT *, (row_number() OVER (PARTITION BY catalogid, modifierid ORDER BY similarity DESC, menuitemid))::int
+    AS match_rank
 FROM compared WHERE similarity >= 0.4 QUALIFY match_rank <= 10

@@ -3,7 +3,9 @@
 Only what a kiosk knows at the moment it shows the suggestion goes into a feature.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trayline.facts.modifiers import IMPRESSION_KEY
@@ -41,11 +43,15 @@ IMPRESSION_FEATURES = {
 }
 
 
+def _columns(features: Mapping[str, str]) -> list[Column]:
+    return [F.expr(sql).alias(name) for name, sql in features.items()]
+
+
 def offer_examples(star: Star) -> DataFrame:
     """One row per offered item or category, as first shown in its prompt, with whether it was ``accepted``."""
     offers = paired_offers(star.prompts, star.listings).groupBy(*OFFER_KEY).agg(
         F.expr("count(selecteditem) > 0 AS accepted"),
-        F.expr("min(offer_position) AS offer_position"),
+        F.min("offer_position").alias("offer_position"),
         F.expr("min_by(offered_level, offer_position) AS offered_level"),
     )
     context = star.orders.selectExpr(*ORDER_KEY, "frequentcustomerid", "businessdate", "hour(orderdatelocal) AS hh")
@@ -55,7 +61,7 @@ def offer_examples(star: Star) -> DataFrame:
         offers.join(context, list(ORDER_KEY))
         .join(items, "offereditem", "left")
         .join(weather, ["locationid", "businessdate", "hh"], "left")
-        .selectExpr(*OFFER_KEY, "accepted", "businessdate", *(f"{sql} AS {name}" for name, sql in OFFER_FEATURES.items()))
+        .select(*OFFER_KEY, "accepted", "businessdate", *_columns(OFFER_FEATURES))
     )
 
 
@@ -65,19 +71,21 @@ def impression_examples(star: Star) -> DataFrame:
     return (
         star.impressions.where("selected IS NOT NULL")
         .join(modifiers, "modifierid", "left")
-        .selectExpr(*IMPRESSION_KEY, "selected", "businessdate", *(f"{sql} AS {name}" for name, sql in IMPRESSION_FEATURES.items()))
+        .select(*IMPRESSION_KEY, "selected", "businessdate", *_columns(IMPRESSION_FEATURES))
     )
 
 
 @job
 def upsell_acceptance_model(spark: SparkSession, source_dir: str, score_from: str = SCORE_FROM) -> DataFrame:
     """Learn from the offers before a date which ones guests accept, and score the offers from that date on."""
-    scored = score_later_examples(offer_examples(Star(spark, source_dir)), "accepted", OFFER_FEATURES, score_from)
+    examples = offer_examples(Star(spark, source_dir))
+    scored = score_later_examples(examples, "accepted", list(OFFER_FEATURES), score_from)
     return scored.select(*OFFER_KEY, "accepted", "probability")
 
 
 @job
 def modifier_selection_model(spark: SparkSession, source_dir: str, score_from: str = SCORE_FROM) -> DataFrame:
     """Learn from the impressions before a date which modifiers guests select, and score those from that date on."""
-    scored = score_later_examples(impression_examples(Star(spark, source_dir)), "selected", IMPRESSION_FEATURES, score_from)
+    examples = impression_examples(Star(spark, source_dir))
+    scored = score_later_examples(examples, "selected", list(IMPRESSION_FEATURES), score_from)
     return scored.select(*IMPRESSION_KEY, "selected", "probability")

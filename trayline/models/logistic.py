@@ -26,7 +26,8 @@ def score_later_examples(examples: DataFrame, label: str, features: Sequence[str
     null adds nothing. Until both outcomes have been seen, every example gets the smoothed base rate.
     """
     examples = materialize(examples)
-    past, later = examples.where(F.col("businessdate") < score_from), examples.where(F.col("businessdate") >= score_from)
+    is_past = F.col("businessdate") < score_from
+    past, later = examples.where(is_past), examples.where(~is_past)
     total, positives = past.agg(F.count("*"), F.count_if(label)).first()
     if positives in (0, total):
         return later.withColumn("probability", F.lit((positives + 1) / (total + 2)))

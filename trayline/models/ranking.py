@@ -25,10 +25,10 @@ def rank_menus(purchases: DataFrame, candidates: DataFrame, top: int) -> DataFra
     bought can only rank if it is among the location's ``top``, so just those and the customer's
     own items are scored, rather than every item for every customer.
     """
-    bought = materialize(purchases.groupBy(*_VISITOR, "menuitemid").agg(F.expr("count(*) AS purchases")))
-    sold = bought.groupBy(*_ON_MENU).agg(F.expr("sum(purchases) AS sold"))
+    bought = materialize(purchases.groupBy(*_VISITOR, "menuitemid").agg(F.count("*").alias("purchases")))
+    sold = bought.groupBy(*_ON_MENU).agg(F.sum("purchases").alias("sold"))
     smoothed = candidates.join(sold, _ON_MENU, "left").selectExpr(*_ON_MENU, "coalesce(sold, 0) + 1 AS sold")
-    totals = smoothed.groupBy("locationid").agg(F.expr("sum(sold) AS total"))
+    totals = smoothed.groupBy("locationid").agg(F.sum("sold").alias("total"))
     menus = smoothed.join(totals, "locationid").selectExpr(*_ON_MENU, f"{CROWD_WEIGHT} * sold / total AS crowd_score")
     by_members = bought.where("frequentcustomerid IS NOT NULL")
     visitors = by_members.select(*_VISITOR).distinct()
@@ -36,7 +36,7 @@ def rank_menus(purchases: DataFrame, candidates: DataFrame, top: int) -> DataFra
     best_sellers = top_per_key(menus, ["locationid"], [F.desc("crowd_score"), "menuitemid"], top, "crowd_rank")
     popular = visitors.join(best_sellers, "locationid").selectExpr(*_VISITOR, "menuitemid", "crowd_score AS score")
     own = by_members.join(menus, _ON_MENU).selectExpr(*_VISITOR, "menuitemid", "purchases + crowd_score AS score")
-    scores = popular.union(own).groupBy(*_VISITOR, "menuitemid").agg(F.expr("max(score) AS score"))
+    scores = popular.union(own).groupBy(*_VISITOR, "menuitemid").agg(F.max("score").alias("score"))
     ranked = top_per_key(scores, _VISITOR, [F.desc("score"), "menuitemid"], top, "item_rank")
     return ranked.select(*_VISITOR, "item_rank", "menuitemid", "score")
 

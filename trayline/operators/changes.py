@@ -37,7 +37,7 @@ def apply_loads(stored: DataFrame | None, loads: DataFrame, keys: Sequence[str],
             F.max_by(F.struct(*attributes), "loaded_at").alias("_last"),
             F.expr("min(coalesce(inserted_at, loaded_at)) AS inserted_at"),
             F.expr("max(if(change = 'updated', loaded_at, updated_at)) AS updated_at"),
-            F.expr("max(loaded_at) AS loaded_at"),
+            F.max("loaded_at").alias("loaded_at"),
             F.expr("collect_list(if(change IS NULL, NULL, struct(loaded_at, change))) AS changes"),
             *(F.expr(f"max({name}) AS {name}") for name in carried),
         )

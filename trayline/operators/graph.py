@@ -48,7 +48,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _forms_stars(edges: DataFrame) -> bool:
     """Whether every node that points down does so once and has nothing pointing at it."""
     ends = edges.selectExpr("stack(2, node, 1, other, 0) AS (node, points_down)")
-    degrees = ends.groupBy("node").agg(F.expr("count(*) AS degree"), F.expr("max(points_down) AS points_down"))
+    degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("points_down").alias("points_down"))
     return degrees.where("points_down = 1 AND degree > 1").isEmpty()
 
 
@@ -67,7 +67,7 @@ def breadth_first(roots: DataFrame, edges: DataFrame, scope: Sequence[str] = ())
         frontier = materialize(
             frontier.select(*key)
             .join(edges, [*scope, "node"])
-            .groupBy(*scope, "root", F.expr("target AS node"))
+            .groupBy(*scope, "root", F.col("target").alias("node"))
             .agg(F.min("label").alias("label"))
             .join(reached, key, "left_anti")
             .withColumn("depth", F.lit(depth))

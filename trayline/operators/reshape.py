@@ -1,9 +1,10 @@
 """Stacking DataFrames and unnesting lists."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -11,6 +12,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """:func:`union_all` with a first column ``label`` that holds the name of each row's frame."""
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+
+
 def unnest(rows: DataFrame, values: str, name: str) -> DataFrame:
     """One row per non-null element of the list ``values``, as ``name`` and ``<name>_position`` (from 0)."""
     return rows.selectExpr("*", f"posexplode({values}) AS ({name}_position, {name})").where(f"{name} IS NOT NULL")

@@ -35,8 +35,8 @@ def jaccard_join(left: DataFrame, right: DataFrame, tokenize: Callable[[str], Co
             .join(sets, "text")
             .selectExpr("*", f"posexplode(slice(tokens, 1, {length})) AS (position, token)")
             .selectExpr(
-                *("block", "token", f"text AS {side}_text"),
-                *(f"size(tokens) AS {side}_size", f"size(tokens) - position AS {side}_rest"),
+                "block", "token", f"text AS {side}_text",
+                f"size(tokens) AS {side}_size", f"size(tokens) - position AS {side}_rest",
             )
         )
 
@@ -53,7 +53,9 @@ def jaccard_join(left: DataFrame, right: DataFrame, tokenize: Callable[[str], Co
     return (
         candidates.join(sets.toDF("left_text", "left_tokens"), "left_text")
         .join(sets.toDF("right_text", "right_tokens"), "right_text")
-        .selectExpr(*candidates.columns, f"{shared} / (size(left_tokens) + size(right_tokens) - {shared}) AS similarity")
+        .selectExpr(
+            *candidates.columns, f"{shared} / (size(left_tokens) + size(right_tokens) - {shared}) AS similarity"
+        )
         .where(F.col("similarity") >= threshold)
     )
 
@@ -61,6 +63,6 @@ def jaccard_join(left: DataFrame, right: DataFrame, tokenize: Callable[[str], Co
 def _rarest_first(texts: DataFrame, tokenize: Callable[[str], Column]) -> DataFrame:
     """Each distinct ``text`` with its ``tokens``, sorted by how many of all the texts hold them."""
     postings = texts.groupBy("text").count().withColumn("token", F.explode(tokenize("text")))
-    frequencies = postings.groupBy("token").agg(F.expr("sum(count) AS frequency"))
+    frequencies = postings.groupBy("token").agg(F.sum("count").alias("frequency"))
     ordered = F.expr("sort_array(collect_list(struct(frequency, token))).token AS tokens")
     return postings.join(frequencies, "token", "left").groupBy("text").agg(ordered)

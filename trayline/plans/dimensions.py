@@ -1,6 +1,6 @@
 """Refreshing all the dimensions that mirror a feed."""
 
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +11,33 @@ from trayline.dimensions.members import FeedDimension, load_sequence
 from trayline.dimensions.menu import CATALOGS, CATEGORIES, LISTINGS, MENU_ITEMS
 from trayline.dimensions.modifiers import GROUP_MODIFIERS, MODIFIER_GROUPS, MODIFIERS
 from trayline.jobs import job
-from trayline.operators.reshape import union_all
-from trayline.session import run_concurrently
+from trayline.operators.reshape import union_labelled
+from trayline.session import map_concurrently, materialize
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import TableSpec, Warehouse
 
 DIMENSION_LOADS = TableSpec("dimension_loads", ("dimension", "sysinserttime"))
 
-DIMENSIONS = (CATALOGS, CATEGORIES, LISTINGS, MENU_ITEMS, MODIFIER_GROUPS, MODIFIERS, GROUP_MODIFIERS, KIOSKS, CUSTOMERS)
+DIMENSIONS = {
+    "catalog": CATALOGS,
+    "category": CATEGORIES,
+    "category_hierarchy": LISTINGS,
+    "menu_item": MENU_ITEMS,
+    "modifier_group": MODIFIER_GROUPS,
+    "modifier": MODIFIERS,
+    "group_modifier": GROUP_MODIFIERS,
+    "kiosk": KIOSKS,
+    "customer": CUSTOMERS,
+}
+
+
+def _log_changes(warehouse: Warehouse, merged: Mapping[str, DataFrame]) -> None:
+    changes = union_labelled(
+        {name: members.select(F.inline("changes")) for name, members in merged.items()}, "dimension"
+    )
+    loads = changes.groupBy("dimension", F.col("loaded_at").alias("sysinserttime"))
+    counts = [F.expr(f"count_if(change = '{change}') AS {change}") for change in ("inserted", "updated", "unchanged")]
+    warehouse[DIMENSION_LOADS].insert_new(loads.agg(*counts))
 
 
 def refresh_from_load(warehouse: Warehouse, feeds: Feeds, load: str) -> None:
@@ -26,26 +45,21 @@ def refresh_from_load(warehouse: Warehouse, feeds: Feeds, load: str) -> None:
 
     The counts are logged before the members are stored: once they are, a repeat finds no changes.
     """
-    spark = warehouse.spark
 
     def merge(dimension: FeedDimension) -> DataFrame:
         return materialize(dimension.merged(warehouse, feeds.read(dimension.feed).where(load)))
 
-    merged = dict(zip(DIMENSIONS, run_concurrently(spark, (partial(merge, dimension) for dimension in DIMENSIONS))))
-    changes = union_all(
-        members.selectExpr(f"'{dimension.table.name.removeprefix('dim_')}' AS dimension", "inline(changes)")
-        for dimension, members in merged.items()
-    )
-    counts = [F.expr(f"count_if(change = '{change}') AS {change}") for change in ("inserted", "updated", "unchanged")]
-    warehouse[DIMENSION_LOADS].insert_new(changes.groupBy("dimension", F.expr("loaded_at AS sysinserttime")).agg(*counts))
-    run_concurrently(spark, (partial(dimension.store, warehouse, members) for dimension, members in merged.items()))
+    merged = dict(zip(DIMENSIONS, map_concurrently(warehouse.spark, merge, DIMENSIONS.values())))
+    _log_changes(warehouse, merged)
+    map_concurrently(warehouse.spark, lambda name: DIMENSIONS[name].store(warehouse, merged[name]), DIMENSIONS)
 
 
 @job
 def refresh_dimensions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Refresh nine dimensions load by load, and report what each load did, so that an odd one stands out."""
     feeds, warehouse = Feeds(spark, source_dir), Warehouse(spark, warehouse_dir)
-    for load in load_sequence(*(feeds.read(name) for name in sorted({dimension.feed for dimension in DIMENSIONS}))):
+    feed_names = {dimension.feed for dimension in DIMENSIONS.values()}
+    for load in load_sequence(*map(feeds.read, feed_names)):
         refresh_from_load(warehouse, feeds, load)
     members = "sum(inserted) OVER (PARTITION BY dimension ORDER BY sysinserttime) AS members"
     return warehouse[DIMENSION_LOADS].read().selectExpr("*", members)

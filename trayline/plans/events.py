@@ -1,7 +1,5 @@
 """The incremental event load: from events and readings to eight fact tables."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,15 +7,16 @@ from trayline.dimensions.kiosks import KIOSKS, live_kiosks
 from trayline.dimensions.organizations import locations, tenant_links
 from trayline.facts.abandoned import abandoned_headers, load_abandoned, stored_abandoned
 from trayline.facts.checkins import CHECKINS, load_checkins
-from trayline.facts.clicks import CLICKS, load_clicks
+from trayline.facts.clicks import CLICKS, load_clicks, registered_actions
 from trayline.facts.devices import DEVICE_STATES, TELEMETRY, device_states, load_telemetry
 from trayline.facts.events import EVENTS, event_rows
 from trayline.facts.funnel import FUNNELS, load_funnels
 from trayline.facts.incidents import INCIDENTS, load_incidents
 from trayline.facts.orders import ORDERS, kept_documents
+from trayline.facts.timings import load_session_pages, session_pages
 from trayline.jobs import job
-from trayline.operators.reshape import union_all
-from trayline.session import materialize_all, run_concurrently
+from trayline.operators.reshape import union_labelled
+from trayline.session import map_concurrently, materialize, run_concurrently
 from trayline.sources.bookkeeping import FolderRegistry, advance_marks
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import Warehouse
@@ -42,14 +41,30 @@ def with_arrival_folder(readings: DataFrame) -> DataFrame:
     return readings.selectExpr("*", f"concat('readings/raw/', coalesce({hour}, 'undated')) AS bronze_folderpath")
 
 
+def _prepare(warehouse: Warehouse, feeds: Feeds, events: DataFrame) -> list[DataFrame]:
+    """Route the events and extend the screen dimensions. Returns the screen actions and the shared lookups."""
+    steps = [
+        lambda: stage_events(warehouse, events),
+        lambda: registered_actions(warehouse, events),
+        lambda: materialize(locations(feeds.org_feed)),
+        lambda: materialize(tenant_links(feeds.org_feed)),
+        lambda: materialize(KIOSKS.current(feeds.kiosk_feed)),
+    ]
+    return run_concurrently(warehouse.spark, steps)[1:]
+
+
 def _load(warehouse: Warehouse, feeds: Feeds, events: DataFrame, readings: DataFrame) -> None:
     """The facts read all deliveries, not only the staged first ones, as a redelivery can be a newer version."""
-    stage_events(warehouse, events)
-    sites, links, kiosks = materialize_all(locations(feeds.org_feed), tenant_links(feeds.org_feed), KIOSKS.current(feeds.kiosk_feed))
+    actions, sites, links, kiosks = _prepare(warehouse, feeds, events)
     live = live_kiosks(kiosks, sites)
+
+    def load_abandoned_orders() -> None:
+        sessions = load_session_pages(warehouse, session_pages(events))
+        load_abandoned(warehouse, abandoned_headers(events, sessions, kiosks, sites))
+
     loads = [
-        lambda: load_clicks(warehouse, events, sites, kept_documents(feeds.order_docs)),
-        lambda: load_abandoned(warehouse, abandoned_headers(events, kiosks, sites)),
+        load_abandoned_orders,
+        lambda: load_clicks(warehouse, actions, sites, kept_documents(feeds.order_docs)),
         lambda: warehouse[EVENTS].insert_new(event_rows(events, links)),
         lambda: load_funnels(warehouse, events),
         lambda: load_checkins(warehouse, events, sites),
@@ -63,8 +78,9 @@ def _load(warehouse: Warehouse, feeds: Feeds, events: DataFrame, readings: DataF
 
 def stored_facts(warehouse: Warehouse) -> DataFrame:
     """The ``table_name`` and ``locationid`` of every row that the event load has stored."""
-    facts = {name: warehouse[spec].read() for name, spec in _TABLES.items()} | {"abandoned_orders": stored_abandoned(warehouse)}
-    return union_all(rows.selectExpr(f"'{name}' AS table_name", "locationid") for name, rows in facts.items())
+    facts = {name: warehouse[spec].read().select("locationid") for name, spec in _TABLES.items()}
+    facts["abandoned_orders"] = stored_abandoned(warehouse).select("locationid")
+    return union_labelled(facts, "table_name")
 
 
 @job
@@ -76,11 +92,11 @@ def load_events(spark: SparkSession, source_dir: str, warehouse_dir: str, before
     """
     feeds, warehouse = Feeds(spark, source_dir, before), Warehouse(spark, warehouse_dir)
     registry = FolderRegistry(warehouse, EVENT_LOAD)
-    inputs = (feeds.device_events, with_arrival_folder(feeds.device_readings))
-    pending = run_concurrently(spark, (partial(registry.pending, rows) for rows in inputs))
-    if any(pending) or registry.is_new:
-        _load(warehouse, feeds, *(folders.select(rows) for folders, rows in zip(pending, inputs)))
-        registry.record(*pending)
+    events, readings = feeds.device_events, with_arrival_folder(feeds.device_readings)
+    event_folders, reading_folders = map_concurrently(spark, registry.pending, [events, readings])
+    if event_folders or reading_folders or registry.is_new:
+        _load(warehouse, feeds, event_folders.select(events), reading_folders.select(readings))
+        registry.record(event_folders, reading_folders)
 
 
 @job
@@ -94,5 +110,5 @@ def load_event_warehouse(
     load_events(spark, source_dir, warehouse.folder)
     final = stored_facts(warehouse).selectExpr("*", "true AS is_final")
     return backfilled.union(final).groupBy("table_name", "locationid").agg(
-        F.expr("count_if(NOT is_final) AS first_run_rows"), F.expr("count_if(is_final) AS row_count")
+        F.expr("count_if(NOT is_final) AS first_run_rows"), F.count_if("is_final").alias("row_count")
     )

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +14,9 @@ from trayline.features.orders import transaction_rows, upsell_rows
 from trayline.functions.times import iso_week_label
 from trayline.jobs import job
 from trayline.matching.master_items import duplicate_listings
-from trayline.operators.reshape import union_all
+from trayline.operators.reshape import union_labelled
 from trayline.reports.locations import location_profiles
-from trayline.session import run_concurrently
+from trayline.session import map_concurrently
 from trayline.sources.warehouse import TableSpec, Warehouse
 from trayline.star import Star
 
@@ -63,7 +62,9 @@ DATASETS = (
     Dataset("modifier-impressions", impression_rows, "businessdate"),
     Dataset("weather", lambda star: star.weather, "weatherdate"),
     Dataset("menu-entities", lambda star: item_shares(star, star.lines), "week_start"),
-    Dataset("item-modifiergroup-modifier-mapping", lambda star: affinity_rows(star.line_modifiers, star.sites), "week_start"),
+    Dataset(
+        "item-modifiergroup-modifier-mapping", lambda star: affinity_rows(star.line_modifiers, star.sites), "week_start"
+    ),
     Dataset("location", location_profiles),
     Dataset("master-items", lambda star: duplicate_listings(star.listings, star.lines, star.sites)),
     Dataset("frequentcustomers", profile_rows, per_location=False),
@@ -72,7 +73,11 @@ DATASETS = (
 
 @job
 def export_training_sets(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, tenant: str | None = None, week: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    tenant: str | None = None,
+    week: str | None = None,
 ) -> DataFrame:
     """Export ten datasets for per-tenant model training, and return a manifest counted from the files.
 
@@ -81,8 +86,6 @@ def export_training_sets(
     star = Star(spark, source_dir, Warehouse(spark, warehouse_dir).folder)
     star.precompute("sites", "menu_items", "listings", "categories", "modifiers")
     star.precompute("orders", "lines", "line_modifiers", "offers", "weather")
-    written = run_concurrently(spark, (partial(dataset.export, star, tenant, week) for dataset in DATASETS))
-    slices = union_all(
-        rows.selectExpr(f"'{dataset.name}' AS dataset", *_FOLDERS.values()) for dataset, rows in zip(DATASETS, written)
-    )
-    return slices.groupBy(*slices.columns).agg(F.expr("count(*) AS row_count"))
+    written = map_concurrently(spark, lambda dataset: dataset.export(star, tenant, week), DATASETS)
+    slices = {dataset.name: rows.select(*_FOLDERS.values()) for dataset, rows in zip(DATASETS, written)}
+    return union_labelled(slices, "dataset").groupBy("dataset", *_FOLDERS.values()).agg(F.count("*").alias("row_count"))

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +9,8 @@ from pyspark.sql import functions as F
 from trayline.features.modifiers import impression_rows, interaction_rows
 from trayline.features.orders import transaction_rows, upsell_rows
 from trayline.jobs import job
-from trayline.operators.reshape import union_all
-from trayline.session import run_concurrently
+from trayline.operators.reshape import union_labelled
+from trayline.session import map_concurrently
 from trayline.sources.warehouse import TableSpec, Warehouse
 from trayline.star import Star
 
@@ -52,7 +51,12 @@ ORDER_DETAILS = (
 
 @job
 def refresh_features(
-    spark: SparkSession, source_dir: str, warehouse_dir: str, mode: str = "incremental", run: int = 0, before: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str,
+    mode: str = "incremental",
+    run: int = 0,
+    before: str | None = None,
 ) -> None:
     """Refresh the five feature tables, 'full' or 'incremental', marking the rows written with the number ``run``.
 
@@ -65,19 +69,20 @@ def refresh_features(
     star.precompute("sites", "menu_items", "listings", "modifiers")
     star.weather = WEATHER.refresh(star, mode, run)
     TRANSACTIONS.refresh(star, mode, run)
-    run_concurrently(spark, (partial(table.refresh, star, mode, run) for table in ORDER_DETAILS))
+    map_concurrently(spark, lambda table: table.refresh(star, mode, run), ORDER_DETAILS)
 
 
 @job
 def refresh_feature_tables(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, split_at: str = "2026/03/09/00"
 ) -> DataFrame:
-    """Rebuild the feature tables as of the hour ``split_at``, refresh them to now, and show which run wrote each date."""
+    """Rebuild the feature tables as of the hour ``split_at``, refresh them, and show which run wrote each date."""
     warehouse = Warehouse(spark, warehouse_dir)
     refresh_features(spark, source_dir, warehouse.folder, "full", run=1, before=split_at)
     refresh_features(spark, source_dir, warehouse.folder, "incremental", run=2)
-    stored = union_all(
-        warehouse[table.spec].read().selectExpr(f"'{table.name}' AS table_name", f"{table.date} AS feature_date", "written_in_run")
+    stored = {
+        table.name: warehouse[table.spec].read().selectExpr(f"{table.date} AS feature_date", "written_in_run")
         for table in (WEATHER, TRANSACTIONS, *ORDER_DETAILS)
-    )
-    return stored.groupBy("table_name", "feature_date").agg(F.expr("count(*) AS row_count"), F.expr("max(written_in_run) AS written_in_run"))
+    }
+    dates = union_labelled(stored, "table_name").groupBy("table_name", "feature_date")
+    return dates.agg(F.count("*").alias("row_count"), F.max("written_in_run").alias("written_in_run"))

@@ -15,8 +15,8 @@ from trayline.functions.numbers import zero_filled
 from trayline.jobs import job
 from trayline.operators.reshape import union_all
 from trayline.quality.validation import require_parents, require_unique
-from trayline.session import cached, run_concurrently
-from trayline.sources.bookkeeping import FolderRegistry, HourFolders, advance_marks
+from trayline.session import cached, map_concurrently, run_concurrently
+from trayline.sources.bookkeeping import FolderRegistry, advance_marks
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import Warehouse, dates_of
 from trayline.staging.entities import ORDER_KEY
@@ -47,35 +47,22 @@ def _load_children(warehouse: Warehouse, docs: DataFrame, headers: DataFrame, si
 
 def validate_orders(warehouse: Warehouse, loaded: DataFrame) -> None:
     """Fail unless keys are unique and every child has its header, on the dates of the ``loaded`` headers."""
-    facts = (ORDERS, *_CHILDREN)
     on_dates = dates_of(loaded, ["businessdate"])
-    rows = {spec: warehouse[spec].read().where(on_dates) for spec in facts} | {REFUNDS: warehouse[REFUNDS].read()}
-    checks = [partial(require_unique, stored, spec.keys, spec.name) for spec, stored in rows.items()]
-    checks += [partial(require_parents, rows[spec], rows[ORDERS], ORDER_KEY, spec.name) for spec in _CHILDREN]
+    facts = {spec: warehouse[spec].read().where(on_dates) for spec in (ORDERS, *_CHILDREN)}
+    facts[REFUNDS] = warehouse[REFUNDS].read()
+    checks = [partial(require_unique, rows, spec.keys, spec.name) for spec, rows in facts.items()]
+    checks += [partial(require_parents, facts[spec], facts[ORDERS], ORDER_KEY, spec.name) for spec in _CHILDREN]
     run_concurrently(warehouse.spark, checks)
 
 
-def _load(warehouse: Warehouse, feeds: Feeds, order_folders: HourFolders, event_folders: HourFolders, run_number: int) -> None:
-    docs, sites = order_folders.select(feeds.order_docs), locations(feeds.org_feed)
-    _load_headers(warehouse, docs, event_folders.select(feeds.device_events), sites, run_number)
-    loaded = order_folders.select(stored_orders(warehouse))
-    dependents = [partial(_load_children, warehouse, docs, loaded, sites), partial(load_refunds, warehouse, docs)]
-    run_concurrently(warehouse.spark, dependents)
-    validate_orders(warehouse, loaded)
-    advance_marks(warehouse, [ORDERS, *_CHILDREN, REFUNDS])
-
-
 def order_summary(warehouse: Warehouse) -> DataFrame:
     """Each stored order with the run that loaded it and the number of its stored children."""
     counted = {"line_count": LINES, "modifier_count": LINE_MODIFIERS, "payment_count": PAYMENTS}
-    children = union_all(warehouse[spec].read().selectExpr(*ORDER_KEY, f"1 AS {name}") for name, spec in counted.items())
-    counts = children.groupBy(*ORDER_KEY).agg(*(F.count(name).alias(name) for name in counted))
-    return (
-        stored_orders(warehouse)
-        .select(*ORDER_KEY, "loaded_in_run", "dateid", "ordertotal", "paymentstatus", "orderstarttime", "sessionendtime")
-        .join(counts, list(ORDER_KEY), "left")
-        .withColumns(zero_filled(*counted))
-    )
+    children = [warehouse[spec].read().selectExpr(*ORDER_KEY, f"1 AS {name}") for name, spec in counted.items()]
+    counts = union_all(children).groupBy(*ORDER_KEY).agg(*(F.count(name).alias(name) for name in counted))
+    shown = ("loaded_in_run", "dateid", "ordertotal", "paymentstatus", "orderstarttime", "sessionendtime")
+    orders = stored_orders(warehouse).select(*ORDER_KEY, *shown)
+    return orders.join(counts, list(ORDER_KEY), "left").withColumns(zero_filled(*counted))
 
 
 @job
@@ -88,10 +75,20 @@ def load_orders(spark: SparkSession, source_dir: str, warehouse_dir: str, before
     """
     feeds, warehouse = Feeds(spark, source_dir, before), Warehouse(spark, warehouse_dir)
     registry = FolderRegistry(warehouse, ORDER_LOAD)
-    pending = run_concurrently(spark, (partial(registry.pending, rows) for rows in (feeds.order_docs, feeds.device_events)))
-    if any(pending) or registry.is_new:
-        _load(warehouse, feeds, *pending, registry.run_number)
-        registry.record(*pending)
+    order_folders, event_folders = map_concurrently(spark, registry.pending, [feeds.order_docs, feeds.device_events])
+    if not (order_folders or event_folders or registry.is_new):
+        return
+    docs, events = order_folders.select(feeds.order_docs), event_folders.select(feeds.device_events)
+    sites = locations(feeds.org_feed)
+
+    _load_headers(warehouse, docs, events, sites, registry.run_number)
+    loaded = order_folders.select(stored_orders(warehouse))
+    run_concurrently(
+        spark, [lambda: _load_children(warehouse, docs, loaded, sites), lambda: load_refunds(warehouse, docs)]
+    )
+    validate_orders(warehouse, loaded)
+    advance_marks(warehouse, [ORDERS, *_CHILDREN, REFUNDS])
+    registry.record(order_folders, event_folders)
 
 
 @job

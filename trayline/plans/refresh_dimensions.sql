@@ -9,7 +9,8 @@ WITH candidates(dimension, member, state, sysinserttime, place) AS (
         PARTITION BY sysinserttime, locationid, categoryid ORDER BY mapping_modified_on DESC, menuitemid DESC)
     FROM menu_feed
     UNION ALL
-    SELECT 'category_hierarchy', [locationid, categoryid, menuitemid], json_array(catalogid, categoryname, menuitemname),
+    SELECT 'category_hierarchy', [locationid, categoryid, menuitemid],
+        json_array(catalogid, categoryname, menuitemname),
         sysinserttime, row_number() OVER (
             PARTITION BY sysinserttime, locationid, categoryid, menuitemid ORDER BY mapping_modified_on DESC)
     FROM menu_feed
@@ -22,7 +23,8 @@ WITH candidates(dimension, member, state, sysinserttime, place) AS (
             ORDER BY item_modified_on DESC, mapping_modified_on DESC, locationid DESC, categoryid DESC)
     FROM menu_feed
     UNION ALL
-    SELECT 'modifier_group', [modifiergroupid], json_array(modifiergroupname, min_selection, max_selection), sysinserttime,
+    SELECT 'modifier_group', [modifiergroupid], json_array(modifiergroupname, min_selection, max_selection),
+        sysinserttime,
         row_number() OVER (PARTITION BY sysinserttime, modifiergroupid ORDER BY modified_on DESC, modifierid DESC)
     FROM modifier_feed
     UNION ALL

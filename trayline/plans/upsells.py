@@ -19,7 +19,7 @@ from trayline.facts.modifiers import (
 from trayline.facts.orders import order_deliveries, placed_orders
 from trayline.facts.upsells import OFFERS, PROMPTS, load_prompts, rebuild_offers
 from trayline.jobs import job
-from trayline.operators.reshape import union_all
+from trayline.operators.reshape import union_labelled
 from trayline.session import run_concurrently
 from trayline.sources.bookkeeping import FolderRegistry, advance_marks
 from trayline.sources.feeds import Feeds
@@ -64,7 +64,5 @@ def load_upsell_warehouse(
         run_concurrently(spark, loads)
         advance_marks(warehouse, _VERSIONED)
         registry.record(pending)
-    stored = union_all(
-        warehouse[spec].read().selectExpr(f"'{spec.name}' AS table_name", "locationid") for spec in (*_VERSIONED, OFFERS)
-    )
-    return stored.groupBy(*stored.columns).agg(F.expr("count(*) AS row_count"))
+    stored = {spec.name: warehouse[spec].read().select("locationid") for spec in (*_VERSIONED, OFFERS)}
+    return union_labelled(stored, "table_name").groupBy("table_name", "locationid").agg(F.count("*").alias("row_count"))

@@ -42,10 +42,10 @@ def _append_delta(warehouse: Warehouse, entity: str, arrived: DataFrame, overlap
         F.lit(entity).alias("entity"),
         mark_before.alias("mark_before"),
         F.greatest(mark_before, F.max("selected_version")).alias("mark_after"),
-        F.expr("count(seen) AS rows_seen"),
-        F.expr("count(selected_version) AS rows_selected"),
-        F.expr("count(inserted) AS keys_inserted"),
-        F.expr("count(missed) AS keys_missed"),
+        F.count("seen").alias("rows_seen"),
+        F.count("selected_version").alias("rows_selected"),
+        F.count("inserted").alias("keys_inserted"),
+        F.count("missed").alias("keys_missed"),
         F.lit(table.spec.name).alias("table_name"),
     )
 

@@ -9,10 +9,12 @@ from pathlib import Path
 
 _RELATION = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 _ISO_TIME_CALL = re.compile(r"\biso_time\(([\w.]+)\)")
-_ISO_TIME = r"""(CASE WHEN regexp_full_match($text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?')
-    THEN try_cast(regexp_extract($text, '^.{19}(\.\d{1,3})?') AS timestamp)
-        - coalesce(try_cast(replace(nullif(regexp_extract($text, '[+-]\d\d:\d\d$'), ''), '+', '') || ':00' AS interval),
-                   INTERVAL 0 MINUTE) END)"""
+_ISO_TIME = r"""(CASE
+    WHEN regexp_full_match($text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?')
+    THEN try_cast(regexp_extract($text, '^.{19}(\.\d{1,3})?') AS timestamp) - coalesce(
+        try_cast(replace(nullif(regexp_extract($text, '[+-]\d\d:\d\d$'), ''), '+', '') || ':00' AS interval),
+        INTERVAL 0 MINUTE)
+    END)"""
 
 
 class SqlLibrary:
@@ -20,7 +22,9 @@ class SqlLibrary:
 
     def __init__(self, *extra_folders: Path):
         folders = (Path(__file__).parent, *extra_folders)
-        self._texts = {path.stem: path.read_text("utf-8").strip() for folder in folders for path in folder.rglob("*.sql")}
+        self._texts = {
+            path.stem: path.read_text("utf-8").strip() for folder in folders for path in folder.rglob("*.sql")
+        }
 
     def __contains__(self, name: str) -> bool:
         return name in self._texts

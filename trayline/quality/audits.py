@@ -35,8 +35,8 @@ def _sync_copy(warehouse: Warehouse, name: str, source: DataFrame) -> DataFrame:
     table.append(source if mark is None else source.where(F.col("syscosmosts") > mark))
     return union_all(
         rows.selectExpr(
-            *(f"'{name}' AS table_name", f"'{stage}' AS audit_stage", "count(*) AS record_count"),
-            *("max(syscosmosts) AS max_version", f"max(string({source.columns[0]})) AS max_id"),
+            f"'{name}' AS table_name", f"'{stage}' AS audit_stage", "count(*) AS record_count",
+            "max(syscosmosts) AS max_version", f"max(string({source.columns[0]})) AS max_id",
         )
         for stage, rows in {"source": source, "before": before, "after": table.read()}.items()
     )

@@ -24,7 +24,9 @@ def deduplicate(rows: DataFrame, keys: tuple[str, ...], version: tuple[str, ...]
     Survivor and count are one aggregate, so copies collapse before the single shuffle.
     """
     others = [name for name in rows.columns if name not in (*keys, *version)]
-    groups = rows.groupBy(*keys).agg(F.max(F.struct(*version, *others)).alias("survivor"), F.expr("count(*) - 1 AS removed"))
+    groups = rows.groupBy(*keys).agg(
+        F.max(F.struct(*version, *others)).alias("survivor"), F.expr("count(*) - 1 AS removed")
+    )
     return groups.select(*keys, "survivor.*", "removed")
 
 
@@ -33,8 +35,11 @@ def clean_history(warehouse: Warehouse, history: DataFrame) -> DataFrame:
     distinctive_first = ("token", "eventinstant", "eventtype", "eventcategory", "locationid")
     survivors = deduplicate(history.drop("removed", "received_date"), distinctive_first, EVENT_VERSION)
     cleaned = warehouse[EVENT_HISTORY].replace(survivors.withColumn("received_date", epoch_date("syscosmosts")))
-    removals = cleaned.groupBy("locationid").agg(F.expr("count(*) AS kept"), F.expr("sum(removed) AS removed"))
-    follow_ups = [partial(warehouse[REMOVED_EVENTS].replace, removals), partial(require_unique, cleaned, HISTORY_KEY, EVENT_HISTORY.name)]
+    removals = cleaned.groupBy("locationid").agg(F.count("*").alias("kept"), F.sum("removed").alias("removed"))
+    follow_ups = [
+        partial(warehouse[REMOVED_EVENTS].replace, removals),
+        partial(require_unique, cleaned, HISTORY_KEY, EVENT_HISTORY.name),
+    ]
     run_concurrently(warehouse.spark, follow_ups)
     return cleaned
 
@@ -43,4 +48,6 @@ def clean_history(warehouse: Warehouse, history: DataFrame) -> DataFrame:
 def dedup_event_history(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rewrite the event history with every event once, and list the events that had copies."""
     cleaned = clean_history(Warehouse(spark, warehouse_dir), Feeds(spark, source_dir).device_events)
-    return cleaned.where("removed > 0").select(*HISTORY_KEY, "id", "syscosmosts", "syscosmosticks", "bronze_folderpath", "removed")
+    return cleaned.where("removed > 0").select(
+        *HISTORY_KEY, "id", "syscosmosts", "syscosmosticks", "bronze_folderpath", "removed"
+    )

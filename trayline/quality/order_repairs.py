@@ -14,9 +14,9 @@ from trayline.facts.upsells import OFFERS, PROMPT_KEY, PROMPTS, rebuild_offers
 from trayline.functions.numbers import zero_filled
 from trayline.functions.text import decode
 from trayline.jobs import job
-from trayline.session import materialize, run_concurrently
+from trayline.session import map_concurrently, materialize, run_concurrently
 from trayline.sources.feeds import Feeds
-from trayline.sources.warehouse import Table, Warehouse
+from trayline.sources.warehouse import Table, TableSpec, Warehouse
 from trayline.staging.entities import ORDER_KEY
 from trayline.star import Star
 
@@ -36,7 +36,7 @@ def inherit(children: Table, parents: DataFrame, keys: Sequence[str], columns: S
         .join(parents.selectExpr(*keys, f"{values} AS parent"), list(keys))
         .where(f"NOT {values} <=> parent")
         .groupBy(*keys, "parent")
-        .agg(F.expr("count(*) AS changed_rows"))
+        .agg(F.count("*").alias("changed_rows"))
     )
     children.update(stale.select(*keys, "parent.*"), keys)
     return stale.drop("parent")
@@ -44,16 +44,18 @@ def inherit(children: Table, parents: DataFrame, keys: Sequence[str], columns: S
 
 @job
 def repair_orders(spark: SparkSession, source_dir: str, warehouse_dir: str) -> DataFrame:
-    """Backfill order ids, local times and business dates in stored headers, then in their lines and modifiers.
+    """Backfill order ids, local times and business dates in stored headers and in their lines and modifiers.
 
     Valid values stay, so a repair can be repeated or resumed. Returns what changed for each order.
     """
     warehouse, sites = Warehouse(spark, warehouse_dir), locations(Feeds(spark, source_dir).org_feed)
     before = warehouse[ORDERS].read()
     repaired = materialize(complete_headers(before, sites).select(*ORDER_KEY, *INHERITED))
-    _, lines, modifiers = run_concurrently(
-        spark, (partial(inherit, warehouse[spec], repaired, ORDER_KEY, INHERITED) for spec in (ORDERS, LINES, LINE_MODIFIERS))
-    )
+
+    def repair(spec: TableSpec) -> DataFrame:
+        return inherit(warehouse[spec], repaired, ORDER_KEY, INHERITED)
+
+    _, lines, modifiers = map_concurrently(spark, repair, [ORDERS, LINES, LINE_MODIFIERS])
     old_values = before.selectExpr(*ORDER_KEY, "orderid AS old_orderid", "businessdate AS old_businessdate")
     compared = (
         warehouse[ORDERS]
@@ -64,9 +66,9 @@ def repair_orders(spark: SparkSession, source_dir: str, warehouse_dir: str) -> D
         .withColumns(zero_filled("lines_repaired", "modifiers_repaired"))
     )
     return with_zone(compared, sites).selectExpr(
-        *(*ORDER_KEY, "old_orderid", *INHERITED),
+        *ORDER_KEY, "old_orderid", *INHERITED,
         "old_businessdate IS NULL AND businessdate IS NOT NULL AS businessdate_filled",
-        *("zone IS NULL AS default_zone_used", "lines_repaired", "modifiers_repaired"),
+        "zone IS NULL AS default_zone_used", "lines_repaired", "modifiers_repaired",
     )
 
 
@@ -74,7 +76,8 @@ def smart_upsell_orders(star: Star, first_day: str, end_day: str) -> DataFrame:
     """The orders from ``first_day`` until before ``end_day`` at locations that have smart upsells on."""
     smart = current_units(star.feeds.org_feed).where(feature_flag("smart_upsells")).selectExpr("id AS locationid")
     day = F.col("businessdate")
-    return star.orders.where((day >= first_day) & (day < end_day)).join(smart, "locationid", "left_semi").select(*ORDER_KEY)
+    orders = star.orders.where((day >= first_day) & (day < end_day))
+    return orders.join(smart, "locationid", "left_semi").select(*ORDER_KEY)
 
 
 def _rewrite_in_scope(table: Table, scope: DataFrame, columns: Mapping[str, Column]) -> None:
@@ -114,8 +117,8 @@ def level_changes(before: DataFrame, after: DataFrame, scope: DataFrame) -> Data
         .selectExpr("*", f"stack({len(_PROMPT_LISTS)}, {lists}) AS (list_name, items, old_levels, new_levels)")
         .selectExpr("*", "posexplode(items) AS (position, itemid)")
         .selectExpr(
-            *(*PROMPT_KEY, "list_name", "position + 1 AS list_position", "itemid"),
-            *("old_levels[position] AS old_level", "new_levels[position] AS new_level", "in_scope IS TRUE AS in_scope"),
+            *PROMPT_KEY, "list_name", "position + 1 AS list_position", "itemid",
+            "old_levels[position] AS old_level", "new_levels[position] AS new_level", "in_scope IS TRUE AS in_scope",
         )
     )
 

@@ -18,7 +18,9 @@ def renumbering(members: DataFrame, natural_key: Sequence[str], surrogate: str)
     """Each member's ``old_id`` and ``new_id``. The least id of a natural key survives; survivors keep their order."""
     old = members.selectExpr(f"{surrogate} AS old_id", *natural_key)
     survivors = number_rows(old.groupBy(*natural_key).agg(F.min("old_id").alias("least_id")), ["least_id"], "new_id")
-    return with_matches(old, survivors, natural_key).selectExpr(*old.columns, "old_id = least_id AS is_survivor", "new_id")
+    return with_matches(old, survivors, natural_key).selectExpr(
+        *old.columns, "old_id = least_id AS is_survivor", "new_id"
+    )
 
 
 def _repointed(rows: DataFrame, mapping: DataFrame, surrogate: str, how: str) -> DataFrame:
@@ -50,7 +52,7 @@ def rekey(warehouse: Warehouse, dimension_spec: TableSpec, fact_spec: TableSpec,
 
 @job
 def rekey_elements(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Merge duplicate screen elements and re-point the clicks. Returns each old member with its clicks before and after."""
+    """Merge duplicate screen elements and re-point the clicks. Returns the mapping with its click counts."""
     warehouse = Warehouse(spark, warehouse_dir)
 
     def click_counts(key: str, name: str) -> DataFrame:

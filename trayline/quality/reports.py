@@ -1,120 +1,118 @@
-"""Reports that find duplicates, orphans, wrong sums, missing hours and impossible times."""
+"""Reports that find duplicates, orphans, wrong sums and impossible times."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trayline.dimensions.organizations import owned
 from trayline.facts.timings import PAGE_DURATIONS, PAGE_MILESTONES
-from trayline.functions.numbers import money_sum, rounded_ratio, zero_filled
-from trayline.functions.times import dateid, folder_hour, folder_suffix, iso_time
+from trayline.functions.numbers import money_sum
+from trayline.functions.times import iso_time
 from trayline.jobs import job
-from trayline.operators.reshape import union_all
+from trayline.operators.reshape import union_labelled
 from trayline.quality.validation import duplicate_keys, orphans
-from trayline.session import materialize
-from trayline.sources.feeds import Feeds
 from trayline.staging.events import kiosk_events
 from trayline.star import Star
 
-# Files keep arriving in a folder for this many hours, so it is not loaded before.
-OPEN_HOURS = 2
+
+def _duplicates(rows: DataFrame, *keys: str) -> DataFrame:
+    numbered = [f"key{number}" for number in range(1, len(keys) + 1)]
+    return duplicate_keys(rows, keys).toDF(*numbered, "row_count")
+
+
+def missing_keys(children: DataFrame, link: str, known: DataFrame) -> DataFrame:
+    """The values of ``link`` that are not ``known``, with the number of children per location that hold them.
+
+    ``known`` has the parents' keys, after their ``locationid`` if a key is only valid there.
+    Children are counted first, so that only distinct values are looked up.
+    """
+    values = children.where(f"{link} IS NOT NULL").groupBy("locationid", F.col(link).alias("missing_key"))
+    parents = known.withColumnRenamed(known.columns[-1], "missing_key")
+    unknown = orphans(values.agg(F.count("*").alias("row_count")), parents, parents.columns)
+    return unknown.select("locationid", "missing_key", "row_count")
+
+
+def amount_balances(orders: DataFrame) -> DataFrame:
+    """Per location, what guests were charged for food against what their orders itemise."""
+    sides = orders.selectExpr(
+        "locationid",
+        "ordertotal - ordertip - orderservicecharge - ordercharity AS charged",
+        "ordersubtotal - orderdiscount - orderreward + ordertax AS itemised",
+    )
+    return sides.groupBy("locationid").agg(
+        F.count("*").alias("order_count"),
+        money_sum("charged").alias("charged_sum"),
+        money_sum("itemised").alias("itemised_sum"),
+        F.expr("count_if(charged IS NULL OR itemised IS NULL) AS incomplete_orders"),
+        F.expr("count_if(charged <> itemised) AS mismatched_orders"),
+        F.expr("(sum(charged) = sum(itemised)) IS TRUE AS balanced"),
+    )
+
+
+def timing_faults(timed_orders: DataFrame) -> DataFrame:
+    """Per location, the orders with all milestones, with none, and with a negative duration."""
+    return timed_orders.groupBy("locationid").agg(
+        F.count("*").alias("order_count"),
+        F.expr(f"count({', '.join(PAGE_MILESTONES)}) AS complete_orders"),
+        F.count_if(F.coalesce(*PAGE_MILESTONES).isNull()).alias("orders_without_milestones"),
+        F.count_if(F.least(*PAGE_DURATIONS) < 0).alias("negative_orders"),
+        F.count_if(F.col("reviewpagetime") < 0).alias("negative_review_orders"),
+    )
+
+
+def clock_faults(events: DataFrame, as_of: str) -> DataFrame:
+    """Per location, the distinct kiosk events dated after ``as_of`` and those without a readable time."""
+    # Ordinary events lose their id, and so collapse to one row per location before the shuffle.
+    return (
+        kiosk_events(events)
+        .withColumn("is_future", iso_time("eventinstant") > F.lit(as_of).cast("timestamp_ntz"))
+        .selectExpr("locationid", "is_future", "if(NOT is_future, NULL, id) AS id")
+        .distinct()
+        .groupBy("locationid")
+        .agg(
+            F.count_if("is_future").alias("future_events"),
+            F.count_if(F.isnull("is_future")).alias("unreadable_events"),
+        )
+    )
 
 
 @job
 def duplicate_key_report(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """List redelivered documents and events, sessions with several orders, and contacts on several accounts."""
     star = Star(spark, source_dir, warehouse_dir)
+    in_session = star.orders.where("ordersessionid <> ''")
     checks = {
-        "order_session": (star.orders.where("ordersessionid <> ''"), ("locationid", "kioskid", "ordersessionid")),
-        "order_document": (star.feeds.order_docs, ("locationid", "id")),
-        "event": (star.feeds.device_events, ("locationid", "id")),
-        "customer_phone": (star.customers.where("phone <> ''"), ("organizationid", "phone", "loyaltysource")),
-        "customer_email": (star.customers.where("email <> ''"), ("email",)),
+        "order_document": _duplicates(star.feeds.order_docs, "locationid", "id"),
+        "event": _duplicates(star.feeds.device_events, "locationid", "id"),
+        "order_session": _duplicates(in_session, "locationid", "kioskid", "ordersessionid"),
+        "customer_phone": _duplicates(star.customers.where("phone <> ''"), "organizationid", "phone", "loyaltysource"),
+        "customer_email": _duplicates(star.customers.where("email <> ''"), "email"),
     }
-    return union_all(
-        duplicate_keys(rows, keys).selectExpr(
-            f"'{name}' AS check_name", *(f"{key} AS key{number}" for number, key in enumerate(keys, 1)), "row_count"
-        )
-        for name, (rows, keys) in checks.items()
-    )
-
-
-def _missing(children: DataFrame, link: str, parents: DataFrame, parent_key: str, per_location: bool = False) -> DataFrame:
-    """Children are counted per location and value first, so that only distinct values are looked up."""
-    counts = children.where(f"{link} IS NOT NULL").groupBy("locationid", F.expr(f"{link} AS missing_key"))
-    scope = ["locationid"] if per_location else []
-    known = parents.selectExpr(*scope, f"{parent_key} AS missing_key")
-    return orphans(counts.agg(F.expr("count(*) AS row_count")), known, [*scope, "missing_key"])
+    return union_labelled(checks, "check_name").select("check_name", "key1", "key2", "key3", "row_count")
 
 
 @job
 def orphan_report(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """List the locations, kiosks, customers, items, modifiers and orders that are named but unknown."""
     star = Star(spark, source_dir, warehouse_dir)
-    feeds = star.feeds
+    feeds, orders = star.feeds, star.orders
+    units, order_ids = feeds.org_feed.select("id"), orders.select("locationid", "transactionheaderid")
     checks = {
-        "order_location": _missing(star.orders, "locationid", feeds.org_feed, "id"),
-        "order_kiosk": _missing(star.orders, "kioskid", feeds.kiosk_feed, "kioskid", per_location=True),
-        "order_customer": _missing(star.orders, "frequentcustomerid", feeds.customer_feed, "frequentcustomerid"),
-        "line_item": _missing(star.lines, "menuitemid", feeds.menu_feed, "menuitemid"),
-        "line_modifier": _missing(star.line_modifiers, "modifierid", feeds.modifier_feed, "modifierid"),
-        "event_location": _missing(feeds.device_events, "locationid", feeds.org_feed, "id"),
-        "survey_order": _missing(feeds.survey_responses, "orderid", star.orders, "transactionheaderid", per_location=True),
+        "order_location": missing_keys(orders, "locationid", units),
+        "order_kiosk": missing_keys(orders, "kioskid", feeds.kiosk_feed.select("locationid", "kioskid")),
+        "order_customer": missing_keys(orders, "frequentcustomerid", feeds.customer_feed.select("frequentcustomerid")),
+        "line_item": missing_keys(star.lines, "menuitemid", feeds.menu_feed.select("menuitemid")),
+        "line_modifier": missing_keys(star.line_modifiers, "modifierid", feeds.modifier_feed.select("modifierid")),
+        "event_location": missing_keys(feeds.device_events, "locationid", units),
+        "survey_order": missing_keys(feeds.survey_responses, "orderid", order_ids),
     }
-    return union_all(
-        found.selectExpr(f"'{name}' AS check_name", "locationid", "missing_key", "row_count") for name, found in checks.items()
-    )
+    return union_labelled(checks, "check_name")
 
 
 @job
 def reconcile_amounts(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Check per location that what guests were charged for food equals what their orders itemise, exactly."""
+    """Check, to the cent, that each owned location's order totals add up, before they are used for billing."""
     star = Star(spark, source_dir, warehouse_dir)
-    sides = star.orders.selectExpr(
-        "locationid",
-        "ordertotal - ordertip - orderservicecharge - ordercharity AS charged",
-        "ordersubtotal - orderdiscount - orderreward + ordertax AS itemised",
-    )
-    totals = sides.groupBy("locationid").agg(
-        F.expr("count(*) AS order_count"),
-        money_sum("charged").alias("charged_sum"),
-        money_sum("itemised").alias("itemised_sum"),
-        F.expr("count_if(charged IS NULL OR itemised IS NULL) AS incomplete_orders"),
-        F.expr("count_if(charged <> itemised) AS mismatched_orders"),
-    )
-    return owned(totals, star.sites).selectExpr(
-        "locationid", "organizationid", *totals.columns[1:], "(charged_sum = itemised_sum) IS TRUE AS balanced"
-    )
-
-
-@job
-def partition_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show which expected hour folders never arrived, and which hold versions older than the hour before."""
-    feeds = Feeds(spark, source_dir)
-    entities = {"orders": feeds.order_docs, "events": feeds.device_events}
-    deliveries = union_all(
-        rows.select(F.lit(entity).alias("entity"), folder_suffix("bronze_folderpath").alias("folder"), "id", "syscosmosts")
-        for entity, rows in entities.items()
-    )
-    folders = deliveries.groupBy("entity", "folder").agg(
-        F.expr("count(DISTINCT id) AS file_count"),
-        F.expr("min(syscosmosts) AS min_version"),
-        F.expr("max(syscosmosts) AS max_version"),
-    )
-    # From here on there is one row per entity and calendar hour.
-    arrived = materialize(folders).withColumn("hour", folder_hour("folder"))
-    expected = (
-        arrived.selectExpr("max(hour) AS last_hour", "bigint(max(hour) - min(hour)) DIV 3600 AS span")
-        .selectExpr("last_hour", "explode(sequence(0, span)) AS age")
-        .select("age", F.expr("timestampadd(HOUR, -age, last_hour) AS hour"), F.explode(F.lit(list(entities))).alias("entity"))
-    )
-    previous = F.expr("lag(max_version) IGNORE NULLS OVER (PARTITION BY entity ORDER BY hour)")
-    status = f"CASE WHEN age < {OPEN_HOURS} THEN 'open' WHEN file_count > 0 THEN 'completed' ELSE 'not found' END"
-    return (
-        expected.join(arrived, ["entity", "hour"], "left")
-        .withColumns({"dateid": dateid("hour"), "previous_max_version": previous, **zero_filled("file_count")})
-        .selectExpr("entity", "dateid", f"{status} AS hour_status", "file_count", "min_version", "max_version", "previous_max_version")
-        .withColumn("gap_minutes", rounded_ratio(F.expr("min_version - previous_max_version"), F.lit(60), 20, 2))
-    )
+    owners = star.sites.where("organizationid IS NOT NULL").select("locationid", "organizationid")
+    return owners.join(amount_balances(star.orders), "locationid")
 
 
 @job
@@ -123,20 +121,5 @@ def timing_anomalies(
 ) -> DataFrame:
     """Count incomplete and negative order timings, and events dated after ``as_of`` (UTC), to find bad clocks."""
     star = Star(spark, source_dir, warehouse_dir)
-    orders = star.timed_orders.groupBy("locationid").agg(
-        F.expr("count(*) AS order_count"),
-        F.expr(f"count({', '.join(PAGE_MILESTONES)}) AS complete_orders"),
-        F.expr(f"count_if(coalesce({', '.join(PAGE_MILESTONES)}) IS NULL) AS orders_without_milestones"),
-        F.expr(f"count_if(least({', '.join(PAGE_DURATIONS)}) < 0) AS negative_orders"),
-        F.expr("count_if(reviewpagetime < 0) AS negative_review_orders"),
-    )
-    # Ordinary events lose their id, and so collapse to one row per location before the shuffle.
-    events = (
-        kiosk_events(star.feeds.device_events)
-        .withColumn("is_future", iso_time("eventinstant") > F.lit(as_of).cast("timestamp_ntz"))
-        .selectExpr("locationid", "is_future", "if(NOT is_future, NULL, id) AS id")
-        .distinct()
-        .groupBy("locationid")
-        .agg(F.expr("count_if(is_future) AS future_events"), F.expr("count_if(is_future IS NULL) AS unreadable_events"))
-    )
-    return orders.join(events, "locationid", "full").fillna(0)
+    faults = timing_faults(star.timed_orders).join(clock_faults(star.feeds.device_events, as_of), "locationid", "full")
+    return faults.fillna(0)

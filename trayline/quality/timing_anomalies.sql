@@ -1,7 +1,8 @@
 -- Incomplete and negative timings, and impossible event times, per location.
 WITH judged AS (
     SELECT *, list_count([orderstarttime, reviewordertime, checkouttime, paystarttime, sessionendtime]) AS milestones,
-        list_min([precheckouttime, postcheckouttime, menupagetime, reviewpagetime, paymentpagetime, totalordertime]) AS shortest
+        list_min([precheckouttime, postcheckouttime, menupagetime, reviewpagetime, paymentpagetime, totalordertime])
+            AS shortest
     FROM order_page_timings
     UNION ALL BY NAME
     SELECT locationid, id, instant FROM kiosk_events

@@ -14,7 +14,7 @@ class IntegrityError(RuntimeError):
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys held by several rows, with their ``row_count``. Null key parts are equal."""
-    return rows.groupBy(*keys).agg(F.expr("count(*) AS row_count")).where("row_count > 1")
+    return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
 def orphans(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:

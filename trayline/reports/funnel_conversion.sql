@@ -6,8 +6,10 @@ WITH sessions AS (
 ), spend AS (
     SELECT locationid, ordersessionid, count(*) AS placed, sum(ordertotal) AS total FROM fact_orders GROUP BY ALL
 )
-SELECT locationid, timezone(coalesce(tz, 'America/New_York'), timezone('UTC', started))::date AS session_date, variantid,
-    count(*) AS sessions, count(item) AS reached_item, count(checkout) AS reached_checkout, count(payment) AS reached_payment,
+SELECT locationid, timezone(coalesce(tz, 'America/New_York'), timezone('UTC', started))::date AS session_date,
+    variantid,
+    count(*) AS sessions, count(item) AS reached_item, count(checkout) AS reached_checkout,
+    count(payment) AS reached_payment,
     count(placed) AS ordered, count(orderstatus) FILTER (placed IS NULL) AS abandoned,
     coalesce(sum(total), 0)::decimal(22,3) AS sales_total, count(placed) / count(*) AS conversion
 FROM sessions

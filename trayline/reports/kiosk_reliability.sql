@@ -12,9 +12,11 @@ WITH states AS (
         max(cpuvalue) AS peak_cpu, max(memoryvalue) AS peak_memory
     FROM device_telemetry GROUP BY ALL
 ), failed AS (
-    SELECT locationid, deviceid, occurred_at::date AS utc_date, count(*) AS failures FROM order_failure_incidents GROUP BY ALL
+    SELECT locationid, deviceid, occurred_at::date AS utc_date, count(*) AS failures FROM order_failure_incidents
+    GROUP BY ALL
 ), sold AS (
-    SELECT locationid, kioskid AS deviceid, orderdateutc::date AS utc_date, count(*) AS placed FROM fact_orders GROUP BY ALL
+    SELECT locationid, kioskid AS deviceid, orderdateutc::date AS utc_date, count(*) AS placed FROM fact_orders
+    GROUP BY ALL
 )
 SELECT days.*, peak_cpu, peak_memory, coalesce(failures, 0) AS incidents, coalesce(placed, 0) AS order_count
 FROM days

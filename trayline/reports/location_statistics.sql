@@ -15,7 +15,8 @@ WITH organization_sales AS (
 )
 SELECT locationid, w.organizationid, coalesce(order_count, 0) AS loc_orders,
     coalesce(sales_total, 0)::decimal(22,3) AS loc_sales, coalesce(average_ticket, 0)::decimal(12,3) AS loc_average,
-    first_order, last_order, coalesce(s.org_orders, 0) AS org_orders, coalesce(s.org_sales, 0)::decimal(22,3) AS org_sales,
+    first_order, last_order, coalesce(s.org_orders, 0) AS org_orders,
+    coalesce(s.org_sales, 0)::decimal(22,3) AS org_sales,
     coalesce(s.org_average, 0)::decimal(12,3) AS org_average,
     coalesce(accounts, 0) AS loyalty_customers, coalesce(reported, 0)::bigint AS loyalty_orders,
     (SELECT count(*) FROM fact_order_lines l WHERE l.locationid = w.locationid) AS total_lines,

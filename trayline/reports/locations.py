@@ -1,6 +1,6 @@
 """A profile of each location beside its organisation."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trayline.functions.numbers import MONEY, money_per, money_sum, zero_filled
@@ -16,8 +16,9 @@ POPULAR_RANKS = 20
 
 def popular_items(lines: DataFrame, ranks: int = POPULAR_RANKS) -> DataFrame:
     """Each location's ``total_lines`` and its ``popular_items``: those with the greatest counts, ties included."""
-    counts = lines.groupBy("locationid", "menuitemid").agg(F.expr("count(*) AS line_count"))
-    totals = counts.groupBy("locationid").agg(F.expr("sum(line_count) AS total_lines"))
+    counts = lines.groupBy("locationid", "menuitemid").agg(F.count("*").alias("line_count"))
+    totals = counts.groupBy("locationid").agg(F.sum("line_count").alias("total_lines"))
+    # Lines without an item rank last and leave afterwards, so that both branches share one count.
     best_first = Window.partitionBy("locationid").orderBy(F.isnull("menuitemid"), F.desc("line_count"))
     ranked = counts.withColumn("item_rank", F.dense_rank().over(best_first)).where(f"item_rank <= {ranks}")
     entry = "struct(item_rank, menuitemid, line_count, 100 * line_count / total_lines AS percentage)"
@@ -25,34 +26,41 @@ def popular_items(lines: DataFrame, ranks: int = POPULAR_RANKS) -> DataFrame:
     return ranked.join(totals, "locationid").groupBy("locationid", "total_lines").agg(entries)
 
 
+def _average(level: str) -> Column:
+    return money_per(F.col(f"{level}_sales"), F.col(f"{level}_priced")).cast(MONEY)
+
+
 def location_profiles(star: Star) -> DataFrame:
     """One row per owned location: its sales, its organisation's sales and loyalty totals, and its best sellers."""
     sales = star.orders.groupBy("locationid").agg(
-        F.expr("count(*) AS loc_orders"),
+        F.count("*").alias("loc_orders"),
         money_sum("ordertotal").alias("loc_sales"),
-        F.expr("count(ordertotal) AS loc_priced"),
-        F.expr("min(orderdatelocal) AS first_order"),
-        F.expr("max(orderdatelocal) AS last_order"),
+        F.count("ordertotal").alias("loc_priced"),
+        F.min("orderdatelocal").alias("first_order"),
+        F.max("orderdatelocal").alias("last_order"),
     )
-    sites = star.sites.where("organizationid IS NOT NULL").select("locationid", "organizationid").join(sales, "locationid", "left")
-    organization_sales = sites.groupBy("organizationid").agg(
-        F.expr("sum(loc_orders) AS org_orders"), money_sum("loc_sales").alias("org_sales"), F.expr("sum(loc_priced) AS org_priced")
+    owned_sites = star.sites.where("organizationid IS NOT NULL").select("locationid", "organizationid")
+    site_sales = owned_sites.join(sales, "locationid", "left")
+    organization_sales = site_sales.groupBy("organizationid").agg(
+        F.sum("loc_orders").alias("org_orders"),
+        money_sum("loc_sales").alias("org_sales"),
+        F.sum("loc_priced").alias("org_priced"),
     )
     loyalty = star.customers.groupBy("organizationid").agg(
-        F.expr("count(*) AS loyalty_customers"), F.expr("sum(ordercount) AS loyalty_orders")
+        F.count("*").alias("loyalty_customers"), F.sum("ordercount").alias("loyalty_orders")
     )
-    averages = {
-        f"{level}_average": money_per(F.col(f"{level}_sales"), F.col(f"{level}_priced")).cast(MONEY) for level in ("loc", "org")
-    }
     own = ("loc_orders", "loc_sales", "loc_average")
-    wider = ("org_orders", "org_sales", "org_average", "loyalty_customers", "loyalty_orders", "total_lines")
+    wider = ("org_orders", "org_sales", "org_average", "loyalty_customers", "loyalty_orders")
     return (
-        sites.join(popular_items(star.lines), "locationid", "left")
+        site_sales.join(popular_items(star.lines), "locationid", "left")
         .join(star.settings.select("locationid", "order_type_labels"), "locationid", "left")
         .join(organization_sales.join(loyalty, "organizationid", "left"), "organizationid")
-        .withColumns(averages)
-        .withColumns(zero_filled(*own, *wider))
-        .selectExpr("locationid", "organizationid", *own, "first_order", "last_order", *wider, "order_type_labels", "popular_items")
+        .withColumns({"loc_average": _average("loc"), "org_average": _average("org")})
+        .withColumns(zero_filled(*own, *wider, "total_lines"))
+        .select(
+            "locationid", "organizationid", *own, "first_order", "last_order", *wider,
+            "total_lines", "order_type_labels", "popular_items",
+        )
     )
 
 

@@ -11,9 +11,9 @@ from trayline.star import Star
 def lifetime_spend(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Each account with its kiosk orders and spend at any location."""
     spend = orders.groupBy("frequentcustomerid").agg(
-        F.expr("count(*) AS kiosk_orders"),
+        F.count("*").alias("kiosk_orders"),
         money_sum("ordertotal").alias("amount_spent"),
-        F.expr("max(orderdateutc) AS last_order_utc"),
+        F.max("orderdateutc").alias("last_order_utc"),
     )
     accounts = customers.select("frequentcustomerid", "organizationid", "ordercount")
     return accounts.join(spend, "frequentcustomerid", "left").withColumns(zero_filled("kiosk_orders", "amount_spent"))
@@ -31,11 +31,11 @@ def loyalty_summary(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     """Summarise each organisation's loyalty programme: how many members ever order, and what they spend."""
     star = Star(spark, source_dir, warehouse_dir)
     totals = lifetime_spend(star.customers, star.orders).groupBy("organizationid").agg(
-        F.expr("count(*) AS total_customers"),
+        F.count("*").alias("total_customers"),
         F.expr("count_if(ordercount > 0) AS active_customers"),
         F.expr("count_if(ordercount = 0) AS inactive_customers"),
-        F.expr("sum(ordercount) AS reported_orders"),
-        F.expr("sum(kiosk_orders) AS kiosk_orders"),
+        F.sum("ordercount").alias("reported_orders"),
+        F.sum("kiosk_orders").alias("kiosk_orders"),
         money_sum("amount_spent").alias("amount_spent"),
     )
     names = star.sites.selectExpr("locationid AS organizationid", "locationname AS organizationname")

@@ -8,18 +8,11 @@ from trayline.facts.devices import DEVICE_KEY
 from trayline.facts.orders import experiment_assignments
 from trayline.facts.timings import SESSION_KEY
 from trayline.functions.numbers import money_sum, zero_filled
-from trayline.functions.text import non_empty
-from trayline.functions.times import iso_time, local_time
+from trayline.functions.times import local_time
 from trayline.jobs import job
 from trayline.operators.reshape import union_all
-from trayline.sources.feeds import Feeds
-from trayline.staging.events import kiosk_events
 from trayline.star import Star
 
-# Theta sketches of 2^14 entries are exact up to that count, with a standard error of 0.8% beyond it.
-SKETCH_BITS = 14
-TIMED_PAGES = ("menupagetime", "reviewpagetime", "paymentpagetime", "totalordertime")
-
 _DEVICE_DAY = [*DEVICE_KEY, "utc_date"]
 _REACHED = {"reached_item": "itemstart", "reached_checkout": "checkoutstart", "reached_payment": "paymentstart"}
 
@@ -32,26 +25,22 @@ def session_outcomes(funnels: DataFrame, orders: DataFrame, abandoned: DataFrame
         abandoned.selectExpr(*SESSION_KEY, "true AS is_abandonment"),
     ]
     sessions = union_all(traces).groupBy(*SESSION_KEY).agg(
-        F.expr("min(sessionstart) AS sessionstart"),
+        F.min("sessionstart").alias("sessionstart"),
         *(F.expr(f"count({milestone}) > 0 AS {name}") for name, milestone in _REACHED.items()),
         F.expr("count(is_order) > 0 AS ordered"),
         F.expr("count(is_order) = 0 AND count(is_abandonment) > 0 AS abandoned"),
-        money_sum("ordertotal").alias("sales"),
+        F.sum("ordertotal").alias("sales"),
     )
     return sessions.where("sessionstart IS NOT NULL")
 
 
-@job
-def funnel_conversion(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Count the sessions that reach each stage, order or give up, by location, day and experiment variant."""
-    star = Star(spark, source_dir, warehouse_dir)
-    sessions = session_outcomes(star.funnels, star.orders, star.abandoned_orders)
-    assigned = sessions.join(experiment_assignments(star.feeds.device_events), "ordersessionid", "left")
+def daily_conversion(sessions: DataFrame, assignments: DataFrame, sites: DataFrame) -> DataFrame:
+    """:func:`session_outcomes` counted by location, local day of the start, and experiment variant."""
     return (
-        with_zone(assigned, star.sites)
+        with_zone(sessions.join(assignments, "ordersessionid", "left"), sites)
         .groupBy("locationid", local_time("sessionstart").cast("date").alias("session_date"), "variantid")
         .agg(
-            F.expr("count(*) AS sessions"),
+            F.count("*").alias("sessions"),
             *(F.count_if(name).alias(name) for name in (*_REACHED, "ordered", "abandoned")),
             money_sum("sales").alias("sales_total"),
         )
@@ -72,71 +61,51 @@ def daily_uptime(states: DataFrame) -> DataFrame:
         .withColumn("was_down", F.lag("is_down", default=False).over(within_day))
         .groupBy(*_DEVICE_DAY)
         .agg(
-            F.expr("count(*) AS reports"),
+            F.count("*").alias("reports"),
             F.expr("count_if(device_status = 'Up') AS up_reports"),
             F.expr("count_if(is_down AND NOT was_down) AS down_spells"),
-            F.expr("min_by(is_down, lasteventtime) AS opens_down"),
-            F.expr("max_by(is_down, lasteventtime) AS closes_down"),
+            F.min_by("is_down", "lasteventtime").alias("opens_down"),
+            F.max_by("is_down", "lasteventtime").alias("closes_down"),
         )
     )
     across_days = Window.partitionBy(*DEVICE_KEY).orderBy("utc_date")
     return days.withColumn("was_down", F.lag("closes_down", default=False).over(across_days)).selectExpr(
         *_DEVICE_DAY,
-        *("reports", "up_reports", "up_reports / reports AS up_share"),
+        "reports",
+        "up_reports",
+        "up_reports / reports AS up_share",
         "down_spells - int(opens_down AND was_down) AS outages",
     )
 
 
-@job
-def kiosk_reliability(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Set each kiosk's daily uptime beside its resource peaks, failures and orders, to rank repair visits."""
-    star = Star(spark, source_dir, warehouse_dir)
+def daily_activity(telemetry: DataFrame, incidents: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each kiosk's resource peaks, failed submissions and orders per UTC day."""
+    by_device = orders.withColumnRenamed("kioskid", "deviceid")
     signals = [
-        star.telemetry.select(*_DEVICE_DAY, "cpuvalue", "memoryvalue"),
-        star.incidents.selectExpr(*DEVICE_KEY, "CAST(occurred_at AS date) AS utc_date", "true AS is_incident"),
-        star.orders.selectExpr("locationid", "kioskid AS deviceid", "CAST(orderdateutc AS date) AS utc_date", "true AS is_order"),
+        telemetry.select(*_DEVICE_DAY, "cpuvalue", "memoryvalue"),
+        incidents.selectExpr(*DEVICE_KEY, "CAST(occurred_at AS date) AS utc_date", "true AS is_incident"),
+        by_device.selectExpr(*DEVICE_KEY, "CAST(orderdateutc AS date) AS utc_date", "true AS is_order"),
     ]
-    activity = union_all(signals).groupBy(*_DEVICE_DAY).agg(
-        F.expr("max(cpuvalue) AS peak_cpu"),
-        F.expr("max(memoryvalue) AS peak_memory"),
-        F.expr("count(is_incident) AS incidents"),
-        F.expr("count(is_order) AS order_count"),
+    return union_all(signals).groupBy(*_DEVICE_DAY).agg(
+        F.max("cpuvalue").alias("peak_cpu"),
+        F.max("memoryvalue").alias("peak_memory"),
+        F.count("is_incident").alias("incidents"),
+        F.count("is_order").alias("order_count"),
     )
-    return daily_uptime(star.device_states).join(activity, _DEVICE_DAY, "left").withColumns(zero_filled("incidents", "order_count"))
 
 
 @job
-def approx_active_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate distinct sessions and devices by location and day, with totals, in one pass over all events.
-
-    Events are sketched once per location and day, and the totals are unions of those sketches.
-    """
-    events = kiosk_events(Feeds(spark, source_dir).device_events)
-    # The length keeps ('a', 'bc') and ('ab', 'c') apart.
-    session = F.concat(F.length("locationid").cast("string"), F.lit(":"), "locationid", non_empty("token"))
-    counted = {"sessions": session, "devices": non_empty("device")}
-    daily = events.groupBy("locationid", iso_time("eventinstant").cast("date").alias("event_date")).agg(
-        F.expr("count(*) AS event_rows"), *(F.theta_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in counted.items())
-    )
-    return (
-        daily.where("event_date IS NOT NULL")
-        .cube("locationid", "event_date")
-        .agg(
-            F.expr("elt(int(grouping_id()) + 1, 'location_day', 'location', 'day', 'all') AS grain"),
-            F.expr("sum(event_rows) AS event_rows"),
-            *(F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)).alias(name) for name in counted),
-        )
-        .select("grain", "locationid", "event_date", "event_rows", *counted)
-    )
+def funnel_conversion(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Count the sessions that reach each stage, order or give up, to judge experiments and spot weak locations."""
+    star = Star(spark, source_dir, warehouse_dir)
+    sessions = session_outcomes(star.funnels, star.orders, star.abandoned_orders)
+    return daily_conversion(sessions, experiment_assignments(star.feeds.device_events), star.sites)
 
 
 @job
-def approx_order_time_percentiles(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Estimate the median and the slow tail of each page time, per location and for all of them (null)."""
-    timed = Star(spark, source_dir, warehouse_dir).timed_orders
-    values = timed.unpivot("locationid", list(TIMED_PAGES), "metric", "seconds").where("seconds >= 0")
-    return (
-        values.groupingSets([["metric", "locationid"], ["metric"]], "metric", "locationid")
-        .agg(F.expr("count(*) AS order_count"), F.percentile_approx("seconds", [0.5, 0.9, 0.99], 1000).alias("quantiles"))
-        .selectExpr("metric", "locationid", "order_count", "quantiles[0] AS p50", "quantiles[1] AS p90", "quantiles[2] AS p99")
-    )
+def kiosk_reliability(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Set each kiosk's daily uptime beside its resource peaks, failures and orders, to rank repair visits."""
+    star = Star(spark, source_dir, warehouse_dir)
+    activity = daily_activity(star.telemetry, star.incidents, star.orders)
+    days = daily_uptime(star.device_states).join(activity, _DEVICE_DAY, "left")
+    return days.withColumns(zero_filled("incidents", "order_count"))

@@ -29,17 +29,22 @@ def top_products(lines: DataFrame, group: Sequence[str], top: int, dayparts: Day
     """
     periods = F.array(dayparts.of(F.hour("orderdatelocal")), F.lit("All Day"))
     counts = (
-        lines.selectExpr(*group, "itemtype", "orderdatelocal", "if(itemtype = 'item', menuitemid, comboid) AS productid")
+        lines.withColumn("productid", F.expr("if(itemtype = 'item', menuitemid, comboid)"))
         .withColumn("daypart", F.explode(periods))
         .where("productid IS NOT NULL AND daypart IS NOT NULL")
         .groupBy(*group, "daypart", "productid")
-        .agg(F.expr("if(bool_and(itemtype = 'item'), 'item', 'combo') AS itemtype"), F.expr("count(*) AS selection_count"))
+        .agg(
+            F.expr("if(bool_and(itemtype = 'item'), 'item', 'combo') AS itemtype"),
+            F.count("*").alias("selection_count"),
+        )
     )
     return top_per_key(counts, [*group, "daypart"], [F.desc("selection_count"), "productid"], top, "item_rank")
 
 
 @job
-def location_preferences(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, top: int = 10) -> DataFrame:
+def location_preferences(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, top: int = 10
+) -> DataFrame:
     """Rank each location's best sellers by daypart, so that kiosks can lead with them."""
     star = Star(spark, source_dir, warehouse_dir)
     ranked = owned(top_products(star.lines, ["locationid"], top), star.sites)
@@ -47,8 +52,11 @@ def location_preferences(spark: SparkSession, source_dir: str, warehouse_dir: st
 
 
 @job
-def customer_preferences(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, top: int = 10) -> DataFrame:
+def customer_preferences(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, top: int = 10
+) -> DataFrame:
     """Rank each loyalty customer's usual orders by location and daypart, to greet them with at sign-in."""
     star = Star(spark, source_dir, warehouse_dir)
-    ranked = top_products(star.lines, ["frequentcustomerid", "locationid"], top).join(star.customers, "frequentcustomerid")
+    usual = top_products(star.lines, ["frequentcustomerid", "locationid"], top)
+    ranked = usual.join(star.customers, "frequentcustomerid")
     return star.warehouse[CUSTOMER_PREFERENCES].replace(ranked.select(*CUSTOMER_PREFERENCES.keys, *_RANKING))

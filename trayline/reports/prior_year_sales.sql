@@ -11,6 +11,7 @@ WITH sales AS (
 )
 SELECT this.dateid, earlier.dateid AS prior_dateid, weekval, daynum,
     CASE WHEN h < 3 OR h > 16 THEN 'Dinner' WHEN h < 12 THEN 'Breakfast' ELSE 'Lunch' END AS daypart,
-    this.order_count, this.sales_total, earlier.order_count AS prior_order_count, earlier.sales_total AS prior_sales_total
+    this.order_count, this.sales_total, earlier.order_count AS prior_order_count,
+    earlier.sales_total AS prior_sales_total
 FROM hours this JOIN hours earlier USING (weekval, daynum, h)
 WHERE year(this.t) = 2026 AND year(earlier.t) = 2025

@@ -21,9 +21,9 @@ _FILE_RATING = "decimal(3,2)"
 def survey_ratings(item_surveys: DataFrame) -> DataFrame:
     """Each item's invitations, answers, and mean of the ratings that are whole numbers."""
     rating = F.expr(r"if(trim(itemrating) RLIKE r'^[0-9]{1,9}\z', bigint(trim(itemrating)), NULL)")
-    return item_surveys.where("itemid IS NOT NULL").groupBy(F.expr("itemid AS menuitemid")).agg(
-        F.expr("count(*) AS rating_count"),
-        F.expr("count_if(is_responded) AS answered_count"),
+    return item_surveys.where("itemid IS NOT NULL").groupBy(F.col("itemid").alias("menuitemid")).agg(
+        F.count("*").alias("rating_count"),
+        F.count_if("is_responded").alias("answered_count"),
         rounded_ratio(F.sum(rating), F.nullifzero(F.count(rating)), 12, 2).alias("average_rating"),
     )
 
@@ -59,12 +59,15 @@ def rate_menu(warehouse: Warehouse, feeds: Feeds, ratings: DataFrame, origin: st
 def item_ratings(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rate menu items from guest surveys. ``rating_count`` counts invitations, ``answered_count`` answers."""
     star = Star(spark, source_dir, warehouse_dir)
-    rated = rate_menu(star.warehouse, star.feeds, survey_ratings(star.item_surveys), "guests").where("rating_origin = 'guests'")
+    menu = rate_menu(star.warehouse, star.feeds, survey_ratings(star.item_surveys), "guests")
+    rated = menu.where("rating_origin = 'guests'")
     return rated.select("menuitemid", "menuitemname", "rating_count", "answered_count", "average_rating")
 
 
 @job
-def import_ratings(spark: SparkSession, source_dir: str, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def import_ratings(
+    spark: SparkSession, source_dir: str, landing_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Rate menu items from the landing folder's CSV files, for brands that collect ratings elsewhere.
 
     Unusable records are kept aside with the reason. Returns every menu item.

@@ -1,50 +1,38 @@
-"""Sales by organisation, location and time."""
+"""Sales by organisation and location."""
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trayline.dimensions.calendar import CALENDAR, hourly_calendar, prior_year_hours
 from trayline.dimensions.kiosks import KIOSK_KEY, installed_kiosks
 from trayline.facts.lines import LINE_KEY
 from trayline.functions.numbers import money_average, money_sum, zero_filled
-from trayline.functions.times import Dayparts
+from trayline.functions.times import in_period
 from trayline.jobs import job
 from trayline.operators.reshape import union_all
 from trayline.star import Star
 
-REPORT_DAYPARTS = Dayparts(
-    {
-        "Overnight_0_5": (0, 5),
-        "Breakfast_6_9": (6, 9),
-        "Lunch_10_13": (10, 13),
-        "Afternoon_Snack_14_15": (14, 15),
-        "Dinner_16_21": (16, 21),
-    },
-    rest="Late_Night_22_23",
-)
-
-_CLOCKS = {"local": "orderdatelocal", "utc": "orderdateutc"}
+_LOCATION_DAY = ["locationid", "businessdate"]
 
 
-@job
-def sales_report(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Report orders, sales, average ticket and guests by month, to owners, resellers and locations alike.
+def monthly_sales(orders: DataFrame, lines: DataFrame, menu_items: DataFrame, links: DataFrame) -> DataFrame:
+    """Orders, sales and guests per local month, for every parent of a location.
 
     A guest is a line of an item that the menu marks as one person's meal.
     """
-    star = Star(spark, source_dir, warehouse_dir)
     month = F.expr("trunc(CAST(orderdatelocal AS date), 'month') AS period_start")
-    orders = star.orders.groupBy("locationid", month).agg(F.expr("count(*) AS orders"), money_sum("ordertotal").alias("sales"))
-    meals = star.lines.join(star.menu_items.where("guest = 1"), "menuitemid", "left_semi")
-    guests = meals.groupBy("locationid", month).agg(F.expr("count(*) AS guests"))
+    sales = orders.groupBy("locationid", month).agg(F.count("*").alias("orders"), F.sum("ordertotal").alias("sales"))
+    meals = lines.join(menu_items.where("guest = 1"), "menuitemid", "left_semi")
+    guests = meals.groupBy("locationid", month).agg(F.count("*").alias("guests"))
     return (
-        union_all([orders, guests])
+        union_all([sales, guests])
         .where("period_start IS NOT NULL")
-        .join(star.tenant_links, "locationid")
+        .join(links, "locationid")
         .groupBy("organizationid", "period_start")
-        .agg(F.expr("sum(orders) AS transactioncount"), money_sum("sales").alias("salestotal"), F.expr("sum(guests) AS guests"))
+        .agg(
+            F.sum("orders").alias("transactioncount"),
+            money_sum("sales").alias("salestotal"),
+            F.sum("guests").alias("guests"),
+        )
         .withColumns(zero_filled("salestotal", "guests"))
         .selectExpr(
             "*",
@@ -55,112 +43,119 @@ def sales_report(spark: SparkSession, source_dir: str, warehouse_dir: str | None
     )
 
 
-@job
-def location_sales(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Summarise all trade at every location that has any, registered or not, to see who has gone quiet."""
-    star = Star(spark, source_dir, warehouse_dir)
-    totals = star.orders.groupBy("locationid").agg(
-        F.expr("count(*) AS order_count"),
-        F.expr("count(DISTINCT businessdate) AS trading_days"),
+def location_totals(orders: DataFrame, sites: DataFrame) -> DataFrame:
+    """All trade at every location that has any, whether or not the location is registered."""
+    totals = orders.groupBy("locationid").agg(
+        F.count("*").alias("order_count"),
+        F.count_distinct("businessdate").alias("trading_days"),
         money_sum("ordertotal").alias("sales_total"),
         money_average("ordertotal").alias("average_ticket"),
-        F.expr("min(orderdatelocal) AS first_order"),
-        F.expr("max(orderdatelocal) AS last_order"),
+        F.min("orderdatelocal").alias("first_order"),
+        F.max("orderdatelocal").alias("last_order"),
+    )
+    return sites.select("locationid", "locationname", "organizationid").join(totals, "locationid", "right")
+
+
+def _daily_order_totals(orders: DataFrame) -> DataFrame:
+    return orders.groupBy(*_LOCATION_DAY).agg(
+        F.count("*").alias("total_transactions"),
+        F.sum("numberofitems").alias("total_items"),
+        F.sum("numberofpayments").alias("total_payments"),
+        money_sum("ordersubtotal").alias("total_subtotal"),
+        money_sum("ordertotal").alias("total_sales"),
+        money_sum("ordertax").alias("total_tax"),
+        money_sum("ordertip").alias("total_tip"),
     )
-    return star.sites.select("locationid", "locationname", "organizationid").join(totals, "locationid", "right")
 
 
-@job
-def daily_location_report(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Report each live location's sales and upsell counts per trading day. A day of zeros is the alarm."""
-    star = Star(spark, source_dir, warehouse_dir)
-    day = ["locationid", "businessdate"]
-    amounts = {"total_subtotal": "ordersubtotal", "total_sales": "ordertotal", "total_tax": "ordertax", "total_tip": "ordertip"}
-    orders = star.orders.groupBy(*day).agg(
-        F.expr("count(*) AS total_transactions"),
-        F.expr("sum(numberofitems) AS total_items"),
-        F.expr("sum(numberofpayments) AS total_payments"),
-        *(money_sum(amount).alias(name) for name, amount in amounts.items()),
-    )
-    lines = star.lines.selectExpr("*", "coalesce(lower(trim(upselllevel)), '') AS level").groupBy(*day).agg(
-        F.expr("sum(itemquantity) AS total_itemquantity"),
+def _daily_line_totals(lines: DataFrame) -> DataFrame:
+    level = F.expr("coalesce(lower(trim(upselllevel)), '')")
+    return lines.groupBy(*_LOCATION_DAY).agg(
+        F.sum("itemquantity").alias("total_itemquantity"),
         money_sum(F.expr("itemquantity * itemunitprice")).alias("total_itemprice"),
-        F.expr("count_if(level = 'item') AS upsell_item_count"),
-        F.expr("count_if(level = 'order') AS upsell_order_count"),
-        F.expr("count_if(level = '') AS upsell_blank_count"),
+        F.count_if(level == "item").alias("upsell_item_count"),
+        F.count_if(level == "order").alias("upsell_order_count"),
+        F.count_if(level == "").alias("upsell_blank_count"),
     )
+
+
+def daily_totals(orders: DataFrame, lines: DataFrame, installed: DataFrame) -> DataFrame:
+    """The totals of each location with a live kiosk, on every day that any location traded."""
+    live = installed.where("is_live AND NOT is_kiosk_deleted AND NOT is_test_kiosk")
     # The list of trading days grows with the calendar only, not with the data.
-    trading_days = star.orders.agg(F.collect_set("businessdate")).scalar()
-    live = installed_kiosks(star.settings, star.kiosks, star.sites).where("is_live AND NOT is_kiosk_deleted AND NOT is_test_kiosk")
-    return (
+    trading_days = orders.agg(F.collect_set("businessdate")).scalar()
+    grid = (
         live.select("locationid", "organizationid")
         .distinct()
         .withColumn("days", trading_days)
-        .selectExpr("locationid", "explode(days) AS businessdate", "organizationid")
-        .join(orders, day, "left")
-        .join(lines, day, "left")
-        .withColumns(zero_filled(*orders.columns[2:], *lines.columns[2:]))
+        .select("locationid", F.explode("days").alias("businessdate"), "organizationid")
     )
+    report = grid.join(_daily_order_totals(orders), _LOCATION_DAY, "left")
+    report = report.join(_daily_line_totals(lines), _LOCATION_DAY, "left")
+    return report.withColumns(zero_filled(*(name for name in report.columns if name not in grid.columns)))
 
 
-def _time_buckets() -> Column:
-    """A map from each grain to the order's bucket in it."""
-    buckets = {"business_day": F.expr("string(businessdate)")}
-    for clock, time in _CLOCKS.items():
-        buckets[f"{clock}_hour"] = F.expr(f"lpad(hour({time}), 2, '0')")
-        buckets[f"{clock}_daypart"] = REPORT_DAYPARTS.of(F.hour(time))
-    return F.map_from_arrays(F.lit(list(buckets)), F.array(*buckets.values()))
-
-
-@job
-def sales_by_time(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Break sales down by hour, daypart and business day: local time for staffing, UTC for maintenance windows."""
-    orders = Star(spark, source_dir, warehouse_dir).orders
-    bucketed = orders.select("locationid", "ordertotal", F.explode(_time_buckets()).alias("grain", "bucket"))
-    every_hour = spark.range(24, numPartitions=1).select(
-        F.explode(F.lit([f"{clock}_hour" for clock in _CLOCKS])).alias("grain"), F.expr("lpad(id, 2, '0') AS bucket")
+def detailed_lines(star: Star) -> DataFrame:
+    """Every order line with readable names, beside the totals of its location."""
+    totals = star.orders.groupBy("locationid").agg(
+        money_sum("ordertotal").alias("location_total"),
+        money_sum("ordertax").alias("location_tax"),
+        money_sum("ordertip").alias("location_tip"),
     )
+    customers = star.customers.selectExpr("frequentcustomerid", "ordercount AS customer_ordercount")
     return (
-        union_all([bucketed.fillna({"bucket": "unknown"}), every_hour])
-        .groupBy("grain", "bucket")
-        .agg(
-            F.expr("count(locationid) AS total_orders"),
-            F.expr("count(DISTINCT locationid) AS locations"),
-            money_sum("ordertotal").alias("total_sales"),
+        star.lines.join(totals.join(star.sites, "locationid", "left"), "locationid", "left")
+        .join(star.kiosks.select(*KIOSK_KEY, "kioskname"), list(KIOSK_KEY), "left")
+        .join(star.categories, ["locationid", "categoryid"], "left")
+        .join(star.menu_items.select("menuitemid", "menuitemname"), "menuitemid", "left")
+        .join(customers, "frequentcustomerid", "left")
+        .select(
+            *LINE_KEY, "orderid", "businessdate", "ordertotal",
+            "locationname", "kioskname", "categoryname", "menuitemname", "customer_ordercount",
+            "location_total", "location_tax", "location_tip",
         )
-        .withColumns(zero_filled("total_sales"))
     )
 
 
 @job
-def prior_year_sales(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, year: int = 2026) -> DataFrame:
-    """Rebuild the calendar, and set each hour's sales beside the same week, weekday and hour a year earlier."""
+def sales_report(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    organization: str | None = None,
+    first_day: str | None = None,
+    last_day: str | None = None,
+) -> DataFrame:
+    """Report orders, sales, average ticket and guests by month, to owners, resellers and locations alike."""
+    star, period = Star(spark, source_dir, warehouse_dir), in_period("orderdatelocal", first_day, last_day)
+    links = star.tenant_links
+    if organization:
+        links = links.where(F.col("organizationid") == organization)
+    return monthly_sales(star.orders.where(period), star.lines.where(period), star.menu_items, links)
+
+
+@job
+def location_sales(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Summarise each location's trade with its first and last order, to see who has gone quiet."""
     star = Star(spark, source_dir, warehouse_dir)
-    calendar = star.warehouse[CALENDAR].replace(hourly_calendar(spark, last_day=date(year, 12, 31)))
-    sales = star.orders.groupBy("dateid").agg(F.expr("count(*) AS order_count"), money_sum("ordertotal").alias("sales_total"))
-    prior_sales = sales.toDF(*(f"prior_{name}" for name in sales.columns))
-    measures = (*sales.columns[1:], *prior_sales.columns[1:])
-    return (
-        prior_year_hours(calendar, year)
-        .join(sales, "dateid", "left")
-        .join(prior_sales, "prior_dateid", "left")
-        .withColumns(zero_filled(*measures))
-        .select("dateid", "prior_dateid", "weekval", "daynum", "daypart", *measures)
-    )
+    return location_totals(star.orders, star.sites)
+
+
+@job
+def daily_location_report(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    first_day: str | None = None,
+    last_day: str | None = None,
+) -> DataFrame:
+    """Report each live location's sales and upsell counts per trading day. A day of zeros is the alarm."""
+    star, period = Star(spark, source_dir, warehouse_dir), in_period("businessdate", first_day, last_day)
+    installed = installed_kiosks(star.settings, star.kiosks, star.sites)
+    return daily_totals(star.orders.where(period), star.lines.where(period), installed)
 
 
 @job
 def transaction_detail(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Give analysts every order line with readable names, beside the totals of its location."""
-    star = Star(spark, source_dir, warehouse_dir)
-    amounts = {"location_total": "ordertotal", "location_tax": "ordertax", "location_tip": "ordertip"}
-    totals = star.orders.groupBy("locationid").agg(*(money_sum(amount).alias(name) for name, amount in amounts.items()))
-    names = ("locationname", "kioskname", "categoryname", "menuitemname")
-    return (
-        star.lines.join(totals.join(star.sites, "locationid", "left"), "locationid", "left")
-        .join(star.kiosks.select(*KIOSK_KEY, "kioskname"), list(KIOSK_KEY), "left")
-        .join(star.categories, ["locationid", "categoryid"], "left")
-        .join(star.menu_items.select("menuitemid", "menuitemname"), "menuitemid", "left")
-        .join(star.customers.selectExpr("frequentcustomerid", "ordercount AS customer_ordercount"), "frequentcustomerid", "left")
-        .selectExpr(*LINE_KEY, "orderid", "businessdate", "ordertotal", *names, "customer_ordercount", *amounts)
-    )
+    """Give analysts one flat table of order lines, so that they need no joins of their own."""
+    return detailed_lines(Star(spark, source_dir, warehouse_dir))

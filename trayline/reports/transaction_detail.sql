@@ -1,6 +1,7 @@
 -- Every line with readable names and its location's totals.
 WITH headers AS (
-    SELECT *, (sum(ordertotal) OVER w)::decimal(22,3) AS location_total, (sum(ordertax) OVER w)::decimal(22,3) AS location_tax,
+    SELECT *, (sum(ordertotal) OVER w)::decimal(22,3) AS location_total,
+        (sum(ordertax) OVER w)::decimal(22,3) AS location_tax,
         (sum(ordertip) OVER w)::decimal(22,3) AS location_tip
     FROM fact_orders WINDOW w AS (PARTITION BY locationid)
 )

@@ -5,52 +5,64 @@ from pyspark.sql import functions as F
 
 from trayline.features.modifiers import on_known_menu
 from trayline.functions.numbers import MONEY_TOTAL, money_sum, zero_filled
+from trayline.functions.times import in_period
 from trayline.jobs import job
 from trayline.star import Star
 
 
-@job
-def upsell_scorecard(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Score each location that sells modifiers by month: gross sales, upsell revenue and paid-modifier revenue."""
-    star = Star(spark, source_dir, warehouse_dir)
-    month, key = F.expr("trunc(businessdate, 'month') AS period_start"), ["locationid", "period_start"]
-    sales = star.orders.where("businessdate IS NOT NULL").groupBy("locationid", month).agg(
-        F.expr("count(*) AS total_transactions"), money_sum("ordersubtotal").alias("gross_sales")
+def monthly_scorecard(orders: DataFrame, lines: DataFrame, menu_modifiers: DataFrame) -> DataFrame:
+    """Gross, upsell and paid-modifier revenue per month, at the locations that occur in ``menu_modifiers``."""
+    key, month = ["locationid", "period_start"], F.trunc("businessdate", "month").alias("period_start")
+    sales = orders.where("businessdate IS NOT NULL").groupBy("locationid", month).agg(
+        F.count("*").alias("total_transactions"), money_sum("ordersubtotal").alias("gross_sales")
     )
-    upsold = star.lines.where("upselllevel IS NOT NULL").groupBy("locationid", month).agg(
+    upsold = lines.where("upselllevel IS NOT NULL").groupBy("locationid", month).agg(
         money_sum(F.expr("itemquantity * itemunitprice")).alias("upsell_total")
     )
-    premium = F.expr("if(modifierprice > 0, modifierquantity * modifierprice, NULL)")
-    # One row per location that sells modifiers, holding its few months, both selects and scores it.
-    sellers = (
-        on_known_menu(star.line_modifiers, star)
-        .groupBy("locationid", "organizationid", month)
-        .agg(money_sum(premium).alias("premium"))
-        .groupBy("locationid", "organizationid")
-        .agg(F.expr("map_from_entries(collect_list(struct(period_start, premium)) FILTER (WHERE period_start IS NOT NULL)) AS months"))
+    premiums = menu_modifiers.groupBy("locationid", "organizationid", month).agg(
+        money_sum(F.expr("if(modifierprice > 0, modifierquantity * modifierprice, NULL)")).alias("premium")
     )
+    # One row per location, holding its few months, both selects and scores it from one pass over the modifiers.
+    by_month = F.expr("collect_list(struct(period_start, premium)) FILTER (WHERE period_start IS NOT NULL)")
+    sellers = premiums.groupBy("locationid", "organizationid").agg(F.map_from_entries(by_month).alias("premiums"))
     amounts = ("gross_sales", "upsell_total", "premium_modifier_total")
     return (
         sales.join(upsold, key, "left")
         .join(sellers, "locationid")
-        .withColumn("premium_modifier_total", F.try_element_at("months", "period_start"))
+        .withColumn("premium_modifier_total", F.try_element_at("premiums", "period_start"))
         .withColumns(zero_filled(*amounts))
-        .selectExpr(
-            *key,
-            *("organizationid", "total_transactions", *amounts),
-            f"CAST(upsell_total + premium_modifier_total AS {MONEY_TOTAL}) AS total_upsell_plus_premium",
-        )
+        .select(*key, "organizationid", "total_transactions", *amounts)
+        .withColumn("total_upsell_plus_premium", F.expr("upsell_total + premium_modifier_total").cast(MONEY_TOTAL))
+    )
+
+
+def offer_outcomes(offers: DataFrame, menu_items: DataFrame) -> DataFrame:
+    """How often each item or category was offered and taken."""
+    counts = offers.groupBy("offereditem").agg(
+        F.count("*").alias("times_offered"),
+        F.count("selecteditem").alias("times_selected"),
+        F.sum("quantity").alias("quantity_selected"),
     )
+    names = menu_items.selectExpr("menuitemid AS offereditem", "menuitemname")
+    return names.join(counts, "offereditem", "right").selectExpr("*", "times_selected / times_offered AS conversion")
+
+
+@job
+def upsell_scorecard(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    first_day: str | None = None,
+    last_day: str | None = None,
+) -> DataFrame:
+    """Show each location that sells modifiers what upsells and paid modifiers add to its monthly sales."""
+    star, period = Star(spark, source_dir, warehouse_dir), in_period("businessdate", first_day, last_day)
+    menu_modifiers = on_known_menu(star.line_modifiers.where(period), star)
+    return monthly_scorecard(star.orders.where(period), star.lines.where(period), menu_modifiers)
 
 
 @job
 def offer_conversion(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count how often each item or category was offered and taken, to decide which offers to keep."""
     star = Star(spark, source_dir, warehouse_dir)
-    counts = star.offers.groupBy("offereditem").agg(
-        F.expr("count(*) AS times_offered"),
-        F.expr("count(selecteditem) AS times_selected"),
-        F.expr("sum(quantity) AS quantity_selected"),
-    )
-    names = star.menu_items.selectExpr("menuitemid AS offereditem", "menuitemname")
-    return names.join(counts, "offereditem", "right").selectExpr("*", "times_selected / times_offered AS conversion")
+    return offer_outcomes(star.offers, star.menu_items)

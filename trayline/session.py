@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trayline.sources.files import Files
 
+S = TypeVar("S")
 T = TypeVar("T")
 
 RUNTIME_DEFAULTS = {
@@ -102,6 +103,11 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
         return [future.result() for future in futures]
 
 
+def map_concurrently(spark: SparkSession, action: Callable[[S], T], inputs: Iterable[S]) -> list[T]:
+    """:func:`run_concurrently` for one action on several inputs."""
+    return run_concurrently(spark, (partial(action, value) for value in inputs))
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """:func:`materialize` independent frames side by side."""
-    return run_concurrently(frames[0].sparkSession, (partial(materialize, rows) for rows in frames))
+    return map_concurrently(frames[0].sparkSession, materialize, frames)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trayline.operators.merge import Policy
-from trayline.operators.reshape import union_all
+from trayline.operators.reshape import union_labelled
 from trayline.sources.warehouse import TableSpec, Warehouse
 
 LOAD_MARKS = TableSpec("load_marks", ("table_name",))
@@ -92,10 +92,11 @@ def advance_marks(warehouse: Warehouse, specs: Sequence[TableSpec]) -> None:
     marks = warehouse[LOAD_MARKS]
     entries = [row.asDict() for row in marks.read().collect()] if marks.exists else []
     marked_at = {entry["table_name"]: entry.get("table_version") for entry in entries}
-    versions = union_all(
-        warehouse[spec]
-        .read(after_version=marked_at.get(spec.name) or 0)
-        .selectExpr(f"'{spec.name}' AS table_name", f"{warehouse[spec].version} AS table_version", f"{spec.version} AS mark")
-        for spec in specs
-    )
+
+    def unmarked_versions(spec: TableSpec) -> DataFrame:
+        table = warehouse[spec]
+        rows = table.read(after_version=marked_at.get(spec.name) or 0)
+        return rows.selectExpr(f"{table.version} AS table_version", f"{spec.mark} AS mark")
+
+    versions = union_labelled({spec.name: unmarked_versions(spec) for spec in specs}, "table_name")
     raise_marks(warehouse, versions.groupBy("table_name", "table_version").agg(F.max("mark").alias("mark")))

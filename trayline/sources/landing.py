@@ -105,11 +105,11 @@ def parse_documents(files: DataFrame, fields: Sequence[tuple[str, str, str]]) ->
     """
     schema = ", ".join(f"{key} {data_type}" for key, _, data_type in fields) + ", _unfit string"
     parsed = F.from_json("body", schema, STRICT_JSON | {"columnNameOfCorruptRecord": "_unfit"})
-    is_single = "json_array_length(concat('[', body, ']')) = 1"
+    is_good = """_document._unfit IS NULL AND _document.id IS NOT NULL
+        AND json_array_length(concat('[', body, ']')) = 1"""
+    values = [f"if(is_bad, NULL, _document.{key}) AS {column}" for key, column, _ in fields]
     return (
         files.withColumn("_document", parsed)
-        .selectExpr("*", f"(_document._unfit IS NULL AND _document.id IS NOT NULL AND {is_single}) IS NOT TRUE AS is_bad")
-        .selectExpr(
-            *files.columns, "is_bad", *(f"if(is_bad, NULL, _document.{key}) AS {column}" for key, column, _ in fields)
-        )
+        .selectExpr("*", f"({is_good}) IS NOT TRUE AS is_bad")
+        .selectExpr(*files.columns, "is_bad", *values)
     )

@@ -46,14 +46,14 @@ class TableSpec:
     """Name, key and layout of a stored table.
 
     ``key_dates`` are calendar columns that follow from the key: looking for a key only reads the
-    stored rows of the same dates. ``version`` is the SQL for a row's load mark, in epoch seconds.
+    stored rows of the same dates. ``mark`` is the SQL for a row's version, in epoch seconds.
     """
 
     name: str
     keys: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     key_dates: tuple[str, ...] = ()
-    version: str = "syscosmosts"
+    mark: str = "syscosmosts"
 
 
 @dataclass(frozen=True)
@@ -63,6 +63,11 @@ class _Version:
     folders: dict[str, int]
 
 
+def _latest_version_file(files: Files, name: str) -> dict | None:
+    latest = files.last(f"{name}/_versions/*.json")
+    return json.loads(files.read_text(latest)) if latest else None
+
+
 class Table:
     """One stored table. Methods that write return the rows they wrote, read back from storage."""
 
@@ -163,6 +168,18 @@ class Table:
         rows = change(self._scan(current.schema, sorted(touched)))
         return self._write(rows, _Version(current.number, current.schema, kept))
 
+    def superseded(self) -> list[str]:
+        """The folders that later writes replaced or that a stopped write left. A write under way is not among them."""
+        present = self._data_folders("batch=*")
+        current = self._current()
+        under_way = f"batch=v{current.number + 1}-"
+        unused = [folder for folder in present if folder not in current.folders]
+        return [f"{self.path}/{folder}" for folder in unused if not folder.startswith(under_way)]
+
+    def _data_folders(self, batch: str) -> list[str]:
+        found = self._files.folders(f"{self.spec.name}/{batch}" + "/*=*" * len(self.spec.partition_by))
+        return [folder.removeprefix(f"{self.spec.name}/") for folder in found]
+
     def _folders_with(self, current: _Version, affected: Transform) -> set[str]:
         if not current.folders:
             return set()
@@ -178,10 +195,9 @@ class Table:
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr(*schema.names, *extra)
 
     def _current(self) -> _Version:
-        latest = self._files.last(f"{self.spec.name}/_versions/*.json")
-        if latest is None:
+        content = _latest_version_file(self._files, self.spec.name)
+        if content is None:
             return _Version(0, StructType(), {})
-        content = json.loads(self._files.read_text(latest))
         return _Version(content["number"], StructType.fromJson(content["schema"]), content["folders"])
 
     def _write(self, rows: DataFrame, base: _Version) -> DataFrame:
@@ -191,12 +207,11 @@ class Table:
         spread = rows.hint("rebalance", *partition_by) if partition_by else rows
         spread.write.partitionBy(*partition_by).parquet(f"{self.path}/{batch}")
 
-        found = self._files.folders(f"{name}/{batch}" + "/*=*" * len(partition_by))
-        written = [folder[len(name) + 1 :] for folder in found]
+        written = self._data_folders(batch)
         added = [field for field in rows.schema if field.name not in base.schema.names]
         schema = StructType(base.schema.fields + added)
         folders = base.folders | dict.fromkeys(written, number)
-        content = {"number": number, "schema": schema.jsonValue(), "folders": folders}
+        content = {"number": number, "partition_by": partition_by, "schema": schema.jsonValue(), "folders": folders}
         self._files.publish_text(f"{name}/_versions/{number:010d}.json", json.dumps(content))
         return self._scan(schema, written)
 
@@ -212,6 +227,11 @@ class Warehouse:
     def __getitem__(self, spec: TableSpec) -> Table:
         return Table(self.spark, self._files, spec)
 
+    def find(self, name: str) -> Table:
+        """A stored table by its name alone, for reading and upkeep."""
+        content = _latest_version_file(self._files, name) or {}
+        return self[TableSpec(name, partition_by=tuple(content.get("partition_by", ())))]
+
     def insert_new(self, rows_by_table: Mapping[TableSpec, DataFrame]) -> None:
         """:meth:`Table.insert_new` for several tables side by side."""
         run_concurrently(self.spark, (partial(self[spec].insert_new, rows) for spec, rows in rows_by_table.items()))

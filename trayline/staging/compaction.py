@@ -32,11 +32,9 @@ def read_compacted(landing: Landing, hour_folders: Sequence[str]) -> DataFrame:
     runs = [f"{landing.files.root}/{run}" for folder in hour_folders if (run := _last_run(landing, folder))]
     if not runs:
         return landing.spark.createDataFrame([], "body string, compacted_folder string, file string").limit(0)
-    return landing.spark.read.text(runs).select(
-        F.expr("value AS body"),
-        F.regexp_extract("_metadata.file_path", r"([^/]+/compacted/[0-9/]{13})/[^/]+/[^/]+$", 1).alias("compacted_folder"),
-        F.expr("_metadata.file_name AS file"),
-    )
+    folder = F.regexp_extract("_metadata.file_path", r"([^/]+/compacted/[0-9/]{13})/[^/]+/[^/]+$", 1)
+    lines = landing.spark.read.text(runs).select("value", folder, "_metadata.file_name")
+    return lines.toDF("body", "compacted_folder", "file")
 
 
 def _compact(landing: Landing, hour_folders: Sequence[str]) -> DataFrame:
@@ -49,8 +47,8 @@ def _compact(landing: Landing, hour_folders: Sequence[str]) -> DataFrame:
         )
         writer = lines.where("line <> ''").hint("rebalance", "hour").write.partitionBy("hour")
         writer.text(f"{landing.files.root}/{draft}")
-        counts = F.expr("count(*) AS total_source_files"), F.expr("count_if(body IS NULL) AS failed_file_count")
-        sources = materialize(files.groupBy(F.expr("bronze_folderpath AS hour_folder")).agg(*counts))
+        counts = F.count("*").alias("total_source_files"), F.expr("count_if(body IS NULL) AS failed_file_count")
+        sources = materialize(files.groupBy(F.col("bronze_folderpath").alias("hour_folder")).agg(*counts))
     for folder in hour_folders:
         last = _last_run(landing, folder)
         run = f"run-{int(last.rpartition('-')[2]) + 1 if last else 1:06d}"
@@ -74,9 +72,9 @@ def compact_hours(spark: SparkSession, landing_dir: str, hour_folders: Sequence[
 
     sources = union_all(_compact(landing, folders) for folders in in_passes(hour_folders))
     output = read_compacted(landing, hour_folders).groupBy("compacted_folder").agg(
-        F.expr("count(*) AS line_count"),
+        F.count("*").alias("line_count"),
         F.expr("sum(length(body)) AS char_count"),
-        F.expr("count(DISTINCT file) AS output_file_count"),
+        F.count_distinct("file").alias("output_file_count"),
     )
     measures = ("line_count", "char_count", "output_file_count")
     return (

@@ -55,7 +55,7 @@ def headers(docs: DataFrame, carry: Sequence[str]) -> DataFrame:
     columns = header_columns()
     return docs.withColumns(columns).selectExpr(
         *carry,
-        *("businessdate", "channel", "ordertype", "ordertypelabel", "guestcount"),
+        "businessdate", "channel", "ordertype", "ordertypelabel", "guestcount",
         "kiosksource.name AS kioskname",
         "kiosksource.kioskMode AS kioskmode",
         "orderidentity.name AS customername",
@@ -205,7 +205,11 @@ def interactions(docs: DataFrame, carry: Sequence[str]) -> DataFrame:
 def refunds(docs: DataFrame, carry: Sequence[str]) -> DataFrame:
     """One row per refund document."""
     return docs.selectExpr(
-        *carry, "originaltransactionid AS paymentid", "refundtransactionid", "refundtype", "refundedamount AS refundamount"
+        *carry,
+        "originaltransactionid AS paymentid",
+        "refundtransactionid",
+        "refundtype",
+        "refundedamount AS refundamount",
     )
 
 

@@ -75,7 +75,7 @@ def order_file_report(warehouse: Warehouse) -> DataFrame:
     counted = [table for table in SILVER if table not in ("headers", "modifier_sessions")]
     return (
         files.join(written, "file_path", "left")
-        .groupBy(*files.columns, F.expr("date AS silver_date"), F.expr("hour AS silver_hour"))
+        .groupBy(*files.columns, F.col("date").alias("silver_date"), F.col("hour").alias("silver_hour"))
         .agg(*(F.expr(f"count_if(entity = '{table}') AS {table}") for table in counted))
     )
 
@@ -107,6 +107,6 @@ def event_file_report(warehouse: Warehouse) -> DataFrame:
     good = warehouse[EVENT_INTAKE].read().selectExpr("*", "false AS is_bad")
     bad = warehouse[BAD_EVENT_FILES].read().selectExpr("*", "true AS is_bad")
     return union_all([good, bad]).selectExpr(
-        *("file_path", "bronze_folderpath", "is_bad", "id", "application", "locationid", "eventmodule"),
-        *("eventcategory", "eventtype", "token", "eventinstant", "eventdata", "syscosmosticks", "syscosmosts"),
+        "file_path", "bronze_folderpath", "is_bad", "id", "application", "locationid", "eventmodule",
+        "eventcategory", "eventtype", "token", "eventinstant", "eventdata", "syscosmosticks", "syscosmosts",
     )

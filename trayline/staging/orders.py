@@ -29,7 +29,8 @@ def stage_documents(warehouse: Warehouse, order_docs: DataFrame) -> None:
     claims = warehouse[CLAIMS]
     docs = first_per_key(identified(order_docs), ORDER_KEY, ["bronze_folderpath"])
     if claims.exists:
-        docs = with_matches(docs, claims.read(), ORDER_KEY).where("claimed_by IS NULL OR claimed_by = bronze_folderpath")
+        claimed = with_matches(docs, claims.read(), ORDER_KEY)
+        docs = claimed.where("claimed_by IS NULL OR claimed_by = bronze_folderpath")
     with cached(docs):
         claims.insert_new(docs.selectExpr(*ORDER_KEY, "bronze_folderpath AS claimed_by"))
         warehouse.insert_new({STAGED[entity.name]: entity.rows(docs, LINEAGE) for entity in ENTITIES})
@@ -63,5 +64,5 @@ def distribute_order_entities(
     if pending or registry.is_new:
         stage_documents(warehouse, pending.select(order_docs))
         registry.record(pending)
-    totals = (F.expr("count(*) AS row_count"), money_sum("amount").alias("amount"))
+    totals = (F.count("*").alias("row_count"), money_sum("amount").alias("amount"))
     return staged_rows(warehouse).groupBy("bronze_folderpath", "entity").agg(*totals)

@@ -1,15 +1,12 @@
 """Trimming the staging tables after a load."""
 
-from collections.abc import Mapping
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trayline.jobs import job
 from trayline.operators.reshape import union_all
-from trayline.session import run_concurrently
-from trayline.sources.warehouse import TableSpec, Warehouse
+from trayline.session import map_concurrently
+from trayline.sources.warehouse import Warehouse
 from trayline.staging.entities import IS_REAL
 from trayline.staging.events import KIOSK_EVENTS, route_device_events
 from trayline.staging.orders import STAGED, distribute_order_entities
@@ -17,7 +14,7 @@ from trayline.staging.orders import STAGED, distribute_order_entities
 TAIL_SECONDS = 600
 
 _ORDER_TABLES = {name: STAGED[name] for name in ("header", "item", "combo_component")}
-_TABLES: Mapping[str, TableSpec] = {**_ORDER_TABLES, "kiosk_event": KIOSK_EVENTS}
+_TABLES = {**_ORDER_TABLES, "kiosk_event": KIOSK_EVENTS}
 
 
 def _behind_mark(rows: DataFrame, tail_seconds: int) -> Column:
@@ -25,27 +22,28 @@ def _behind_mark(rows: DataFrame, tail_seconds: int) -> Column:
     return F.lit(False) if mark is None else F.col("syscosmosts") < mark - tail_seconds
 
 
+def _trim(warehouse: Warehouse, entity: str, expired: Column) -> DataFrame:
+    table = warehouse[_TABLES[entity]]
+    deleted = table.read().where(expired).select("locationid")
+    table.delete_where(expired)
+    kept = table.read().selectExpr("locationid", "syscosmosts AS kept_version")
+    return union_all([deleted, kept]).withColumn("entity", F.lit(entity))
+
+
 def trim_staging(warehouse: Warehouse, tail_seconds: int = TAIL_SECONDS) -> DataFrame:
     """Drop test orders, and rows more than ``tail_seconds`` behind the newest real order or event.
 
     The tail lets a session that straddles an hour still meet its order in the next load. Returns
     the rows kept and deleted per entity and location.
     """
-    before = {entity: warehouse[spec].read() for entity, spec in _TABLES.items()}
-    orders_expire = _behind_mark(before["header"].where(IS_REAL), tail_seconds) | ~F.expr(IS_REAL)
-    expired = dict.fromkeys(_ORDER_TABLES, orders_expire) | {"kiosk_event": _behind_mark(before["kiosk_event"], tail_seconds)}
-    run_concurrently(
-        warehouse.spark, (partial(warehouse[spec].delete_where, expired[entity]) for entity, spec in _TABLES.items())
-    )
-    counted = union_all(
-        rows.selectExpr(f"'{entity}' AS entity", "locationid", f"{kept} AS kept_version")
-        for entity, spec in _TABLES.items()
-        for rows, kept in ((before[entity], "CAST(NULL AS bigint)"), (warehouse[spec].read(), "syscosmosts"))
-    )
-    return counted.groupBy("entity", "locationid").agg(
-        F.expr("count(kept_version) AS rows_kept"),
-        F.expr("count_if(kept_version IS NULL) - count(kept_version) AS rows_deleted"),
-        F.expr("min(kept_version) AS oldest_kept"),
+    real_orders = warehouse[STAGED["header"]].read().where(IS_REAL)
+    expired = dict.fromkeys(_ORDER_TABLES, _behind_mark(real_orders, tail_seconds) | ~F.expr(IS_REAL))
+    expired["kiosk_event"] = _behind_mark(warehouse[KIOSK_EVENTS].read(), tail_seconds)
+    trimmed = map_concurrently(warehouse.spark, lambda entity: _trim(warehouse, entity, expired[entity]), _TABLES)
+    return union_all(trimmed).groupBy("entity", "locationid").agg(
+        F.count("kept_version").alias("rows_kept"),
+        F.count_if(F.isnull("kept_version")).alias("rows_deleted"),
+        F.min("kept_version").alias("oldest_kept"),
     )
 
 
@@ -54,5 +52,5 @@ def expire_staging(spark: SparkSession, source_dir: str, warehouse_dir: str | No
     """Stage whatever is pending, then trim the staging tables to their ten-minute tail."""
     warehouse = Warehouse(spark, warehouse_dir)
     stagers = (distribute_order_entities, route_device_events)
-    run_concurrently(spark, (partial(stage, spark, source_dir, warehouse.folder) for stage in stagers))
+    map_concurrently(spark, lambda stage: stage(spark, source_dir, warehouse.folder), stagers)
     return trim_staging(warehouse)

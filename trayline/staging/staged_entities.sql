@@ -15,7 +15,8 @@ WITH first_deliveries AS (
     UNION ALL SELECT origin, 'prompt', NULL FROM placed, unnest(upsellinformation.upsellPrompt) t(p) WHERE p IS NOT NULL
     UNION ALL SELECT origin, 'modifier_session', NULL FROM placed
     UNION ALL SELECT origin, 'impression', NULL
-        FROM placed, unnest(upsellinformation.modifierImpressions) t(i), unnest(i.recommendations) u(r) WHERE r IS NOT NULL
+        FROM placed, unnest(upsellinformation.modifierImpressions) t(i), unnest(i.recommendations) u(r)
+        WHERE r IS NOT NULL
     UNION ALL SELECT origin, 'interaction', NULL
         FROM placed, unnest(upsellinformation.modifierInteractions) t(a) WHERE a IS NOT NULL
     UNION ALL SELECT origin, 'refund', refundedamount

@@ -25,7 +25,9 @@ class Star:
     (``yyyy/MM/dd/HH``), all facts are derived from what had arrived by that hour.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, before: str | None = None):
+    def __init__(
+        self, spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, before: str | None = None
+    ):
         self.spark = spark
         self.feeds = Feeds(spark, source_dir, before)
         self._warehouse_dir = warehouse_dir

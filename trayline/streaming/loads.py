@@ -2,19 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trayline.facts import timings
 from trayline.facts.devices import HOURLY_PEAKS, load_peaks, stored_peaks
 from trayline.facts.events import EVENT_KEY, EVENT_SORT_KEY, event_table, with_event_dates, with_event_identity
 from trayline.facts.funnel import FUNNEL_KEY, FUNNEL_MILESTONES, FUNNELS, load_funnels
 from trayline.facts.milestones import combining
 from trayline.facts.orders import order_deliveries
-from trayline.facts.timings import (
-    PAGE_MILESTONES,
-    SESSION_KEY,
-    load_session_pages,
-    session_pages,
-    with_durations,
-    with_page_timings,
-)
+from trayline.facts.timings import PAGE_MILESTONES, SESSION_KEY
 from trayline.functions.times import epoch_date
 from trayline.jobs import job
 from trayline.operators.ranking import first_per_key
@@ -29,8 +23,11 @@ from trayline.streaming.runner import follow, read_inbox
 DISTINCT_EVENTS = event_table("distinct_events")
 ORDER_TIMINGS = TableSpec("order_timings", ORDER_KEY, partition_by=("received_date",))
 
-# A micro-batch hides the later steps from the scan, so unused wide columns are dropped up front.
-_WIDE_EVENT_COLUMNS = ("eventdata", "summary", "devicename", "companyid", "id", "syscosmosticks")
+
+def _milestone_events(spark: SparkSession, events_dir: str) -> DataFrame:
+    """A micro-batch hides the later steps from the scan, so the unused columns are dropped here."""
+    events = kiosk_events(read_inbox(spark, "device_events", events_dir), "token <> ''")
+    return events.drop("eventdata", "summary", "devicename", "companyid", "id", "syscosmosticks")
 
 
 def append_distinct_events(warehouse: Warehouse, events: DataFrame) -> None:
@@ -42,17 +39,20 @@ def append_distinct_events(warehouse: Warehouse, events: DataFrame) -> None:
 def merge_order_timings(warehouse: Warehouse, arrivals: DataFrame) -> None:
     """Apply a batch of ``event`` and ``document`` records: events move stored orders, then new orders are added."""
     table = warehouse[ORDER_TIMINGS]
-    with cached(session_pages(arrivals.select("event.*"))) as arrived:
-        sessions = load_session_pages(warehouse, arrived)
+    with cached(timings.session_pages(arrivals.select("event.*"))) as arrived:
+        sessions = timings.load_session_pages(warehouse, arrived)
         if table.exists:
             milestones = arrived.select(*SESSION_KEY, *PAGE_MILESTONES)
-            table.update(milestones, SESSION_KEY, combining(PAGE_MILESTONES), derive=with_durations)
-    orders = first_per_key(arrivals.where("document IS NOT NULL").select("document.*"), ORDER_KEY, ["bronze_folderpath"])
-    table.insert_new(with_page_timings(orders, sessions).withColumn("received_date", epoch_date("syscosmosts")))
+            table.update(milestones, SESSION_KEY, combining(PAGE_MILESTONES), derive=timings.with_durations)
+    documents = arrivals.where("document IS NOT NULL").select("document.*")
+    orders = timings.with_page_timings(first_per_key(documents, ORDER_KEY, ["bronze_folderpath"]), sessions)
+    table.insert_new(orders.withColumn("received_date", epoch_date("syscosmosts")))
 
 
 @job
-def follow_order_entities(spark: SparkSession, orders_dir: str, warehouse_dir: str, interval: str | None = None) -> DataFrame:
+def follow_order_entities(
+    spark: SparkSession, orders_dir: str, warehouse_dir: str, interval: str | None = None
+) -> DataFrame:
     """Fan each arriving order document out into the ten staging tables, once."""
     warehouse = Warehouse(spark, warehouse_dir)
     follow(read_inbox(spark, "order_docs", orders_dir), warehouse, CLAIMS, stage_documents, interval)
@@ -60,15 +60,20 @@ def follow_order_entities(spark: SparkSession, orders_dir: str, warehouse_dir: s
 
 
 @job
-def follow_distinct_events(spark: SparkSession, events_dir: str, warehouse_dir: str, interval: str | None = None) -> DataFrame:
+def follow_distinct_events(
+    spark: SparkSession, events_dir: str, warehouse_dir: str, interval: str | None = None
+) -> DataFrame:
     """Keep each arriving kiosk event once, however late and under whatever id it is sent again."""
     warehouse = Warehouse(spark, warehouse_dir)
-    follow(kiosk_events(read_inbox(spark, "device_events", events_dir)), warehouse, DISTINCT_EVENTS, append_distinct_events, interval)
+    events = kiosk_events(read_inbox(spark, "device_events", events_dir))
+    follow(events, warehouse, DISTINCT_EVENTS, append_distinct_events, interval)
     return warehouse[DISTINCT_EVENTS].read().selectExpr(*EVENT_KEY, "bronze_folderpath AS first_folder", "id")
 
 
 @job
-def follow_hourly_peaks(spark: SparkSession, readings_dir: str, warehouse_dir: str, interval: str | None = None) -> DataFrame:
+def follow_hourly_peaks(
+    spark: SparkSession, readings_dir: str, warehouse_dir: str, interval: str | None = None
+) -> DataFrame:
     """Keep every device's hourly CPU and memory peaks current as readings arrive, in any order."""
     warehouse = Warehouse(spark, warehouse_dir)
     follow(read_inbox(spark, "device_readings", readings_dir), warehouse, HOURLY_PEAKS, load_peaks, interval)
@@ -76,11 +81,14 @@ def follow_hourly_peaks(spark: SparkSession, readings_dir: str, warehouse_dir: s
 
 
 @job
-def follow_session_funnel(spark: SparkSession, events_dir: str, warehouse_dir: str, interval: str | None = None) -> DataFrame:
+def follow_session_funnel(
+    spark: SparkSession, events_dir: str, warehouse_dir: str, interval: str | None = None
+) -> DataFrame:
     """Build up each session's funnel as its events arrive, in any order."""
     warehouse = Warehouse(spark, warehouse_dir)
-    follow(read_inbox(spark, "device_events", events_dir).drop(*_WIDE_EVENT_COLUMNS), warehouse, FUNNELS, load_funnels, interval)
-    return warehouse[FUNNELS].read().selectExpr(*FUNNEL_KEY, *FUNNEL_MILESTONES, "starttocheckout", "checkouttoend", "totalordertime")
+    follow(_milestone_events(spark, events_dir), warehouse, FUNNELS, load_funnels, interval)
+    durations = ("starttocheckout", "checkouttoend", "totalordertime")
+    return warehouse[FUNNELS].read().select(*FUNNEL_KEY, *FUNNEL_MILESTONES, *durations)
 
 
 @job
@@ -95,7 +103,8 @@ def follow_order_timings(
     orders = order_deliveries(read_inbox(spark, "order_docs", orders_dir)).selectExpr(
         *ORDER_KEY, "ordersessionid", "totals.total AS ordertotal", "syscosmosts", "bronze_folderpath"
     )
-    events = read_inbox(spark, "device_events", events_dir).drop(*_WIDE_EVENT_COLUMNS)
+    events = _milestone_events(spark, events_dir)
     arrivals = union_all([orders.selectExpr("struct(*) AS document"), events.selectExpr("struct(*) AS event")])
     follow(arrivals, warehouse, ORDER_TIMINGS, merge_order_timings, interval)
-    return warehouse[ORDER_TIMINGS].read().selectExpr(*ORDER_KEY, "ordersessionid", "ordertotal", *PAGE_MILESTONES, "totalordertime")
+    stored = warehouse[ORDER_TIMINGS].read()
+    return stored.select(*ORDER_KEY, "ordersessionid", "ordertotal", *PAGE_MILESTONES, "totalordertime")

@@ -33,13 +33,13 @@ def follow(
     With an ``interval`` such as '1 minute' this runs until stopped. Without one it takes what has
     arrived and returns, leaving an empty table if nothing ever has.
     """
+
+    def on_batch(batch: DataFrame, _number: int) -> None:
+        merge_batch(Warehouse(batch.sparkSession, warehouse.folder), batch)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
-        stream.writeStream.foreachBatch(lambda batch, _: merge_batch(Warehouse(batch.sparkSession, warehouse.folder), batch))
-        .option("checkpointLocation", f"{warehouse.folder}/_progress/{target.name}")
-        .trigger(**trigger)
-        .start()
-    )
+    progress = f"{warehouse.folder}/_progress/{target.name}"
+    query = stream.writeStream.foreachBatch(on_batch).trigger(**trigger).start(checkpointLocation=progress)
     try:
         query.awaitTermination()
     finally:
