@@ -11,6 +11,7 @@ from trayline.operators.merge import unseen
 from trayline.operators.numbering import assign_keys, greatest_key, number_rows
 from trayline.operators.ranking import latest_by_key
 from trayline.operators.reshape import union_all
+from trayline.operators.skew import as_lookup
 from trayline.session import cached, materialize
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import Table, TableSpec, Warehouse
@@ -40,7 +41,8 @@ class FeedDimension:
 
     def current(self, feed: DataFrame) -> DataFrame:
         """The current feed row of each key, with all the feed's columns."""
-        return latest_by_key(self._keyed(feed), self.table.keys, ("sysinserttime", *self.version))
+        keys = self.table.keys
+        return as_lookup(latest_by_key(self._keyed(feed), keys, ("sysinserttime", *self.version)), keys)
 
     def merged(self, warehouse: Warehouse, feed: DataFrame) -> DataFrame:
         """The stored members with the loads in ``feed`` applied, and the ``changes`` these made."""

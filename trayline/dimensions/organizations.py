@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trayline.dimensions.settings import kiosk_configuration
 from trayline.jobs import job
 from trayline.operators.ranking import latest_by_key
+from trayline.operators.skew import as_lookup, distinct_keys
 from trayline.session import run_concurrently
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import TableSpec, Warehouse
@@ -32,7 +33,7 @@ FEATURES = (
 
 def current_units(org_feed: DataFrame) -> DataFrame:
     """The current row of every organisation and location."""
-    return latest_by_key(org_feed, ["id"], ["sysinserttime", "modifiedon"])
+    return as_lookup(latest_by_key(org_feed, ["id"], ["sysinserttime", "modifiedon"]), ["id"])
 
 
 def _iana_zones(spark: SparkSession) -> Column:
@@ -64,11 +65,8 @@ def locations(org_feed: DataFrame) -> DataFrame:
 def tenant_links(org_feed: DataFrame) -> DataFrame:
     """One row per location and parent of any type (owner, reseller or itself), under its least type."""
     links = current_units(org_feed).selectExpr("id AS locationid", "inline(parents)")
-    return (
-        links.where("organizationid IS NOT NULL")
-        .groupBy("organizationid", "locationid")
-        .agg(F.min("organizationtype").alias("organizationtype"))
-    )
+    pairs = links.where("organizationid IS NOT NULL").groupBy(*ORG_LOCATIONS.keys)
+    return as_lookup(pairs.agg(F.min("organizationtype").alias("organizationtype")), ORG_LOCATIONS.keys)
 
 
 def with_zone(rows: DataFrame, sites: DataFrame) -> DataFrame:
@@ -123,11 +121,8 @@ def bridge_rows(org_feed: DataFrame, config_feed: DataFrame) -> DataFrame:
     """The organisation-location bridge. An organisation rounds up for charity if any of its locations does."""
     links = tenant_links(org_feed)
     names = current_units(org_feed).selectExpr("id AS organizationid", "unitname AS organizationname")
-    charitable = (
-        links.join(kiosk_configuration(config_feed).where("roundupforcharity"), "locationid")
-        .select("organizationid", "roundupforcharity")
-        .distinct()
-    )
+    rounding_up = links.join(kiosk_configuration(config_feed).where("roundupforcharity"), "locationid")
+    charitable = distinct_keys(rounding_up, ["organizationid", "roundupforcharity"])
     places = location_rows(org_feed)
     return (
         links.join(places, "locationid")

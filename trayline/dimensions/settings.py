@@ -9,6 +9,7 @@ from trayline.functions.text import comma_list
 from trayline.functions.times import iso_time
 from trayline.jobs import job
 from trayline.operators.ranking import latest_by_key
+from trayline.operators.skew import as_lookup
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import TableSpec, Warehouse
 
@@ -86,13 +87,14 @@ def survey_definitions(config_feed: DataFrame) -> DataFrame:
             }
         )
     )
-    return latest_by_key(versions, SURVEYS.keys, ["modified_on", "syscosmosts"]).drop("body", "syscosmosts")
+    newest = latest_by_key(versions, SURVEYS.keys, ["modified_on", "syscosmosts"])
+    return as_lookup(newest.drop("body", "syscosmosts"), SURVEYS.keys)
 
 
 def upsell_groups(config_feed: DataFrame) -> DataFrame:
     """The current name of each upsell group."""
     newest = latest_by_key(config_feed.where("feed = 'upsell_group'"), ["docid"], ["syscosmosts", "ownerid"])
-    named = newest.withColumn("body", parse_payload("body", "struct<name string>"))
+    named = as_lookup(newest, ["docid"]).withColumn("body", parse_payload("body", "struct<name string>"))
     return named.selectExpr("docid AS upsellgroupid", "body.name AS upsellgroupname")
 
 

@@ -13,6 +13,7 @@ from trayline.functions.payloads import parse_payload
 from trayline.functions.times import iso_time
 from trayline.jobs import job
 from trayline.operators.ranking import latest_by_key
+from trayline.operators.skew import distinct_keys
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import Warehouse
 from trayline.staging.entities import ORDER_KEY
@@ -25,7 +26,7 @@ _ENDS_ORDER = """token <> '' AND eventcategory IN ('Order', 'insight')
 
 def abandoned_sessions(events: DataFrame, kiosks: DataFrame) -> DataFrame:
     """An order header for the newest cancellation or abandonment in each session on a non-test kiosk."""
-    real_devices = kiosks.where("NOT istestkiosk").selectExpr("kioskid AS device").distinct()
+    real_devices = distinct_keys(kiosks.where("NOT istestkiosk"), ["kioskid"]).toDF("device")
     endings = kiosk_events(events, _ENDS_ORDER).join(real_devices, "device", "left_semi")
     return (
         latest_by_key(endings, ["locationid", "token"], EVENT_VERSION)

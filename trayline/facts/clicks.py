@@ -13,6 +13,7 @@ from trayline.functions.payloads import leaf, with_payload
 from trayline.functions.text import non_blank, non_empty
 from trayline.jobs import job
 from trayline.operators.ranking import first_per_key
+from trayline.operators.skew import as_lookup
 from trayline.session import cached, materialize, run_concurrently
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import TableSpec, Warehouse
@@ -74,10 +75,9 @@ def resolve_clicks(won: DataFrame, orders: DataFrame, views: DataFrame, elements
     session = ["locationid", "eventtoken"]
     session_types = first_per_key(ordered, session, ["transactionheaderid"]).select(*session, "ordertypeid")
     return (
-        won.join(session_types, session, "left")
+        won.join(as_lookup(session_types, session), session, "left")
         .join(views, list(VIEWS.keys), "left")
         .join(elements, list(ELEMENTS.keys), "left")
-        .withColumn("element_key", F.expr("if(has_element, element_key, NULL)"))
         .select(*EVENT_KEY, "deviceid", "dateid", *_ACTION, "ordertypeid", "view_key", "element_key", *_BOOKKEEPING)
     )
 

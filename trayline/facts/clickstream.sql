@@ -15,5 +15,5 @@ SELECT locationid, eventtoken, eventcategory, eventtype, eventinstant, deviceid,
 FROM winners
 LEFT JOIN session_types USING (locationid, eventtoken)
 LEFT JOIN (SELECT * FROM dim_ui_members WHERE kind = 'view') v ON v.member_name = viewname
-LEFT JOIN dim_ui_members e ON e.member_name = elementname AND e.sourceelementid = element_id
+LEFT JOIN dim_ui_members e ON e.member_name = elementname AND e.sourceelementid = coalesce(element_id, 'None')
 WHERE eventdata <> ''

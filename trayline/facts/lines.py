@@ -12,6 +12,7 @@ from trayline.jobs import job
 from trayline.operators.merge import Policy, keep, overwrite
 from trayline.operators.ranking import first_per_key
 from trayline.operators.reshape import unnest
+from trayline.operators.skew import as_lookup
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import TableSpec, Warehouse
 from trayline.staging.entities import ORDER_KEY, item_modifiers
@@ -127,9 +128,10 @@ def session_behaviour(events: DataFrame) -> DataFrame:
 def with_behaviour(lines: DataFrame, sessions: DataFrame) -> DataFrame:
     """Add the :func:`session_behaviour` of each line's order. A line without an item session has none."""
     gap = F.abs(seconds_between("itemselectedtime", "addtocarttime"))
+    tracked = as_lookup(sessions, SESSION_KEY).selectExpr("*", "true AS is_tracked")
     return (
         lines.selectExpr("*", "itemsessionid IS NOT NULL AS is_tracked")
-        .join(sessions.selectExpr("*", "true AS is_tracked"), [*SESSION_KEY, "is_tracked"], "left")
+        .join(tracked, [*SESSION_KEY, "is_tracked"], "left")
         .drop("is_tracked")
         .fillna({"customize": False, "upgrade": False})
         .withColumns({"asis": F.expr("NOT customize"), "totaltime": F.coalesce(gap, F.lit(0))})

@@ -15,6 +15,7 @@ from trayline.functions.times import dateid, iso_date, local_time
 from trayline.jobs import job
 from trayline.operators.merge import Policy, fill, keep
 from trayline.operators.ranking import latest_by_key
+from trayline.operators.skew import as_lookup
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import TableSpec, Warehouse
 from trayline.staging.entities import IS_PLACED, IS_REAL, ORDER_AMOUNTS, ORDER_KEY, header_columns, identified
@@ -107,7 +108,7 @@ def order_types(orders: DataFrame) -> DataFrame:
     """The order types seen on each kiosk, under the label of the newest order."""
     typed = orders.where("kioskid <> '' AND ordertypeid IS NOT NULL")
     newest = latest_by_key(typed, ORDER_TYPES.keys, ["syscosmosts", "transactionheaderid"])
-    return newest.select(*ORDER_TYPES.keys, "ordertypelabel")
+    return as_lookup(newest.select(*ORDER_TYPES.keys, "ordertypelabel"), ORDER_TYPES.keys)
 
 
 def experiment_assignments(events: DataFrame) -> DataFrame:
@@ -115,7 +116,7 @@ def experiment_assignments(events: DataFrame) -> DataFrame:
     assigned = kiosk_events(events, "eventcategory = 'ABTest' AND eventtype = 'Assigned' AND token <> ''")
     parsed = with_payload(assigned, "eventdata", "struct<abTestId string, experimentId string, variantId string>")
     valid = parsed.withColumn("abtestid", leaf("payload.abTestId", "bigint")).where("abtestid IS NOT NULL")
-    return latest_by_key(valid, ["token"], EVENT_VERSION).selectExpr(
+    return as_lookup(latest_by_key(valid, ["token"], EVENT_VERSION), ["token"]).selectExpr(
         "token AS ordersessionid", "abtestid", "payload.experimentId AS experimentid", "payload.variantId AS variantid"
     )
 

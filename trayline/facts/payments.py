@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trayline.facts.orders import CHILD_CONTEXT, ORDERS, PAID_STATUS, feed_orders, load_headers
 from trayline.jobs import job
 from trayline.operators.ranking import first_per_key, latest_by_key
+from trayline.operators.skew import as_lookup, distinct_keys
 from trayline.session import cached
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import TableSpec, Warehouse
@@ -31,13 +32,14 @@ def refund_deliveries(order_docs: DataFrame) -> DataFrame:
 def paid_refunds(deliveries: DataFrame, headers: DataFrame) -> DataFrame:
     """The newest version of each refund whose order id belongs to a paid order."""
     newest = latest_by_key(deliveries, ORDER_KEY, ["syscosmosts", "bronze_folderpath"])
-    paid = headers.where("numberofpayments > 0").select(*_REFUNDED_ORDER).distinct()
+    paid = distinct_keys(headers.where("numberofpayments > 0"), _REFUNDED_ORDER)
     return newest.join(paid, _REFUNDED_ORDER, "left_semi")
 
 
 def refund_statuses(kept_refunds: DataFrame) -> DataFrame:
     """The ``order_paymentstatus`` that its latest refund gives each refunded order id."""
-    return latest_by_key(kept_refunds, _REFUNDED_ORDER, ["refunded_at", "transactionheaderid"]).selectExpr(
+    latest = latest_by_key(kept_refunds, _REFUNDED_ORDER, ["refunded_at", "transactionheaderid"])
+    return as_lookup(latest, _REFUNDED_ORDER).selectExpr(
         *_REFUNDED_ORDER,
         "if(lower(refundtype) = 'fullrefund', 'Fully refunded', 'Partially refunded') AS order_paymentstatus",
     )

@@ -14,6 +14,7 @@ from trayline.jobs import job
 from trayline.operators.merge import Policy, update
 from trayline.operators.ranking import first_per_key, latest_by_key
 from trayline.operators.reshape import union_all
+from trayline.operators.skew import as_lookup
 from trayline.session import cached
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import TableSpec, Warehouse
@@ -124,8 +125,9 @@ def visit_survey_rows(
         .join(orders.select(*ORDER_KEY), list(ORDER_KEY), "left_semi")
     )
     skipped = "eventmodule = 'kiosk' AND eventcategory = 'Survey' AND eventtype = 'SurveySkipped' AND token <> ''"
+    session = ["locationid", "token"]
     skips = (
-        latest_by_key(kiosk_events(events, skipped), ["locationid", "token"], EVENT_VERSION)
+        as_lookup(latest_by_key(kiosk_events(events, skipped), session, EVENT_VERSION), session)
         .selectExpr(
             f"{FROM_EVENTS} AS sourceid",
             "locationid",

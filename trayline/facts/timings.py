@@ -7,6 +7,7 @@ from trayline.facts.orders import kept_documents
 from trayline.functions.times import seconds_between
 from trayline.jobs import job
 from trayline.operators.merge import Policy, fill
+from trayline.operators.skew import as_lookup
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import Table, TableSpec, Warehouse
 from trayline.staging.entities import ORDER_KEY
@@ -51,7 +52,8 @@ def with_durations(rows: DataFrame) -> DataFrame:
 
 def with_page_timings(orders: DataFrame, sessions: DataFrame) -> DataFrame:
     """Add the milestones and durations of each order's session."""
-    return with_durations(orders.join(sessions.select(*SESSION_KEY, *PAGE_MILESTONES), list(SESSION_KEY), "left"))
+    milestones = as_lookup(sessions.select(*SESSION_KEY, *PAGE_MILESTONES), SESSION_KEY)
+    return with_durations(orders.join(milestones, list(SESSION_KEY), "left"))
 
 
 def fill_stored_timings(orders: Table, sessions: DataFrame) -> None:

@@ -7,6 +7,7 @@ from trayline.dimensions.organizations import owned
 from trayline.functions.numbers import money_per, money_sum, zero_filled
 from trayline.functions.text import record_list
 from trayline.jobs import job
+from trayline.operators.skew import distinct_keys
 from trayline.sources.warehouse import TableSpec
 from trayline.staging.entities import ORDER_KEY
 from trayline.star import Star
@@ -55,7 +56,7 @@ def profile_rows(star: Star) -> DataFrame:
     )
     return (
         star.customers.select(*_ACCOUNT, "ordercount")
-        .join(star.sites.select("organizationid").distinct(), "organizationid")
+        .join(distinct_keys(star.sites, ["organizationid"]), "organizationid")
         .join(spend, _ACCOUNT, "left")
         .withColumns(zero_filled("lifetime_orders", "amountspent"))
         .withColumn("avg_amount_spent", money_per(F.col("amountspent"), F.expr("greatest(ordercount, 1)")))

@@ -8,6 +8,7 @@ from trayline.dimensions.organizations import owned
 from trayline.functions.numbers import zero_filled
 from trayline.functions.times import week_start
 from trayline.jobs import job
+from trayline.operators.skew import as_lookup
 from trayline.reports.ratings import survey_ratings
 from trayline.session import materialize
 from trayline.sources.warehouse import TableSpec
@@ -25,11 +26,11 @@ def menu_rows(star: Star) -> DataFrame:
         "catalogid", "menuitemname", "entitytype", "item_class_type", "itemunitprice", "calories",
         "is_vegetarian", "is_item_active", "is_item_deleted",
     )
-    ratings = survey_ratings(star.item_surveys)
+    rated = star.menu_items.select("menuitemid", *item).join(survey_ratings(star.item_surveys), "menuitemid", "left")
     return (
         star.listings.select(*LISTING_KEY, "categoryname")
         .join(star.sites.where("organizationid IS NOT NULL"), "locationid")
-        .join(star.menu_items.select("menuitemid", *item).join(ratings, "menuitemid", "left"), "menuitemid")
+        .join(as_lookup(rated, ["menuitemid"]), "menuitemid")
         .select(*LISTING_KEY, "organizationid", "locationname", "categoryname", *item, "average_rating", "rating_count")
     )
 
@@ -49,7 +50,8 @@ def item_shares(star: Star, lines: DataFrame) -> DataFrame:
     organization_week = ["organizationid", "week_start"]
 
     def summed(name: str, *group: str) -> DataFrame:
-        return counts.groupBy(*organization_week, *group).agg(F.sum("loc_count").alias(name))
+        keys = [*organization_week, *group]
+        return as_lookup(counts.groupBy(*keys).agg(F.sum("loc_count").alias(name)), keys)
 
     totals = summed("loc_total", "locationid").join(summed("org_total"), organization_week)
     listed = star.listings.select("locationid", "menuitemid").distinct()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trayline.jobs import job
 from trayline.operators.graph import connected_components
+from trayline.operators.skew import as_lookup
 from trayline.session import materialize
 from trayline.star import Star
 
@@ -28,7 +29,7 @@ def shared_contacts(accounts: DataFrame) -> DataFrame:
     )
     contact = ["organizationid", "kind", "contact"]
     holders = contacts.groupBy(*contact).agg(F.min("node").alias("other"), F.count("*").alias("holders"))
-    return contacts.join(holders.where("holders > 1"), contact).select("node", "other")
+    return contacts.join(as_lookup(holders.where("holders > 1"), contact), contact).select("node", "other")
 
 
 def identity_clusters(accounts: DataFrame) -> DataFrame:
@@ -41,7 +42,8 @@ def identity_clusters(accounts: DataFrame) -> DataFrame:
     totals = labelled.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_size"), F.sum("ordercount").alias("cluster_ordercount")
     )
-    return labelled.join(totals, "cluster_id").select("frequentcustomerid", "organizationid", *totals.columns)
+    sized = labelled.join(as_lookup(totals, ["cluster_id"]), "cluster_id")
+    return sized.select("frequentcustomerid", "organizationid", *totals.columns)
 
 
 @job

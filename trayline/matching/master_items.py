@@ -9,6 +9,7 @@ from trayline.dimensions.menu import LISTING_KEY
 from trayline.dimensions.organizations import with_owner
 from trayline.functions.names import uuid5
 from trayline.jobs import job
+from trayline.operators.skew import as_lookup
 from trayline.sources.warehouse import TableSpec
 from trayline.star import Star
 
@@ -19,7 +20,7 @@ def duplicate_listings(listings: DataFrame, lines: DataFrame, sites: DataFrame)
     """The listings that share a name at their location. Their master id is derived from it, so it never changes."""
     name, item = ["locationid", "name_key"], ["locationid", "menuitemid"]
     named = listings.selectExpr(*LISTING_KEY, "lower(trim(menuitemname)) AS name_key")
-    shared = named.groupBy(*name).count().where("count > 1")
+    shared = as_lookup(named.groupBy(*name).count().where("count > 1"), name)
     master_id = F.concat(F.lit("mstritm-"), uuid5(uuid.NAMESPACE_DNS, F.concat_ws(":", *name)))
     sold = lines.groupBy(*item).agg(F.count("*").alias("instance_count"))
     duplicates = named.join(shared.withColumn("masteritemid", master_id), name).join(sold, item, "left")

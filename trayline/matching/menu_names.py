@@ -13,6 +13,7 @@ from trayline.functions.numbers import rounded_ratio
 from trayline.jobs import job
 from trayline.operators.ranking import top_per_key
 from trayline.operators.similarity import jaccard_join
+from trayline.operators.skew import as_lookup, distinct_keys
 from trayline.session import materialize_all
 from trayline.sources.warehouse import TableSpec
 from trayline.star import Star
@@ -56,7 +57,8 @@ def similar_items(rules: DataFrame, menu_items: DataFrame, min_similarity: float
     ).toDF("catalogid", "modifier_key", "item_key", "similarity")
     name = ["catalogid", "modifier_key"]
     candidates = pairs.join(items, ["catalogid", "item_key"])
-    return modifiers.join(top_per_key(candidates, name, [F.desc("similarity"), "menuitemid"], top, "match_rank"), name)
+    ranked = top_per_key(candidates, name, [F.desc("similarity"), "menuitemid"], top, "match_rank")
+    return modifiers.join(as_lookup(ranked, name), name)
 
 
 def _only_modifier_has(words: Sequence[str]) -> Column:
@@ -97,7 +99,7 @@ def food_modifiers(rules: DataFrame, menu_items: DataFrame) -> DataFrame:
     """The rules of offered modifiers that some item opens, without instructions such as 'No onions'."""
     in_instruction_group = F.lower("modifiergroupname").rlike("|".join(INSTRUCTION_GROUPS))
     is_instruction = in_instruction_group | F.lower("modifiername").startswith("no ")
-    opened = item_groups(menu_items).select("catalogid", "modifiergroupid").distinct()
+    opened = distinct_keys(item_groups(menu_items), ["catalogid", "modifiergroupid"])
     return rules.where(IS_OFFERED).where(~is_instruction).join(opened, ["catalogid", "modifiergroupid"])
 
 
@@ -128,7 +130,7 @@ def match_modifiers_to_items(
     star = Star(spark, source_dir, warehouse_dir)
     catalogs, menu_items = tenant_catalogs(star, tenant), star.menu_items
     if tenant:
-        menu_items = menu_items.join(catalogs.select("catalogid").distinct(), "catalogid")
+        menu_items = menu_items.join(distinct_keys(catalogs, ["catalogid"]), "catalogid")
     candidates = similar_items(food_modifiers(star.modifier_rules, menu_items), menu_items, min_similarity, CANDIDATES)
     matches = best_matches(candidates, min_score)
     table = star.warehouse[MODIFIER_MATCHES]

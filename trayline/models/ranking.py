@@ -7,6 +7,7 @@ from trayline.dimensions.menu import IS_SELLABLE
 from trayline.jobs import job
 from trayline.models.logistic import SCORE_FROM
 from trayline.operators.ranking import top_per_key
+from trayline.operators.skew import as_lookup
 from trayline.session import materialize
 from trayline.star import Star
 
@@ -28,13 +29,15 @@ def rank_menus(purchases: DataFrame, candidates: DataFrame, top: int) -> DataFra
     bought = materialize(purchases.groupBy(*_VISITOR, "menuitemid").agg(F.count("*").alias("purchases")))
     sold = bought.groupBy(*_ON_MENU).agg(F.sum("purchases").alias("sold"))
     smoothed = candidates.join(sold, _ON_MENU, "left").selectExpr(*_ON_MENU, "coalesce(sold, 0) + 1 AS sold")
-    totals = smoothed.groupBy("locationid").agg(F.sum("sold").alias("total"))
+    totals = as_lookup(smoothed.groupBy("locationid").agg(F.sum("sold").alias("total")), ["locationid"])
     menus = smoothed.join(totals, "locationid").selectExpr(*_ON_MENU, f"{CROWD_WEIGHT} * sold / total AS crowd_score")
     by_members = bought.where("frequentcustomerid IS NOT NULL")
     visitors = by_members.select(*_VISITOR).distinct()
 
     best_sellers = top_per_key(menus, ["locationid"], [F.desc("crowd_score"), "menuitemid"], top, "crowd_rank")
-    popular = visitors.join(best_sellers, "locationid").selectExpr(*_VISITOR, "menuitemid", "crowd_score AS score")
+    popular = visitors.join(as_lookup(best_sellers, ["locationid"]), "locationid").selectExpr(
+        *_VISITOR, "menuitemid", "crowd_score AS score"
+    )
     own = by_members.join(menus, _ON_MENU).selectExpr(*_VISITOR, "menuitemid", "purchases + crowd_score AS score")
     scores = popular.union(own).groupBy(*_VISITOR, "menuitemid").agg(F.max("score").alias("score"))
     ranked = top_per_key(scores, _VISITOR, [F.desc("score"), "menuitemid"], top, "item_rank")

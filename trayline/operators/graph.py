@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trayline.operators.reshape import union_all
+from trayline.operators.skew import as_lookup
 from trayline.session import materialize
 
 # A search gathers its levels into one table this often, so that deep graphs do not grow the plan.
@@ -30,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("other").alias("lowest"))
+    return as_lookup(edges.groupBy("node").agg(F.min("other").alias("lowest")), ["node"])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trayline.operators.skew import as_lookup
 from trayline.session import materialize
 
 # Filters are loosened by this much, so that floating-point error can never lose a pair.
@@ -65,4 +66,4 @@ def _rarest_first(texts: DataFrame, tokenize: Callable[[str], Column]) -> DataFr
     postings = texts.groupBy("text").count().withColumn("token", F.explode(tokenize("text")))
     frequencies = postings.groupBy("token").agg(F.sum("count").alias("frequency"))
     ordered = F.expr("sort_array(collect_list(struct(frequency, token))).token AS tokens")
-    return postings.join(frequencies, "token", "left").groupBy("text").agg(ordered)
+    return postings.join(as_lookup(frequencies, ["token"]), "token", "left").groupBy("text").agg(ordered)

@@ -10,6 +10,7 @@ from trayline.functions.numbers import zero_filled
 from trayline.jobs import job
 from trayline.operators.merge import with_matches
 from trayline.operators.numbering import number_rows
+from trayline.operators.skew import as_lookup
 from trayline.quality.validation import require_parents
 from trayline.sources.warehouse import TableSpec, Warehouse
 
@@ -56,7 +57,7 @@ def rekey_elements(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, warehouse_dir)
 
     def click_counts(key: str, name: str) -> DataFrame:
-        return warehouse[CLICKS].read().groupBy(F.expr(f"element_key AS {key}")).agg(F.expr(f"count(*) AS {name}"))
+        return as_lookup(warehouse[CLICKS].read().groupBy("element_key").count().toDF(key, name), [key])
 
     before = click_counts("old_id", "clicks_before")
     mapping = rekey(warehouse, ELEMENTS, CLICKS, "element_key")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trayline.operators.skew import distinct_keys
+
 _EXAMPLES = 5
 
 
@@ -19,7 +21,7 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def orphans(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The children whose ``keys`` match no parent. A null matches nothing."""
-    return children.join(parents.select(*keys).distinct(), list(keys), "left_anti")
+    return children.join(distinct_keys(parents, keys), list(keys), "left_anti")
 
 
 def _require_none(violations: DataFrame, problem: str) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trayline.functions.numbers import MONEY, money_per, money_sum, zero_filled
 from trayline.functions.text import record_list
 from trayline.jobs import job
+from trayline.operators.skew import as_lookup
 from trayline.sources.warehouse import TableSpec
 from trayline.star import Star
 
@@ -49,12 +50,13 @@ def location_profiles(star: Star) -> DataFrame:
     loyalty = star.customers.groupBy("organizationid").agg(
         F.count("*").alias("loyalty_customers"), F.sum("ordercount").alias("loyalty_orders")
     )
+    organizations = as_lookup(organization_sales.join(loyalty, "organizationid", "left"), ["organizationid"])
     own = ("loc_orders", "loc_sales", "loc_average")
     wider = ("org_orders", "org_sales", "org_average", "loyalty_customers", "loyalty_orders")
     return (
         site_sales.join(popular_items(star.lines), "locationid", "left")
         .join(star.settings.select("locationid", "order_type_labels"), "locationid", "left")
-        .join(organization_sales.join(loyalty, "organizationid", "left"), "organizationid")
+        .join(organizations, "organizationid")
         .withColumns({"loc_average": _average("loc"), "org_average": _average("org")})
         .withColumns(zero_filled(*own, *wider, "total_lines"))
         .select(

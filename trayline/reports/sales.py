@@ -9,6 +9,7 @@ from trayline.functions.numbers import money_average, money_sum, zero_filled
 from trayline.functions.times import in_period
 from trayline.jobs import job
 from trayline.operators.reshape import union_all
+from trayline.operators.skew import as_lookup
 from trayline.star import Star
 
 _LOCATION_DAY = ["locationid", "businessdate"]
@@ -102,9 +103,10 @@ def detailed_lines(star: Star) -> DataFrame:
         money_sum("ordertax").alias("location_tax"),
         money_sum("ordertip").alias("location_tip"),
     )
+    sites = as_lookup(totals.join(star.sites, "locationid", "left"), ["locationid"])
     customers = star.customers.selectExpr("frequentcustomerid", "ordercount AS customer_ordercount")
     return (
-        star.lines.join(totals.join(star.sites, "locationid", "left"), "locationid", "left")
+        star.lines.join(sites, "locationid", "left")
         .join(star.kiosks.select(*KIOSK_KEY, "kioskname"), list(KIOSK_KEY), "left")
         .join(star.categories, ["locationid", "categoryid"], "left")
         .join(star.menu_items.select("menuitemid", "menuitemname"), "menuitemid", "left")
