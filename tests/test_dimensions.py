@@ -97,13 +97,16 @@ def test_weather_takes_the_last_call_and_the_least_key(spark, make_feeds):
         }
 
     hours = {
-        "9": {"Hour": 1, "RainMm": 9}, "10": {"Hour": "1", "RainMm": "0.5", "IsHot": "?"}, "x": {"Hour": "late"}, "y": 7
+        "9": {"Hour": 1, "RainMm": 9},
+        "10": {"Hour": "1", "RainMm": "0.5", "IsHot": "?", "IsVeryHot": True},
+        "x": {"Hour": "late"},
+        "y": 7,
     }
+    # The cut-off document is made up for the test.
     cut_off = call(4, {}) | {"weatherinfo": '{"Date": "2026-03-02", "Hours": {'}
-    weather = hourly_weather(
-        spark, make_feeds(weather_days=[call(2, {"5": {"Hour": 5}}), call(3, hours), cut_off]).folder
-    )
-    assert rows(weather, "hh", "rain_mm", "is_hot") == [(1, Decimal("0.5"), None)]
+    feeds = make_feeds(weather_days=[call(2, {"5": {"Hour": 5}}), call(3, hours), cut_off])
+    weather = hourly_weather(spark, feeds.folder, all_measures=True)
+    assert rows(weather, "hh", "rain_mm", "is_hot", "is_very_hot") == [(1, Decimal("0.5"), None, True)]
 
 
 def test_nested_modifiers_stop_at_loops_and_inactive_rows(spark, make_feeds):

@@ -6,7 +6,7 @@ from decimal import Decimal
 from tests.builders import event, item, kiosk, listing, modifier, option, order, prompted, refund, unit
 from tests.support import by_key, rows
 from trayline.facts.abandoned import abandoned_orders
-from trayline.facts.lines import LINE_MODIFIERS, LINES, fact_line_modifiers, order_lines
+from trayline.facts.lines import LINE_MODIFIERS, LINES, attach_line_behaviour, fact_line_modifiers, order_lines
 from trayline.facts.modifiers import inferred_modifier_interactions, recorded_modifier_interactions
 from trayline.facts.orders import attach_experiments, fact_orders, feed_orders, stored_orders
 from trayline.facts.payments import fact_payments, fact_refunds
@@ -81,6 +81,15 @@ def test_lines_from_items_combos_and_components(make_feeds):
     assert by_key(orders, ID, "numberofitems") == {"a": 3, "b": 1}
 
 
+def test_late_events_revise_a_line_until_it_has_both_times(run):
+    docs = [order(name, orderitems=[item("1")]) for name in "ab"]
+    selected = [event("insight/RegularItemSelected", token=token) for token in ("s-a", "s-b")]
+    run(attach_line_behaviour, order_docs=docs, device_events=[*selected, event("insight/AddAsIsSelected", "17:00:04")])
+    late = [event("insight/AddToCartClicked", "17:00:09", token) for token in ("s-a", "s-b")]
+    lines = run(attach_line_behaviour, order_docs=docs, device_events=selected + late)
+    assert by_key(lines, ID, "totaltime") == {"a": 4, "b": 9}
+
+
 def test_a_modifier_reload_overwrites_values_and_keeps_the_greatest_version(run, warehouse):
     for version, quantity in ((200, None), (100, 0)):
         bought = [item("1", options=[option("m", quantity=quantity), option(None)])]

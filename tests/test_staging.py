@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from tests.builders import event, item, listing, option, order, refund
 from tests.support import by_key, rows, write_files
+from trayline.facts.timings import order_page_timings
 from trayline.reports.ratings import REJECTED_RATINGS, import_ratings
 from trayline.sources.bookkeeping import registry_spec
 from trayline.sources.landing import Landing
@@ -79,6 +80,17 @@ def test_event_ingest_retries_absent_hours_and_leaves_completed_ones(spark, tmp_
     }
 
 
+def test_ingested_files_become_the_feeds_of_the_loads(spark, tmp_path):
+    envelope = {"application": "nge", "module": "kiosk", "location": "loc-1", "token": "s", "severity": "information"}
+    started = envelope | {"id": "1", "category": "Session", "type": "Started", "instant": "2026-03-16T01:20:00Z"}
+    write_files(tmp_path / "orders/raw/2026/03/16/01", {"o.json": order_json(kioskSessionId="s")})
+    write_files(tmp_path / "events/raw/2026/03/16/01", {"1.json": json.dumps(started)})
+    feeds_dir = str(tmp_path / "feeds")
+    for ingest in (ingest_orders, ingest_events):
+        ingest(spark, str(tmp_path), feeds_dir)
+    assert by_key(order_page_timings(spark, feeds_dir), "transactionheaderid", "minute(orderstarttime)") == {"o": 20}
+
+
 def test_compaction_round_trips_and_a_rerun_replaces_the_hour(spark, tmp_path):
     hour = "events/raw/2026/03/16/01"
     raw = {f"{n}.json": f' {{\r\n"é": {n}\n}} ' for n in range(30)}

@@ -53,6 +53,12 @@ def test_replace_where_clears_a_slice_that_became_empty(spark, sales):
     assert rows(sales.read(), "k") == [None, "a"]
 
 
+def test_an_update_that_changes_nothing_rewrites_nothing(spark, sales):
+    files = sorted(sales.read().inputFiles())
+    sales.update(frame(spark, "k string, v bigint", [("a", 1), (None, 3), ("unknown", 9)]))
+    assert sorted(sales.read().inputFiles()) == files
+
+
 def test_new_columns_widen_the_table(spark, sales):
     sales.update(frame(spark, "k string, note string", [("a", "seen")]))
     assert by_key(sales.read(), "k", "note") == {"a": "seen", "b": None, None: None}

@@ -9,18 +9,27 @@ from trayline.jobs import all_jobs
 from trayline.session import build_session
 
 
+def _value_form(annotation: object) -> dict:
+    """How argparse reads a value of this type."""
+    alternatives = [annotation, *typing.get_args(annotation)]
+    if bool in alternatives:
+        return {"action": "store_true"}
+    is_list = any(typing.get_origin(kind) is Sequence for kind in alternatives)
+    return {
+        "type": next((kind for kind in (int, float) if kind in alternatives), str), "nargs": "+" if is_list else None
+    }
+
+
 def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
-    """One option for each parameter after the session, typed by its annotation."""
+    """One option for each parameter after the session."""
     for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
-        alternatives = [parameter.annotation, *typing.get_args(parameter.annotation)]
         is_required = parameter.default is inspect.Parameter.empty
         parser.add_argument(
             f"--{name.replace('_', '-')}",
-            type=next((kind for kind in (int, float) if kind in alternatives), str),
-            nargs="+" if any(typing.get_origin(kind) is Sequence for kind in alternatives) else None,
             required=is_required,
             default=argparse.SUPPRESS,
-            help=None if is_required or parameter.default is None else f"default: {parameter.default}",
+            help=f"default: {parameter.default}" if not is_required and parameter.default else None,
+            **_value_form(parameter.annotation),
         )
 
 

@@ -1,5 +1,6 @@
 """Hourly weather at each location."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from trayline.sources.feeds import Feeds
 
 WEATHER_KEY = ("locationid", "weatherdate", "hh")
 
-# Output columns, with the JSON key and type of each. Pass a longer table for a richer provider.
+# The measures that models use: output columns, with the JSON key and type of each.
 MEASURES = {
     "humidity": ("Humidity", "int"),
     "weather_condition": ("Condition", "string"),
@@ -26,6 +27,22 @@ MEASURES = {
     "is_daytime": ("IsDaytime", "boolean"),
 }
 
+# The provider's other hourly keys, by type.
+FURTHER_KEYS = {
+    "boolean": """IsFreezing IsCold IsCool IsMild IsWarm IsVeryHot IsUnseasonablyCold IsUnseasonablyHot
+        FeelsColder FeelsHotter IsSunny IsCloudy IsOvercast IsNighttime IsCalm IsWindy IsVeryWindy
+        IsPrecipitating IsLightRain IsHeavyRain IsSnowing""",
+    "decimal(8,2)": """ApparentTemperatureCelsius CloudCoverPercent PrecipitationMm PrecipitationProbability
+        PressureHpa SnowfallMm VisibilityMeters WindGustKmh""",
+    "int": "ComfortScore OutdoorDiningScore WeatherCode WindDirectionDegrees",
+    "string": "ComfortBucket ConditionBucket HumidityBucket TempBucket WindBucket DrinkWeather FoodWeather",
+}
+ALL_MEASURES = MEASURES | {
+    re.sub(r"(?<=.)(?=[A-Z])", "_", key).lower(): (key, data_type)
+    for data_type, keys in FURTHER_KEYS.items()
+    for key in keys.split()
+}
+
 
 def _daily_reports(weather_days: DataFrame, entry_type: str) -> DataFrame:
     """The last usable call for each location and ``weatherdate``, with its hourly ``entries`` in key order."""
@@ -57,7 +74,7 @@ def weather_hours(
 
 
 @job
-def hourly_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+def hourly_weather(spark: SparkSession, source_dir: str, all_measures: bool = False) -> DataFrame:
     """Expand the daily weather documents into hourly rows that orders can be joined to."""
     feeds = Feeds(spark, source_dir)
-    return weather_hours(feeds.weather_days, locations(feeds.org_feed))
+    return weather_hours(feeds.weather_days, locations(feeds.org_feed), ALL_MEASURES if all_measures else MEASURES)

@@ -41,6 +41,7 @@ UPGRADE_EVENTS = ("ComboSizeSelected",)
 SELECT_EVENTS = ("RegularItemSelected", "ComboItemSelected", "ComboComponentItemSelected")
 ADD_TO_CART_EVENTS = ("AddToCartClicked", "AddAsIsSelected")
 
+_BEHAVIOUR = ("customize", "upgrade", "asis", "itemselectedtime", "addtocarttime", "totaltime")
 _LINE_COLUMNS = (
     "itemid", "itemname", "itemtype", "menuitemid", "comboid", "categoryid",
     "itemsessionid", "itemquantity", "itemunitprice", "upselllevel",
@@ -138,6 +139,12 @@ def with_behaviour(lines: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
+def load_lines(warehouse: Warehouse, orders: DataFrame) -> None:
+    """Merge in the orders' headers and then their unseen lines, so that no line is ever without its header."""
+    load_headers(warehouse, orders)
+    warehouse[LINES].insert_new(order_lines(orders))
+
+
 def stored_lines(warehouse: Warehouse) -> DataFrame:
     """The stored lines of placed orders."""
     return warehouse[LINES].read().where(f"itemtype <> '{PLACEHOLDER}'")
@@ -146,9 +153,8 @@ def stored_lines(warehouse: Warehouse) -> DataFrame:
 @job
 def fact_order_lines(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load items, combos and combo components as one line fact, after their headers."""
-    orders, warehouse = feed_orders(Feeds(spark, source_dir)), Warehouse(spark, warehouse_dir)
-    load_headers(warehouse, orders)
-    warehouse[LINES].insert_new(order_lines(orders))
+    warehouse = Warehouse(spark, warehouse_dir)
+    load_lines(warehouse, feed_orders(Feeds(spark, source_dir)))
     return stored_lines(warehouse).selectExpr(*ORDER_KEY, *_LINE_COLUMNS)
 
 
@@ -162,9 +168,20 @@ def fact_line_modifiers(spark: SparkSession, source_dir: str, warehouse_dir: str
     return table.read().selectExpr(*LINE_MODIFIER_KEY, "menuitemid", *corrected, "orderid", "businessdate")
 
 
+@job
+def attach_line_behaviour(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Write the line behaviour onto the stored lines. Late events revise a line until it has both its times."""
+    feeds, warehouse = Feeds(spark, source_dir), Warehouse(spark, warehouse_dir)
+    load_lines(warehouse, feed_orders(feeds))
+    marked = with_behaviour(stored_lines(warehouse).drop(*_BEHAVIOUR), session_behaviour(feeds.device_events))
+    is_settled = "itemselectedtime IS NOT NULL AND addtocarttime IS NOT NULL"
+    warehouse[LINES].update(marked.select(*LINE_KEY, *_BEHAVIOUR), policy=Policy(frozen=is_settled))
+    return stored_lines(warehouse).select(*LINE_KEY, *_BEHAVIOUR)
+
+
 @job
 def line_behaviour(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mark lines as customised, upgraded or taken as is, to show how much use the customising screens get."""
     feeds = Feeds(spark, source_dir)
     marked = with_behaviour(order_lines(kept_documents(feeds.order_docs)), session_behaviour(feeds.device_events))
-    return marked.select(*LINE_KEY, "customize", "upgrade", "asis", "itemselectedtime", "addtocarttime", "totaltime")
+    return marked.select(*LINE_KEY, *_BEHAVIOUR)

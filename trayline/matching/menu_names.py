@@ -12,6 +12,7 @@ from trayline.functions.names import normalized_name, sorted_words, trigrams
 from trayline.functions.numbers import rounded_ratio
 from trayline.jobs import job
 from trayline.operators.ranking import top_per_key
+from trayline.operators.reshape import union_labelled
 from trayline.operators.similarity import jaccard_join
 from trayline.operators.skew import as_lookup, distinct_keys
 from trayline.session import materialize_all
@@ -103,6 +104,17 @@ def food_modifiers(rules: DataFrame, menu_items: DataFrame) -> DataFrame:
     return rules.where(IS_OFFERED).where(~is_instruction).join(opened, ["catalogid", "modifiergroupid"])
 
 
+@job
+def menu_name_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show the key under which each item and modifier is matched, to explain a surprising match or miss."""
+    star = Star(spark, source_dir)
+    names = {
+        "item": star.menu_items.selectExpr("catalogid", "menuitemid AS id", "menuitemname AS name"),
+        "modifier": star.modifiers.selectExpr("catalogid", "modifierid AS id", "modifiername AS name"),
+    }
+    return with_name_keys(union_labelled(names, "kind"), "name", "name")
+
+
 @job
 def similar_menu_names(
     spark: SparkSession, source_dir: str, min_similarity: float = MIN_SIMILARITY, top: int = CANDIDATES

@@ -47,6 +47,9 @@ class Policy:
     frozen: str = "false"
 
 
+OVERWRITE = Policy()
+
+
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = right.toDF(*(_INCOMING + name for name in right.columns))
     return left.join(renamed, F.expr(" AND ".join(f"{key} <=> {_INCOMING}{key}" for key in keys)), how)
@@ -68,25 +71,46 @@ def with_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return _join(rows, others, keys, "left").selectExpr(*rows.columns, *added)
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], policy: Policy = Policy()) -> DataFrame:
-    """Insert unseen keys and combine the others by ``policy``. ``source`` has one row per key."""
-    return _combine(target, source, keys, policy, "full")
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], policy: Policy = OVERWRITE) -> DataFrame:
+    """Insert unseen keys and combine the others by ``policy``. ``source`` has one row per key.
 
+    Only the columns that ``source`` has are merged, and those that ``target`` lacks are added.
+    """
+    widened = _widened(target, source)
+    merged = _paired(widened, source, keys, "full").withColumns(_merged(source, keys, policy))
+    return merged.selectExpr(*widened.columns)
 
-def update(target: DataFrame, source: DataFrame, keys: Sequence[str], policy: Policy = Policy()) -> DataFrame:
+
+def update(target: DataFrame, source: DataFrame, keys: Sequence[str], policy: Policy = OVERWRITE) -> DataFrame:
     """Like :func:`upsert`, but unseen keys are ignored, and many target rows may share a key."""
-    return _combine(target, source, keys, policy, "left")
+    widened = _widened(target, source)
+    merged = _paired(widened, source, keys, "left").withColumns(_merged(source, keys, policy))
+    return merged.selectExpr(*widened.columns)
+
+
+def outdated(target: DataFrame, source: DataFrame, keys: Sequence[str], policy: Policy = OVERWRITE) -> DataFrame:
+    """The target rows that :func:`update` would change."""
+    merged = F.struct(*(value.alias(name) for name, value in _merged(source, keys, policy).items()))
+    paired = _paired(_widened(target, source), source, keys, "inner")
+    return paired.where(merged != F.struct(*source.columns)).selectExpr(*target.columns)
+
+
+def _widened(target: DataFrame, source: DataFrame) -> DataFrame:
+    return target.unionByName(source.limit(0), allowMissingColumns=True)
+
+
+def _paired(target: DataFrame, source: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Keys can be null, so a marker column tells whether a side is present."""
+    return _join(target.selectExpr("*", "true AS _row"), source.selectExpr("*", "true AS _row"), keys, how)
 
 
-def _combine(target: DataFrame, source: DataFrame, keys: Sequence[str], policy: Policy, how: str) -> DataFrame:
-    """Merge the columns that ``source`` has; those that ``target`` lacks are added."""
-    widened = target.unionByName(source.limit(0), allowMissingColumns=True)
-    joined = _join(widened.selectExpr("*", "true AS _row"), source.selectExpr("*", "true AS _row"), keys, how)
+def _merged(source: DataFrame, keys: Sequence[str], policy: Policy) -> dict[str, Column]:
+    """The new value of each source column, over :func:`_paired` rows."""
     is_new = F.expr("_row IS NULL")
     is_open = F.expr(f"{_INCOMING}_row AND ({policy.frozen}) IS NOT TRUE")
-    merged = {}
+    values = {}
     for name in source.columns:
         stored, incoming = F.expr(name), F.expr(_INCOMING + name)
         rule = keep if name in keys else policy.rules.get(name, policy.default)
-        merged[name] = F.when(is_new, incoming).when(is_open, rule(stored, incoming)).otherwise(stored)
-    return joined.withColumns(merged).selectExpr(*widened.columns)
+        values[name] = F.when(is_new, incoming).when(is_open, rule(stored, incoming)).otherwise(stored)
+    return values

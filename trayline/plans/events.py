@@ -84,13 +84,16 @@ def stored_facts(warehouse: Warehouse) -> DataFrame:
 
 
 @job
-def load_events(spark: SparkSession, source_dir: str, warehouse_dir: str, before: str | None = None) -> None:
+def load_events(
+    spark: SparkSession, source_dir: str, warehouse_dir: str, before: str | None = None, since: str | None = None
+) -> None:
     """Load all pending events and readings, or those that arrived before an hour (``yyyy/MM/dd/HH``).
 
     Each table takes a key once, late rows complete funnels, check-ins and peaks, and folders are
     registered last, so a stopped run is resumed by running again.
+    ``since`` spares the search for pending folders the history before an hour.
     """
-    feeds, warehouse = Feeds(spark, source_dir, before), Warehouse(spark, warehouse_dir)
+    feeds, warehouse = Feeds(spark, source_dir, before, since), Warehouse(spark, warehouse_dir)
     registry = FolderRegistry(warehouse, EVENT_LOAD)
     events, readings = feeds.device_events, with_arrival_folder(feeds.device_readings)
     event_folders, reading_folders = map_concurrently(spark, registry.pending, [events, readings])

@@ -66,14 +66,17 @@ def order_summary(warehouse: Warehouse) -> DataFrame:
 
 
 @job
-def load_orders(spark: SparkSession, source_dir: str, warehouse_dir: str, before: str | None = None) -> None:
+def load_orders(
+    spark: SparkSession, source_dir: str, warehouse_dir: str, before: str | None = None, since: str | None = None
+) -> None:
     """Load all pending order and event folders, or those before an hour (``yyyy/MM/dd/HH``).
 
     Stored orders keep their amounts and children; late events and refunds only complete them.
     Every step skips what is already stored and folders are registered last, so a stopped run is
     resumed by running again.
+    ``since`` spares the search for pending folders the history before an hour.
     """
-    feeds, warehouse = Feeds(spark, source_dir, before), Warehouse(spark, warehouse_dir)
+    feeds, warehouse = Feeds(spark, source_dir, before, since), Warehouse(spark, warehouse_dir)
     registry = FolderRegistry(warehouse, ORDER_LOAD)
     order_folders, event_folders = map_concurrently(spark, registry.pending, [feeds.order_docs, feeds.device_events])
     if not (order_folders or event_folders or registry.is_new):

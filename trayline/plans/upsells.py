@@ -44,13 +44,17 @@ def _load_interactions(warehouse: Warehouse, feeds: Feeds, orders: DataFrame) ->
 
 @job
 def load_upsell_warehouse(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, before: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    before: str | None = None,
+    since: str | None = None,
 ) -> DataFrame:
-    """Load the upsell and modifier facts of all pending order folders, or of those before an hour.
+    """Load the upsell and modifier facts of all pending order folders, or of those in a range of hours.
 
     Like the order load, it resumes by running again. Returns the stored rows per table and location.
     """
-    feeds, warehouse = Feeds(spark, source_dir, before), Warehouse(spark, warehouse_dir)
+    feeds, warehouse = Feeds(spark, source_dir, before, since), Warehouse(spark, warehouse_dir)
     registry = FolderRegistry(warehouse, UPSELL_LOAD)
     pending = registry.pending(feeds.order_docs)
     if pending or registry.is_new:

@@ -61,12 +61,6 @@ def load_deltas(warehouse: Warehouse, arrivals: Mapping[str, DataFrame], overlap
     return outcomes.drop("table_name")
 
 
-def _arrived_between(rows: DataFrame, entity: str, start: str | None, end: str | None) -> DataFrame:
-    folder = F.col("bronze_folderpath")
-    rows = rows.where(folder >= f"{entity}/raw/{start}") if start else rows
-    return rows.where(folder < f"{entity}/raw/{end}") if end else rows
-
-
 @job
 def watermark_delta_load(
     spark: SparkSession,
@@ -76,11 +70,9 @@ def watermark_delta_load(
     overlap: int = OVERLAP_SECONDS,
 ) -> DataFrame:
     """Load orders and events by mark, in runs split at the given hours, to measure what an overlap misses."""
-    feeds, warehouse = Feeds(spark, source_dir), Warehouse(spark, warehouse_dir)
-    entities = {"orders": feeds.order_docs, "events": feeds.device_events}
-    runs = []
-    for number, period in enumerate(pairwise([None, *split_at, None]), 1):
-        arrivals = {entity: _arrived_between(rows, entity, *period) for entity, rows in entities.items()}
-        outcomes = load_deltas(warehouse, arrivals, overlap)
+    warehouse, runs = Warehouse(spark, warehouse_dir), []
+    for number, (since, before) in enumerate(pairwise([None, *split_at, None]), 1):
+        feeds = Feeds(spark, source_dir, before, since)
+        outcomes = load_deltas(warehouse, {"orders": feeds.order_docs, "events": feeds.device_events}, overlap)
         runs.append(outcomes.selectExpr("entity", f"{number} AS run_number", "* EXCEPT (entity)"))
     return union_all(runs)

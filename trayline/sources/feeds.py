@@ -1,43 +1,62 @@
-"""The source feeds: one Parquet dataset ``<name>.parquet`` each, in one folder."""
+"""The source feeds."""
 
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from trayline.session import tune
+from trayline.sources.files import Files
 from trayline.sources.schemas import FEED_SCHEMAS
+from trayline.sources.warehouse import Warehouse
 
 HOUR_FORMAT = "%Y/%m/%d/%H"
 
-# Rows that had arrived by a given hour. Master-data feeds are always read whole.
-_ARRIVED_BEFORE = {
-    "order_docs": "bronze_folderpath < 'orders/raw/{:%Y/%m/%d/%H}'",
-    "device_events": "bronze_folderpath < 'events/raw/{:%Y/%m/%d/%H}'",
-    "device_readings": "inserttime < TIMESTAMP_NTZ '{:%Y-%m-%d %H:00:00}'",
-    "weather_days": "apicalldate < DATE '{:%Y-%m-%d}'",
+# The column that tells when a row arrived, and its SQL value at a given hour. Other feeds are always read whole.
+_ARRIVAL = {
+    "order_docs": ("bronze_folderpath", "'orders/raw/{:%Y/%m/%d/%H}'"),
+    "device_events": ("bronze_folderpath", "'events/raw/{:%Y/%m/%d/%H}'"),
+    "device_readings": ("inserttime", "TIMESTAMP_NTZ '{:%Y-%m-%d %H:00:00}'"),
+    "weather_days": ("apicalldate", "DATE '{:%Y-%m-%d}'"),
 }
 
 
 @dataclass
 class Feeds:
-    """The feeds in ``folder``; with ``before`` (``yyyy/MM/dd/HH``), only what had arrived by then."""
+    """The feeds in ``folder``, optionally only what arrived ``before`` or ``since`` an hour (``yyyy/MM/dd/HH``).
+
+    A feed is the Parquet dataset ``<name>.parquet``. Where there is none, it is the stored table
+    of that name, which is how the file ingest hands its documents on to the loads.
+    """
 
     spark: SparkSession
     folder: str
     before: str | None = None
+    since: str | None = None
 
     def __post_init__(self) -> None:
-        tune(self.spark)
+        self._files = Files(tune(self.spark), self.folder)
 
     def read(self, name: str) -> DataFrame:
-        """The feed called ``name``."""
-        rows = self.spark.read.schema(FEED_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
-        if self.before and name in _ARRIVED_BEFORE:
-            return rows.where(_ARRIVED_BEFORE[name].format(datetime.strptime(self.before, HOUR_FORMAT)))
+        """The feed called ``name``. Rows without a time of arrival count as the latest."""
+        rows = self._whole(name)
+        if name not in _ARRIVAL:
+            return rows
+        column, value = _ARRIVAL[name]
+        if self.before:
+            rows = rows.where(f"{column} < {value.format(datetime.strptime(self.before, HOUR_FORMAT))}")
+        if self.since:
+            start = value.format(datetime.strptime(self.since, HOUR_FORMAT))
+            rows = rows.where(f"{column} >= {start} OR {column} IS NULL")
         return rows
 
+    def _whole(self, name: str) -> DataFrame:
+        if not self._files.exists(f"{name}.parquet") and self._files.exists(name):
+            return Warehouse(self.spark, self.folder).find(name).read().to(StructType.fromDDL(FEED_SCHEMAS[name]))
+        return self.spark.read.schema(FEED_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+
     @cached_property
     def order_docs(self) -> DataFrame:
         """One row per delivery of an order or refund document."""

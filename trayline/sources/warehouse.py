@@ -118,7 +118,7 @@ class Table:
             return self.append(merge.unseen(rows, known, keys))
 
     def upsert(
-        self, rows: DataFrame, policy: merge.Policy = merge.Policy(), derive: Transform = _unchanged
+        self, rows: DataFrame, policy: merge.Policy = merge.OVERWRITE, derive: Transform = _unchanged
     ) -> DataFrame:
         """Merge in one row per key, then let ``derive`` recompute the dependent columns."""
         if not self.exists:
@@ -133,14 +133,14 @@ class Table:
         self,
         changes: DataFrame,
         keys: Sequence[str] = (),
-        policy: merge.Policy = merge.Policy(),
+        policy: merge.Policy = merge.OVERWRITE,
         derive: Transform = _unchanged,
     ) -> DataFrame:
-        """Apply the columns of ``changes`` to the stored rows with the same ``keys``."""
+        """Apply the columns of ``changes`` to the stored rows with the same ``keys``, where that changes them."""
         keys = keys or self.spec.keys
         with cached(changes):
             return self.rewrite(
-                lambda stored: merge.matching(stored, changes, keys),
+                lambda stored: merge.outdated(stored, changes, keys, policy),
                 lambda stored: derive(merge.update(stored, changes, keys, policy)),
             )
 
@@ -208,6 +208,9 @@ class Table:
         spread.write.partitionBy(*partition_by).parquet(f"{self.path}/{batch}")
 
         written = self._data_folders(batch)
+        # Unpartitioned, even a write of no rows leaves a file. A table should not collect those.
+        if base.folders and not partition_by and self._scan(rows.schema, written).isEmpty():
+            written = []
         added = [field for field in rows.schema if field.name not in base.schema.names]
         schema = StructType(base.schema.fields + added)
         folders = base.folders | dict.fromkeys(written, number)

@@ -24,30 +24,31 @@ SILVER = {
 }
 ORDER_FILES = TableSpec("order_files", FILE_KEY)
 BAD_ORDER_FILES = TableSpec("bad_order_files", FILE_KEY)
-EVENT_INTAKE = TableSpec("event_intake", FILE_KEY, partition_by=("folder_hour",), key_dates=("folder_hour",))
 BAD_EVENT_FILES = TableSpec("bad_event_files", FILE_KEY)
 
+# Whole documents by hour of arrival. They carry the names of the feeds, so that the loads can read them as such.
+ORDER_INTAKE = TableSpec("order_docs", FILE_KEY, partition_by=("folder_hour",), key_dates=("folder_hour",))
+EVENT_INTAKE = TableSpec("device_events", FILE_KEY, partition_by=("folder_hour",), key_dates=("folder_hour",))
+
 
 def _set_aside(files: DataFrame) -> DataFrame:
     return files.where("is_bad").select("file_path", "bronze_folderpath", "body")
 
 
-def _write_orders(warehouse: Warehouse, documents: DataFrame) -> None:
+def _taken_in(files: DataFrame) -> DataFrame:
+    documents = files.where("NOT is_bad").withColumn("arrival", folder_hour("bronze_folderpath"))
+    return documents.withColumn("folder_hour", dateid("arrival")).drop("body", "is_bad", "arrival")
+
+
+def _write_orders(warehouse: Warehouse, files: DataFrame) -> None:
     outcome = f"CASE WHEN is_bad THEN 'bad' WHEN {IS_PLACED} AND {IS_REAL} THEN 'written' ELSE 'skipped' END"
-    files = identified(documents).selectExpr(
+    judged = identified(files).selectExpr(
         "*", f"{outcome} AS outcome", "CAST(orderdateutc AS date) AS date", "hour(orderdateutc) AS hour"
     )
-    with cached(files):
-        warehouse[BAD_ORDER_FILES].insert_new(_set_aside(files))
-        orders, carry = files.where("outcome = 'written'"), (*LINEAGE, "file_path", "date", "hour")
-        warehouse.insert_new({SILVER[entity.table]: entity.rows(orders, carry) for entity in ORDER_ENTITIES})
-        warehouse[ORDER_FILES].upsert(files.select("file_path", "outcome", "transactionheaderid", "locationid"))
-
-
-def _write_events(warehouse: Warehouse, files: DataFrame) -> None:
-    events = files.where("NOT is_bad").withColumn("arrival", folder_hour("bronze_folderpath"))
-    events = events.withColumn("folder_hour", dateid("arrival")).drop("body", "is_bad", "arrival")
-    warehouse.insert_new({EVENT_INTAKE: events, BAD_EVENT_FILES: _set_aside(files)})
+    warehouse[ORDER_FILES].upsert(judged.select("file_path", "outcome", "transactionheaderid", "locationid"))
+    orders, carry = judged.where("outcome = 'written'"), (*LINEAGE, "file_path", "date", "hour")
+    flattened = {SILVER[entity.table]: entity.rows(orders, carry) for entity in ORDER_ENTITIES}
+    warehouse.insert_new({ORDER_INTAKE: _taken_in(files), **flattened, BAD_ORDER_FILES: _set_aside(files)})
 
 
 @job
@@ -56,12 +57,14 @@ def ingest_orders(
 ) -> DataFrame:
     """Flatten the order files of some hours, or of all, into nine tables by order date and hour.
 
-    Bad files are kept aside with their text. A file is written once however often it is read,
-    while a document redelivered in another file is written again. Returns one row per file.
+    Good files are also kept whole for the loads, and bad ones aside with their text. A file is
+    written once however often it is read, while a document redelivered in another file is written
+    again. Returns one row per file.
     """
     landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir)
     for folders in in_passes(landing.hour_folders("orders", hours)):
-        _write_orders(warehouse, landing.read_documents(folders, ORDER_FIELDS))
+        with cached(landing.read_documents(folders, ORDER_FIELDS)) as files:
+            _write_orders(warehouse, files)
     return order_file_report(warehouse)
 
 
@@ -97,7 +100,7 @@ def ingest_events(
         for folders in in_passes(pending):
             with cached(landing.read_documents(folders, EVENT_FIELDS)) as files:
                 file_counts = dict(files.groupBy("bronze_folderpath").count().collect())
-                _write_events(warehouse, files)
+                warehouse.insert_new({EVENT_INTAKE: _taken_in(files), BAD_EVENT_FILES: _set_aside(files)})
             registry.record(HourFolders(dict.fromkeys(folders, 0) | file_counts))
     return event_file_report(warehouse)
 
