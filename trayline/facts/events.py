@@ -24,7 +24,7 @@ def event_table(name: str) -> TableSpec:
     Kiosk clocks go wrong by months, and daily folders would scatter such events over tiny files.
     So folders are monthly, and file statistics on ``event_date`` narrow a search to the day.
     """
-    return TableSpec(name, EVENT_KEY, partition_by=("event_month",), key_dates=("event_month", "event_date"))
+    return TableSpec(name, EVENT_SORT_KEY, partition_by=("event_month",), key_dates=("event_month", "event_date"))
 
 
 EVENTS = event_table("fact_events")

@@ -23,8 +23,9 @@ RUNTIME_DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 LOCAL_DEFAULTS = {
-    # On one machine, listing folders directly is quicker than starting a job for it.
+    # A local disk lists folders quicker than a job starts, and opens a file in next to no time.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.sql.files.openCostInBytes": "512k",
     # Local tasks are cheap, so even a small table's many date folders are written by several cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.shuffle.partitions": "32",

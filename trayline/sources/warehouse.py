@@ -113,9 +113,11 @@ class Table:
             return self.append(rows)
         keys = keys or self.spec.keys
         with cached(rows):
-            # The semi join lets a small batch be broadcast, so the stored keys need no shuffle.
-            known = merge.matching(self.read().where(dates_of(rows, self.spec.key_dates)), rows, keys)
-            return self.append(merge.unseen(rows, known, keys))
+            stored = self.read().where(dates_of(rows, self.spec.key_dates)).selectExpr(*keys)
+            # Few of a batch's keys are stored already. Once Spark has counted them it broadcasts them if they
+            # fit, so that only keys are shuffled and the whole rows stay where they are.
+            with cached(merge.matching(stored, rows, keys)) as known:
+                return self.append(merge.unseen(rows, known, keys) if known.count() else rows)
 
     def upsert(
         self, rows: DataFrame, policy: merge.Policy = merge.OVERWRITE, derive: Transform = _unchanged
