@@ -40,7 +40,8 @@ def test_order_files_are_flattened_once_and_bad_ones_set_aside(spark, tmp_path,
     skipped = {"test.json": order_json(isTestOrder=True), "status.json": order_json(type="order-status-changed")}
     write_files(tmp_path / "orders/raw/2026/03/16/01", bad | good | skipped)
     write_files(
-        tmp_path / "orders/raw/2026/03/16/02", {"again.json": order_json(), "undated.json": order_json(orderDate="?")}
+        tmp_path / "orders/raw/2026/03/16/02",
+        {"again 100%.json": order_json(), "undated.json": order_json(orderDate="?")}
     )
     (tmp_path / "orders/raw/2026/03/16/03").mkdir()
 
@@ -52,7 +53,7 @@ def test_order_files_are_flattened_once_and_bad_ones_set_aside(spark, tmp_path,
         **dict.fromkeys(bad, ("bad", None, None, 0, 0, 0)),
         **dict.fromkeys(skipped, ("skipped", None, None, 0, 0, 0)),
         "good.json": ("written", date(2026, 3, 16), 1, 2, 2, 1),
-        "again.json": ("written", date(2026, 3, 16), 1, 0, 0, 0),
+        "again 100%.json": ("written", date(2026, 3, 16), 1, 0, 0, 0),
         "undated.json": ("written", None, None, 0, 0, 0),
     }
     assert rows(warehouse[BAD_ORDER_FILES].read(), FILE_NAME) == sorted(bad)

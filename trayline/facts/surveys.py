@@ -157,7 +157,8 @@ def load_invitations(warehouse: Warehouse, feeds: Feeds) -> None:
     """Append the unseen sent surveys and the unseen invitations in them."""
     orders, sites = order_deliveries(feeds.order_docs), locations(feeds.org_feed)
     with cached(sent_rows(feeds.device_events)) as sent:
-        warehouse.insert_new({SENT_SURVEYS: sent, INVITATIONS: invitations(sent, orders, sites)})
+        warehouse[SENT_SURVEYS].insert_new(sent)
+        warehouse[INVITATIONS].insert_new(invitations(sent, orders, sites))
 
 
 def load_item_answers(warehouse: Warehouse, answers: DataFrame, surveys: DataFrame) -> None:

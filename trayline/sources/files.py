@@ -2,7 +2,20 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_SEPARATOR = "\0"
+
+
+def _strings(jvm, java_array) -> list[str]:
+    """A Java array as text, fetched in one call instead of several per element."""
+    joined = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(java_array).mkString(_SEPARATOR)
+    return joined.split(_SEPARATOR) if joined else []
+
+
+def input_files(scan: DataFrame) -> list[str]:
+    """``DataFrame.inputFiles`` for scans of very many files."""
+    return _strings(scan.sparkSession._jvm, scan._jdf.inputFiles())
 
 
 class Files:
@@ -18,22 +31,21 @@ class Files:
     def _path(self, relative: str):
         return self._path_class(f"{self.root}/{relative}")
 
-    def _relative(self, status) -> str:
-        return status.getPath().toString()[len(self.root) + 1 :]
-
     def exists(self, relative: str) -> bool:
         """Whether a file or folder is there."""
         return self._system.exists(self._path(relative))
 
-    def folders(self, pattern: str) -> list[str]:
-        """The folders that match a glob pattern, sorted, relative to the root."""
-        found = self._system.globStatus(self._path(pattern)) or []
-        return sorted(self._relative(status) for status in found if status.isDirectory())
+    def glob(self, pattern: str) -> list[str]:
+        """The paths that match a pattern, sorted, relative to the root."""
+        found = self._system.globStatus(self._path(pattern))
+        if found is None:
+            return []
+        paths = _strings(self._jvm, getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found))
+        return sorted(path[len(self.root) + 1 :] for path in paths)
 
     def last(self, pattern: str) -> str | None:
-        """The last path in name order that matches a glob pattern."""
-        found = self._system.globStatus(self._path(pattern))
-        return self._relative(found[len(found) - 1]) if found else None
+        """The last path in name order that matches a pattern."""
+        return max(self.glob(pattern), default=None)
 
     def read_text(self, relative: str) -> str:
         """The content of a small UTF-8 file."""

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trayline.functions.payloads import STRICT_JSON
-from trayline.operators.reshape import union_all
+from trayline.operators.reshape import no_rows, union_all
 from trayline.sources.feeds import HOUR_FORMAT
-from trayline.sources.files import Files
+from trayline.sources.files import Files, input_files
 
 RATING_COLUMNS = ("menuitemid", "menuitemname", "average_rating", "rating_count", "rating_stddev")
 
@@ -37,7 +37,7 @@ class Landing:
     def hour_folders(self, entity: str, hours: Sequence[str] | None = None) -> list[str]:
         """The folders of the given ``yyyy/MM/dd/HH`` hours, or all that exist."""
         if hours is None:
-            return self.files.folders(f"{entity}/raw/{_ANY_HOUR}")
+            return self.files.glob(f"{entity}/raw/{_ANY_HOUR}")
         return [f"{entity}/raw/{datetime.strptime(hour, HOUR_FORMAT):{HOUR_FORMAT}}" for hour in sorted(set(hours))]
 
     def expected_hours(self, entity: str) -> list[str]:
@@ -56,13 +56,14 @@ class Landing:
         """
         present = [f"{self.files.root}/{folder}" for folder in folders if self.files.exists(folder)]
         if not present:
-            return self.spark.createDataFrame([], "file_path string, bronze_folderpath string, body string").limit(0)
-        texts = self.spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True).text(present, wholetext=True)
-        # That scan skips empty and unreadable files in silence. The listing it was planned from names
-        # both, and a scan of paths alone, which opens nothing, tells them apart.
-        listed = self.spark.createDataFrame(pa.table({"path": pa.array(texts.inputFiles(), pa.string())}))
-        not_empty = self.spark.read.format("binaryFile").load(present).selectExpr("path", "true AS has_content")
-        bodies = texts.selectExpr("_metadata.file_path AS path", "try_validate_utf8(value) AS text")
+            return no_rows(self.spark, "file_path string, body string, bronze_folderpath string")
+        reader = self.spark.read.format("binaryFile").options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
+        scan = reader.load(present)
+        bodies = scan.selectExpr("_metadata.file_path AS path", "try_validate_utf8(string(content)) AS text")
+        # Reading skips empty and unreadable files in silence. The listing that the scan was planned from
+        # names both, and a scan of paths alone, which opens nothing, tells them apart.
+        listed = self.spark.createDataFrame(pa.table({"path": pa.array(input_files(scan), pa.string())}))
+        not_empty = scan.selectExpr("_metadata.file_path AS path", "true AS has_content")
         return (
             union_all([listed, not_empty, bodies])
             .groupBy(_relative("path"))
@@ -78,7 +79,7 @@ class Landing:
         """The records of ``ratings/*.csv`` as text. ``malformed`` holds those without exactly five fields."""
         schema = ", ".join(f"{name} string" for name in (*RATING_COLUMNS, "malformed"))
         if not self.files.exists("ratings"):
-            return self.spark.createDataFrame([], f"{schema}, file_path string").limit(0)
+            return no_rows(self.spark, f"{schema}, file_path string")
         records = self.spark.read.csv(
             f"{self.files.root}/ratings",
             schema=schema,

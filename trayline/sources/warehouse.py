@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trayline.operators import merge
+from trayline.operators.reshape import no_rows
 from trayline.session import cached, run_concurrently, scratch_folder, tune
 from trayline.sources.files import Files
 
@@ -179,7 +180,7 @@ class Table:
         return [f"{self.path}/{folder}" for folder in unused if not folder.startswith(under_way)]
 
     def _data_folders(self, batch: str) -> list[str]:
-        found = self._files.folders(f"{self.spec.name}/{batch}" + "/*=*" * len(self.spec.partition_by))
+        found = self._files.glob(f"{self.spec.name}/{batch}" + "/*=*" * len(self.spec.partition_by))
         return [folder.removeprefix(f"{self.spec.name}/") for folder in found]
 
     def _folders_with(self, current: _Version, affected: Transform) -> set[str]:
@@ -192,7 +193,7 @@ class Table:
 
     def _scan(self, schema: StructType, folders: Sequence[str], *extra: str) -> DataFrame:
         if not folders:
-            return self._spark.createDataFrame([], schema).limit(0)
+            return no_rows(self._spark, schema)
         reader = self._spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr(*schema.names, *extra)
 
@@ -218,7 +219,7 @@ class Table:
         folders = base.folders | dict.fromkeys(written, number)
         content = {"number": number, "partition_by": partition_by, "schema": schema.jsonValue(), "folders": folders}
         self._files.publish_text(f"{name}/_versions/{number:010d}.json", json.dumps(content))
-        return self._scan(schema, written)
+        return self._scan(schema, [batch] if written else [])
 
 
 class Warehouse:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trayline.functions.numbers import zero_filled
 from trayline.jobs import job
-from trayline.operators.reshape import union_all
+from trayline.operators.reshape import no_rows, union_all
 from trayline.session import cached, materialize
 from trayline.sources.landing import Landing, in_passes
 
@@ -31,7 +31,7 @@ def read_compacted(landing: Landing, hour_folders: Sequence[str]) -> DataFrame:
     """The current compacted lines of raw hour folders, as ``body``, ``compacted_folder`` and ``file``."""
     runs = [f"{landing.files.root}/{run}" for folder in hour_folders if (run := _last_run(landing, folder))]
     if not runs:
-        return landing.spark.createDataFrame([], "body string, compacted_folder string, file string").limit(0)
+        return no_rows(landing.spark, "body string, compacted_folder string, file string")
     folder = F.regexp_extract("_metadata.file_path", r"([^/]+/compacted/[0-9/]{13})/[^/]+/[^/]+$", 1)
     lines = landing.spark.read.text(runs).select("value", folder, "_metadata.file_name")
     return lines.toDF("body", "compacted_folder", "file")

@@ -9,6 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trayline.operators.reshape import no_rows
 from trayline.sources.schemas import FEED_SCHEMAS
 from trayline.sources.warehouse import TableSpec, Warehouse
 
@@ -45,4 +46,4 @@ def follow(
     finally:
         query.stop()
     if not warehouse[target].exists:
-        merge_batch(warehouse, warehouse.spark.createDataFrame([], stream.schema).limit(0))
+        merge_batch(warehouse, no_rows(warehouse.spark, stream.schema))
