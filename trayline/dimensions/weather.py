@@ -46,7 +46,9 @@ ALL_MEASURES = MEASURES | {
 
 def _daily_reports(weather_days: DataFrame, entry_type: str) -> DataFrame:
     """The last usable call for each location and ``weatherdate``, with its hourly ``entries`` in key order."""
-    calls = weather_days.where(F.col("weatherinfo").startswith('{"Date":'))
+    # The documents compress so well that one split holds minutes of parsing. So they are shuffled before they
+    # are parsed instead of after, by location alone, which has only one call a day.
+    calls = weather_days.where(F.col("weatherinfo").startswith('{"Date":')).repartition("locationid")
     calls = with_payload(calls, "weatherinfo", f"struct<Date string, Hours map<string,{entry_type}>>", "report")
     # One entry that is not an object nulls the whole typed map. Only then are the entries parsed one by one.
     as_text = parse_payload("weatherinfo", "struct<Hours map<string,string>>")["Hours"]
