@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import event, item, order, unit
-from tests.support import write_feed
+from tests.support import bag, write_feed
 from trayline.facts.lines import order_lines, session_behaviour, with_behaviour
 from trayline.facts.orders import feed_orders, kept_documents
 from trayline.facts.timings import session_pages, with_page_timings
+from trayline.operators.skew import fan_out_join
 from trayline.sources.feeds import Feeds
 
 FILES, ORDERS_PER_FILE = 6, 600
@@ -63,3 +64,12 @@ def test_a_hot_session_is_split_when_its_events_are_looked_up(feeds):
     orders = kept_documents(feeds.order_docs)
     assert_spread(with_page_timings(orders, session_pages(feeds.device_events)).where("orderstarttime IS NOT NULL"))
     assert_spread(with_behaviour(order_lines(orders), session_behaviour(feeds.device_events)).where("asis"))
+
+
+def test_a_key_that_multiplies_is_salted_without_changing_the_join(feeds):
+    locations = feeds.spark.range(300).selectExpr("id AS location", "if(id < 200, 0, id) AS catalog")
+    items = feeds.spark.range(3000).selectExpr("id AS item", "id DIV 10 AS catalog")
+    joined = fan_out_join(locations, items, ["catalog"], rows_per_salt=4)
+    placed = joined.select("location", "item", F.spark_partition_id()).collect()
+    assert bag(row[:2] for row in placed) == bag(locations.join(items, "catalog").select("location", "item").collect())
+    assert max(Counter(row[2] for row in placed).values()) < len(placed) / 5

@@ -1,5 +1,7 @@
 """Streams that are stopped, resumed and fed late rows."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 from itertools import count
 
@@ -7,6 +9,7 @@ import pytest
 
 from tests.builders import event, item, order, reading
 from tests.support import by_key, rows, write_feed
+from trayline.facts.devices import HOURLY_PEAKS, stored_peaks
 from trayline.staging.orders import STAGED
 from trayline.streaming import loads
 
@@ -19,7 +22,9 @@ def deliver(spark, tmp_path):
     numbers = count()
 
     def drop(feed, *records):
-        write_feed(feed, list(records), tmp_path / feed / f"{next(numbers)}.parquet")
+        hidden = tmp_path / feed / ".incomplete"
+        write_feed(feed, list(records), hidden)
+        hidden.rename(hidden.with_name(f"{next(numbers)}.parquet"))
         return str(tmp_path / feed)
 
     return drop
@@ -90,3 +95,24 @@ def test_orders_and_events_meet_whichever_comes_first(spark, deliver, warehouse)
     assert follow([order("a")], early) == {"a": (10, None)}
     late = [event("Session/Started", "17:00:00"), event("Order/Closed", "17:01:00")]
     assert follow([order("a", "03/09/00", total="99"), order("b", "03/09/00")], late) == {"a": (10, 60), "b": (10, 5)}
+
+
+def test_a_stream_with_an_interval_keeps_merging_until_it_is_stopped(spark, deliver, warehouse):
+    def await_peak(value):
+        deadline = time.monotonic() + 120
+        while not (warehouse[HOURLY_PEAKS].exists and rows(stored_peaks(warehouse), "peak_value") == [value]):
+            assert time.monotonic() < deadline and not following.done()
+            time.sleep(0.2)
+
+    inbox = deliver("device_readings", reading("cpu", "1", "02 10:00"))
+    with ThreadPoolExecutor(1) as pool:
+        following = pool.submit(loads.follow_hourly_peaks, spark, inbox, warehouse.folder, "1 second")
+        try:
+            await_peak(1)
+            deliver("device_readings", reading("cpu", "2", "02 10:01"))
+            await_peak(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows(following.result(), "peak_value") == [2]

@@ -1,7 +1,5 @@
 """Modifiers, the groups they are offered in, and the items that open those groups."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from trayline.jobs import job
 from trayline.operators.graph import breadth_first
 from trayline.operators.ranking import first_per_key
 from trayline.operators.reshape import unnest
-from trayline.session import run_concurrently
+from trayline.session import map_concurrently, materialize_all
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import TableSpec, Warehouse
 
@@ -75,24 +73,19 @@ def item_groups(menu_items: DataFrame) -> DataFrame:
 
 
 def item_modifiers(menu_items: DataFrame, rules: DataFrame) -> DataFrame:
-    """The modifiers in each item's own groups. Groups of other catalogs do not apply."""
+    """The modifiers in each item's own groups, with their rules. Groups of other catalogs do not apply."""
     return item_groups(menu_items).join(rules, ["catalogid", "modifiergroupid"])
 
 
-def bridge_rows(menu_items: DataFrame, rules: DataFrame) -> DataFrame:
-    """The item-group-modifier bridge, with the item's limits and the default flag."""
-    return item_modifiers(menu_items, rules).select(
-        *ITEM_MODIFIER_BRIDGE.keys, "catalogid", "item_min_selection", "item_max_selection", "is_default"
-    )
-
-
 def reachable_modifiers(menu_items: DataFrame, rules: DataFrame) -> DataFrame:
     """Every modifier that can be reached from an item through nested groups, at its least depth.
 
     The search runs between groups, which many items share, and is expanded to items afterwards.
     """
-    offered, links = rules.where(IS_OFFERED), item_groups(menu_items)
-    entries = links.selectExpr("menuitemid", "catalogid", "modifiergroupid AS root")
+    offered, entries = materialize_all(
+        rules.where(IS_OFFERED).select("catalogid", *RULE_KEY, "nested_group_id"),
+        item_groups(menu_items).selectExpr("menuitemid", "catalogid", "modifiergroupid AS root"),
+    )
     openings = offered.where("nested_group_id IS NOT NULL").selectExpr(
         "catalogid", "modifiergroupid AS node", "nested_group_id AS target", "modifierid AS label"
     )
@@ -110,15 +103,17 @@ def reachable_modifiers(menu_items: DataFrame, rules: DataFrame) -> DataFrame:
 def dim_modifier_rules(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the modifier, group and bridge dimensions, and return the rule for each modifier in each group."""
     feed, warehouse = Feeds(spark, source_dir).modifier_feed, Warehouse(spark, warehouse_dir)
-    return modifier_rules(*run_concurrently(spark, [partial(part.merge, warehouse, feed) for part in _RULE_PARTS]))
+    return modifier_rules(*map_concurrently(spark, lambda part: part.merge(warehouse, feed), _RULE_PARTS))
 
 
 @job
 def item_modifier_bridge(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the bridge that says which modifiers each item offers, and which of them come by default."""
     feeds = Feeds(spark, source_dir)
-    bridge = bridge_rows(MENU_ITEMS.current(feeds.menu_feed), current_rules(feeds.modifier_feed))
-    return Warehouse(spark, warehouse_dir)[ITEM_MODIFIER_BRIDGE].replace(bridge)
+    bridge = item_modifiers(MENU_ITEMS.current(feeds.menu_feed), current_rules(feeds.modifier_feed))
+    stored = Warehouse(spark, warehouse_dir)[ITEM_MODIFIER_BRIDGE].replace(bridge)
+    link = ("catalogid", "item_min_selection", "item_max_selection", "is_default")
+    return stored.select(*ITEM_MODIFIER_BRIDGE.keys, *link)
 
 
 @job

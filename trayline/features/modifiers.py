@@ -1,19 +1,18 @@
 """Modifiers as models see them: what can be chosen, what was shown and what was bought."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trayline.dimensions.menu import location_catalogs
-from trayline.dimensions.modifiers import ITEM_MODIFIER_BRIDGE, RULE_KEY, bridge_rows, item_modifiers
+from trayline.dimensions.modifiers import ITEM_MODIFIER_BRIDGE, RULE_KEY, item_modifiers
 from trayline.dimensions.organizations import owned, tenant_scope
 from trayline.facts.lines import LINE_MODIFIER_KEY
 from trayline.facts.modifiers import IMPRESSION_KEY, with_inferred_action
 from trayline.functions.times import date_parts, week_start
 from trayline.jobs import job
-from trayline.session import run_concurrently
+from trayline.operators.skew import fan_out_join
 from trayline.sources.warehouse import TableSpec
 from trayline.star import Star
 
@@ -25,10 +24,9 @@ def tenant_catalogs(star: Star, tenant: str | None = None) -> DataFrame:
     return owned(location_catalogs(star.listings), star.sites).where(tenant_scope(tenant))
 
 
-def catalog_rows(star: Star, tenant: str | None = None) -> DataFrame:
-    """Every item, group and modifier in the catalogs that each location uses."""
-    choices = item_modifiers(star.menu_items, star.modifier_rules)
-    return tenant_catalogs(star, tenant).join(choices, "catalogid").select(
+def catalog_rows(catalogs: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Every item, group and modifier in the ``catalogs`` that each location uses."""
+    return fan_out_join(catalogs, bridge, ["catalogid"]).select(
         *CATALOG_FEATURES.keys,
         "organizationid", "catalogid", "item_min_selection", "item_max_selection",
         "modifiergroupname", "min_selection", "max_selection",
@@ -101,12 +99,9 @@ def modifier_catalog_features(
 ) -> DataFrame:
     """Rebuild the item-modifier bridge, and the modifier choices of one organisation or location, or of all."""
     star = Star(spark, source_dir, warehouse_dir)
+    bridge = star.warehouse[ITEM_MODIFIER_BRIDGE].replace(item_modifiers(star.menu_items, star.modifier_rules))
     table = star.warehouse[CATALOG_FEATURES]
-    writes = [
-        partial(star.warehouse[ITEM_MODIFIER_BRIDGE].replace, bridge_rows(star.menu_items, star.modifier_rules)),
-        partial(table.replace_where, tenant_scope(tenant), catalog_rows(star, tenant)),
-    ]
-    run_concurrently(spark, writes)
+    table.replace_where(tenant_scope(tenant), catalog_rows(tenant_catalogs(star, tenant), bridge))
     return table.read()
 
 

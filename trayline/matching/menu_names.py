@@ -14,7 +14,7 @@ from trayline.jobs import job
 from trayline.operators.ranking import top_per_key
 from trayline.operators.reshape import union_labelled
 from trayline.operators.similarity import jaccard_join
-from trayline.operators.skew import as_lookup, distinct_keys
+from trayline.operators.skew import as_lookup, distinct_keys, fan_out_join
 from trayline.session import materialize_all
 from trayline.sources.warehouse import TableSpec
 from trayline.star import Star
@@ -146,5 +146,5 @@ def match_modifiers_to_items(
     candidates = similar_items(food_modifiers(star.modifier_rules, menu_items), menu_items, min_similarity, CANDIDATES)
     matches = best_matches(candidates, min_score)
     table = star.warehouse[MODIFIER_MATCHES]
-    table.replace_where(tenant_scope(tenant), catalogs.join(matches, "catalogid"))
+    table.replace_where(tenant_scope(tenant), fan_out_join(catalogs, matches, ["catalogid"]))
     return table.read().select("locationid", *matches.columns)

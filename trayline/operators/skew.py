@@ -21,3 +21,16 @@ def as_lookup(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct ``keys`` of ``rows``, as a lookup."""
     return as_lookup(rows.select(*keys).distinct(), keys)
+
+
+def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = 256) -> DataFrame:
+    """An inner join in which both sides have many rows per key, salted as far as each key needs.
+
+    Adaptive execution judges skew by a join's input, and misses a key whose rows are few but
+    multiply. Here a key gets one salt for every ``rows_per_salt`` left rows and its right rows are
+    repeated for each, so a hot key is spread out while ordinary keys are not copied at all.
+    """
+    salts = as_lookup(left.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts")), keys)
+    spread = left.join(salts, list(keys)).withColumn("_salt", F.pmod(F.xxhash64(*left.columns), "_salts"))
+    repeated = right.join(salts, list(keys)).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
+    return spread.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"]).drop("_salt")

@@ -36,8 +36,8 @@ class Dataset:
     @property
     def spec(self) -> TableSpec:
         """Where and how the dataset is stored."""
-        levels = 3 if self.date else 2 if self.per_location else 1
-        return TableSpec(f"training/{self.name}", partition_by=tuple(_FOLDERS)[:levels])
+        applies = {"organization": True, "location": self.per_location, "week": self.date}
+        return TableSpec(f"training/{self.name}", partition_by=tuple(folder for folder in _FOLDERS if applies[folder]))
 
     def export(self, star: Star, tenant: str | None, week: str | None) -> DataFrame:
         """Replace the slices of a tenant and week, in one write for all of them, and return their rows."""

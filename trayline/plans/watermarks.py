@@ -55,7 +55,7 @@ def load_deltas(warehouse: Warehouse, arrivals: Mapping[str, DataFrame], overlap
 
     Returns one row per entity with the marks and counts, including the keys that were missed.
     """
-    loads = (partial(_append_delta, warehouse, entity, rows, overlap) for entity, rows in arrivals.items())
+    loads = [partial(_append_delta, warehouse, entity, rows, overlap) for entity, rows in arrivals.items()]
     outcomes = materialize(union_all(run_concurrently(warehouse.spark, loads)))
     raise_marks(warehouse, outcomes.selectExpr("table_name", "mark_after AS mark"))
     return outcomes.drop("table_name")

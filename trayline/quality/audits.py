@@ -1,7 +1,6 @@
 """Audit trails: of table copies, and of changes to menus."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,8 +8,8 @@ from pyspark.sql import functions as F
 from trayline.jobs import job
 from trayline.operators.changes import change_log
 from trayline.operators.ranking import latest_by_key
-from trayline.operators.reshape import union_all
-from trayline.session import run_concurrently
+from trayline.operators.reshape import union_labelled
+from trayline.session import map_concurrently
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import TableSpec, Warehouse
 
@@ -33,21 +32,23 @@ def _sync_copy(warehouse: Warehouse, name: str, source: DataFrame) -> DataFrame:
     before = table.read_or(source)
     mark = before.agg(F.max("syscosmosts")).first()[0]
     table.append(source if mark is None else source.where(F.col("syscosmosts") > mark))
-    return union_all(
-        rows.selectExpr(
-            f"'{name}' AS table_name", f"'{stage}' AS audit_stage", "count(*) AS record_count",
-            "max(syscosmosts) AS max_version", f"max(string({source.columns[0]})) AS max_id",
-        )
-        for stage, rows in {"source": source, "before": before, "after": table.read()}.items()
+    measures = (
+        F.count("*").alias("record_count"),
+        F.max("syscosmosts").alias("max_version"),
+        F.max(F.col(source.columns[0]).cast("string")).alias("max_id"),
     )
+    stages = {"source": source, "before": before, "after": table.read()}
+    return union_labelled({stage: rows.agg(*measures) for stage, rows in stages.items()}, "audit_stage")
 
 
 def sync_copies(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> DataFrame:
     """Append to each copy the source rows newer than its newest; store and return the audit of all stages."""
-    audits = run_concurrently(warehouse.spark, (partial(_sync_copy, warehouse, *source) for source in sources.items()))
+    audits = map_concurrently(warehouse.spark, lambda name: _sync_copy(warehouse, name, sources[name]), sources)
     measures = F.struct("record_count", "max_version", "max_id")
     of_source = F.max(F.when(F.expr("audit_stage = 'source'"), measures)).over(Window.partitionBy("table_name"))
-    return warehouse[COPY_AUDITS].append(union_all(audits).withColumn("matches_source", measures == of_source))
+    stages = union_labelled(dict(zip(sources, audits)), "table_name")
+    judged = stages.withColumns({"matches_source": measures == of_source, "audited_at": F.current_timestamp()})
+    return warehouse[COPY_AUDITS].append(judged).drop("audited_at")
 
 
 @job

@@ -8,11 +8,11 @@ from trayline.jobs import job
 from trayline.operators.merge import with_matches
 from trayline.operators.ranking import first_per_key
 from trayline.operators.reshape import union_all
-from trayline.session import cached
+from trayline.session import cached, map_concurrently
 from trayline.sources.bookkeeping import FolderRegistry
 from trayline.sources.feeds import Feeds
-from trayline.sources.warehouse import TableSpec, Warehouse
-from trayline.staging.entities import ENTITIES, ORDER_KEY, identified
+from trayline.sources.warehouse import Table, TableSpec, Warehouse
+from trayline.staging.entities import ENTITIES, ORDER_KEY, Entity, identified
 
 LINEAGE = (*ORDER_KEY, "orderid", "ordersessionid", "orderdateutc", "istestorder", "syscosmosts", "bronze_folderpath")
 
@@ -32,8 +32,15 @@ def stage_documents(warehouse: Warehouse, order_docs: DataFrame) -> None:
         claimed = with_matches(docs, claims.read(), ORDER_KEY)
         docs = claimed.where("claimed_by IS NULL OR claimed_by = bronze_folderpath")
     with cached(docs):
-        claims.insert_new(docs.selectExpr(*ORDER_KEY, "bronze_folderpath AS claimed_by"))
-        warehouse.insert_new({STAGED[entity.name]: entity.rows(docs, LINEAGE) for entity in ENTITIES})
+        # A document without a claim cannot be in any table yet, so only a retry has to search them.
+        is_retry = claims.exists and not docs.where("claimed_by IS NOT NULL").isEmpty()
+        write = Table.insert_new if is_retry else Table.append
+
+        def stage(entity: Entity) -> None:
+            write(warehouse[STAGED[entity.name]], entity.rows(docs, LINEAGE))
+
+        write(claims, docs.selectExpr(*ORDER_KEY, "bronze_folderpath AS claimed_by"))
+        map_concurrently(warehouse.spark, stage, ENTITIES)
 
 
 def staged_rows(warehouse: Warehouse) -> DataFrame:
