@@ -33,11 +33,11 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A sub-command for every job."""
-    parser = argparse.ArgumentParser(prog="python -m trayline", description="Run a job of the kiosk warehouse.")
+def build_parser(package: str = "trayline") -> argparse.ArgumentParser:
+    """A sub-command for every job of ``package``."""
+    parser = argparse.ArgumentParser(prog=f"python -m {package}", description="Run one job.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, function in all_jobs().items():
+    for name, function in all_jobs(package).items():
         description = inspect.getdoc(function)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(function=function)
@@ -46,9 +46,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, package: str = "trayline") -> None:
     """Run one job, then show or write what it returns."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(package).parse_args(arguments))
     function, output = options.pop("function"), options.pop("output")
     result = function(build_session(), **options)
     if result is None:

@@ -5,6 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# As a hash table, this many rows of a few short columns take about 100 MB.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_few(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Count stored, narrow ``rows`` and mark them for broadcast up to ``limit``; more are joined by shuffle."""
+    return F.broadcast(rows) if rows.count() <= limit else rows
+
 
 def as_lookup(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, fit to be joined to a table in which one of the ``keys`` may be hot.

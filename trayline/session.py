@@ -48,10 +48,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return tune(builder.config(map=dict(settings or {})).getOrCreate())
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply the library's defaults to every setting that the session has not chosen itself."""
+def tune(spark: SparkSession, extra: Mapping[str, str] | None = None) -> SparkSession:
+    """Apply the library's defaults, and ``extra`` ones, to every setting that the session has not chosen itself."""
     defaults = RUNTIME_DEFAULTS | LOCAL_DEFAULTS if _is_local(spark) else RUNTIME_DEFAULTS
-    for name, value in defaults.items():
+    for name, value in (defaults | dict(extra or {})).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
