@@ -16,13 +16,15 @@ from trayline.llm.batches import offsets_of
 _UNSEEN, _LETTER, _DIGIT, _SIGN, _SPACE = range(5)
 _EXAMPLES = {_LETTER: "a", _DIGIT: "0", _SIGN: "!"}
 _CONTRACTION = re.compile("'(?:s|t|re|ve|m|ll|d)")
+_MATCHES_NOTHING = r"\A(?!)"
 
 
 class WordSplitter:
     """Splits texts, and remembers the kind of each character that it has met."""
 
     def __init__(self, special_tokens: Sequence[str]):
-        self._special = "|".join(map(re.escape, sorted(special_tokens, key=len, reverse=True)))
+        longest_first = sorted(special_tokens, key=len, reverse=True)
+        self._special = re.compile("|".join(map(re.escape, longest_first)) or _MATCHES_NOTHING)
         self._kinds = np.full(0x110000, _UNSEEN, np.uint8)
 
     def _kinds_of(self, points: np.ndarray) -> np.ndarray:
@@ -38,7 +40,11 @@ class WordSplitter:
         joined = "".join(texts)
         points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
         text_offsets = offsets_of(np.fromiter(map(len, texts), np.int64))
-        specials = [match.span() for match in re.finditer(self._special, joined)] if self._special else []
+        specials = [
+            (offset + match.start(), offset + match.end())
+            for text, offset in zip(texts, text_offsets.tolist())
+            for match in self._special.finditer(text)
+        ]
 
         # No rule looks across a wall: the edge of a text or of a special token.
         walls = np.zeros(len(points) + 1, bool)
