@@ -58,11 +58,13 @@ class OrdinalModel(NamedTuple):
 
 
 def _strongest_columns(rows: SparseRows, grades: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The columns that correlate most with the grades, and the size of each correlation."""
+    """The columns that correlate most with passing any one threshold, and the size of that correlation."""
     numbers, columns = pd.factorize(rows.columns)
-    centred = grades - grades.mean()
-    covariance = rows._replace(columns=numbers).column_sums(centred)
-    strength = np.abs(covariance) / np.sqrt(np.bincount(numbers, rows.values**2) * (centred @ centred + 1))
+    numbered, norms = rows._replace(columns=numbers), np.sqrt(np.bincount(numbers, rows.values**2))
+    strength = np.zeros(len(columns))
+    for grade in np.unique(grades)[1:]:
+        passed = (grades >= grade) - np.mean(grades >= grade)
+        strength = np.maximum(strength, np.abs(numbered.column_sums(passed)) / norms / np.linalg.norm(passed))
     best = np.argsort(-strength, kind="stable")[:limit]
     return columns[best], strength[best]
 
