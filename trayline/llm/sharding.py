@@ -136,7 +136,7 @@ def _stored_size() -> Column:
 
 def write_shards(docs: DataFrame, folder: str, shards: int) -> None:
     """Write whole ``docs`` (doc_id, text) to a new ``folder`` as ``shard=N`` folders. Equal texts stay together."""
-    sharded = assign_shards(docs, shards, _stored_size(), _content(), F.col("doc_id"))
+    sharded = assign_shards(docs, shards, _stored_size(), F.xxhash64(_content()), F.col("doc_id"))
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
