@@ -5,6 +5,7 @@ in the content: text escaped, attachments as placeholders. No text can forge a m
 """
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,8 @@ def _join_texts(parts: Column) -> Column:
         last = F.try_element_at(joined, F.lit(-1))
         longer = F.array(last.withField("text", F.concat_ws("", last.text, part.text)))
         extended = F.concat(F.slice(joined, 1, F.size(joined) - 1), longer)
-        return F.when(last.isNotNull() & is_text(last) & is_text(part), extended).otherwise(F.array_append(joined, part))
+        continues = last.isNotNull() & is_text(last) & is_text(part)
+        return F.when(continues, extended).otherwise(F.array_append(joined, part))
 
     begun = F.slice(F.array(F.get(parts, 0)), 1, 0)
     return F.coalesce(F.aggregate(F.array_compact(parts), begun, take), begun)
@@ -49,9 +51,8 @@ def _turn_pieces(visitor: PartVisitor, trained_role: str) -> Column:
 
 def _offsets(pieces: Column) -> Column:
     """Where each piece starts and the last one ends, in code points."""
-    return F.aggregate(
-        pieces, F.lit([0]).cast("array<int>"), lambda at, one: F.array_append(at, F.element_at(at, -1) + F.length(one.text))
-    )
+    first = F.lit([0]).cast("array<int>")
+    return F.aggregate(pieces, first, lambda at, one: F.array_append(at, F.element_at(at, -1) + F.length(one.text)))
 
 
 def format_chats(
@@ -79,15 +80,17 @@ def format_chats(
     def place(one: Column, index: Column) -> Column:
         return one.withField("start", F.get("offsets", index)).withField("end", F.get("offsets", index + 1))
 
-    def picked(condition, *fields: str) -> Column:
+    def picked(condition: Callable[[Column], Column], *fields: str) -> Column:
         return F.transform(F.filter("pieces", condition), lambda one: F.struct(*(one[f].alias(f) for f in fields)))
 
+    loss_spans = picked(lambda one: one.trained & (one.end > one.start), "start", "end")
+    attachments = picked(lambda one: one.type.isin(*ATTACHMENT_TYPES), "type", "uri", "start", "end", "tokens")
     return laid_out.withColumn("pieces", F.transform("pieces", place)).select(
         "conv_id",
         "segment",
         F.array_join("pieces.text", "").alias("text"),
-        picked(lambda one: one.trained & (one.end > one.start), "start", "end").alias("loss_spans"),
-        picked(lambda one: one.type.isin(*ATTACHMENT_TYPES), "type", "uri", "start", "end", "tokens").alias("attachments"),
+        loss_spans.alias("loss_spans"),
+        attachments.alias("attachments"),
         F.aggregate("pieces.tokens", F.lit(0).cast("long"), lambda total, tokens: total + tokens).alias("n_tokens"),
     )
 

@@ -135,7 +135,8 @@ def link_embeddings(
     rows = materialize(one_per_id(embeddings, "label").withColumn("fingerprint", F.when(usable, fingerprint)))
     firsts = rows.where("fingerprint IS NOT NULL").groupBy("fingerprint")
     firsts = materialize(firsts.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-    vectors = rows.selectExpr("vec_id AS id", "embedding", "label", "1 AS weight").join(firsts.drop("fingerprint"), "id")
+    vectors = rows.selectExpr("vec_id AS id", "embedding", "label", "1 AS weight")
+    vectors = vectors.join(firsts.select("id", "copies"), "id")
 
     buckets = shared_buckets(_postings(vectors, hashing))
     found = compare_in_tiles(
