@@ -34,7 +34,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources, of which null is one, have their weights. Copies keep their id."""
+    """Repeat or leave out documents until the sources, null among them, have their weights. Copies keep their id."""
     return _documents(repeat_documents(mix_sources(_documents(docs), word_count())))
 
 
