@@ -76,6 +76,23 @@ def test_payload_leaves_may_be_quoted_and_fail_alone(spark):
     assert_reads(spark, parsed["n"].try_cast("int"), cases)
 
 
+def test_a_payload_is_one_value_and_its_text_leaves_are_scalars(spark):
+    parsed = payloads.parse_payload(VALUE, "struct<a string, list array<struct<b string>>, raw string>", nested=["raw"])
+    # The broken documents are made up for the test.
+    cases = {
+        '{"a": "x"},{"a": "y"}': None,
+        '{"a": "x"}] oops': None,
+        '{"a": "x"} ],"more":[1': None,
+        '{"a": {"k": 1}}': None,
+        '{"a": [1]}': None,
+        '{"a": "[1]"}': "[1]",
+        '{"list": [{"b": {}}]}': None,
+        '{"list": [{"b": "{}"}]}': "{}",
+        '{"raw": [1]}': "[1]",
+    }
+    assert_reads(spark, F.coalesce(parsed["a"], F.get(parsed["list"], 0)["b"], parsed["raw"]), cases)
+
+
 def test_comma_list_is_distinct_and_sorted_by_code_point(spark):
     assert_reads(spark, text.comma_list(F.split(VALUE, ";")), {"b;;é;B;b": "B,b,é", ";": None, None: None})
 

@@ -46,17 +46,17 @@ ALL_MEASURES = MEASURES | {
 
 def _daily_reports(weather_days: DataFrame, entry_type: str) -> DataFrame:
     """The last usable call for each location and ``weatherdate``, with its hourly ``entries`` in key order."""
-    # The documents compress so well that one split holds minutes of parsing. So they are shuffled before they
-    # are parsed instead of after, by location alone, which has only one call a day.
-    calls = weather_days.where(F.col("weatherinfo").startswith('{"Date":')).repartition("locationid")
+    # The day is read off the head of a document, so that a filter on it spares the other days their parsing.
+    day = iso_date(F.regexp_extract("weatherinfo", r'^\{"Date":\s*"([^"]*)"', 1))
+    calls = weather_days.withColumn("weatherdate", day).where("weatherdate IS NOT NULL")
+    # The documents compress so well that one split holds minutes of parsing, so they are shuffled before it.
+    calls = calls.repartition("locationid", "weatherdate")
     calls = with_payload(calls, "weatherinfo", f"struct<Date string, Hours map<string,{entry_type}>>", "report")
     # One entry that is not an object nulls the whole typed map. Only then are the entries parsed one by one.
     as_text = parse_payload("weatherinfo", "struct<Hours map<string,string>>")["Hours"]
     hours = F.coalesce("report.Hours", F.transform_values(as_text, lambda _, text: parse_payload(text, entry_type)))
-    reports = calls.withColumns(
-        {"weatherdate": iso_date(F.col("report.Date")), "entries": F.sort_array(F.map_entries(hours))["value"]}
-    )
-    return latest_by_key(reports.where("weatherdate IS NOT NULL"), ["locationid", "weatherdate"], ["apicalldate"])
+    reports = calls.where("report.Date IS NOT NULL").withColumn("entries", F.sort_array(F.map_entries(hours))["value"])
+    return latest_by_key(reports, ["locationid", "weatherdate"], ["apicalldate"])
 
 
 def weather_hours(

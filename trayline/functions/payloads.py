@@ -4,17 +4,67 @@ Payloads are parsed once with every leaf declared as a string, then each leaf is
 own. A number may so come quoted, and one unfit value costs only its own field.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_payload(text: Column | str, data_type: str) -> Column:
-    """JSON text as a struct or map of ``data_type``; null when the text is not valid JSON."""
-    # from_json stops at the end of the first value. Inside brackets, trailing text is an error.
-    bracketed = F.concat(F.lit("["), text, F.lit("]"))
-    return F.get(F.from_json(bracketed, f"array<{data_type}>", STRICT_JSON), 0)
+def _column(text: Column | str) -> Column:
+    return F.col(text) if isinstance(text, str) else text
+
+
+def as_json_list(text: Column | str) -> Column:
+    """The text in brackets, which is a list of one value only if nothing follows the text's first value.
+
+    Spark's parsers stop at the end of the first value. Text that closes the bracket itself would
+    still slip through, so where it might, it has to parse between braces as well.
+    """
+    text = _column(text)
+    in_braces = F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.when(~text.rlike(r"\}\s*\]") | in_braces.isNotNull(), F.concat(F.lit("["), text, F.lit("]")))
+
+
+def _scalar_leaves(value: Column, tree: Column, data_type: DataType, nested: Collection[str]) -> Column:
+    """Null the text leaves that were an object or a list. Only for those that look so is the variant ``tree`` built."""
+    if isinstance(data_type, StructType):
+        fields = {name: value[name] for name in data_type.names}
+        for name in fields.keys() - nested:
+            branch = F.try_variant_get(tree, f"$.{name}", "variant")
+            fields[name] = _scalar_leaves(fields[name], branch, data_type[name].dataType, nested)
+        return F.when(value.isNotNull(), F.struct(*(field.alias(name) for name, field in fields.items())))
+    if isinstance(data_type, ArrayType):
+        items, inner = tree.try_cast("array<variant>"), data_type.elementType
+        return F.transform(value, lambda item, at: _scalar_leaves(item, F.get(items, at), inner, nested))
+    if isinstance(data_type, MapType):
+        entries, inner = tree.try_cast("map<string,variant>"), data_type.valueType
+        if inner == StringType():
+            return value
+        return F.transform_values(value, lambda key, item: _scalar_leaves(item, entries[key], inner, nested))
+    looks_nested = value.startswith("{") | value.startswith("[")
+    return F.when(~looks_nested, value).when(F.schema_of_variant(tree) == "STRING", value)
+
+
+def _values(text: Column | str, data_type: str) -> Column:
+    return F.from_json(as_json_list(text), f"array<{data_type}>", STRICT_JSON)
+
+
+def _only_value(values: Column, text: Column | str, data_type: str, nested: Collection[str]) -> Column:
+    value = _scalar_leaves(F.get(values, 0), F.try_parse_json(text), DataType.fromDDL(data_type), nested)
+    return F.when(F.size(values) == 1, value)
+
+
+def parse_payload(text: Column | str, data_type: str, nested: Collection[str] = ()) -> Column:
+    """JSON text as a struct or map of ``data_type``; null unless the text is exactly one valid value.
+
+    A leaf that is an object or a list reads as null. The fields named in ``nested``, and the values of
+    a map of strings, keep it as JSON text instead.
+    """
+    parsed_once = F.array(_values(text, data_type))
+    return F.transform(parsed_once, lambda values: _only_value(values, text, data_type, nested))[0]
 
 
 def leaf(path: str, data_type: str) -> Column:
@@ -25,8 +75,9 @@ def leaf(path: str, data_type: str) -> Column:
 
 
 def with_payload(rows: DataFrame, text: Column | str, data_type: str, name: str = "payload") -> DataFrame:
-    """Add the parsed payload as a column that later filters can use without parsing it again.
+    """Add :func:`parse_payload` as a column that later filters can use without parsing it again.
 
     Filters are pushed below a projection, each with its own copy of the parse, but not below a generator.
     """
-    return rows.withColumn(name, F.explode(F.array(parse_payload(text, data_type))))
+    parsed = rows.withColumn(name, F.explode(F.array(_values(text, data_type))))
+    return parsed.withColumn(name, _only_value(F.col(name), text, data_type, ()))
