@@ -13,10 +13,12 @@ from trayline.session import materialize
 SCORE_FROM = "2026-03-09"
 
 # Hashing bounds the model's size however many items and locations there are, and copes with unseen ones.
-MAX_FEATURES = 2**20
+HASHED_FEATURES = 2**18
 # Weights have a normal prior with this precision, so the penalty fades as examples accumulate.
 PRIOR_PRECISION = 10.0
-ITERATIONS = 20
+# The fit ends when the loss improves by less than this share. The iterations only guard against a runaway.
+TOLERANCE = 1e-4
+MAX_ITERATIONS = 1000
 
 
 def score_later_examples(examples: DataFrame, label: str, features: Sequence[str], score_from: str) -> DataFrame:
@@ -32,9 +34,12 @@ def score_later_examples(examples: DataFrame, label: str, features: Sequence[str
     if positives in (0, total):
         return later.withColumn("probability", F.lit((positives + 1) / (total + 2)))
 
-    width = min(MAX_FEATURES, 2 ** (total * len(features)).bit_length())
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=width)
-    regression = LogisticRegression(regParam=PRIOR_PRECISION / total, standardization=False, maxIter=ITERATIONS)
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
+    regression = LogisticRegression(
+        regParam=PRIOR_PRECISION / total, standardization=False, tol=TOLERANCE, maxIter=MAX_ITERATIONS
+    )
     model = regression.fit(hasher.transform(past).withColumn("label", F.col(label).cast("double")))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"The model of {label} has not converged after {MAX_ITERATIONS} iterations.")
     scored = model.transform(hasher.transform(later))
     return scored.select(*later.columns, vector_to_array("probability")[1].alias("probability"))
