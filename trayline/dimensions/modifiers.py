@@ -9,7 +9,8 @@ from trayline.jobs import job
 from trayline.operators.graph import breadth_first
 from trayline.operators.ranking import first_per_key
 from trayline.operators.reshape import unnest
-from trayline.session import map_concurrently, materialize_all
+from trayline.operators.skew import fan_out_join
+from trayline.session import map_concurrently, materialize, materialize_all
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import TableSpec, Warehouse
 
@@ -74,7 +75,7 @@ def item_groups(menu_items: DataFrame) -> DataFrame:
 
 def item_modifiers(menu_items: DataFrame, rules: DataFrame) -> DataFrame:
     """The modifiers in each item's own groups, with their rules. Groups of other catalogs do not apply."""
-    return item_groups(menu_items).join(rules, ["catalogid", "modifiergroupid"])
+    return fan_out_join(item_groups(menu_items), rules, ["catalogid", "modifiergroupid"])
 
 
 def reachable_modifiers(menu_items: DataFrame, rules: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def reachable_modifiers(menu_items: DataFrame, rules: DataFrame) -> DataFrame:
         .groupBy("menuitemid", "catalogid", F.col("node").alias("modifiergroupid"))
         .agg(F.expr("min(struct(depth, label)) AS path"))
     )
-    return opened.join(offered, ["catalogid", "modifiergroupid"]).selectExpr(
+    return fan_out_join(materialize(opened), offered, ["catalogid", "modifiergroupid"]).selectExpr(
         "menuitemid", *RULE_KEY, "path.depth AS nesting_depth", "path.label AS parent_modifier_id"
     )
 

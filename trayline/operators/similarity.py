@@ -10,8 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trayline.operators.skew import as_lookup
-from trayline.session import materialize
+from trayline.operators.skew import as_lookup, fan_out_join
+from trayline.session import materialize, materialize_all
 
 # Filters are loosened by this much, so that floating-point error can never lose a pair.
 _SLACK = 1e-9
@@ -42,10 +42,10 @@ def jaccard_join(left: DataFrame, right: DataFrame, tokenize: Callable[[str], Co
         )
 
     needed_overlap = f"{threshold / (1 + threshold)}D * (left_size + right_size) - {_SLACK}D"
-    # The optimizer takes an exploded side for as small as its input, and must not broadcast it.
+    # Stored, the prefixes have a true size. The optimizer would take an exploded side for as small as its input.
+    # A common token of a large block joins many texts with many, so it is salted.
     candidates = (
-        prefixes(left, "left")
-        .join(prefixes(right, "right").hint("merge"), ["token", "block"])
+        fan_out_join(*materialize_all(prefixes(left, "left"), prefixes(right, "right")), ["token", "block"])
         .where(f"least(left_rest, right_rest) >= {needed_overlap}")
         .select("block", "left_text", "right_text")
         .distinct()
