@@ -2,22 +2,21 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trayline.operators.changes import apply_loads
-from trayline.operators.merge import unseen
+from trayline.operators.merge import OVERWRITE, Policy, unseen
 from trayline.operators.numbering import assign_keys, greatest_key, number_rows
 from trayline.operators.ranking import latest_by_key
-from trayline.operators.reshape import union_all
 from trayline.operators.skew import as_lookup
 from trayline.session import cached, materialize
+from trayline.sources.bookkeeping import FolderRegistry
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import Table, TableSpec, Warehouse
 
-SEPARATE_LOADS = 4
-
 
 @dataclass(frozen=True)
 class FeedDimension:
@@ -36,6 +35,11 @@ class FeedDimension:
     surrogate: str | None = None
     prepare: Callable[[DataFrame], DataFrame] = lambda feed: feed
 
+    @property
+    def load_log(self) -> TableSpec:
+        """How many members each load inserted, updated and left unchanged."""
+        return TableSpec(f"{self.table.name}_loads", ("sysinserttime",))
+
     def _keyed(self, feed: DataFrame) -> DataFrame:
         return self.prepare(feed).where(" AND ".join(f"{key} IS NOT NULL" for key in self.table.keys))
 
@@ -44,48 +48,33 @@ class FeedDimension:
         keys = self.table.keys
         return as_lookup(latest_by_key(self._keyed(feed), keys, ("sysinserttime", *self.version)), keys)
 
-    def merged(self, warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-        """The stored members with the loads in ``feed`` applied, and the ``changes`` these made."""
-        table = warehouse[self.table]
-        loads = latest_by_key(self._keyed(feed), (*self.table.keys, "sysinserttime"), self.version)
-        loads = loads.selectExpr(*self.table.keys, *self.attributes, *self.unstamped, "sysinserttime AS loaded_at")
-        return apply_loads(table.read() if table.exists else None, loads, self.table.keys, self.attributes)
-
-    def store(self, warehouse: Warehouse, merged: DataFrame) -> DataFrame:
-        """Number the new members of a :meth:`merged` result, earlier loads first, and store it."""
-        members = merged.drop("changes")
-        if self.surrogate:
-            members = assign_keys(members, ("inserted_at", *self.table.keys), self.surrogate)
-        return warehouse[self.table].replace(members)
-
     def merge(self, warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-        """Apply the loads in ``feed`` to the stored dimension in one write, and return its rows."""
-        merged = self.merged(warehouse, feed)
-        # Numbering reads the members several times.
-        return self.store(warehouse, materialize(merged) if self.surrogate else merged)
+        """Apply the feed's pending loads to the stored dimension in time order, and return its rows.
+
+        Any number of loads is one pass and one write. With none pending, nothing is written.
+        """
+        # A load is registered like a folder, under its time.
+        loads = feed.selectExpr("*", "string(sysinserttime) AS bronze_folderpath")
+        FolderRegistry(warehouse, self.table.name).load_pending(partial(self._apply, warehouse), loads)
+        return warehouse[self.table].read()
+
+    def _apply(self, warehouse: Warehouse, feed: DataFrame) -> None:
+        """The counts are logged before the members are stored: once they are, a repeat finds no changes."""
+        table, keys = warehouse[self.table], self.table.keys
+        loads = latest_by_key(self._keyed(feed), (*keys, "sysinserttime"), self.version)
+        loads = loads.selectExpr(*keys, *self.attributes, *self.unstamped, "sysinserttime AS loaded_at")
+        merged = materialize(apply_loads(table.read() if table.exists else None, loads, keys, self.attributes))
+        changes = merged.select(F.inline("changes")).groupBy(F.col("loaded_at").alias("sysinserttime"))
+        counts = (F.count_if(F.col("change") == kind).alias(kind) for kind in ("inserted", "updated", "unchanged"))
+        warehouse[self.load_log].insert_new(changes.agg(*counts))
+        members = merged.drop("changes")
+        table.replace(assign_keys(members, ("inserted_at", *keys), self.surrogate) if self.surrogate else members)
 
     def refresh(self, warehouse: Warehouse, feeds: Feeds) -> DataFrame:
-        """Merge the feed's loads into the stored dimension one after another, and return its members."""
-        feed = feeds.read(self.feed)
-        for load in load_sequence(feed):
-            self.merge(warehouse, feed.where(load))
+        """:meth:`merge` the dimension's feed, and return its members without their bookkeeping."""
         surrogate = [self.surrogate] if self.surrogate else []
         columns = (*self.table.keys, *surrogate, *self.attributes, "inserted_at", "updated_at")
-        return warehouse[self.table].read().selectExpr(*columns)
-
-
-def load_sequence(*feeds: DataFrame) -> list[str]:
-    """SQL conditions that pick the feeds' loads one by one, oldest first.
-
-    With more than ``SEPARATE_LOADS`` loads, the first condition takes the whole older backlog.
-    The outcome is the same, as a merge applies the loads it is given in order.
-    """
-    loads = union_all(feed.select("sysinserttime") for feed in feeds).distinct()
-    newest = loads.orderBy(F.desc("sysinserttime")).limit(SEPARATE_LOADS).collect()
-    times = [f"TIMESTAMP_NTZ '{row.sysinserttime}'" for row in reversed(newest)]
-    if not times:
-        return ["true"]
-    return [f"sysinserttime <= {times[0]}", *(f"sysinserttime = {time}" for time in times[1:])]
+        return self.merge(warehouse, feeds.read(self.feed)).selectExpr(*columns)
 
 
 def append_members(table: Table, found: DataFrame, surrogate: str) -> DataFrame:
@@ -97,10 +86,10 @@ def append_members(table: Table, found: DataFrame, surrogate: str) -> DataFrame:
     return table.read()
 
 
-def upsert_members(table: Table, found: DataFrame, surrogate: str) -> DataFrame:
+def upsert_members(table: Table, found: DataFrame, surrogate: str, policy: Policy = OVERWRITE) -> DataFrame:
     """Like :func:`append_members`, but known members take the attributes in ``found``."""
     if not table.exists:
         return append_members(table, found, surrogate)
     with cached(found):
-        table.update(found)
+        table.update(found, policy=policy)
         return append_members(table, found, surrogate)

@@ -6,31 +6,36 @@ from pyspark.sql import functions as F
 from trayline.dimensions.kiosks import KIOSKS
 from trayline.dimensions.organizations import locations
 from trayline.facts.lines import LINES, PLACEHOLDER
-from trayline.facts.orders import CHILD_CONTEXT, FROM_EVENTS, ORDERS, complete_headers
+from trayline.facts.orders import CHILD_CONTEXT, FROM_EVENTS, ORDERS, by_order, complete_headers
 from trayline.facts.timings import SESSION_KEY, session_pages, with_page_timings
 from trayline.functions.numbers import MONEY
 from trayline.functions.payloads import parse_payload
 from trayline.functions.times import iso_time
 from trayline.jobs import job
+from trayline.operators.merge import concerning
 from trayline.operators.ranking import latest_by_key
 from trayline.operators.skew import distinct_keys
+from trayline.session import cached
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import Warehouse
-from trayline.staging.entities import ORDER_KEY
 from trayline.staging.events import EVENT_VERSION, kiosk_events
 
 _LOCAL_COLUMNS = ("orderdatelocal", "dateid", "businessdate")
+_ENDING_TYPE = "struct<order struct<sessionId string>, channel string>"
 _ENDS_ORDER = """token <> '' AND eventcategory IN ('Order', 'insight')
     AND eventtype IN ('Cancelled', 'OrderCancelled', 'Abandoned', 'Exception')"""
 
 
-def abandoned_sessions(events: DataFrame, kiosks: DataFrame) -> DataFrame:
-    """An order header for the newest cancellation or abandonment in each session on a non-test kiosk."""
+def order_endings(events: DataFrame, kiosks: DataFrame) -> DataFrame:
+    """Every delivery of a cancellation or abandonment on a non-test kiosk."""
     real_devices = distinct_keys(kiosks.where("NOT istestkiosk"), ["kioskid"]).toDF("device")
-    endings = kiosk_events(events, _ENDS_ORDER).join(real_devices, "device", "left_semi")
+    return kiosk_events(events, _ENDS_ORDER).join(real_devices, "device", "left_semi")
+
+
+def ending_headers(endings: DataFrame) -> DataFrame:
+    """A zero-value order header for each ending. Its order id is a bare 'ord-' where the payload names no session."""
     return (
-        latest_by_key(endings, ["locationid", "token"], EVENT_VERSION)
-        .withColumn("payload", parse_payload("eventdata", "struct<order struct<sessionId string>, channel string>"))
+        endings.withColumn("payload", parse_payload("eventdata", _ENDING_TYPE))
         .withColumn("orderdateutc", iso_time("eventinstant"))
         .selectExpr(
             "locationid",
@@ -38,7 +43,7 @@ def abandoned_sessions(events: DataFrame, kiosks: DataFrame) -> DataFrame:
             "concat('abort-', id) AS transactionheaderid",
             "device AS kioskid",
             "string(NULL) AS frequentcustomerid",
-            "concat('ord-', coalesce(nullif(payload.order.sessionId, ''), token)) AS orderid",
+            "concat('ord-', coalesce(payload.order.sessionId, '')) AS orderid",
             "if(eventtype IN ('Abandoned', 'Exception'), 'Abandoned', 'Cancelled') AS orderstatus",
             "decode(try_cast(payload.channel AS int), 1, 'OnlineOrdering', 2, 'External', 'Kiosk') AS channel",
             "orderdateutc",
@@ -47,13 +52,18 @@ def abandoned_sessions(events: DataFrame, kiosks: DataFrame) -> DataFrame:
             "syscosmosts",
             "bronze_folderpath",
         )
+        .withColumns(dict.fromkeys(_LOCAL_COLUMNS, F.lit(None)))
     )
 
 
-def abandoned_headers(events: DataFrame, sessions: DataFrame, kiosks: DataFrame, sites: DataFrame) -> DataFrame:
-    """:func:`abandoned_sessions` with local times and the page timings of their ``sessions``."""
-    undated = abandoned_sessions(events, kiosks).withColumns(dict.fromkeys(_LOCAL_COLUMNS, F.lit(None)))
-    return complete_headers(with_page_timings(undated, sessions), sites)
+def abandoned_sessions(events: DataFrame, kiosks: DataFrame) -> DataFrame:
+    """The header of the newest ending in each session."""
+    return ending_headers(latest_by_key(order_endings(events, kiosks), ["locationid", "token"], EVENT_VERSION))
+
+
+def abandoned_headers(abandoned: DataFrame, sessions: DataFrame, sites: DataFrame) -> DataFrame:
+    """:func:`abandoned_sessions` with repaired ids, local times and the page timings of their ``sessions``."""
+    return complete_headers(with_page_timings(abandoned, sessions), sites)
 
 
 def stored_abandoned(warehouse: Warehouse) -> DataFrame:
@@ -61,13 +71,9 @@ def stored_abandoned(warehouse: Warehouse) -> DataFrame:
     return warehouse[ORDERS].read().where(f"sourceid = {FROM_EVENTS}")
 
 
-def load_abandoned(warehouse: Warehouse, headers: DataFrame) -> None:
-    """Append one header per session not abandoned before, then give each a zero-quantity line.
-
-    The line keeps abandoned orders in reports that join headers to lines.
-    """
-    warehouse[ORDERS].insert_new(headers, (*SESSION_KEY, "sourceid"))
-    placeholders = stored_abandoned(warehouse).selectExpr(
+def placeholder_lines(headers: DataFrame) -> DataFrame:
+    """A zero-quantity line for each abandoned header, which keeps it in reports that join headers to lines."""
+    return headers.selectExpr(
         *CHILD_CONTEXT,
         "ordertotal",
         "transactionheaderid AS itemid",
@@ -76,7 +82,14 @@ def load_abandoned(warehouse: Warehouse, headers: DataFrame) -> None:
         "0 AS itemquantity",
         "ordertotal AS itemunitprice",
     )
-    warehouse[LINES].insert_new(placeholders, ORDER_KEY)
+
+
+def load_abandoned(warehouse: Warehouse, headers: DataFrame) -> None:
+    """Append one header per session not abandoned before, then the missing lines of these sessions."""
+    with cached(headers):
+        warehouse[ORDERS].insert_new(headers, (*SESSION_KEY, "sourceid"))
+        stored = concerning(stored_abandoned(warehouse), headers, SESSION_KEY)
+    warehouse[by_order(LINES)].insert_new(placeholder_lines(stored))
 
 
 @job
@@ -84,7 +97,7 @@ def abandoned_orders(spark: SparkSession, source_dir: str, warehouse_dir: str |
     """Store cancelled and abandoned sessions beside the placed orders, so that lost sales can be counted."""
     feeds, warehouse = Feeds(spark, source_dir), Warehouse(spark, warehouse_dir)
     events, kiosks, sites = feeds.device_events, KIOSKS.current(feeds.kiosk_feed), locations(feeds.org_feed)
-    load_abandoned(warehouse, abandoned_headers(events, session_pages(events), kiosks, sites))
+    load_abandoned(warehouse, abandoned_headers(abandoned_sessions(events, kiosks), session_pages(events), sites))
     return stored_abandoned(warehouse).selectExpr(
         *SESSION_KEY,
         "transactionheaderid", "kioskid", "orderid", "orderstatus", "channel", "orderdateutc", "orderdatelocal",

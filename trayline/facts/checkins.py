@@ -9,20 +9,24 @@ from trayline.functions.payloads import leaf, with_payload
 from trayline.functions.text import non_empty
 from trayline.functions.times import epoch_date, iso_time, local_time
 from trayline.jobs import job
-from trayline.operators.merge import Policy, keep, patch
+from trayline.operators.merge import Policy
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import TableSpec, Warehouse
 from trayline.staging.events import EVENT_VERSION, kiosk_events
 
 CHECKINS = TableSpec("fact_checkins", ("locationid", "orderid"), partition_by=("received_date",))
 
+_REPORT = "_report"
 _REQUEST_FIELDS = """OrderId string, Order struct<OrderIdentity struct<Name string, Phone string>>,
     Payments array<struct<TotalPaid string, PreTipTotal string, TipAmount string, PaymentIntegrationLabel string,
         TenderInfo struct<CardInfo struct<CardType string>>>>"""
 
 
 def checkins(events: DataFrame, sites: DataFrame) -> DataFrame:
-    """One row per order at an owned location. Each column has its latest non-null value among the check-ins."""
+    """One row per order at an owned location, with each column's latest non-null report as (recency, value).
+
+    The greater of two reports is the later, so check-ins combine alike in any order and over any loads.
+    """
     announced = kiosk_events(events, "lower(eventtype) = 'usercheckedin' AND lower(severity) = 'information'")
     requests = (
         with_payload(announced, "eventdata", f"struct<{_REQUEST_FIELDS}, request struct<{_REQUEST_FIELDS}>>")
@@ -34,7 +38,8 @@ def checkins(events: DataFrame, sites: DataFrame) -> DataFrame:
     values = {
         "kioskid": F.expr("device"),
         "ordersessionid": non_empty("token"),
-        "ordertime": iso_time("eventinstant"),
+        "ordertime": F.col("ordertime"),
+        "orderdatelocal": local_time("ordertime"),
         "customername": F.expr("request.Order.OrderIdentity.Name"),
         "customerphone": F.expr("request.Order.OrderIdentity.Phone"),
         "paymentstatus": F.expr("if(request.Payments IS NOT NULL AND payment IS NULL, 'unpaid', 'paid')"),
@@ -43,22 +48,28 @@ def checkins(events: DataFrame, sites: DataFrame) -> DataFrame:
         "paymentmethod": F.expr("payment.PaymentIntegrationLabel"),
         "paymentcardtype": F.expr("payment.TenderInfo.CardInfo.CardType"),
     }
-    latest = [F.expr(f"max_by({name}, recency) FILTER (WHERE {name} IS NOT NULL) AS {name}") for name in values]
+    recency = f"struct(ordertime, {', '.join(EVENT_VERSION)}) AS recency"
+    reports = [
+        F.expr(f"max(struct({recency}, {name} AS value)) FILTER (WHERE {name} IS NOT NULL) AS {name}{_REPORT}")
+        for name in values
+    ]
     return (
-        requests.withColumns(values)
-        .withColumn("recency", F.struct("ordertime", *EVENT_VERSION))
+        requests.join(sites.where("organizationid IS NOT NULL").select("locationid", "zone"), "locationid")
+        .withColumn("ordertime", iso_time("eventinstant"))
+        .withColumns(values)
         .groupBy("locationid", F.col("request.OrderId").alias("orderid"))
-        .agg(*latest, F.max("syscosmosts").alias("syscosmosts"))
-        .join(sites.where("organizationid IS NOT NULL").select("locationid", "zone"), "locationid")
-        .withColumns({"orderdatelocal": local_time("ordertime"), "received_date": epoch_date("syscosmosts")})
-        .drop("zone")
+        .agg(*reports, F.max("syscosmosts").alias("syscosmosts"))
     )
 
 
+def _with_values(rows: DataFrame) -> DataFrame:
+    values = {name.removesuffix(_REPORT): F.col(name)["value"] for name in rows.columns if name.endswith(_REPORT)}
+    return rows.withColumns(values | {"received_date": epoch_date("syscosmosts")})
+
+
 def load_checkins(warehouse: Warehouse, events: DataFrame, sites: DataFrame) -> None:
-    """Upsert check-ins. A later null never erases a stored value."""
-    policy = Policy(patch, {"syscosmosts": F.greatest, "received_date": keep})
-    warehouse[CHECKINS].upsert(checkins(events, sites), policy)
+    """Upsert check-ins. Neither a null nor an older check-in displaces a stored value."""
+    warehouse[CHECKINS].upsert(checkins(events, sites), Policy(F.greatest), derive=_with_values)
 
 
 @job

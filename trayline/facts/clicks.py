@@ -12,9 +12,11 @@ from trayline.facts.orders import kept_documents
 from trayline.functions.payloads import leaf, with_payload
 from trayline.functions.text import non_blank, non_empty
 from trayline.jobs import job
+from trayline.operators.merge import concerning
 from trayline.operators.ranking import first_per_key
 from trayline.operators.skew import as_lookup
 from trayline.session import cached, materialize, run_concurrently
+from trayline.sources.bookkeeping import FolderRegistry
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import TableSpec, Warehouse
 from trayline.staging.events import EVENT_VERSION, kiosk_events
@@ -23,6 +25,7 @@ CLICKS = event_table("fact_clicks")
 VIEWS = TableSpec("dim_view", ("viewname",))
 ELEMENTS = TableSpec("dim_element", ("sourceelementid", "elementname"))
 
+CLICK_SESSION = ["locationid", "eventtoken"]
 UNNAMED = "None"
 
 _ON_SCREEN = """eventmodule = 'kiosk'
@@ -69,30 +72,35 @@ def clicks(actions: DataFrame, sites: DataFrame) -> DataFrame:
     return winning_events(actions).where("has_payload").join(sites, "locationid", "left_semi")
 
 
+def first_orders(orders: DataFrame) -> DataFrame:
+    """The order with the least id in each session, as a lookup by :data:`CLICK_SESSION`."""
+    ordered = orders.where("ordersessionid IS NOT NULL").withColumnRenamed("ordersessionid", "eventtoken")
+    return as_lookup(first_per_key(ordered, CLICK_SESSION, ["transactionheaderid"]), CLICK_SESSION)
+
+
+def orders_of_sessions(order_docs: DataFrame, actions: DataFrame) -> DataFrame:
+    """The kept documents of the orders that were ever delivered under a session of ``actions``, however long ago."""
+    sessions = actions.withColumnRenamed("eventtoken", "kiosksessionid")
+    delivered = concerning(order_docs, sessions, ["locationid", "kiosksessionid"])
+    return kept_documents(concerning(order_docs, delivered, ["locationid", "id"]))
+
+
 def resolve_clicks(won: DataFrame, orders: DataFrame, views: DataFrame, elements: DataFrame) -> DataFrame:
     """Give :func:`clicks` the order type of their session's first order, and their screen and element keys."""
-    ordered = orders.where("ordersessionid IS NOT NULL").withColumnRenamed("ordersessionid", "eventtoken")
-    session = ["locationid", "eventtoken"]
-    session_types = first_per_key(ordered, session, ["transactionheaderid"]).select(*session, "ordertypeid")
     return (
-        won.join(as_lookup(session_types, session), session, "left")
+        won.join(first_orders(orders).select(*CLICK_SESSION, "ordertypeid"), CLICK_SESSION, "left")
         .join(views, list(VIEWS.keys), "left")
         .join(elements, list(ELEMENTS.keys), "left")
         .select(*EVENT_KEY, "deviceid", "dateid", *_ACTION, "ordertypeid", "view_key", "element_key", *_BOOKKEEPING)
     )
 
 
-def registered_actions(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    """The events' :func:`screen_actions`, after their screens and elements have been added to the dimensions."""
+def prepared_clicks(warehouse: Warehouse, events: DataFrame, order_docs: DataFrame, sites: DataFrame) -> DataFrame:
+    """The events' resolved clicks, after their screens and elements have been added to the dimensions."""
     actions = materialize(screen_actions(events))
-    extend_ui_dimensions(warehouse, actions)
-    return actions
-
-
-def load_clicks(warehouse: Warehouse, actions: DataFrame, sites: DataFrame, orders: DataFrame) -> None:
-    """Append the unseen clicks among :func:`registered_actions`."""
-    views, elements = warehouse[VIEWS].read(), warehouse[ELEMENTS].read()
-    warehouse[CLICKS].insert_new(resolve_clicks(clicks(actions, sites), orders, views, elements))
+    steps = [partial(extend_ui_dimensions, warehouse, actions), partial(orders_of_sessions, order_docs, actions)]
+    members, orders = run_concurrently(warehouse.spark, steps)
+    return resolve_clicks(clicks(actions, sites), orders, *members)
 
 
 @job
@@ -110,6 +118,9 @@ def dim_ui_members(spark: SparkSession, source_dir: str, warehouse_dir: str | No
 def clickstream(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append unseen screen actions, resolved to screen, element and order type, for studies of navigation."""
     feeds, warehouse = Feeds(spark, source_dir), Warehouse(spark, warehouse_dir)
-    actions = registered_actions(warehouse, feeds.device_events)
-    load_clicks(warehouse, actions, locations(feeds.org_feed), kept_documents(feeds.order_docs))
+
+    def load(events: DataFrame) -> None:
+        warehouse[CLICKS].insert_new(prepared_clicks(warehouse, events, feeds.order_docs, locations(feeds.org_feed)))
+
+    FolderRegistry(warehouse, CLICKS.name).load_pending(load, feeds.device_events)
     return warehouse[CLICKS].read().drop(*_BOOKKEEPING)

@@ -11,7 +11,7 @@ from trayline.functions.times import dateid, hour_start
 from trayline.jobs import job
 from trayline.operators.merge import Policy
 from trayline.operators.ranking import latest_by_key
-from trayline.sources.bookkeeping import advance_marks
+from trayline.sources.bookkeeping import FolderRegistry, advance_marks, with_arrival_folder
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import TableSpec, Warehouse
 
@@ -125,6 +125,11 @@ def stored_peaks(warehouse: Warehouse) -> DataFrame:
     return peaks.selectExpr(*HOURLY_PEAKS.keys, "peak.value AS peak_value", "peak.time AS peak_time")
 
 
+def reading_deliveries(feeds: Feeds) -> DataFrame:
+    """The readings, in folders by their hour of arrival."""
+    return with_arrival_folder(feeds.device_readings, "readings", F.col("inserttime"))
+
+
 def feed_live_kiosks(feeds: Feeds) -> DataFrame:
     """The kiosks that are live according to the feeds."""
     return live_kiosks(KIOSKS.current(feeds.kiosk_feed), locations(feeds.org_feed))
@@ -134,8 +139,12 @@ def feed_live_kiosks(feeds: Feeds) -> DataFrame:
 def device_state(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append unseen health reports as Up, Caution, Down or PartialUp states, the basis of uptime reporting."""
     feeds, warehouse = Feeds(spark, source_dir), Warehouse(spark, warehouse_dir)
-    warehouse[DEVICE_STATES].insert_new(device_states(feeds.device_readings, feed_live_kiosks(feeds)))
-    advance_marks(warehouse, [DEVICE_STATES])
+
+    def load(readings: DataFrame) -> None:
+        warehouse[DEVICE_STATES].insert_new(device_states(readings, feed_live_kiosks(feeds)))
+        advance_marks(warehouse, [DEVICE_STATES])
+
+    FolderRegistry(warehouse, DEVICE_STATES.name).load_pending(load, reading_deliveries(feeds))
     return warehouse[DEVICE_STATES].read().drop("utc_date")
 
 

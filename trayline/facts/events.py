@@ -8,7 +8,7 @@ from trayline.functions.text import non_empty
 from trayline.functions.times import dateid, iso_time
 from trayline.jobs import job
 from trayline.operators.ranking import latest_by_key
-from trayline.sources.bookkeeping import advance_marks
+from trayline.sources.bookkeeping import FolderRegistry, advance_marks
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import TableSpec, Warehouse
 from trayline.staging.events import ORDERING_APPLICATION, kiosk_events
@@ -21,14 +21,18 @@ EVENT_SORT_KEY = ("eventtoken", "eventinstant", "eventtype", "eventcategory", "l
 def event_table(name: str) -> TableSpec:
     """The layout of a table keyed by :data:`EVENT_KEY`.
 
-    Kiosk clocks go wrong by months, and daily folders would scatter such events over tiny files.
-    So folders are monthly, and file statistics on ``event_date`` narrow a search to the day.
+    Rows are written by the tasks that deduplicated them, so payloads are shuffled once. Each task
+    holds all days, and daily folders would scatter it over tiny files. So folders are monthly, and
+    files are sorted by ``event_date``, whose statistics narrow a search to the day's pages.
     """
-    return TableSpec(name, EVENT_SORT_KEY, partition_by=("event_month",), key_dates=("event_month", "event_date"))
+    dates = ("event_month", "event_date")
+    return TableSpec(name, EVENT_SORT_KEY, partition_by=("event_month",), key_dates=dates, sort_by=("event_date",))
 
 
 EVENTS = event_table("fact_events")
 
+_STORED_ONLY = ("eventdata", "event_time", "event_date", "event_month", "bronze_folderpath")
+
 
 def with_event_identity(events: DataFrame) -> DataFrame:
     """Add ``eventtoken`` and ``deviceid``, with stand-ins for a missing session token or device."""
@@ -61,10 +65,20 @@ def event_rows(events: DataFrame, links: DataFrame) -> DataFrame:
     return winning_events(with_event_identity(of_known_tenants(kiosk_events(events), links))).selectExpr(
         *EVENT_KEY,
         "companyid", "application", "eventmodule", "severity", "deviceid", "dateid", "syscosmosticks", "syscosmosts",
-        "eventdata", "event_time", "event_date", "event_month",
+        *_STORED_ONLY,
     )
 
 
+def load_event_facts(warehouse: Warehouse, feeds: Feeds) -> None:
+    """Append the unseen events of the pending folders, then advance the table's load mark."""
+
+    def load(events: DataFrame) -> None:
+        warehouse[EVENTS].insert_new(event_rows(events, tenant_links(feeds.org_feed)))
+        advance_marks(warehouse, [EVENTS])
+
+    FolderRegistry(warehouse, EVENTS.name).load_pending(load, feeds.device_events)
+
+
 def first_occurrences(fact_rows: DataFrame, application: str, module: str, category: str, event_type: str) -> DataFrame:
     """When an event of exactly this kind first occurred in each session, device and UTC hour."""
     kind = {"application": application, "eventmodule": module, "eventcategory": category, "eventtype": event_type}
@@ -76,11 +90,10 @@ def first_occurrences(fact_rows: DataFrame, application: str, module: str, categ
 
 @job
 def fact_events(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Append the unseen kiosk events of known tenants, then advance the table's load mark."""
-    feeds, warehouse = Feeds(spark, source_dir), Warehouse(spark, warehouse_dir)
-    warehouse[EVENTS].insert_new(event_rows(feeds.device_events, tenant_links(feeds.org_feed)))
-    advance_marks(warehouse, [EVENTS])
-    return warehouse[EVENTS].read().drop("eventdata", "event_time", "event_date", "event_month")
+    """Append the unseen kiosk events of known tenants from the folders that have not been loaded yet."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    load_event_facts(warehouse, Feeds(spark, source_dir))
+    return warehouse[EVENTS].read().drop(*_STORED_ONLY)
 
 
 @job

@@ -1,14 +1,3 @@
 -- The newest notice about each incident.
-WITH notices AS (
-    SELECT *, CASE WHEN json_valid(eventdata) THEN eventdata::json END AS payload,
-        payload ->> 'incidentId' AS incidentid,
-        payload ->> 'firstOccurred' AS first_text, payload ->> 'lastOccurred' AS last_text
-    FROM device_events WHERE lower(eventmodule) = 'job'
-)
-SELECT incidentid, token AS eventtoken, eventcategory, eventtype, payload ->> 'incidentType' AS incidenttype,
-    try_cast(payload ->> 'incidentCount' AS int) AS incidentcount,
-    coalesce(try_strptime(first_text, '%m/%d/%Y %I:%M:%S %p'), iso_time(first_text)) AS firstoccurred,
-    coalesce(try_strptime(last_text, '%m/%d/%Y %I:%M:%S %p'), iso_time(last_text)) AS lastoccurred
-FROM notices WHERE incidentid IS NOT NULL
-QUALIFY row_number() OVER (
-    PARTITION BY incidentid, token ORDER BY syscosmosts DESC, syscosmosticks DESC, id DESC, bronze_folderpath DESC) = 1
+SELECT * EXCLUDE (bronze_folderpath, age) FROM notice_deliveries
+QUALIFY row_number() OVER (PARTITION BY incidentid, eventtoken ORDER BY age) = 1

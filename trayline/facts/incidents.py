@@ -8,7 +8,9 @@ from trayline.facts.events import of_known_tenants
 from trayline.functions.payloads import leaf, with_payload
 from trayline.functions.times import iso_time, twelve_hour_time
 from trayline.jobs import job
+from trayline.operators.merge import concerning
 from trayline.operators.ranking import latest_by_key
+from trayline.session import cached
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import TableSpec, Warehouse
 from trayline.staging.events import EVENT_VERSION, IS_INCIDENT
@@ -17,7 +19,10 @@ INCIDENT_KEY = ("incidentid", "eventtoken")
 NOTICES = TableSpec("fact_failure_notices", INCIDENT_KEY)
 INCIDENTS = TableSpec("fact_incidents", INCIDENT_KEY)
 
-_SAME_FAILURE = (*INCIDENT_KEY, "eventcategory", "eventtype")
+_KIND = ("eventcategory", "eventtype")
+_SAME_FAILURE = (*INCIDENT_KEY, *_KIND)
+_PLACE_AND_TIME = ("locationid", "organizationid", "deviceid", "occurred_at")
+_IS_NOTICE = "lower(eventmodule) = 'job'"
 _NOTICE_TYPE = """struct<incidentId string, incidentType string, incidentCount string,
     firstOccurred string, lastOccurred string>"""
 
@@ -28,7 +33,7 @@ def _notice_time(path: str) -> Column:
 
 def notice_rows(events: DataFrame) -> DataFrame:
     """The newest notice that the retry job sent about each incident."""
-    notices = with_payload(events.where("lower(eventmodule) = 'job'"), "eventdata", _NOTICE_TYPE)
+    notices = with_payload(events.where(_IS_NOTICE), "eventdata", _NOTICE_TYPE)
     keyed = notices.selectExpr("*", "payload.incidentId AS incidentid", "token AS eventtoken")
     return latest_by_key(keyed.where("incidentid IS NOT NULL"), INCIDENT_KEY, EVENT_VERSION).select(
         *_SAME_FAILURE,
@@ -48,19 +53,30 @@ def failures(events: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def load_incidents(warehouse: Warehouse, events: DataFrame, links: DataFrame) -> None:
-    """Append unseen notices, then unseen incidents with the details of their stored notice."""
-    warehouse[NOTICES].insert_new(notice_rows(events))
-    explained = failures(events, links).join(warehouse[NOTICES].read(), list(_SAME_FAILURE), "left")
-    warehouse[INCIDENTS].insert_new(explained.drop("eventcategory", "eventtype"))
+def load_notices(warehouse: Warehouse, events: DataFrame, run_number: int | None = None) -> DataFrame:
+    """Append the unseen notices under the number of their run, and return all stored ones."""
+    warehouse[NOTICES].insert_new(notice_rows(events).withColumn("notice_run", F.lit(run_number).cast("int")))
+    return warehouse[NOTICES].read()
+
+
+def load_incidents(warehouse: Warehouse, events: DataFrame, links: DataFrame, run_number: int | None = None) -> None:
+    """Append unseen notices, then unseen incidents with the details known by then."""
+    notices = load_notices(warehouse, events, run_number).drop("notice_run")
+    with cached(failures(events, links)) as failed:
+        explained = failed.join(concerning(notices, failed, INCIDENT_KEY), list(_SAME_FAILURE), "left")
+        warehouse[INCIDENTS].insert_new(explained)
+
+
+def explained_incidents(warehouse: Warehouse) -> DataFrame:
+    """The stored incidents with the details of their stored notice, whichever of the two was stored first."""
+    failed = warehouse[INCIDENTS].read().select(*_SAME_FAILURE, *_PLACE_AND_TIME)
+    return failed.join(warehouse[NOTICES].read(), list(_SAME_FAILURE), "left").drop(*_KIND)
 
 
 @job
 def failure_notices(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append the unseen failure notices, including those whose incident event never arrived."""
-    table = Warehouse(spark, warehouse_dir)[NOTICES]
-    table.insert_new(notice_rows(Feeds(spark, source_dir).device_events))
-    return table.read()
+    return load_notices(Warehouse(spark, warehouse_dir), Feeds(spark, source_dir).device_events).drop("notice_run")
 
 
 @job
@@ -68,4 +84,19 @@ def order_failure_incidents(spark: SparkSession, source_dir: str, warehouse_dir:
     """List failed order submissions with their cause and how often they were retried, for support teams."""
     feeds, warehouse = Feeds(spark, source_dir), Warehouse(spark, warehouse_dir)
     load_incidents(warehouse, feeds.device_events, tenant_links(feeds.org_feed))
-    return warehouse[INCIDENTS].read().drop("syscosmosts")
+    return warehouse[INCIDENTS].read().drop("syscosmosts", *_KIND)
+
+
+@job
+def current_incidents(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, notices_before: str = "2026/03/09/00"
+) -> DataFrame:
+    """Load all incidents with the notices before an hour, catch up on the other notices, and show both together.
+
+    A late notice rewrites no incident; it is joined when the incidents are read.
+    """
+    feeds, warehouse = Feeds(spark, source_dir), Warehouse(spark, warehouse_dir)
+    early = Feeds(spark, source_dir, before=notices_before).device_events.where(_IS_NOTICE)
+    load_incidents(warehouse, feeds.device_events.where(IS_INCIDENT).union(early), tenant_links(feeds.org_feed), 1)
+    load_notices(warehouse, feeds.arrived_since(notices_before).device_events, 2)
+    return explained_incidents(warehouse)

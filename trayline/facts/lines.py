@@ -7,7 +7,7 @@ from trayline.facts.orders import CHILD_CONTEXT, feed_orders, kept_documents, lo
 from trayline.facts.timings import SESSION_KEY
 from trayline.functions.numbers import MONEY
 from trayline.functions.text import decode
-from trayline.functions.times import iso_time, seconds_between
+from trayline.functions.times import epoch_date, iso_time, seconds_between
 from trayline.jobs import job
 from trayline.operators.merge import Policy, keep, overwrite
 from trayline.operators.ranking import first_per_key
@@ -41,11 +41,13 @@ UPGRADE_EVENTS = ("ComboSizeSelected",)
 SELECT_EVENTS = ("RegularItemSelected", "ComboItemSelected", "ComboComponentItemSelected")
 ADD_TO_CART_EVENTS = ("AddToCartClicked", "AddAsIsSelected")
 
-_BEHAVIOUR = ("customize", "upgrade", "asis", "itemselectedtime", "addtocarttime", "totaltime")
+BEHAVIOUR = ("customize", "upgrade", "asis", "itemselectedtime", "addtocarttime", "totaltime")
 _LINE_COLUMNS = (
     "itemid", "itemname", "itemtype", "menuitemid", "comboid", "categoryid",
     "itemsessionid", "itemquantity", "itemunitprice", "upselllevel",
 )
+# What a line repeats of its order as it was placed, so that training rows need no join to the header.
+_OF_ORDER = ("ordertypeid", "paymentstatus", "ordertotal", "ordersubtotal", "ordertax", "ordertip")
 
 
 def _line(element: str, itemtype: str, **values: str) -> str:
@@ -58,7 +60,7 @@ def _line(element: str, itemtype: str, **values: str) -> str:
         "upselllevel": f"{element}.upsellSource.upsellLevelType",
     }
     fields = (f"{values.get(name, 'string(NULL)')} AS {name}" for name in _LINE_COLUMNS)
-    return f"struct({', '.join(fields)})"
+    return f"struct({', '.join(fields)}, {element}.upsellSource.upsellPromptItemId AS upsellpromptitemid)"
 
 
 def _line_list() -> str:
@@ -97,7 +99,7 @@ def _line_list() -> str:
 def order_lines(orders: DataFrame) -> DataFrame:
     """The items, combos and combo components of each order. Of lines that share an id and name, the first stays."""
     lines = unnest(orders, _line_list(), "line")
-    lines = lines.selectExpr(*CHILD_CONTEXT, "ordertypeid", "ordertotal", "line.*", "line_position")
+    lines = lines.selectExpr(*CHILD_CONTEXT, *_OF_ORDER, "line.*", "line_position")
     level = F.coalesce(decode(F.lower("upselllevel"), SMART_LEVELS), "upselllevel")
     return first_per_key(lines, LINE_KEY, ["line_position"]).drop("line_position").withColumn("upselllevel", level)
 
@@ -122,6 +124,7 @@ def session_behaviour(events: DataFrame) -> DataFrame:
             F.bool_or(kind.isin(*UPGRADE_EVENTS)).alias("upgrade"),
             F.max(F.when(kind.isin(*SELECT_EVENTS), F.col("instant"))).alias("itemselectedtime"),
             F.max(F.when(kind.isin(*ADD_TO_CART_EVENTS), F.col("instant"))).alias("addtocarttime"),
+            epoch_date(F.min("syscosmosts")).alias("received_date"),
         )
     )
 
@@ -129,7 +132,7 @@ def session_behaviour(events: DataFrame) -> DataFrame:
 def with_behaviour(lines: DataFrame, sessions: DataFrame) -> DataFrame:
     """Add the :func:`session_behaviour` of each line's order. A line without an item session has none."""
     gap = F.abs(seconds_between("itemselectedtime", "addtocarttime"))
-    tracked = as_lookup(sessions, SESSION_KEY).selectExpr("*", "true AS is_tracked")
+    tracked = as_lookup(sessions.drop("received_date"), SESSION_KEY).selectExpr("*", "true AS is_tracked")
     return (
         lines.selectExpr("*", "itemsessionid IS NOT NULL AS is_tracked")
         .join(tracked, [*SESSION_KEY, "is_tracked"], "left")
@@ -150,6 +153,13 @@ def stored_lines(warehouse: Warehouse) -> DataFrame:
     return warehouse[LINES].read().where(f"itemtype <> '{PLACEHOLDER}'")
 
 
+def revise_stored_behaviour(warehouse: Warehouse, lines: DataFrame, sessions: DataFrame) -> None:
+    """Write the behaviour of ``sessions`` onto those of the stored ``lines`` that do not have both their times yet."""
+    marked = with_behaviour(lines.drop(*BEHAVIOUR), sessions)
+    is_settled = "itemselectedtime IS NOT NULL AND addtocarttime IS NOT NULL"
+    warehouse[LINES].update(marked.select(*LINE_KEY, *BEHAVIOUR), policy=Policy(frozen=is_settled))
+
+
 @job
 def fact_order_lines(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load items, combos and combo components as one line fact, after their headers."""
@@ -173,10 +183,8 @@ def attach_line_behaviour(spark: SparkSession, source_dir: str, warehouse_dir: s
     """Write the line behaviour onto the stored lines. Late events revise a line until it has both its times."""
     feeds, warehouse = Feeds(spark, source_dir), Warehouse(spark, warehouse_dir)
     load_lines(warehouse, feed_orders(feeds))
-    marked = with_behaviour(stored_lines(warehouse).drop(*_BEHAVIOUR), session_behaviour(feeds.device_events))
-    is_settled = "itemselectedtime IS NOT NULL AND addtocarttime IS NOT NULL"
-    warehouse[LINES].update(marked.select(*LINE_KEY, *_BEHAVIOUR), policy=Policy(frozen=is_settled))
-    return stored_lines(warehouse).select(*LINE_KEY, *_BEHAVIOUR)
+    revise_stored_behaviour(warehouse, stored_lines(warehouse), session_behaviour(feeds.device_events))
+    return stored_lines(warehouse).select(*LINE_KEY, *BEHAVIOUR)
 
 
 @job
@@ -184,4 +192,4 @@ def line_behaviour(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mark lines as customised, upgraded or taken as is, to show how much use the customising screens get."""
     feeds = Feeds(spark, source_dir)
     marked = with_behaviour(order_lines(kept_documents(feeds.order_docs)), session_behaviour(feeds.device_events))
-    return marked.select(*LINE_KEY, *_BEHAVIOUR)
+    return marked.select(*LINE_KEY, *BEHAVIOUR)

@@ -1,10 +1,4 @@
 -- The failed submissions of known tenants, with their notices.
-WITH incidents AS (
-    SELECT *, id AS incidentid, token AS eventtoken FROM incident_events e
-    WHERE EXISTS (SELECT 1 FROM unit_parents p WHERE p.locationid = e.locationid AND organizationid = companyid)
-    QUALIFY row_number() OVER (
-        PARTITION BY id, token ORDER BY syscosmosts DESC, syscosmosticks DESC, bronze_folderpath DESC) = 1
-)
-SELECT incidentid, eventtoken, locationid, companyid AS organizationid, device AS deviceid,
-    iso_time(eventinstant) AS occurred_at, incidenttype, incidentcount, firstoccurred, lastoccurred
-FROM incidents LEFT JOIN failure_notices USING (incidentid, eventtoken, eventcategory, eventtype)
+SELECT incidentid, eventtoken, locationid, organizationid, deviceid, occurred_at,
+    incidenttype, incidentcount, firstoccurred, lastoccurred
+FROM failed_submissions LEFT JOIN failure_notices USING (incidentid, eventtoken, eventcategory, eventtype)

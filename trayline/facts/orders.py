@@ -4,6 +4,8 @@ Child facts are cut from the same document row as their header. They so carry it
 a join, and removing their repeats reuses the shuffle that chose the document.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +13,14 @@ from trayline.dimensions.members import upsert_members
 from trayline.dimensions.organizations import locations, with_zone
 from trayline.functions.payloads import leaf, with_payload
 from trayline.functions.text import non_blank
-from trayline.functions.times import dateid, iso_date, local_time
+from trayline.functions.times import dateid, epoch_date, iso_date, local_time
 from trayline.jobs import job
-from trayline.operators.merge import Policy, fill, keep
+from trayline.operators.merge import Policy, concerning, fill, keep, newer_wins
 from trayline.operators.ranking import latest_by_key
 from trayline.operators.skew import as_lookup
+from trayline.session import cached
 from trayline.sources.feeds import Feeds
-from trayline.sources.warehouse import TableSpec, Warehouse
+from trayline.sources.warehouse import Table, TableSpec, Warehouse
 from trayline.staging.entities import IS_PLACED, IS_REAL, ORDER_AMOUNTS, ORDER_KEY, header_columns, identified
 from trayline.staging.events import EVENT_VERSION, kiosk_events
 
@@ -27,6 +30,9 @@ ORDER_TYPES = TableSpec("dim_order_type", ("locationid", "kioskid", "ordertypeid
 # Values of ``sourceid``: what a fact row was derived from.
 FROM_DOCUMENTS, FROM_EVENTS, RECORDED_ACTIONS, INFERRED_ACTIONS = 1, 2, 5, 6
 
+# The columns that order the deliveries of an order; the last one is its kept document.
+DOCUMENT_VERSION = ("orderdateutc", "syscosmosts", "bronze_folderpath")
+
 PAID_STATUS = "if(numberofpayments > 0, 'paid', NULL)"
 
 ORDER_CONTEXT = (
@@ -39,6 +45,11 @@ _DESCRIPTION = ("channel", "ordertypeid", "numberofitems", "numberofpayments", "
 _BOOKKEEPING = ("ordertypelabel", "guestcount", "sourceid", "syscosmosts", "bronze_folderpath")
 
 
+def by_order(children: TableSpec) -> TableSpec:
+    """A child table that is filled order by order. A child has its header's date, so only that date is searched."""
+    return replace(children, keys=ORDER_KEY, key_dates=("businessdate",))
+
+
 def order_deliveries(order_docs: DataFrame) -> DataFrame:
     """Every delivery of a real order placed at a location."""
     return identified(order_docs.where(f"{IS_PLACED} AND {IS_REAL} AND locationid IS NOT NULL"))
@@ -55,7 +66,7 @@ def kept_documents(order_docs: DataFrame) -> DataFrame:
             "ordertypelabel": F.coalesce(non_blank("ordertypelabel"), non_blank("ordertype")),
         }
     )
-    return latest_by_key(described, ORDER_KEY, ["orderdateutc", "syscosmosts", "bronze_folderpath"]).selectExpr(
+    return latest_by_key(described, ORDER_KEY, DOCUMENT_VERSION).selectExpr(
         "*",
         f"{PAID_STATUS} AS paymentstatus",
         f"{FROM_DOCUMENTS} AS sourceid",
@@ -64,6 +75,19 @@ def kept_documents(order_docs: DataFrame) -> DataFrame:
     )
 
 
+def track_kept_documents(table: Table, order_docs: DataFrame) -> DataFrame:
+    """Remember which delivery of each order counts so far, and return the entries of the orders in ``order_docs``."""
+    kept = kept_documents(order_docs).select(
+        *ORDER_KEY,
+        "ordersessionid",
+        F.struct(*DOCUMENT_VERSION).alias("version"),
+        epoch_date("syscosmosts").alias("received_date"),
+    )
+    with cached(kept):
+        table.upsert(kept, newer_wins("version"))
+        return concerning(table.read(), kept, ORDER_KEY)
+
+
 def complete_headers(orders: DataFrame, sites: DataFrame) -> DataFrame:
     """Repair bad order ids and fill missing local times, hour keys and business dates. Valid values stay."""
     order_id = """CASE WHEN startswith(orderid, 'ord-') AND orderid <> 'ord-' THEN orderid
@@ -91,7 +115,8 @@ def feed_orders(feeds: Feeds) -> DataFrame:
 
 def order_headers(orders: DataFrame) -> DataFrame:
     """The columns of :func:`placed_orders` that the header table stores."""
-    return orders.selectExpr(*ORDER_CONTEXT, *_DESCRIPTION, *ORDER_AMOUNTS, *_BOOKKEEPING)
+    name = "orderidentity.name AS customername"
+    return orders.selectExpr(*ORDER_CONTEXT, *_DESCRIPTION, name, *ORDER_AMOUNTS, *_BOOKKEEPING)
 
 
 def load_headers(warehouse: Warehouse, orders: DataFrame) -> None:
@@ -105,22 +130,35 @@ def stored_orders(warehouse: Warehouse) -> DataFrame:
 
 
 def order_types(orders: DataFrame) -> DataFrame:
-    """The order types seen on each kiosk, under the label of the newest order."""
+    """The order types seen on each kiosk, under the label of the newest order, which is ``labelled_by``."""
     typed = orders.where("kioskid <> '' AND ordertypeid IS NOT NULL")
-    newest = latest_by_key(typed, ORDER_TYPES.keys, ["syscosmosts", "transactionheaderid"])
-    return as_lookup(newest.select(*ORDER_TYPES.keys, "ordertypelabel"), ORDER_TYPES.keys)
+    typed = typed.withColumn("labelled_by", F.struct("syscosmosts", "transactionheaderid"))
+    newest = latest_by_key(typed, ORDER_TYPES.keys, ["labelled_by"])
+    return as_lookup(newest.select(*ORDER_TYPES.keys, "ordertypelabel", "labelled_by"), ORDER_TYPES.keys)
+
+
+def extend_order_types(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    """Number the unseen order types of ``orders``, let newer orders relabel the others, and return all members."""
+    members = upsert_members(warehouse[ORDER_TYPES], order_types(orders), "ordertype_key", newer_wins("labelled_by"))
+    return members.drop("labelled_by")
 
 
 def experiment_assignments(events: DataFrame) -> DataFrame:
-    """The newest A/B test assignment of each ``ordersessionid``."""
+    """The newest A/B test assignment of each ``ordersessionid``, with the event that it was ``assigned_by``."""
     assigned = kiosk_events(events, "eventcategory = 'ABTest' AND eventtype = 'Assigned' AND token <> ''")
     parsed = with_payload(assigned, "eventdata", "struct<abTestId string, experimentId string, variantId string>")
     valid = parsed.withColumn("abtestid", leaf("payload.abTestId", "bigint")).where("abtestid IS NOT NULL")
     return as_lookup(latest_by_key(valid, ["token"], EVENT_VERSION), ["token"]).selectExpr(
-        "token AS ordersessionid", "abtestid", "payload.experimentId AS experimentid", "payload.variantId AS variantid"
+        "token AS ordersessionid", "abtestid", "payload.experimentId AS experimentid", "payload.variantId AS variantid",
+        f"struct({', '.join(EVENT_VERSION)}) AS assigned_by",
     )
 
 
+def fill_stored_experiments(orders: Table, assignments: DataFrame) -> None:
+    """Give the stored orders without an A/B test that of their session."""
+    orders.update(assignments.drop("assigned_by"), ["ordersessionid"], Policy(frozen="abtestid IS NOT NULL"))
+
+
 @job
 def fact_orders(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load one header per placed order, free of redeliveries and test orders, with its local time."""
@@ -133,8 +171,7 @@ def fact_orders(spark: SparkSession, source_dir: str, warehouse_dir: str | None
 @job
 def dim_order_type(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Discover each kiosk's order types from its orders, as no feed lists them, under lasting numbers."""
-    found = order_types(kept_documents(Feeds(spark, source_dir).order_docs))
-    return upsert_members(Warehouse(spark, warehouse_dir)[ORDER_TYPES], found, "ordertype_key")
+    return extend_order_types(Warehouse(spark, warehouse_dir), kept_documents(Feeds(spark, source_dir).order_docs))
 
 
 @job
@@ -145,6 +182,6 @@ def attach_experiments(spark: SparkSession, source_dir: str, warehouse_dir: str
     """
     feeds, warehouse = Feeds(spark, source_dir), Warehouse(spark, warehouse_dir)
     load_headers(warehouse, feed_orders(feeds))
-    assignments = experiment_assignments(feeds.device_events)
-    warehouse[ORDERS].update(assignments, ["ordersessionid"], Policy(frozen="abtestid IS NOT NULL"))
-    return stored_orders(warehouse).select(*ORDER_KEY, *assignments.columns, "ordertotal")
+    fill_stored_experiments(warehouse[ORDERS], experiment_assignments(feeds.device_events))
+    experiment = ("abtestid", "experimentid", "variantid")
+    return stored_orders(warehouse).select(*ORDER_KEY, "ordersessionid", *experiment, "ordertotal")

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trayline.facts.orders import CHILD_CONTEXT, ORDERS, PAID_STATUS, feed_orders, load_headers
 from trayline.jobs import job
+from trayline.operators.merge import batch_keys, concerning, matching
 from trayline.operators.ranking import first_per_key, latest_by_key
 from trayline.operators.skew import as_lookup, distinct_keys
-from trayline.session import cached
+from trayline.session import materialize
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import TableSpec, Warehouse
 from trayline.staging.entities import IS_REFUND, ORDER_KEY, identified, payments, refunds
@@ -52,16 +53,22 @@ def status_changes(headers: DataFrame, kept_refunds: DataFrame) -> DataFrame:
     return judged.where(f"NOT paymentstatus <=> {status}").selectExpr(*ORDER_KEY, f"{status} AS paymentstatus")
 
 
-def load_refunds(warehouse: Warehouse, order_docs: DataFrame) -> None:
-    """Append unseen refunds of stored orders and bring those orders' statuses up to date.
+def load_refunds(warehouse: Warehouse, order_docs: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Append unseen refunds of stored orders, bring those orders' statuses up to date, and return the refunds judged.
 
-    Every delivery is kept, so a refund that arrives before its order applies once the order does.
+    Every delivery is kept, so a refund that arrives before its order applies once the order does. Only
+    the order ids of the newly ``loaded`` headers and those that a delivered refund has ever named are judged.
     """
-    warehouse[REFUND_DELIVERIES].insert_new(refund_deliveries(order_docs))
-    headers = warehouse[ORDERS].read()
-    with cached(paid_refunds(warehouse[REFUND_DELIVERIES].read(), headers)) as kept:
-        warehouse[REFUNDS].insert_new(kept)
-        warehouse[ORDERS].update(status_changes(headers, kept))
+    table, arrived = warehouse[REFUND_DELIVERIES], refund_deliveries(order_docs)
+    table.insert_new(arrived)
+    named = concerning(table.read(), arrived, ORDER_KEY).select(*_REFUNDED_ORDER)
+    order_ids = batch_keys(named.union(loaded.select(*_REFUNDED_ORDER)), _REFUNDED_ORDER)
+    deliveries = concerning(table.read(), matching(table.read(), order_ids, _REFUNDED_ORDER), ORDER_KEY)
+    headers = matching(warehouse[ORDERS].read(), order_ids, _REFUNDED_ORDER)
+    kept = materialize(paid_refunds(deliveries, headers))
+    warehouse[REFUNDS].insert_new(kept)
+    warehouse[ORDERS].update(status_changes(headers, kept))
+    return kept
 
 
 @job
@@ -78,7 +85,7 @@ def fact_refunds(spark: SparkSession, source_dir: str, warehouse_dir: str | None
     """Load the refunds of paid orders, and mark those orders as fully or partially refunded."""
     feeds, warehouse = Feeds(spark, source_dir), Warehouse(spark, warehouse_dir)
     load_headers(warehouse, feed_orders(feeds))
-    load_refunds(warehouse, feeds.order_docs)
+    load_refunds(warehouse, feeds.order_docs, warehouse[ORDERS].read())
     stored = warehouse[REFUNDS].read()
     refund = ("paymentid", "refundtransactionid", "refundtype", "refundamount", "refunded_at")
     judged = stored.join(refund_statuses(stored), _REFUNDED_ORDER)

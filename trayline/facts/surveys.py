@@ -31,6 +31,8 @@ VISIT_SURVEYS = TableSpec(
 
 FIRST_ANSWER_ONLY = Policy(frozen="surveytransid IS NOT NULL")
 
+_SENT_TYPE = "struct<orderId string, surveyIds string, itemId string>"
+
 
 def _id_list(text: str) -> Column:
     """The distinct non-blank ids in a JSON array or in comma-separated text."""
@@ -48,7 +50,7 @@ def sent_rows(events: DataFrame) -> DataFrame:
     sent = kiosk_events(events, "eventcategory = 'Survey' AND eventtype = 'Sent' AND token <> ''")
     return (
         latest_by_key(sent, ["locationid", "token"], EVENT_VERSION)
-        .withColumn("payload", parse_payload("eventdata", "struct<orderId string, surveyIds string, itemId string>"))
+        .withColumn("payload", parse_payload("eventdata", _SENT_TYPE, nested=("surveyIds", "itemId")))
         .select(
             "locationid",
             F.col("token").alias("ordersessionid"),
@@ -78,7 +80,7 @@ def invitations(sent: DataFrame, orders: DataFrame, sites: DataFrame) -> DataFra
         .selectExpr(
             *INVITATION_KEY,
             "ordersessionid", "organizationid", "issued_at", "string(NULL) AS surveytransid",
-            "is_responded", "dateid", "received_date",
+            "is_responded", "dateid", "received_date", "syscosmosts",
         )
     )
 
@@ -109,6 +111,12 @@ def answered_invitations(invited: DataFrame, answers: DataFrame, surveys: DataFr
     return update(known, answers, INVITATION_KEY, FIRST_ANSWER_ONLY)
 
 
+def skip_events(events: DataFrame) -> DataFrame:
+    """Every delivery of the event that a session skipped its survey."""
+    skipped = "eventmodule = 'kiosk' AND eventcategory = 'Survey' AND eventtype = 'SurveySkipped' AND token <> ''"
+    return kiosk_events(events, skipped)
+
+
 def visit_survey_rows(
     responses: DataFrame, events: DataFrame, orders: DataFrame, sites: DataFrame, surveys: DataFrame
 ) -> DataFrame:
@@ -124,10 +132,9 @@ def visit_survey_rows(
         )
         .join(orders.select(*ORDER_KEY), list(ORDER_KEY), "left_semi")
     )
-    skipped = "eventmodule = 'kiosk' AND eventcategory = 'Survey' AND eventtype = 'SurveySkipped' AND token <> ''"
     session = ["locationid", "token"]
     skips = (
-        as_lookup(latest_by_key(kiosk_events(events, skipped), session, EVENT_VERSION), session)
+        as_lookup(latest_by_key(skip_events(events), session, EVENT_VERSION), session)
         .selectExpr(
             f"{FROM_EVENTS} AS sourceid",
             "locationid",
@@ -148,7 +155,7 @@ def visit_survey_rows(
         .selectExpr(
             *VISIT_SURVEYS.keys,
             "surveyid", "organizationid", "surveyrating", "surveytype",
-            "completed_at", "completed_local", "dateid", "received_date",
+            "completed_at", "completed_local", "dateid", "received_date", "syscosmosts",
         )
     )
 
@@ -206,4 +213,4 @@ def visit_surveys(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
     orders, sites = kept_documents(feeds.order_docs), locations(feeds.org_feed)
     surveys = survey_definitions(feeds.config_feed)
     table.insert_new(visit_survey_rows(feeds.survey_responses, feeds.device_events, orders, sites, surveys))
-    return table.read().drop("received_date")
+    return table.read().drop("received_date", "syscosmosts", "loaded_in_run")

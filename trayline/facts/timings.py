@@ -6,7 +6,7 @@ from trayline.facts.milestones import Milestone, combining, reduce_sessions
 from trayline.facts.orders import kept_documents
 from trayline.functions.times import seconds_between
 from trayline.jobs import job
-from trayline.operators.merge import Policy, fill
+from trayline.operators.merge import Policy, concerning, fill
 from trayline.operators.skew import as_lookup
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import Table, TableSpec, Warehouse
@@ -39,10 +39,14 @@ def session_pages(events: DataFrame) -> DataFrame:
     return reduce_sessions(informative.withColumnRenamed("token", "ordersessionid"), SESSION_KEY, PAGE_MILESTONES)
 
 
-def load_session_pages(warehouse: Warehouse, sessions: DataFrame) -> DataFrame:
-    """Combine ``sessions`` with the stored ones and return all, so that no event has to be read twice."""
+def load_session_pages(warehouse: Warehouse, sessions: DataFrame) -> None:
+    """Combine ``sessions`` with the stored ones, so that no event has to be read twice."""
     warehouse[SESSION_PAGES].upsert(sessions, combining(PAGE_MILESTONES))
-    return warehouse[SESSION_PAGES].read()
+
+
+def stored_pages(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    """The stored page milestones of the sessions of ``orders``."""
+    return concerning(warehouse[SESSION_PAGES].read(), orders, SESSION_KEY)
 
 
 def with_durations(rows: DataFrame) -> DataFrame:

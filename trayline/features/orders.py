@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trayline.dimensions.organizations import owned, with_owner
 from trayline.facts.lines import LINE_KEY
-from trayline.facts.orders import ORDER_TYPES, order_types
+from trayline.facts.orders import ORDER_TYPES
 from trayline.facts.upsells import PROMPT_KEY
 from trayline.functions.times import date_parts
 from trayline.jobs import job
@@ -13,6 +13,8 @@ from trayline.staging.entities import ORDER_KEY
 from trayline.star import Star
 
 TIME_PARTS = ("yyyy", "mm", "dd", "ww", "hh")
+# What the stored and exported training rows tell of their order besides.
+STORED_CONTEXT = ("kioskid", "ordersessionid", "paymentstatus", "ordersubtotal", "ordertax", "ordertip")
 
 
 def _with_time_parts(rows: DataFrame) -> DataFrame:
@@ -28,7 +30,7 @@ def transaction_rows(star: Star) -> DataFrame:
         .fillna({"upselllevel": ""})
         .join(star.menu_items.select("menuitemid", "item_class_type"), "menuitemid", "left")
         .join(star.categories, ["locationid", "categoryid"], "left")
-        .join(order_types(star.orders), list(ORDER_TYPES.keys), "left")
+        .join(star.order_types, list(ORDER_TYPES.keys), "left")
         .join(weather, ["locationid", "businessdate", "hh"], "left")
         .selectExpr(
             *LINE_KEY,
@@ -36,6 +38,7 @@ def transaction_rows(star: Star) -> DataFrame:
             "frequentcustomerid", "ordertotal", "businessdate", "item_class_type", "categoryname", "ordertypelabel",
             *TIME_PARTS,
             *conditions,
+            *STORED_CONTEXT,
         )
     )
 
@@ -56,7 +59,7 @@ def upsell_rows(star: Star) -> DataFrame:
 @job
 def transaction_features(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Describe each order line by item class, category, order type, time and weather, for demand models."""
-    return transaction_rows(Star(spark, source_dir, warehouse_dir))
+    return transaction_rows(Star(spark, source_dir, warehouse_dir)).drop(*STORED_CONTEXT)
 
 
 @job

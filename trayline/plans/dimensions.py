@@ -1,22 +1,18 @@
 """Refreshing all the dimensions that mirror a feed."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trayline.dimensions.customers import CUSTOMERS
 from trayline.dimensions.kiosks import KIOSKS
-from trayline.dimensions.members import FeedDimension, load_sequence
+from trayline.dimensions.members import FeedDimension
 from trayline.dimensions.menu import CATALOGS, CATEGORIES, LISTINGS, MENU_ITEMS
 from trayline.dimensions.modifiers import GROUP_MODIFIERS, MODIFIER_GROUPS, MODIFIERS
 from trayline.jobs import job
 from trayline.operators.reshape import union_labelled
-from trayline.session import map_concurrently, materialize
+from trayline.session import map_concurrently
 from trayline.sources.feeds import Feeds
-from trayline.sources.warehouse import TableSpec, Warehouse
-
-DIMENSION_LOADS = TableSpec("dimension_loads", ("dimension", "sysinserttime"))
+from trayline.sources.warehouse import Warehouse
 
 DIMENSIONS = {
     "catalog": CATALOGS,
@@ -31,35 +27,21 @@ DIMENSIONS = {
 }
 
 
-def _log_changes(warehouse: Warehouse, merged: Mapping[str, DataFrame]) -> None:
-    changes = union_labelled(
-        {name: members.select(F.inline("changes")) for name, members in merged.items()}, "dimension"
-    )
-    loads = changes.groupBy("dimension", F.col("loaded_at").alias("sysinserttime"))
-    counts = [F.expr(f"count_if(change = '{change}') AS {change}") for change in ("inserted", "updated", "unchanged")]
-    warehouse[DIMENSION_LOADS].insert_new(loads.agg(*counts))
-
-
-def refresh_from_load(warehouse: Warehouse, feeds: Feeds, load: str) -> None:
-    """Merge the feed rows that meet the SQL condition ``load`` into every dimension.
+@job
+def refresh_dimensions(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, up_to: str | None = None
+) -> DataFrame:
+    """Apply the pending loads to nine dimensions, and report what each load did, so that an odd one stands out.
 
-    The counts are logged before the members are stored: once they are, a repeat finds no changes.
+    ``up_to`` (``yyyy-MM-dd HH:mm:ss``) is the last load to take.
     """
+    feeds, warehouse = Feeds(spark, source_dir), Warehouse(spark, warehouse_dir)
+    is_due = F.col("sysinserttime") <= F.to_timestamp_ntz(F.lit(up_to)) if up_to else F.lit(True)
 
-    def merge(dimension: FeedDimension) -> DataFrame:
-        return materialize(dimension.merged(warehouse, feeds.read(dimension.feed).where(load)))
-
-    merged = dict(zip(DIMENSIONS, map_concurrently(warehouse.spark, merge, DIMENSIONS.values())))
-    _log_changes(warehouse, merged)
-    map_concurrently(warehouse.spark, lambda name: DIMENSIONS[name].store(warehouse, merged[name]), DIMENSIONS)
-
+    def refresh(dimension: FeedDimension) -> DataFrame:
+        dimension.merge(warehouse, feeds.read(dimension.feed).where(is_due))
+        return warehouse[dimension.load_log].read()
 
-@job
-def refresh_dimensions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Refresh nine dimensions load by load, and report what each load did, so that an odd one stands out."""
-    feeds, warehouse = Feeds(spark, source_dir), Warehouse(spark, warehouse_dir)
-    feed_names = {dimension.feed for dimension in DIMENSIONS.values()}
-    for load in load_sequence(*map(feeds.read, feed_names)):
-        refresh_from_load(warehouse, feeds, load)
+    logs = dict(zip(DIMENSIONS, map_concurrently(spark, refresh, DIMENSIONS.values())))
     members = "sum(inserted) OVER (PARTITION BY dimension ORDER BY sysinserttime) AS members"
-    return warehouse[DIMENSION_LOADS].read().selectExpr("*", members)
+    return union_labelled(logs, "dimension").selectExpr("*", members)

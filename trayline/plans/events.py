@@ -1,22 +1,24 @@
 """The incremental event load: from events and readings to eight fact tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trayline.dimensions.kiosks import KIOSKS, live_kiosks
 from trayline.dimensions.organizations import locations, tenant_links
-from trayline.facts.abandoned import abandoned_headers, load_abandoned, stored_abandoned
+from trayline.facts.abandoned import abandoned_headers, abandoned_sessions, load_abandoned, stored_abandoned
 from trayline.facts.checkins import CHECKINS, load_checkins
-from trayline.facts.clicks import CLICKS, load_clicks, registered_actions
-from trayline.facts.devices import DEVICE_STATES, TELEMETRY, device_states, load_telemetry
+from trayline.facts.clicks import CLICKS, prepared_clicks
+from trayline.facts.devices import DEVICE_STATES, TELEMETRY, device_states, load_telemetry, reading_deliveries
 from trayline.facts.events import EVENTS, event_rows
 from trayline.facts.funnel import FUNNELS, load_funnels
 from trayline.facts.incidents import INCIDENTS, load_incidents
-from trayline.facts.orders import ORDERS, kept_documents
-from trayline.facts.timings import load_session_pages, session_pages
+from trayline.facts.orders import ORDERS
+from trayline.facts.timings import load_session_pages, session_pages, stored_pages
 from trayline.jobs import job
 from trayline.operators.reshape import union_labelled
-from trayline.session import map_concurrently, materialize, run_concurrently
+from trayline.session import materialize_all, run_concurrently
 from trayline.sources.bookkeeping import FolderRegistry, advance_marks
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import Warehouse
@@ -35,40 +37,29 @@ _TABLES = {
 }
 
 
-def with_arrival_folder(readings: DataFrame) -> DataFrame:
-    """Readings come without folders, so their hour of arrival stands in for one."""
-    hour = "translate(left(string(inserttime), 13), '- ', '//')"
-    return readings.selectExpr("*", f"concat('readings/raw/', coalesce({hour}, 'undated')) AS bronze_folderpath")
-
-
-def _prepare(warehouse: Warehouse, feeds: Feeds, events: DataFrame) -> list[DataFrame]:
-    """Route the events and extend the screen dimensions. Returns the screen actions and the shared lookups."""
-    steps = [
-        lambda: stage_events(warehouse, events),
-        lambda: registered_actions(warehouse, events),
-        lambda: materialize(locations(feeds.org_feed)),
-        lambda: materialize(tenant_links(feeds.org_feed)),
-        lambda: materialize(KIOSKS.current(feeds.kiosk_feed)),
-    ]
-    return run_concurrently(warehouse.spark, steps)[1:]
-
-
-def _load(warehouse: Warehouse, feeds: Feeds, events: DataFrame, readings: DataFrame) -> None:
+def _load(warehouse: Warehouse, feeds: Feeds, run_number: int, events: DataFrame, readings: DataFrame) -> None:
     """The facts read all deliveries, not only the staged first ones, as a redelivery can be a newer version."""
-    actions, sites, links, kiosks = _prepare(warehouse, feeds, events)
+    units = feeds.org_feed
+    sites, links, kiosks = materialize_all(locations(units), tenant_links(units), KIOSKS.current(feeds.kiosk_feed))
     live = live_kiosks(kiosks, sites)
+    first_steps = [
+        lambda: stage_events(warehouse, events),
+        lambda: prepared_clicks(warehouse, events, feeds.order_docs, sites),
+    ]
+    _, clicks = run_concurrently(warehouse.spark, first_steps)
 
     def load_abandoned_orders() -> None:
-        sessions = load_session_pages(warehouse, session_pages(events))
-        load_abandoned(warehouse, abandoned_headers(events, sessions, kiosks, sites))
+        load_session_pages(warehouse, session_pages(events))
+        abandoned = abandoned_sessions(events, kiosks)
+        load_abandoned(warehouse, abandoned_headers(abandoned, stored_pages(warehouse, abandoned), sites))
 
     loads = [
         load_abandoned_orders,
-        lambda: load_clicks(warehouse, actions, sites, kept_documents(feeds.order_docs)),
+        lambda: warehouse[CLICKS].insert_new(clicks),
         lambda: warehouse[EVENTS].insert_new(event_rows(events, links)),
         lambda: load_funnels(warehouse, events),
         lambda: load_checkins(warehouse, events, sites),
-        lambda: load_incidents(warehouse, events, links),
+        lambda: load_incidents(warehouse, events, links, run_number),
         lambda: warehouse[DEVICE_STATES].insert_new(device_states(readings, live)),
         lambda: load_telemetry(warehouse, readings, live),
     ]
@@ -93,13 +84,10 @@ def load_events(
     registered last, so a stopped run is resumed by running again.
     ``since`` spares the search for pending folders the history before an hour.
     """
-    feeds, warehouse = Feeds(spark, source_dir, before, since), Warehouse(spark, warehouse_dir)
-    registry = FolderRegistry(warehouse, EVENT_LOAD)
-    events, readings = feeds.device_events, with_arrival_folder(feeds.device_readings)
-    event_folders, reading_folders = map_concurrently(spark, registry.pending, [events, readings])
-    if event_folders or reading_folders or registry.is_new:
-        _load(warehouse, feeds, event_folders.select(events), reading_folders.select(readings))
-        registry.record(event_folders, reading_folders)
+    feeds, warehouse = Feeds(spark, source_dir, before), Warehouse(spark, warehouse_dir)
+    registry, recent = FolderRegistry(warehouse, EVENT_LOAD), feeds.arrived_since(since)
+    load = partial(_load, warehouse, feeds, registry.run_number)
+    registry.load_pending(load, recent.device_events, reading_deliveries(recent))
 
 
 @job

@@ -1,68 +1,137 @@
-"""The incremental order load: from documents to header, line, modifier, payment and refund facts."""
+"""The incremental order load: from documents and events to finished order facts.
+
+Events are reduced to one row per session in three tables: page times, line behaviour and A/B test.
+They first complete the orders stored earlier, and new orders then look their sessions up. Stored tables
+are filtered by the batch's keys, so a load shuffles its batch and the days it touches, not the history.
+"""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trayline.dimensions.organizations import locations
-from trayline.facts.lines import LINE_MODIFIERS, LINES, line_modifiers, order_lines
-from trayline.facts.orders import ORDERS, order_headers, placed_orders, stored_orders
+from trayline.facts import lines, orders, timings
+from trayline.facts.lines import BEHAVIOUR, LINE_KEY, LINE_MODIFIERS, LINES, stored_lines
+from trayline.facts.orders import ORDER_TYPES, ORDERS, by_order, placed_orders, stored_orders
 from trayline.facts.payments import PAYMENTS, REFUNDS, load_refunds, order_payments
-from trayline.facts.timings import fill_stored_timings, load_session_pages, session_pages, with_page_timings
+from trayline.facts.timings import SESSION_KEY
 from trayline.functions.numbers import zero_filled
+from trayline.functions.times import epoch_date
 from trayline.jobs import job
+from trayline.operators.merge import Policy, batch_keys, concerning, matching, newer_wins, unseen
 from trayline.operators.reshape import union_all
 from trayline.quality.validation import require_parents, require_unique
-from trayline.session import cached, map_concurrently, run_concurrently
+from trayline.session import materialize, run_concurrently
 from trayline.sources.bookkeeping import FolderRegistry, advance_marks
 from trayline.sources.feeds import Feeds
-from trayline.sources.warehouse import Warehouse, dates_of
+from trayline.sources.warehouse import TableSpec, Warehouse, dates_of
 from trayline.staging.entities import ORDER_KEY
 from trayline.star import ORDER_LOAD
 
-_CHILDREN = {LINES: order_lines, LINE_MODIFIERS: line_modifiers, PAYMENTS: order_payments}
-
-
-def _load_headers(warehouse: Warehouse, docs: DataFrame, events: DataFrame, sites: DataFrame, run_number: int) -> None:
-    table = warehouse[ORDERS]
-    with cached(session_pages(events)) as arrived:
-        sessions = load_session_pages(warehouse, arrived)
-        if table.exists:
-            fill_stored_timings(table, arrived)
-    headers = with_page_timings(order_headers(placed_orders(docs, sites)), sessions)
-    table.insert_new(headers.withColumn("loaded_in_run", F.lit(run_number)))
+SESSION_BEHAVIOUR = TableSpec("session_behaviour", SESSION_KEY, partition_by=("received_date",))
+SESSION_EXPERIMENTS = TableSpec("session_experiments", ("ordersessionid",), partition_by=("received_date",))
+
+_CHILDREN = (LINES, LINE_MODIFIERS, PAYMENTS)
+
+
+def _complete_headers(warehouse: Warehouse, events: DataFrame) -> None:
+    """Store the sessions' page times and tests, and fill in what stored headers lack of them."""
+    pages, tests = materialize(timings.session_pages(events)), materialize(orders.experiment_assignments(events))
+    timings.load_session_pages(warehouse, pages)
+    dated = tests.withColumn("received_date", epoch_date("assigned_by.syscosmosts"))
+    warehouse[SESSION_EXPERIMENTS].upsert(dated, newer_wins("assigned_by"))
+    if warehouse[ORDERS].exists:
+        timings.fill_stored_timings(warehouse[ORDERS], pages)
+        orders.fill_stored_experiments(warehouse[ORDERS], tests)
+
+
+def _complete_lines(warehouse: Warehouse, events: DataFrame) -> None:
+    """Store the sessions' behaviour, and revise their stored lines by all that is now known of them."""
+    table, arrived = warehouse[SESSION_BEHAVIOUR], materialize(lines.session_behaviour(events))
+    table.upsert(arrived, Policy(F.greatest, {"received_date": F.least}))
+    # Before the first order load, the table can hold only placeholders.
+    if warehouse[LINES].exists and "itemsessionid" in warehouse[LINES].read().columns:
+        sessions = batch_keys(arrived, SESSION_KEY)
+        stored = matching(stored_lines(warehouse), sessions, SESSION_KEY)
+        lines.revise_stored_behaviour(warehouse, stored, matching(table.read(), sessions, SESSION_KEY))
+
+
+def _load_headers(warehouse: Warehouse, docs: DataFrame, sites: DataFrame, run_number: int) -> None:
+    """Append the unseen orders with their page times, test and order-type key."""
+    table, headers = warehouse[ORDERS], orders.order_headers(placed_orders(docs, sites))
+    if table.exists:
+        headers = unseen(headers, concerning(table.read(), orders.order_deliveries(docs), ORDER_KEY), ORDER_KEY)
+    headers = materialize(headers.withColumn("loaded_in_run", F.lit(run_number)))
+    lookups = [
+        partial(timings.stored_pages, warehouse, headers),
+        partial(concerning, warehouse[SESSION_EXPERIMENTS].read(), headers, SESSION_EXPERIMENTS.keys),
+        partial(orders.extend_order_types, warehouse, headers),
+    ]
+    pages, tests, types = run_concurrently(warehouse.spark, lookups)
+    table.append(
+        timings.with_page_timings(headers, pages)
+        .join(tests.drop("assigned_by", "received_date"), "ordersessionid", "left")
+        .join(types.drop("ordertypelabel"), list(ORDER_TYPES.keys), "left")
+    )
 
 
 def _load_children(warehouse: Warehouse, docs: DataFrame, headers: DataFrame, sites: DataFrame) -> None:
     """Cut children from the very deliveries that ``headers`` were stored from, even if a stopped run stored them."""
     delivery = ["locationid", "id", "bronze_folderpath"]
     sources = docs.join(headers.withColumnRenamed("transactionheaderid", "id"), delivery, "left_semi")
-    orders = placed_orders(sources, sites)
-    # A child has its header's date, so only those dates are searched for children stored before.
-    by_order = {"keys": ORDER_KEY, "key_dates": ("businessdate",)}
-    warehouse.insert_new({replace(spec, **by_order): cut(orders) for spec, cut in _CHILDREN.items()})
+    placed = placed_orders(sources, sites)
+    behaviour = concerning(warehouse[SESSION_BEHAVIOUR].read(), headers, SESSION_KEY)
+    children = {
+        LINES: lines.with_behaviour(lines.order_lines(placed), behaviour),
+        LINE_MODIFIERS: lines.line_modifiers(placed),
+        PAYMENTS: order_payments(placed),
+    }
+    warehouse.insert_new({by_order(spec): rows for spec, rows in children.items()})
+
+
+def _load_checked_refunds(warehouse: Warehouse, docs: DataFrame, headers: DataFrame) -> None:
+    judged = load_refunds(warehouse, docs, headers)
+    require_unique(concerning(warehouse[REFUNDS].read(), judged, ORDER_KEY), ORDER_KEY, REFUNDS.name)
 
 
 def validate_orders(warehouse: Warehouse, loaded: DataFrame) -> None:
     """Fail unless keys are unique and every child has its header, on the dates of the ``loaded`` headers."""
     on_dates = dates_of(loaded, ["businessdate"])
     facts = {spec: warehouse[spec].read().where(on_dates) for spec in (ORDERS, *_CHILDREN)}
-    facts[REFUNDS] = warehouse[REFUNDS].read()
     checks = [partial(require_unique, rows, spec.keys, spec.name) for spec, rows in facts.items()]
     checks += [partial(require_parents, facts[spec], facts[ORDERS], ORDER_KEY, spec.name) for spec in _CHILDREN]
     run_concurrently(warehouse.spark, checks)
 
 
+def load_order_facts(warehouse: Warehouse, feeds: Feeds) -> None:
+    """Load the pending order and event folders of ``feeds``."""
+    registry, sites = FolderRegistry(warehouse, ORDER_LOAD), locations(feeds.org_feed)
+
+    def load(docs: DataFrame, events: DataFrame) -> None:
+        completions = (partial(complete, warehouse, events) for complete in (_complete_headers, _complete_lines))
+        run_concurrently(warehouse.spark, completions)
+        _load_headers(warehouse, docs, sites, registry.run_number)
+        loaded = materialize(concerning(stored_orders(warehouse), docs, ["bronze_folderpath"]))
+        dependents = [
+            partial(_load_children, warehouse, docs, loaded, sites),
+            partial(_load_checked_refunds, warehouse, docs, loaded),
+        ]
+        run_concurrently(warehouse.spark, dependents)
+        validate_orders(warehouse, loaded)
+        advance_marks(warehouse, [ORDERS, *_CHILDREN, REFUNDS])
+
+    registry.load_pending(load, feeds.order_docs, feeds.device_events)
+
+
 def order_summary(warehouse: Warehouse) -> DataFrame:
     """Each stored order with the run that loaded it and the number of its stored children."""
     counted = {"line_count": LINES, "modifier_count": LINE_MODIFIERS, "payment_count": PAYMENTS}
     children = [warehouse[spec].read().selectExpr(*ORDER_KEY, f"1 AS {name}") for name, spec in counted.items()]
     counts = union_all(children).groupBy(*ORDER_KEY).agg(*(F.count(name).alias(name) for name in counted))
     shown = ("loaded_in_run", "dateid", "ordertotal", "paymentstatus", "orderstarttime", "sessionendtime")
-    orders = stored_orders(warehouse).select(*ORDER_KEY, *shown)
-    return orders.join(counts, list(ORDER_KEY), "left").withColumns(zero_filled(*counted))
+    headers = stored_orders(warehouse).select(*ORDER_KEY, *shown)
+    return headers.join(counts, list(ORDER_KEY), "left").withColumns(zero_filled(*counted))
 
 
 @job
@@ -76,22 +145,14 @@ def load_orders(
     resumed by running again.
     ``since`` spares the search for pending folders the history before an hour.
     """
-    feeds, warehouse = Feeds(spark, source_dir, before, since), Warehouse(spark, warehouse_dir)
-    registry = FolderRegistry(warehouse, ORDER_LOAD)
-    order_folders, event_folders = map_concurrently(spark, registry.pending, [feeds.order_docs, feeds.device_events])
-    if not (order_folders or event_folders or registry.is_new):
-        return
-    docs, events = order_folders.select(feeds.order_docs), event_folders.select(feeds.device_events)
-    sites = locations(feeds.org_feed)
-
-    _load_headers(warehouse, docs, events, sites, registry.run_number)
-    loaded = order_folders.select(stored_orders(warehouse))
-    run_concurrently(
-        spark, [lambda: _load_children(warehouse, docs, loaded, sites), lambda: load_refunds(warehouse, docs)]
-    )
-    validate_orders(warehouse, loaded)
-    advance_marks(warehouse, [ORDERS, *_CHILDREN, REFUNDS])
-    registry.record(order_folders, event_folders)
+    load_order_facts(Warehouse(spark, warehouse_dir), Feeds(spark, source_dir, before, since))
+
+
+def _loaded_in_two_runs(spark: SparkSession, source_dir: str, warehouse_dir: str | None, split_at: str) -> Warehouse:
+    warehouse = Warehouse(spark, warehouse_dir)
+    load_orders(spark, source_dir, warehouse.folder, before=split_at)
+    load_orders(spark, source_dir, warehouse.folder)
+    return warehouse
 
 
 @job
@@ -99,7 +160,20 @@ def load_order_warehouse(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, split_at: str = "2026/03/09/00"
 ) -> DataFrame:
     """Backfill the order facts up to the hour ``split_at``, catch up on the rest, and list the stored orders."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    load_orders(spark, source_dir, warehouse.folder, before=split_at)
-    load_orders(spark, source_dir, warehouse.folder)
-    return order_summary(warehouse)
+    return order_summary(_loaded_in_two_runs(spark, source_dir, warehouse_dir, split_at))
+
+
+@job
+def complete_order_facts(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, split_at: str = "2026/03/09/00"
+) -> DataFrame:
+    """Load as ``load_order_warehouse`` does, and list the lines with their behaviour, test, guest and order type."""
+    warehouse = _loaded_in_two_runs(spark, source_dir, warehouse_dir, split_at)
+    of_header = ("abtestid", "customername", "ordertype_key")
+    headers = stored_orders(warehouse).select(*ORDER_KEY, "loaded_in_run", *of_header)
+    labels = warehouse[ORDER_TYPES].read().select("ordertype_key", "ordertypelabel")
+    return (
+        stored_lines(warehouse)
+        .join(headers.join(labels, "ordertype_key", "left"), list(ORDER_KEY))
+        .select(*LINE_KEY, "loaded_in_run", *BEHAVIOUR, "upsellpromptitemid", *of_header, "ordertypelabel")
+    )

@@ -6,40 +6,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trayline.dimensions.menu import LISTINGS
+from trayline.dimensions.modifiers import GROUP_MODIFIERS, MODIFIER_GROUPS
 from trayline.dimensions.organizations import locations
 from trayline.dimensions.settings import upsell_groups
-from trayline.facts.modifiers import (
-    IMPRESSIONS,
-    INTERACTIONS,
-    MODIFIER_SESSIONS,
-    load_impressions,
-    load_inferred_interactions,
-    recorded_interactions,
-)
-from trayline.facts.orders import order_deliveries, placed_orders
+from trayline.facts import modifiers
+from trayline.facts.modifiers import IMPRESSIONS, INTERACTIONS, MODIFIER_SESSIONS
+from trayline.facts.orders import order_deliveries, placed_orders, track_kept_documents
 from trayline.facts.upsells import OFFERS, PROMPTS, load_prompts, rebuild_offers
 from trayline.jobs import job
-from trayline.operators.reshape import union_labelled
-from trayline.session import run_concurrently
+from trayline.operators.merge import batch_keys
+from trayline.operators.reshape import union_all, union_labelled
+from trayline.session import map_concurrently, materialize, run_concurrently
 from trayline.sources.bookkeeping import FolderRegistry, advance_marks
 from trayline.sources.feeds import Feeds
-from trayline.sources.warehouse import Warehouse
+from trayline.sources.warehouse import TableSpec, Warehouse
 from trayline.staging.entities import ORDER_KEY
 from trayline.star import UPSELL_LOAD
 
+KEPT_DOCUMENTS = TableSpec("upsell_documents", ORDER_KEY, partition_by=("received_date",))
+
 _VERSIONED = (PROMPTS, IMPRESSIONS, MODIFIER_SESSIONS, INTERACTIONS)
 
 
 def _load_offers(warehouse: Warehouse, feeds: Feeds, docs: DataFrame) -> None:
     """A redelivery can convert a stored prompt, so the offers of every delivered order are derived again."""
     load_prompts(warehouse, docs)
-    delivered = order_deliveries(docs).select(*ORDER_KEY).distinct()
-    rebuild_offers(warehouse, delivered, LISTINGS.current(feeds.menu_feed), upsell_groups(feeds.config_feed))
+    listings, groups = LISTINGS.current(feeds.menu_feed), upsell_groups(feeds.config_feed)
+    rebuild_offers(warehouse, order_deliveries(docs), listings, groups)
+
+
+def _load_modifier_facts(warehouse: Warehouse, feeds: Feeds, docs: DataFrame) -> None:
+    """Replace all rows of the orders whose kept document is in ``docs``. Older deliveries change nothing."""
+    kept = track_kept_documents(warehouse[KEPT_DOCUMENTS], docs)
+    kept = kept.selectExpr("locationid", "transactionheaderid AS id", "version.bronze_folderpath")
+    orders = materialize(placed_orders(docs.join(kept, kept.columns, "left_semi"), locations(feeds.org_feed)))
+    rules = GROUP_MODIFIERS.current(feeds.modifier_feed), MODIFIER_GROUPS.current(feeds.modifier_feed)
+    actions = [modifiers.recorded_interactions(orders), modifiers.inferred_interactions(orders, *rules)]
+    facts = {
+        IMPRESSIONS: modifiers.shown_modifiers(orders),
+        MODIFIER_SESSIONS: modifiers.recommendation_sessions(orders),
+        INTERACTIONS: union_all(actions),
+    }
+    changed = batch_keys(orders, ORDER_KEY)
+    map_concurrently(warehouse.spark, lambda spec: warehouse[spec].replace_keys(changed, facts[spec]), facts)
 
 
-def _load_interactions(warehouse: Warehouse, feeds: Feeds, orders: DataFrame) -> None:
-    warehouse[INTERACTIONS].insert_new(recorded_interactions(orders))
-    load_inferred_interactions(warehouse, orders, feeds.modifier_feed)
+def _load(warehouse: Warehouse, feeds: Feeds, docs: DataFrame) -> None:
+    loads = (partial(load, warehouse, feeds, docs) for load in (_load_offers, _load_modifier_facts))
+    run_concurrently(warehouse.spark, loads)
+    advance_marks(warehouse, _VERSIONED)
 
 
 @job
@@ -52,21 +67,10 @@ def load_upsell_warehouse(
 ) -> DataFrame:
     """Load the upsell and modifier facts of all pending order folders, or of those in a range of hours.
 
-    Like the order load, it resumes by running again. Returns the stored rows per table and location.
+    Like the order load, it resumes by running again, and hour by hour it stores what one run over all
+    hours would. Returns the stored rows per table and location.
     """
     feeds, warehouse = Feeds(spark, source_dir, before, since), Warehouse(spark, warehouse_dir)
-    registry = FolderRegistry(warehouse, UPSELL_LOAD)
-    pending = registry.pending(feeds.order_docs)
-    if pending or registry.is_new:
-        docs = pending.select(feeds.order_docs)
-        orders = placed_orders(docs, locations(feeds.org_feed))
-        loads = [
-            partial(_load_offers, warehouse, feeds, docs),
-            partial(_load_interactions, warehouse, feeds, orders),
-            partial(load_impressions, warehouse, orders),
-        ]
-        run_concurrently(spark, loads)
-        advance_marks(warehouse, _VERSIONED)
-        registry.record(pending)
+    FolderRegistry(warehouse, UPSELL_LOAD).load_pending(partial(_load, warehouse, feeds), feeds.order_docs)
     stored = {spec.name: warehouse[spec].read().select("locationid") for spec in (*_VERSIONED, OFFERS)}
     return union_labelled(stored, "table_name").groupBy("table_name", "locationid").agg(F.count("*").alias("row_count"))

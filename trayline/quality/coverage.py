@@ -10,11 +10,9 @@ from trayline.functions.times import dateid, folder_hour, folder_suffix
 from trayline.jobs import job
 from trayline.operators.reshape import union_labelled
 from trayline.session import materialize
+from trayline.sources.bookkeeping import OPEN_HOURS
 from trayline.sources.feeds import Feeds
 
-# Files keep arriving in a folder for this many hours, so it is not loaded before.
-OPEN_HOURS = 2
-
 
 def _arrived_hours(deliveries: Mapping[str, DataFrame]) -> DataFrame:
     narrow = {entity: rows.select("bronze_folderpath", "id", "syscosmosts") for entity, rows in deliveries.items()}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trayline.functions.times import epoch_date
 from trayline.jobs import job
+from trayline.quality.duplicates import deduplicate
 from trayline.quality.validation import require_unique
 from trayline.session import run_concurrently
 from trayline.sources.feeds import Feeds
@@ -14,27 +15,17 @@ from trayline.sources.warehouse import TableSpec, Warehouse
 from trayline.staging.events import EVENT_VERSION
 
 HISTORY_KEY = ("locationid", "token", "eventcategory", "eventtype", "eventinstant")
-EVENT_HISTORY = TableSpec("event_history", HISTORY_KEY, partition_by=("received_date",))
+EVENT_HISTORY = TableSpec("event_history", HISTORY_KEY, partition_by=("received_month",), sort_by=("received_date",))
 REMOVED_EVENTS = TableSpec("event_history_removals", ("locationid",))
 
 
-def deduplicate(rows: DataFrame, keys: tuple[str, ...], version: tuple[str, ...]) -> DataFrame:
-    """The row of each key with the greatest ``version``, and how many others were ``removed``.
-
-    Survivor and count are one aggregate, so copies collapse before the single shuffle.
-    """
-    others = [name for name in rows.columns if name not in (*keys, *version)]
-    groups = rows.groupBy(*keys).agg(
-        F.max(F.struct(*version, *others)).alias("survivor"), F.expr("count(*) - 1 AS removed")
-    )
-    return groups.select(*keys, "survivor.*", "removed")
-
-
 def clean_history(warehouse: Warehouse, history: DataFrame) -> DataFrame:
     """Store ``history`` without duplicates and return it. The old table stands until the new one is whole."""
     distinctive_first = ("token", "eventinstant", "eventtype", "eventcategory", "locationid")
-    survivors = deduplicate(history.drop("removed", "received_date"), distinctive_first, EVENT_VERSION)
-    cleaned = warehouse[EVENT_HISTORY].replace(survivors.withColumn("received_date", epoch_date("syscosmosts")))
+    day = epoch_date("syscosmosts")
+    dates = {"received_date": day, "received_month": F.trunc(day, "month")}
+    survivors = deduplicate(history.drop(*dates), distinctive_first, EVENT_VERSION)
+    cleaned = warehouse[EVENT_HISTORY].replace(survivors.withColumns(dates))
     removals = cleaned.groupBy("locationid").agg(F.count("*").alias("kept"), F.sum("removed").alias("removed"))
     follow_ups = [
         partial(warehouse[REMOVED_EVENTS].replace, removals),

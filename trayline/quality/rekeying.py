@@ -10,9 +10,10 @@ from trayline.functions.numbers import zero_filled
 from trayline.jobs import job
 from trayline.operators.merge import with_matches
 from trayline.operators.numbering import number_rows
-from trayline.operators.skew import as_lookup
+from trayline.operators.skew import broadcast_if_few
 from trayline.quality.validation import require_parents
-from trayline.sources.warehouse import TableSpec, Warehouse
+from trayline.session import materialize
+from trayline.sources.warehouse import Table, TableSpec, Warehouse
 
 
 def renumbering(members: DataFrame, natural_key: Sequence[str], surrogate: str) -> DataFrame:
@@ -25,45 +26,47 @@ def renumbering(members: DataFrame, natural_key: Sequence[str], surrogate: str)
 
 
 def _repointed(rows: DataFrame, mapping: DataFrame, surrogate: str, how: str) -> DataFrame:
-    joined = rows.join(mapping.selectExpr(f"old_id AS {surrogate}", "new_id"), surrogate, how)
+    joined = rows.join(broadcast_if_few(mapping.selectExpr(f"old_id AS {surrogate}", "new_id")), surrogate, how)
     return joined.withColumn(surrogate, F.col("new_id")).selectExpr(*rows.columns)
 
 
+def _checked_uses(facts: Table, members: DataFrame, surrogate: str) -> DataFrame:
+    """How many facts use each key. One pass over the key column gives the counts and proves every key known."""
+    uses = materialize(facts.read().dropna(subset=surrogate).groupBy(surrogate).count())
+    require_parents(uses, members, [surrogate], facts.spec.name)
+    return uses
+
+
 def rekey(warehouse: Warehouse, dimension_spec: TableSpec, fact_spec: TableSpec, surrogate: str) -> DataFrame:
-    """Renumber a dimension without duplicates or gaps, rewrite its facts to match, and return the mapping.
+    """Renumber a dimension without duplicates or gaps and rewrite its facts to match.
 
-    The mapping is stored first, with the table versions it applies to, so that a run that stops
-    between the two rewrites is finished by the next instead of losing the old ids.
+    Returns the mapping with each member's ``facts_before`` and ``facts_after``. The mapping is stored
+    first, with the table versions it applies to, so that a run that stops between the two rewrites
+    is finished by the next instead of losing the old ids.
     """
     dimension, facts = warehouse[dimension_spec], warehouse[fact_spec]
     plan = warehouse[TableSpec(f"{dimension_spec.name}_renumbering", ("old_id",))]
     planned = plan.read().first() if plan.exists else None
-    is_resumed = planned is not None and planned.fact_version == facts.version
-    if not is_resumed:
-        require_parents(facts.read().dropna(subset=surrogate), dimension.read(), [surrogate], fact_spec.name)
+    is_half_done = planned and planned.fact_version == facts.version and planned.dimension_version < dimension.version
+    old_members = plan.read().withColumnRenamed("old_id", surrogate) if is_half_done else dimension.read()
+    before = _checked_uses(facts, old_members, surrogate)
+    if not is_half_done:
         versions = {"dimension_version": F.lit(dimension.version), "fact_version": F.lit(facts.version)}
-        plan.replace(renumbering(dimension.read(), dimension_spec.keys, surrogate).withColumns(versions))
+        plan.replace(renumbering(old_members, dimension_spec.keys, surrogate).withColumns(versions))
+        dimension.replace(_repointed(old_members, plan.read().where("is_survivor"), surrogate, "inner"))
     mapping = plan.read().drop("dimension_version", "fact_version")
-    if not is_resumed or planned.dimension_version == dimension.version:
-        dimension.replace(_repointed(dimension.read(), mapping.where("is_survivor"), surrogate, "inner"))
-    rewritten = facts.replace(_repointed(facts.read(), mapping, surrogate, "left"))
-    require_parents(rewritten.dropna(subset=surrogate), dimension.read(), [surrogate], fact_spec.name)
-    return mapping
+    facts.replace(_repointed(facts.read(), mapping, surrogate, "left"))
+    after = _checked_uses(facts, dimension.read(), surrogate)
+    return (
+        mapping.join(before.toDF("old_id", "facts_before"), "old_id", "left")
+        .join(after.toDF("new_id", "facts_after"), "new_id", "left")
+        .withColumns(zero_filled("facts_before", "facts_after"))
+        .select(*mapping.columns, "facts_before", "facts_after")
+    )
 
 
 @job
 def rekey_elements(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Merge duplicate screen elements and re-point the clicks. Returns the mapping with its click counts."""
-    warehouse = Warehouse(spark, warehouse_dir)
-
-    def click_counts(key: str, name: str) -> DataFrame:
-        return as_lookup(warehouse[CLICKS].read().groupBy("element_key").count().toDF(key, name), [key])
-
-    before = click_counts("old_id", "clicks_before")
-    mapping = rekey(warehouse, ELEMENTS, CLICKS, "element_key")
-    return (
-        mapping.join(before, "old_id", "left")
-        .join(click_counts("new_id", "clicks_after"), "new_id", "left")
-        .withColumns(zero_filled("clicks_before", "clicks_after"))
-        .select(*mapping.columns, "clicks_before", "clicks_after")
-    )
+    mapping = rekey(Warehouse(spark, warehouse_dir), ELEMENTS, CLICKS, "element_key")
+    return mapping.withColumnsRenamed({"facts_before": "clicks_before", "facts_after": "clicks_after"})

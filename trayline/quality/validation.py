@@ -19,6 +19,11 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
+def crowded_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``key_hash`` values of several rows. Every repeated key is among them, and only hashes are shuffled."""
+    return duplicate_keys(rows.select(F.xxhash64(*keys).alias("key_hash")), ["key_hash"]).select("key_hash")
+
+
 def orphans(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The children whose ``keys`` match no parent. A null matches nothing."""
     return children.join(distinct_keys(parents, keys), list(keys), "left_anti")
@@ -32,7 +37,8 @@ def _require_none(violations: DataFrame, problem: str) -> None:
 
 def require_unique(rows: DataFrame, keys: Sequence[str], name: str) -> None:
     """Fail if a key repeats."""
-    _require_none(duplicate_keys(rows, keys), f"{name} has repeated keys")
+    if not crowded_hashes(rows, keys).isEmpty():
+        _require_none(duplicate_keys(rows, keys), f"{name} has repeated keys")
 
 
 def require_parents(children: DataFrame, parents: DataFrame, keys: Sequence[str], name: str) -> None:

@@ -48,19 +48,22 @@ def file_ratings(checked: DataFrame) -> DataFrame:
 
 
 def rate_menu(warehouse: Warehouse, feeds: Feeds, ratings: DataFrame, origin: str) -> DataFrame:
-    """Bring the stored menu up to date, overwrite the ratings of the rated items, and return all items."""
+    """Bring the stored menu up to date and overwrite the ratings of the rated items.
+
+    Returns all items, with ``is_rated`` on those that these ``ratings`` reached.
+    """
     MENU_ITEMS.merge(warehouse, feeds.menu_feed)
-    table = warehouse[MENU_ITEMS.table]
+    table, ratings = warehouse[MENU_ITEMS.table], materialize(ratings)
     table.update(ratings.withColumn("rating_origin", F.lit(origin)))
-    return table.read()
+    rated = ratings.selectExpr("menuitemid", "true AS is_rated")
+    return table.read().join(rated, "menuitemid", "left").fillna({"is_rated": False})
 
 
 @job
 def item_ratings(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rate menu items from guest surveys. ``rating_count`` counts invitations, ``answered_count`` answers."""
     star = Star(spark, source_dir, warehouse_dir)
-    menu = rate_menu(star.warehouse, star.feeds, survey_ratings(star.item_surveys), "guests")
-    rated = menu.where("rating_origin = 'guests'")
+    rated = rate_menu(star.warehouse, star.feeds, survey_ratings(star.item_surveys), "guests").where("is_rated")
     return rated.select("menuitemid", "menuitemname", "rating_count", "answered_count", "average_rating")
 
 
@@ -70,7 +73,7 @@ def import_ratings(
 ) -> DataFrame:
     """Rate menu items from the landing folder's CSV files, for brands that collect ratings elsewhere.
 
-    Unusable records are kept aside with the reason. Returns every menu item.
+    Unusable records are kept aside with the reason. Returns every menu item with what this import gave it.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     checked = materialize(with_rejection(Landing(spark, landing_dir).read_ratings()))
@@ -78,7 +81,7 @@ def import_ratings(
     return rate_menu(warehouse, Feeds(spark, source_dir), file_ratings(checked), "file").selectExpr(
         "menuitemid",
         "menuitemname",
-        "rating_origin <=> 'file' AS imported",
-        f"try_cast(average_rating AS {_FILE_RATING}) AS average_rating",
-        "try_cast(rating_count AS int) AS rating_count",
+        "is_rated AS imported",
+        f"try_cast(if(is_rated, average_rating, NULL) AS {_FILE_RATING}) AS average_rating",
+        "try_cast(if(is_rated, rating_count, NULL) AS int) AS rating_count",
     )

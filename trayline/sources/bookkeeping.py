@@ -1,18 +1,22 @@
 """Control tables of incremental loads: which hour folders are done, and how far each table is loaded."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trayline.operators.merge import Policy
 from trayline.operators.reshape import union_labelled
+from trayline.session import map_concurrently
 from trayline.sources.warehouse import TableSpec, Warehouse
 
 LOAD_MARKS = TableSpec("load_marks", ("table_name",))
 
+# Files keep arriving in a folder for this many hours.
+OPEN_HOURS = 2
+
 
 @dataclass(frozen=True)
 class HourFolders:
@@ -55,15 +59,29 @@ class FolderRegistry:
         counts = deliveries.groupBy("bronze_folderpath").count().collect()
         return HourFolders({path: count for path, count in counts if count > self.completed.get(path, 0)})
 
-    def record(self, *taken: HourFolders) -> None:
-        """Mark folders with files as completed. Those without are 'not found' and stay pending."""
+    def record(self, *taken: HourFolders, still_open: Collection[str] = ()) -> None:
+        """Mark folders as 'completed'. Those ``still_open`` are 'open', empty ones 'not found'; both stay pending."""
         folders = HourFolders({path: count for part in taken for path, count in part.file_counts.items()})
-        self.table.upsert(
-            folders.frame(self._spark)
-            .coalesce(1)
-            .selectExpr("*", "if(file_count > 0, 'completed', 'not found') AS status")
-            .withColumn("run_number", F.lit(self.run_number))
-        )
+        status = F.when(F.col("file_count") == 0, "not found")
+        status = status.when(F.col("bronze_folderpath").isin(list(still_open)), "open").otherwise("completed")
+        entries = folders.frame(self._spark).coalesce(1)
+        self.table.upsert(entries.withColumns({"status": status, "run_number": F.lit(self.run_number)}))
+
+    def load_pending(self, load: Callable[..., object], *feeds: DataFrame) -> None:
+        """Call ``load`` with the pending deliveries of each feed, then record their folders.
+
+        With nothing pending, nothing is written. Only a first run goes ahead anyway, to create its tables.
+        """
+        pending = map_concurrently(self._spark, self.pending, feeds)
+        if any(pending) or self.is_new:
+            load(*(folders.select(feed) for folders, feed in zip(pending, feeds)))
+            self.record(*pending)
+
+
+def with_arrival_folder(rows: DataFrame, entity: str, arrival: Column) -> DataFrame:
+    """For a feed that comes without folders, let the hour of ``arrival`` stand in for one."""
+    hour = F.translate(F.substring(arrival.cast("string"), 1, 13), "- ", "//")
+    return rows.withColumn("bronze_folderpath", F.concat(F.lit(f"{entity}/raw/"), F.coalesce(hour, F.lit("undated"))))
 
 
 def registry_spec(load: str) -> TableSpec:

@@ -1,6 +1,6 @@
 """The source feeds."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
 
@@ -19,6 +19,7 @@ _ARRIVAL = {
     "order_docs": ("bronze_folderpath", "'orders/raw/{:%Y/%m/%d/%H}'"),
     "device_events": ("bronze_folderpath", "'events/raw/{:%Y/%m/%d/%H}'"),
     "device_readings": ("inserttime", "TIMESTAMP_NTZ '{:%Y-%m-%d %H:00:00}'"),
+    "survey_responses": ("syscosmosts", "unix_seconds(TIMESTAMP_LTZ '{:%Y-%m-%d %H:00:00}Z')"),
     "weather_days": ("apicalldate", "DATE '{:%Y-%m-%d}'"),
 }
 
@@ -28,13 +29,15 @@ class Feeds:
     """The feeds in ``folder``, optionally only what arrived ``before`` or ``since`` an hour (``yyyy/MM/dd/HH``).
 
     A feed is the Parquet dataset ``<name>.parquet``. Where there is none, it is the stored table
-    of that name, which is how the file ingest hands its documents on to the loads.
+    of that name, which is how the file ingest hands its documents on to the loads. With ``intake``,
+    orders and events are the tables of that warehouse instead.
     """
 
     spark: SparkSession
     folder: str
     before: str | None = None
     since: str | None = None
+    intake: Warehouse | None = None
 
     def __post_init__(self) -> None:
         self._files = Files(tune(self.spark), self.folder)
@@ -53,9 +56,17 @@ class Feeds:
         return rows
 
     def _whole(self, name: str) -> DataFrame:
-        if not self._files.exists(f"{name}.parquet") and self._files.exists(name):
-            return Warehouse(self.spark, self.folder).find(name).read().to(StructType.fromDDL(FEED_SCHEMAS[name]))
-        return self.spark.read.schema(FEED_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        if self.intake and name in ("order_docs", "device_events"):
+            warehouse = self.intake
+        elif not self._files.exists(f"{name}.parquet") and self._files.exists(name):
+            warehouse = Warehouse(self.spark, self.folder)
+        else:
+            return self.spark.read.schema(FEED_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return warehouse.find(name).read().to(StructType.fromDDL(FEED_SCHEMAS[name]))
+
+    def arrived_since(self, hour: str | None) -> "Feeds":
+        """The feeds from an hour on: the place to look for new deliveries, but never to look anything up."""
+        return replace(self, since=hour)
 
     @cached_property
     def order_docs(self) -> DataFrame:
@@ -111,3 +122,8 @@ class Feeds:
     def weather_days(self) -> DataFrame:
         """One weather document per location and day."""
         return self.read("weather_days")
+
+    @cached_property
+    def holidays(self) -> DataFrame:
+        """Holidays of one location, or of all."""
+        return self.read("holidays")

@@ -7,15 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 _SEPARATOR = "\0"
 
 
+def _as_sequence(jvm, java_array):
+    return getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(java_array)
+
+
 def _strings(jvm, java_array) -> list[str]:
     """A Java array as text, fetched in one call instead of several per element."""
-    joined = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(java_array).mkString(_SEPARATOR)
+    joined = _as_sequence(jvm, java_array).mkString(_SEPARATOR)
     return joined.split(_SEPARATOR) if joined else []
 
 
-def input_files(scan: DataFrame) -> list[str]:
-    """``DataFrame.inputFiles`` for scans of very many files."""
-    return _strings(scan.sparkSession._jvm, scan._jdf.inputFiles())
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file that a scan was planned from, empty ones included. The list stays in the JVM."""
+    spark = scan.sparkSession
+    paths = _as_sequence(spark._jvm, scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark).toDF("path")
 
 
 class Files:
@@ -43,9 +50,9 @@ class Files:
         paths = _strings(self._jvm, getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found))
         return sorted(path[len(self.root) + 1 :] for path in paths)
 
-    def last(self, pattern: str) -> str | None:
-        """The last path in name order that matches a pattern."""
-        return max(self.glob(pattern), default=None)
+    def file_count(self, relative: str) -> int:
+        """The number of files below a folder; 0 if it is missing."""
+        return self._system.getContentSummary(self._path(relative)).getFileCount() if self.exists(relative) else 0
 
     def read_text(self, relative: str) -> str:
         """The content of a small UTF-8 file."""
@@ -66,10 +73,11 @@ class Files:
             stream.close()
         self._rename(draft, target)
 
-    def publish_folder(self, draft: str, relative: str) -> None:
-        """Give a finished draft folder its final name, which must be free. A missing draft counts as empty."""
+    def publish(self, draft: str, relative: str) -> None:
+        """Give a finished file or folder its final name, which must be free. A missing draft is an empty folder."""
         source, target = self._path(draft), self._path(relative)
-        self._system.mkdirs(source)
+        if not self._system.exists(source):
+            self._system.mkdirs(source)
         self._system.mkdirs(target.getParent())
         self._rename(source, target)
 

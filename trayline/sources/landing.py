@@ -1,30 +1,41 @@
 """Raw files: one JSON document per file in ``<entity>/raw/yyyy/MM/dd/HH`` folders, and rating CSVs."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import datetime, timedelta
-from itertools import batched
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trayline.functions.payloads import STRICT_JSON
-from trayline.operators.reshape import no_rows, union_all
+from trayline.functions.payloads import STRICT_JSON, as_json_list
+from trayline.operators.reshape import no_rows
+from trayline.session import materialize
+from trayline.sources.bookkeeping import OPEN_HOURS, FolderRegistry, HourFolders
 from trayline.sources.feeds import HOUR_FORMAT
 from trayline.sources.files import Files, input_files
 
 RATING_COLUMNS = ("menuitemid", "menuitemname", "average_rating", "rating_count", "rating_stddev")
 
-# Spark holds the listing of a file scan in memory, so a long backlog is read this many folders at a time.
-FOLDERS_PER_PASS = 72
+# Spark holds the listing of a file scan in memory, so a backlog is read in passes of about this many files.
+FILES_PER_PASS = 500_000
 
 _ANY_HOUR = "/".join("[0-9]" * digits for digits in (4, 2, 2, 2))
 _DOCUMENT_PATH_SEGMENTS = len("entity/raw/yyyy/MM/dd/HH/name".split("/"))
 
 
-def in_passes(folders: Sequence[str]) -> list[Sequence[str]]:
-    """The folders in groups of a size that one scan can list. No folders make one empty group."""
-    return list(batched(folders, FOLDERS_PER_PASS)) or [()]
+def in_passes(file_counts: Mapping[str, int]) -> Iterator[list[str]]:
+    """The folders in groups that one scan can list. No folders make one empty group."""
+    group, files = [], 0
+    for folder, count in file_counts.items():
+        if group and files + count > FILES_PER_PASS:
+            yield group
+            group, files = [], 0
+        group.append(folder)
+        files += count
+    yield group
+
+
+def _hour_folder(entity: str, hour: datetime) -> str:
+    return f"{entity}/raw/{hour:{HOUR_FORMAT}}"
 
 
 class Landing:
@@ -34,46 +45,67 @@ class Landing:
         self.spark = spark
         self.files = Files(spark, folder)
 
-    def hour_folders(self, entity: str, hours: Sequence[str] | None = None) -> list[str]:
-        """The folders of the given ``yyyy/MM/dd/HH`` hours, or all that exist."""
-        if hours is None:
-            return self.files.glob(f"{entity}/raw/{_ANY_HOUR}")
-        return [f"{entity}/raw/{datetime.strptime(hour, HOUR_FORMAT):{HOUR_FORMAT}}" for hour in sorted(set(hours))]
-
-    def expected_hours(self, entity: str) -> list[str]:
-        """Every hour from the entity's first folder to its last, whether or not it has a folder."""
-        found = [datetime.strptime(folder, f"{entity}/raw/{HOUR_FORMAT}") for folder in self.hour_folders(entity)]
+    def expected_folders(self, entity: str) -> list[str]:
+        """A folder for every hour from the entity's first folder to its last, whether or not it exists."""
+        found = self.files.glob(f"{entity}/raw/{_ANY_HOUR}")
         if not found:
             return []
-        span = (found[-1] - found[0]) // timedelta(hours=1)
-        return [f"{found[0] + timedelta(hours=step):{HOUR_FORMAT}}" for step in range(span + 1)]
+        first, last = (datetime.strptime(folder, f"{entity}/raw/{HOUR_FORMAT}") for folder in (found[0], found[-1]))
+        span = (last - first) // timedelta(hours=1)
+        return [_hour_folder(entity, first + timedelta(hours=step)) for step in range(span + 1)]
+
+    def take_pending(
+        self,
+        entity: str,
+        registry: FolderRegistry,
+        take: Callable[[DataFrame, Sequence[str]], object],
+        hours: Sequence[str] | None = None,
+        again: bool = False,
+    ) -> None:
+        """Call ``take`` with the :meth:`read_files` and names of the hours not completed, pass by pass.
+
+        ``hours`` (``yyyy/MM/dd/HH``) narrows the choice, and ``again`` includes completed ones. The
+        newest hours are still filling, and reading a file can fail for a while. Such hours are taken
+        but stay open, so ``take`` must ignore files that it has seen before.
+        """
+        expected = self.expected_folders(entity)
+        first_open = min(expected[-OPEN_HOURS:], default="")
+        if hours is not None:
+            expected = sorted({_hour_folder(entity, datetime.strptime(hour, HOUR_FORMAT)) for hour in hours})
+        pending = [folder for folder in expected if again or folder not in registry.completed]
+        if not (pending or registry.is_new):
+            return
+        for folders in in_passes({folder: self.files.file_count(folder) for folder in pending}):
+            files = self.read_files(folders)
+            take(files, folders)
+            seen = files.groupBy("bronze_folderpath").agg(F.count("*"), F.bool_or("read_failed")).collect()
+            file_counts = dict.fromkeys(folders, 0) | {folder: count for folder, count, _ in seen}
+            still_open = [folder for folder, _, read_failed in seen if read_failed or folder >= first_open]
+            registry.record(HourFolders(file_counts), still_open=still_open)
 
     def read_files(self, folders: Sequence[str]) -> DataFrame:
-        """One row per file in the hour folders: ``file_path``, ``bronze_folderpath`` and ``body``.
+        """One row per file in the hour folders: ``file_path``, ``body``, ``read_failed`` and ``bronze_folderpath``.
 
-        The body is null when the file cannot be read or is not UTF-8 text. Missing and empty
-        folders give no rows.
+        The body is null when reading fails or the file is not UTF-8 text. Missing and empty folders
+        give no rows. Each file is opened once, and no body is shuffled.
         """
         present = [f"{self.files.root}/{folder}" for folder in folders if self.files.exists(folder)]
         if not present:
-            return no_rows(self.spark, "file_path string, body string, bronze_folderpath string")
+            return no_rows(self.spark, "file_path string, body string, read_failed boolean, bronze_folderpath string")
         reader = self.spark.read.format("binaryFile").options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
-        scan = reader.load(present)
-        bodies = scan.selectExpr("_metadata.file_path AS path", "try_validate_utf8(string(content)) AS text")
-        # Reading skips empty and unreadable files in silence. The listing that the scan was planned from
-        # names both, and a scan of paths alone, which opens nothing, tells them apart.
-        listed = self.spark.createDataFrame(pa.table({"path": pa.array(input_files(scan), pa.string())}))
-        not_empty = scan.selectExpr("_metadata.file_path AS path", "true AS has_content")
-        return (
-            union_all([listed, not_empty, bodies])
-            .groupBy(_relative("path"))
-            .agg(F.expr("if(bool_or(has_content), max(text), '') AS body"))
-            .withColumn("bronze_folderpath", F.substring_index("file_path", "/", _DOCUMENT_PATH_SEGMENTS - 1))
+        scan, path = reader.load(present), _relative("_metadata.file_path")
+        files = materialize(scan.selectExpr(path, "try_validate_utf8(string(content)) AS body", "false AS read_failed"))
+        # A scan skips empty and unreadable files in silence. Its listing names both, and a scan of paths
+        # alone, which opens nothing, tells them apart.
+        skipped = (
+            input_files(scan)
+            .selectExpr(_relative("path"))
+            .join(files, "file_path", "left_anti")
+            .join(scan.selectExpr(path, "true AS has_content"), "file_path", "left")
+            .selectExpr("file_path", "if(has_content, NULL, '') AS body", "has_content IS TRUE AS read_failed")
         )
-
-    def read_documents(self, folders: Sequence[str], fields: Sequence[tuple[str, str, str]]) -> DataFrame:
-        """:meth:`read_files` with each body parsed by :func:`parse_documents`."""
-        return parse_documents(self.read_files(folders), fields)
+        folder = F.substring_index("file_path", "/", _DOCUMENT_PATH_SEGMENTS - 1)
+        return files.union(materialize(skipped)).withColumn("bronze_folderpath", folder)
 
     def read_ratings(self) -> DataFrame:
         """The records of ``ratings/*.csv`` as text. ``malformed`` holds those without exactly five fields."""
@@ -92,10 +124,10 @@ class Landing:
         return records.select("*", "_metadata.file_path")
 
 
-def _relative(uri: str) -> Column:
-    """A document's path below the landing folder. In a URI path, unlike in a form, '+' is not a space."""
+def _relative(uri: str) -> str:
+    """SQL for a document's path below the landing folder. In a URI path, unlike in a form, '+' is not a space."""
     tail = f"substring_index({uri}, '/', {-_DOCUMENT_PATH_SEGMENTS})"
-    return F.expr(f"url_decode(replace({tail}, '+', '%2B')) AS file_path")
+    return f"url_decode(replace({tail}, '+', '%2B')) AS file_path"
 
 
 def parse_documents(files: DataFrame, fields: Sequence[tuple[str, str, str]]) -> DataFrame:
@@ -106,11 +138,11 @@ def parse_documents(files: DataFrame, fields: Sequence[tuple[str, str, str]]) ->
     """
     schema = ", ".join(f"{key} {data_type}" for key, _, data_type in fields) + ", _unfit string"
     parsed = F.from_json("body", schema, STRICT_JSON | {"columnNameOfCorruptRecord": "_unfit"})
-    is_good = """_document._unfit IS NULL AND _document.id IS NOT NULL
-        AND json_array_length(concat('[', body, ']')) = 1"""
+    is_single = F.json_array_length(as_json_list("body")) == 1
+    is_good = F.expr("_document._unfit IS NULL AND _document.id IS NOT NULL") & is_single
     values = [f"if(is_bad, NULL, _document.{key}) AS {column}" for key, column, _ in fields]
     return (
         files.withColumn("_document", parsed)
-        .selectExpr("*", f"({is_good}) IS NOT TRUE AS is_bad")
+        .withColumn("is_bad", ~is_good.eqNullSafe(True))
         .selectExpr(*files.columns, "is_bad", *values)
     )

@@ -114,4 +114,6 @@ FEED_SCHEMAS = {
         rating string, surveytype int, surveytransstatus string, surveycompletedtimestamp string,
         syscosmosts bigint""",
     "weather_days": "locationid string, apicalldate date, weatherinfo string",
+    "holidays": """holidayid bigint, locationid string, holiday_name string, celebrated_date date,
+        holiday_type string, is_public boolean""",
 }

@@ -8,9 +8,11 @@ rewrites only the folders it touches, and nothing is ever deleted. A table has o
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from trayline.operators import merge
 from trayline.operators.reshape import no_rows
+from trayline.operators.skew import broadcast_if_few
 from trayline.session import cached, run_concurrently, scratch_folder, tune
 from trayline.sources.files import Files
 
@@ -29,6 +32,10 @@ def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _sharing_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return merge.matching(stored, broadcast_if_few(batch.selectExpr(*keys)), keys)
+
+
 def dates_of(rows: DataFrame, date_columns: Sequence[str]) -> Column:
     """A condition for the dates that occur in ``rows``, and for undated rows.
 
@@ -47,7 +54,8 @@ class TableSpec:
     """Name, key and layout of a stored table.
 
     ``key_dates`` are calendar columns that follow from the key: looking for a key only reads the
-    stored rows of the same dates. ``mark`` is the SQL for a row's version, in epoch seconds.
+    stored rows of the same dates. ``mark`` is the SQL for a row's version, in epoch seconds. A table
+    with ``sort_by`` is too large to shuffle just for its layout: each task sorts and writes its own rows.
     """
 
     name: str
@@ -55,6 +63,7 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
     key_dates: tuple[str, ...] = ()
     mark: str = "syscosmosts"
+    sort_by: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -64,9 +73,19 @@ class _Version:
     folders: dict[str, int]
 
 
+def _version_file(name: str, number: int) -> str:
+    return f"{name}/_versions/{number:010d}.json"
+
+
 def _latest_version_file(files: Files, name: str) -> dict | None:
-    latest = files.last(f"{name}/_versions/*.json")
-    return json.loads(files.read_text(latest)) if latest else None
+    """Versions are numbered without gaps, so a few probes find the last one and nothing is listed."""
+
+    def is_free(number: int) -> bool:
+        return not files.exists(_version_file(name, number))
+
+    free = next(filter(is_free, (16**power for power in count())))
+    latest = bisect_left(range(1, free), True, key=is_free)
+    return json.loads(files.read_text(_version_file(name, latest))) if latest else None
 
 
 class Table:
@@ -115,10 +134,8 @@ class Table:
         keys = keys or self.spec.keys
         with cached(rows):
             stored = self.read().where(dates_of(rows, self.spec.key_dates)).selectExpr(*keys)
-            # Few of a batch's keys are stored already. Once Spark has counted them it broadcasts them if they
-            # fit, so that only keys are shuffled and the whole rows stay where they are.
-            with cached(merge.matching(stored, rows, keys)) as known:
-                return self.append(merge.unseen(rows, known, keys) if known.count() else rows)
+            with cached(_sharing_keys(stored, rows, keys)) as known:
+                return self.append(merge.unseen(rows, broadcast_if_few(known), keys))
 
     def upsert(
         self, rows: DataFrame, policy: merge.Policy = merge.OVERWRITE, derive: Transform = _unchanged
@@ -128,7 +145,7 @@ class Table:
             return self.append(derive(rows))
         with cached(rows):
             return self.rewrite(
-                lambda stored: merge.matching(stored.where(dates_of(rows, self.spec.key_dates)), rows, self.spec.keys),
+                lambda stored: _sharing_keys(stored.where(dates_of(rows, self.spec.key_dates)), rows, self.spec.keys),
                 lambda stored: derive(merge.upsert(stored, rows, self.spec.keys, policy)),
             )
 
@@ -141,11 +158,21 @@ class Table:
     ) -> DataFrame:
         """Apply the columns of ``changes`` to the stored rows with the same ``keys``, where that changes them."""
         keys = keys or self.spec.keys
+
+        def affected(stored: DataFrame) -> DataFrame:
+            return merge.outdated(_sharing_keys(stored, changes, keys), changes, keys, policy)
+
         with cached(changes):
-            return self.rewrite(
-                lambda stored: merge.outdated(stored, changes, keys, policy),
-                lambda stored: derive(merge.update(stored, changes, keys, policy)),
-            )
+            return self.rewrite(affected, lambda stored: derive(merge.update(stored, changes, keys, policy)))
+
+    def replace_keys(self, wanted: DataFrame, rows: DataFrame) -> DataFrame:
+        """Swap the stored rows that agree with a row of ``wanted`` in all its columns for ``rows``."""
+        if not self.exists:
+            return self.append(rows)
+        return self.rewrite(
+            lambda stored: merge.matching(stored, wanted, wanted.columns),
+            lambda stored: merge.unseen(stored, wanted, wanted.columns).unionByName(rows, allowMissingColumns=True),
+        )
 
     def replace_where(self, condition: Column, rows: DataFrame) -> DataFrame:
         """Swap the stored rows that meet ``condition`` for those of ``rows`` that do, even if none do."""
@@ -206,9 +233,12 @@ class Table:
     def _write(self, rows: DataFrame, base: _Version) -> DataFrame:
         name, partition_by, number = self.spec.name, self.spec.partition_by, base.number + 1
         batch = f"batch=v{number}-{uuid.uuid4().hex[:12]}"
-        # Rebalancing gives each partition few files, yet splits a partition that is too large.
-        spread = rows.hint("rebalance", *partition_by) if partition_by else rows
-        spread.write.partitionBy(*partition_by).parquet(f"{self.path}/{batch}")
+        if self.spec.sort_by:
+            rows = rows.sortWithinPartitions(*partition_by, *self.spec.sort_by)
+        elif partition_by:
+            # Rebalancing gives each partition few files, yet splits a partition that is too large.
+            rows = rows.hint("rebalance", *partition_by)
+        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{batch}")
 
         written = self._data_folders(batch)
         # Unpartitioned, even a write of no rows leaves a file. A table should not collect those.
@@ -218,7 +248,7 @@ class Table:
         schema = StructType(base.schema.fields + added)
         folders = base.folders | dict.fromkeys(written, number)
         content = {"number": number, "partition_by": partition_by, "schema": schema.jsonValue(), "folders": folders}
-        self._files.publish_text(f"{name}/_versions/{number:010d}.json", json.dumps(content))
+        self._files.publish_text(_version_file(name, number), json.dumps(content))
         return self._scan(schema, [batch] if written else [])
 
 

@@ -1,7 +1,7 @@
 """Merging an hour's many small JSON files into a few line-delimited ones.
 
-An hour's output is the last ``run-NNNNNN`` folder in ``<entity>/compacted/yyyy/MM/dd/HH``. A rerun
-replaces it by publishing the next number, so readers never see a half-written hour.
+The output lies directly in ``<entity>/compacted/yyyy/MM/dd/HH``, where any tool can read it. Raw hours
+only ever gain files, so a rerun adds the lines that are missing and each line stands there once.
 """
 
 import uuid
@@ -13,73 +13,90 @@ from pyspark.sql import functions as F
 from trayline.functions.numbers import zero_filled
 from trayline.jobs import job
 from trayline.operators.reshape import no_rows, union_all
-from trayline.session import cached, materialize
-from trayline.sources.landing import Landing, in_passes
+from trayline.session import map_concurrently
+from trayline.sources.bookkeeping import FolderRegistry
+from trayline.sources.landing import Landing
+from trayline.sources.warehouse import Warehouse
 
 RAW_ENTITIES = ("orders", "events")
 
+# The registries and unfinished files of compaction, below the landing folder.
+_WORK_FOLDER = "_compaction"
+
 
 def _compacted(hour_folder: str) -> str:
     return hour_folder.replace("/raw/", "/compacted/", 1)
 
 
-def _last_run(landing: Landing, hour_folder: str) -> str | None:
-    return landing.files.last(f"{_compacted(hour_folder)}/run-*")
+def _with_output(landing: Landing, hour_folders: Sequence[str]) -> list[str]:
+    return [folder for folder in hour_folders if landing.files.exists(_compacted(folder))]
 
 
 def read_compacted(landing: Landing, hour_folders: Sequence[str]) -> DataFrame:
-    """The current compacted lines of raw hour folders, as ``body``, ``compacted_folder`` and ``file``."""
-    runs = [f"{landing.files.root}/{run}" for folder in hour_folders if (run := _last_run(landing, folder))]
-    if not runs:
-        return no_rows(landing.spark, "body string, compacted_folder string, file string")
-    folder = F.regexp_extract("_metadata.file_path", r"([^/]+/compacted/[0-9/]{13})/[^/]+/[^/]+$", 1)
-    lines = landing.spark.read.text(runs).select("value", folder, "_metadata.file_name")
-    return lines.toDF("body", "compacted_folder", "file")
-
-
-def _compact(landing: Landing, hour_folders: Sequence[str]) -> DataFrame:
-    """Write the hours in one job, in files split by size, publish each hour, and return its source file counts."""
-    draft = f"_compacting/{uuid.uuid4().hex}"
-    with cached(landing.read_files(hour_folders)) as files:
-        lines = files.select(
-            F.translate("bronze_folderpath", "/", "-").alias("hour"),
-            F.trim(F.translate("body", "\r\n", "")).alias("line"),
-        )
-        writer = lines.where("line <> ''").hint("rebalance", "hour").write.partitionBy("hour")
-        writer.text(f"{landing.files.root}/{draft}")
-        counts = F.count("*").alias("total_source_files"), F.expr("count_if(body IS NULL) AS failed_file_count")
-        sources = materialize(files.groupBy(F.col("bronze_folderpath").alias("hour_folder")).agg(*counts))
-    for folder in hour_folders:
-        last = _last_run(landing, folder)
-        run = f"run-{int(last.rpartition('-')[2]) + 1 if last else 1:06d}"
-        landing.files.publish_folder(f"{draft}/hour={folder.replace('/', '-')}", f"{_compacted(folder)}/{run}")
-    return sources
+    """The compacted lines of raw hour folders, as ``body``, ``file_path`` and the raw ``bronze_folderpath``."""
+    outputs = [f"{landing.files.root}/{_compacted(folder)}" for folder in _with_output(landing, hour_folders)]
+    if not outputs:
+        return no_rows(landing.spark, "body string, file_path string, bronze_folderpath string")
+    file_path = F.regexp_extract("_metadata.file_path", r"[^/]+/compacted/[0-9/]{13}/[^/]+$", 0)
+    lines = landing.spark.read.text(outputs).select("value", file_path).toDF("body", "file_path")
+    return lines.withColumn("bronze_folderpath", F.regexp_replace("file_path", "/compacted/(.{13}).*", "/raw/$1"))
+
+
+def compact(landing: Landing, files: DataFrame, hour_folders: Sequence[str]) -> None:
+    """Write the lines of raw ``files`` that their hours' output lacks. Each output file appears whole."""
+    lines = files.select(F.trim(F.translate("body", "\r\n", "")).alias("body"), "bronze_folderpath").where("body <> ''")
+    begun = _with_output(landing, hour_folders)
+    if begun:
+        is_begun = F.col("bronze_folderpath").isin(begun)
+        missing = lines.where(is_begun).exceptAll(read_compacted(landing, begun).drop("file_path"))
+        lines = lines.where(~is_begun).union(missing)
+
+    draft = f"{_WORK_FOLDER}/draft-{uuid.uuid4().hex}"
+    by_hour = lines.select("body", F.translate("bronze_folderpath", "/", "-").alias("hour")).hint("rebalance", "hour")
+    by_hour.write.partitionBy("hour").text(f"{landing.files.make_temporary_folder(draft)}/lines")
+    for path in landing.files.glob(f"{draft}/lines/hour=*/part-*"):
+        *_, hour, name = path.split("/")
+        landing.files.publish(path, f"{_compacted(hour.removeprefix('hour=').replace('-', '/'))}/{name}")
+
+
+def _summary(landing: Landing, files: DataFrame, hour_folders: Sequence[str]) -> DataFrame:
+    sources = files.groupBy("bronze_folderpath").agg(
+        F.count("*").alias("total_source_files"), F.expr("count_if(body IS NULL) AS failed_file_count")
+    )
+    output = read_compacted(landing, hour_folders).groupBy("bronze_folderpath").agg(
+        F.count("*").alias("line_count"),
+        F.expr("sum(length(body)) AS char_count"),
+        F.count_distinct("file_path").alias("output_file_count"),
+    )
+    counted = sources.join(output, "bronze_folderpath", "left").withColumns(zero_filled(*output.columns[1:]))
+    return counted.selectExpr(
+        "bronze_folderpath AS hour_folder",
+        "replace(bronze_folderpath, '/raw/', '/compacted/') AS compacted_folder",
+        *counted.columns[1:],
+    )
 
 
 @job
 def compact_hours(spark: SparkSession, landing_dir: str, hour_folders: Sequence[str] | None = None) -> DataFrame:
-    """Compact raw hour folders, by default all, so that later reads open a few files instead of thousands.
+    """Compact the given raw hour folders, or all pending ones, so that readers open a few files and not thousands.
 
     Each document becomes one line, valid or not. Unreadable files are counted and skipped, and the
-    raw files stay. Returns one row per hour with files, checked against the lines read back.
+    raw files stay. Returns one row per hour taken that has files, checked against the lines read back.
     """
-    landing = Landing(spark, landing_dir)
-    if hour_folders is None:
-        hour_folders = [folder for entity in RAW_ENTITIES for folder in landing.hour_folders(entity)]
-    hour_folders = sorted({folder.strip("/") for folder in hour_folders})
-    if not all("/raw/" in folder for folder in hour_folders):
+    named = [folder.strip("/").partition("/raw/") for folder in hour_folders or ()]
+    if any(entity not in RAW_ENTITIES for entity, _, _ in named):
         raise ValueError(f"Expected folders like orders/raw/2026/03/16/07, got {hour_folders}")
+    landing = Landing(spark, landing_dir)
+    registries = Warehouse(spark, f"{landing.files.root}/{_WORK_FOLDER}")
+    summaries = [_summary(landing, landing.read_files([]), [])]
 
-    sources = union_all(_compact(landing, folders) for folders in in_passes(hour_folders))
-    output = read_compacted(landing, hour_folders).groupBy("compacted_folder").agg(
-        F.count("*").alias("line_count"),
-        F.expr("sum(length(body)) AS char_count"),
-        F.count_distinct("file").alias("output_file_count"),
-    )
-    measures = ("line_count", "char_count", "output_file_count")
-    return (
-        sources.selectExpr("*", "replace(hour_folder, '/raw/', '/compacted/') AS compacted_folder")
-        .join(output, "compacted_folder", "left")
-        .withColumns(zero_filled(*measures))
-        .select("hour_folder", "compacted_folder", "total_source_files", "failed_file_count", *measures)
-    )
+    def take(files: DataFrame, folders: Sequence[str]) -> None:
+        compact(landing, files, folders)
+        summaries.append(_summary(landing, files, folders))
+
+    def take_entity(entity: str) -> None:
+        hours = [hour for name, _, hour in named if name == entity] if named else None
+        landing.take_pending(entity, FolderRegistry(registries, entity), take, hours, again=bool(named))
+
+    map_concurrently(spark, take_entity, RAW_ENTITIES)
+    return union_all(summaries)

@@ -18,6 +18,7 @@ IS_KIOSK_EVENT = f"{_FROM_ORDERING} AND lower(eventmodule) = 'kiosk'"
 IS_INCIDENT = f"""{_FROM_ORDERING} AND lower(eventmodule) = 'connector' AND lower(severity) = 'critical'
     AND lower(eventcategory) = 'order' AND lower(eventtype) = 'ordersubmitresponse'"""
 
+EVENT_STAGING = "event_staging"
 KIOSK_EVENTS = TableSpec("stg_kiosk_events", ("id", "locationid"))
 INCIDENT_EVENTS = TableSpec("stg_incident_events", ("id", "locationid"))
 ROUTES = {"kiosk": (IS_KIOSK_EVENT, KIOSK_EVENTS), "incident": (IS_INCIDENT, INCIDENT_EVENTS)}
@@ -41,7 +42,7 @@ def route_device_events(
 ) -> DataFrame:
     """Stage one hour folder of events, or all pending ones, and return the staged events with their routes."""
     events, warehouse = Feeds(spark, source_dir).device_events, Warehouse(spark, warehouse_dir)
-    registry = FolderRegistry(warehouse, "event_staging")
+    registry = FolderRegistry(warehouse, EVENT_STAGING)
     pending = registry.pending(events, folder)
     if pending or registry.is_new:
         stage_events(warehouse, pending.select(events))

@@ -9,8 +9,8 @@ from trayline.functions.times import dateid, folder_hour
 from trayline.jobs import job
 from trayline.operators.reshape import union_all
 from trayline.session import cached
-from trayline.sources.bookkeeping import FolderRegistry, HourFolders
-from trayline.sources.landing import Landing, in_passes
+from trayline.sources.bookkeeping import FolderRegistry
+from trayline.sources.landing import Landing, parse_documents
 from trayline.sources.schemas import EVENT_FIELDS, ORDER_FIELDS
 from trayline.sources.warehouse import TableSpec, Warehouse
 from trayline.staging.entities import IS_PLACED, IS_REAL, ORDER_ENTITIES, identified
@@ -31,13 +31,15 @@ ORDER_INTAKE = TableSpec("order_docs", FILE_KEY, partition_by=("folder_hour",),
 EVENT_INTAKE = TableSpec("device_events", FILE_KEY, partition_by=("folder_hour",), key_dates=("folder_hour",))
 
 
-def _set_aside(files: DataFrame) -> DataFrame:
+def set_aside(files: DataFrame) -> DataFrame:
+    """The bad ones of parsed files or lines, with their text."""
     return files.where("is_bad").select("file_path", "bronze_folderpath", "body")
 
 
-def _taken_in(files: DataFrame) -> DataFrame:
+def taken_in(files: DataFrame) -> DataFrame:
+    """The good ones of parsed files or lines, as rows of an intake table."""
     documents = files.where("NOT is_bad").withColumn("arrival", folder_hour("bronze_folderpath"))
-    return documents.withColumn("folder_hour", dateid("arrival")).drop("body", "is_bad", "arrival")
+    return documents.withColumn("folder_hour", dateid("arrival")).drop("body", "is_bad", "read_failed", "arrival")
 
 
 def _write_orders(warehouse: Warehouse, files: DataFrame) -> None:
@@ -48,23 +50,30 @@ def _write_orders(warehouse: Warehouse, files: DataFrame) -> None:
     warehouse[ORDER_FILES].upsert(judged.select("file_path", "outcome", "transactionheaderid", "locationid"))
     orders, carry = judged.where("outcome = 'written'"), (*LINEAGE, "file_path", "date", "hour")
     flattened = {SILVER[entity.table]: entity.rows(orders, carry) for entity in ORDER_ENTITIES}
-    warehouse.insert_new({ORDER_INTAKE: _taken_in(files), **flattened, BAD_ORDER_FILES: _set_aside(files)})
+    warehouse.insert_new({ORDER_INTAKE: taken_in(files), **flattened, BAD_ORDER_FILES: set_aside(files)})
 
 
 @job
 def ingest_orders(
-    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, hours: Sequence[str] | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str | None = None,
+    hours: Sequence[str] | None = None,
+    again: bool = False,
 ) -> DataFrame:
-    """Flatten the order files of some hours, or of all, into nine tables by order date and hour.
+    """Flatten the order files of hours not yet completed into nine tables by order date and hour.
 
     Good files are also kept whole for the loads, and bad ones aside with their text. A file is
     written once however often it is read, while a document redelivered in another file is written
-    again. Returns one row per file.
+    again. Hours are chosen as in ``ingest_events``. Returns one row per file.
     """
-    landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir)
-    for folders in in_passes(landing.hour_folders("orders", hours)):
-        with cached(landing.read_documents(folders, ORDER_FIELDS)) as files:
-            _write_orders(warehouse, files)
+    warehouse = Warehouse(spark, warehouse_dir)
+
+    def take(files: DataFrame, _: Sequence[str]) -> None:
+        with cached(parse_documents(files, ORDER_FIELDS)) as parsed:
+            _write_orders(warehouse, parsed)
+
+    Landing(spark, landing_dir).take_pending("orders", FolderRegistry(warehouse, "order_files"), take, hours, again)
     return order_file_report(warehouse)
 
 
@@ -85,30 +94,33 @@ def order_file_report(warehouse: Warehouse) -> DataFrame:
 
 @job
 def ingest_events(
-    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, hours: Sequence[str] | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str | None = None,
+    hours: Sequence[str] | None = None,
+    again: bool = False,
 ) -> DataFrame:
     """Copy the event files of hours not yet completed into the intake table, payloads still as text.
 
     Without ``hours``, every hour from the first folder to the last is expected. An hour without
-    files is registered as 'not found' and tried again next time. Returns one row per file.
+    files is 'not found', and the newest ones stay 'open'; both are read next time too. ``again``
+    also looks for new files in completed hours. Returns one row per file.
     """
-    landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir)
-    registry = FolderRegistry(warehouse, "event_files")
-    expected = landing.hour_folders("events", landing.expected_hours("events") if hours is None else hours)
-    pending = [folder for folder in expected if folder not in registry.completed]
-    if pending or registry.is_new:
-        for folders in in_passes(pending):
-            with cached(landing.read_documents(folders, EVENT_FIELDS)) as files:
-                file_counts = dict(files.groupBy("bronze_folderpath").count().collect())
-                warehouse.insert_new({EVENT_INTAKE: _taken_in(files), BAD_EVENT_FILES: _set_aside(files)})
-            registry.record(HourFolders(dict.fromkeys(folders, 0) | file_counts))
+    warehouse = Warehouse(spark, warehouse_dir)
+
+    def take(files: DataFrame, _: Sequence[str]) -> None:
+        with cached(parse_documents(files, EVENT_FIELDS)) as parsed:
+            warehouse.insert_new({EVENT_INTAKE: taken_in(parsed), BAD_EVENT_FILES: set_aside(parsed)})
+
+    Landing(spark, landing_dir).take_pending("events", FolderRegistry(warehouse, "event_files"), take, hours, again)
     return event_file_report(warehouse)
 
 
 def event_file_report(warehouse: Warehouse) -> DataFrame:
     """Every event file taken in: the good ones with their event, the bad ones with only their path."""
     good = warehouse[EVENT_INTAKE].read().selectExpr("*", "false AS is_bad")
-    bad = warehouse[BAD_EVENT_FILES].read().selectExpr("*", "true AS is_bad")
+    # A file that could not be read at first may have been taken in since.
+    bad = warehouse[BAD_EVENT_FILES].read().join(good, "file_path", "left_anti").selectExpr("*", "true AS is_bad")
     return union_all([good, bad]).selectExpr(
         "file_path", "bronze_folderpath", "is_bad", "id", "application", "locationid", "eventmodule",
         "eventcategory", "eventtype", "token", "eventinstant", "eventdata", "syscosmosticks", "syscosmosts",

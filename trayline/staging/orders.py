@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trayline.functions.numbers import money_sum
 from trayline.jobs import job
-from trayline.operators.merge import with_matches
+from trayline.operators.merge import concerning, with_matches
 from trayline.operators.ranking import first_per_key
 from trayline.operators.reshape import union_all
 from trayline.session import cached, map_concurrently
@@ -16,6 +16,7 @@ from trayline.staging.entities import ENTITIES, ORDER_KEY, Entity, identified
 
 LINEAGE = (*ORDER_KEY, "orderid", "ordersessionid", "orderdateutc", "istestorder", "syscosmosts", "bronze_folderpath")
 
+ORDER_STAGING = "order_staging"
 STAGED = {entity.name: TableSpec(f"stg_{entity.table}", ORDER_KEY) for entity in ENTITIES}
 CLAIMS = TableSpec("stg_document_claims", ORDER_KEY)
 
@@ -29,7 +30,7 @@ def stage_documents(warehouse: Warehouse, order_docs: DataFrame) -> None:
     claims = warehouse[CLAIMS]
     docs = first_per_key(identified(order_docs), ORDER_KEY, ["bronze_folderpath"])
     if claims.exists:
-        claimed = with_matches(docs, claims.read(), ORDER_KEY)
+        claimed = with_matches(docs, concerning(claims.read(), identified(order_docs), ORDER_KEY), ORDER_KEY)
         docs = claimed.where("claimed_by IS NULL OR claimed_by = bronze_folderpath")
     with cached(docs):
         # A document without a claim cannot be in any table yet, so only a retry has to search them.
@@ -66,7 +67,7 @@ def distribute_order_entities(
 ) -> DataFrame:
     """Stage one hour folder of orders, or all pending ones, and return control totals by folder and entity."""
     order_docs, warehouse = Feeds(spark, source_dir).order_docs, Warehouse(spark, warehouse_dir)
-    registry = FolderRegistry(warehouse, "order_staging")
+    registry = FolderRegistry(warehouse, ORDER_STAGING)
     pending = registry.pending(order_docs, folder)
     if pending or registry.is_new:
         stage_documents(warehouse, pending.select(order_docs))

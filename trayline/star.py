@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from trayline.dimensions import customers, kiosks, menu, modifiers, organizations, settings, weather
-from trayline.facts import abandoned, devices, funnel, incidents, lines, orders, surveys, timings, upsells
+from trayline.facts import abandoned, devices, funnel, incidents, lines, orders, payments, surveys, timings, upsells
 from trayline.facts.modifiers import IMPRESSIONS, shown_modifiers
 from trayline.session import materialize_all
 from trayline.sources.bookkeeping import registry_spec
@@ -15,12 +15,13 @@ from trayline.sources.warehouse import Warehouse
 ORDER_LOAD = "order_warehouse"
 EVENT_LOAD = "event_warehouse"
 UPSELL_LOAD = "upsell_warehouse"
+SURVEY_LOAD = "survey_warehouse"
 
 
 class Star:
     """Current dimensions and facts as lazy DataFrames.
 
-    Where the incremental order, event or upsell load has run in ``warehouse_dir``, its facts are read
+    Where the incremental order, event, upsell or survey load has run in ``warehouse_dir``, its facts are read
     from the stored tables. Everything else is derived from the feeds when it is used. With ``before``
     (``yyyy/MM/dd/HH``), all facts are derived from what had arrived by that hour.
     """
@@ -128,6 +129,13 @@ class Star:
             return self.orders
         return timings.with_page_timings(self.orders, timings.session_pages(self.feeds.device_events))
 
+    @cached_property
+    def order_types(self) -> DataFrame:
+        """The order types of each kiosk, with their labels."""
+        if self._has_run(ORDER_LOAD):
+            return self.warehouse[orders.ORDER_TYPES].read()
+        return orders.order_types(self.orders)
+
     @cached_property
     def lines(self) -> DataFrame:
         """Lines of placed orders."""
@@ -142,6 +150,20 @@ class Star:
             return self.warehouse[lines.LINE_MODIFIERS].read()
         return lines.line_modifiers(self._documents)
 
+    @cached_property
+    def payments(self) -> DataFrame:
+        """Tenders of placed orders."""
+        if self._has_run(ORDER_LOAD):
+            return self.warehouse[payments.PAYMENTS].read()
+        return payments.order_payments(self._documents)
+
+    @cached_property
+    def refunds(self) -> DataFrame:
+        """Refunds of paid orders."""
+        if self._has_run(ORDER_LOAD):
+            return self.warehouse[payments.REFUNDS].read()
+        return payments.paid_refunds(payments.refund_deliveries(self.feeds.order_docs), self.orders)
+
     @cached_property
     def impressions(self) -> DataFrame:
         """Modifier recommendations that were shown."""
@@ -166,6 +188,8 @@ class Star:
     @cached_property
     def item_surveys(self) -> DataFrame:
         """Invitations to rate an item, with their answers."""
+        if self._has_run(SURVEY_LOAD):
+            return self.warehouse[surveys.INVITATIONS].read()
         sent = surveys.sent_rows(self.feeds.device_events)
         invited = surveys.invitations(sent, orders.order_deliveries(self.feeds.order_docs), self.sites)
         answers = surveys.item_answers(self.feeds.survey_responses, self.sites)

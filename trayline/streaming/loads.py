@@ -40,11 +40,12 @@ def merge_order_timings(warehouse: Warehouse, arrivals: DataFrame) -> None:
     """Apply a batch of ``event`` and ``document`` records: events move stored orders, then new orders are added."""
     table = warehouse[ORDER_TIMINGS]
     with cached(timings.session_pages(arrivals.select("event.*"))) as arrived:
-        sessions = timings.load_session_pages(warehouse, arrived)
+        timings.load_session_pages(warehouse, arrived)
         if table.exists:
             milestones = arrived.select(*SESSION_KEY, *PAGE_MILESTONES)
             table.update(milestones, SESSION_KEY, combining(PAGE_MILESTONES), derive=timings.with_durations)
     documents = arrivals.where("document IS NOT NULL").select("document.*")
+    sessions = timings.stored_pages(warehouse, documents)
     orders = timings.with_page_timings(first_per_key(documents, ORDER_KEY, ["bronze_folderpath"]), sessions)
     table.insert_new(orders.withColumn("received_date", epoch_date("syscosmosts")))
 
