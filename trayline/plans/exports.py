@@ -1,9 +1,15 @@
-"""Exporting training data as Parquet, in one folder per organisation, location and week."""
+"""Exporting training data as plain Parquet, for readers outside the warehouse.
+
+A slice lies in ``training/<dataset>/organization=/location=/week=``. An export writes only the slices
+whose rows have changed, each as a further ``revision=`` folder there, because earlier files are never
+removed. The table ``training_slices/<dataset>`` names the revision that counts.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trayline.dimensions.organizations import tenant_scope
@@ -14,9 +20,11 @@ from trayline.features.orders import transaction_rows, upsell_rows
 from trayline.functions.times import iso_week_label
 from trayline.jobs import job
 from trayline.matching.master_items import duplicate_listings
+from trayline.operators.merge import matching, with_matches
 from trayline.operators.reshape import union_labelled
+from trayline.operators.skew import broadcast_if_few
 from trayline.reports.locations import location_profiles
-from trayline.session import map_concurrently
+from trayline.session import map_concurrently, materialize
 from trayline.sources.warehouse import TableSpec, Warehouse
 from trayline.star import Star
 
@@ -34,13 +42,15 @@ class Dataset:
     per_location: bool = True
 
     @property
-    def spec(self) -> TableSpec:
-        """Where and how the dataset is stored."""
-        applies = {"organization": True, "location": self.per_location, "week": self.date}
-        return TableSpec(f"training/{self.name}", partition_by=tuple(folder for folder in _FOLDERS if applies[folder]))
+    def slices(self) -> TableSpec:
+        """The ``digest`` and current ``revision`` of every slice that has rows."""
+        return TableSpec(f"training_slices/{self.name}", tuple(_FOLDERS))
 
-    def export(self, star: Star, tenant: str | None, week: str | None) -> DataFrame:
-        """Replace the slices of a tenant and week, in one write for all of them, and return their rows."""
+    def folder(self, warehouse: Warehouse) -> str:
+        """Where the dataset's slices lie."""
+        return f"{warehouse.folder}/training/{self.name}"
+
+    def _sliced(self, star: Star) -> DataFrame:
         rows = self.build(star).where("organizationid IS NOT NULL")
         if not self.per_location:
             rows = rows.selectExpr("*", "string(NULL) AS locationid")
@@ -48,11 +58,32 @@ class Dataset:
             rows = rows.where(f"{self.date} IS NOT NULL").withColumn("yyww", iso_week_label(self.date))
         else:
             rows = rows.selectExpr("*", "string(NULL) AS yyww")
+        return rows.withColumns({folder: F.col(column) for folder, column in _FOLDERS.items()})
+
+    def _revised(self, warehouse: Warehouse, rows: DataFrame, revision: Column) -> DataFrame:
+        """The slices of ``rows``, under their stored revision if they are unchanged and else under the new one."""
+        digest = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)")).alias("digest")
+        found = rows.groupBy(*_FOLDERS).agg(digest)
+        stored = warehouse[self.slices].read_or(found.withColumn("revision", revision))
+        known = with_matches(found, stored, found.columns)
+        return materialize(known.withColumn("revision", F.coalesce("revision", revision)))
+
+    def export(self, star: Star, tenant: str | None, week: str | None) -> DataFrame:
+        """Bring the slices of a tenant and week up to date in one write, and read their rows back."""
         scope = tenant_scope(tenant, organization="organization", location="location")
         if self.date and week:
             scope &= F.col("week") == week
-        sliced = rows.withColumns({folder: F.col(column) for folder, column in _FOLDERS.items()})
-        return star.warehouse[self.spec].replace_where(scope, sliced)
+        rows, folder = materialize(self._sliced(star).where(scope)), self.folder(star.warehouse)
+        revision = F.lit(f"{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}")
+        slices, rows = self._revised(star.warehouse, rows, revision), rows.withColumn("revision", revision)
+        current, identity = broadcast_if_few(slices), (*_FOLDERS, "revision")
+
+        applies = {"location": self.per_location, "week": self.date}
+        levels = [name for name in identity if applies.get(name, True)]
+        changed = matching(rows, current, identity).hint("rebalance", *levels)
+        changed.write.mode("append").partitionBy(*levels).parquet(folder)
+        star.warehouse[self.slices].replace_where(scope, slices)
+        return matching(star.spark.read.schema(rows.schema).parquet(folder).where(scope), current, identity)
 
 
 DATASETS = (
