@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trayline.dimensions.organizations import with_owner
+from trayline.facts.lines import LINE_KEY
 from trayline.features.modifiers import on_known_menu
 from trayline.functions.numbers import MONEY_TOTAL, money_sum, zero_filled
 from trayline.functions.times import in_period
 from trayline.jobs import job
+from trayline.operators.ranking import first_per_key
+from trayline.staging.entities import ORDER_KEY
 from trayline.star import Star
 
 
@@ -66,3 +70,22 @@ def offer_conversion(spark: SparkSession, source_dir: str, warehouse_dir: str |
     """Count how often each item or category was offered and taken, to decide which offers to keep."""
     star = Star(spark, source_dir, warehouse_dir)
     return offer_outcomes(star.offers, star.menu_items)
+
+
+def upsold_lines(lines: DataFrame, offers: DataFrame, sites: DataFrame) -> DataFrame:
+    """The lines with an upsell level, each with the first of its order's offers that selected its item."""
+    ranking, sold_item = ("recommendationid", "offereditem", "upselltype", "upsellgroupid"), [*ORDER_KEY, "menuitemid"]
+    taken = offers.where("selecteditem IS NOT NULL").withColumnRenamed("selecteditem", "menuitemid")
+    first_offers = first_per_key(taken, sold_item, [F.asc_nulls_last(name) for name in ranking])
+    credited = lines.where("upselllevel IS NOT NULL").join(first_offers, sold_item, "left")
+    return with_owner(credited, sites).selectExpr(
+        *LINE_KEY, "organizationid", "businessdate", "menuitemid", "upselllevel", "upsellpromptitemid",
+        *ranking, "upsellgroupname", f"CAST(itemquantity * itemunitprice AS {MONEY_TOTAL}) AS revenue",
+    )
+
+
+@job
+def upsell_revenue(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Credit the revenue of every upsold line, once, to the prompt, offer and upsell group that sold it."""
+    star = Star(spark, source_dir, warehouse_dir)
+    return upsold_lines(star.lines, star.offers, star.sites)
