@@ -141,3 +141,22 @@ def customer(customer_id, load=LOAD_1, **fields):
 def setting(feed, body, owner="loc-1", docid="doc", version=1):
     text = body if isinstance(body, str) else json.dumps(body)
     return {"docid": docid, "ownerid": owner, "feed": feed, "body": text, "syscosmosts": version}
+
+
+def answer(transaction, rated_item=None, rating="5", of="a", version=100, **fields):
+    """An answer about an item of an order, or without one about the visit."""
+    invitation = {"locationid": "loc-1", "orderid": of, "surveyid": "srv-1", "itemid": rated_item}
+    given = {"surveytransid": transaction, "rating": rating, "surveytransstatus": "2", "syscosmosts": version}
+    return invitation | given | fields
+
+
+def survey_sent(of, items, surveys="srv-1", **fields):
+    return event(
+        "Survey/Sent", token=f"s-{of}", payload={"orderId": of, "surveyIds": surveys, "itemId": items}, **fields
+    )
+
+
+def impression(*recommendations, menu_item="itm-1", **fields):
+    """Modifiers recommended for an item, each given as (modifier, position, selected)."""
+    shown = [dict(zip(("modifierId", "position", "selected"), values)) for values in recommendations]
+    return {"itemId": menu_item, "recommendations": shown} | fields

@@ -21,6 +21,7 @@ def spark():
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/Chicago",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -54,6 +55,18 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def stored_files(tmp_path):
+    """List everything in the test's warehouse."""
+    return lambda: set((tmp_path / "warehouse").rglob("*"))
+
+
+@pytest.fixture
+def query(spark, make_feeds):
+    """Run a job on the given rows without a lasting warehouse."""
+    return lambda job, **rows: job(spark, make_feeds(**rows).folder)
+
+
 @pytest.fixture
 def run(spark, make_feeds, warehouse):
     """Run a job on the given rows against the test's warehouse. Other keywords are the job's options."""

@@ -5,10 +5,12 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -88,3 +90,21 @@ def computed_ahead(request, compute):
         yield {name: pool.submit(compute, name) for name in names}
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def plan_of(result):
+    """The physical plan as text, with whole filter lists."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def written_plans():
+    """Collect (path, plan) for every Parquet write inside the block, from whichever thread."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path, **options):
+        plans.append((path, plan_of(writer._df)))
+        write(writer, path, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield plans

@@ -7,9 +7,8 @@ from decimal import Decimal
 from tests.builders import LOAD_1, LOAD_2, LOAD_3, customer, kiosk, listing, modifier, setting, unit
 from tests.support import by_key, rows
 from trayline.dimensions.calendar import hourly_calendar, prior_year_hours
-from trayline.dimensions.customers import dim_customer
+from trayline.dimensions.customers import CUSTOMERS, dim_customer
 from trayline.dimensions.kiosks import LIVE_DEVICES, install_base
-from trayline.dimensions.members import SEPARATE_LOADS, load_sequence
 from trayline.dimensions.menu import classify_items
 from trayline.dimensions.modifiers import nested_modifier_closure
 from trayline.dimensions.organizations import locations
@@ -30,12 +29,13 @@ def test_customer_keys_last_and_only_real_changes_are_stamped(run):
     }
 
 
-def test_a_backlog_of_loads_is_covered_by_few_merges(make_feeds):
-    loads = [customer("a", datetime(2026, 3, day, 2, 30)) for day in range(1, 11)]
-    feed = make_feeds(customer_feed=loads).customer_feed
-    taken = [rows(feed.where(load), "day(sysinserttime)") for load in load_sequence(feed)]
-    assert len(taken) == SEPARATE_LOADS
-    assert sum(taken, []) == list(range(1, 11))
+def test_a_backlog_of_loads_is_one_write_and_a_rerun_is_none(run, warehouse, stored_files):
+    loads = [customer("a", datetime(2026, 3, day, 2, 30), ordercount=day // 4) for day in range(1, 11)]
+    assert rows(run(dim_customer, customer_feed=loads), "day(inserted_at)", "day(updated_at)") == [(1, 8)]
+    assert warehouse[CUSTOMERS.table].version == 1
+    files = stored_files()
+    run(dim_customer, customer_feed=loads)
+    assert stored_files() == files
 
 
 def test_survey_keys_stay_when_surveys_are_renamed_or_added(run):

@@ -3,15 +3,15 @@
 from datetime import UTC, datetime
 from decimal import Decimal
 
-from tests.builders import event, kiosk, order, reading, setting, unit
-from tests.support import by_key, rows
+from tests.builders import answer, event, kiosk, order, reading, setting, unit
+from tests.support import bag, by_key, rows
 from trayline.facts.checkins import fact_checkins
-from trayline.facts.clicks import clickstream
+from trayline.facts.clicks import clickstream, dim_ui_members
 from trayline.facts.devices import DEVICE_STATES, device_state, device_telemetry
-from trayline.facts.events import EVENTS, fact_events
+from trayline.facts.events import EVENTS, fact_events, first_session_event
 from trayline.facts.funnel import session_funnel
-from trayline.facts.incidents import order_failure_incidents
-from trayline.facts.surveys import item_survey_responses
+from trayline.facts.incidents import INCIDENTS, current_incidents, order_failure_incidents
+from trayline.facts.surveys import item_survey_responses, visit_surveys
 from trayline.reports.operations import kiosk_reliability
 from trayline.sources.bookkeeping import stored_mark
 
@@ -128,10 +128,6 @@ def test_an_incident_finds_a_notice_from_an_earlier_load(run):
 
 
 def test_invitations_take_their_first_answer_only(run):
-    def answer(transaction, rated_item, rating):
-        invitation = {"locationid": "loc-1", "orderid": "a", "surveyid": "srv-1", "itemid": rated_item}
-        return invitation | {"surveytransid": transaction, "rating": rating, "surveytransstatus": "2", "syscosmosts": 1}
-
     sent = event(
         "Survey/Sent",
         payload={"orderId": "a", "surveyIds": "srv-1, srv-unknown,", "itemId": ["itm-1", " itm-2", "itm-3"]},
@@ -149,3 +145,66 @@ def test_invitations_take_their_first_answer_only(run):
     assert by_key(stored, "itemid", "itemrating", "is_responded") == {
         "itm-1": ("5", True), "itm-2": ("good", True), "itm-3": (None, False)
     }
+
+
+def test_payloads_that_are_not_one_value_with_text_fields_give_no_member(run):
+    # The broken payloads are made up for the test.
+    payloads = ['{"view":"two"},{"x":1}', '{"view":"junk"}] oops', '{"view":{"a":1}}', '{"view":"[Menu]","x":[{}]}']
+    members = run(dim_ui_members, device_events=[event("insight/tap", eventdata=text) for text in payloads])
+    assert rows(members, "member_name") == ["[Menu]"]
+
+
+def test_a_redelivered_checkin_does_not_undo_a_later_one(spark, run, make_feeds):
+    unpaid = event("Order/UserCheckedIn", "17:00:00", payload={"OrderId": "ord-1", "Payments": []})
+    paid = event("Order/UserCheckedIn", "17:05:00", payload={"OrderId": "ord-1", "Payments": [{"TotalPaid": 1000}]})
+    again = unpaid | {"bronze_folderpath": "events/raw/2026/03/05/00", "syscosmosts": 10**6}
+    run(fact_checkins, device_events=[unpaid, paid], **LIVE)
+    stored = run(fact_checkins, device_events=[again], **LIVE)
+    assert rows(stored, "paymentstatus", "minute(ordertime)", "amountpaid") == [("paid", 5, 10)]
+    at_once = fact_checkins(spark, make_feeds(device_events=[unpaid, paid, again], **LIVE).folder)
+    assert bag(stored.collect()) == bag(at_once.collect())
+
+
+def test_the_first_event_is_the_earliest_by_time_in_each_utc_hour(spark, make_feeds):
+    kind = "Checkout/Viewed"
+    events = [event(kind, "17:20:00"), event(kind, "18:01:00"), event(kind, "?"), event("checkout/viewed", "17:00:00")]
+    events.append(event(kind, eventinstant="2026-03-02T19:10:00+02:00"))
+    firsts = first_session_event(spark, make_feeds(device_events=events * 2, **LIVE).folder)
+    assert by_key(firsts, "dateid", "minute(first_instant)") == {2026030217: 10, 2026030218: 1}
+
+
+def test_a_late_notice_explains_a_stored_incident_without_rewriting_it(run, warehouse):
+    def notice(incident, hour, count, kind="Order/OrderSubmitResponse"):
+        return event(kind, hour=hour, eventmodule="job", payload={"incidentId": incident, "incidentCount": count})
+
+    events = [event("Order/OrderSubmitResponse", id=n, eventmodule="connector", severity="critical") for n in "1234"]
+    events += [notice("1", "03/02/17", 1), notice("1", "03/10/00", 9), notice("2", "03/10/00", 2)]
+    events += [notice("3", "03/10/00", 3, "Other/Kind"), notice("no incident", "03/10/00", 5)]
+    expected = {"1": (1, 1), "2": (2, 2), "3": (None, None), "4": (None, None)}
+    for _ in range(2):
+        incidents = run(current_incidents, device_events=events, **LIVE)
+        assert by_key(incidents, "incidentid", "incidentcount", "notice_run") == expected
+    assert rows(warehouse[INCIDENTS].read(), "incidentcount") == [None, None, None, 1]
+
+
+def test_visit_answers_need_a_known_order_and_survey_and_a_skip_counts_for_each_order(run):
+    answers = [
+        answer("digits", rating="1", version=1), answer("digits", rating="10", version=7200),
+        answer("padded", rating=" 5", surveycompletedtimestamp="2026-03-08T07:30:00Z"), answer("given", surveytype=7),
+        answer("no order", of="x"), answer("no survey", surveyid="srv-9"), answer("on an item", "itm-1"),
+    ]
+    stored = run(
+        visit_surveys,
+        survey_responses=answers * 2,
+        order_docs=[order("a"), order("b", kiosksessionid="s-a")],
+        device_events=[event("Survey/SurveySkipped"), event("Survey/SurveySkipped", token="no order")],
+        config_feed=[setting("survey", {}, "org-1", "srv-1")],
+        **LIVE,
+    )
+    assert rows(stored, "sourceid", "transactionheaderid", "surveytransid", "surveyrating", "surveytype", "dateid") == [
+        (1, "a", "digits", "10", 1, 1969123121),
+        (1, "a", "given", "5", 7, 1969123119),
+        (1, "a", "padded", " 5", 2, 2026030803),
+        (2, "a", None, None, None, 2026030212),
+        (2, "b", None, None, None, 2026030212),
+    ]

@@ -39,10 +39,6 @@ def sample(data_dir):
     return str(data_dir / "sf0.01")
 
 
-def stored_files(tmp_path):
-    return set((tmp_path / "warehouse").rglob("*"))
-
-
 def orders_after_two_runs(sample):
     """Each order as its first run stores it, with the session times that either run could fill."""
     stored = {}
@@ -63,7 +59,7 @@ def orders_after_two_runs(sample):
     return stored
 
 
-def test_order_warehouse_equals_its_rules_applied_run_by_run(spark, sample, warehouse, tmp_path):
+def test_order_warehouse_equals_its_rules_applied_run_by_run(spark, sample, warehouse, stored_files):
     stored = orders_after_two_runs(sample)
     paid = {(header["locationid"], header["orderid"]) for header in stored.values() if header["numberofpayments"]}
     decisions = "SELECT locationid, orderid, order_paymentstatus FROM stated"
@@ -77,9 +73,9 @@ def test_order_warehouse_equals_its_rules_applied_run_by_run(spark, sample, ware
         expected.append((*key, *values, *header["times"], *header["children"]))
     assert bag(load_order_warehouse(spark, sample, warehouse.folder).collect()) == bag(expected)
 
-    files = stored_files(tmp_path)
+    files = stored_files()
     load_orders(spark, sample, warehouse.folder)
-    assert stored_files(tmp_path) == files
+    assert stored_files() == files
 
 
 def test_a_stopped_order_load_resumes_from_the_documents_it_had_stored(spark, run, warehouse, stop_before):
@@ -105,7 +101,7 @@ def test_a_stopped_order_load_resumes_from_the_documents_it_had_stored(spark, ru
         validate_orders(warehouse, warehouse[ORDERS].read())
 
 
-def test_event_warehouse_stores_each_key_of_either_run_once(spark, sample, warehouse, tmp_path):
+def test_event_warehouse_stores_each_key_of_either_run_once(spark, sample, warehouse, stored_files):
     event_key = "locationid, eventtoken, eventcategory, eventtype, eventinstant"
     keys = {
         "fact_events": event_key,
@@ -127,9 +123,9 @@ def test_event_warehouse_stores_each_key_of_either_run_once(spark, sample, wareh
         expected += [(table, location, after_first[location], count) for location, count in after_both.items()]
     assert bag(load_event_warehouse(spark, sample, warehouse.folder).collect()) == bag(expected)
 
-    files = stored_files(tmp_path)
+    files = stored_files()
     load_events(spark, sample, warehouse.folder)
-    assert stored_files(tmp_path) == files
+    assert stored_files() == files
 
     from_stored = kiosk_reliability(spark, sample, warehouse.folder)
     assert not any("device_readings" in path for path in from_stored.inputFiles())
@@ -204,16 +200,18 @@ def test_a_narrow_export_replaces_only_its_own_slices(spark, make_feeds, warehou
 
     lines, *_, customers = DATASETS
     export(lines, 1)
-    export(lines, 2, "loc-2", "2601")
-    assert rows(warehouse[lines.spec].read(), "locationid", "yyww", "itemquantity") == [
-        ("loc-1", "2601", 1),
-        ("loc-1", "2610", 1),
-        ("loc-2", "2601", 2),
-        ("loc-2", "2610", 1),
-    ]
-    assert any(
-        "/organization=org-1/location=loc-2/week=2601/" in path for path in warehouse[lines.spec].read().inputFiles()
-    )
+    assert export(lines, 1).count() == spark.read.parquet(lines.folder(warehouse)).count() == 4
+
+    assert rows(export(lines, 2, "loc-2", "2601"), "locationid", "yyww", "itemquantity") == [("loc-2", "2601", 2)]
+    revisions = warehouse[lines.slices].read().selectExpr("location", "int(week) AS week", "revision")
+    assert rows(
+        spark.read.parquet(lines.folder(warehouse)).join(revisions, revisions.columns), "itemquantity"
+    ) == [1, 1, 1, 2]
+    one_slice = spark.read.parquet(f"{lines.folder(warehouse)}/organization=org-1/location=loc-1/week=2610")
+    assert rows(one_slice, "locationid", "yyww", "kioskid", "paymentstatus") == [("loc-1", "2610", "ksk-1", "paid")]
+
+    assert lines.export(Star(spark, make_feeds().folder, warehouse.folder), "loc-1", None).isEmpty()
+    assert rows(warehouse[lines.slices].read(), "location") == ["loc-2", "loc-2"]
     assert export(customers, 1, "loc-2").isEmpty()
 
 

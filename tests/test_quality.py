@@ -3,13 +3,22 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import event, item, option, order, prompted, unit
+from tests.builders import answer, event, item, option, order, prompted, unit
 from tests.support import by_key, frame, rows
+from trayline.facts.clicks import CLICKS, clickstream
 from trayline.facts.lines import LINE_MODIFIERS, LINES, line_modifiers, order_lines
-from trayline.facts.orders import ORDERS, kept_documents, order_headers
+from trayline.facts.orders import ORDERS, fact_orders, kept_documents, order_headers
 from trayline.facts.upsells import OFFERS
 from trayline.quality.audits import COPY_AUDITS, sync_copies
+from trayline.quality.click_backfill import backfill_clicks
+from trayline.quality.duplicates import (
+    SURVEY_HISTORIES,
+    clean_answers,
+    dedup_survey_history,
+    remove_repeated_abandonments,
+)
 from trayline.quality.event_history import EVENT_HISTORY, REMOVED_EVENTS, clean_history
 from trayline.quality.order_repairs import relabel_upsells, repair_orders
 from trayline.quality.rekeying import rekey
@@ -29,7 +38,8 @@ def test_history_cleaning_loses_nothing_when_stopped_and_settles(make_feeds, war
     copies = [event("A/B", id="1", token=None)] * 50
     copies += [event("A/B", id="2", token=None, syscosmosts=200), event("A/B", id="3", token="")]
     table = warehouse[EVENT_HISTORY]
-    table.replace(make_feeds(device_events=copies).device_events.selectExpr("*", "DATE '2026-03-02' AS received_date"))
+    dates = "DATE '2026-03-02' AS received_date", "DATE '2026-03-01' AS received_month"
+    table.replace(make_feeds(device_events=copies).device_events.selectExpr("*", *dates))
 
     stop_before(EVENT_HISTORY.name, lambda: clean_history(warehouse, table.read()))
     assert table.read().count() == 52
@@ -63,7 +73,9 @@ def test_rekeying_resumes_between_the_dimension_and_the_facts(spark, warehouse,
 
     stop_before("taps", lambda: rekey(warehouse, dimension, facts, "n"))
     mapping = rekey(warehouse, dimension, facts, "n")
-    assert by_key(mapping, "old_id", "new_id") == {2: 1, 4: 2, 6: 1, 8: 2, 10: 3}
+    assert by_key(mapping, "old_id", "new_id", "facts_before", "facts_after") == {
+        2: (1, 1, 2), 4: (2, 0, 1), 6: (1, 1, 2), 8: (2, 1, 1), 10: (3, 1, 1)
+    }
     assert by_key(warehouse[dimension].read(), "name", "n") == {"z": 1, None: 2, "a": 3}
     assert by_key(warehouse[facts].read(), "tap", "n") == {1: 1, 2: 1, 3: 2, 4: 3, 5: None}
 
@@ -91,3 +103,52 @@ def test_copies_catch_up_and_a_second_sync_appends_nothing(spark, warehouse):
     }
     assert rows(sync_copies(warehouse, {"feed": source}), "matches_source") == [True] * 3
     assert warehouse[COPY_AUDITS].read().count() == 9
+
+
+def test_survey_histories_keep_the_last_version_of_each_answer(run, warehouse):
+    answers = [answer("t", rating="1", version=1), answer("t", rating=None), answer("t", rating=None), answer("second")]
+    answers += [answer("t", "itm-1", locationid=place) for place in (None, None, "")]
+    assert rows(
+        run(dedup_survey_history, survey_responses=answers), "table_name", "locationid", "rating", "removed"
+    ) == [
+        ("item", None, "5", 1), ("item", "", "5", 0), ("visit", "loc-1", None, 2), ("visit", "loc-1", "5", 0)
+    ]
+    visits = SURVEY_HISTORIES["visit"]
+    assert rows(clean_answers(warehouse, visits, warehouse[visits].read()), "removed") == [0, 0]
+
+
+def test_a_session_keeps_its_abandonment_with_a_real_id_even_after_a_stop(spark, warehouse, stop_before):
+    stored = [("abort-1", "s", "ord-x", 2), ("abort-9", "s", "ord-", 2), ("abort-10", "s", "ord-x", 2)]
+    stored += [("placed", "s", "ord-x", 1), ("abort-5", "alone", "ord-", 2)]
+    headers = frame(spark, f"{ID} string, ordersessionid string, orderid string, sourceid int", stored).selectExpr(
+        "*", "'loc-1' AS locationid", f"date_add('2026-03-01', length({ID})) AS businessdate",
+        "'Cancelled' AS orderstatus",
+        "timestamp(NULL) AS orderdateutc",
+        "if(sourceid = 1, 'item', 'placeholder') AS itemtype",
+    )
+    for spec in (ORDERS, LINES):
+        warehouse[spec].replace(headers)
+
+    stop_before(ORDERS.name, lambda: remove_repeated_abandonments(spark, warehouse.folder))
+    assert by_key(remove_repeated_abandonments(spark, warehouse.folder), ID, "removed") == {"abort-10": 2, "abort-5": 0}
+    assert rows(warehouse[ORDERS].read(), ID) == rows(warehouse[LINES].read(), ID) == ["abort-10", "abort-5", "placed"]
+    assert rows(remove_repeated_abandonments(spark, warehouse.folder), "removed") == [0, 0]
+
+
+def test_clicks_take_their_first_orders_values_once(spark, run, warehouse, stop_before):
+    taps = [event("insight/tap", token=token, payload={"view": "Menu"}) for token in ("s-a", "s-n", "no order")]
+    run(clickstream, device_events=[*taps, event("insight/bare", payload={"x": 1}, device="ksk-2")], org_feed=[unit()])
+    table = warehouse[CLICKS]
+    table.replace(table.read().withColumn("view_key", F.lit(None).cast("long")))
+    docs = [
+        order("a", ordertype="dine", kiosksource={"kioskId": "ksk-2"}), order("b", kiosksessionid="s-a", ordertype="x")
+    ]
+    run(fact_orders, order_docs=[*docs, order("n", kiosksource=None)])
+
+    stop_before(CLICKS.name, lambda: backfill_clicks(spark, warehouse.folder))
+    assert rows(backfill_clicks(spark, warehouse.folder).drop("locationid")) == [
+        ("no order", 1, None, "ksk-1", 0, 1), ("s-a", 2, "dine", "ksk-2", 1, 1), ("s-n", 1, None, None, 1, 1)
+    ]
+    files = sorted(table.read().inputFiles())
+    assert set(rows(backfill_clicks(spark, warehouse.folder), "devices_changed + views_filled")) == {0}
+    assert sorted(table.read().inputFiles()) == files

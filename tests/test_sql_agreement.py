@@ -1,16 +1,28 @@
 """Every job that has an SQL file returns exactly what that file states, by a plan fit for a cluster."""
 
+from concurrent.futures import wait
+
 import pytest
 
-from tests.support import SQL, bag, computed_ahead, duckdb_over
+from tests.support import SQL, bag, computed_ahead, duckdb_over, plan_of, written_plans
 from trayline.jobs import all_jobs
 
 JOBS = {name: job for name, job in all_jobs().items() if name in SQL}
 UNFIT_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
 
+def is_unfit(plan):
+    return any(operator in plan for operator in UNFIT_OPERATORS)
+
+
 @pytest.fixture(scope="module")
-def outcomes(request, spark, data_dir):
+def plans():
+    with written_plans() as recorded:
+        yield recorded
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir, plans):
     def run(name):
         result = JOBS[name](spark, str(data_dir / "sf0.01"))
         return result, result.collect()
@@ -20,13 +32,15 @@ def outcomes(request, spark, data_dir):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_agrees_with_its_sql(name, outcomes, data_dir, capsys):
+def test_job_agrees_with_its_sql(name, outcomes, data_dir):
     result, found = outcomes[name].result()
     expected = duckdb_over(data_dir / "sf0.01").sql(SQL.statement(name))
     assert result.columns == expected.columns
     assert found
     assert bag(found) == bag(expected.fetchall())
+    assert not is_unfit(plan_of(result))
+
 
-    result.explain()
-    plan = capsys.readouterr().out
-    assert [operator for operator in UNFIT_OPERATORS if operator in plan] == []
+def test_the_tables_of_those_jobs_were_written_by_fit_plans(outcomes, plans):
+    wait(outcomes.values())
+    assert [path for path, plan in plans if is_unfit(plan)] == []

@@ -3,14 +3,18 @@
 import json
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
-from tests.builders import event, item, listing, option, order, refund
+from tests.builders import event, item, listing, option, order, refund, unit
 from tests.support import by_key, rows, write_files
+from trayline.dimensions.menu import MENU_ITEMS
 from trayline.facts.timings import order_page_timings
+from trayline.plans.landed import load_landing
 from trayline.reports.ratings import REJECTED_RATINGS, import_ratings
 from trayline.sources.bookkeeping import registry_spec
-from trayline.sources.landing import Landing
-from trayline.staging.compaction import compact_hours, read_compacted
+from trayline.sources.files import Files
+from trayline.sources.landing import FILES_PER_PASS, in_passes
+from trayline.staging.compaction import compact_hours
 from trayline.staging.events import route_device_events
 from trayline.staging.ingest import BAD_ORDER_FILES, SILVER, ingest_events, ingest_orders
 from trayline.staging.orders import STAGED, distribute_order_entities
@@ -60,25 +64,42 @@ def test_order_files_are_flattened_once_and_bad_ones_set_aside(spark, tmp_path,
     assert all("/date=2026-03-16/hour=1/" in path for path in warehouse[SILVER["order_items"]].read().inputFiles())
 
 
-def test_event_ingest_retries_absent_hours_and_leaves_completed_ones(spark, tmp_path, warehouse):
+def test_event_ingest_retries_absent_and_open_hours_and_leaves_completed_ones(spark, tmp_path, warehouse):
+    def statuses():
+        registry = warehouse[registry_spec("event_files")].read()
+        return list(by_key(registry, "bronze_folderpath", "status", "file_count").values())
+
     day = tmp_path / "events/raw/2026/03/16"
     first = json.dumps({"id": "1", "token": "", "data": '{"view": ', "ticks": 639092160000000001})
     write_files(day, {"01/1.json": first, "03/2.json": "<error/>"})
     ingest_events(spark, str(tmp_path), warehouse.folder)
-    registry = warehouse[registry_spec("event_files")]
-    assert by_key(registry.read(), "right(bronze_folderpath, 2)", "status", "file_count") == {
-        "01": ("completed", 1),
-        "02": ("not found", 0),
-        "03": ("completed", 1),
-    }
+    assert statuses() == [("completed", 1), ("not found", 0), ("open", 1)]
 
-    write_files(day, {"01/too-late.json": '{"id": "9"}', "02/3.json": '{"id": "3"}'})
+    write_files(day, {f"0{hour}/late-{hour}.json": '{"id": "9"}' for hour in (1, 2, 3, 5)})
     report = ingest_events(spark, str(tmp_path), warehouse.folder)
     assert by_key(report, FILE_NAME, "is_bad", "token", "eventdata", "syscosmosticks") == {
         "1.json": (False, "", '{"view": ', 639092160000000001),
         "2.json": (True, None, None, None),
-        "3.json": (False, None, None, None),
+        **{f"late-{hour}.json": (False, None, None, None) for hour in (2, 3, 5)},
     }
+    assert statuses() == [("completed", 1), ("completed", 1), ("completed", 2), ("not found", 0), ("open", 1)]
+    assert ingest_events(spark, str(tmp_path), warehouse.folder, ["2026/03/16/01"], again=True).count() == 6
+
+
+def test_a_file_that_fails_to_read_keeps_its_hour_open(spark, tmp_path, warehouse):
+    hour = tmp_path / "events/raw/2026/03/16/01"
+    Files(spark, str(hour)).publish_text("1.json", '{"id": "1"}')
+    (tmp_path / "events/raw/2026/03/16/05").mkdir()
+    # A change behind the file system's back fails its checksum.
+    write_files(hour, {"1.json": '{"id": "2"}'})
+    assert rows(ingest_events(spark, str(tmp_path), warehouse.folder), "is_bad") == [True]
+    write_files(hour, {"1.json": '{"id": "1"}'})
+    assert rows(ingest_events(spark, str(tmp_path), warehouse.folder), "id") == ["1"]
+
+
+def test_a_backlog_is_read_in_passes_of_a_bounded_number_of_files():
+    counts = {"a": FILES_PER_PASS - 1, "b": 1, "c": 1, "d": 2 * FILES_PER_PASS}
+    assert list(in_passes(counts)) == [["a", "b"], ["c"], ["d"]]
 
 
 def test_ingested_files_become_the_feeds_of_the_loads(spark, tmp_path):
@@ -92,19 +113,22 @@ def test_ingested_files_become_the_feeds_of_the_loads(spark, tmp_path):
     assert by_key(order_page_timings(spark, feeds_dir), "transactionheaderid", "minute(orderstarttime)") == {"o": 20}
 
 
-def test_compaction_round_trips_and_a_rerun_replaces_the_hour(spark, tmp_path):
-    hour = "events/raw/2026/03/16/01"
+def test_after_a_rerun_a_plain_read_of_a_compacted_hour_gives_each_line_once(spark, tmp_path):
+    hour, output = "events/raw/2026/03/16/01", "events/compacted/2026/03/16/01"
     raw = {f"{n}.json": f' {{\r\n"é": {n}\n}} ' for n in range(30)}
     raw |= {"cut.json": "{", "blank.json": " \n", "x.json": b"\xff"}
     write_files(tmp_path / hour, raw)
     compact_hours(spark, str(tmp_path), [hour, "events/raw/2026/03/16/02"])
-    write_files(tmp_path / hour, {"late.json": "{}", "empty.json": ""})
+    write_files(tmp_path / hour, {"late.json": "{}", "repeat.json": "{", "empty.json": ""})
+    (tmp_path / "events/raw/2026/03/16/03").mkdir()
     summary = compact_hours(spark, str(tmp_path))
 
-    lines = sorted([f'{{"é": {n}}}' for n in range(30)] + ["{", "{}"])
-    assert rows(read_compacted(Landing(spark, str(tmp_path)), [hour]), "body") == lines
-    assert rows(summary) == [(hour, "events/compacted/2026/03/16/01", 35, 1, 32, len("".join(lines)), 1)]
-    assert len(list((tmp_path / hour).iterdir())) == 35
+    lines = sorted([f'{{"é": {n}}}' for n in range(30)] + ["{", "{", "{}"])
+    assert rows(summary) == [(hour, output, 36, 1, 33, len("".join(lines)), 2)]
+    assert compact_hours(spark, str(tmp_path)).isEmpty()
+    assert rows(compact_hours(spark, str(tmp_path), [hour])) == rows(summary)
+    assert rows(spark.read.text(str(tmp_path / output)), "value") == lines
+    assert len(list((tmp_path / hour).iterdir())) == 36
 
 
 def test_rating_files(spark, tmp_path, warehouse, make_feeds):
@@ -129,6 +153,11 @@ def test_rating_files(spark, tmp_path, warehouse, make_feeds):
     }
     assert warehouse[REJECTED_RATINGS].read().count() == len(rejected)
 
+    write_files(tmp_path / "next/ratings", {"c.csv": f"{header}\nitm-3,Pie,3.00,1,0"})
+    menu = import_ratings(spark, feeds.folder, str(tmp_path / "next"), warehouse.folder)
+    assert rows(menu, "imported", "rating_count") == [(False, None), (False, None), (True, 1)]
+    assert rows(warehouse[MENU_ITEMS.table].read(), "rating_count") == [1, 5, 7]
+
 
 def test_distribution_resumes_and_ignores_later_deliveries(run, warehouse, stop_before):
     combo = {"componentSelections": [{"item": item("c", totalPrice=Decimal("1.005"))}]}
@@ -170,3 +199,27 @@ def test_expiry_keeps_exactly_the_tail(run, warehouse):
     trimmed = run(expire_staging, order_docs=[*docs, order("test", syscosmosts=5000, istestorder=True)])
     assert rows(trimmed) == [("header", "loc-1", 2, 2, 400)]
     assert rows(trim_staging(warehouse)) == [("header", "loc-1", 2, 0, 400)]
+
+
+def test_landed_files_reach_the_facts_once_despite_a_stop(spark, tmp_path, make_feeds, warehouse, stop_before):
+    paid = {
+        "orderId": "ord-1", "_ts": 1, "totals": {"total": 9}, "paymentDetails": [{"transactionId": "p", "amount": 9}]
+    }
+    bought = order_json(items=[{"orderItemId": "1", "unitPrice": 4}], **paid)
+    tap = json.dumps(
+        {"id": "1", "application": "nge", "module": "kiosk", "location": "loc-1", "company": "org-1", "_ts": 1}
+    )
+    refunded = order_json(id="r", type="order-refund-amount", refundedAmount=2, **paid)
+    write_files(tmp_path / "orders/raw/2026/03/16", {"01/o.json": bought, "01/cut.json": "{", "01/cut again.json": "{"})
+    write_files(tmp_path / "events/raw/2026/03/16", {"01/1.json": tap, "02/1.json": tap})
+    load = partial(load_landing, spark, make_feeds(org_feed=[unit()]).folder, str(tmp_path), warehouse.folder)
+    stop_before("registry_landed_orders", load)
+    write_files(tmp_path / "orders/raw/2026/03/16", {"01/r.json": refunded})
+    assert by_key(load(), "table_name", "right(bronze_folderpath, 2)", "row_count", "amount") == {
+        "bad_lines": ("01", 2, None),
+        "fact_events": ("02", 1, None),
+        "fact_order_lines": ("01", 1, 4),
+        "fact_orders": ("01", 1, 9),
+        "fact_payments": ("01", 1, 9),
+        "fact_refunds": ("01", 1, 2),
+    }
