@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.brute_force import least_reachable
 from tests.llm.samples import embeddings, with_clashes
-from tests.support import by_key, rows
+from tests.support import by_key, rows, written_plans
 from trayline.llm.embedding_dedup import CrossPolytopeHash, hadamard, link_embeddings
 
 
@@ -58,3 +58,13 @@ def test_odd_rows(spark):
 
 def test_no_rows(spark):
     assert link_embeddings(embeddings(spark, [])).isEmpty()
+
+
+def test_a_large_tight_cluster_is_counted_without_comparing_its_members(spark):
+    draw = np.random.default_rng(2)
+    vectors = unit(draw.normal(size=16)) + 1e-3 * draw.normal(size=(20_000, 16))
+    with written_plans() as plans:
+        found = link_embeddings(embeddings(spark, [(n, vector, 0) for n, vector in enumerate(vectors)]))
+    assert set(rows(found, "n_links", "component_id")) == {(19_999, 0)}
+    (tile_results,) = (path for path, plan in plans if "compare_tile" in plan)
+    assert spark.read.parquet(tile_results).isEmpty()

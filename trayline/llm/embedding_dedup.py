@@ -4,9 +4,11 @@ for Angular Distance" (2015).
 A hash rotates a vector by sign flips and fast Hadamard transforms, and names the nearest signed axis.
 A table's bucket joins several hashes, and a vector also probes the buckets in which its closest calls
 went the other way. Only ids travel to the buckets. Vectors that share one meet in bounded tiles, where
-their cosines are computed exactly.
+their cosines are computed exactly. The tight core of a large cluster needs no cosines between its members:
+all vectors within half the threshold angle of one centre link with each other.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,12 +20,22 @@ from pyspark.sql import functions as F
 from trayline.jobs import job
 from trayline.llm.batches import as_lists, scramble
 from trayline.llm.corpus import read_corpus
-from trayline.llm.tiles import Forest, choose_cells, compare_in_tiles, shared_buckets, with_components
+from trayline.llm.tiles import (
+    EDGES,
+    Forest,
+    choose_cells,
+    compare_in_tiles,
+    settle_large_cells,
+    shared_buckets,
+    with_components,
+)
 from trayline.llm.vectors import as_matrix, has_direction, one_per_id
+from trayline.operators.skew import as_lookup
 from trayline.session import materialize
 
 _ROUNDS = 3
 _LEAST_WIDTH = 32
+_ROUNDING = 1e-12
 # Rotating this many numbers at a time keeps them in the processor's cache.
 _CHUNK_VALUES = 1 << 16
 
@@ -116,6 +128,30 @@ def _verify(tile: pa.Table, hosts: int, min_cosine: float) -> pa.Table:
     return forest.edges().append_column("links", pa.array(links)).filter(links > 0)
 
 
+def _core(rows: pa.Table, min_cosine: float) -> pa.Table:
+    """Edges to the least pivot from all vectors within half the threshold angle of the pivots' median."""
+    vectors, ids, is_pivot = _scaled(as_matrix(rows["embedding"])), rows["id"].to_numpy(), rows["is_pivot"].to_numpy()
+    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    centre = np.median(directions[is_pivot], axis=0)
+    half_angle_cosine = np.sqrt((1 + min_cosine) / 2) + _ROUNDING
+    in_core = directions @ centre > half_angle_cosine * np.linalg.norm(centre)
+    roots = np.sort(ids[in_core & is_pivot])[:1]
+    members = ids[in_core] if len(roots) else roots
+    return pa.table({"node": members, "other": roots.repeat(len(members))})
+
+
+def _link_counts(vectors: DataFrame, min_cosine: float, hashing: CrossPolytopeHash, tile_vectors: int) -> DataFrame:
+    """Rows (node, other, links): edges that connect all that links do, and shares of each node's number of links."""
+    buckets, items = shared_buckets(_postings(vectors, hashing)), vectors.drop("label")
+    cells = choose_cells(buckets, items)
+    cells, _ = settle_large_cells(cells, items, lambda rows: _core(rows, min_cosine), tile_vectors)
+    verify = partial(_verify, min_cosine=min_cosine)
+    verified = compare_in_tiles(buckets, cells, items, verify, f"{EDGES}, links long", tile_vectors)
+    cores = cells.where("settled").join(items.select("id", "copies"), "id")
+    sizes = as_lookup(cores.groupBy("cell").agg(F.sum("copies").alias("size")), ["cell"])
+    return verified.union(cores.join(sizes, "cell").selectExpr("id", "cell", "size - copies"))
+
+
 def link_embeddings(
     embeddings: DataFrame,
     min_cosine: float = 0.98,
@@ -138,15 +174,7 @@ def link_embeddings(
     vectors = rows.selectExpr("vec_id AS id", "embedding", "label", "1 AS weight")
     vectors = vectors.join(firsts.select("id", "copies"), "id")
 
-    buckets = shared_buckets(_postings(vectors, hashing))
-    found = compare_in_tiles(
-        buckets,
-        choose_cells(buckets, vectors),
-        vectors.drop("label"),
-        lambda tile, hosts: _verify(tile, hosts, min_cosine),
-        "node long, other long, links long",
-        tile_vectors,
-    )
+    found = _link_counts(vectors, min_cosine, hashing, tile_vectors)
     links = found.groupBy(F.col("node").alias("id")).agg(F.sum("links").alias("links"))
     counted = firsts.join(links, "id", "left").selectExpr("fingerprint", "id", "nvl(links, 0) + copies - 1 AS links")
     members = rows.join(counted, "fingerprint", "left").withColumn("representative", F.coalesce("id", "vec_id"))

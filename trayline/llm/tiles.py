@@ -26,7 +26,9 @@ from trayline.session import materialize
 # Compares the first ``hosts`` rows of a table with the rest, or with each other if there is no rest.
 Comparison = Callable[[pa.Table, int], pa.Table]
 
-_PIVOTS = 8
+EDGES = "node long, other long"
+
+_PIVOTS = 16
 
 
 class Forest:
@@ -68,27 +70,23 @@ def _slice_of(slices: str) -> Column:
 
 
 def settle_large_cells(
-    cells: DataFrame, items: DataFrame, link: Comparison, slice_weight: int
+    cells: DataFrame, items: DataFrame, connect: Callable[[pa.Table], pa.Table], slice_weight: int
 ) -> tuple[DataFrame, DataFrame]:
     """Find the connected bulk of each large cell in linear work, and return the new cells and the edges found.
 
-    Each slice is linked together with a few pivots of its cell. The items that reach the same pivot
-    become a ``settled`` cell, inside which further links could not change the components.
+    ``connect`` gets each slice together with a few items of its cell that are marked ``is_pivot``, and
+    returns edges (node, other). The items that it ties to the same pivot become a ``settled`` cell,
+    whose members are not compared with each other again.
     """
     large = cells.groupBy("cell").agg(_slices(F.col("weight"), slice_weight).alias("slices")).where("slices > 1")
     if large.isEmpty():
         return cells, cells.selectExpr("id AS node", "cell AS other").limit(0)
     members = cells.join(as_lookup(large, ["cell"]), "cell")
     pivots = top_per_key(members, ["cell"], [F.xxhash64("id"), "id"], _PIVOTS, "place")
-    seats = members.select("id", "cell", _slice_of("slices").alias("slice")).union(
-        pivots.selectExpr("id", "cell", "explode(sequence(0, slices - 1))")
-    )
-
-    def link_slice(table: pa.Table) -> pa.Table:
-        return link(table, len(table))
-
-    slices = seats.distinct().join(items, "id").groupBy("cell", "slice")
-    edges = materialize(slices.applyInArrow(link_slice, "node long, other long"))
+    seats = members.select("id", "cell", _slice_of("slices").alias("slice"), F.lit(False).alias("is_pivot"))
+    seats = seats.union(pivots.selectExpr("id", "cell", "explode(sequence(0, slices - 1))", "true"))
+    seats = seats.groupBy("id", "cell", "slice").agg(F.bool_or("is_pivot").alias("is_pivot"))
+    edges = materialize(seats.join(items, "id").groupBy("cell", "slice").applyInArrow(connect, EDGES))
     roots = edges.groupBy(F.col("node").alias("id")).agg(F.min("other").alias("root"))
     settled = roots.join(pivots.selectExpr("id AS root"), "root", "left_semi")
     cells = cells.join(settled, "id", "left")
