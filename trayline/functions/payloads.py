@@ -25,7 +25,8 @@ def as_json_list(text: Column | str) -> Column:
     """
     text = _column(text)
     in_braces = F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}")))
-    return F.when(~text.rlike(r"\}\s*\]") | in_braces.isNotNull(), F.concat(F.lit("["), text, F.lit("]")))
+    may_close = text.contains("]") & text.rlike(r"\}\s*\]")
+    return F.when(~may_close | in_braces.isNotNull(), F.concat(F.lit("["), text, F.lit("]")))
 
 
 def _scalar_leaves(value: Column, tree: Column, data_type: DataType, nested: Collection[str]) -> Column:
