@@ -24,6 +24,8 @@ from trayline.session import materialize_all
 
 _TILE_QUERIES, _TILE_CANDIDATES = 256, 4096
 _RESCORED_VALUES = 1 << 20
+# With more pairs of blocks than this, a task takes several, one after another.
+_MOST_TASKS = 200_000
 # Up to this many dimensions, sums of int8 products are whole numbers that float32 holds exactly.
 _EXACT_IN_FLOAT32 = 2**24 // 127**2
 _NEIGHBOURS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -127,8 +129,8 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, block_
         _dealt(sides[1], False, candidate_blocks, query_blocks)
     )
     # A block's work is far more than its bytes suggest, so adaptive execution must not merge them.
-    key = ["row", "column", "length"]
-    spread = blocks.withColumn("length", F.size("embedding")).repartition(2 * query_blocks * candidate_blocks, *key)
+    key, tasks = ["row", "column", "length"], min(2 * query_blocks * candidate_blocks, _MOST_TASKS)
+    spread = blocks.withColumn("length", F.size("embedding")).repartition(tasks, *key)
     best = spread.groupBy(*key).applyInArrow(search, "query_id long, vec_id long, score double")
     ranked = top_per_key(best, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")

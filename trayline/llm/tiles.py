@@ -62,7 +62,8 @@ def choose_cells(buckets: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _slices(weight: Column, slice_weight: int) -> Column:
-    return F.ceil(F.sum(weight) / slice_weight).cast("int")
+    """Enough slices for the weight, but no more than there are items."""
+    return F.least(F.ceil(F.sum(weight) / slice_weight), F.count_if(weight > 0)).cast("int")
 
 
 def _slice_of(slices: str) -> Column:
