@@ -48,10 +48,12 @@ def tangled_corpus():
     return [" ".join(text) for text in texts]
 
 
-@pytest.mark.parametrize("percent, width, tile_shingles", [(80, 5, 500_000), (80, 5, 6000), (45, 2, 20_000)])
-def test_components_equal_those_of_all_pairs(spark, percent, width, tile_shingles):
+@pytest.mark.parametrize(
+    "percent, width, tile_shingles, batches", [(80, 5, 500_000, 1), (80, 5, 6000, 16), (45, 2, 20_000, 3)]
+)
+def test_components_equal_those_of_all_pairs(spark, percent, width, tile_shingles, batches):
     texts = tangled_corpus()
-    found = jaccard_components(documents(spark, texts), percent, width, tile_shingles)
+    found = jaccard_components(documents(spark, texts).repartition(batches), percent, width, tile_shingles)
     assert by_key(found, "doc_id", "n_shingles", "component_id") == by_all_pairs(texts, percent, width)
 
 
@@ -60,7 +62,7 @@ def test_sketches_never_differ_by_more_than_their_sets():
     texts = [" ".join(edited(words(200, 0), edits, draw)) for edits in range(12)]
     hashes, sizes = shingle_sets(pa.array(texts), 5)
     folded = fold(hashes, sizes)
-    blocks = [bands[-1]["keys"] for bands in Sketcher(80).block_keys(hashes, sizes).to_pylist()]
+    blocks = [bands[-1]["keys"] for bands in Sketcher(80).blocks(hashes, sizes).as_arrow().to_pylist()]
     for one, other in combinations(range(len(texts)), 2):
         difference = len(shingles(texts[one]) ^ shingles(texts[other]))
         assert difference / 2 < np.bitwise_count(folded[one] ^ folded[other]).sum() <= difference

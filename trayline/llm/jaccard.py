@@ -1,10 +1,10 @@
 """An exact Jaccard self-join of documents on word shingles, by parity sketches.
 
 1. Each sketch is cut into more blocks than linked sets of its size band can differ in. A document
-   with more than that many blocks of its own, counted over the corpus, links with nothing.
-2. The others are shingled again, and equal sets are reduced to one representative.
-3. By the pigeonhole principle, linked sets agree in one of any ``allowance + 1`` blocks. All take
-   their rarest, so passages that many documents share rarely bring them together.
+   that shares too few of them with the rest of the corpus links with nothing.
+2. The other documents are shingled again, and equal sets are reduced to one representative.
+3. By the pigeonhole principle, linked sets still agree in a block when each leaves out its ``spare``
+   commonest. So passages that many documents share rarely bring them together.
 4. Sets with a common block meet in bounded tiles, where Hamming distance filters and intersection verifies.
 
 Shingles are compared by their 64-bit hashes. Apart from that, no link is missed or made up.
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trayline.jobs import job
-from trayline.llm.batches import as_flat, as_lists, as_structs, in_small_batches
+from trayline.llm.batches import as_flat, as_lists, in_small_batches
 from trayline.llm.corpus import read_corpus
 from trayline.llm.parity import Sketcher, shingle_sets
 from trayline.llm.tiles import (
@@ -31,27 +31,34 @@ from trayline.operators.ranking import latest_by_key
 from trayline.operators.skew import as_lookup, broadcast_if_few
 from trayline.session import materialize
 
-_SKETCHES = "array<struct<band: long, allowance: long, keys: array<long>>>"
+TILE_SHINGLES = 500_000
+
+_SKETCHES = "array<struct<band: long, spare: long, keys: array<long>>>"
 # What a set weighs in a tile besides its shingles. It bounds the number of tiny sets there.
 _WEIGHT_PER_SET = 200
 
 
-def _loners(texts: DataFrame, sketcher: Sketcher, width: int) -> DataFrame:
-    """The documents (doc_id, n_shingles) that differ from all others in too many blocks of each of their bands."""
+def _suspects(texts: DataFrame, sketcher: Sketcher, width: int) -> DataFrame:
+    """The ids of the documents that share enough blocks with any others to have a link, and all repeated ids.
+
+    This is the only shuffle of the whole corpus. A batch sends each key once, however common it is,
+    and only the few keys that meet another go on.
+    """
 
-    @F.arrow_udf(f"n_shingles long, sketches {_SKETCHES}")
+    @F.arrow_udf(_SKETCHES)
     def sketch(batch: pa.Array) -> pa.Array:
-        hashes, sizes = shingle_sets(batch, width)
-        return as_structs(n_shingles=sizes, sketches=sketcher.block_keys(hashes, sizes))
+        return sketcher.blocks(*shingle_sets(batch, width)).without_repeats().as_arrow()
+
+    sketches = texts.select("doc_id", F.inline(sketch("text")))
+    # A sketch whose keys have all been sent by others still needs a row.
+    blocks = sketches.withColumn("key", F.explode_outer("keys")).withColumn("key", F.coalesce("key", "doc_id"))
+    crowded = blocks.withColumn("crowd", F.count("*").over(Window.partitionBy("key"))).where("crowd > 1 OR spare < 0")
+    sharing = crowded.groupBy("doc_id", "band", "spare").count().where("count > spare")
+    return sharing.select("doc_id").union(_repeated_ids(texts)).distinct()
 
-    sketches = texts.select("doc_id", sketch("text").alias("set")).selectExpr(
-        "doc_id", "set.n_shingles", "size(set.sketches) AS bands", "inline_outer(set.sketches)"
-    )
-    owner = ["doc_id", "n_shingles", "bands", "band", "allowance"]
-    blocks = sketches.select(*owner, F.explode_outer("keys").alias("key"))
-    own = blocks.groupBy("key").agg(F.count("*").alias("crowd"), *(F.min(name).alias(name) for name in owner))
-    alone = own.where("crowd = 1").groupBy(*owner).count().where("count > allowance")
-    return alone.groupBy("doc_id", "n_shingles", "bands").count().where("count = bands").select("doc_id", "n_shingles")
+
+def _repeated_ids(docs: DataFrame) -> DataFrame:
+    return docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
 
 
 def _shingled(texts: DataFrame, width: int) -> DataFrame:
@@ -68,15 +75,15 @@ def _shingled(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _rarest_blocks(sets: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """Postings (key, id) for those of each sketch's ``allowance + 1`` rarest blocks that another set has too."""
+    """Postings (key, id) for the blocks that another set has too, without each sketch's ``spare`` commonest."""
 
     @F.arrow_udf(_SKETCHES)
     def sketch(batch: pa.Array) -> pa.Array:
         hashes, sizes = as_flat(batch)
-        return sketcher.block_keys(hashes.view(np.uint64), sizes)
+        return sketcher.blocks(hashes.view(np.uint64), sizes).as_arrow()
 
     sketches = materialize(sets.select("id", F.inline(sketch("shingles"))))
-    blocks = sketches.selectExpr("id", "band", "size(keys) - allowance - 1 AS spare", "explode(keys) AS key")
+    blocks = sketches.selectExpr("id", "band", "spare", "explode(keys) AS key")
     crowds = as_lookup(blocks.groupBy("key").count().where("count > 1"), ["key"])
     commonness = F.row_number().over(Window.partitionBy("id", "band").orderBy(F.desc("count"), "key"))
     ranked = blocks.join(crowds, "key").withColumn("commonness", commonness)
@@ -92,30 +99,18 @@ def _edges(sets: DataFrame, sketcher: Sketcher, tile_shingles: int) -> DataFrame
     return settling.union(compare_in_tiles(buckets, cells, sets, sketcher.link, EDGES, tile_shingles))
 
 
-def jaccard_components(
-    docs: DataFrame, percent: int = 80, shingle_words: int = 5, tile_shingles: int = 500_000
-) -> DataFrame:
-    """One row (doc_id, n_shingles, component_id) per document of ``docs`` (doc_id, text).
+def _texts(docs: DataFrame) -> DataFrame:
+    return in_small_batches(docs).selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
 
-    Words are split at ASCII white space, with A-Z in lower case. Documents link when their shingle
-    sets have a Jaccard similarity of at least ``percent``, and ``component_id`` is the least id that
-    links reach. A text with fewer words than a shingle is one shingle; a null or blank one has none
-    and links with nothing. Rows without an id are left out, a repeated id is one document with its
-    greatest text, and other columns are ignored. A task holds about twice ``tile_shingles`` shingles.
-    """
+
+def _grouped_suspects(texts: DataFrame, percent: int, width: int, tile_shingles: int) -> DataFrame:
+    """Rows (doc_id, n_shingles, component_id) for all documents that have a link, and for some that have none."""
     if not 0 < percent <= 100:
         raise ValueError("The similarity must be from 1 to 100 percent.")
     sketcher = Sketcher(percent)
-    texts = in_small_batches(docs).selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
-    screened = materialize(
-        texts.selectExpr("doc_id", "bigint(NULL) AS n_shingles")
-        .union(_loners(texts, sketcher, shingle_words))
-        .groupBy("doc_id")
-        .agg(F.expr("if(count_if(n_shingles IS NULL) = 1, max(n_shingles), NULL) AS n_shingles"))
-    )
-    suspects = broadcast_if_few(screened.where("n_shingles IS NULL").select("doc_id"))
+    suspects = broadcast_if_few(materialize(_suspects(texts, sketcher, width)))
     suspect_texts = latest_by_key(texts.join(suspects, "doc_id", "left_semi"), ["doc_id"], ["text"])
-    sets = materialize(_shingled(suspect_texts, shingle_words))
+    sets = materialize(_shingled(suspect_texts, width))
 
     firsts = sets.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("representative"))
     firsts = materialize(firsts)
@@ -124,8 +119,28 @@ def jaccard_components(
     members = sets.join(firsts, "fingerprint", "left").selectExpr(
         "doc_id", "n_shingles", "nvl(representative, doc_id) AS representative"
     )
-    grouped = with_components(members, _edges(distinct, sketcher, tile_shingles)).drop("representative")
-    return screened.where("n_shingles IS NOT NULL").withColumn("component_id", F.col("doc_id")).unionByName(grouped)
+    return materialize(with_components(members, _edges(distinct, sketcher, tile_shingles)).drop("representative"))
+
+
+def jaccard_components(
+    docs: DataFrame, percent: int = 80, shingle_words: int = 5, tile_shingles: int = TILE_SHINGLES
+) -> DataFrame:
+    """One row (doc_id, n_shingles, component_id) per document of ``docs`` (doc_id, text).
+
+    Words are split at ASCII white space, with A-Z in lower case. Documents link when their shingle
+    sets have a Jaccard similarity of at least ``percent``, and ``component_id`` is the least id that
+    links reach. A text with fewer words than a shingle is one shingle; a null or blank one has none
+    and links with nothing. Rows without an id are left out, a repeated id is one document with its
+    greatest text, and other columns are ignored. A task holds about twice ``tile_shingles`` shingles.
+    """
+
+    @F.arrow_udf("long")
+    def set_size(batch: pa.Array) -> pa.Array:
+        return pa.array(shingle_sets(batch, shingle_words)[1])
+
+    grouped = _grouped_suspects(_texts(docs), percent, shingle_words, tile_shingles)
+    sizes = materialize(_texts(docs).select("doc_id", set_size("text").alias("n_shingles")))
+    return sizes.join(grouped, "doc_id", "left_anti").withColumn("component_id", F.col("doc_id")).unionByName(grouped)
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
@@ -133,8 +148,8 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int
 
     Rows without an id go. Of the rows that repeat an id, one with the greatest text stays.
     """
-    groups = jaccard_components(docs, percent, shingle_words)
-    repeated = docs.groupBy("doc_id").count().where("count > 1").selectExpr("doc_id", "true AS stays")
+    groups = _grouped_suspects(_texts(docs), percent, shingle_words, TILE_SHINGLES)
+    repeated = _repeated_ids(docs).selectExpr("doc_id", "true AS stays")
     marks = groups.where("doc_id <> component_id").selectExpr("doc_id", "false AS stays").union(repeated)
     marks = materialize(marks.groupBy("doc_id").agg(F.every("stays").alias("stays")))
     single = docs.where("doc_id IS NOT NULL").join(broadcast_if_few(marks), "doc_id", "left_anti")

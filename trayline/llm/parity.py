@@ -11,6 +11,7 @@ the sets. The vector is never built. Two XOR images of it keep that bound:
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -55,6 +56,32 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[is_new[:-1]], row_sums(is_new[:-1], counts)
 
 
+class Blocks(NamedTuple):
+    """The block keys of a batch of sets, which have one sketch for each band in which they could have a partner.
+
+    A sketch agrees with that of any linked set in more than ``spare`` of its blocks.
+    """
+
+    sketches_per_set: np.ndarray
+    bands: np.ndarray
+    spares: np.ndarray
+    keys_per_sketch: np.ndarray
+    keys: np.ndarray
+
+    def without_repeats(self) -> "Blocks":
+        """Each key once. A key that repeats within the batch is known to be shared, and comes off the spares."""
+        keys = pd.Index(self.keys)
+        is_first, is_repeated = ~keys.duplicated(), keys.duplicated(keep=False)
+        spares = self.spares - row_sums(is_repeated, self.keys_per_sketch)
+        kept = row_sums(is_first, self.keys_per_sketch)
+        return self._replace(spares=spares, keys_per_sketch=kept, keys=self.keys[is_first])
+
+    def as_arrow(self) -> pa.ListArray:
+        """Per set, a list of structs (band, spare, keys)."""
+        sketches = as_structs(band=self.bands, spare=self.spares, keys=as_lists(self.keys, self.keys_per_sketch))
+        return as_lists(sketches, self.sketches_per_set)
+
+
 class Sketcher(NamedTuple):
     """Sketches for linking sets whose Jaccard similarity is at least ``percent``.
 
@@ -67,11 +94,8 @@ class Sketcher(NamedTuple):
         """The greatest symmetric difference of linked sets, the smaller of which has this size."""
         return smaller * (100 - self.percent) // self.percent
 
-    def block_keys(self, hashes: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-        """Per set, one struct (band, allowance, keys) for each band in which it could have a partner.
-
-        Linked sets differ in at most ``allowance`` of their band's blocks, and there are more blocks than that.
-        """
+    def blocks(self, hashes: np.ndarray, sizes: np.ndarray) -> Blocks:
+        """Cut each sketch into more blocks than linked sets of its band can differ in."""
         highest, lowest = np.frexp(sizes)[1], np.frexp(-(-sizes * self.percent // 100))[1]
         band_counts = np.where(sizes > 0, highest - lowest + 1, 0)
         sets, bands = owners_of(band_counts), spans(lowest, band_counts)
@@ -82,9 +106,8 @@ class Sketcher(NamedTuple):
         flips = hashes[spans(offsets_of(sizes)[sets], lengths)]
         block = (flips >> 33).astype(np.int64) * np.repeat(blocks, lengths) >> 31
         np.bitwise_xor.at(keys, np.repeat(offsets_of(blocks)[:-1], lengths) + block, flips)
-        allowances = self._allowance(np.minimum(lengths, tops))
-        sketches = as_structs(band=bands, allowance=allowances, keys=as_lists(keys.view(np.int64), blocks))
-        return as_lists(sketches, band_counts)
+        spares = blocks - self._allowance(np.minimum(lengths, tops)) - 1
+        return Blocks(band_counts, bands, spares, blocks, keys.view(np.int64))
 
     def link(self, tile: pa.Table, hosts: int) -> pa.Table:
         """Edges that connect all linked sets of a tile (id, shingles). Sets that are connected already are skipped."""
