@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.brute_force import least_reachable
 from tests.llm.samples import documents, prose, with_clashes, words
-from tests.support import bag, by_key, duckdb_over, rows, stated
+from tests.support import bag, by_key, duckdb_over, rows, stated, written_plans
 from trayline.llm.jaccard import drop_near_duplicates, jaccard_components, near_duplicate_groups
 from trayline.llm.parity import Sketcher, fold, shingle_sets
 
@@ -99,3 +99,13 @@ def test_a_corpus_agrees_with_its_sql(spark, data_dir):
     folder = data_dir / "sf0.01"
     expected = stated(duckdb_over(folder), "near_duplicate_groups")
     assert bag(near_duplicate_groups(spark, str(folder)).collect()) == bag(expected)
+
+
+def test_a_large_group_of_near_copies_is_connected_without_comparing_its_slices(spark):
+    draw = random.Random(2)
+    texts = [" ".join(edited(words(200, 0), 1, draw)) for _ in range(3000)]
+    with written_plans() as plans:
+        found = jaccard_components(documents(spark, texts), tile_shingles=40_000)
+    assert set(rows(found, "component_id")) == {0}
+    (tile_results,) = (path for path, plan in plans if "compare_tile" in plan)
+    assert spark.read.parquet(tile_results).isEmpty()

@@ -20,15 +20,7 @@ from pyspark.sql import functions as F
 from trayline.jobs import job
 from trayline.llm.batches import as_lists, scramble
 from trayline.llm.corpus import read_corpus
-from trayline.llm.tiles import (
-    EDGES,
-    Forest,
-    choose_cells,
-    compare_in_tiles,
-    settle_large_cells,
-    shared_buckets,
-    with_components,
-)
+from trayline.llm.tiles import EDGES, Forest, compare_in_tiles, settle_large_cells, shared_buckets, with_components
 from trayline.llm.vectors import as_matrix, has_direction, one_per_id
 from trayline.operators.skew import as_lookup
 from trayline.session import materialize
@@ -129,22 +121,19 @@ def _verify(tile: pa.Table, hosts: int, min_cosine: float) -> pa.Table:
 
 
 def _core(rows: pa.Table, min_cosine: float) -> pa.Table:
-    """Edges to the least pivot from all vectors within half the threshold angle of the pivots' median."""
+    """Edges that connect all vectors within half the threshold angle of the pivots' median."""
     vectors, ids, is_pivot = _scaled(as_matrix(rows["embedding"])), rows["id"].to_numpy(), rows["is_pivot"].to_numpy()
     directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     centre = np.median(directions[is_pivot], axis=0)
     half_angle_cosine = np.sqrt((1 + min_cosine) / 2) + _ROUNDING
-    in_core = directions @ centre > half_angle_cosine * np.linalg.norm(centre)
-    roots = np.sort(ids[in_core & is_pivot])[:1]
-    members = ids[in_core] if len(roots) else roots
-    return pa.table({"node": members, "other": roots.repeat(len(members))})
+    members = ids[directions @ centre > half_angle_cosine * np.linalg.norm(centre)]
+    return pa.table({"node": members, "other": members[:1].repeat(len(members))})
 
 
 def _link_counts(vectors: DataFrame, min_cosine: float, hashing: CrossPolytopeHash, tile_vectors: int) -> DataFrame:
     """Rows (node, other, links): edges that connect all that links do, and shares of each node's number of links."""
     buckets, items = shared_buckets(_postings(vectors, hashing)), vectors.drop("label")
-    cells = choose_cells(buckets, items)
-    cells, _ = settle_large_cells(cells, items, lambda rows: _core(rows, min_cosine), tile_vectors)
+    cells, _ = settle_large_cells(buckets, items, lambda rows: _core(rows, min_cosine), tile_vectors)
     verify = partial(_verify, min_cosine=min_cosine)
     verified = compare_in_tiles(buckets, cells, items, verify, f"{EDGES}, links long", tile_vectors)
     cores = cells.where("settled").join(items.select("id", "copies"), "id")

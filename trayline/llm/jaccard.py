@@ -19,14 +19,7 @@ from trayline.jobs import job
 from trayline.llm.batches import as_flat, as_lists, in_small_batches
 from trayline.llm.corpus import read_corpus
 from trayline.llm.parity import Sketcher, shingle_sets
-from trayline.llm.tiles import (
-    EDGES,
-    choose_cells,
-    compare_in_tiles,
-    settle_large_cells,
-    shared_buckets,
-    with_components,
-)
+from trayline.llm.tiles import EDGES, compare_in_tiles, settle_large_cells, shared_buckets, with_components
 from trayline.operators.ranking import latest_by_key
 from trayline.operators.skew import as_lookup, broadcast_if_few
 from trayline.session import materialize
@@ -93,9 +86,7 @@ def _rarest_blocks(sets: DataFrame, sketcher: Sketcher) -> DataFrame:
 def _edges(sets: DataFrame, sketcher: Sketcher, tile_shingles: int) -> DataFrame:
     """Edges whose components are those of the links between ``sets`` (id, weight, shingles)."""
     buckets = shared_buckets(_rarest_blocks(sets, sketcher))
-    cells, settling = settle_large_cells(
-        choose_cells(buckets, sets), sets, lambda rows: sketcher.link(rows, len(rows)), tile_shingles
-    )
+    cells, settling = settle_large_cells(buckets, sets, lambda rows: sketcher.link(rows, len(rows)), tile_shingles)
     return settling.union(compare_in_tiles(buckets, cells, sets, sketcher.link, EDGES, tile_shingles))
 
 

@@ -55,7 +55,7 @@ def shared_buckets(postings: DataFrame) -> DataFrame:
     return materialize(postings.join(as_lookup(crowds.where("crowd > 1"), ["key"]), "key"))
 
 
-def choose_cells(buckets: DataFrame, items: DataFrame) -> DataFrame:
+def _choose_cells(buckets: DataFrame, items: DataFrame) -> DataFrame:
     """The ``cell`` and ``weight`` of each id in ``buckets``. No cell is ``settled`` yet."""
     cells = buckets.groupBy("id").agg(F.min(F.struct(-F.col("crowd"), "leader")).leader.alias("cell"))
     return materialize(cells.join(items.select("id", "weight"), "id").withColumn("settled", F.lit(False)))
@@ -70,28 +70,46 @@ def _slice_of(slices: str) -> Column:
     return F.pmod(F.xxhash64("id"), slices).cast("int")
 
 
+def _drawn_to(large: DataFrame, buckets: DataFrame, cells: DataFrame, slice_weight: int) -> DataFrame:
+    """Rows (id, cell, slices): the heaviest ``large`` cell that each item shares a bucket with, cut into slices."""
+    postings, members = buckets.select("key", "id"), cells.join(as_lookup(large, ["cell"]), "cell")
+    heaviest = postings.join(members, "id").groupBy("key").agg(F.max(F.struct("load", "cell")).alias("host"))
+    drawn = postings.join(as_lookup(heaviest, ["key"]), "key").groupBy("id").agg(F.max("host").cell.alias("cell"))
+    drawn = materialize(drawn.join(cells.select("id", "weight"), "id"))
+    slices = drawn.groupBy("cell").agg(_slices(F.col("weight"), slice_weight).alias("slices"))
+    return drawn.join(as_lookup(slices, ["cell"]), "cell")
+
+
 def settle_large_cells(
-    cells: DataFrame, items: DataFrame, connect: Callable[[pa.Table], pa.Table], slice_weight: int
+    buckets: DataFrame, items: DataFrame, connect: Callable[[pa.Table], pa.Table], slice_weight: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Find the connected bulk of each large cell in linear work, and return the new cells and the edges found.
+    """Choose the cells and find the connected bulk of the large ones in linear work. Returns cells and edges found.
 
-    ``connect`` gets each slice together with a few items of its cell that are marked ``is_pivot``, and
-    returns edges (node, other). The items that it ties to the same pivot become a ``settled`` cell,
-    whose members are not compared with each other again.
+    The items around a large cell are cut into slices. ``connect`` gets each slice together with a few
+    of those items, marked ``is_pivot``, and returns an edge (node, other) from each to its root. The items
+    tied to the same pivot become a ``settled`` cell, whose members are not compared with each other again.
     """
-    large = cells.groupBy("cell").agg(_slices(F.col("weight"), slice_weight).alias("slices")).where("slices > 1")
+    cells = _choose_cells(buckets, items)
+    large = cells.groupBy("cell").agg(F.sum("weight").alias("load")).where(F.col("load") > slice_weight)
     if large.isEmpty():
         return cells, cells.selectExpr("id AS node", "cell AS other").limit(0)
-    members = cells.join(as_lookup(large, ["cell"]), "cell")
-    pivots = top_per_key(members, ["cell"], [F.xxhash64("id"), "id"], _PIVOTS, "place")
-    seats = members.select("id", "cell", _slice_of("slices").alias("slice"), F.lit(False).alias("is_pivot"))
+    drawn = _drawn_to(large, buckets, cells, slice_weight)
+    pivots = top_per_key(drawn, ["cell"], [F.xxhash64("id"), "id"], _PIVOTS, "place")
+    seats = drawn.select("id", "cell", _slice_of("slices").alias("slice"), F.lit(False).alias("is_pivot"))
     seats = seats.union(pivots.selectExpr("id", "cell", "explode(sequence(0, slices - 1))", "true"))
     seats = seats.groupBy("id", "cell", "slice").agg(F.bool_or("is_pivot").alias("is_pivot"))
-    edges = materialize(seats.join(items, "id").groupBy("cell", "slice").applyInArrow(connect, EDGES))
-    roots = edges.groupBy(F.col("node").alias("id")).agg(F.min("other").alias("root"))
-    settled = roots.join(pivots.selectExpr("id AS root"), "root", "left_semi")
-    cells = cells.join(settled, "id", "left")
-    return materialize(cells.selectExpr("id", "nvl(root, cell) AS cell", "weight", "isnotnull(root) AS settled")), edges
+
+    def tie_to_pivots(rows: pa.Table) -> pa.Table:
+        edges = connect(rows)
+        of_pivots = edges.filter(pc.is_in(edges["node"], rows["id"].filter(rows["is_pivot"])))
+        least = of_pivots.group_by("other").aggregate([("node", "min")]).rename_columns({"node_min": "pivot"})
+        return edges.join(least, "other")
+
+    tied = seats.join(items, "id").groupBy("cell", "slice").applyInArrow(tie_to_pivots, f"{EDGES}, pivot long")
+    tied = materialize(tied)
+    cells = cells.join(tied.groupBy(F.col("node").alias("id")).agg(F.min("pivot").alias("root")), "id", "left")
+    cells = cells.selectExpr("id", "nvl(root, cell) AS cell", "weight", "isnotnull(root) AS settled")
+    return materialize(cells), tied.drop("pivot")
 
 
 def _seats(buckets: DataFrame, cells: DataFrame) -> DataFrame:
