@@ -1,16 +1,18 @@
 """Hot keys are spread over several tasks even when no lookup is small enough to broadcast."""
 
 import hashlib
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import event, item, order, unit
-from tests.support import bag, write_feed
+from tests.support import bag, plan_of, write_feed
 from trayline.facts.lines import order_lines, session_behaviour, with_behaviour
 from trayline.facts.orders import feed_orders, kept_documents
 from trayline.facts.timings import session_pages, with_page_timings
+from trayline.operators.similarity import jaccard_join
 from trayline.operators.skew import fan_out_join
 from trayline.sources.feeds import Feeds
 
@@ -73,3 +75,12 @@ def test_a_key_that_multiplies_is_salted_without_changing_the_join(feeds):
     placed = joined.select("location", "item", F.spark_partition_id()).collect()
     assert bag(row[:2] for row in placed) == bag(locations.join(items, "catalog").select("location", "item").collect())
     assert max(Counter(row[2] for row in placed).values()) < len(placed) / 5
+
+
+def test_a_token_that_a_whole_catalog_shares_is_salted_and_loses_no_pair(feeds):
+    def names(count, word):
+        return feeds.spark.range(count).selectExpr("0 AS block", f"concat('large burger {word}', id) AS text")
+
+    pairs = jaccard_join(names(1000, "left"), names(20, "right"), lambda text: F.split(text, " "), 0.5)
+    assert re.search(r"hashpartitioning\(token#\d+, block#\d+, _salt", plan_of(pairs))
+    assert pairs.count() == 1000 * 20
