@@ -5,17 +5,18 @@ One weight vector gives each row a score, and ``P(grade >= k) = sigmoid(score -
 
 import warnings
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
-from trayline.llm.batches import owners_of, row_sums
+from trayline.llm.batches import offsets_of, owners_of, row_sums
 
 _TOLERANCE = 1e-4
 _MAX_STEPS = 1000
 _REMEMBERED_STEPS = 16
+_ROWS_PER_PART = 512
 
 
 class SparseRows(NamedTuple):
@@ -25,11 +26,22 @@ class SparseRows(NamedTuple):
     values: np.ndarray
     counts: np.ndarray
 
+    def parts(self) -> Iterator[tuple[slice, "SparseRows"]]:
+        """Runs of rows with their places. Working run by run keeps temporary arrays small."""
+        offsets = offsets_of(self.counts)
+        for first in range(0, max(len(self.counts), 1), _ROWS_PER_PART):
+            chosen = slice(first, min(first + _ROWS_PER_PART, len(self.counts)))
+            flat = slice(offsets[chosen.start], offsets[chosen.stop])
+            yield chosen, SparseRows(self.columns[flat], self.values[flat], self.counts[chosen])
+
     def only(self, columns: np.ndarray) -> "SparseRows":
         """The given columns, renumbered from 0."""
-        numbers = pd.Index(columns).get_indexer(self.columns)
-        wanted = numbers >= 0
-        return SparseRows(numbers[wanted], self.values[wanted], row_sums(wanted, self.counts))
+        index, kept = pd.Index(columns), []
+        for _, part in self.parts():
+            numbers = index.get_indexer(part.columns)
+            wanted = numbers >= 0
+            kept.append((numbers[wanted], part.values[wanted], row_sums(wanted, part.counts)))
+        return SparseRows(*map(np.concatenate, zip(*kept)))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """Each row's inner product with ``weights``."""
@@ -59,14 +71,19 @@ class OrdinalModel(NamedTuple):
 
 def _strongest_columns(rows: SparseRows, grades: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The columns that correlate most with passing any one threshold, and the size of that correlation."""
-    numbers, columns = pd.factorize(rows.columns)
-    numbered, norms = rows._replace(columns=numbers), np.sqrt(np.bincount(numbers, rows.values**2))
-    strength = np.zeros(len(columns))
-    for grade in np.unique(grades)[1:]:
-        passed = (grades >= grade) - np.mean(grades >= grade)
-        strength = np.maximum(strength, np.abs(numbered.column_sums(passed)) / norms / np.linalg.norm(passed))
+    columns = pd.Index(np.unique(rows.columns))
+    passed = grades >= np.unique(grades)[1:, None]
+    passed = passed - passed.mean(axis=1, keepdims=True)
+    passed /= np.linalg.norm(passed, axis=1, keepdims=True)
+    squares, covariances = np.zeros(len(columns)), np.zeros((len(passed), len(columns)))
+    for chosen, part in rows.parts():
+        numbers = columns.get_indexer(part.columns)
+        np.add.at(squares, numbers, np.square(part.values, dtype=float))
+        for covariance, outcome in zip(covariances, passed[:, chosen]):
+            np.add.at(covariance, numbers, part.values * np.repeat(outcome, part.counts))
+    strength = np.abs(covariances).max(axis=0, initial=0) / np.sqrt(squares)
     best = np.argsort(-strength, kind="stable")[:limit]
-    return columns[best], strength[best]
+    return columns.to_numpy()[best], strength[best]
 
 
 def fit_ordinal(rows: SparseRows, grades: np.ndarray, n_grades: int, n_weights: int, penalty: float) -> OrdinalModel:
