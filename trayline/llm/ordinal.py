@@ -4,8 +4,7 @@ One weight vector gives each row a score, and ``P(grade >= k) = sigmoid(score -
 """
 
 import warnings
-from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,10 +12,13 @@ import pandas as pd
 
 from trayline.llm.batches import offsets_of, owners_of, row_sums
 
-_TOLERANCE = 1e-4
-_MAX_STEPS = 1000
-_REMEMBERED_STEPS = 16
-_ROWS_PER_PART = 512
+_TOLERANCE = 1e-6
+_MAX_STEPS = 100
+# Rows that bend the loss less than this are left out of the Hessian. That changes the steps, not where they end.
+_LEAST_CURVATURE = 1e-6
+# Keeps the Hessian positive definite, although its products are rounded to single precision.
+_DAMPING = 1e-5
+_ROWS_PER_PART = 1024
 
 
 class SparseRows(NamedTuple):
@@ -51,9 +53,18 @@ class SparseRows(NamedTuple):
         """Each column's inner product with ``row_weights``."""
         return np.bincount(self.columns, self.values * np.repeat(row_weights, self.counts))
 
+    def gram(self, row_weights: np.ndarray, width: int) -> np.ndarray:
+        """The inner products of all columns with each other, under ``row_weights`` that are not negative."""
+        products = np.zeros((width, width))
+        for chosen, part in self.parts():
+            dense, roots = np.zeros((len(part.counts), width), np.float32), np.sqrt(row_weights[chosen])
+            dense[owners_of(part.counts), part.columns] = part.values
+            weighted = dense[roots > 0] * roots[roots > 0, None].astype(np.float32)
+            products += weighted.T @ weighted
+        return products
 
-def _tails(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
-    margins = scores[:, None] - np.concatenate([[-np.inf], thresholds, [np.inf]])
+
+def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
@@ -66,7 +77,8 @@ class OrdinalModel(NamedTuple):
 
     def tails(self, rows: SparseRows) -> np.ndarray:
         """``P(grade >= k)`` for each row and each ``k`` from 0 to the number of grades."""
-        return _tails(rows.only(self.columns).times(self.weights), self.thresholds)
+        scores = rows.only(self.columns).times(self.weights)
+        return _sigmoid(scores[:, None] - np.concatenate([[-np.inf], self.thresholds, [np.inf]]))
 
 
 def _strongest_columns(rows: SparseRows, grades: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,68 +94,85 @@ def _strongest_columns(rows: SparseRows, grades: np.ndarray, limit: int) -> tupl
         for covariance, outcome in zip(covariances, passed[:, chosen]):
             np.add.at(covariance, numbers, part.values * np.repeat(outcome, part.counts))
     strength = np.abs(covariances).max(axis=0, initial=0) / np.sqrt(squares)
-    best = np.argsort(-strength, kind="stable")[:limit]
+    best = np.argsort(-strength, kind="stable")[: min(limit, np.count_nonzero(strength))]
     return columns.to_numpy()[best], strength[best]
 
 
-def fit_ordinal(rows: SparseRows, grades: np.ndarray, n_grades: int, n_weights: int, penalty: float) -> OrdinalModel:
-    """Maximise the likelihood of ``grades``, less ``penalty`` / 2 times the squared parameters.
+class _Loss(NamedTuple):
+    """The penalised negative log-likelihood at a point, which holds the weights and then the thresholds.
 
-    Few of a text's features say anything about its grade. So the ``n_weights`` columns that correlate
-    most with it are used, each scaled by its correlation, which penalises the doubtful ones more.
-    The thresholds enter as the first one and the logarithms of their gaps: they stay ordered, and
-    finite even when a grade never occurs.
+    A row's likelihood is a product of three: that it passes the threshold below its grade, that it fails
+    the one above, and ``1 - exp(-gap)`` between the two. So the loss is convex, and closing a gap costs without bound.
     """
-    columns, scales = _strongest_columns(rows, grades, n_weights)
-    rows, every = rows.only(columns), np.arange(len(grades))
-
-    def unpack(point: np.ndarray) -> OrdinalModel:
-        weights, first, log_gaps = np.split(point, [len(columns), len(columns) + 1])
-        return OrdinalModel(columns, weights * scales, np.cumsum([*first, *np.exp(log_gaps)]))
-
-    def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
-        model = unpack(point)
-        tails = _tails(rows.times(model.weights), model.thresholds)
-        reached, passed = tails[every, grades], tails[every, grades + 1]
-        likelihood = np.maximum(reached - passed, np.finfo(float).tiny)
-        lower, upper = reached * (1 - reached) / likelihood, passed * (1 - passed) / likelihood
-        by_weight = rows.column_sums(reached + passed - 1) * scales
-        by_threshold = np.bincount(grades, lower, n_grades)[1:] - np.bincount(grades, upper, n_grades)[:-1]
-        by_step = np.cumsum(by_threshold[::-1])[::-1] * [1, *np.diff(model.thresholds)]
-        loss = penalty / 2 * point @ point - np.log(likelihood).sum()
-        return loss, np.concatenate([by_weight, by_step]) + penalty * point
-
-    return unpack(_minimise(loss_and_gradient, np.zeros(len(columns) + n_grades - 1)))
-
-
-def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
-    """L-BFGS with a backtracking line search, until a step no longer lowers the loss noticeably."""
-    history: deque = deque(maxlen=_REMEMBERED_STEPS)
-    loss, gradient = objective(point)
+
+    rows: SparseRows
+    # Per row and threshold: 1 for the one to pass, -1 for the one to fail, otherwise 0.
+    sides: np.ndarray
+    rows_per_gap: np.ndarray
+    penalties: np.ndarray
+
+    def _margins_and_gaps(self, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        weights, thresholds = np.split(point, [-self.sides.shape[1]])
+        return self.sides * (self.rows.times(weights)[:, None] - thresholds), np.diff(thresholds)
+
+    def value(self, point: np.ndarray) -> float:
+        """The loss; infinite where the thresholds are out of order."""
+        margins, gaps = self._margins_and_gaps(point)
+        if (gaps <= 0).any():
+            return np.inf
+        of_gaps = -self.rows_per_gap @ np.log(-np.expm1(-gaps))
+        return np.logaddexp(0, -margins[self.sides != 0]).sum() + of_gaps + self.penalties @ point**2 / 2
+
+    def derivatives(self, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient and the Hessian."""
+        margins, gaps = self._margins_and_gaps(point)
+        misses = _sigmoid(-margins)
+        pulls, bends = self.sides * misses, np.abs(self.sides) * misses * (1 - misses)
+        bends[bends < _LEAST_CURVATURE] = 0
+        odds, to_gaps = np.exp(-gaps) / -np.expm1(-gaps), np.diff(np.eye(len(gaps) + 1), axis=0)
+        gap_pulls = self.rows_per_gap * odds
+        gradient = np.concatenate([-self.rows.column_sums(pulls.sum(axis=1)), pulls.sum(axis=0) - gap_pulls @ to_gaps])
+
+        mixed = -np.stack([self.rows.column_sums(of_threshold) for of_threshold in bends.T])
+        of_thresholds = np.diag(bends.sum(axis=0)) + to_gaps.T * (gap_pulls * (1 + odds)) @ to_gaps
+        hessian = np.block([[self.rows.gram(bends.sum(axis=1), mixed.shape[1]), mixed.T], [mixed, of_thresholds]])
+        hessian[np.diag_indices(len(point))] += self.penalties + _DAMPING * hessian.diagonal()
+        return gradient + self.penalties * point, hessian
+
+
+def _minimise(loss: _Loss, point: np.ndarray) -> np.ndarray:
+    """Newton's method with a line search, until the Newton decrement shows the minimum to be near."""
+    value = loss.value(point)
     for _ in range(_MAX_STEPS):
-        step = -_newton_estimate(gradient, history)
-        while not (trial := objective(point + step))[0] <= loss + 1e-4 * (gradient @ step):
-            step /= 2
-        gain, change = loss - trial[0], trial[1] - gradient
-        point, (loss, gradient) = point + step, trial
-        if gain <= _TOLERANCE * loss:
+        gradient, hessian = loss.derivatives(point)
+        step = -np.linalg.solve(hessian, gradient)
+        if -gradient @ step <= _TOLERANCE * value:
             return point
-        if step @ change > 0:
-            history.append((step, change, step @ change))
+        while not (trial := loss.value(point + step)) <= value + 1e-4 * (gradient @ step):
+            step /= 2
+        # Where the grades are nearly separable, a full step falls far short.
+        while (further := loss.value(point + 2 * step)) < trial:
+            step, trial = 2 * step, further
+        point, value = point + step, trial
     warnings.warn(f"The fit has not converged after {_MAX_STEPS} steps; raise the penalty.", stacklevel=2)
     return point
 
 
-def _newton_estimate(gradient: np.ndarray, history: deque) -> np.ndarray:
-    """The gradient times the inverse Hessian that the remembered steps imply."""
-    if not history:
-        return gradient / max(np.linalg.norm(gradient), 1)
-    direction, shares = gradient.copy(), []
-    for step, change, curvature in reversed(history):
-        shares.append(step @ direction / curvature)
-        direction -= shares[-1] * change
-    _, change, curvature = history[-1]
-    direction *= curvature / (change @ change)
-    for (step, change, curvature), share in zip(history, reversed(shares)):
-        direction += (share - change @ direction / curvature) * step
-    return direction
+def fit_ordinal(rows: SparseRows, grades: np.ndarray, n_grades: int, n_weights: int, penalty: float) -> OrdinalModel:
+    """Maximise the likelihood of ``grades``, less ``penalty`` / 2 times the squared parameters.
+
+    Few of a text's features say anything about its grade. So the ``n_weights`` columns that correlate
+    most with it are used, and a weight counts in units of its correlation, which penalises the doubtful
+    ones more. The thresholds stay ordered and finite even when a grade never occurs. Besides the rows,
+    the fit holds a few square matrices of ``n_weights`` rows.
+    """
+    columns, strengths = _strongest_columns(rows, grades, n_weights)
+    steps = np.arange(1, n_grades)
+    loss = _Loss(
+        rows.only(columns),
+        sides=(grades[:, None] == steps).astype(float) - (grades[:, None] == steps - 1),
+        rows_per_gap=np.maximum(np.bincount(grades, minlength=n_grades)[1:-1], 1),
+        penalties=penalty / np.concatenate([strengths, np.ones(len(steps))]) ** 2,
+    )
+    best = _minimise(loss, np.concatenate([np.zeros(len(columns)), steps - steps.mean()]))
+    return OrdinalModel(columns, *np.split(best, [len(columns)]))
