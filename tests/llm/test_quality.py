@@ -1,6 +1,7 @@
 """The ordinal regression and the quality classifier. The junk and the insult are made up."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.samples import documents, prose, with_clashes, words
@@ -8,7 +9,15 @@ from tests.support import by_key, frame, rows
 from trayline.llm import quality
 from trayline.llm.corpus import read_corpus
 from trayline.llm.ordinal import SparseRows, fit_ordinal
-from trayline.llm.quality import CLEAN, JUNK, TOXIC, fit_quality_model, grades_from_labels, score_quality
+from trayline.llm.quality import (
+    CLEAN,
+    JUNK,
+    TOXIC,
+    fit_quality_model,
+    grades_from_labels,
+    hashed_features,
+    score_quality,
+)
 
 RATINGS = "doc_id long, grade int"
 
@@ -43,6 +52,26 @@ def test_the_fit_recovers_the_weights_and_thresholds_that_drew_the_grades():
     assert tails[:, 1:].sum(axis=1).mean() == pytest.approx(grades.mean(), abs=0.02)
 
 
+def test_the_fit_reaches_the_same_minimum_in_any_row_order():
+    grades = np.random.default_rng(0).choice(3, 400, p=[0.15, 0.1, 0.75])
+    texts = [graded_text(grade, number, 5 + number % 90) for number, grade in enumerate(grades)]
+    features, backwards = hashed_features(pa.array(texts)), hashed_features(pa.array(texts[::-1]))
+    one = fit_ordinal(features, grades, n_grades=3, n_weights=12, penalty=0.01)
+    other = fit_ordinal(backwards, grades[::-1], n_grades=3, n_weights=12, penalty=0.01)
+    assert one.thresholds == pytest.approx(other.thresholds, abs=0.01)
+    # At the minimum, moving all thresholds together gains nothing.
+    tails, every = one.tails(features), np.arange(len(grades))
+    slope = (1 - tails[every, grades] - tails[every, grades + 1]).sum() + 0.01 * one.thresholds.sum()
+    assert slope == pytest.approx(0, abs=1e-3)
+
+
+def test_thresholds_stay_ordered_around_grades_that_never_occur():
+    features = SparseRows(np.arange(40) % 2, np.ones(40), np.ones(40, int))
+    fitted = fit_ordinal(features, 3 * (np.arange(40) % 2), n_grades=5, n_weights=4, penalty=0.01)
+    assert np.isfinite(fitted.thresholds).all() and (np.diff(fitted.thresholds) > 0).all()
+    assert fitted.tails(features)[:2, 1:].sum(axis=1) == pytest.approx([0, 3], abs=0.1)
+
+
 def test_held_out_documents_are_ordered_and_the_clean_ones_kept(spark, data_dir):
     docs = read_corpus(spark, str(data_dir / "sf0.1"))
     ratings = grades_from_labels(read_corpus(spark, str(data_dir / "sf0.1"), "labels"))
@@ -51,7 +80,7 @@ def test_held_out_documents_are_ordered_and_the_clean_ones_kept(spark, data_dir)
     means = held_out.selectExpr("grade", "expected_grade", "int(kept) AS kept").groupBy("grade").avg()
     expected, kept = zip(*by_key(means, "grade", "`avg(expected_grade)`", "`avg(kept)`").values())
     assert expected[JUNK] < 0.2 < expected[TOXIC] < 1.6 < expected[CLEAN]
-    assert kept[JUNK] < 0.03 and kept[TOXIC] < 0.5 and kept[CLEAN] > 0.98
+    assert kept[JUNK] < 0.03 and kept[TOXIC] < 0.15 and kept[CLEAN] > 0.99
 
 
 def test_odd_rows_and_the_end_of_a_long_text(spark, model):

@@ -50,8 +50,8 @@ def _tally(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def hashed_features(texts: pa.Array) -> SparseRows:
     """Each word gives its bare spelling, its stems, and the shape of its end with whether it repeats the word before.
 
-    Spellings and stems count by being there, since one slur spoils a long text too. A shape counts by
-    the square root of its share of the words. Shapes hash to the odd columns.
+    A spelling or stem counts 1 however long the text, since one slur spoils a long text too, and up to 2
+    as it repeats. A shape counts by the square root of its share of the words. Shapes hash to the odd columns.
     """
     words = split_words(texts)
     owners = owners_of(words.counts)
@@ -62,7 +62,7 @@ def hashed_features(texts: pa.Array) -> SparseRows:
     repeats = (np.diff(words.codes, prepend=-1) == 0) & (np.diff(owners, prepend=-1) == 0)
     hashes = np.vstack([(2 * spellings)[:, words.codes], 2 * (endings[words.codes] + repeats) + 1])
     rows, columns, occurrences = _tally(owners, hashes)
-    values, shapes = np.ones(len(columns), np.float32), np.flatnonzero(columns & 1)
+    values, shapes = (2 * occurrences / (occurrences + 1)).astype(np.float32), np.flatnonzero(columns & 1)
     values[shapes] = _SHAPE_SCALE * np.sqrt(occurrences[shapes] / words.counts[rows[shapes]])
     return SparseRows(columns.astype(np.int32), values, np.bincount(rows, minlength=len(texts)))
 
