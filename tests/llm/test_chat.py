@@ -93,6 +93,18 @@ def test_the_segments_of_a_long_conversation_add_up_to_it(spark):
     assert ["".join(text for text, _ in segments)] == rows(read_back(spark, records, segment_turns=1000), "text")
 
 
+def test_many_turns_under_one_number_are_cut_into_ordered_sections(spark):
+    records = [(1, 0, "user", f"t{number:02}") for number in range(25)] + [(1, 50, "assistant", "end")]
+    records += [(None, None, "assistant", "same")] * 23 + [(2, 0, "user", "alone")]
+    cut, whole = read_back(spark, records[::-1], segment_turns=10), read_back(spark, records, segment_turns=100)
+    sections = rows(cut, "conv_id", "segment", "section", "size(turns)", "text")
+    assert [section[:4] for section in sections] == [
+        (None, None, 0, 10), (None, None, 1, 10), (None, None, 2, 3),
+        (1, 0, 0, 10), (1, 0, 1, 10), (1, 0, 2, 5), (1, 5, 0, 1), (2, 0, 0, 1),
+    ]
+    assert "".join(section[-1] for section in sections) == "".join(by_key(whole, "conv_id", "text").values())
+
+
 def test_a_corpus_is_formatted_without_python(spark, data_dir, runs_python):
     formatted = format_conversations(spark, str(data_dir / "sf0.001"))
     assert not runs_python(formatted) and not formatted.isEmpty()

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from trayline.jobs import job
 from trayline.llm.content_parts import ATTACHMENT_TYPES, PartVisitor, escape, piece, text_part, unescape
 from trayline.llm.corpus import read_corpus
+from trayline.operators.numbering import number_rows
+from trayline.operators.skew import as_lookup, broadcast_if_few
+from trayline.session import materialize
 
 TURN_START, ROLE_END, TURN_END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 _HEADER_TOKENS, _FOOTER_TOKENS = 3, 2
@@ -55,17 +58,37 @@ def _offsets(pieces: Column) -> Column:
     return F.aggregate(pieces, first, lambda at, one: F.array_append(at, F.element_at(at, -1) + F.length(one.text)))
 
 
+def _in_sections(turns: DataFrame, most_turns: int) -> DataFrame:
+    """Add ``section`` to ``turns`` (place, turn): from 0 in each place, and one more after every ``most_turns``.
+
+    Only repeated or missing turn numbers can overfill a place. Its turns are counted off by a sort over many tasks.
+    """
+    crowded = materialize(turns.groupBy("place").count().where(F.col("count") > most_turns).select("place"))
+    if crowded.isEmpty():
+        return turns.selectExpr("*", "0L AS section")
+    crowded = broadcast_if_few(crowded)
+    # Equal turns travel as one row with their number, or else one range of the sort would get them all.
+    distinct = turns.join(crowded, "place", "left_semi").groupBy("place", "turn").count()
+    runs = distinct.selectExpr("*", f"explode(sequence(0, count - 1, {most_turns})) AS run").hint("rebalance")
+    copies = runs.selectExpr("place", "turn", f"explode(sequence(run, least(run + {most_turns}, count) - 1)) AS copy")
+    numbered = number_rows(copies, ["place", "turn", "copy"], "number")
+    firsts = as_lookup(numbered.groupBy("place").agg(F.min("number").alias("first")), ["place"])
+    cut = numbered.join(firsts, "place").selectExpr("place", "turn", f"(number - first) DIV {most_turns} AS section")
+    return turns.join(crowded, "place", "left_anti").selectExpr("*", "0L AS section").unionByName(cut)
+
+
 def format_chats(
     messages: DataFrame,
     visitor: PartVisitor = PartVisitor(),
     trained_role: str = "assistant",
     segment_turns: int = 128,
 ) -> DataFrame:
-    """Format ``messages`` (conv_id, turn, role, parts), one row per conversation and ``segment`` of turn numbers.
+    """Format ``messages`` (conv_id, turn, role, parts), in rows of at most ``segment_turns`` turns.
 
-    Segments keep a very long conversation from gathering in one task; in order, their ``text`` is the
-    whole conversation. ``loss_spans`` cover the texts of ``trained_role``, and ``attachments`` list each
-    placeholder's type, uri and expanded tokens. Both count code points from 0 in the segment's text.
+    A ``segment`` spans that many turn numbers, and has more than one ``section`` only where they repeat.
+    So no conversation gathers in one task; by segment and section, the rows' ``text`` is the whole of it.
+    ``loss_spans`` cover the texts of ``trained_role``, and ``attachments`` list each placeholder's type,
+    uri and expanded tokens. Both count code points from 0 in the row's text.
     ``n_tokens`` adds the attachments' tokens to an estimate for the rest.
 
     Every row is a turn, repeated rows too. Equal turn numbers go by role, then content, and null ones
@@ -73,8 +96,9 @@ def format_chats(
     form one conversation. Other columns are ignored.
     """
     turn = F.struct("turn", "role", _turn_pieces(visitor, trained_role).alias("pieces"))
-    turns = messages.select("conv_id", F.floor(F.col("turn") / segment_turns).alias("segment"), turn.alias("turn"))
-    segments = turns.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    where = F.struct("conv_id", F.floor(F.col("turn") / segment_turns).alias("segment"))
+    turns = _in_sections(messages.select(where.alias("place"), turn.alias("turn")), segment_turns)
+    segments = turns.groupBy("place", "section").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     laid_out = segments.withColumn("pieces", F.flatten("turns.pieces")).withColumn("offsets", _offsets(F.col("pieces")))
 
     def place(one: Column, index: Column) -> Column:
@@ -86,8 +110,8 @@ def format_chats(
     loss_spans = picked(lambda one: one.trained & (one.end > one.start), "start", "end")
     attachments = picked(lambda one: one.type.isin(*ATTACHMENT_TYPES), "type", "uri", "start", "end", "tokens")
     return laid_out.withColumn("pieces", F.transform("pieces", place)).select(
-        "conv_id",
-        "segment",
+        "place.*",
+        "section",
         F.array_join("pieces.text", "").alias("text"),
         loss_spans.alias("loss_spans"),
         attachments.alias("attachments"),
