@@ -1,8 +1,9 @@
-"""A fixture that watches the plans of an operator's intermediate tables."""
+"""Fixtures that watch and steer the plans of an operator's intermediate tables."""
 
 import pytest
 
 from tests.support import plan_of, written_plans
+from trayline.operators.skew import broadcast_if_few
 
 
 @pytest.fixture
@@ -15,3 +16,12 @@ def runs_python():
 
     with written_plans() as plans:
         yield check
+
+
+@pytest.fixture
+def without_broadcasts(spark, monkeypatch):
+    """Treat every lookup as too large to broadcast, as on a very large corpus."""
+    monkeypatch.setattr(broadcast_if_few, "__defaults__", (-1,))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -1,6 +1,7 @@
 """The parity-sketch join against comparing all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from tests.llm.brute_force import least_reachable
 from tests.llm.samples import documents, prose, with_clashes, words
 from tests.support import bag, by_key, duckdb_over, rows, stated, written_plans
-from trayline.llm.jaccard import drop_near_duplicates, jaccard_components, near_duplicate_groups
+from trayline.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_links, near_duplicate_groups
 from trayline.llm.parity import Sketcher, fold, shingle_sets
 
 
@@ -19,10 +20,14 @@ def shingles(text, width=5):
     return {tuple(found[at : at + width]) for at in range(max(len(found) - width + 1, bool(found)))}
 
 
+def linked_pairs(sets, percent=80):
+    pairs = combinations([(number, found) for number, found in enumerate(sets) if found], 2)
+    return [(one, other) for (one, a), (other, b) in pairs if 100 * len(a & b) >= percent * len(a | b)]
+
+
 def by_all_pairs(texts, percent=80, width=5):
     sets = [shingles(text, width) for text in texts]
-    pairs = combinations([(number, found) for number, found in enumerate(sets) if found], 2)
-    links = [(one, other) for (one, a), (other, b) in pairs if 100 * len(a & b) >= percent * len(a | b)]
+    links = linked_pairs(sets, percent)
     return {number: (len(sets[number]), least) for number, least in least_reachable(range(len(sets)), links).items()}
 
 
@@ -57,6 +62,15 @@ def test_components_equal_those_of_all_pairs(spark, percent, width, tile_shingle
     assert by_key(found, "doc_id", "n_shingles", "component_id") == by_all_pairs(texts, percent, width)
 
 
+def test_link_counts_equal_those_of_all_pairs(spark, without_broadcasts):
+    texts = tangled_corpus()
+    texts += [*texts[:40], texts[0], None, "", ""]
+    docs = with_clashes(documents(spark, [*texts, (0, texts[0]), (None, texts[1])]), "n_links", "copies")
+    counts = Counter(number for pair in linked_pairs(list(map(shingles, texts))) for number in pair)
+    found = by_key(jaccard_links(docs, tile_shingles=20_000), "doc_id", "n_shingles", "component_id", "n_links")
+    assert found == {number: (*expected, counts[number]) for number, expected in by_all_pairs(texts).items()}
+
+
 def test_sketches_never_differ_by_more_than_their_sets():
     draw = random.Random(1)
     texts = [" ".join(edited(words(200, 0), edits, draw)) for edits in range(12)]
@@ -93,6 +107,7 @@ def test_repeated_and_missing_ids(spark):
 
 def test_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
+    assert jaccard_links(documents(spark, [])).isEmpty()
 
 
 def test_a_corpus_agrees_with_its_sql(spark, data_dir):

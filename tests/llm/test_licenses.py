@@ -6,7 +6,7 @@ import re
 import pytest
 
 from tests.llm.samples import documents, prose, with_clashes
-from tests.support import by_key, rows
+from tests.support import by_key, plan_of, rows
 from trayline.llm.corpus import read_corpus
 from trayline.llm.license_templates import LICENSES, License
 from trayline.llm.licenses import Banding, document_licenses, scan_licenses
@@ -77,3 +77,10 @@ def test_a_corpus_is_scanned_without_python(spark, data_dir, runs_python):
     assert not runs_python(found)
     texts = by_key(read_corpus(spark, folder), "doc_id", "text")
     assert by_key(found, "doc_id", "licenses") == {doc_id: by_every_template(text) for doc_id, text in texts.items()}
+
+
+def test_lookups_too_large_to_broadcast_give_the_same_licences(spark, without_broadcasts):
+    texts = [f"{prose(9, number)} {one.wordings[-1]}" for number, one in enumerate(LICENSES)] + [prose(30, 0)]
+    found = scan_licenses(documents(spark, texts))
+    assert "Broadcast" not in plan_of(found)
+    assert by_key(found, "doc_id", "licenses") == dict(enumerate(map(by_every_template, texts)))

@@ -19,7 +19,7 @@ from trayline.jobs import job
 from trayline.llm.batches import as_flat, as_lists, in_small_batches
 from trayline.llm.corpus import read_corpus
 from trayline.llm.parity import Sketcher, shingle_sets
-from trayline.llm.tiles import EDGES, compare_in_tiles, settle_large_cells, shared_buckets, with_components
+from trayline.llm.tiles import EDGES, choose_cells, compare_in_tiles, settle_large_cells, shared_buckets, with_components
 from trayline.operators.ranking import latest_by_key
 from trayline.operators.skew import as_lookup, broadcast_if_few
 from trayline.session import materialize
@@ -94,11 +94,10 @@ def _texts(docs: DataFrame) -> DataFrame:
     return in_small_batches(docs).selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
 
 
-def _grouped_suspects(texts: DataFrame, percent: int, width: int, tile_shingles: int) -> DataFrame:
-    """Rows (doc_id, n_shingles, component_id) for all documents that have a link, and for some that have none."""
-    if not 0 < percent <= 100:
+def _suspect_sets(texts: DataFrame, sketcher: Sketcher, width: int) -> tuple[DataFrame, DataFrame]:
+    """The suspects (doc_id, n_shingles, representative), and the sets (id, weight, shingles) that represent them."""
+    if not 0 < sketcher.percent <= 100:
         raise ValueError("The similarity must be from 1 to 100 percent.")
-    sketcher = Sketcher(percent)
     suspects = broadcast_if_few(materialize(_suspects(texts, sketcher, width)))
     suspect_texts = latest_by_key(texts.join(suspects, "doc_id", "left_semi"), ["doc_id"], ["text"])
     sets = materialize(_shingled(suspect_texts, width))
@@ -106,11 +105,28 @@ def _grouped_suspects(texts: DataFrame, percent: int, width: int, tile_shingles:
     firsts = sets.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("representative"))
     firsts = materialize(firsts)
     distinct = sets.join(broadcast_if_few(firsts.selectExpr("representative AS doc_id")), "doc_id", "left_semi")
-    distinct = distinct.selectExpr("doc_id AS id", f"n_shingles + {_WEIGHT_PER_SET} AS weight", "shingles")
     members = sets.join(firsts, "fingerprint", "left").selectExpr(
         "doc_id", "n_shingles", "nvl(representative, doc_id) AS representative"
     )
-    return materialize(with_components(members, _edges(distinct, sketcher, tile_shingles)).drop("representative"))
+    return members, distinct.selectExpr("doc_id AS id", f"n_shingles + {_WEIGHT_PER_SET} AS weight", "shingles")
+
+
+def _grouped_suspects(texts: DataFrame, percent: int, width: int, tile_shingles: int) -> DataFrame:
+    """Rows (doc_id, n_shingles, component_id) for all documents that have a link, and for some that have none."""
+    sketcher = Sketcher(percent)
+    members, sets = _suspect_sets(texts, sketcher, width)
+    return materialize(with_components(members, _edges(sets, sketcher, tile_shingles)).drop("representative"))
+
+
+def _unsuspected(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
+    """Rows (doc_id, n_shingles, component_id) for the other documents, each a component of its own."""
+
+    @F.arrow_udf("long")
+    def set_size(batch: pa.Array) -> pa.Array:
+        return pa.array(shingle_sets(batch, width)[1])
+
+    sizes = materialize(texts.select("doc_id", set_size("text").alias("n_shingles")))
+    return sizes.join(suspects, "doc_id", "left_anti").withColumn("component_id", F.col("doc_id"))
 
 
 def jaccard_components(
@@ -124,14 +140,29 @@ def jaccard_components(
     and links with nothing. Rows without an id are left out, a repeated id is one document with its
     greatest text, and other columns are ignored. A task holds about twice ``tile_shingles`` shingles.
     """
+    grouped = _grouped_suspects(_texts(docs), percent, shingle_words, tile_shingles)
+    return _unsuspected(_texts(docs), grouped, shingle_words).unionByName(grouped)
 
-    @F.arrow_udf("long")
-    def set_size(batch: pa.Array) -> pa.Array:
-        return pa.array(shingle_sets(batch, shingle_words)[1])
 
-    grouped = _grouped_suspects(_texts(docs), percent, shingle_words, tile_shingles)
-    sizes = materialize(_texts(docs).select("doc_id", set_size("text").alias("n_shingles")))
-    return sizes.join(grouped, "doc_id", "left_anti").withColumn("component_id", F.col("doc_id")).unionByName(grouped)
+def jaccard_links(
+    docs: DataFrame, percent: int = 80, shingle_words: int = 5, tile_shingles: int = TILE_SHINGLES
+) -> DataFrame:
+    """The rows of :func:`jaccard_components`, with ``n_links``: how many other documents each links with directly.
+
+    Equal sets are compared once. Unlike components, a count needs every pair of different near copies
+    verified, so its work, though spread over tiles, is quadratic in a large group of them.
+    """
+    sketcher = Sketcher(percent)
+    members, sets = _suspect_sets(_texts(docs), sketcher, shingle_words)
+    members = materialize(members)
+    copies = materialize(members.groupBy(F.col("representative").alias("id")).agg(F.count("*").alias("copies")))
+    buckets, items = shared_buckets(_rarest_blocks(sets, sketcher)), sets.join(copies, "id")
+    cells = choose_cells(buckets, items)
+    found = compare_in_tiles(buckets, cells, items, sketcher.count_links, f"{EDGES}, links long", tile_shingles)
+    shares = copies.selectExpr("id AS representative", "copies - 1 AS links").union(found.select("node", "links"))
+    counts = as_lookup(shares.groupBy("representative").agg(F.sum("links").alias("n_links")), ["representative"])
+    linked = materialize(with_components(members, found).join(counts, "representative").drop("representative"))
+    return _unsuspected(_texts(docs), linked, shingle_words).selectExpr("*", "0L AS n_links").unionByName(linked)
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
@@ -153,3 +184,9 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int
 def near_duplicate_groups(spark: SparkSession, source_dir: str, percent: int = 80, shingle_words: int = 5) -> DataFrame:
     """Give every document its number of shingles and the least id among its near duplicates, direct or not."""
     return jaccard_components(read_corpus(spark, source_dir), percent, shingle_words)
+
+
+@job
+def near_duplicate_links(spark: SparkSession, source_dir: str, percent: int = 80, shingle_words: int = 5) -> DataFrame:
+    """Give every document its group of near duplicates and the number of those that it links with directly."""
+    return jaccard_links(read_corpus(spark, source_dir), percent, shingle_words)

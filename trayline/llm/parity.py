@@ -8,6 +8,7 @@ the sets. The vector is never built. Two XOR images of it keep that bound:
 - folded to a few bits per shingle, it rejects most candidates by a population count.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -109,23 +110,39 @@ class Sketcher(NamedTuple):
         spares = blocks - self._allowance(np.minimum(lengths, tops)) - 1
         return Blocks(band_counts, bands, spares, blocks, keys.view(np.int64))
 
-    def link(self, tile: pa.Table, hosts: int) -> pa.Table:
-        """Edges that connect all linked sets of a tile (id, shingles). Sets that are connected already are skipped."""
+    def _links(self, tile: pa.Table, hosts: int, groups: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The linked rows of a tile that are in different ``groups``, which the caller may merge meanwhile."""
         hashes, sizes = as_flat(tile["shingles"])
         sets, folded = np.split(hashes.view(np.uint64), offsets_of(sizes)[1:-1]), fold(hashes.view(np.uint64), sizes)
-        forest = Forest(tile["id"].to_numpy())
         for row in range(hosts):
             first = row + 1 if hosts == len(tile) else hosts
-            others = first + np.flatnonzero(forest.roots[first:] != forest.roots[row])
+            others = first + np.flatnonzero(groups[first:] != groups[row])
             limits = (sizes[others] + sizes[row]) * (100 - self.percent) // (100 + self.percent)
             fitting = np.abs(sizes[others] - sizes[row]) <= limits
             others, limits = others[fitting], limits[fitting]
             close = np.bitwise_count(folded[others] ^ folded[row]).sum(axis=1, dtype=np.int64) <= limits
             for other, limit in zip(others[close], limits[close]):
-                if forest.roots[other] != forest.roots[row] and _difference(sets[row], sets[other]) <= limit:
-                    forest.join([row, other])
+                if groups[other] != groups[row] and _difference(sets[row], sets[other]) <= limit:
+                    yield row, other
+
+    def link(self, tile: pa.Table, hosts: int) -> pa.Table:
+        """Edges that connect all linked sets of a tile (id, shingles). Sets that are connected already are skipped."""
+        forest = Forest(tile["id"].to_numpy())
+        for pair in self._links(tile, hosts, forest.roots):
+            forest.join(list(pair))
         return forest.edges()
 
+    def count_links(self, tile: pa.Table, hosts: int) -> pa.Table:
+        """The edges of :meth:`link`, with each set's ``links``: the sum of the ``copies`` of all that it links with."""
+        forest, copies = Forest(tile["id"].to_numpy()), tile["copies"].to_numpy()
+        links = np.zeros(len(tile), np.int64)
+        for row, other in self._links(tile, hosts, forest.ids):
+            links[row] += copies[other]
+            links[other] += copies[row]
+            if forest.roots[row] != forest.roots[other]:
+                forest.join([row, other])
+        return forest.edges().append_column("links", pa.array(links)).filter(links > 0)
+
 
 def fold(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The sketches of the sets, folded to one width, as a row of 64-bit words each."""
