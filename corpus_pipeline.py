@@ -8,7 +8,7 @@ again, so a lost executor never repeats an earlier stage. A stage ignores column
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trayline.llm.bpe import decode, encode, load_tokenizer
+from trayline.llm.bpe import load_tokenizer, round_trip
 from trayline.llm.corpus import read_corpus
 from trayline.llm.jaccard import drop_near_duplicates
 from trayline.llm.mixing import mix_sources, repeat_documents, word_count
@@ -40,9 +40,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row, copies included, and say whether its ids decode to its text. A null text is empty."""
-    tokenizer = load_tokenizer()
     lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
-    decoded = decode(encode(_documents(docs), tokenizer), tokenizer)
+    decoded = round_trip(_documents(docs), load_tokenizer())
     return decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", lossless.alias("lossless"))
 
 

@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.samples import documents, prose, with_clashes
-from tests.support import by_key, frame, rows
-from trayline.llm.bpe import decode, encode, load_tokenizer, token_digests
+from tests.support import by_key, frame, plan_of, rows
+from trayline.llm.bpe import decode, encode, load_tokenizer, round_trip, token_digests
 from trayline.llm.corpus import read_corpus
 from trayline.llm.merges import MergeTable
 from trayline.llm.pretokens import WordSplitter
@@ -108,3 +108,13 @@ def test_the_digests_of_a_corpus(spark, data_dir, library):
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         load_tokenizer(str(tokenizer_path(None).with_name("word_bpe_49k.json")))
+
+
+def test_a_round_trip_equals_encoding_then_decoding_and_enters_python_once(spark):
+    tokenizer = load_tokenizer()
+    texts = [None, "", "a<|endoftext|>b", "é 😀\r\n", prose(50_000, 0), (None, "twice"), (None, "twice")]
+    docs = with_clashes(documents(spark, texts), "decoded", "token_ids", "ids")
+    found, expected = round_trip(docs, tokenizer), decode(encode(docs, tokenizer), tokenizer)
+    assert plan_of(found).count("there_and_back") == 1
+    assert found.dtypes == expected.dtypes and found.collect() == expected.collect()
+    assert round_trip(documents(spark, []), tokenizer).isEmpty()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trayline.jobs import job
-from trayline.llm.batches import as_lists, in_small_batches, offsets_of, owners_of, row_sums, spans
+from trayline.llm.batches import as_lists, as_structs, in_small_batches, offsets_of, owners_of, row_sums, spans
 from trayline.llm.corpus import read_corpus
 from trayline.llm.merges import MergeTable
 from trayline.llm.pretokens import WordSplitter
@@ -68,6 +68,24 @@ def _encode_words(words: pa.Array, merges: MergeTable, special_ids: dict[bytes,
     return tokens[spans(offsets_of(counts)[chosen], counts[chosen])], counts[chosen]
 
 
+def _encode_batches(
+    batches: Iterator[pa.Array], merges: MergeTable, special_ids: dict[bytes, int]
+) -> Iterator[pa.Array]:
+    splitter = WordSplitter([token.decode() for token in special_ids])
+    for texts in batches:
+        words, words_per_text = splitter.split(texts.fill_null("").to_pylist())
+        tokens, tokens_per_word = _encode_words(words, merges, special_ids)
+        yield as_lists(tokens, row_sums(tokens_per_word, words_per_text))
+
+
+def _decode_batch(lists: pa.Array, spellings: pa.Array) -> pa.Array:
+    unknown, spellings = len(spellings), pa.concat_arrays([spellings, pa.array([b""])])
+    ids = lists.flatten().fill_null(unknown).to_numpy()
+    pieces = spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+    joined = pc.binary_join(as_lists(pieces, pc.list_value_length(lists).fill_null(0).to_numpy()), b"")
+    return pa.array([data.decode(errors="replace") for data in joined.to_pylist()], pa.string())
+
+
 def encode(docs: DataFrame, tokenizer: BpeTokenizer, match_special_tokens: bool = True) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` for the whole ``text`` of every row, repeated rows included.
 
@@ -79,11 +97,7 @@ def encode(docs: DataFrame, tokenizer: BpeTokenizer, match_special_tokens: bool
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        splitter = WordSplitter([token.decode() for token in special_ids])
-        for texts in batches:
-            words, words_per_text = splitter.split(texts.fill_null("").to_pylist())
-            tokens, tokens_per_word = _encode_words(words, merges, special_ids)
-            yield as_lists(tokens, row_sums(tokens_per_word, words_per_text))
+        yield from _encode_batches(batches, merges, special_ids)
 
     encoded = in_small_batches(docs).withColumn("token_ids", token_ids(F.make_valid_utf8("text")))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
@@ -94,24 +108,32 @@ def decode(rows: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
 
     A null list gives an empty text, null and unknown ids are skipped, and broken characters read as U+FFFD.
     """
-    spellings = pa.concat_arrays([tokenizer.spellings, pa.array([b""])])
-    unknown = len(spellings) - 1
+    spellings = tokenizer.spellings
 
     @F.arrow_udf("string")
     def text_of(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        pieces = spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-        joined = pc.binary_join(as_lists(pieces, pc.list_value_length(lists).fill_null(0).to_numpy()), b"")
-        return pa.array([data.decode(errors="replace") for data in joined.to_pylist()], pa.string())
+        return _decode_batch(lists, spellings)
 
     return in_small_batches(rows).withColumn("decoded", text_of("token_ids"))
 
 
+def round_trip(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
+    """:func:`decode` of :func:`encode` in one pass, so that a task needs one Python worker instead of two."""
+
+    @F.arrow_udf("ids array<int>, text string")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in _encode_batches(batches, tokenizer.merges, tokenizer.special_ids):
+            yield as_structs(ids=lists, text=_decode_batch(lists, tokenizer.spellings))
+
+    both = in_small_batches(docs).withColumn("token_ids", there_and_back(F.make_valid_utf8("text")))
+    ids, text = F.col("token_ids").ids, F.col("token_ids").text
+    return both.withColumns({"token_ids": ids, "n_tokens": F.size(ids).cast("long"), "decoded": text})
+
+
 @job
 def token_digests(spark: SparkSession, source_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Encode and decode every document, and give its token count and the SHA-256 of its ids and decoded text."""
-    tokenizer = load_tokenizer(tokenizer_file)
-    return decode(encode(read_corpus(spark, source_dir), tokenizer), tokenizer).select(
+    return round_trip(read_corpus(spark, source_dir), load_tokenizer(tokenizer_file)).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
