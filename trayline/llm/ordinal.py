@@ -42,26 +42,30 @@ class SparseRows(NamedTuple):
         for _, part in self.parts():
             numbers = index.get_indexer(part.columns)
             wanted = numbers >= 0
-            kept.append((numbers[wanted], part.values[wanted], row_sums(wanted, part.counts)))
+            kept.append((numbers[wanted].astype(np.int32), part.values[wanted], row_sums(wanted, part.counts)))
         return SparseRows(*map(np.concatenate, zip(*kept)))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """Each row's inner product with ``weights``."""
-        return np.bincount(owners_of(self.counts), self.values * weights[self.columns], len(self.counts))
+        sums = np.zeros(len(self.counts))
+        for chosen, part in self.parts():
+            sums[chosen] = np.bincount(owners_of(part.counts), part.values * weights[part.columns], len(part.counts))
+        return sums
 
-    def column_sums(self, row_weights: np.ndarray) -> np.ndarray:
+    def column_sums(self, row_weights: np.ndarray, width: int) -> np.ndarray:
         """Each column's inner product with ``row_weights``."""
-        return np.bincount(self.columns, self.values * np.repeat(row_weights, self.counts))
+        sums = np.zeros(width)
+        for chosen, part in self.parts():
+            sums += np.bincount(part.columns, part.values * np.repeat(row_weights[chosen], part.counts), width)
+        return sums
 
-    def gram(self, row_weights: np.ndarray, width: int) -> np.ndarray:
-        """The inner products of all columns with each other, under ``row_weights`` that are not negative."""
-        products = np.zeros((width, width))
+    def add_gram(self, row_weights: np.ndarray, products: np.ndarray) -> None:
+        """Add to ``products`` the inner products of all columns, under ``row_weights`` that are not negative."""
         for chosen, part in self.parts():
-            dense, roots = np.zeros((len(part.counts), width), np.float32), np.sqrt(row_weights[chosen])
-            dense[owners_of(part.counts), part.columns] = part.values
-            weighted = dense[roots > 0] * roots[roots > 0, None].astype(np.float32)
-            products += weighted.T @ weighted
-        return products
+            dense, roots = np.zeros((len(part.counts), len(products)), np.float32), np.sqrt(row_weights[chosen])
+            dense[owners_of(part.counts), part.columns] = part.values * np.repeat(roots.astype(np.float32), part.counts)
+            dense = dense[roots > 0]
+            products += dense.T @ dense
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -131,21 +135,30 @@ class _Loss(NamedTuple):
         bends[bends < _LEAST_CURVATURE] = 0
         odds, to_gaps = np.exp(-gaps) / -np.expm1(-gaps), np.diff(np.eye(len(gaps) + 1), axis=0)
         gap_pulls = self.rows_per_gap * odds
-        gradient = np.concatenate([-self.rows.column_sums(pulls.sum(axis=1)), pulls.sum(axis=0) - gap_pulls @ to_gaps])
-
-        mixed = -np.stack([self.rows.column_sums(of_threshold) for of_threshold in bends.T])
-        of_thresholds = np.diag(bends.sum(axis=0)) + to_gaps.T * (gap_pulls * (1 + odds)) @ to_gaps
-        hessian = np.block([[self.rows.gram(bends.sum(axis=1), mixed.shape[1]), mixed.T], [mixed, of_thresholds]])
+        width = len(point) - self.sides.shape[1]
+        of_weights = -self.rows.column_sums(pulls.sum(axis=1), width)
+        gradient = np.concatenate([of_weights, pulls.sum(axis=0) - gap_pulls @ to_gaps])
+
+        hessian = np.zeros((len(point), len(point)))
+        self.rows.add_gram(bends.sum(axis=1), hessian[:width, :width])
+        mixed = -np.stack([self.rows.column_sums(of_threshold, width) for of_threshold in bends.T])
+        hessian[width:, :width], hessian[:width, width:] = mixed, mixed.T
+        hessian[width:, width:] = np.diag(bends.sum(axis=0)) + to_gaps.T * (gap_pulls * (1 + odds)) @ to_gaps
         hessian[np.diag_indices(len(point))] += self.penalties + _DAMPING * hessian.diagonal()
         return gradient + self.penalties * point, hessian
 
 
+def _newton_step(loss: _Loss, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The gradient and the full step. Only one Hessian exists at a time."""
+    gradient, hessian = loss.derivatives(point)
+    return gradient, -np.linalg.solve(hessian, gradient)
+
+
 def _minimise(loss: _Loss, point: np.ndarray) -> np.ndarray:
     """Newton's method with a line search, until the Newton decrement shows the minimum to be near."""
     value = loss.value(point)
     for _ in range(_MAX_STEPS):
-        gradient, hessian = loss.derivatives(point)
-        step = -np.linalg.solve(hessian, gradient)
+        gradient, step = _newton_step(loss, point)
         if -gradient @ step <= _TOLERANCE * value:
             return point
         while not (trial := loss.value(point + step)) <= value + 1e-4 * (gradient @ step):
@@ -164,7 +177,7 @@ def fit_ordinal(rows: SparseRows, grades: np.ndarray, n_grades: int, n_weights:
     Few of a text's features say anything about its grade. So the ``n_weights`` columns that correlate
     most with it are used, and a weight counts in units of its correlation, which penalises the doubtful
     ones more. The thresholds stay ordered and finite even when a grade never occurs. Besides the rows,
-    the fit holds a few square matrices of ``n_weights`` rows.
+    the fit holds two square matrices of ``n_weights`` rows.
     """
     columns, strengths = _strongest_columns(rows, grades, n_weights)
     steps = np.arange(1, n_grades)
