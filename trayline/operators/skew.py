@@ -2,16 +2,38 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-# As a hash table, this many rows of a few short columns take about 100 MB.
-BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 << 20
 
+# What a field, and a row's entry in a hash table, take beside any text or elements.
+_FIELD_BYTES, _ENTRY_BYTES = 8, 32
 
-def broadcast_if_few(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Count stored, narrow ``rows`` and mark them for broadcast up to ``limit``; more are joined by shuffle."""
-    return F.broadcast(rows) if rows.count() <= limit else rows
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About the memory that a value takes in Spark's row format."""
+    if isinstance(kind, StructType):
+        content = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0).cast("long"), lambda total, one: total + _bytes_of(one, kind.elementType))
+    elif isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    else:
+        return F.lit(_FIELD_BYTES)
+    return F.coalesce(content, F.lit(0)) + _FIELD_BYTES
+
+
+def broadcast_bytes(rows: DataFrame) -> Column:
+    """An aggregate for the memory that ``rows`` would take when broadcast."""
+    row = sum(_bytes_of(F.col(field.name), field.dataType) for field in rows.schema)
+    return F.coalesce(F.sum(row + _ENTRY_BYTES), F.lit(0))
+
+
+def broadcast_if_few(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure stored ``rows`` and mark them for broadcast up to ``limit`` bytes; more are joined by shuffle."""
+    return F.broadcast(rows) if rows.agg(broadcast_bytes(rows)).first()[0] <= limit else rows
 
 
 def as_lookup(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
