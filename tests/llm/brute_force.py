@@ -1,4 +1,4 @@
-"""Components by the definition."""
+"""Components and spelling variants by their definitions."""
 
 
 def least_reachable(ids, links):
@@ -8,3 +8,21 @@ def least_reachable(ids, links):
         for one, other in uneven:
             least[one] = least[other] = min(least[one], least[other])
     return least
+
+
+def variants_by_every_edit(counts, min_ratio=5):
+    """Sorted rows (word, form, root, n, n_near, form_n), from trying every edit of every word in ``counts``."""
+    letters, near, forms = ["", *set("".join(counts))], {}, {}
+    for word, n in counts.items():
+        edits = (word[:at] + new + word[at + cut :] for at in range(len(word) + 1) for new in letters for cut in (0, 1))
+        near[word] = {edit for edit in edits if edit != word and edit in counts}
+        best = min(near[word], key=lambda other: (-counts[other], other), default=None)
+        forms[word] = best if counts.get(best, 0) >= min_ratio * n else None
+
+    def root(word):
+        return word if forms[word] is None else root(forms[word])
+
+    return [
+        (word, forms[word], root(word), n, len(near[word]), counts.get(forms[word]))
+        for word, n in sorted(counts.items())
+    ]
