@@ -15,28 +15,44 @@ def apply_loads(stored: DataFrame | None, loads: DataFrame, keys: Sequence[str],
     take the values of their last load and are never deleted. ``updated_at`` moves only when a
     ``tracked`` column differs, and a load no later than a member's last one is ignored, so replays
     are harmless. ``changes`` lists what each applied load did: 'inserted', 'updated' or 'unchanged'.
+
+    A load can arrive in parts if its rows have a ``load_version``. A member's last load is then undone,
+    by what is kept as ``before_load``, and applied anew from a row whose version is no less.
     Any number of loads costs one shuffle, and a member's window holds one row per load.
     """
     never = "CAST(NULL AS timestamp_ntz)"
     attributes = [name for name in loads.columns if name not in (*keys, "loaded_at")]
     incoming = loads.selectExpr("*", f"{never} AS inserted_at", f"{never} AS updated_at")
+    state = f"struct({', '.join(tracked)})"
+    incoming = incoming.selectExpr("*", f"if(false, struct({state} AS state, updated_at), NULL) AS before_load")
     history = incoming if stored is None else union_all([incoming, stored])
     carried = [name for name in history.columns if name not in incoming.columns]
 
-    member = Window.partitionBy(*keys)
-    stored_load = F.max(F.expr("if(inserted_at IS NULL, NULL, loaded_at)")).over(member)
-    change = """CASE WHEN inserted_at IS NOT NULL THEN NULL WHEN _previous IS NULL THEN 'inserted'
+    member, place = Window.partitionBy(*keys), F.struct("loaded_at", "_is_incoming")
+    in_order = member.orderBy(place)
+    is_versioned = "load_version" in attributes
+    age = F.struct("loaded_at", "load_version") if is_versioned else F.col("loaded_at")
+    stored_age = F.max(F.when(~F.col("_is_incoming"), age)).over(member)
+    is_undone = F.lead("loaded_at").over(in_order).eqNullSafe(F.col("loaded_at"))
+    change = """CASE WHEN NOT _is_incoming THEN NULL WHEN _previous IS NULL THEN 'inserted'
         WHEN _previous <=> _state THEN 'unchanged' ELSE 'updated' END"""
+    updated_at = F.expr("if(change = 'updated', loaded_at, if(_is_undone, before_load.updated_at, updated_at))")
+    updated_before = F.max(updated_at).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    before = F.struct(F.col("_previous").alias("state"), updated_before.alias("updated_at"))
     return (
-        history.withColumns({"_stored_load": stored_load, "_state": F.struct(*tracked)})
-        .where("inserted_at IS NOT NULL OR _stored_load IS NULL OR loaded_at > _stored_load")
-        .withColumn("_previous", F.lag("_state").over(member.orderBy("loaded_at")))
+        history.withColumn("_is_incoming", F.isnull("inserted_at"))
+        .withColumn("_is_stale", age < stored_age if is_versioned else age <= stored_age)
+        .where("NOT _is_incoming OR _is_stale IS NOT TRUE")
+        .withColumn("_is_undone", is_undone)
+        .withColumn("_state", F.expr(f"if(_is_undone, before_load.state, {state})"))
+        .withColumn("_previous", F.lag("_state").over(in_order))
         .selectExpr("*", f"{change} AS change")
+        .withColumn("before_load", F.when(F.col("_is_incoming"), before).otherwise(F.col("before_load")))
         .groupBy(*keys)
         .agg(
-            F.max_by(F.struct(*attributes), "loaded_at").alias("_last"),
+            F.max_by(F.struct(*attributes, "before_load"), place).alias("_last"),
             F.expr("min(coalesce(inserted_at, loaded_at)) AS inserted_at"),
-            F.expr("max(if(change = 'updated', loaded_at, updated_at)) AS updated_at"),
+            F.max(updated_at).alias("updated_at"),
             F.max("loaded_at").alias("loaded_at"),
             F.expr("collect_list(if(change IS NULL, NULL, struct(loaded_at, change))) AS changes"),
             *(F.expr(f"max({name}) AS {name}") for name in carried),
