@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trayline.operators.changes import apply_loads
-from trayline.operators.merge import OVERWRITE, Policy, unseen
+from trayline.operators.merge import OVERWRITE, Policy, newer_wins, unseen
 from trayline.operators.numbering import assign_keys, greatest_key, number_rows
 from trayline.operators.ranking import latest_by_key
 from trayline.operators.skew import as_lookup
 from trayline.session import cached, materialize
-from trayline.sources.bookkeeping import FolderRegistry
+from trayline.sources.bookkeeping import Deliveries, FolderRegistry
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import Table, TableSpec, Warehouse
 
@@ -55,18 +55,19 @@ class FeedDimension:
         """
         # A load is registered like a folder, under its time.
         loads = feed.selectExpr("*", "string(sysinserttime) AS bronze_folderpath")
-        FolderRegistry(warehouse, self.table.name).load_pending(partial(self._apply, warehouse), loads)
-        return warehouse[self.table].read()
+        FolderRegistry(warehouse, self.table.name).load_pending(partial(self._apply, warehouse), Deliveries(loads))
+        return warehouse[self.table].read().drop("load_version", "before_load")
 
     def _apply(self, warehouse: Warehouse, feed: DataFrame) -> None:
-        """The counts are logged before the members are stored: once they are, a repeat finds no changes."""
+        """Counts are logged before the members are stored, after which a repeat sees only a part of an older load."""
         table, keys = warehouse[self.table], self.table.keys
         loads = latest_by_key(self._keyed(feed), (*keys, "sysinserttime"), self.version)
-        loads = loads.selectExpr(*keys, *self.attributes, *self.unstamped, "sysinserttime AS loaded_at")
+        origin = "sysinserttime AS loaded_at", f"struct({', '.join(self.version)}) AS load_version"
+        loads = loads.selectExpr(*keys, *self.attributes, *self.unstamped, *origin)
         merged = materialize(apply_loads(table.read() if table.exists else None, loads, keys, self.attributes))
         changes = merged.select(F.inline("changes")).groupBy(F.col("loaded_at").alias("sysinserttime"))
         counts = (F.count_if(F.col("change") == kind).alias(kind) for kind in ("inserted", "updated", "unchanged"))
-        warehouse[self.load_log].insert_new(changes.agg(*counts))
+        warehouse[self.load_log].upsert(changes.agg(*counts, F.count("*").alias("offered")), newer_wins("offered"))
         members = merged.drop("changes")
         table.replace(assign_keys(members, ("inserted_at", *keys), self.surrogate) if self.surrogate else members)
 

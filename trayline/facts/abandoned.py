@@ -12,7 +12,7 @@ from trayline.functions.numbers import MONEY
 from trayline.functions.payloads import parse_payload
 from trayline.functions.times import iso_time
 from trayline.jobs import job
-from trayline.operators.merge import concerning
+from trayline.operators.probing import concerning
 from trayline.operators.ranking import latest_by_key
 from trayline.operators.skew import distinct_keys
 from trayline.session import cached

@@ -14,7 +14,7 @@ from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import TableSpec, Warehouse
 from trayline.staging.events import EVENT_VERSION, kiosk_events
 
-CHECKINS = TableSpec("fact_checkins", ("locationid", "orderid"), partition_by=("received_date",))
+CHECKINS = TableSpec("fact_checkins", ("locationid", "orderid"), partition_by=("received_date",), stamped=True)
 
 _REPORT = "_report"
 _REQUEST_FIELDS = """OrderId string, Order struct<OrderIdentity struct<Name string, Phone string>>,

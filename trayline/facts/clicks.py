@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from trayline.dimensions.members import append_members
 from trayline.dimensions.organizations import locations
-from trayline.facts.events import EVENT_KEY, event_table, winning_events, with_event_identity
-from trayline.facts.orders import kept_documents
+from trayline.facts.events import EVENT_DATES, EVENT_KEY, winning_events, with_event_identity
+from trayline.facts.session_orders import SESSION_ORDERS, index_pending_orders, orders_of_sessions
 from trayline.functions.payloads import leaf, with_payload
 from trayline.functions.text import non_blank, non_empty
 from trayline.jobs import job
-from trayline.operators.merge import concerning
 from trayline.operators.ranking import first_per_key
 from trayline.operators.skew import as_lookup
 from trayline.session import cached, materialize, run_concurrently
@@ -21,26 +20,31 @@ from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import TableSpec, Warehouse
 from trayline.staging.events import EVENT_VERSION, kiosk_events
 
-CLICKS = event_table("fact_clicks")
+CLICKS = TableSpec("fact_clicks", EVENT_KEY, ("event_month",), EVENT_DATES, sort_by=("event_date",), stamped=True)
 VIEWS = TableSpec("dim_view", ("viewname",))
 ELEMENTS = TableSpec("dim_element", ("sourceelementid", "elementname"))
 
 CLICK_SESSION = ["locationid", "eventtoken"]
 UNNAMED = "None"
 
-_ON_SCREEN = """eventmodule = 'kiosk'
-    AND eventcategory IN ('insight', 'Order', 'StoreTiming', 'BusinessHours', 'Session')"""
+IN_SCREEN_CATEGORY = "eventcategory IN ('insight', 'Order', 'StoreTiming', 'BusinessHours', 'Session')"
+
 _ACTION_TYPE = "struct<view string, element string, elementId string, quantity string, itemSessionId string>"
 _ACTION = ("viewname", "elementname", "sourceelementid", "itemsessionid", "quantity")
-_BOOKKEEPING = ("syscosmosts", "event_date", "event_month")
+_SHOWN = (*EVENT_KEY, "deviceid", "dateid", *_ACTION, "ordertypeid", "view_key", "element_key")
+CLICK_COLUMNS = (*_SHOWN, "syscosmosts", "event_time", *EVENT_DATES)
 
 
 def screen_actions(events: DataFrame) -> DataFrame:
-    """Every delivery of a screen event, with the payload parsed once and then dropped.
+    """Every delivery of a screen event, as :func:`parsed_actions`."""
+    return parsed_actions(with_event_identity(kiosk_events(events, f"eventmodule = 'kiosk' AND {IN_SCREEN_CATEGORY}")))
+
+
+def parsed_actions(on_screen: DataFrame) -> DataFrame:
+    """Events that have their token and device, with the payload parsed once and then dropped.
 
     ``has_element`` tells a real element id from the stand-in for a missing one.
     """
-    on_screen = with_event_identity(kiosk_events(events, _ON_SCREEN))
     element_id = non_blank("payload.elementId")
     action = {
         "viewname": non_blank("payload.view"),
@@ -78,29 +82,39 @@ def first_orders(orders: DataFrame) -> DataFrame:
     return as_lookup(first_per_key(ordered, CLICK_SESSION, ["transactionheaderid"]), CLICK_SESSION)
 
 
-def orders_of_sessions(order_docs: DataFrame, actions: DataFrame) -> DataFrame:
-    """The kept documents of the orders that were ever delivered under a session of ``actions``, however long ago."""
-    sessions = actions.withColumnRenamed("eventtoken", "kiosksessionid")
-    delivered = concerning(order_docs, sessions, ["locationid", "kiosksessionid"])
-    return kept_documents(concerning(order_docs, delivered, ["locationid", "id"]))
+def discover_actions(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    """The events' stored :func:`screen_actions`, after their screens and elements have joined the dimensions."""
+    actions = materialize(screen_actions(events))
+    extend_ui_dimensions(warehouse, actions)
+    return actions
 
 
-def resolve_clicks(won: DataFrame, orders: DataFrame, views: DataFrame, elements: DataFrame) -> DataFrame:
-    """Give :func:`clicks` the order type of their session's first order, and their screen and element keys."""
+def resolved_clicks(warehouse: Warehouse, actions: DataFrame, sites: DataFrame) -> DataFrame:
+    """The :func:`clicks` with the order type of their session's first order, and their screen and element keys."""
+    is_first_load, sessions = not warehouse[CLICKS].exists, actions.select(*CLICK_SESSION)
+    orders = warehouse[SESSION_ORDERS].read() if is_first_load else orders_of_sessions(warehouse, sessions)
     return (
-        won.join(first_orders(orders).select(*CLICK_SESSION, "ordertypeid"), CLICK_SESSION, "left")
-        .join(views, list(VIEWS.keys), "left")
-        .join(elements, list(ELEMENTS.keys), "left")
-        .select(*EVENT_KEY, "deviceid", "dateid", *_ACTION, "ordertypeid", "view_key", "element_key", *_BOOKKEEPING)
+        clicks(actions, sites)
+        .join(first_orders(orders).select(*CLICK_SESSION, "ordertypeid"), CLICK_SESSION, "left")
+        .join(warehouse[VIEWS].read(), list(VIEWS.keys), "left")
+        .join(warehouse[ELEMENTS].read(), list(ELEMENTS.keys), "left")
+        .select(*CLICK_COLUMNS)
     )
 
 
-def prepared_clicks(warehouse: Warehouse, events: DataFrame, order_docs: DataFrame, sites: DataFrame) -> DataFrame:
-    """The events' resolved clicks, after their screens and elements have been added to the dimensions."""
-    actions = materialize(screen_actions(events))
-    steps = [partial(extend_ui_dimensions, warehouse, actions), partial(orders_of_sessions, order_docs, actions)]
-    members, orders = run_concurrently(warehouse.spark, steps)
-    return resolve_clicks(clicks(actions, sites), orders, *members)
+def prepared_clicks(warehouse: Warehouse, feeds: Feeds, events: DataFrame, sites: DataFrame) -> DataFrame:
+    """The events' resolved clicks, once the dimensions and the lookup of orders have caught up."""
+    steps = [partial(discover_actions, warehouse, events), partial(index_pending_orders, warehouse, feeds)]
+    return resolved_clicks(warehouse, run_concurrently(warehouse.spark, steps)[0], sites)
+
+
+def load_click_facts(warehouse: Warehouse, feeds: Feeds) -> None:
+    """Append the unseen clicks of the pending folders."""
+
+    def load(events: DataFrame) -> None:
+        warehouse[CLICKS].insert_new(prepared_clicks(warehouse, feeds, events, locations(feeds.org_feed)))
+
+    FolderRegistry(warehouse, CLICKS.name).load_pending(load, feeds.deliveries("device_events"))
 
 
 @job
@@ -115,12 +129,13 @@ def dim_ui_members(spark: SparkSession, source_dir: str, warehouse_dir: str | No
 
 
 @job
-def clickstream(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Append unseen screen actions, resolved to screen, element and order type, for studies of navigation."""
-    feeds, warehouse = Feeds(spark, source_dir), Warehouse(spark, warehouse_dir)
+def clickstream(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, since: str | None = None
+) -> DataFrame:
+    """Append unseen screen actions, resolved to screen, element and order type, for studies of navigation.
 
-    def load(events: DataFrame) -> None:
-        warehouse[CLICKS].insert_new(prepared_clicks(warehouse, events, feeds.order_docs, locations(feeds.org_feed)))
-
-    FolderRegistry(warehouse, CLICKS.name).load_pending(load, feeds.device_events)
-    return warehouse[CLICKS].read().drop(*_BOOKKEEPING)
+    ``since`` (``yyyy/MM/dd/HH``) spares the search for pending folders the history before an hour.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    load_click_facts(warehouse, Feeds(spark, source_dir, since=since))
+    return warehouse[CLICKS].read().select(*_SHOWN)

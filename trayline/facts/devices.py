@@ -11,8 +11,10 @@ from trayline.functions.times import dateid, hour_start
 from trayline.jobs import job
 from trayline.operators.merge import Policy
 from trayline.operators.ranking import latest_by_key
-from trayline.sources.bookkeeping import FolderRegistry, advance_marks, with_arrival_folder
+from trayline.sources.accumulated import Accumulated
+from trayline.sources.bookkeeping import Deliveries, FolderRegistry, advance_marks, with_arrival_folder
 from trayline.sources.feeds import Feeds
+from trayline.sources.runs import STORED_AT
 from trayline.sources.warehouse import TableSpec, Warehouse
 
 DEVICE_KEY = ("locationid", "deviceid")
@@ -35,6 +37,7 @@ DEVICE_STATES = TableSpec(
     partition_by=("utc_date",),
     key_dates=("utc_date",),
     mark=f"{_epoch_seconds('lasteventtime')} - {MARK_OVERLAP_SECONDS}",
+    stamped=True,
 )
 TELEMETRY = TableSpec(
     "fact_device_telemetry",
@@ -42,6 +45,7 @@ TELEMETRY = TableSpec(
     partition_by=("utc_date",),
     key_dates=("utc_date",),
     mark=_epoch_seconds("greatest(cputimestamp, memorytimestamp)"),
+    stamped=True,
 )
 HOURLY_PEAKS = TableSpec(
     "hourly_peaks", (*DEVICE_KEY, "readingname", "hour_start"), partition_by=("utc_date",), key_dates=("utc_date",)
@@ -49,6 +53,7 @@ HOURLY_PEAKS = TableSpec(
 
 # A peak is a (value, time) pair, so the greater of two parts of an hour is the peak of both.
 HIGHER_PEAK_WINS = Policy(F.greatest)
+RUNNING_PEAKS = Accumulated(HOURLY_PEAKS, HIGHER_PEAK_WINS)
 
 
 def device_states(readings: DataFrame, live: DataFrame) -> DataFrame:
@@ -86,9 +91,10 @@ def _resource_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def peak_rows(readings: DataFrame) -> DataFrame:
+def peak_rows(readings: DataFrame, *within: str) -> DataFrame:
     """The ``peak`` of each resource per device and hour: the greatest reading, and of equal ones the latest."""
-    return _resource_readings(readings).groupBy(*HOURLY_PEAKS.keys, "utc_date").agg(F.max("reading").alias("peak"))
+    hours = _resource_readings(readings).groupBy(*HOURLY_PEAKS.keys, "utc_date", *within)
+    return hours.agg(F.max("reading").alias("peak"))
 
 
 def telemetry_peaks(readings: DataFrame, live: DataFrame) -> DataFrame:
@@ -114,20 +120,15 @@ def load_telemetry(warehouse: Warehouse, readings: DataFrame, live: DataFrame) -
     warehouse[TELEMETRY].upsert(telemetry_peaks(readings, live), HIGHER_PEAK_WINS, derive=with_fractions)
 
 
-def load_peaks(warehouse: Warehouse, readings: DataFrame) -> None:
-    """Merge the readings' hourly peaks into the stored ones."""
-    warehouse[HOURLY_PEAKS].upsert(peak_rows(readings), HIGHER_PEAK_WINS)
-
-
 def stored_peaks(warehouse: Warehouse) -> DataFrame:
     """The stored hourly peaks, each with its value and time."""
-    peaks = warehouse[HOURLY_PEAKS].read()
+    peaks = RUNNING_PEAKS.read(warehouse)
     return peaks.selectExpr(*HOURLY_PEAKS.keys, "peak.value AS peak_value", "peak.time AS peak_time")
 
 
-def reading_deliveries(feeds: Feeds) -> DataFrame:
+def reading_deliveries(feeds: Feeds) -> Deliveries:
     """The readings, in folders by their hour of arrival."""
-    return with_arrival_folder(feeds.device_readings, "readings", F.col("inserttime"))
+    return Deliveries(with_arrival_folder(feeds.device_readings, "readings", F.col("inserttime")))
 
 
 def feed_live_kiosks(feeds: Feeds) -> DataFrame:
@@ -136,23 +137,28 @@ def feed_live_kiosks(feeds: Feeds) -> DataFrame:
 
 
 @job
-def device_state(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Append unseen health reports as Up, Caution, Down or PartialUp states, the basis of uptime reporting."""
-    feeds, warehouse = Feeds(spark, source_dir), Warehouse(spark, warehouse_dir)
+def device_state(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, since: str | None = None
+) -> DataFrame:
+    """Append unseen health reports as Up, Caution, Down or PartialUp states, the basis of uptime reporting.
+
+    ``since`` (``yyyy/MM/dd/HH``) spares the search for pending hours the history before one.
+    """
+    feeds, warehouse = Feeds(spark, source_dir, since=since), Warehouse(spark, warehouse_dir)
 
     def load(readings: DataFrame) -> None:
         warehouse[DEVICE_STATES].insert_new(device_states(readings, feed_live_kiosks(feeds)))
         advance_marks(warehouse, [DEVICE_STATES])
 
-    FolderRegistry(warehouse, DEVICE_STATES.name).load_pending(load, reading_deliveries(feeds))
-    return warehouse[DEVICE_STATES].read().drop("utc_date")
+    FolderRegistry(warehouse, DEVICE_STATES.name).load_in_one_pass(load, reading_deliveries(feeds))
+    return warehouse[DEVICE_STATES].read().drop("utc_date", STORED_AT)
 
 
 @job
 def hourly_peaks(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep the raw hourly CPU and memory peaks of every device, including those still being installed."""
     warehouse = Warehouse(spark, warehouse_dir)
-    load_peaks(warehouse, Feeds(spark, source_dir).device_readings)
+    RUNNING_PEAKS.merge(warehouse, peak_rows(Feeds(spark, source_dir).device_readings))
     return stored_peaks(warehouse)
 
 
@@ -161,4 +167,4 @@ def device_telemetry(spark: SparkSession, source_dir: str, warehouse_dir: str |
     """Keep each live kiosk's hourly CPU and memory peaks as fractions, to spot overloaded hardware."""
     feeds, warehouse = Feeds(spark, source_dir), Warehouse(spark, warehouse_dir)
     load_telemetry(warehouse, feeds.device_readings, feed_live_kiosks(feeds))
-    return warehouse[TELEMETRY].read().drop("utc_date", "cpu_peak", "memory_peak")
+    return warehouse[TELEMETRY].read().drop("utc_date", "cpu_peak", "memory_peak", STORED_AT)

@@ -7,31 +7,25 @@ from trayline.dimensions.organizations import tenant_links
 from trayline.functions.text import non_empty
 from trayline.functions.times import dateid, iso_time
 from trayline.jobs import job
-from trayline.operators.ranking import latest_by_key
+from trayline.operators.ranking import greatest_first, latest_by_key
 from trayline.sources.bookkeeping import FolderRegistry, advance_marks
+from trayline.sources.bucketed import BucketedSpec
 from trayline.sources.feeds import Feeds
-from trayline.sources.warehouse import TableSpec, Warehouse
+from trayline.sources.warehouse import Warehouse
 from trayline.staging.events import ORDERING_APPLICATION, kiosk_events
 
 EVENT_KEY = ("locationid", "eventtoken", "eventcategory", "eventtype", "eventinstant")
 # The same key with its most distinctive parts first, which nearly halves the time of sorting by it.
 EVENT_SORT_KEY = ("eventtoken", "eventinstant", "eventtype", "eventcategory", "locationid")
 
+# An event's month and day follow from its key. Folders are monthly and files are sorted by day, as a task
+# holds all days and would scatter daily folders with tiny files.
+EVENT_DATES = ("event_month", "event_date")
+EVENTS = BucketedSpec("fact_events", EVENT_KEY, "event_month", EVENT_DATES)
 
-def event_table(name: str) -> TableSpec:
-    """The layout of a table keyed by :data:`EVENT_KEY`.
-
-    Rows are written by the tasks that deduplicated them, so payloads are shuffled once. Each task
-    holds all days, and daily folders would scatter it over tiny files. So folders are monthly, and
-    files are sorted by ``event_date``, whose statistics narrow a search to the day's pages.
-    """
-    dates = ("event_month", "event_date")
-    return TableSpec(name, EVENT_SORT_KEY, partition_by=("event_month",), key_dates=dates, sort_by=("event_date",))
-
-
-EVENTS = event_table("fact_events")
-
-_STORED_ONLY = ("eventdata", "event_time", "event_date", "event_month", "bronze_folderpath")
+# The delivery with the greatest of these wins.
+_PRECEDENCE = ("syscosmosticks", "syscosmosts", "id", "bronze_folderpath")
+_DESCRIPTION = ("companyid", "application", "eventmodule", "severity", "deviceid", "dateid")
 
 
 def with_event_identity(events: DataFrame) -> DataFrame:
@@ -50,8 +44,7 @@ def with_event_dates(events: DataFrame) -> DataFrame:
 
 def winning_events(identified_events: DataFrame) -> DataFrame:
     """One dated event per key: the one with the greatest ticks, then the newest."""
-    version = ["syscosmosticks", "syscosmosts", "id", "bronze_folderpath"]
-    return with_event_dates(latest_by_key(identified_events, EVENT_SORT_KEY, version))
+    return with_event_dates(latest_by_key(identified_events, EVENT_SORT_KEY, _PRECEDENCE))
 
 
 def of_known_tenants(events: DataFrame, links: DataFrame) -> DataFrame:
@@ -60,23 +53,26 @@ def of_known_tenants(events: DataFrame, links: DataFrame) -> DataFrame:
     return events.join(tenants, ["locationid", "companyid"], "left_semi")
 
 
-def event_rows(events: DataFrame, links: DataFrame) -> DataFrame:
-    """The deduplicated kiosk events of known tenants, with their payloads."""
-    return winning_events(with_event_identity(of_known_tenants(kiosk_events(events), links))).selectExpr(
-        *EVENT_KEY,
-        "companyid", "application", "eventmodule", "severity", "deviceid", "dateid", "syscosmosticks", "syscosmosts",
-        *_STORED_ONLY,
-    )
+def tenant_events(events: DataFrame, links: DataFrame) -> DataFrame:
+    """Every delivery of a known tenant's kiosk event, with its token and device."""
+    return with_event_identity(of_known_tenants(kiosk_events(events), links))
+
+
+def store_events(warehouse: Warehouse, events: DataFrame, links: DataFrame) -> None:
+    """Append the winning delivery of each unseen event of a known tenant, with its payload."""
+    dated = with_event_dates(tenant_events(events, links))
+    deliveries = dated.select(*EVENT_KEY, *_DESCRIPTION, *_PRECEDENCE, "eventdata", "event_time", *EVENT_DATES)
+    warehouse[EVENTS].insert_first(deliveries, greatest_first(*_PRECEDENCE))
 
 
 def load_event_facts(warehouse: Warehouse, feeds: Feeds) -> None:
     """Append the unseen events of the pending folders, then advance the table's load mark."""
 
     def load(events: DataFrame) -> None:
-        warehouse[EVENTS].insert_new(event_rows(events, tenant_links(feeds.org_feed)))
+        store_events(warehouse, events, tenant_links(feeds.org_feed))
         advance_marks(warehouse, [EVENTS])
 
-    FolderRegistry(warehouse, EVENTS.name).load_pending(load, feeds.device_events)
+    FolderRegistry(warehouse, EVENTS.name).load_pending(load, feeds.deliveries("device_events"))
 
 
 def first_occurrences(fact_rows: DataFrame, application: str, module: str, category: str, event_type: str) -> DataFrame:
@@ -89,11 +85,16 @@ def first_occurrences(fact_rows: DataFrame, application: str, module: str, categ
 
 
 @job
-def fact_events(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Append the unseen kiosk events of known tenants from the folders that have not been loaded yet."""
+def fact_events(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, since: str | None = None
+) -> DataFrame:
+    """Append the unseen kiosk events of known tenants from the folders that have not been loaded yet.
+
+    ``since`` (``yyyy/MM/dd/HH``) spares the search for pending folders the history before an hour.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    load_event_facts(warehouse, Feeds(spark, source_dir))
-    return warehouse[EVENTS].read().drop(*_STORED_ONLY)
+    load_event_facts(warehouse, Feeds(spark, source_dir, since=since))
+    return warehouse[EVENTS].read().select(*EVENT_KEY, *_DESCRIPTION, "syscosmosticks", "syscosmosts")
 
 
 @job
@@ -107,5 +108,5 @@ def first_session_event(
 ) -> DataFrame:
     """Find when each session first reached a chosen event, by default the checkout page."""
     feeds = Feeds(spark, source_dir)
-    fact_rows = event_rows(feeds.device_events, tenant_links(feeds.org_feed))
+    fact_rows = winning_events(tenant_events(feeds.device_events, tenant_links(feeds.org_feed)))
     return first_occurrences(fact_rows, application, module, category, event_type)

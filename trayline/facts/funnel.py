@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from trayline.facts.milestones import Milestone, combining, reduce_sessions
 from trayline.functions.times import seconds_between
 from trayline.jobs import job
+from trayline.sources.accumulated import Accumulated
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import TableSpec, Warehouse
 from trayline.staging.events import ORDERING_APPLICATION
 
 FUNNEL_KEY = ("locationid", "eventtoken", "deviceid")
-FUNNELS = TableSpec("fact_session_funnel", FUNNEL_KEY, partition_by=("received_date",))
+FUNNELS = TableSpec("fact_session_funnel", FUNNEL_KEY, partition_by=("received_date",), stamped=True)
 
 FUNNEL_MILESTONES = {
     "sessionstart": Milestone(("session",), "started"),
@@ -35,13 +36,13 @@ FUNNEL_STAGES = {
 }
 
 
-def funnel_milestones(events: DataFrame) -> DataFrame:
-    """The seven milestones of each session on each device."""
+def funnel_milestones(events: DataFrame, *within: str) -> DataFrame:
+    """The seven milestones of each session on each device, optionally apart for each value of further columns."""
     in_session = events.where(
         f"application = '{ORDERING_APPLICATION}' AND eventmodule = 'kiosk' AND locationid IS NOT NULL AND token <> ''"
     )
     keyed = in_session.withColumnsRenamed({"token": "eventtoken", "device": "deviceid"})
-    return reduce_sessions(keyed, FUNNEL_KEY, FUNNEL_MILESTONES)
+    return reduce_sessions(keyed, (*FUNNEL_KEY, *within), FUNNEL_MILESTONES)
 
 
 def with_stage_durations(sessions: DataFrame) -> DataFrame:
@@ -51,9 +52,12 @@ def with_stage_durations(sessions: DataFrame) -> DataFrame:
     )
 
 
+RUNNING_FUNNELS = Accumulated(FUNNELS, combining(FUNNEL_MILESTONES), with_stage_durations)
+
+
 def load_funnels(warehouse: Warehouse, events: DataFrame) -> None:
     """Merge the milestones in ``events`` into the stored sessions and recompute their durations."""
-    warehouse[FUNNELS].upsert(funnel_milestones(events), combining(FUNNEL_MILESTONES), derive=with_stage_durations)
+    RUNNING_FUNNELS.merge(warehouse, funnel_milestones(events))
 
 
 @job
@@ -61,4 +65,4 @@ def session_funnel(spark: SparkSession, source_dir: str, warehouse_dir: str | No
     """Keep one funnel row per session and device, to show how far guests get and how long each stage takes."""
     warehouse = Warehouse(spark, warehouse_dir)
     load_funnels(warehouse, Feeds(spark, source_dir).device_events)
-    return warehouse[FUNNELS].read().selectExpr(*FUNNEL_KEY, *FUNNEL_MILESTONES, *FUNNEL_STAGES)
+    return RUNNING_FUNNELS.read(warehouse).selectExpr(*FUNNEL_KEY, *FUNNEL_MILESTONES, *FUNNEL_STAGES)

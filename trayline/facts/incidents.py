@@ -8,16 +8,17 @@ from trayline.facts.events import of_known_tenants
 from trayline.functions.payloads import leaf, with_payload
 from trayline.functions.times import iso_time, twelve_hour_time
 from trayline.jobs import job
-from trayline.operators.merge import concerning
+from trayline.operators.probing import concerning
 from trayline.operators.ranking import latest_by_key
 from trayline.session import cached
 from trayline.sources.feeds import Feeds
+from trayline.sources.runs import STORED_AT
 from trayline.sources.warehouse import TableSpec, Warehouse
 from trayline.staging.events import EVENT_VERSION, IS_INCIDENT
 
 INCIDENT_KEY = ("incidentid", "eventtoken")
 NOTICES = TableSpec("fact_failure_notices", INCIDENT_KEY)
-INCIDENTS = TableSpec("fact_incidents", INCIDENT_KEY)
+INCIDENTS = TableSpec("fact_incidents", INCIDENT_KEY, stamped=True)
 
 _KIND = ("eventcategory", "eventtype")
 _SAME_FAILURE = (*INCIDENT_KEY, *_KIND)
@@ -84,7 +85,7 @@ def order_failure_incidents(spark: SparkSession, source_dir: str, warehouse_dir:
     """List failed order submissions with their cause and how often they were retried, for support teams."""
     feeds, warehouse = Feeds(spark, source_dir), Warehouse(spark, warehouse_dir)
     load_incidents(warehouse, feeds.device_events, tenant_links(feeds.org_feed))
-    return warehouse[INCIDENTS].read().drop("syscosmosts", *_KIND)
+    return warehouse[INCIDENTS].read().drop("syscosmosts", STORED_AT, *_KIND)
 
 
 @job

@@ -20,8 +20,8 @@ from trayline.staging.events import kiosk_events
 
 LINE_KEY = (*ORDER_KEY, "itemid", "itemname")
 LINE_MODIFIER_KEY = (*ORDER_KEY, "itemid", "modifiergroupid", "modifierid")
-LINES = TableSpec("fact_order_lines", LINE_KEY, partition_by=("businessdate",))
-LINE_MODIFIERS = TableSpec("fact_line_modifiers", LINE_MODIFIER_KEY, partition_by=("businessdate",))
+LINES = TableSpec("fact_order_lines", LINE_KEY, partition_by=("businessdate",), stamped=True)
+LINE_MODIFIERS = TableSpec("fact_line_modifiers", LINE_MODIFIER_KEY, partition_by=("businessdate",), stamped=True)
 
 # The ``itemtype`` of the stand-in line of an abandoned order.
 PLACEHOLDER = "placeholder"

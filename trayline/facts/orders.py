@@ -15,7 +15,8 @@ from trayline.functions.payloads import leaf, with_payload
 from trayline.functions.text import non_blank
 from trayline.functions.times import dateid, epoch_date, iso_date, local_time
 from trayline.jobs import job
-from trayline.operators.merge import Policy, concerning, fill, keep, newer_wins
+from trayline.operators.merge import Policy, fill, keep, newer_wins
+from trayline.operators.probing import concerning
 from trayline.operators.ranking import latest_by_key
 from trayline.operators.skew import as_lookup
 from trayline.session import cached
@@ -24,7 +25,7 @@ from trayline.sources.warehouse import Table, TableSpec, Warehouse
 from trayline.staging.entities import IS_PLACED, IS_REAL, ORDER_AMOUNTS, ORDER_KEY, header_columns, identified
 from trayline.staging.events import EVENT_VERSION, kiosk_events
 
-ORDERS = TableSpec("fact_orders", ORDER_KEY, partition_by=("businessdate",))
+ORDERS = TableSpec("fact_orders", ORDER_KEY, partition_by=("businessdate",), stamped=True)
 ORDER_TYPES = TableSpec("dim_order_type", ("locationid", "kioskid", "ordertypeid"))
 
 # Values of ``sourceid``: what a fact row was derived from.

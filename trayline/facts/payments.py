@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trayline.facts.orders import CHILD_CONTEXT, ORDERS, PAID_STATUS, feed_orders, load_headers
 from trayline.jobs import job
-from trayline.operators.merge import batch_keys, concerning, matching
+from trayline.operators.probing import BatchKeys, concerning
 from trayline.operators.ranking import first_per_key, latest_by_key
 from trayline.operators.skew import as_lookup, distinct_keys
 from trayline.session import materialize
@@ -12,8 +12,8 @@ from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import TableSpec, Warehouse
 from trayline.staging.entities import IS_REFUND, ORDER_KEY, identified, payments, refunds
 
-PAYMENTS = TableSpec("fact_payments", (*ORDER_KEY, "paymentid"), partition_by=("businessdate",))
-REFUNDS = TableSpec("fact_refunds", ORDER_KEY)
+PAYMENTS = TableSpec("fact_payments", (*ORDER_KEY, "paymentid"), partition_by=("businessdate",), stamped=True)
+REFUNDS = TableSpec("fact_refunds", ORDER_KEY, stamped=True)
 REFUND_DELIVERIES = TableSpec("refund_deliveries", (*ORDER_KEY, "bronze_folderpath"))
 
 _REFUNDED_ORDER = ["locationid", "orderid"]
@@ -62,9 +62,9 @@ def load_refunds(warehouse: Warehouse, order_docs: DataFrame, loaded: DataFrame)
     table, arrived = warehouse[REFUND_DELIVERIES], refund_deliveries(order_docs)
     table.insert_new(arrived)
     named = concerning(table.read(), arrived, ORDER_KEY).select(*_REFUNDED_ORDER)
-    order_ids = batch_keys(named.union(loaded.select(*_REFUNDED_ORDER)), _REFUNDED_ORDER)
-    deliveries = concerning(table.read(), matching(table.read(), order_ids, _REFUNDED_ORDER), ORDER_KEY)
-    headers = matching(warehouse[ORDERS].read(), order_ids, _REFUNDED_ORDER)
+    order_ids = BatchKeys(named.union(loaded.select(*_REFUNDED_ORDER)), _REFUNDED_ORDER)
+    deliveries = concerning(table.read(), order_ids.among(table.read()), ORDER_KEY)
+    headers = order_ids.among(warehouse[ORDERS].read())
     kept = materialize(paid_refunds(deliveries, headers))
     warehouse[REFUNDS].insert_new(kept)
     warehouse[ORDERS].update(status_changes(headers, kept))

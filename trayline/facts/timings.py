@@ -1,12 +1,15 @@
 """How long guests spend on each page of an order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trayline.facts.milestones import Milestone, combining, reduce_sessions
 from trayline.facts.orders import kept_documents
 from trayline.functions.times import seconds_between
 from trayline.jobs import job
-from trayline.operators.merge import Policy, concerning, fill
+from trayline.operators.merge import Policy, fill
+from trayline.operators.probing import concerning
 from trayline.operators.skew import as_lookup
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import Table, TableSpec, Warehouse
@@ -33,10 +36,22 @@ PAGE_DURATIONS = {
 }
 
 
+def page_events(events: DataFrame) -> DataFrame:
+    """The events that mark a page of a session, with just the columns that tell which and when."""
+    types = ", ".join(f"'{milestone.event_type}'" for milestone in PAGE_MILESTONES.values())
+    marking = kiosk_events(events, f"lower(eventtype) IN ({types}) AND token <> '' AND lower(severity) = 'information'")
+    told = ("eventcategory", "eventtype", "eventinstant", "syscosmosts")
+    return marking.selectExpr("locationid", "token AS ordersessionid", *told)
+
+
+def reduce_pages(marking: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The page milestones that :func:`page_events` give for each of the ``keys``."""
+    return reduce_sessions(marking, keys, PAGE_MILESTONES)
+
+
 def session_pages(events: DataFrame) -> DataFrame:
     """The page milestones of each session."""
-    informative = kiosk_events(events, "token <> '' AND lower(severity) = 'information'")
-    return reduce_sessions(informative.withColumnRenamed("token", "ordersessionid"), SESSION_KEY, PAGE_MILESTONES)
+    return reduce_pages(page_events(events), SESSION_KEY)
 
 
 def load_session_pages(warehouse: Warehouse, sessions: DataFrame) -> None:

@@ -9,7 +9,8 @@ from trayline.facts.lines import SMART_LEVELS
 from trayline.facts.orders import order_deliveries
 from trayline.functions.text import decode
 from trayline.jobs import job
-from trayline.operators.merge import Policy, batch_keys, keep, matching, overwrite
+from trayline.operators.merge import Policy, keep, overwrite
+from trayline.operators.probing import BatchKeys
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import TableSpec, Warehouse
 from trayline.staging.entities import ORDER_KEY, prompts
@@ -103,8 +104,8 @@ def offer_rows(shown_prompts: DataFrame, listings: DataFrame, groups: DataFrame)
 
 def rebuild_offers(warehouse: Warehouse, order_keys: DataFrame, listings: DataFrame, groups: DataFrame) -> None:
     """Replace the stored offers of some orders with those that their stored prompts give now."""
-    wanted = batch_keys(order_keys, ORDER_KEY)
-    shown = matching(warehouse[PROMPTS].read(), wanted, ORDER_KEY)
+    wanted = BatchKeys(order_keys, ORDER_KEY)
+    shown = wanted.among(warehouse[PROMPTS].read())
     warehouse[OFFERS].replace_keys(wanted, offer_rows(shown, listings, groups))
 
 

@@ -9,9 +9,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trayline.operators.skew import broadcast_if_few
-from trayline.session import materialize
-
 Rule = Callable[[Column, Column], Column]
 
 _INCOMING = "_incoming_"
@@ -73,16 +70,6 @@ def unseen(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame
     return _join(rows, others.selectExpr(*keys), keys, "left_anti")
 
 
-def batch_keys(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct ``keys`` of a batch, stored, and marked for broadcast if they are few enough."""
-    return broadcast_if_few(materialize(batch.selectExpr(*keys).distinct()))
-
-
-def concerning(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """:func:`matching` for a long ``history``, which an ordinary batch filters where it lies, without a shuffle."""
-    return matching(history, batch_keys(batch, keys), keys)
-
-
 def with_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join that adds the non-key columns of ``others``."""
     added = [f"{_INCOMING}{name} AS {name}" for name in others.columns if name not in keys]

@@ -40,7 +40,7 @@ def refresh_dimensions(
 
     def refresh(dimension: FeedDimension) -> DataFrame:
         dimension.merge(warehouse, feeds.read(dimension.feed).where(is_due))
-        return warehouse[dimension.load_log].read()
+        return warehouse[dimension.load_log].read().drop("offered")
 
     logs = dict(zip(DIMENSIONS, map_concurrently(spark, refresh, DIMENSIONS.values())))
     members = "sum(inserted) OVER (PARTITION BY dimension ORDER BY sysinserttime) AS members"

@@ -11,7 +11,7 @@ from trayline.facts.abandoned import abandoned_headers, abandoned_sessions, load
 from trayline.facts.checkins import CHECKINS, load_checkins
 from trayline.facts.clicks import CLICKS, prepared_clicks
 from trayline.facts.devices import DEVICE_STATES, TELEMETRY, device_states, load_telemetry, reading_deliveries
-from trayline.facts.events import EVENTS, event_rows
+from trayline.facts.events import EVENTS, store_events
 from trayline.facts.funnel import FUNNELS, load_funnels
 from trayline.facts.incidents import INCIDENTS, load_incidents
 from trayline.facts.orders import ORDERS
@@ -44,7 +44,7 @@ def _load(warehouse: Warehouse, feeds: Feeds, run_number: int, events: DataFrame
     live = live_kiosks(kiosks, sites)
     first_steps = [
         lambda: stage_events(warehouse, events),
-        lambda: prepared_clicks(warehouse, events, feeds.order_docs, sites),
+        lambda: prepared_clicks(warehouse, feeds, events, sites),
     ]
     _, clicks = run_concurrently(warehouse.spark, first_steps)
 
@@ -56,7 +56,7 @@ def _load(warehouse: Warehouse, feeds: Feeds, run_number: int, events: DataFrame
     loads = [
         load_abandoned_orders,
         lambda: warehouse[CLICKS].insert_new(clicks),
-        lambda: warehouse[EVENTS].insert_new(event_rows(events, links)),
+        lambda: store_events(warehouse, events, links),
         lambda: load_funnels(warehouse, events),
         lambda: load_checkins(warehouse, events, sites),
         lambda: load_incidents(warehouse, events, links, run_number),
@@ -84,10 +84,10 @@ def load_events(
     registered last, so a stopped run is resumed by running again.
     ``since`` spares the search for pending folders the history before an hour.
     """
-    feeds, warehouse = Feeds(spark, source_dir, before), Warehouse(spark, warehouse_dir)
-    registry, recent = FolderRegistry(warehouse, EVENT_LOAD), feeds.arrived_since(since)
+    feeds, warehouse = Feeds(spark, source_dir, before, since), Warehouse(spark, warehouse_dir)
+    registry = FolderRegistry(warehouse, EVENT_LOAD)
     load = partial(_load, warehouse, feeds, registry.run_number)
-    registry.load_pending(load, recent.device_events, reading_deliveries(recent))
+    registry.load_pending(load, feeds.deliveries("device_events"), reading_deliveries(feeds))
 
 
 @job

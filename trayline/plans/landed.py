@@ -20,10 +20,10 @@ from trayline.plans.orders import load_order_facts
 from trayline.session import cached, map_concurrently, run_concurrently
 from trayline.sources.bookkeeping import FolderRegistry
 from trayline.sources.feeds import Feeds
-from trayline.sources.landing import Landing, parse_documents
+from trayline.sources.landing import RAW_ENTITIES, Landing, parse_documents
 from trayline.sources.schemas import EVENT_FIELDS, ORDER_FIELDS
 from trayline.sources.warehouse import TableSpec, Warehouse
-from trayline.staging.compaction import RAW_ENTITIES, compact, read_compacted
+from trayline.staging.compaction import compact, read_compacted
 from trayline.staging.entities import ORDER_KEY
 from trayline.staging.events import EVENT_STAGING, stage_events
 from trayline.staging.ingest import EVENT_INTAKE, FILE_KEY, ORDER_INTAKE, set_aside, taken_in
@@ -36,7 +36,9 @@ _CHILD_AMOUNTS = {LINES: "itemunitprice", LINE_MODIFIERS: "modifierprice", PAYME
 _ORIGIN = ("bronze_folderpath", "locationid")
 
 
-def _ingest_compacted(landing: Landing, warehouse: Warehouse, hours: Sequence[str] | None, entity: str) -> None:
+def _ingest_compacted(
+    landing: Landing, warehouse: Warehouse, hours: Sequence[str] | None, again: bool, entity: str
+) -> None:
     """A compacted file never changes, so its lines are taken in together and once, under its path."""
     intake, fields = _INTAKES[entity]
 
@@ -45,7 +47,7 @@ def _ingest_compacted(landing: Landing, warehouse: Warehouse, hours: Sequence[st
         with cached(parse_documents(read_compacted(landing, folders), fields)) as lines:
             warehouse.insert_new({intake: taken_in(lines), BAD_LINES[entity]: set_aside(lines)})
 
-    landing.take_pending(entity, FolderRegistry(warehouse, f"landed_{entity}"), take, hours)
+    landing.take_pending(entity, FolderRegistry(warehouse, f"landed_{entity}"), take, hours, again, whole_hours=True)
 
 
 def hourly_account(warehouse: Warehouse) -> DataFrame:
@@ -74,19 +76,21 @@ def load_landing(
     landing_dir: str,
     warehouse_dir: str | None = None,
     hours: Sequence[str] | None = None,
+    again: bool = False,
 ) -> DataFrame:
     """Take the pending hours of raw order and event files through to the facts, and account for them by hour.
 
     Raw files are opened only to compact them; everything else reads the compacted lines. The newest
-    hours stay open and gain their later files in the next run. ``source_dir`` holds the other feeds.
+    hours stay open, and a late file reopens its hour however old that is. ``hours`` narrows the search,
+    and ``again`` reads their raw files anew. ``source_dir`` holds the other feeds.
     """
     landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir)
-    map_concurrently(spark, partial(_ingest_compacted, landing, warehouse, hours), RAW_ENTITIES)
+    map_concurrently(spark, partial(_ingest_compacted, landing, warehouse, hours, again), RAW_ENTITIES)
     feeds = Feeds(spark, source_dir, intake=warehouse)
     staged_orders, staged_events = (FolderRegistry(warehouse, name) for name in (ORDER_STAGING, EVENT_STAGING))
     steps = [
-        partial(staged_orders.load_pending, partial(stage_documents, warehouse), feeds.order_docs),
-        partial(staged_events.load_pending, partial(stage_events, warehouse), feeds.device_events),
+        partial(staged_orders.load_pending, partial(stage_documents, warehouse), feeds.deliveries("order_docs")),
+        partial(staged_events.load_pending, partial(stage_events, warehouse), feeds.deliveries("device_events")),
         partial(load_order_facts, warehouse, feeds),
         partial(load_event_facts, warehouse, feeds),
     ]

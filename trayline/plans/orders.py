@@ -19,13 +19,14 @@ from trayline.facts.timings import SESSION_KEY
 from trayline.functions.numbers import zero_filled
 from trayline.functions.times import epoch_date
 from trayline.jobs import job
-from trayline.operators.merge import Policy, batch_keys, concerning, matching, newer_wins, unseen
+from trayline.operators.merge import Policy, newer_wins, unseen
+from trayline.operators.probing import BatchKeys, concerning, dates_of
 from trayline.operators.reshape import union_all
 from trayline.quality.validation import require_parents, require_unique
 from trayline.session import materialize, run_concurrently
 from trayline.sources.bookkeeping import FolderRegistry, advance_marks
 from trayline.sources.feeds import Feeds
-from trayline.sources.warehouse import TableSpec, Warehouse, dates_of
+from trayline.sources.warehouse import TableSpec, Warehouse
 from trayline.staging.entities import ORDER_KEY
 from trayline.star import ORDER_LOAD
 
@@ -52,9 +53,8 @@ def _complete_lines(warehouse: Warehouse, events: DataFrame) -> None:
     table.upsert(arrived, Policy(F.greatest, {"received_date": F.least}))
     # Before the first order load, the table can hold only placeholders.
     if warehouse[LINES].exists and "itemsessionid" in warehouse[LINES].read().columns:
-        sessions = batch_keys(arrived, SESSION_KEY)
-        stored = matching(stored_lines(warehouse), sessions, SESSION_KEY)
-        lines.revise_stored_behaviour(warehouse, stored, matching(table.read(), sessions, SESSION_KEY))
+        sessions = BatchKeys(arrived, SESSION_KEY)
+        lines.revise_stored_behaviour(warehouse, sessions.among(stored_lines(warehouse)), sessions.among(table.read()))
 
 
 def _load_headers(warehouse: Warehouse, docs: DataFrame, sites: DataFrame, run_number: int) -> None:
@@ -121,7 +121,7 @@ def load_order_facts(warehouse: Warehouse, feeds: Feeds) -> None:
         validate_orders(warehouse, loaded)
         advance_marks(warehouse, [ORDERS, *_CHILDREN, REFUNDS])
 
-    registry.load_pending(load, feeds.order_docs, feeds.device_events)
+    registry.load_pending(load, feeds.deliveries("order_docs"), feeds.deliveries("device_events"))
 
 
 def order_summary(warehouse: Warehouse) -> DataFrame:

@@ -17,11 +17,11 @@ from trayline.facts.surveys import FIRST_ANSWER_ONLY, INVITATIONS, SENT_SURVEYS,
 from trayline.facts.timings import SESSION_KEY
 from trayline.functions.times import epoch_date, epoch_time
 from trayline.jobs import job
-from trayline.operators.merge import batch_keys, concerning, matching
+from trayline.operators.probing import BatchKeys, concerning
 from trayline.operators.reshape import union_all
 from trayline.reports.ratings import rate_menu, survey_ratings
 from trayline.session import materialize, materialize_all, run_concurrently
-from trayline.sources.bookkeeping import FolderRegistry, advance_marks, with_arrival_folder
+from trayline.sources.bookkeeping import Deliveries, FolderRegistry, advance_marks, with_arrival_folder
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import TableSpec, Warehouse
 from trayline.staging.entities import ORDER_KEY
@@ -56,9 +56,9 @@ def _by_order(answers: DataFrame) -> DataFrame:
 
 def _staged_for(warehouse: Warehouse, concerned: DataFrame) -> list[DataFrame]:
     """The orders, sent surveys, answers and skips of some orders. An edit can move an answer, so all versions come."""
-    wanted, all_answers = batch_keys(concerned, ORDER_KEY), warehouse[STAGED_ANSWERS].read()
-    orders, sent = (matching(warehouse[spec].read(), wanted, ORDER_KEY) for spec in (STAGED_ORDERS, SENT_SURVEYS))
-    answers = concerning(all_answers, matching(_by_order(all_answers), wanted, ORDER_KEY), ["surveytransid"])
+    wanted, all_answers = BatchKeys(concerned, ORDER_KEY), warehouse[STAGED_ANSWERS].read()
+    orders, sent = (wanted.among(warehouse[spec].read()) for spec in (STAGED_ORDERS, SENT_SURVEYS))
+    answers = concerning(all_answers, wanted.among(_by_order(all_answers)), ["surveytransid"])
     sessions = orders.withColumnRenamed("ordersessionid", "token")
     skips = concerning(warehouse[STAGED_SKIPS].read(), sessions, ["locationid", "token"])
     return materialize_all(orders, sent, answers, skips)
@@ -69,8 +69,8 @@ def _load(warehouse: Warehouse, feeds: Feeds, run_number: int, *arrivals: DataFr
     run, invitations, waiting = F.lit(run_number), warehouse[INVITATIONS], warehouse[AWAITING_SURVEY]
     concerned = _stage(warehouse, *arrivals)
     awaited = with_owner(waiting.read_or(concerned.selectExpr("*", "'' AS surveyid")), sites)
-    released = batch_keys(awaited.join(defined, list(SURVEYS.keys), "left_semi"), AWAITING_SURVEY.keys)
-    orders, sent, answers, skips = _staged_for(warehouse, concerned.union(released.drop("surveyid")))
+    released = BatchKeys(awaited.join(defined, list(SURVEYS.keys), "left_semi"), AWAITING_SURVEY.keys)
+    orders, sent, answers, skips = _staged_for(warehouse, concerned.union(released.rows.drop("surveyid")))
 
     def load_items() -> None:
         invited = surveys.invitations(sent, orders, sites).join(defined, list(SURVEYS.keys), "left_semi")
@@ -90,7 +90,7 @@ def _load(warehouse: Warehouse, feeds: Feeds, run_number: int, *arrivals: DataFr
         waiting.insert_new(undefined.select(*AWAITING_SURVEY.keys).distinct())
 
     run_concurrently(warehouse.spark, [load_items, load_visits, note_undefined_surveys])
-    waiting.replace_keys(released, released.limit(0))
+    waiting.replace_keys(released, released.rows.limit(0))
     advance_marks(warehouse, [SENT_SURVEYS, INVITATIONS, VISIT_SURVEYS, STAGED_ORDERS, STAGED_ANSWERS, STAGED_SKIPS])
 
 
@@ -124,7 +124,7 @@ def load_surveys(
     registry = FolderRegistry(warehouse, SURVEY_LOAD)
     answers = with_arrival_folder(feeds.survey_responses, "answers", epoch_time("syscosmosts"))
     load = partial(_load, warehouse, feeds, registry.run_number)
-    registry.load_pending(load, feeds.order_docs, feeds.device_events, answers)
+    registry.load_pending(load, feeds.deliveries("order_docs"), feeds.deliveries("device_events"), Deliveries(answers))
 
 
 @job

@@ -4,6 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from trayline.jobs import job
+from trayline.sources.bucketed import BucketedTable
 from trayline.sources.warehouse import Warehouse
 
 
@@ -15,9 +16,15 @@ def read_table(spark: SparkSession, warehouse_dir: str, table: str, where: str =
 
 @job
 def compact_table(spark: SparkSession, warehouse_dir: str, table: str, where: str = "true") -> None:
-    """Merge the small batches that hold rows meeting an SQL condition, such as one day's, into large files."""
+    """Merge the small batches that hold rows meeting an SQL condition, such as one day's, into large files.
+
+    A bucketed table is rebuilt whole, with as many buckets as the session asks for.
+    """
     stored = Warehouse(spark, warehouse_dir).find(table)
-    stored.rewrite(lambda rows: rows.where(where), lambda rows: rows.hint("rebalance"))
+    if isinstance(stored, BucketedTable):
+        stored.replace(stored.read())
+    else:
+        stored.rewrite(lambda rows: rows.where(where), lambda rows: rows.hint("rebalance"))
 
 
 @job

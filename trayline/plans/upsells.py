@@ -14,7 +14,7 @@ from trayline.facts.modifiers import IMPRESSIONS, INTERACTIONS, MODIFIER_SESSION
 from trayline.facts.orders import order_deliveries, placed_orders, track_kept_documents
 from trayline.facts.upsells import OFFERS, PROMPTS, load_prompts, rebuild_offers
 from trayline.jobs import job
-from trayline.operators.merge import batch_keys
+from trayline.operators.probing import BatchKeys
 from trayline.operators.reshape import union_all, union_labelled
 from trayline.session import map_concurrently, materialize, run_concurrently
 from trayline.sources.bookkeeping import FolderRegistry, advance_marks
@@ -47,7 +47,7 @@ def _load_modifier_facts(warehouse: Warehouse, feeds: Feeds, docs: DataFrame) ->
         MODIFIER_SESSIONS: modifiers.recommendation_sessions(orders),
         INTERACTIONS: union_all(actions),
     }
-    changed = batch_keys(orders, ORDER_KEY)
+    changed = BatchKeys(orders, ORDER_KEY)
     map_concurrently(warehouse.spark, lambda spec: warehouse[spec].replace_keys(changed, facts[spec]), facts)
 
 
@@ -71,6 +71,7 @@ def load_upsell_warehouse(
     hours would. Returns the stored rows per table and location.
     """
     feeds, warehouse = Feeds(spark, source_dir, before, since), Warehouse(spark, warehouse_dir)
-    FolderRegistry(warehouse, UPSELL_LOAD).load_pending(partial(_load, warehouse, feeds), feeds.order_docs)
+    registry = FolderRegistry(warehouse, UPSELL_LOAD)
+    registry.load_pending(partial(_load, warehouse, feeds), feeds.deliveries("order_docs"))
     stored = {spec.name: warehouse[spec].read().select("locationid") for spec in (*_VERSIONED, OFFERS)}
     return union_labelled(stored, "table_name").groupBy("table_name", "locationid").agg(F.count("*").alias("row_count"))

@@ -10,7 +10,7 @@ from trayline.facts.lines import LINES, PLACEHOLDER
 from trayline.facts.orders import ORDERS
 from trayline.facts.timings import SESSION_KEY
 from trayline.jobs import job
-from trayline.operators.merge import batch_keys
+from trayline.operators.probing import BatchKeys
 from trayline.operators.reshape import union_labelled
 from trayline.operators.skew import broadcast_if_few
 from trayline.quality.validation import crowded_hashes, require_parents, require_unique
@@ -74,7 +74,7 @@ def remove_repeated_abandonments(spark: SparkSession, warehouse_dir: str) -> Dat
     losers = abandoned.join(repeated, list(SESSION_KEY)).where("transactionheaderid <> survivor")
     losers = losers.withColumn("itemtype", F.lit(PLACEHOLDER))
     for spec, kind in ((LINES, "itemtype"), (ORDERS, "sourceid")):
-        warehouse[spec].replace_keys(batch_keys(losers, (*ORDER_KEY, kind)), warehouse[spec].read().limit(0))
+        warehouse[spec].replace_keys(BatchKeys(losers, (*ORDER_KEY, kind)), warehouse[spec].read().limit(0))
 
     survivors = stored_abandoned(warehouse)
     require_unique(survivors, SESSION_KEY, ORDERS.name)

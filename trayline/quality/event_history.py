@@ -1,35 +1,63 @@
-"""Removing the duplicates from the whole event history."""
+"""Cleaning the whole event history, and rebuilding the clicks from it."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trayline.facts.clicks import (
+    CLICK_COLUMNS,
+    CLICK_SESSION,
+    CLICKS,
+    ELEMENTS,
+    IN_SCREEN_CATEGORY,
+    VIEWS,
+    first_orders,
+    parsed_actions,
+)
+from trayline.facts.events import EVENT_KEY, with_event_dates
+from trayline.facts.session_orders import SESSION_ORDERS
+from trayline.functions.text import non_empty
 from trayline.functions.times import epoch_date
 from trayline.jobs import job
-from trayline.quality.duplicates import deduplicate
-from trayline.quality.validation import require_unique
-from trayline.session import run_concurrently
+from trayline.operators.merge import with_matches
+from trayline.operators.numbering import number_rows
+from trayline.quality.validation import require_unique, require_unique_in_buckets
+from trayline.session import materialize, run_concurrently
+from trayline.sources.bucketed import KEY_DIGEST, BucketedSpec, BucketedTable
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import TableSpec, Warehouse
 from trayline.staging.events import EVENT_VERSION
 
 HISTORY_KEY = ("locationid", "token", "eventcategory", "eventtype", "eventinstant")
-EVENT_HISTORY = TableSpec("event_history", HISTORY_KEY, partition_by=("received_month",), sort_by=("received_date",))
+EVENT_HISTORY = BucketedSpec("event_history", HISTORY_KEY, "received_month")
 REMOVED_EVENTS = TableSpec("event_history_removals", ("locationid",))
 
+# Kiosk events as an earlier system stored them, with ``eventtoken`` and ``deviceid``, and the same once overhauled.
+KIOSK_HISTORY = TableSpec("kiosk_event_history")
+REBUILT_EVENTS = BucketedSpec("rebuilt_events", EVENT_KEY, "received_month")
+
+
+def _store_survivors(table: BucketedTable, history: DataFrame) -> DataFrame:
+    """Make the newest event of each key the whole table, with the number of others ``removed``.
+
+    Survivor and count are one aggregate, so a key's copies collapse before the shuffle that fills the buckets.
+    """
+    day = epoch_date("syscosmosts")
+    dated = history.drop("removed").withColumns({"received_date": day, "received_month": F.trunc(day, "month")})
+    newest = F.max(F.struct(*dict.fromkeys([*EVENT_VERSION, *dated.columns]))).alias("survivor")
+    groups = table.spec.with_digest(dated).groupBy(*KEY_DIGEST).agg(newest, F.expr("count(*) - 1 AS removed"))
+    table.rebuild(groups.select(*KEY_DIGEST, "survivor.*", "removed"))
+    return table.read()
+
 
 def clean_history(warehouse: Warehouse, history: DataFrame) -> DataFrame:
     """Store ``history`` without duplicates and return it. The old table stands until the new one is whole."""
-    distinctive_first = ("token", "eventinstant", "eventtype", "eventcategory", "locationid")
-    day = epoch_date("syscosmosts")
-    dates = {"received_date": day, "received_month": F.trunc(day, "month")}
-    survivors = deduplicate(history.drop(*dates), distinctive_first, EVENT_VERSION)
-    cleaned = warehouse[EVENT_HISTORY].replace(survivors.withColumns(dates))
+    cleaned = _store_survivors(warehouse[EVENT_HISTORY], history)
     removals = cleaned.groupBy("locationid").agg(F.count("*").alias("kept"), F.sum("removed").alias("removed"))
     follow_ups = [
         partial(warehouse[REMOVED_EVENTS].replace, removals),
-        partial(require_unique, cleaned, HISTORY_KEY, EVENT_HISTORY.name),
+        partial(require_unique_in_buckets, warehouse[EVENT_HISTORY]),
     ]
     run_concurrently(warehouse.spark, follow_ups)
     return cleaned
@@ -42,3 +70,55 @@ def dedup_event_history(spark: SparkSession, source_dir: str, warehouse_dir: str
     return cleaned.where("removed > 0").select(
         *HISTORY_KEY, "id", "syscosmosts", "syscosmosticks", "bronze_folderpath", "removed"
     )
+
+
+def with_repaired_identity(history: DataFrame) -> DataFrame:
+    """Fill a device of '' from a kiosk's name, then an empty token from the device or the ticks. Adds ``repaired``."""
+    device = F.expr("if(deviceid = '' AND startswith(devicename, 'ksk-'), devicename, deviceid)")
+    token = F.coalesce(non_empty("eventtoken"), non_empty(device), F.expr("string(syscosmosticks)"))
+    is_intact = device.eqNullSafe(F.col("deviceid")) & token.eqNullSafe(F.col("eventtoken"))
+    return history.withColumns({"deviceid": device, "eventtoken": token, "repaired": ~is_intact})
+
+
+def _rebuild_clicks(warehouse: Warehouse, events: DataFrame) -> None:
+    """Number screens, elements and clicks anew. The same events always get the same numbers."""
+    actions = materialize(parsed_actions(events.where(IN_SCREEN_CATEGORY)))
+
+    def members(spec: TableSpec, condition: str, surrogate: str) -> DataFrame:
+        found = actions.where(condition).select(*spec.keys).distinct()
+        return warehouse[spec].replace(number_rows(found, spec.keys, surrogate))
+
+    by_ticks = actions.withColumn("is_untimed", F.isnull("syscosmosticks"))
+    numberings = [
+        partial(members, VIEWS, "viewname IS NOT NULL", "view_key"),
+        partial(members, ELEMENTS, "has_element", "element_key"),
+        partial(number_rows, by_ticks, ["is_untimed", "syscosmosticks", *EVENT_KEY], "click_id"),
+    ]
+    views, elements, numbered = run_concurrently(warehouse.spark, numberings)
+    clicks = (
+        with_event_dates(numbered)
+        .join(views, list(VIEWS.keys), "left")
+        .join(elements.withColumn("has_element", F.lit(True)), [*ELEMENTS.keys, "has_element"], "left")
+    )
+    if warehouse[SESSION_ORDERS].exists:
+        types = first_orders(warehouse[SESSION_ORDERS].read()).select(*CLICK_SESSION, "ordertypeid")
+        clicks = clicks.join(types, CLICK_SESSION, "left")
+    else:
+        clicks = clicks.withColumn("ordertypeid", F.lit(None).cast("string"))
+    require_unique(warehouse[CLICKS].replace(clicks.select("click_id", *CLICK_COLUMNS)), EVENT_KEY, CLICKS.name)
+
+
+@job
+def overhaul_events(spark: SparkSession, warehouse_dir: str, history: str = KIOSK_HISTORY.name) -> DataFrame:
+    """Repair the devices and tokens of a stored event history, remove its duplicates, and rebuild the clicks.
+
+    The clean events go to ``rebuilt_events``. The screen and element dimensions and the click table are then
+    replaced from them, numbered without gaps. ``history`` is only read, so a stop loses no event and running
+    again finishes the job. Returns each surviving event with what was done to it and its click's numbers.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    events = _store_survivors(warehouse[REBUILT_EVENTS], with_repaired_identity(warehouse.find(history).read()))
+    require_unique_in_buckets(warehouse[REBUILT_EVENTS])
+    _rebuild_clicks(warehouse, events)
+    numbers = warehouse[CLICKS].read().select(*EVENT_KEY, "click_id", "view_key", "element_key")
+    return with_matches(events.select(*EVENT_KEY, "id", "deviceid", "repaired", "removed"), numbers, EVENT_KEY)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trayline.operators.skew import distinct_keys
+from trayline.sources.bucketed import KEY_DIGEST, BucketedTable
 
 _EXAMPLES = 5
 
@@ -41,6 +42,13 @@ def require_unique(rows: DataFrame, keys: Sequence[str], name: str) -> None:
         _require_none(duplicate_keys(rows, keys), f"{name} has repeated keys")
 
 
+def require_unique_in_buckets(table: BucketedTable) -> None:
+    """Fail if a key of a bucketed table repeats. Each bucket is checked where it is read, without a shuffle."""
+    with table.by_bucket() as rows:
+        repeats = duplicate_keys(rows, KEY_DIGEST).orderBy(F.desc("row_count"))
+        _require_none(repeats, f"{table.spec.name} has repeated keys")
+
+
 def require_parents(children: DataFrame, parents: DataFrame, keys: Sequence[str], name: str) -> None:
     """Fail if a child has no parent."""
     _require_none(orphans(children.select(*keys).distinct(), parents, keys), f"{name} has rows without a parent")

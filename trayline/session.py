@@ -5,11 +5,11 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import partial
+from functools import cache, partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from trayline.sources.files import Files
 
@@ -39,6 +39,8 @@ STARTUP_DEFAULTS = {
 }
 CONCURRENT_ACTIONS = 8
 
+_SCOPES: dict[SparkSession, str] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -61,29 +63,74 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+def with_settings(rows: DataFrame, settings: Mapping[str, object]) -> DataFrame:
+    """The same rows in a session of their own, so that ``settings`` reach their plan and no job beside it."""
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    inherited = spark.conf.getAll.items() - session.conf.getAll.items()
+    for name, value in (*(entry for entry in inherited if spark.conf.isModifiable(entry[0])), *settings.items()):
+        session.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def _shared_space(spark: SparkSession) -> Files:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="trayline-"))
         root = spark.sparkContext.getCheckpointDir()
-    return Files(spark, root).make_temporary_folder(f"trayline-{label}-{uuid.uuid4().hex}")
+    return Files(spark, root)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    return _shared_space(spark).make_temporary_folder(f"trayline-{label}-{uuid.uuid4().hex}")
+
 
+@contextmanager
+def scoped_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep what is materialized through this session object in a new folder, which goes when the block ends."""
+    with _shared_space(spark).temporary_folder(f"trayline-scope-{uuid.uuid4().hex}") as folder:
+        _SCOPES[spark] = folder
+        try:
+            yield
+        finally:
+            del _SCOPES[spark]
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared scratch space and read them from there.
+
+def materialize(rows: DataFrame, settings: Mapping[str, object] | None = None) -> DataFrame:
+    """Compute ``rows`` once into shared scratch space, under ``settings`` of their own, and read them from there.
 
     This cuts the lineage in a way that survives the loss of executors, and gives the optimizer
     the true size of the result when it chooses between broadcasting and shuffling it.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    path = f"{_SCOPES.get(spark) or scratch_folder(spark, 'step')}/rows-{uuid.uuid4().hex}"
+    (with_settings(rows, settings) if settings else rows).write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Callable[[], dict]]:
+    """The same rows, and a function for the aggregates that the first action on them takes in passing.
+
+    There are none if the optimizer finds that the action does not need the rows.
+    """
+    observation = Observation()
+    rows = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
+    return rows, cache(lambda: observation.get if observation._jo.getRow().size() else {})
+
+
+def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """:func:`materialize`, and aggregates of the rows that cost no second job."""
+    rows, measures = observed(rows, **metrics)
+    return materialize(rows), measures()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block."""

@@ -1,15 +1,21 @@
-"""Control tables of incremental loads: which hour folders are done, and how far each table is loaded."""
+"""Control tables of incremental loads: which hour folders are done, and how far each table is loaded.
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+They have a row per hour or per table, however much data arrives, so a load holds them and writes them back whole.
+"""
+
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from threading import Lock
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trayline.operators.merge import Policy
-from trayline.operators.reshape import union_labelled
-from trayline.session import map_concurrently
+from trayline.operators.reshape import local_rows
+from trayline.session import map_concurrently, observed, run_concurrently
+from trayline.sources.bucketed import BucketedSpec
 from trayline.sources.warehouse import TableSpec, Warehouse
 
 LOAD_MARKS = TableSpec("load_marks", ("table_name",))
@@ -17,66 +23,115 @@ LOAD_MARKS = TableSpec("load_marks", ("table_name",))
 # Files keep arriving in a folder for this many hours.
 OPEN_HOURS = 2
 
+# A frequent-items sketch counts exactly until it is full. This one has room for a century of hours.
+_FOLDER_COUNTS = "to_json(map_from_entries(approx_top_k(bronze_folderpath, 1000000, 1000000)))"
+_REGISTRY_COLUMNS = "bronze_folderpath string, file_count long, status string, run_number int, files_read long"
+_MARK_COLUMNS = "table_name string, mark long, table_version int, rows_written long"
+# Loads that run side by side share the table of marks.
+_MARKING = Lock()
+
+
+def in_folders(folders: Iterable[str]) -> Column:
+    """A condition for the rows of some hour folders. It reaches the scan, which skips the files of other hours."""
+    quoted = ", ".join("'" + folder.replace("\\", "\\\\").replace("'", "\\'") + "'" for folder in folders)
+    return F.expr(f"bronze_folderpath IN ({quoted})" if quoted else "false")
+
 
 @dataclass(frozen=True)
-class HourFolders:
-    """Hour folders with their file counts. There is one per hour, however much data arrives."""
+class Deliveries:
+    """The ``rows`` of a feed, and the files in each of its hour folders if their ingest has registered them."""
+
+    rows: DataFrame
+    registered: Mapping[str, int] | None = None
+
+    def file_counts(self) -> Mapping[str, int]:
+        """The size of each hour folder. Only a feed without a registry is read for it."""
+        if self.registered is not None:
+            return self.registered
+        return dict(self.rows.groupBy("bronze_folderpath").count().collect())
+
+    def only(self, folder: str | None) -> "Deliveries":
+        """The deliveries of one folder; all without one."""
+        if not folder:
+            return self
+        registered = self.registered and {path: count for path, count in self.registered.items() if path == folder}
+        return Deliveries(self.rows.where(in_folders([folder])), registered)
+
+
+class FolderEntry(NamedTuple):
+    """What a load knows of an hour. ``files_read`` exceeds ``file_count`` where files had to be read again."""
+
+    file_count: int = 0
+    status: str = "pending"
+    run_number: int = 0
+    files_read: int = 0
 
-    file_counts: Mapping[str, int]
 
-    def __bool__(self) -> bool:
-        return bool(self.file_counts)
+def _held(warehouse: Warehouse, spec: TableSpec, entry: type) -> dict:
+    rows = [row.asDict() for row in warehouse[spec].read().collect()] if warehouse[spec].exists else []
+    return {row.pop(spec.keys[0]): entry(**row) for row in rows}
 
-    def frame(self, spark: SparkSession) -> DataFrame:
-        """The folders as rows of ``bronze_folderpath`` and ``file_count``."""
-        paths, counts = pa.array(self.file_counts, pa.string()), pa.array(self.file_counts.values(), pa.int64())
-        return spark.createDataFrame(pa.table({"bronze_folderpath": paths, "file_count": counts}))
 
-    def select(self, deliveries: DataFrame) -> DataFrame:
-        """The deliveries in these folders. The range test reaches the scan, which skips older files."""
-        if not self:
-            return deliveries.limit(0)
-        in_range = F.col("bronze_folderpath").between(min(self.file_counts), max(self.file_counts))
-        folders = F.broadcast(self.frame(deliveries.sparkSession))
-        return deliveries.where(in_range).join(folders, "bronze_folderpath", "left_semi")
+def _write_back(warehouse: Warehouse, spec: TableSpec, columns: str, entries: Mapping[str, tuple]) -> None:
+    records = [(key, *entry) for key, entry in sorted(entries.items())]
+    warehouse[spec].replace(local_rows(warehouse.spark, columns, records).coalesce(1))
 
 
 class FolderRegistry:
     """The hour folders that one load has taken. A folder is recorded only after all its rows are stored."""
 
     def __init__(self, warehouse: Warehouse, load: str):
-        self._spark = warehouse.spark
-        self.table = warehouse[registry_spec(load)]
-        self.is_new = not self.table.exists
-        entries = [] if self.is_new else self.table.read().collect()
-        self.completed = {entry.bronze_folderpath: entry.file_count for entry in entries if entry.status == "completed"}
-        self.run_number = 1 + max((entry.run_number for entry in entries), default=0)
-
-    def pending(self, deliveries: DataFrame, folder: str | None = None) -> HourFolders:
-        """The folders of ``deliveries``, or just ``folder``, that are not completed or have grown since."""
-        if folder:
-            deliveries = deliveries.where(F.col("bronze_folderpath") == folder)
-        counts = deliveries.groupBy("bronze_folderpath").count().collect()
-        return HourFolders({path: count for path, count in counts if count > self.completed.get(path, 0)})
-
-    def record(self, *taken: HourFolders, still_open: Collection[str] = ()) -> None:
-        """Mark folders as 'completed'. Those ``still_open`` are 'open', empty ones 'not found'; both stay pending."""
-        folders = HourFolders({path: count for part in taken for path, count in part.file_counts.items()})
-        status = F.when(F.col("file_count") == 0, "not found")
-        status = status.when(F.col("bronze_folderpath").isin(list(still_open)), "open").otherwise("completed")
-        entries = folders.frame(self._spark).coalesce(1)
-        self.table.upsert(entries.withColumns({"status": status, "run_number": F.lit(self.run_number)}))
-
-    def load_pending(self, load: Callable[..., object], *feeds: DataFrame) -> None:
-        """Call ``load`` with the pending deliveries of each feed, then record their folders.
-
-        With nothing pending, nothing is written. Only a first run goes ahead anyway, to create its tables.
+        self.warehouse, self.load = warehouse, load
+        self.is_new = not warehouse[registry_spec(load)].exists
+        self.entries: dict[str, FolderEntry] = _held(warehouse, registry_spec(load), FolderEntry)
+        self.run_number = 1 + max((entry.run_number for entry in self.entries.values()), default=0)
+
+    @property
+    def completed(self) -> dict[str, int]:
+        """The file count of each completed folder."""
+        return {folder: entry.file_count for folder, entry in self.entries.items() if entry.status == "completed"}
+
+    def pending(self, deliveries: Deliveries) -> dict[str, int]:
+        """The folders of ``deliveries`` that are not completed or have changed in size since, with their sizes."""
+        return dict(sorted(deliveries.file_counts().items() - self.completed.items()))
+
+    def enter(self, entries: Mapping[str, FolderEntry]) -> None:
+        """Store new and changed entries."""
+        self.entries |= entries
+        _write_back(self.warehouse, registry_spec(self.load), _REGISTRY_COLUMNS, self.entries)
+        self.is_new = False
+
+    def record(self, *taken: Mapping[str, int]) -> None:
+        """Mark folders of these sizes as completed."""
+        sizes = {folder: count for part in taken for folder, count in part.items()}
+        self.enter({folder: FolderEntry(count, "completed", self.run_number, count) for folder, count in sizes.items()})
+
+    def load_pending(self, load: Callable[..., object], *feeds: Deliveries) -> None:
+        """Call ``load`` with the pending rows of each feed, then record their folders.
+
+        With nothing pending, nothing is written. A first run takes everything, so it need not wait for the folders.
         """
-        pending = map_concurrently(self._spark, self.pending, feeds)
-        if any(pending) or self.is_new:
-            load(*(folders.select(feed) for folders, feed in zip(pending, feeds)))
+        spark = self.warehouse.spark
+        if self.is_new:
+            steps = [partial(load, *(feed.rows for feed in feeds)), *(feed.file_counts for feed in feeds)]
+            self.record(*run_concurrently(spark, steps)[1:])
+        elif any(pending := map_concurrently(spark, self.pending, feeds)):
+            load(*(feed.rows.where(in_folders(folders)) for folders, feed in zip(pending, feeds)))
             self.record(*pending)
 
+    def load_in_one_pass(self, write: Callable[[DataFrame], object], feed: Deliveries) -> None:
+        """:meth:`load_pending` for a load that is a single ``write``, during which a first run counts its folders.
+
+        A retried task can count twice, and a plan that turns out empty counts nothing. Either only leaves a
+        folder with a wrong size, and so pending for the next run.
+        """
+        if not self.is_new:
+            self.load_pending(write, feed)
+            return
+        rows, seen = observed(feed.rows, folders=F.expr(_FOLDER_COUNTS))
+        write(rows)
+        self.record(json.loads(seen().get("folders", "{}")))
+
 
 def with_arrival_folder(rows: DataFrame, entity: str, arrival: Column) -> DataFrame:
     """For a feed that comes without folders, let the hour of ``arrival`` stand in for one."""
@@ -89,32 +144,46 @@ def registry_spec(load: str) -> TableSpec:
     return TableSpec(f"registry_{load}", ("bronze_folderpath",))
 
 
+class _Mark(NamedTuple):
+    mark: int | None = None
+    table_version: int = 0
+    rows_written: int = 0
+
+    def raised(self, mark: int | None, **changes: int) -> "_Mark":
+        return self._replace(mark=max({self.mark, mark} - {None}, default=None), **changes)
+
+
 def stored_mark(warehouse: Warehouse, table_name: str) -> int | None:
     """A table's load mark in epoch seconds; None before its first load."""
-    marks = warehouse[LOAD_MARKS]
-    entry = marks.read().where(F.col("table_name") == table_name).first() if marks.exists else None
-    return entry.mark if entry else None
+    return _held(warehouse, LOAD_MARKS, _Mark).get(table_name, _Mark()).mark
+
+
+def _change_marks(warehouse: Warehouse, changes: Mapping[str, Callable[[_Mark], _Mark]]) -> None:
+    with _MARKING:
+        marks = _held(warehouse, LOAD_MARKS, _Mark)
+        marks |= {name: change(marks.get(name, _Mark())) for name, change in changes.items()}
+        _write_back(warehouse, LOAD_MARKS, _MARK_COLUMNS, marks)
 
 
 def raise_marks(warehouse: Warehouse, marks: DataFrame) -> None:
-    """Store rows of ``table_name`` and ``mark``. A mark never falls."""
-    warehouse[LOAD_MARKS].upsert(marks, Policy(default=F.greatest))
+    """Store one row of ``table_name`` and ``mark`` per table. A mark never falls."""
+    _change_marks(warehouse, {row.table_name: partial(_Mark.raised, mark=row.mark) for row in marks.collect()})
 
 
-def advance_marks(warehouse: Warehouse, specs: Sequence[TableSpec]) -> None:
-    """Raise each table's mark to its greatest stored version.
+def advance_marks(warehouse: Warehouse, specs: Sequence[TableSpec | BucketedSpec]) -> None:
+    """Raise each table's mark to its greatest stored version, and note how many rows this job wrote to it.
 
-    Only rows written since the mark was last set are read, so the cost does not grow with the
-    table, and a run that stopped between its rows and its mark is caught up by the next one.
+    Both were observed during the writes. Rows are read only to catch up on a job that stopped before its marks.
     """
-    marks = warehouse[LOAD_MARKS]
-    entries = [row.asDict() for row in marks.read().collect()] if marks.exists else []
-    marked_at = {entry["table_name"]: entry.get("table_version") for entry in entries}
-
-    def unmarked_versions(spec: TableSpec) -> DataFrame:
-        table = warehouse[spec]
-        rows = table.read(after_version=marked_at.get(spec.name) or 0)
-        return rows.selectExpr(f"{table.version} AS table_version", f"{spec.mark} AS mark")
 
-    versions = union_labelled({spec.name: unmarked_versions(spec) for spec in specs}, "table_name")
-    raise_marks(warehouse, versions.groupBy("table_name", "table_version").agg(F.max("mark").alias("mark")))
+    def advanced(spec: TableSpec | BucketedSpec, entry: _Mark) -> _Mark:
+        table, writes = warehouse[spec], warehouse.run.writes[spec.name]
+        for write in writes:
+            if write.before == entry.table_version:
+                entry = entry.raised(write.mark, table_version=write.after)
+        if entry.table_version != (version := table.version):
+            unmarked = table.read(entry.table_version or 0) if isinstance(spec, TableSpec) else table.read()
+            entry = entry.raised(unmarked.selectExpr(f"max({spec.mark})").first()[0], table_version=version)
+        return entry._replace(rows_written=sum(write.row_count for write in writes))
+
+    _change_marks(warehouse, {spec.name: partial(advanced, spec) for spec in specs})

@@ -1,19 +1,25 @@
 """The source feeds."""
 
+from collections import Counter
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trayline.session import tune
+from trayline.sources.bookkeeping import Deliveries, FolderRegistry
 from trayline.sources.files import Files
 from trayline.sources.schemas import FEED_SCHEMAS
 from trayline.sources.warehouse import Warehouse
 
 HOUR_FORMAT = "%Y/%m/%d/%H"
 
+# The registries of the jobs that fill a feed's intake table, from raw files and from compacted ones.
+INGESTS = {"order_docs": ("order_files", "landed_orders"), "device_events": ("event_files", "landed_events")}
+
 # The column that tells when a row arrived, and its SQL value at a given hour. Other feeds are always read whole.
 _ARRIVAL = {
     "order_docs": ("bronze_folderpath", "'orders/raw/{:%Y/%m/%d/%H}'"),
@@ -24,6 +30,11 @@ _ARRIVAL = {
 }
 
 
+def hour_of(folder: str) -> str:
+    """The ``yyyy/MM/dd/HH`` of an hour folder."""
+    return folder.rpartition("/raw/")[2]
+
+
 @dataclass
 class Feeds:
     """The feeds in ``folder``, optionally only what arrived ``before`` or ``since`` an hour (``yyyy/MM/dd/HH``).
@@ -55,14 +66,38 @@ class Feeds:
             rows = rows.where(f"{column} >= {start} OR {column} IS NULL")
         return rows
 
+    def _intake_of(self, name: str) -> Warehouse | None:
+        if self.intake and name in INGESTS:
+            return self.intake
+        is_table = not self._files.exists(f"{name}.parquet") and self._files.exists(name)
+        return Warehouse(self.spark, self.folder) if is_table else None
+
     def _whole(self, name: str) -> DataFrame:
-        if self.intake and name in ("order_docs", "device_events"):
-            warehouse = self.intake
-        elif not self._files.exists(f"{name}.parquet") and self._files.exists(name):
-            warehouse = Warehouse(self.spark, self.folder)
-        else:
+        intake = self._intake_of(name)
+        if not intake:
             return self.spark.read.schema(FEED_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
-        return warehouse.find(name).read().to(StructType.fromDDL(FEED_SCHEMAS[name]))
+        rows = intake.find(name).read()
+        if name in INGESTS:
+            # Spelt from the partition column, a condition on the folder prunes whole partitions.
+            prefix = _ARRIVAL[name][1].strip("'").partition("{")[0]
+            hour = F.regexp_replace(F.col("folder_hour").cast("string"), "(.{4})(..)(..)(..)", f"{prefix}$1/$2/$3/$4")
+            rows = rows.withColumn("bronze_folderpath", hour)
+        return rows.to(StructType.fromDDL(FEED_SCHEMAS[name]))
+
+    def deliveries(self, name: str) -> Deliveries:
+        """The order or event feed, with its hour folders if an ingest has registered them.
+
+        The registries are read before the rows, so an ingest that is still running can only add to what they say.
+        """
+        intake = self._intake_of(name)
+        if not intake:
+            return Deliveries(self.read(name))
+        registered = Counter()
+        for ingest in INGESTS[name]:
+            for folder, entry in FolderRegistry(intake, ingest).entries.items():
+                if (self.since or "") <= hour_of(folder) and not (self.before and self.before <= hour_of(folder)):
+                    registered[folder] += entry.files_read
+        return Deliveries(self.read(name), +registered)
 
     def arrived_since(self, hour: str | None) -> "Feeds":
         """The feeds from an hour on: the place to look for new deliveries, but never to look anything up."""

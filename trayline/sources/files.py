@@ -1,30 +1,20 @@
 """The few file-system calls that DataFrames cannot make, through the session's Hadoop connectors."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 _SEPARATOR = "\0"
 
 
-def _as_sequence(jvm, java_array):
-    return getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(java_array)
-
-
 def _strings(jvm, java_array) -> list[str]:
     """A Java array as text, fetched in one call instead of several per element."""
-    joined = _as_sequence(jvm, java_array).mkString(_SEPARATOR)
+    joined = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(java_array).mkString(_SEPARATOR)
     return joined.split(_SEPARATOR) if joined else []
 
 
-def input_files(scan: DataFrame) -> DataFrame:
-    """The ``path`` of every file that a scan was planned from, empty ones included. The list stays in the JVM."""
-    spark = scan.sparkSession
-    paths = _as_sequence(spark._jvm, scan._jdf.inputFiles())
-    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
-    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark).toDF("path")
-
-
 class Files:
     """Paths below ``root``, on whichever file system Spark would use for it."""
 
@@ -93,3 +83,13 @@ class Files:
         self._system.mkdirs(folder)
         self._system.deleteOnExit(folder)
         return folder.toString()
+
+    @contextmanager
+    def temporary_folder(self, name: str) -> Iterator[str]:
+        """:meth:`make_temporary_folder` for a folder that is needed only inside the block."""
+        folder = self.make_temporary_folder(name)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(name), True)
+            self._system.cancelDeleteOnExit(self._path(name))

@@ -2,28 +2,57 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import datetime, timedelta
+from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trayline.functions.payloads import STRICT_JSON, as_json_list
-from trayline.operators.reshape import no_rows
+from trayline.operators.reshape import local_rows, no_rows
 from trayline.session import materialize
-from trayline.sources.bookkeeping import OPEN_HOURS, FolderRegistry, HourFolders
-from trayline.sources.feeds import HOUR_FORMAT
-from trayline.sources.files import Files, input_files
+from trayline.sources.bookkeeping import OPEN_HOURS, FolderEntry, FolderRegistry, in_folders
+from trayline.sources.feeds import HOUR_FORMAT, hour_of
+from trayline.sources.files import Files
+from trayline.sources.listing import LISTED, OPENED, ChangedHours, list_changed, open_listed
+from trayline.sources.warehouse import Table, TableSpec
 
+RAW_ENTITIES = ("orders", "events")
 RATING_COLUMNS = ("menuitemid", "menuitemname", "average_rating", "rating_count", "rating_stddev")
 
-# Spark holds the listing of a file scan in memory, so a backlog is read in passes of about this many files.
-FILES_PER_PASS = 500_000
+BY_HOUR = {"partition_by": ("folder_hour",), "key_dates": ("folder_hour",)}
+
+# A backlog is stored and registered in passes of about this many files, so that a stop loses little.
+FILES_PER_PASS = 5_000_000
+# Files are spread over all cores, within these bounds for a task.
+FEWEST_FILES_PER_TASK, MOST_FILES_PER_TASK = 1_000, 20_000
 
 _ANY_HOUR = "/".join("[0-9]" * digits for digits in (4, 2, 2, 2))
-_DOCUMENT_PATH_SEGMENTS = len("entity/raw/yyyy/MM/dd/HH/name".split("/"))
+
+
+def ledger_spec(load: str) -> TableSpec:
+    """The table of the files that the load called ``load`` has taken, with the size that they had."""
+    return TableSpec(f"ledger_{load}", ("file_path", "size"), **BY_HOUR)
+
+
+def with_folder_hour(files: DataFrame) -> DataFrame:
+    """Add ``folder_hour``, the ``yyyyMMddHH`` of the folder, by which tables of files are partitioned."""
+    return files.withColumn("folder_hour", F.expr("int(replace(right(bronze_folderpath, 13), '/'))"))
+
+
+def _unread(listing: DataFrame, ledger: Table, folders: Sequence[str], whole_hours: bool) -> DataFrame:
+    """The listed files that the ledger lacks at their size, or all files of the hours that have such a one."""
+    if not (ledger.exists and folders):
+        return listing
+    hours = ", ".join(hour_of(folder).replace("/", "") for folder in folders)
+    unread = listing.join(ledger.read().where(f"folder_hour IN ({hours})"), list(ledger.spec.keys), "left_anti")
+    if whole_hours:
+        return listing.join(F.broadcast(unread.select("bronze_folderpath").distinct()), "bronze_folderpath")
+    return unread
 
 
 def in_passes(file_counts: Mapping[str, int]) -> Iterator[list[str]]:
-    """The folders in groups that one scan can list. No folders make one empty group."""
+    """The folders in groups of a bounded number of files, or of one folder. No folders make one empty group."""
     group, files = [], 0
     for folder, count in file_counts.items():
         if group and files + count > FILES_PER_PASS:
@@ -61,51 +90,67 @@ class Landing:
         take: Callable[[DataFrame, Sequence[str]], object],
         hours: Sequence[str] | None = None,
         again: bool = False,
+        whole_hours: bool = False,
     ) -> None:
-        """Call ``take`` with the :meth:`read_files` and names of the hours not completed, pass by pass.
+        """Call ``take``, pass by pass, with the :meth:`read_files` not taken yet and with their folders.
 
-        ``hours`` (``yyyy/MM/dd/HH``) narrows the choice, and ``again`` includes completed ones. The
-        newest hours are still filling, and reading a file can fail for a while. Such hours are taken
-        but stay open, so ``take`` must ignore files that it has seen before.
+        A ledger of files lets each be opened once, unless it grows or cannot be read. The newest hours, and
+        those with a failed read, stay open. A completed hour is only counted, and is listed again when a late
+        file has changed its count. ``hours`` (``yyyy/MM/dd/HH``) narrows the choice, ``whole_hours`` brings a
+        new file with all others of its hour, and ``again`` brings every file. After a stop, ``take`` may
+        see a file twice.
         """
-        expected = self.expected_folders(entity)
+        expected, ledger = self.expected_folders(entity), registry.warehouse[ledger_spec(registry.load)]
         first_open = min(expected[-OPEN_HOURS:], default="")
         if hours is not None:
             expected = sorted({_hour_folder(entity, datetime.strptime(hour, HOUR_FORMAT)) for hour in hours})
-        pending = [folder for folder in expected if again or folder not in registry.completed]
-        if not (pending or registry.is_new):
-            return
-        for folders in in_passes({folder: self.files.file_count(folder) for folder in pending}):
-            files = self.read_files(folders)
-            take(files, folders)
+        known = {} if again else registry.completed
+        listing = self.list_files({folder: known.get(folder) for folder in expected})
+        listed = dict(listing.groupBy("bronze_folderpath").count().collect())
+        pending = {folder: listed.get(folder, 0) for folder in expected if folder in listed or folder not in known}
+
+        def entry(folder: str, files_read: int = 0, has_failed: bool = False) -> FolderEntry:
+            status = "open" if has_failed or folder >= first_open else "completed"
+            old = registry.entries.get(folder, FolderEntry())
+            new = old._replace(file_count=pending[folder], status=status if pending[folder] else "not found")
+            new = new._replace(files_read=old.files_read + files_read)
+            return old if new == old else new._replace(run_number=registry.run_number)
+
+        for folders in in_passes(pending):
+            chosen = listing.where(in_folders(folders))
+            unread = chosen if again else _unread(chosen, ledger, folders, whole_hours)
+            files = self.read_files(unread, sum(pending[folder] for folder in folders))
             seen = files.groupBy("bronze_folderpath").agg(F.count("*"), F.bool_or("read_failed")).collect()
-            file_counts = dict.fromkeys(folders, 0) | {folder: count for folder, count, _ in seen}
-            still_open = [folder for folder, _, read_failed in seen if read_failed or folder >= first_open]
-            registry.record(HourFolders(file_counts), still_open=still_open)
-
-    def read_files(self, folders: Sequence[str]) -> DataFrame:
-        """One row per file in the hour folders: ``file_path``, ``body``, ``read_failed`` and ``bronze_folderpath``.
-
-        The body is null when reading fails or the file is not UTF-8 text. Missing and empty folders
-        give no rows. Each file is opened once, and no body is shuffled.
+            read = {folder: outcome for folder, *outcome in seen}
+            if read or registry.is_new:
+                take(files.drop("size"), sorted(read))
+                ledger.append(with_folder_hour(files.where("NOT read_failed")).select(*ledger.spec.keys, "folder_hour"))
+            entries = {folder: entry(folder, *read.get(folder, ())) for folder in folders}
+            if entries.items() - registry.entries.items() or registry.is_new:
+                registry.enter(entries)
+
+    def list_files(self, known_counts: Mapping[str, int | None]) -> DataFrame:
+        """The ``file_path`` and ``size`` of the files in those hour folders that differ from their known count."""
+        hours = local_rows(self.spark, "folder string, known_count long", known_counts.items())
+        return materialize(hours.mapInArrow(partial(list_changed, self.files.root), LISTED))
+
+    def stream_files(self, sweep_seconds: float) -> DataFrame:
+        """A stream that lists an hour folder anew whenever it has gained files, also one that has long closed."""
+        self.spark.dataSource.register(ChangedHours)
+        options = {"entities": ",".join(RAW_ENTITIES), "open_hours": OPEN_HOURS, "sweep_seconds": sweep_seconds}
+        return self.spark.readStream.format(ChangedHours.name()).load(root=self.files.root, **options)
+
+    def read_files(self, listing: DataFrame, file_count: int) -> DataFrame:
+        """Add ``body`` and ``read_failed`` to a listing of at most ``file_count`` files, spread evenly over tasks.
+
+        The body is null when reading fails or the file is not UTF-8 text. No body is shuffled.
         """
-        present = [f"{self.files.root}/{folder}" for folder in folders if self.files.exists(folder)]
-        if not present:
-            return no_rows(self.spark, "file_path string, body string, read_failed boolean, bronze_folderpath string")
-        reader = self.spark.read.format("binaryFile").options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
-        scan, path = reader.load(present), _relative("_metadata.file_path")
-        files = materialize(scan.selectExpr(path, "try_validate_utf8(string(content)) AS body", "false AS read_failed"))
-        # A scan skips empty and unreadable files in silence. Its listing names both, and a scan of paths
-        # alone, which opens nothing, tells them apart.
-        skipped = (
-            input_files(scan)
-            .selectExpr(_relative("path"))
-            .join(files, "file_path", "left_anti")
-            .join(scan.selectExpr(path, "true AS has_content"), "file_path", "left")
-            .selectExpr("file_path", "if(has_content, NULL, '') AS body", "has_content IS TRUE AS read_failed")
-        )
-        folder = F.substring_index("file_path", "/", _DOCUMENT_PATH_SEGMENTS - 1)
-        return files.union(materialize(skipped)).withColumn("bronze_folderpath", folder)
+        tasks = min(ceil(file_count / FEWEST_FILES_PER_TASK), self.spark.sparkContext.defaultParallelism)
+        tasks = max(tasks, ceil(file_count / MOST_FILES_PER_TASK), 1)
+        listed = listing.select("bronze_folderpath", "file_path", "size")
+        opened = listed.repartition(tasks, "file_path").mapInArrow(partial(open_listed, self.files.root), OPENED)
+        read = "try_validate_utf8(string(content)) AS body", "content IS NULL AS read_failed"
+        return materialize(opened.selectExpr(*listed.columns, *read))
 
     def read_ratings(self) -> DataFrame:
         """The records of ``ratings/*.csv`` as text. ``malformed`` holds those without exactly five fields."""
@@ -124,12 +169,6 @@ class Landing:
         return records.select("*", "_metadata.file_path")
 
 
-def _relative(uri: str) -> str:
-    """SQL for a document's path below the landing folder. In a URI path, unlike in a form, '+' is not a space."""
-    tail = f"substring_index({uri}, '/', {-_DOCUMENT_PATH_SEGMENTS})"
-    return f"url_decode(replace({tail}, '+', '%2B')) AS file_path"
-
-
 def parse_documents(files: DataFrame, fields: Sequence[tuple[str, str, str]]) -> DataFrame:
     """Add the declared (JSON key, column, type) ``fields`` of each ``body``; unknown keys are ignored.
 

@@ -10,20 +10,22 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import partial
 from itertools import count
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trayline.operators import merge
-from trayline.operators.reshape import no_rows
-from trayline.operators.skew import broadcast_if_few
+from trayline.operators.probing import BatchKeys, concerning
+from trayline.operators.reshape import no_rows, union_all
 from trayline.session import cached, run_concurrently, scratch_folder, tune
+from trayline.sources.bucketed import BucketedSpec, BucketedTable
 from trayline.sources.files import Files
+from trayline.sources.runs import STORED_AT, Run, measured
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -32,23 +34,6 @@ def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _sharing_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return merge.matching(stored, broadcast_if_few(batch.selectExpr(*keys)), keys)
-
-
-def dates_of(rows: DataFrame, date_columns: Sequence[str]) -> Column:
-    """A condition for the dates that occur in ``rows``, and for undated rows.
-
-    The distinct dates, of which a calendar has few, become literals that prune folders and files.
-    """
-    condition = F.lit(True)
-    if date_columns:
-        dates = rows.agg(*(F.collect_set(name) for name in date_columns)).first()
-        for name, values in zip(date_columns, dates):
-            condition &= F.col(name).isin(values) | F.isnull(name)
-    return condition
-
-
 @dataclass(frozen=True)
 class TableSpec:
     """Name, key and layout of a stored table.
@@ -56,6 +41,7 @@ class TableSpec:
     ``key_dates`` are calendar columns that follow from the key: looking for a key only reads the
     stored rows of the same dates. ``mark`` is the SQL for a row's version, in epoch seconds. A table
     with ``sort_by`` is too large to shuffle just for its layout: each task sorts and writes its own rows.
+    The rows of a ``stamped`` table carry the time at which they were first stored.
     """
 
     name: str
@@ -64,6 +50,7 @@ class TableSpec:
     key_dates: tuple[str, ...] = ()
     mark: str = "syscosmosts"
     sort_by: tuple[str, ...] = ()
+    stamped: bool = False
 
 
 @dataclass(frozen=True)
@@ -91,8 +78,9 @@ def _latest_version_file(files: Files, name: str) -> dict | None:
 class Table:
     """One stored table. Methods that write return the rows they wrote, read back from storage."""
 
-    def __init__(self, spark: SparkSession, files: Files, spec: TableSpec):
+    def __init__(self, spark: SparkSession, files: Files, spec: TableSpec, run: Run):
         self._spark = spark
+        self._run = run
         self._files = files
         self.spec = spec
         self.path = f"{files.root}/{spec.name}"
@@ -121,21 +109,18 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
-        return self._write(rows, _Version(self.version, StructType(), {}))
+        return self._write(self._stamped(rows), _Version(self.version, StructType(), {}))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows``. New columns widen the table; missing ones read as null."""
-        return self._write(rows, self._current())
+        return self._write(self._stamped(rows), self._current())
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Add the rows whose ``keys``, by default the table's, are not stored yet."""
         if not self.exists:
             return self.append(rows)
-        keys = keys or self.spec.keys
         with cached(rows):
-            stored = self.read().where(dates_of(rows, self.spec.key_dates)).selectExpr(*keys)
-            with cached(_sharing_keys(stored, rows, keys)) as known:
-                return self.append(merge.unseen(rows, broadcast_if_few(known), keys))
+            return self.append(BatchKeys(rows, keys or self.spec.keys, self.spec.key_dates).unstored(rows, self.read()))
 
     def upsert(
         self, rows: DataFrame, policy: merge.Policy = merge.OVERWRITE, derive: Transform = _unchanged
@@ -143,10 +128,11 @@ class Table:
         """Merge in one row per key, then let ``derive`` recompute the dependent columns."""
         if not self.exists:
             return self.append(derive(rows))
+        policy = replace(policy, rules={**policy.rules, STORED_AT: merge.keep})
         with cached(rows):
             return self.rewrite(
-                lambda stored: _sharing_keys(stored.where(dates_of(rows, self.spec.key_dates)), rows, self.spec.keys),
-                lambda stored: derive(merge.upsert(stored, rows, self.spec.keys, policy)),
+                BatchKeys(rows, self.spec.keys, self.spec.key_dates).among,
+                lambda stored: derive(merge.upsert(stored, self._stamped(rows), self.spec.keys, policy)),
             )
 
     def update(
@@ -160,19 +146,17 @@ class Table:
         keys = keys or self.spec.keys
 
         def affected(stored: DataFrame) -> DataFrame:
-            return merge.outdated(_sharing_keys(stored, changes, keys), changes, keys, policy)
+            return merge.outdated(concerning(stored, changes, keys), changes, keys, policy)
 
         with cached(changes):
             return self.rewrite(affected, lambda stored: derive(merge.update(stored, changes, keys, policy)))
 
-    def replace_keys(self, wanted: DataFrame, rows: DataFrame) -> DataFrame:
-        """Swap the stored rows that agree with a row of ``wanted`` in all its columns for ``rows``."""
+    def replace_keys(self, wanted: BatchKeys, rows: DataFrame) -> DataFrame:
+        """Swap the stored rows that have a ``wanted`` key for ``rows``."""
         if not self.exists:
             return self.append(rows)
-        return self.rewrite(
-            lambda stored: merge.matching(stored, wanted, wanted.columns),
-            lambda stored: merge.unseen(stored, wanted, wanted.columns).unionByName(rows, allowMissingColumns=True),
-        )
+        fresh = self._stamped(rows)
+        return self.rewrite(wanted.among, lambda stored: union_all([wanted.outside(stored), fresh]))
 
     def replace_where(self, condition: Column, rows: DataFrame) -> DataFrame:
         """Swap the stored rows that meet ``condition`` for those of ``rows`` that do, even if none do."""
@@ -230,43 +214,52 @@ class Table:
             return _Version(0, StructType(), {})
         return _Version(content["number"], StructType.fromJson(content["schema"]), content["folders"])
 
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        return self._run.stamped(rows) if self.spec.stamped else rows
+
     def _write(self, rows: DataFrame, base: _Version) -> DataFrame:
         name, partition_by, number = self.spec.name, self.spec.partition_by, base.number + 1
         batch = f"batch=v{number}-{uuid.uuid4().hex[:12]}"
-        if self.spec.sort_by:
-            rows = rows.sortWithinPartitions(*partition_by, *self.spec.sort_by)
-        elif partition_by:
+        if partition_by and not self.spec.sort_by:
             # Rebalancing gives each partition few files, yet splits a partition that is too large.
             rows = rows.hint("rebalance", *partition_by)
+        rows, measures = measured(rows, self.spec.mark)
+        if self.spec.sort_by:
+            rows = rows.sortWithinPartitions(*partition_by, *self.spec.sort_by)
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{batch}")
 
-        written = self._data_folders(batch)
         # Unpartitioned, even a write of no rows leaves a file. A table should not collect those.
-        if base.folders and not partition_by and self._scan(rows.schema, written).isEmpty():
-            written = []
+        written = self._data_folders(batch) if measures()["row_count"] else []
         added = [field for field in rows.schema if field.name not in base.schema.names]
         schema = StructType(base.schema.fields + added)
         folders = base.folders | dict.fromkeys(written, number)
         content = {"number": number, "partition_by": partition_by, "schema": schema.jsonValue(), "folders": folders}
         self._files.publish_text(_version_file(name, number), json.dumps(content))
+        self._run.note(name, base.number, number, measures())
         return self._scan(schema, [batch] if written else [])
 
 
 class Warehouse:
-    """The tables under one folder. Without a folder, a scratch warehouse for this application only."""
+    """The tables under one folder, as one job sees them. Without a folder, a scratch warehouse for this application.
+
+    Facts are stamped with ``run_at``, in UTC, which by default is now.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, run_at: datetime | None = None):
         self.spark = tune(spark)
+        self.run = Run(run_at)
         self._files = Files(spark, folder or scratch_folder(spark, "warehouse"))
         self.folder = self._files.root
 
-    def __getitem__(self, spec: TableSpec) -> Table:
-        return Table(self.spark, self._files, spec)
+    def __getitem__(self, spec: TableSpec | BucketedSpec) -> Table | BucketedTable:
+        kind = BucketedTable if isinstance(spec, BucketedSpec) else Table
+        return kind(self.spark, self._files, spec, self.run)
 
-    def find(self, name: str) -> Table:
+    def find(self, name: str) -> Table | BucketedTable:
         """A stored table by its name alone, for reading and upkeep."""
         content = _latest_version_file(self._files, name) or {}
-        return self[TableSpec(name, partition_by=tuple(content.get("partition_by", ())))]
+        plain = TableSpec(name, partition_by=tuple(content.get("partition_by", ())))
+        return self[BucketedSpec.stored(self._files, name) or plain]
 
     def insert_new(self, rows_by_table: Mapping[TableSpec, DataFrame]) -> None:
         """:meth:`Table.insert_new` for several tables side by side."""

@@ -14,12 +14,11 @@ from trayline.functions.numbers import zero_filled
 from trayline.jobs import job
 from trayline.operators.reshape import no_rows, union_all
 from trayline.session import map_concurrently
-from trayline.sources.bookkeeping import FolderRegistry
-from trayline.sources.landing import Landing
+from trayline.sources.bookkeeping import OPEN_HOURS, FolderRegistry
+from trayline.sources.feeds import hour_of
+from trayline.sources.landing import RAW_ENTITIES, Landing
 from trayline.sources.warehouse import Warehouse
 
-RAW_ENTITIES = ("orders", "events")
-
 # The registries and unfinished files of compaction, below the landing folder.
 _WORK_FOLDER = "_compaction"
 
@@ -78,25 +77,28 @@ def _summary(landing: Landing, files: DataFrame, hour_folders: Sequence[str]) ->
 
 @job
 def compact_hours(spark: SparkSession, landing_dir: str, hour_folders: Sequence[str] | None = None) -> DataFrame:
-    """Compact the given raw hour folders, or all pending ones, so that readers open a few files and not thousands.
+    """Compact the given raw hour folders, or all closed ones with new files, so that readers open few files.
 
     Each document becomes one line, valid or not. Unreadable files are counted and skipped, and the
-    raw files stay. Returns one row per hour taken that has files, checked against the lines read back.
+    raw files stay. An hour that is still filling is compacted only when named, as each run would add a
+    file to it. Returns one row per hour taken that has files, checked against the lines read back.
     """
     named = [folder.strip("/").partition("/raw/") for folder in hour_folders or ()]
     if any(entity not in RAW_ENTITIES for entity, _, _ in named):
         raise ValueError(f"Expected folders like orders/raw/2026/03/16/07, got {hour_folders}")
     landing = Landing(spark, landing_dir)
     registries = Warehouse(spark, f"{landing.files.root}/{_WORK_FOLDER}")
-    summaries = [_summary(landing, landing.read_files([]), [])]
+    summaries = [_summary(landing, no_rows(spark, "bronze_folderpath string, body string"), [])]
 
     def take(files: DataFrame, folders: Sequence[str]) -> None:
         compact(landing, files, folders)
         summaries.append(_summary(landing, files, folders))
 
     def take_entity(entity: str) -> None:
-        hours = [hour for name, _, hour in named if name == entity] if named else None
-        landing.take_pending(entity, FolderRegistry(registries, entity), take, hours, again=bool(named))
+        closed = [hour_of(folder) for folder in landing.expected_folders(entity)[:-OPEN_HOURS]]
+        hours = [hour for name, _, hour in named if name == entity] if named else closed
+        if hours:
+            landing.take_pending(entity, FolderRegistry(registries, entity), take, hours, bool(named), whole_hours=True)
 
     map_concurrently(spark, take_entity, RAW_ENTITIES)
     return union_all(summaries)

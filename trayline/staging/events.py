@@ -1,5 +1,7 @@
 """Sorting device events into kiosk events and order-failure incidents."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trayline.jobs import job
@@ -41,12 +43,8 @@ def route_device_events(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Stage one hour folder of events, or all pending ones, and return the staged events with their routes."""
-    events, warehouse = Feeds(spark, source_dir).device_events, Warehouse(spark, warehouse_dir)
-    registry = FolderRegistry(warehouse, EVENT_STAGING)
-    pending = registry.pending(events, folder)
-    if pending or registry.is_new:
-        stage_events(warehouse, pending.select(events))
-        registry.record(pending)
+    events, warehouse = Feeds(spark, source_dir).deliveries("device_events"), Warehouse(spark, warehouse_dir)
+    FolderRegistry(warehouse, EVENT_STAGING).load_pending(partial(stage_events, warehouse), events.only(folder))
     shown = ("eventcategory", "eventtype", "token", "eventinstant", "syscosmosts", "bronze_folderpath")
     return union_all(
         warehouse[table].read().selectExpr(f"'{route}' AS route", *table.keys, *shown)

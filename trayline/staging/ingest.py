@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trayline.functions.times import dateid, folder_hour
 from trayline.jobs import job
 from trayline.operators.reshape import union_all
 from trayline.session import cached
 from trayline.sources.bookkeeping import FolderRegistry
-from trayline.sources.landing import Landing, parse_documents
+from trayline.sources.landing import BY_HOUR, Landing, parse_documents, with_folder_hour
 from trayline.sources.schemas import EVENT_FIELDS, ORDER_FIELDS
 from trayline.sources.warehouse import TableSpec, Warehouse
 from trayline.staging.entities import IS_PLACED, IS_REAL, ORDER_ENTITIES, identified
@@ -22,13 +21,13 @@ SILVER = {
     entity.table: TableSpec(f"silver_{entity.table}", FILE_KEY, partition_by=("date", "hour"), key_dates=("date",))
     for entity in ORDER_ENTITIES
 }
-ORDER_FILES = TableSpec("order_files", FILE_KEY)
+ORDER_FILES = TableSpec("order_files", FILE_KEY, **BY_HOUR)
 BAD_ORDER_FILES = TableSpec("bad_order_files", FILE_KEY)
 BAD_EVENT_FILES = TableSpec("bad_event_files", FILE_KEY)
 
 # Whole documents by hour of arrival. They carry the names of the feeds, so that the loads can read them as such.
-ORDER_INTAKE = TableSpec("order_docs", FILE_KEY, partition_by=("folder_hour",), key_dates=("folder_hour",))
-EVENT_INTAKE = TableSpec("device_events", FILE_KEY, partition_by=("folder_hour",), key_dates=("folder_hour",))
+ORDER_INTAKE = TableSpec("order_docs", FILE_KEY, **BY_HOUR)
+EVENT_INTAKE = TableSpec("device_events", FILE_KEY, **BY_HOUR)
 
 
 def set_aside(files: DataFrame) -> DataFrame:
@@ -38,8 +37,7 @@ def set_aside(files: DataFrame) -> DataFrame:
 
 def taken_in(files: DataFrame) -> DataFrame:
     """The good ones of parsed files or lines, as rows of an intake table."""
-    documents = files.where("NOT is_bad").withColumn("arrival", folder_hour("bronze_folderpath"))
-    return documents.withColumn("folder_hour", dateid("arrival")).drop("body", "is_bad", "read_failed", "arrival")
+    return with_folder_hour(files.where("NOT is_bad")).drop("body", "is_bad", "read_failed")
 
 
 def _write_orders(warehouse: Warehouse, files: DataFrame) -> None:
@@ -47,7 +45,8 @@ def _write_orders(warehouse: Warehouse, files: DataFrame) -> None:
     judged = identified(files).selectExpr(
         "*", f"{outcome} AS outcome", "CAST(orderdateutc AS date) AS date", "hour(orderdateutc) AS hour"
     )
-    warehouse[ORDER_FILES].upsert(judged.select("file_path", "outcome", "transactionheaderid", "locationid"))
+    reported = ("file_path", "outcome", "transactionheaderid", "locationid", "folder_hour")
+    warehouse[ORDER_FILES].upsert(with_folder_hour(judged).select(*reported))
     orders, carry = judged.where("outcome = 'written'"), (*LINEAGE, "file_path", "date", "hour")
     flattened = {SILVER[entity.table]: entity.rows(orders, carry) for entity in ORDER_ENTITIES}
     warehouse.insert_new({ORDER_INTAKE: taken_in(files), **flattened, BAD_ORDER_FILES: set_aside(files)})
@@ -61,7 +60,7 @@ def ingest_orders(
     hours: Sequence[str] | None = None,
     again: bool = False,
 ) -> DataFrame:
-    """Flatten the order files of hours not yet completed into nine tables by order date and hour.
+    """Flatten the order files not taken yet into nine tables by order date and hour.
 
     Good files are also kept whole for the loads, and bad ones aside with their text. A file is
     written once however often it is read, while a document redelivered in another file is written
@@ -83,7 +82,7 @@ def order_file_report(warehouse: Warehouse) -> DataFrame:
         warehouse[spec].read().selectExpr("file_path", "date", "hour", f"'{table}' AS entity")
         for table, spec in SILVER.items()
     )
-    files = warehouse[ORDER_FILES].read()
+    files = warehouse[ORDER_FILES].read().drop("folder_hour")
     counted = [table for table in SILVER if table not in ("headers", "modifier_sessions")]
     return (
         files.join(written, "file_path", "left")
@@ -100,11 +99,11 @@ def ingest_events(
     hours: Sequence[str] | None = None,
     again: bool = False,
 ) -> DataFrame:
-    """Copy the event files of hours not yet completed into the intake table, payloads still as text.
+    """Copy the event files not taken yet into the intake table, payloads still as text.
 
     Without ``hours``, every hour from the first folder to the last is expected. An hour without
-    files is 'not found', and the newest ones stay 'open'; both are read next time too. ``again``
-    also looks for new files in completed hours. Returns one row per file.
+    files is 'not found', and the newest ones stay 'open'; both are listed next time too, as is
+    a completed hour that a late file has reached. ``again`` reads all files anew. Returns one row per file.
     """
     warehouse = Warehouse(spark, warehouse_dir)
 

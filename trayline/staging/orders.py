@@ -1,11 +1,14 @@
 """Fanning order documents out into the ten staging tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trayline.functions.numbers import money_sum
 from trayline.jobs import job
-from trayline.operators.merge import concerning, with_matches
+from trayline.operators.merge import with_matches
+from trayline.operators.probing import concerning
 from trayline.operators.ranking import first_per_key
 from trayline.operators.reshape import union_all
 from trayline.session import cached, map_concurrently
@@ -66,11 +69,7 @@ def distribute_order_entities(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Stage one hour folder of orders, or all pending ones, and return control totals by folder and entity."""
-    order_docs, warehouse = Feeds(spark, source_dir).order_docs, Warehouse(spark, warehouse_dir)
-    registry = FolderRegistry(warehouse, ORDER_STAGING)
-    pending = registry.pending(order_docs, folder)
-    if pending or registry.is_new:
-        stage_documents(warehouse, pending.select(order_docs))
-        registry.record(pending)
+    order_docs, warehouse = Feeds(spark, source_dir).deliveries("order_docs"), Warehouse(spark, warehouse_dir)
+    FolderRegistry(warehouse, ORDER_STAGING).load_pending(partial(stage_documents, warehouse), order_docs.only(folder))
     totals = (F.count("*").alias("row_count"), money_sum("amount").alias("amount"))
     return staged_rows(warehouse).groupBy("bronze_folderpath", "entity").agg(*totals)

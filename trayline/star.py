@@ -199,7 +199,7 @@ class Star:
     def funnels(self) -> DataFrame:
         """Funnel milestones by session and device."""
         if self._has_run(EVENT_LOAD):
-            return self.warehouse[funnel.FUNNELS].read()
+            return funnel.RUNNING_FUNNELS.read(self.warehouse)
         return funnel.funnel_milestones(self.feeds.device_events)
 
     @cached_property

@@ -1,53 +1,41 @@
-"""Streaming loads of orders, events and readings. Each returns the state of its table when it stops."""
+"""Streaming loads of orders, events and readings. Each returns the state of its table when it stops.
+
+``state_seconds`` sets how long a key stays in the state store. It changes the work done, and never a result.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trayline.facts import timings
-from trayline.facts.devices import HOURLY_PEAKS, load_peaks, stored_peaks
-from trayline.facts.events import EVENT_KEY, EVENT_SORT_KEY, event_table, with_event_dates, with_event_identity
-from trayline.facts.funnel import FUNNEL_KEY, FUNNEL_MILESTONES, FUNNELS, load_funnels
-from trayline.facts.milestones import combining
-from trayline.facts.orders import order_deliveries
-from trayline.facts.timings import PAGE_MILESTONES, SESSION_KEY
-from trayline.functions.times import epoch_date
+from trayline.facts.devices import HOURLY_PEAKS, RUNNING_PEAKS, peak_rows, stored_peaks
+from trayline.facts.events import EVENT_DATES, EVENT_KEY, with_event_dates, with_event_identity
+from trayline.facts.funnel import FUNNEL_KEY, FUNNEL_MILESTONES, FUNNELS, RUNNING_FUNNELS, funnel_milestones
 from trayline.jobs import job
-from trayline.operators.ranking import first_per_key
 from trayline.operators.reshape import union_all
-from trayline.session import cached
-from trayline.sources.warehouse import TableSpec, Warehouse
-from trayline.staging.entities import ORDER_KEY
+from trayline.session import materialize
+from trayline.sources.bucketed import KEY_DIGEST, BucketedSpec
+from trayline.sources.warehouse import Warehouse
 from trayline.staging.events import kiosk_events
 from trayline.staging.orders import CLAIMS, stage_documents, staged_documents
-from trayline.streaming.runner import follow, read_inbox
-
-DISTINCT_EVENTS = event_table("distinct_events")
-ORDER_TIMINGS = TableSpec("order_timings", ORDER_KEY, partition_by=("received_date",))
+from trayline.streaming.runner import STATE_SECONDS, follow, read_inbox, with_arrival
 
+DISTINCT_EVENTS = BucketedSpec("distinct_events", EVENT_KEY, "event_month", EVENT_DATES)
 
-def _milestone_events(spark: SparkSession, events_dir: str) -> DataFrame:
-    """A micro-batch hides the later steps from the scan, so the unused columns are dropped here."""
-    events = kiosk_events(read_inbox(spark, "device_events", events_dir), "token <> ''")
-    return events.drop("eventdata", "summary", "devicename", "companyid", "id", "syscosmosticks")
 
+def with_first_sightings(events: DataFrame, state_seconds: int) -> DataFrame:
+    """A stream's deliveries, and a row that ``is_sighting`` for each key that has not been seen lately.
 
-def append_distinct_events(warehouse: Warehouse, events: DataFrame) -> None:
-    """Append the first delivery of each event that is not stored yet."""
-    first = first_per_key(with_event_identity(events), EVENT_SORT_KEY, ["bronze_folderpath", "id"])
-    warehouse[DISTINCT_EVENTS].insert_new(with_event_dates(first))
+    Only digests pass through the state store. It keeps an arbitrary one of a batch's copies, and the earliest counts.
+    """
+    deliveries = DISTINCT_EVENTS.with_digest(with_event_dates(with_event_identity(events)))
+    fresh = with_arrival(deliveries.select(*KEY_DIGEST), state_seconds).dropDuplicatesWithinWatermark(list(KEY_DIGEST))
+    return union_all([deliveries, fresh.selectExpr(*KEY_DIGEST, "true AS is_sighting")])
 
 
-def merge_order_timings(warehouse: Warehouse, arrivals: DataFrame) -> None:
-    """Apply a batch of ``event`` and ``document`` records: events move stored orders, then new orders are added."""
-    table = warehouse[ORDER_TIMINGS]
-    with cached(timings.session_pages(arrivals.select("event.*"))) as arrived:
-        timings.load_session_pages(warehouse, arrived)
-        if table.exists:
-            milestones = arrived.select(*SESSION_KEY, *PAGE_MILESTONES)
-            table.update(milestones, SESSION_KEY, combining(PAGE_MILESTONES), derive=timings.with_durations)
-    documents = arrivals.where("document IS NOT NULL").select("document.*")
-    sessions = timings.stored_pages(warehouse, documents)
-    orders = timings.with_page_timings(first_per_key(documents, ORDER_KEY, ["bronze_folderpath"]), sessions)
-    table.insert_new(orders.withColumn("received_date", epoch_date("syscosmosts")))
+def append_distinct_events(warehouse: Warehouse, batch: DataFrame, _number: int) -> None:
+    """Append the first delivery of each newly sighted event, unless the table has it from longer ago."""
+    batch = materialize(batch)
+    sighted = batch.where("is_sighting IS NULL").join(batch.where("is_sighting"), list(KEY_DIGEST), "left_semi")
+    if not sighted.isEmpty() or not warehouse[DISTINCT_EVENTS].exists:
+        warehouse[DISTINCT_EVENTS].insert_first(sighted.drop("is_sighting", *KEY_DIGEST), ["bronze_folderpath", "id"])
 
 
 @job
@@ -55,57 +43,54 @@ def follow_order_entities(
     spark: SparkSession, orders_dir: str, warehouse_dir: str, interval: str | None = None
 ) -> DataFrame:
     """Fan each arriving order document out into the ten staging tables, once."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    follow(read_inbox(spark, "order_docs", orders_dir), warehouse, CLAIMS, stage_documents, interval)
+    warehouse, documents = Warehouse(spark, warehouse_dir), read_inbox(spark, "order_docs", orders_dir)
+    follow(documents, warehouse, CLAIMS, lambda target, batch, _: stage_documents(target, batch), interval)
     return staged_documents(warehouse)
 
 
 @job
 def follow_distinct_events(
-    spark: SparkSession, events_dir: str, warehouse_dir: str, interval: str | None = None
+    spark: SparkSession,
+    events_dir: str,
+    warehouse_dir: str,
+    interval: str | None = None,
+    state_seconds: int = STATE_SECONDS,
 ) -> DataFrame:
     """Keep each arriving kiosk event once, however late and under whatever id it is sent again."""
     warehouse = Warehouse(spark, warehouse_dir)
-    events = kiosk_events(read_inbox(spark, "device_events", events_dir))
+    events = with_first_sightings(kiosk_events(read_inbox(spark, "device_events", events_dir)), state_seconds)
     follow(events, warehouse, DISTINCT_EVENTS, append_distinct_events, interval)
     return warehouse[DISTINCT_EVENTS].read().selectExpr(*EVENT_KEY, "bronze_folderpath AS first_folder", "id")
 
 
 @job
 def follow_hourly_peaks(
-    spark: SparkSession, readings_dir: str, warehouse_dir: str, interval: str | None = None
+    spark: SparkSession,
+    readings_dir: str,
+    warehouse_dir: str,
+    interval: str | None = None,
+    state_seconds: int = STATE_SECONDS,
 ) -> DataFrame:
     """Keep every device's hourly CPU and memory peaks current as readings arrive, in any order."""
     warehouse = Warehouse(spark, warehouse_dir)
-    follow(read_inbox(spark, "device_readings", readings_dir), warehouse, HOURLY_PEAKS, load_peaks, interval)
+    readings = with_arrival(read_inbox(spark, "device_readings", readings_dir), state_seconds)
+    peaks = peak_rows(readings, "arrival").drop("arrival")
+    follow(peaks, warehouse, HOURLY_PEAKS, RUNNING_PEAKS.add, interval, "update")
     return stored_peaks(warehouse)
 
 
 @job
 def follow_session_funnel(
-    spark: SparkSession, events_dir: str, warehouse_dir: str, interval: str | None = None
+    spark: SparkSession,
+    events_dir: str,
+    warehouse_dir: str,
+    interval: str | None = None,
+    state_seconds: int = STATE_SECONDS,
 ) -> DataFrame:
     """Build up each session's funnel as its events arrive, in any order."""
     warehouse = Warehouse(spark, warehouse_dir)
-    follow(_milestone_events(spark, events_dir), warehouse, FUNNELS, load_funnels, interval)
+    events = with_arrival(read_inbox(spark, "device_events", events_dir), state_seconds)
+    sessions = funnel_milestones(events, "arrival").drop("arrival")
+    follow(sessions, warehouse, FUNNELS, RUNNING_FUNNELS.add, interval, "update")
     durations = ("starttocheckout", "checkouttoend", "totalordertime")
-    return warehouse[FUNNELS].read().select(*FUNNEL_KEY, *FUNNEL_MILESTONES, *durations)
-
-
-@job
-def follow_order_timings(
-    spark: SparkSession, orders_dir: str, events_dir: str, warehouse_dir: str, interval: str | None = None
-) -> DataFrame:
-    """Store each order as it arrives and complete its page timings from events, whichever stream runs ahead.
-
-    Both streams feed one query, so that the table has one writer and one saved position.
-    """
-    warehouse = Warehouse(spark, warehouse_dir)
-    orders = order_deliveries(read_inbox(spark, "order_docs", orders_dir)).selectExpr(
-        *ORDER_KEY, "ordersessionid", "totals.total AS ordertotal", "syscosmosts", "bronze_folderpath"
-    )
-    events = _milestone_events(spark, events_dir)
-    arrivals = union_all([orders.selectExpr("struct(*) AS document"), events.selectExpr("struct(*) AS event")])
-    follow(arrivals, warehouse, ORDER_TIMINGS, merge_order_timings, interval)
-    stored = warehouse[ORDER_TIMINGS].read()
-    return stored.select(*ORDER_KEY, "ordersessionid", "ordertotal", *PAGE_MILESTONES, "totalordertime")
+    return RUNNING_FUNNELS.read(warehouse).select(*FUNNEL_KEY, *FUNNEL_MILESTONES, *durations)

@@ -1,19 +1,28 @@
-"""Running a merge for every micro-batch of a file stream.
+"""Running a merge for every micro-batch of a stream.
 
-Kiosks resend events days late and their clocks are unreliable, so a watermark would drop real
-rows. The state therefore lives in the stored tables instead of the state store: every batch is an
-idempotent merge, which also makes a retried batch harmless.
+Kiosks resend events days late and their clocks are unreliable, so a watermark on event time would drop real
+rows. State is therefore kept by time of arrival, on which no row is ever late, and only spares the stored
+tables work. Every batch is an idempotent merge into them, which also makes a retried batch harmless.
 """
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trayline.operators.reshape import no_rows
+from trayline.session import scoped_scratch
+from trayline.sources.bucketed import BucketedSpec
 from trayline.sources.schemas import FEED_SCHEMAS
 from trayline.sources.warehouse import TableSpec, Warehouse
 
 MAX_BATCH_BYTES = 256 * 1024**3
+STATE_SECONDS = 3600
+
+_BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
+_STARTING = Lock()
 
 
 def read_inbox(spark: SparkSession, feed: str, inbox_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
@@ -22,28 +31,52 @@ def read_inbox(spark: SparkSession, feed: str, inbox_dir: str, max_batch_bytes:
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes).parquet(inbox_dir)
 
 
+def with_arrival(stream: DataFrame, seconds: int) -> DataFrame:
+    """Add ``arrival``, the period of so many seconds in which a row is processed. State lasts about two periods."""
+    period = F.expr(f"timestamp_seconds(unix_seconds(current_timestamp()) DIV {seconds} * {seconds})")
+    return stream.withColumn("arrival", period).withWatermark("arrival", f"{seconds} seconds")
+
+
+def progress_folder(warehouse: Warehouse, target: TableSpec | BucketedSpec) -> str:
+    """Where the stream that fills ``target`` saves its position and state."""
+    return f"{warehouse.folder}/_progress/{target.name}"
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start without empty batches. No output waits for a watermark, and expired state can go when rows arrive."""
+    with _STARTING:
+        chosen = spark.conf.get(_BATCHES_WITHOUT_DATA)
+        spark.conf.set(_BATCHES_WITHOUT_DATA, False)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(_BATCHES_WITHOUT_DATA, chosen)
+
+
 def follow(
     stream: DataFrame,
     warehouse: Warehouse,
-    target: TableSpec,
-    merge_batch: Callable[[Warehouse, DataFrame], object],
+    target: TableSpec | BucketedSpec,
+    merge_batch: Callable[[Warehouse, DataFrame, int], object],
     interval: str | None = None,
+    output_mode: str = "append",
 ) -> None:
-    """Merge the stream into the warehouse, resuming from the progress saved for ``target``.
+    """Merge the stream's numbered batches into the warehouse, resuming from the progress saved for ``target``.
 
     With an ``interval`` such as '1 minute' this runs until stopped. Without one it takes what has
-    arrived and returns, leaving an empty table if nothing ever has.
+    arrived and returns, leaving an empty table if nothing ever has. A batch's scratch files go with it.
     """
 
-    def on_batch(batch: DataFrame, _number: int) -> None:
-        merge_batch(Warehouse(batch.sparkSession, warehouse.folder), batch)
+    def on_batch(batch: DataFrame, number: int) -> None:
+        with scoped_scratch(batch.sparkSession):
+            merge_batch(Warehouse(batch.sparkSession, warehouse.folder), batch, number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    progress = f"{warehouse.folder}/_progress/{target.name}"
-    query = stream.writeStream.foreachBatch(on_batch).trigger(**trigger).start(checkpointLocation=progress)
+    writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
+    query = _start(stream.sparkSession, writer.option("checkpointLocation", progress_folder(warehouse, target)))
     try:
         query.awaitTermination()
     finally:
         query.stop()
     if not warehouse[target].exists:
-        merge_batch(warehouse, no_rows(warehouse.spark, stream.schema))
+        merge_batch(warehouse, no_rows(warehouse.spark, stream.schema), 0)
