@@ -1,5 +1,6 @@
 """Reading results, writing small feeds, and running the library's SQL in DuckDB."""
 
+import json
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -100,11 +101,39 @@ def plan_of(result):
 @contextmanager
 def written_plans():
     """Collect (path, plan) for every Parquet write inside the block, from whichever thread."""
-    plans, write = [], DataFrameWriter.parquet
+    plans, write, save = [], DataFrameWriter.parquet, DataFrameWriter.saveAsTable
 
     def record_and_write(writer, path, **options):
         plans.append((path, plan_of(writer._df)))
         write(writer, path, **options)
 
-    with patch.object(DataFrameWriter, "parquet", record_and_write):
+    def record_and_save(writer, name, **options):
+        plans.append((f"/{name.rpartition('_')[0]}/", plan_of(writer._df)))
+        save(writer, name, **options)
+
+    with patch.multiple(DataFrameWriter, parquet=record_and_write, saveAsTable=record_and_save):
         yield plans
+
+
+@contextmanager
+def task_totals(spark, folder):
+    """The ``shuffled_bytes`` and ``rows_read`` of all tasks inside the block, from an event log in a new folder."""
+    context, jvm, totals = spark._jsc.sc(), spark._jvm, Counter()
+    folder.mkdir()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield totals
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for line in (folder / "log").read_text().splitlines():
+        if metrics := json.loads(line).get("Task Metrics"):
+            totals["shuffled_bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            totals["rows_read"] += metrics["Input Metrics"]["Records Read"]

@@ -38,6 +38,23 @@ def test_a_backlog_of_loads_is_one_write_and_a_rerun_is_none(run, warehouse, sto
     assert stored_files() == files
 
 
+def test_a_load_taken_in_two_parts_equals_the_load_taken_whole(run, query, warehouse):
+    def version(account, name, load=LOAD_2, number=1):
+        return customer(account, load, firstname=name, syscosmosts=number)
+
+    first = [version("back", "Same", LOAD_1), version("back", "Other"), version("new", "Old"), version("stale", "Kept")]
+    first += [version("late", "Same", LOAD_1), version("late", "Same")]
+    rest = [version("back", "Same", number=2), version("new", "New", number=2), version("late", "Other", number=2)]
+    rest.append(version("stale", "Older", number=None))
+    run(dim_customer, customer_feed=first)
+    members = run(dim_customer, customer_feed=first + rest)
+    assert by_key(members, "frequentcustomerid", "firstname", "updated_at") == {
+        "back": ("Same", None), "late": ("Other", LOAD_2), "new": ("New", None), "stale": ("Kept", None)
+    }
+    assert rows(members) == rows(query(dim_customer, customer_feed=first + rest))
+    assert rows(warehouse[CUSTOMERS.load_log].read(), "inserted", "updated", "unchanged") == [(2, 0, 0), (2, 1, 1)]
+
+
 def test_survey_keys_stay_when_surveys_are_renamed_or_added(run):
     run(dim_survey, config_feed=[setting("survey", {"name": "Old"}, docid="srv-b")])
     renamed = setting("survey", {"name": "New", "modifiedOn": "2026-03-01T00:00:00Z"}, docid="srv-b")

@@ -2,24 +2,43 @@
 
 import re
 from datetime import date
+from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import event, item, order, unit
-from tests.support import frame, plan_of, written_plans
+from tests.builders import event, item, kiosk, order, reading, unit
+from tests.support import by_key, frame, plan_of, rows, task_totals, write_feed, written_plans
+from trayline.facts.clicks import clickstream
+from trayline.facts.devices import DEVICE_STATES, device_state
 from trayline.facts.events import EVENTS, fact_events
-from trayline.operators.merge import concerning
+from trayline.facts.session_orders import SESSION_ORDERS, index_pending_orders, orders_of_sessions
+from trayline.operators import probing
+from trayline.operators.probing import concerning
+from trayline.operators.skew import broadcast_if_few
 from trayline.plans.features import TRANSACTIONS, WEATHER
 from trayline.plans.orders import load_orders
+from trayline.sources.bookkeeping import LOAD_MARKS, FolderRegistry
 from trayline.sources.files import Files
-from trayline.sources.warehouse import TableSpec
+from trayline.sources.warehouse import TableSpec, Warehouse
 from trayline.star import Star
 
 PAYLOAD_SHUFFLE = re.compile(r"\) Exchange\nInput .*eventdata")
+DAY = 86_400
 
 
-def test_event_payloads_are_shuffled_once_into_files_sorted_by_day(run, warehouse):
+@pytest.fixture
+def unbroadcast(spark, monkeypatch):
+    """A session in which every batch is too large to broadcast."""
+    monkeypatch.setattr(probing, "KEY_BROADCAST_BYTES", -1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def test_event_payloads_are_shuffled_once_and_stored_events_never(run, warehouse):
     def on(day, hour):
         return [event(f"A/{n}", hour=hour, eventinstant=f"2026-03-{day:02}T10:00:00Z") for n in range(5)]
 
@@ -28,14 +47,101 @@ def test_event_payloads_are_shuffled_once_into_files_sorted_by_day(run, warehous
         run(fact_events, device_events=history, org_feed=[unit()])
         run(fact_events, device_events=history + on(21, "03/21/00"), org_feed=[unit()])
     first, second = (plan for path, plan in plans if f"/{EVENTS.name}/" in path)
-    assert len(PAYLOAD_SHUFFLE.findall(first)) == 1
-    assert "EqualTo(event_date,2026-03-21)" in second
-    assert "GreaterThanOrEqual(bronze_folderpath,events/raw/2026/03/21/00)" in second
+    for plan in (first, second):
+        assert len(PAYLOAD_SHUFFLE.findall(plan)) == plan.count("hashpartitioning(key_hash") == 1
+        assert re.search(r"key_hash.*row_number\(\), 1, Partial", plan)
+    assert "Bucketed: true" in second and "EqualTo(event_date,2026-03-21)" in second
+    assert "EqualTo(bronze_folderpath,events/raw/2026/03/21/00)" in second
     for path in warehouse[EVENTS].read().inputFiles():
         days = pq.ParquetFile(path.removeprefix("file:")).read()["event_date"].to_pylist()
         assert days == sorted(days)
 
 
+@pytest.mark.parametrize("merge", ["insert_new", "upsert"])
+def test_a_batch_too_large_to_broadcast_shuffles_as_much_on_a_long_history(unbroadcast, tmp_path, merge):
+    def sales(first, end, version):
+        keys = "md5(string(id)) AS code", "if(id % 2 = 0, NULL, 'odd') AS kind"
+        day = "date_sub('2026-03-01', if(id = 0, 365, int(id DIV 5000))) AS day"
+        return unbroadcast.range(first, end, 1, 4).selectExpr(*keys, day, f"{version} AS version")
+
+    shuffled = []
+    for stored in (20_000, 320_000):
+        table = Warehouse(unbroadcast, str(tmp_path / str(stored)))[TableSpec("sales", ("code", "kind"), ("day",))]
+        table.append(sales(0, stored, 1))
+        with task_totals(unbroadcast, tmp_path / f"log-{stored}") as totals:
+            getattr(table, merge)(sales(-3000, 100, 2))
+        shuffled.append(totals["shuffled_bytes"])
+        assert table.read().count() == stored + 3000
+        assert rows(table.read().where("day = '2025-03-01'"), "version") == [2 if merge == "upsert" else 1]
+    assert shuffled[1] < 1.05 * shuffled[0]
+
+
+def test_the_bloom_filter_passes_on_only_equal_keys_and_leaves_the_session_alone(unbroadcast, tmp_path):
+    pairs = partial(frame, unbroadcast, "a string, b string")
+    pairs([("x", None), (None, "x"), (None, None), ("x", "")]).write.parquet(str(tmp_path / "history"))
+    history, settings = unbroadcast.read.parquet(str(tmp_path / "history")), unbroadcast.conf.getAll
+    with written_plans() as plans:
+        found = concerning(history, pairs([("x", None), (None, None)] * 2), ["a", "b"])
+    assert rows(found) == [(None, None), ("x", None)]
+    assert "might_contain" in plans[-1][1] and unbroadcast.conf.getAll == settings
+
+
+def test_a_broadcast_is_judged_by_its_bytes(spark):
+    def is_marked(value):
+        marked = broadcast_if_few(spark.range(10).selectExpr(f"{value} AS value"), limit=10_000)
+        return "broadcast" in marked._jdf.queryExecution().analyzed().toString()
+
+    assert is_marked("array(struct('short'))") and not is_marked("array(struct(repeat('long', 300)))")
+
+
+def test_a_second_click_load_reads_no_old_order_documents(spark, make_feeds, warehouse, tmp_path):
+    source = Path(make_feeds(org_feed=[unit()]).folder)
+
+    def deliver(name, **feeds):
+        for feed, records in feeds.items():
+            if (source / f"{feed}.parquet").is_file():
+                (source / f"{feed}.parquet").unlink()
+            write_feed(feed, records, source / f"{feed}.parquet" / name)
+
+    def tap(token, hour):
+        return event("insight/tap", token=token, hour=hour, payload={"view": "Menu"})
+
+    deliver("old", order_docs=[order(str(n), "03/01/00", ordertype="dine") for n in range(5000)], device_events=[])
+    deliver("recent", order_docs=[order("a", "03/02/00")], device_events=[tap("s-a", "03/02/00")])
+    clickstream(spark, str(source), warehouse.folder)
+    # Spoilt for the test: only the footer, by which the file can be skipped, is still readable.
+    old = source / "order_docs.parquet/old"
+    footer = pq.read_metadata(old).serialized_size + 8
+    old.write_bytes(bytes(old.stat().st_size - footer) + old.read_bytes()[-footer:])
+
+    moved = order("8", "03/03/00", kiosksessionid="s-new", ordertype="away", syscosmosts=3 * DAY)
+    deliver("new", order_docs=[moved], device_events=[tap(token, "03/03/00") for token in ("s-7", "s-8", "s-new")])
+    clicks = clickstream(spark, str(source), warehouse.folder, since="2026/03/03/00")
+    assert by_key(clicks, "eventtoken", "ordertypeid") == {"s-a": None, "s-7": "dine", "s-8": None, "s-new": "away"}
+
+
+def test_the_order_lookup_is_pruned_to_the_days_of_the_sessions(spark, make_feeds, warehouse, tmp_path):
+    docs = [order(str(number), syscosmosts=number % 10 * DAY) for number in range(2000)]
+    index_pending_orders(warehouse, make_feeds(order_docs=docs))
+    found = orders_of_sessions(warehouse, frame(spark, "locationid string, token string", [("loc-1", "s-13")]))
+    with task_totals(spark, tmp_path / "log") as totals:
+        assert rows(found, "transactionheaderid") == ["13"]
+    assert re.search(r"PartitionFilters: .*dynamicpruningexpression\(received_date", plan_of(found))
+    assert totals["rows_read"] < 1.2 * warehouse[SESSION_ORDERS].read().count()
+
+
+def test_device_states_are_marked_and_registered_without_a_second_reading(spark, make_feeds, warehouse, tmp_path):
+    reports = [reading("health", "Ok", f"02 {hour:02}:{minute:02}") for hour in range(10) for minute in range(60)]
+    source = make_feeds(device_readings=reports, org_feed=[unit()], kiosk_feed=[kiosk()]).folder
+    with task_totals(spark, tmp_path / "log") as totals:
+        device_state(spark, source, warehouse.folder)
+    assert len(reports) <= totals["rows_read"] < len(reports) + 10
+    assert rows(warehouse[LOAD_MARKS].read(), "rows_written") == [600]
+    assert FolderRegistry(warehouse, DEVICE_STATES.name).completed == {
+        f"readings/raw/2026/03/02/{hour:02}": 60 for hour in range(10)
+    }
+
+
 def test_a_feature_refresh_reads_only_its_dates_of_the_stored_facts(spark, make_feeds, warehouse):
     source = make_feeds(order_docs=[order("a", orderitems=[item("1")])], org_feed=[unit()]).folder
     load_orders(spark, source, warehouse.folder)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import answer, event, item, option, order, prompted, unit
 from tests.support import by_key, frame, rows
-from trayline.facts.clicks import CLICKS, clickstream
+from trayline.facts.clicks import CLICKS, ELEMENTS, VIEWS, clickstream
 from trayline.facts.lines import LINE_MODIFIERS, LINES, line_modifiers, order_lines
 from trayline.facts.orders import ORDERS, fact_orders, kept_documents, order_headers
 from trayline.facts.upsells import OFFERS
@@ -19,7 +19,7 @@ from trayline.quality.duplicates import (
     dedup_survey_history,
     remove_repeated_abandonments,
 )
-from trayline.quality.event_history import EVENT_HISTORY, REMOVED_EVENTS, clean_history
+from trayline.quality.event_history import EVENT_HISTORY, KIOSK_HISTORY, REMOVED_EVENTS, clean_history, overhaul_events
 from trayline.quality.order_repairs import relabel_upsells, repair_orders
 from trayline.quality.rekeying import rekey
 from trayline.quality.validation import IntegrityError, require_unique
@@ -152,3 +152,29 @@ def test_clicks_take_their_first_orders_values_once(spark, run, warehouse, stop_
     files = sorted(table.read().inputFiles())
     assert set(rows(backfill_clicks(spark, warehouse.folder), "devices_changed + views_filled")) == {0}
     assert sorted(table.read().inputFiles()) == files
+
+
+def test_an_overhaul_repairs_merges_and_renumbers_despite_a_stop(spark, make_feeds, warehouse, stop_before):
+    tap = {"view": "Menu", "element": "Pay", "elementId": "e", "quantity": 2}
+    events = [
+        event("insight/tap", token="ksk-9", id="1", payload=tap, syscosmosticks=5),
+        event("insight/tap", token="", id="2", payload=tap, syscosmosticks=7, device="", devicename="ksk-9"),
+        event("Session/bare", token=None, id="3", device=None, devicename="ksk-9", syscosmosticks=6),
+        event("Order/untimed", token="", id="4", payload={"view": "Cart"}, device="", syscosmosticks=None),
+        event("Other/no click", id="5", payload={"view": "Basement"}),
+    ]
+    history = make_feeds(device_events=events + events[-1:]).device_events
+    warehouse[KIOSK_HISTORY].replace(history.withColumnsRenamed({"token": "eventtoken", "device": "deviceid"}))
+    warehouse[VIEWS].replace(frame(spark, "viewname string, view_key long", [("Gone", 1), ("Menu", 8)]))
+
+    stop_before(CLICKS.name, lambda: overhaul_events(spark, warehouse.folder))
+    shown = ("eventtoken", "deviceid", "repaired", "removed", "click_id", "view_key", "element_key")
+    assert by_key(overhaul_events(spark, warehouse.folder), "id", *shown) == {
+        "2": ("ksk-9", "ksk-9", True, 1, 2, 2, 1),
+        "3": ("6", None, True, 0, 1, None, None),
+        "4": (None, "", True, 0, 3, 1, None),
+        "5": ("s-a", "ksk-1", False, 1, None, None, None),
+    }
+    assert rows(warehouse[VIEWS].read()) == [("Cart", 1), ("Menu", 2)]
+    assert rows(warehouse[ELEMENTS].read()) == [("e", "Pay", 1)]
+    assert rows(warehouse[CLICKS].read().where("click_id = 2"), "hour(event_time)", "quantity") == [(17, 2)]

@@ -1,22 +1,24 @@
 """Raw files and staging tables. The cut-off and unreadable files here are made up for the tests."""
 
 import json
+import re
 from datetime import date
 from decimal import Decimal
 from functools import partial
 
 from tests.builders import event, item, listing, option, order, refund, unit
-from tests.support import by_key, rows, write_files
+from tests.support import by_key, plan_of, rows, write_files
 from trayline.dimensions.menu import MENU_ITEMS
 from trayline.facts.timings import order_page_timings
 from trayline.plans.landed import load_landing
 from trayline.reports.ratings import REJECTED_RATINGS, import_ratings
+from trayline.sources import landing
 from trayline.sources.bookkeeping import registry_spec
-from trayline.sources.files import Files
-from trayline.sources.landing import FILES_PER_PASS, in_passes
+from trayline.sources.feeds import Feeds
+from trayline.sources.landing import FILES_PER_PASS, Landing, in_passes
 from trayline.staging.compaction import compact_hours
 from trayline.staging.events import route_device_events
-from trayline.staging.ingest import BAD_ORDER_FILES, SILVER, ingest_events, ingest_orders
+from trayline.staging.ingest import BAD_ORDER_FILES, ORDER_FILES, SILVER, ingest_events, ingest_orders
 from trayline.staging.orders import STAGED, distribute_order_entities
 from trayline.staging.retention import expire_staging, trim_staging
 
@@ -64,7 +66,7 @@ def test_order_files_are_flattened_once_and_bad_ones_set_aside(spark, tmp_path,
     assert all("/date=2026-03-16/hour=1/" in path for path in warehouse[SILVER["order_items"]].read().inputFiles())
 
 
-def test_event_ingest_retries_absent_and_open_hours_and_leaves_completed_ones(spark, tmp_path, warehouse):
+def test_event_ingest_retries_absent_and_open_hours_and_takes_late_files(spark, tmp_path, warehouse):
     def statuses():
         registry = warehouse[registry_spec("event_files")].read()
         return list(by_key(registry, "bronze_folderpath", "status", "file_count").values())
@@ -80,23 +82,63 @@ def test_event_ingest_retries_absent_and_open_hours_and_leaves_completed_ones(sp
     assert by_key(report, FILE_NAME, "is_bad", "token", "eventdata", "syscosmosticks") == {
         "1.json": (False, "", '{"view": ', 639092160000000001),
         "2.json": (True, None, None, None),
-        **{f"late-{hour}.json": (False, None, None, None) for hour in (2, 3, 5)},
+        **{f"late-{hour}.json": (False, None, None, None) for hour in (1, 2, 3, 5)},
     }
-    assert statuses() == [("completed", 1), ("completed", 1), ("completed", 2), ("not found", 0), ("open", 1)]
+    assert statuses() == [("completed", 2), ("completed", 1), ("completed", 2), ("not found", 0), ("open", 1)]
     assert ingest_events(spark, str(tmp_path), warehouse.folder, ["2026/03/16/01"], again=True).count() == 6
 
 
 def test_a_file_that_fails_to_read_keeps_its_hour_open(spark, tmp_path, warehouse):
     hour = tmp_path / "events/raw/2026/03/16/01"
-    Files(spark, str(hour)).publish_text("1.json", '{"id": "1"}')
-    (tmp_path / "events/raw/2026/03/16/05").mkdir()
-    # A change behind the file system's back fails its checksum.
-    write_files(hour, {"1.json": '{"id": "2"}'})
+    for folder in (hour, tmp_path / "events/raw/2026/03/16/05"):
+        folder.mkdir(parents=True)
+    # A link to a file that is not there yet is listed, but cannot be read.
+    (hour / "1.json").symlink_to(tmp_path / "elsewhere")
     assert rows(ingest_events(spark, str(tmp_path), warehouse.folder), "is_bad") == [True]
-    write_files(hour, {"1.json": '{"id": "1"}'})
+    write_files(tmp_path, {"elsewhere": '{"id": "1"}'})
     assert rows(ingest_events(spark, str(tmp_path), warehouse.folder), "id") == ["1"]
 
 
+def test_only_a_grown_file_is_reopened_and_only_its_hour_rewritten(spark, tmp_path, warehouse, stored_files):
+    day = tmp_path / "orders/raw/2026/03/16"
+    write_files(day, {"01/a.json": order_json(id="a"), "02/b.json": order_json(id="b"), "02/c.json": "{"})
+    ingest_orders(spark, str(tmp_path), warehouse.folder)
+    before = set(warehouse[ORDER_FILES].read().inputFiles())
+
+    # Spoilt for the test at the same size: opening it again would make it bad.
+    write_files(day, {"02/b.json": "?" * len(order_json(id="b")), "02/c.json": order_json(id="c")})
+    report = ingest_orders(spark, str(tmp_path), warehouse.folder)
+    assert rows(report, "transactionheaderid", "outcome") == [(name, "written") for name in "abc"]
+    (replaced,) = before - set(warehouse[ORDER_FILES].read().inputFiles())
+    assert "folder_hour=2026031602" in replaced
+    files = stored_files()
+    ingest_orders(spark, str(tmp_path), warehouse.folder)
+    assert stored_files() == files
+
+    deliveries = Feeds(spark, warehouse.folder, since="2026/03/16/02").deliveries("order_docs")
+    assert deliveries.registered == {"orders/raw/2026/03/16/02": 3}
+    assert rows(deliveries.rows, "id", "bronze_folderpath") == [(name, "orders/raw/2026/03/16/02") for name in "bc"]
+    assert re.search("PartitionFilters: .*orders/raw/2026/03/16/02", plan_of(deliveries.rows))
+
+
+def test_one_hour_is_opened_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "MOST_FILES_PER_TASK", 100)
+    hour, source = "events/raw/2026/03/16/01", Landing(spark, str(tmp_path))
+    write_files(tmp_path / hour, {f"{n}.json": str(n) for n in range(300)} | {".hidden": "", "_marker": ""})
+    files = source.read_files(source.list_files({hour: 299}), 300)
+    assert rows(files, "int(body)") == list(range(300)) and len(files.inputFiles()) == 3
+    assert source.list_files({hour: 300}).isEmpty()
+
+
+def test_the_hourly_compaction_publishes_an_hour_once_it_has_closed(spark, tmp_path):
+    day = tmp_path / "events/raw/2026/03/16"
+    for number in range(3):
+        write_files(day, {f"01/{number}.json": "{}"})
+        assert compact_hours(spark, str(tmp_path)).isEmpty()
+    write_files(day, {"03/next.json": "{}"})
+    assert rows(compact_hours(spark, str(tmp_path)), "line_count", "output_file_count") == [(3, 1)]
+
+
 def test_a_backlog_is_read_in_passes_of_a_bounded_number_of_files():
     counts = {"a": FILES_PER_PASS - 1, "b": 1, "c": 1, "d": 2 * FILES_PER_PASS}
     assert list(in_passes(counts)) == [["a", "b"], ["c"], ["d"]]
@@ -223,3 +265,12 @@ def test_landed_files_reach_the_facts_once_despite_a_stop(spark, tmp_path, make_
         "fact_payments": ("01", 1, 9),
         "fact_refunds": ("01", 1, 2),
     }
+
+
+def test_a_file_that_lands_in_a_completed_hour_reaches_the_facts(spark, tmp_path, make_feeds, warehouse):
+    day = tmp_path / "orders/raw/2026/03/16"
+    load = partial(load_landing, spark, make_feeds().folder, str(tmp_path), warehouse.folder)
+    write_files(day, {"01/a.json": order_json(id="a", _ts=1), "05/b.json": order_json(id="b", _ts=1)})
+    load()
+    write_files(day, {"01/late.json": order_json(id="late", _ts=1)})
+    assert by_key(load(), "right(bronze_folderpath, 2)", "row_count") == {"01": 2, "05": 1}

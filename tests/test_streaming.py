@@ -1,17 +1,28 @@
 """Streams that are stopped, resumed and fed late rows."""
 
+import json
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from decimal import Decimal
+from functools import partial
 from itertools import count
+from pathlib import Path
 
 import pytest
 
 from tests.builders import event, item, order, reading
-from tests.support import by_key, rows, write_feed
-from trayline.facts.devices import HOURLY_PEAKS, stored_peaks
+from tests.support import by_key, rows, write_feed, write_files
+from trayline.facts.devices import HOURLY_PEAKS, RUNNING_PEAKS, stored_peaks
+from trayline.session import scratch_folder
+from trayline.sources import accumulated
+from trayline.sources.bucketed import BucketedTable
+from trayline.staging.ingest import BAD_ORDER_FILES
 from trayline.staging.orders import STAGED
 from trayline.streaming import loads
+from trayline.streaming.landed_files import follow_landed_files
+from trayline.streaming.order_timings import ORDER_TIMINGS, TIMING_PARTS, follow_order_timings, stored_timings
+from trayline.streaming.runner import progress_folder
 
 ID = "transactionheaderid"
 
@@ -85,7 +96,7 @@ def test_a_session_that_arrives_backwards_ends_as_one_row(spark, deliver, wareho
 def test_orders_and_events_meet_whichever_comes_first(spark, deliver, warehouse):
     def follow(orders, events):
         inboxes = deliver("order_docs", *orders), deliver("device_events", *events)
-        return by_key(loads.follow_order_timings(spark, *inboxes, warehouse.folder), ID, "ordertotal", "totalordertime")
+        return by_key(follow_order_timings(spark, *inboxes, warehouse.folder), ID, "ordertotal", "totalordertime")
 
     early = [
         event("Session/Started", "17:00:30"),
@@ -97,22 +108,129 @@ def test_orders_and_events_meet_whichever_comes_first(spark, deliver, warehouse)
     assert follow([order("a", "03/09/00", total="99"), order("b", "03/09/00")], late) == {"a": (10, 60), "b": (10, 5)}
 
 
-def test_a_stream_with_an_interval_keeps_merging_until_it_is_stopped(spark, deliver, warehouse):
-    def await_peak(value):
+@contextmanager
+def running(spark, follow, *arguments):
+    """Keep a stream running inside the block, which gets a function that waits for a condition, and the future."""
+
+    def wait_until(condition):
         deadline = time.monotonic() + 120
-        while not (warehouse[HOURLY_PEAKS].exists and rows(stored_peaks(warehouse), "peak_value") == [value]):
+        while not condition():
             assert time.monotonic() < deadline and not following.done()
             time.sleep(0.2)
 
-    inbox = deliver("device_readings", reading("cpu", "1", "02 10:00"))
     with ThreadPoolExecutor(1) as pool:
-        following = pool.submit(loads.follow_hourly_peaks, spark, inbox, warehouse.folder, "1 second")
+        following = pool.submit(follow, spark, *arguments, "1 second")
         try:
-            await_peak(1)
-            deliver("device_readings", reading("cpu", "2", "02 10:01"))
-            await_peak(2)
+            yield wait_until, following
         finally:
             for query in spark.streams.active:
                 query.processAllAvailable()
                 query.stop()
+
+
+def test_a_stream_with_an_interval_keeps_merging_until_it_is_stopped(spark, deliver, warehouse):
+    def peak_is(value):
+        return lambda: warehouse[HOURLY_PEAKS].exists and rows(stored_peaks(warehouse), "peak_value") == [value]
+
+    inbox = deliver("device_readings", reading("cpu", "1", "02 10:00"))
+    with running(spark, loads.follow_hourly_peaks, inbox, warehouse.folder) as (wait_until, following):
+        wait_until(peak_is(1))
+        deliver("device_readings", reading("cpu", "2", "02 10:01"))
+        wait_until(peak_is(2))
     assert rows(following.result(), "peak_value") == [2]
+
+
+def test_the_join_completes_a_running_streams_order_before_anything_is_settled(spark, deliver, warehouse):
+    def total_is(seconds):
+        is_written = warehouse[ORDER_TIMINGS].exists and warehouse[TIMING_PARTS].exists
+        return is_written and rows(stored_timings(warehouse), "totalordertime") == [seconds]
+
+    inboxes = deliver("order_docs", order("a")), deliver("device_events", event("Session/Started"))
+    with running(spark, follow_order_timings, *inboxes, warehouse.folder) as (wait_until, following):
+        wait_until(partial(total_is, None))
+        deliver("device_events", event("Session/Closed", "17:00:40"))
+        wait_until(partial(total_is, 40))
+        assert rows(warehouse[ORDER_TIMINGS].read(), "totalordertime") == [None]
+    following.result()
+    assert rows(warehouse[ORDER_TIMINGS].read(), "totalordertime") == [40]
+
+
+def test_events_outside_the_joins_time_bound_still_complete_their_orders(spark, deliver, warehouse):
+    def follow(orders, events):
+        time.sleep(2)
+        inboxes = deliver("order_docs", *orders), deliver("device_events", *events)
+        return follow_order_timings(spark, *inboxes, warehouse.folder, state_seconds=1)
+
+    def session(token, end):
+        return [event("Session/Started", token=token), event("Session/Closed", end, token)]
+
+    follow([order("a")], session("s-b", "17:00:05"))
+    assert by_key(follow([order("b")], session("s-a", "17:00:09")), ID, "totalordertime") == {"a": 9, "b": 5}
+
+
+@pytest.mark.parametrize("state_seconds, checked_last", [(3600, ["3"]), (1, ["1", "3"])])
+def test_a_repeat_reaches_the_table_check_only_once_its_state_has_expired(
+    spark, deliver, warehouse, monkeypatch, state_seconds, checked_last
+):
+    checked, insert_first = [], BucketedTable.insert_first
+
+    def watched(table, deliveries, precedence):
+        checked.append(rows(deliveries, "eventtype"))
+        insert_first(table, deliveries, precedence)
+
+    monkeypatch.setattr(BucketedTable, "insert_first", watched)
+    for kinds in ("1", "2", "2", "13"):
+        time.sleep(3 * (state_seconds == 1))
+        inbox = deliver("device_events", *(event(f"A/{kind}") for kind in kinds))
+        distinct = loads.follow_distinct_events(spark, inbox, warehouse.folder, state_seconds=state_seconds)
+    assert checked == [["1"], ["2"], checked_last]
+    assert rows(distinct, "eventtype") == ["1", "2", "3"]
+
+
+def test_a_batch_writes_only_its_changed_peaks_and_state_stays_bounded(spark, deliver, warehouse, monkeypatch):
+    def follow(*readings):
+        time.sleep(1)
+        peaks = loads.follow_hourly_peaks(spark, deliver("device_readings", *readings), warehouse.folder, None, 1)
+        return rows(peaks, "peak_value")
+
+    monkeypatch.setattr(accumulated, "BATCHES_PER_FOLD", 2)
+    follow(*(reading("cpu", "1", "02 10:00", deviceid=f"ksk-{number}") for number in range(50)))
+    files = warehouse[HOURLY_PEAKS].read().inputFiles()
+    assert follow(reading("cpu", "7", "02 10:30")) == [1] * 49 + [7]
+    assert warehouse[HOURLY_PEAKS].read().inputFiles() == files and warehouse[RUNNING_PEAKS.parts].read().count() == 1
+    assert follow(reading("cpu", "3", "02 10:40")) == [1] * 49 + [7]
+    assert warehouse[RUNNING_PEAKS.parts].read().isEmpty()
+    assert spark.read.format("statestore").load(progress_folder(warehouse, HOURLY_PEAKS)).count() <= 2
+
+
+def test_raw_files_are_staged_once_across_a_stop_and_leave_no_scratch(spark, tmp_path, warehouse, stop_before):
+    def document(name, kind="order-placed", **fields):
+        return json.dumps({"id": name, "type": kind, **fields})
+
+    # The cut-off, empty and unreadable files are made up for the test.
+    orders, events = tmp_path / "orders/raw/2026/03/16", tmp_path / "events/raw/2026/03/16"
+    write_files(orders, {"01/m.json": document("a", items=[{}, {}]), "01/cut.json": "{", "01/empty.json": ""})
+    write_files(orders, {"01/note.json": document("b", "order-status"), "09/again.json": document("a")})
+    write_files(events, {"01/tap.json": document("1", application="NGE", module="kiosk", location="loc-1")})
+    shared_space = Path(scratch_folder(spark, "probe").removeprefix("file:")).parent
+    scratch, follow = set(shared_space.iterdir()), partial(follow_landed_files, spark, str(tmp_path), warehouse.folder)
+    stop_before(STAGED["item"].name, follow)
+
+    write_files(orders, {"01/before.json": document("a"), "01/refund.json": document("a", "order-refund-amount")})
+    write_files(orders, {"01/z.json": document("b")})
+    write_files(events, {"02/x.json": b"\xff"})
+    assert by_key(follow(), "substring_index(file_path, '/', -1)", "outcome", "target", "staged_rows") == {
+        "m.json": ("staged", "order", 4),
+        "z.json": ("staged", "order", 2),
+        "refund.json": ("staged", "refund", 1),
+        "tap.json": ("staged", "kiosk", 1),
+        "note.json": ("ignored", None, 0),
+        **dict.fromkeys(["again.json", "before.json"], ("duplicate", "order", 0)),
+        **dict.fromkeys(["cut.json", "empty.json", "x.json"], ("bad", None, 0)),
+    }
+    assert rows(warehouse[BAD_ORDER_FILES].read(), "body") == ["", "{"]
+    assert set(shared_space.iterdir()) == scratch
+
+
+def test_a_file_stream_starts_on_an_empty_folder(spark, tmp_path, warehouse):
+    assert follow_landed_files(spark, str(tmp_path / "nothing yet"), warehouse.folder).isEmpty()

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tests.support import by_key, frame, rows
 from trayline.plans.upkeep import compact_table, read_table, superseded_folders
 from trayline.session import scratch_folder
-from trayline.sources.bookkeeping import FolderRegistry, advance_marks, stored_mark
+from trayline.sources.bookkeeping import Deliveries, FolderRegistry, advance_marks, stored_mark
 from trayline.sources.files import Files
-from trayline.sources.warehouse import TableSpec
+from trayline.sources.warehouse import TableSpec, Warehouse
 
 SALES = TableSpec("sales", ("k",), partition_by=("day",), mark="v")
 SCHEMA = "k string, day date, v bigint"
@@ -105,16 +105,24 @@ def test_marks_catch_up_and_never_fall(spark, warehouse, sales):
     assert stored_mark(warehouse, "sales") == 3
 
 
+def test_a_mark_catches_up_on_the_rows_of_a_job_that_stopped_before_it(spark, warehouse, sales):
+    resumed = Warehouse(spark, warehouse.folder)
+    resumed[SALES].append(frame(spark, SCHEMA, [("c", MONDAY, 2)]))
+    advance_marks(resumed, [SALES])
+    assert stored_mark(warehouse, "sales") == 3
+
+
 def test_registry_offers_new_folders_and_ones_that_grew(spark, warehouse):
     def deliveries(folders):
-        return frame(spark, "bronze_folderpath string", [(folder,) for folder in folders])
+        return Deliveries(frame(spark, "bronze_folderpath string", [(folder,) for folder in folders]))
 
     first = FolderRegistry(warehouse, "test")
     first.record(first.pending(deliveries("abc")))
     second = FolderRegistry(warehouse, "test")
-    pending = second.pending(deliveries("aabcd"))
+    loaded = []
+    second.load_pending(lambda pending: loaded.extend(rows(pending, "bronze_folderpath")), deliveries("aabcd'\\"))
     assert second.run_number == 2
-    assert rows(pending.select(deliveries("aabcd")), "bronze_folderpath") == ["a", "a", "d"]
+    assert loaded == ["'", "\\", "a", "a", "d"]
 
 
 def test_a_cluster_must_name_its_shared_folder():
