@@ -1,12 +1,19 @@
 """The ordinal regression and the quality classifier. The junk and the insult are made up."""
 
+import math
+import re
+import string
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from tests.llm.samples import documents, prose, with_clashes, words
 from tests.support import by_key, frame, rows
 from trayline.llm import quality
+from trayline.llm.batches import scramble
 from trayline.llm.corpus import read_corpus
 from trayline.llm.ordinal import SparseRows, fit_ordinal
 from trayline.llm.quality import (
@@ -14,6 +21,7 @@ from trayline.llm.quality import (
     JUNK,
     TOXIC,
     fit_quality_model,
+    grade_documents,
     grades_from_labels,
     hashed_features,
     score_quality,
@@ -108,6 +116,42 @@ def test_the_sample_keeps_its_bounds(rated, monkeypatch, bound, most_rows):
     assert 0 < len(sample.counts) <= most_rows and len(sample.values) <= bound.get("sample_values", np.inf)
 
 
+def test_a_huge_rated_text_that_is_drawn_first_still_leaves_a_model(spark, rated):
+    docs, ratings = rated
+    first = rows(docs, "xxhash64(0, doc_id)", "doc_id")[0][1]
+    huge = documents(spark, [(first, " ".join(map(str, range(60_000))))])
+    fitted = fit_quality_model(docs.where(f"doc_id <> {first}").union(huge), ratings, 3, sample_values=50_000)
+    assert rows(score_quality(docs, fitted, CLEAN).where("kept"), "doc_id") == list(range(CLEAN, 300, 3))
+    with pytest.raises(ValueError, match="Raise sample_values"):
+        fit_quality_model(huge, ratings, 3, sample_values=50_000)
+
+
+def test_scores_equal_those_worked_out_word_by_word(spark, model):
+    weights, expected = Counter(dict(zip(model.columns, model.weights))), []
+    texts = [f"{graded_text(number % 3, -number, 5 + number)} So so so, 42" for number in range(30)]
+    for found in (text.encode().split() for text in texts):
+        spellings, shapes = Counter(), Counter()
+        for previous, word in zip([None, *found], found):
+            bare = word.strip(string.punctuation.encode()).lower()
+            stems = scramble(np.uint64([int.from_bytes(bare[:size], "little") for size in (4, 6)])).tolist()
+            spellings.update(2 * value % 2**31 for value in (xxh3_64_intdigest(bare), *stems))
+            shape = re.sub(rb"\d", b"0", re.sub(b"[A-Z]", b"A", re.sub(rb"[a-z\x80-\xff]", b"a", word[-3:])))
+            shapes[(2 * (xxh3_64_intdigest(shape) + (word == previous)) + 1) % 2**31] += 1
+        score = sum(weights[column] * 2 * n / (n + 1) for column, n in spellings.items())
+        score += sum(weights[column] * 8 * math.sqrt(n / len(found)) for column, n in shapes.items())
+        expected.append(sum(1 / (1 + math.exp(threshold - score)) for threshold in model.thresholds))
+    scored = by_key(score_quality(documents(spark, texts), model, CLEAN), "doc_id", "expected_grade")
+    assert list(scored.values()) == pytest.approx(expected, abs=1e-5)
+
+
+def test_the_job_grades_every_document(spark, rated, tmp_path):
+    docs, ratings = rated
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    flags = ratings.where("doc_id < 200").selectExpr("doc_id", "int(grade > 0) AS quality", "int(grade = 1) AS toxic")
+    flags.write.parquet(str(tmp_path / "labels.parquet"))
+    assert by_key(grade_documents(spark, str(tmp_path)), "doc_id", "kept") == {n: n % 3 == CLEAN for n in range(300)}
+
+
 def test_unusable_ratings_are_left_out_and_repeats_count_once(spark, monkeypatch):
     docs = with_clashes(documents(spark, [(1, "a"), (1, "b"), (2, None), (3, "c"), (4, "d"), (None, "e")]), "grade")
     ratings = frame(spark, RATINGS, [(1, 2), (1, 1), (2, 0), (3, None), (4, 7), (None, 0), (9, 0)])

@@ -67,6 +67,18 @@ def hashed_features(texts: pa.Array) -> SparseRows:
     return SparseRows(columns.astype(np.int32), values, np.bincount(rows, minlength=len(texts)))
 
 
+def _draws_within(sizes: list[tuple[int, int]], budget: int) -> list[int]:
+    """The draws whose sizes fit the budget, in order. One that would take over a hundredth of it waits for the rest."""
+    taken, room = [], budget
+    for _, draw, size in sorted((100 * size > budget, draw, size) for draw, size in sizes):
+        if size <= room:
+            taken.append(draw)
+            room -= size
+    if not taken:
+        raise ValueError(f"Every rated text has more than {budget} features. Raise sample_values.")
+    return taken
+
+
 def fit_quality_model(
     docs: DataFrame,
     ratings: DataFrame,
@@ -80,9 +92,10 @@ def fit_quality_model(
     """Fit a model to ``docs`` (doc_id, text) and ``ratings`` (doc_id, grade from 0 to ``n_grades`` - 1).
 
     The fit takes a seeded sample of at most ``sample_rows`` rated documents, and fewer if their whole
-    texts have more than ``sample_values`` features between them. Null ids, null or unknown grades
-    and texts without words take no part. Of a repeated id, the lowest grade and the greatest text
-    count. With nothing to learn from there is no model.
+    texts have more than ``sample_values`` features between them. A very long text never crowds out
+    the others: it is skipped if it does not fit beside them, and it is an error if no text fits.
+    Null ids, null or unknown grades and texts without words take no part. Of a repeated id, the
+    lowest grade and the greatest text count. With nothing to learn from there is no model.
     """
 
     @F.arrow_udf("columns array<int>, values array<float>")
@@ -99,11 +112,10 @@ def fit_quality_model(
     sample = materialize(rated.select(draw, "grade", features("text").alias("row")).select("draw", "grade", "row.*"))
     sample = sample.where("size(columns) > 0")
 
-    sizes = sorted(sample.select("draw", F.size("columns")).collect())
-    fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), sample_values, side="right")
-    if not fitting:
+    if not (sizes := sample.select("draw", F.size("columns")).collect()):
         return None
-    table = sample.where(F.col("draw") <= sizes[fitting - 1].draw).toArrow().sort_by("draw")
+    fitting = ", ".join(map(str, _draws_within(sizes, sample_values)))
+    table = sample.where(f"draw IN ({fitting})").toArrow().sort_by("draw")
     rows = SparseRows(as_flat(table["columns"])[0], *as_flat(table["values"]))
     return fit_ordinal(rows, table["grade"].to_numpy(), n_grades, n_weights, penalty)
 
