@@ -46,6 +46,22 @@ def test_two_shards_end_with_the_plain_repeated_difference(sizes):
     assert np.ptp(loads(sizes, [0, 0])) == rest[0]
 
 
+def test_eight_shards_end_as_by_plain_differencing(spark):
+    sizes = random.Random(2).sample(range(1, 10**12), 300)
+    partitions = [[size] + [0] * 7 for size in sizes]
+    while len(partitions) > 1:
+        *partitions, second, first = sorted(partitions, key=np.ptp)
+        partitions.append([one + other for one, other in zip(sorted(first), sorted(second, reverse=True))])
+    sharded = shard(frame(spark, SIZED, [(size, size, str(size)) for size in sizes]), 8)
+    assert rows(sharded.groupBy("shard").agg(F.sum("bytes").alias("total")), "total") == sorted(partitions[0])
+
+
+@pytest.mark.parametrize("count, groups_per_shard", [(400_000, 512), (16_000, 32)])
+def test_equal_rows_in_many_blocks_give_equal_shards(spark, count, groups_per_shard):
+    table = spark.range(count).selectExpr("id", "1000 AS bytes", "id AS family")
+    assert rows(shard(table, 8, groups_per_shard=groups_per_shard).groupBy("shard").count(), "count") == [count / 8] * 8
+
+
 @pytest.mark.parametrize("hot_rows", [200, 1500])
 def test_blocks_even_out_what_heavy_groups_leave(spark, hot_rows):
     draw = random.Random(1)

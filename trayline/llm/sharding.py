@@ -1,13 +1,14 @@
 """Shards of nearly equal bytes that keep groups whole, by Karmarkar-Karp differencing.
 
-Groups are hashed into blocks, and each block is differenced in a task of its own. A group too heavy
-for its block to even out is placed first, with the other heavy ones and in the same way. Every
-block then starts from its share of the imbalance which those have left.
+Groups are hashed into blocks, and each block is differenced in a task of its own. Each block's result is a
+partial partition again, and these are differenced level by level until one is left. A group too heavy for its
+block to even out is placed first, with the other heavy ones and in the same way. Every block then starts from
+its share of the imbalance which those have left.
 """
 
 import heapq
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, groupby
 from math import ceil
 from operator import itemgetter
 
@@ -40,11 +41,11 @@ def _combine(first: list[Side], second: list[Side], shards: int) -> list[Side]:
     return sorted(sides, key=itemgetter(0), reverse=True)
 
 
-def largest_differencing(sizes: Sequence[int], head_start: Sequence[int]) -> list[int]:
+def largest_differencing(sizes: Sequence[int], head_start: Sequence[int], keys: Sequence[int] = ()) -> list[int]:
     """The shard of each size, for shards that hold ``head_start`` bytes already.
 
-    Each size begins as a partial partition of its own, and so does the head start. The two with the
-    largest spread are combined until one is left.
+    Each size begins as a partial partition of its own, or neighbours with equal ``keys`` as the sides of one,
+    and so does the head start. The two with the largest spread are combined until one is left.
     """
     shards, count = len(head_start), len(sizes)
 
@@ -54,7 +55,9 @@ def largest_differencing(sizes: Sequence[int], head_start: Sequence[int]) -> lis
 
     # The members from ``count`` on stand for the shards themselves, so each final side has exactly one.
     begun = sorted(((size, [count + shard]) for shard, size in enumerate(head_start)), reverse=True)
-    heap = [entry(begun, count), *(entry([(size, [index])], index) for index, size in enumerate(sizes))]
+    heap = [entry(begun, count)]
+    for number, (_, members) in enumerate(groupby(range(count), (keys or range(count)).__getitem__)):
+        heap.append(entry(sorted(((sizes[index], [index]) for index in members), reverse=True), number))
     heapq.heapify(heap)
     while len(heap) > 1:
         _, number, widest = heapq.heappop(heap)
@@ -76,6 +79,28 @@ def _per_shard(placed: DataFrame, column: str, shards: int) -> list[int]:
     return [totals.get(shard, 0) for shard in range(shards)]
 
 
+def _difference_blocks(sides: DataFrame, blocks: int, leads: np.ndarray, block_groups: int) -> DataFrame:
+    """Add ``shard`` to the ``sides`` (key, size) of partial partitions."""
+
+    def place(block: pa.Table) -> pa.Table:
+        block = block.sort_by([(name, "ascending") for name in block.column_names])
+        sizes = block["size"].to_pylist()
+        head_start = np.rint(leads * sum(sizes)).astype(int).tolist()
+        chosen = largest_differencing(sizes, head_start, block["key"].to_pylist())
+        return block.append_column("shard", pa.array(chosen, pa.int32()))
+
+    block = F.pmod("key", F.lit(blocks))
+    placed = materialize(sides.groupBy(block).applyInArrow(place, f"{sides.schema.toNullable().toDDL()}, shard int"))
+    if blocks == 1:
+        return placed
+    placed = placed.withColumn("place", F.struct(block.alias("block"), "shard")).drop("shard")
+    totals = placed.groupBy("place").agg(F.sum("size").alias("size"))
+    totals = totals.selectExpr("place.block AS key", "place.shard AS side", "size")
+    moves = _difference_blocks(totals, ceil(blocks * len(leads) / block_groups), leads, block_groups)
+    moves = moves.selectExpr("struct(key AS block, side AS shard) AS place", "shard")
+    return placed.join(moves, "place").drop("place")
+
+
 def _place_groups(groups: DataFrame, shards: int, block_groups: int) -> DataFrame:
     """Add ``shard`` to stored groups (key, size, members)."""
     count, total = groups.agg(F.count("*"), F.sum("size")).first()
@@ -86,15 +111,7 @@ def _place_groups(groups: DataFrame, shards: int, block_groups: int) -> DataFram
         heavy, groups = _place_groups(groups.where(is_heavy), shards, block_groups), groups.where(~is_heavy)
         loads = _per_shard(heavy, "size", shards)
         leads = _leads(np.array(loads), total - sum(loads))
-
-    def place(block: pa.Table) -> pa.Table:
-        block = block.sort_by("key")
-        sizes = block["size"].to_pylist()
-        head_start = np.rint(leads * sum(sizes)).astype(int).tolist()
-        return block.append_column("shard", pa.array(largest_differencing(sizes, head_start), pa.int32()))
-
-    in_blocks = groups.groupBy(F.pmod("key", F.lit(blocks)))
-    return materialize(in_blocks.applyInArrow(place, heavy.schema.simpleString())).unionByName(heavy)
+    return _difference_blocks(groups, blocks, leads, block_groups).unionByName(heavy)
 
 
 def assign_shards(
