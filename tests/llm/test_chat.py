@@ -1,5 +1,7 @@
 """Chat formatting. All turns and attachments are made up."""
 
+import random
+from hashlib import sha256
 from itertools import product
 
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.samples import prose, with_clashes
 from tests.support import by_key, frame, rows
 from trayline.llm.chat import format_chats, format_conversations, masked_text, parse_turns, text_messages
+from trayline.llm.chat_audit import read_back_digests
 from trayline.llm.content_parts import PART_FIELDS, PartVisitor, piece
 
 PLAIN = "conv_id long, turn long, role string, text string"
@@ -80,8 +83,7 @@ def test_nulls_ties_and_repeated_rows(spark):
     ]
     assert rows(read_back(spark, records), "conv_id", "segment", "turns", "loss") == [
         (None, 0, [("assistant", "")], ""),
-        (1, None, [("assistant", "last")], "last"),
-        (1, 0, [("", ""), ("assistant", "y"), ("assistant", "y"), ("assistant", "z"), ("user", "b")], "yyz"),
+        (1, 0, [("", ""), *(("assistant", text) for text in "yyz"), ("user", "b"), ("assistant", "last")], "yyzlast"),
     ]
     assert read_back(spark, []).isEmpty()
 
@@ -93,16 +95,39 @@ def test_the_segments_of_a_long_conversation_add_up_to_it(spark):
     assert ["".join(text for text, _ in segments)] == rows(read_back(spark, records, segment_turns=1000), "text")
 
 
-def test_many_turns_under_one_number_are_cut_into_ordered_sections(spark):
+def test_many_turns_under_one_number_are_cut_into_ordered_segments(spark):
     records = [(1, 0, "user", f"t{number:02}") for number in range(25)] + [(1, 50, "assistant", "end")]
     records += [(None, None, "assistant", "same")] * 23 + [(2, 0, "user", "alone")]
     cut, whole = read_back(spark, records[::-1], segment_turns=10), read_back(spark, records, segment_turns=100)
-    sections = rows(cut, "conv_id", "segment", "section", "size(turns)", "text")
-    assert [section[:4] for section in sections] == [
-        (None, None, 0, 10), (None, None, 1, 10), (None, None, 2, 3),
-        (1, 0, 0, 10), (1, 0, 1, 10), (1, 0, 2, 5), (1, 5, 0, 1), (2, 0, 0, 1),
+    segments = rows(cut, "conv_id", "segment", "size(turns)", "text")
+    assert [segment[:3] for segment in segments] == [
+        (None, 0, 10), (None, 1, 10), (None, 2, 3), (1, 0, 10), (1, 1, 10), (1, 2, 6), (2, 0, 1)
     ]
-    assert "".join(section[-1] for section in sections) == "".join(by_key(whole, "conv_id", "text").values())
+    assert "".join(segment[-1] for segment in segments) == "".join(by_key(whole, "conv_id", "text").values())
+
+
+def test_a_short_conversation_is_one_row_however_its_turns_are_numbered(spark):
+    records = [(1, 127, "user", "q"), (1, 128, "assistant", "a"), (2, -5, "user", "q"), (2, 10**12, "assistant", "a")]
+    assert rows(read_back(spark, records), "segment", "turns") == [(0, [("user", "q"), ("assistant", "a")])] * 2
+
+
+def test_text_and_digests_equal_those_of_plain_concatenation(spark):
+    draw = random.Random(0)
+    chats = [
+        [(draw.choice(["user", "assistant"]), f"{prose(turn % 4, turn)}{draw.choice(['', '<|'])}") for turn in range(n)]
+        for n in (1, 2, 7, 8, 9, 30)
+    ]
+    records = [(number, 3 * turn, *said) for number, chat in enumerate(chats) for turn, said in enumerate(chat)]
+    formatted, texts, digests = read_back(spark, draw.sample(records, len(records)), segment_turns=8), [], []
+    for number, chat in enumerate(chats):
+        escaped = [(role, text.replace("<|", "<\\|")) for role, text in chat]
+        texts.append("".join(f"<|im_start|>{role}<|im_sep|>{text}<|im_end|>\n" for role, text in escaped))
+        turns = "".join(f"{role}\n{text}\n" for role, text in chat)
+        loss = "".join(text for role, text in chat if role == "assistant")
+        of_turns, of_loss = (sha256(text.encode()).hexdigest() for text in (turns, loss))
+        digests.append((number, len(chat), of_turns, len(loss), of_loss, len(texts[-1])))
+    assert "".join(text for *_, text in rows(formatted, "conv_id", "segment", "text")) == "".join(texts)
+    assert rows(read_back_digests(formatted)) == digests
 
 
 def test_a_corpus_is_formatted_without_python(spark, data_dir, runs_python):

@@ -58,14 +58,14 @@ def _offsets(pieces: Column) -> Column:
     return F.aggregate(pieces, first, lambda at, one: F.array_append(at, F.element_at(at, -1) + F.length(one.text)))
 
 
-def _in_sections(turns: DataFrame, most_turns: int) -> DataFrame:
-    """Add ``section`` to ``turns`` (place, turn): from 0 in each place, and one more after every ``most_turns``.
+def _in_segments(turns: DataFrame, most_turns: int) -> DataFrame:
+    """Add ``segment`` to ``turns`` (place, turn): from 0 in each place, and one more after every ``most_turns``.
 
-    Only repeated or missing turn numbers can overfill a place. Its turns are counted off by a sort over many tasks.
+    Only the turns of a place with more are counted off, by a sort over many tasks.
     """
     crowded = materialize(turns.groupBy("place").count().where(F.col("count") > most_turns).select("place"))
     if crowded.isEmpty():
-        return turns.selectExpr("*", "0L AS section")
+        return turns.selectExpr("*", "0L AS segment")
     crowded = broadcast_if_few(crowded)
     # Equal turns travel as one row with their number, or else one range of the sort would get them all.
     distinct = turns.join(crowded, "place", "left_semi").groupBy("place", "turn").count()
@@ -73,8 +73,8 @@ def _in_sections(turns: DataFrame, most_turns: int) -> DataFrame:
     copies = runs.selectExpr("place", "turn", f"explode(sequence(run, least(run + {most_turns}, count) - 1)) AS copy")
     numbered = number_rows(copies, ["place", "turn", "copy"], "number")
     firsts = as_lookup(numbered.groupBy("place").agg(F.min("number").alias("first")), ["place"])
-    cut = numbered.join(firsts, "place").selectExpr("place", "turn", f"(number - first) DIV {most_turns} AS section")
-    return turns.join(crowded, "place", "left_anti").selectExpr("*", "0L AS section").unionByName(cut)
+    cut = numbered.join(firsts, "place").selectExpr("place", "turn", f"(number - first) DIV {most_turns} AS segment")
+    return turns.join(crowded, "place", "left_anti").selectExpr("*", "0L AS segment").unionByName(cut)
 
 
 def format_chats(
@@ -85,20 +85,19 @@ def format_chats(
 ) -> DataFrame:
     """Format ``messages`` (conv_id, turn, role, parts), in rows of at most ``segment_turns`` turns.
 
-    A ``segment`` spans that many turn numbers, and has more than one ``section`` only where they repeat.
-    So no conversation gathers in one task; by segment and section, the rows' ``text`` is the whole of it.
+    A conversation is one row, however its turns are numbered, unless it has more turns than that. Then it is
+    cut by position, so that it does not gather in one task; by ``segment``, the rows' ``text`` is the whole of it.
     ``loss_spans`` cover the texts of ``trained_role``, and ``attachments`` list each placeholder's type,
     uri and expanded tokens. Both count code points from 0 in the row's text.
     ``n_tokens`` adds the attachments' tokens to an estimate for the rest.
 
     Every row is a turn, repeated rows too. Equal turn numbers go by role, then content, and null ones
-    come last, in segment null. A null role, text or list of parts is empty, and rows without an id
-    form one conversation. Other columns are ignored.
+    come last. A null role, text or list of parts is empty, a text of any length stays whole, and rows
+    without an id form one conversation. No rows give no rows, and other columns are ignored.
     """
-    turn = F.struct("turn", "role", _turn_pieces(visitor, trained_role).alias("pieces"))
-    where = F.struct("conv_id", F.floor(F.col("turn") / segment_turns).alias("segment"))
-    turns = _in_sections(messages.select(where.alias("place"), turn.alias("turn")), segment_turns)
-    segments = turns.groupBy("place", "section").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    turn = F.struct(F.isnull("turn"), "turn", "role", _turn_pieces(visitor, trained_role).alias("pieces"))
+    turns = _in_segments(messages.select(F.struct("conv_id").alias("place"), turn.alias("turn")), segment_turns)
+    segments = turns.groupBy("place", "segment").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     laid_out = segments.withColumn("pieces", F.flatten("turns.pieces")).withColumn("offsets", _offsets(F.col("pieces")))
 
     def place(one: Column, index: Column) -> Column:
@@ -111,7 +110,7 @@ def format_chats(
     attachments = picked(lambda one: one.type.isin(*ATTACHMENT_TYPES), "type", "uri", "start", "end", "tokens")
     return laid_out.withColumn("pieces", F.transform("pieces", place)).select(
         "place.*",
-        "section",
+        "segment",
         F.array_join("pieces.text", "").alias("text"),
         loss_spans.alias("loss_spans"),
         attachments.alias("attachments"),
