@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import defaultdict
 
 import pytest
 
@@ -9,22 +10,32 @@ from tests.llm.samples import documents, prose, with_clashes
 from tests.support import by_key, plan_of, rows
 from trayline.llm.corpus import read_corpus
 from trayline.llm.license_templates import LICENSES, License
-from trayline.llm.licenses import Banding, document_licenses, scan_licenses
+from trayline.llm.licenses import Banding, document_licenses, match_licenses, scan_licenses
 
 
 def shingles(text):
     found = re.findall(r"[^\W_]+", text.lower())
-    return set(zip(found, found[1:], found[2:]))
+    return list(zip(found, found[1:], found[2:]))
+
+
+TEMPLATES = [(one, shingles(wording)) for one in LICENSES for wording in one.wordings]
 
 
 def by_every_template(text):
-    present = shingles(text)
-    shares = {
-        one: max(len(present & shingles(wording)) / len(shingles(wording)) for wording in one.wordings)
-        for one in LICENSES
-    }
-    best = {one.family: max(share for other, share in shares.items() if other.family == one.family) for one in shares}
-    return sorted(one.name for one, share in shares.items() if 0.85 <= share == best[one.family])
+    places, notices = defaultdict(list), []
+    for at, shingle in enumerate(shingles(text)):
+        places[shingle].append(at)
+    for one, wanted in TEMPLATES:
+        pairs = [(at, offset) for offset, shingle in enumerate(wanted) for at in places.get(shingle, ())]
+        for origin in {at - offset for at, offset in pairs}:
+            near = [(at, offset) for at, offset in pairs if 0 <= at - offset - origin <= 15 * len(wanted) // 100]
+            if (found := len({offset for _, offset in near})) >= 0.85 * len(wanted):
+                notices.append((one, (found / len(wanted), found), set(range(min(near)[0], max(near)[0] + 1))))
+
+    def is_beaten(one, merit, span):
+        return any(other.family == one.family and better > merit and span & where for other, better, where in notices)
+
+    return sorted({notice[0].name for notice in notices if not is_beaten(*notice)})
 
 
 @pytest.mark.parametrize("banding", [Banding(), Banding(window=6, piece=4, rows=2, miss_probability=0.01)])
@@ -46,6 +57,34 @@ def test_every_wording_is_found_at_every_offset_and_edited_ones_by_containment(s
     assert found == dict(enumerate(map(by_every_template, texts)))
 
 
+def test_notices_are_judged_where_they_stand(spark):
+    lesser = (
+        "This library is free software; you may redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation; either version 2.1 of the License."
+    )
+    bsd = (
+        "Copyright (c) the authors. All rights reserved. Redistribution and use in source and binary forms, with or "
+        "without modification, are permitted provided that the following conditions are met:"
+    )
+    filler = prose(1500, 0)
+    cases = {
+        f"Apache License, Version 1.1 {filler} Mozilla Public License Version 2.0": (
+            ["Apache-1.1", "MPL-2.0"], "copyleft"
+        ),
+        f"GNU General Public License, version 2. {filler} GNU Lesser General Public License, version 3": (
+            ["GPL-2.0", "LGPL-3.0"], "copyleft"
+        ),
+        f"{lesser} GNU General Public License v3": (["GPL-3.0", "LGPL-2.1"], "copyleft"),
+        bsd: (["All-Rights-Reserved", "BSD"], "permissive"),
+        "// SPDX-License-Identifier: GPL-3.0-only": (["GPL-3.0"], "copyleft"),
+        "CC BY-SA 3.0": (["CC-BY-SA-3.0"], "copyleft"),
+        "Under the MIT License, the photos CC BY-NC 3.0": (["CC-BY-NC-3.0", "MIT"], "restricted"),
+    }
+    found = by_key(scan_licenses(documents(spark, list(cases))), "doc_id", "licenses", "category")
+    assert list(found.values()) == list(cases.values())
+    assert rows(match_licenses(documents(spark, [bsd])), "start", "end") == [(4, 7), (7, 28)]
+
+
 def test_odd_rows_and_the_strictest_category(spark):
     mit, reserved = "Released under the MIT License.", "All rights reserved"
     texts = [
@@ -56,7 +95,7 @@ def test_odd_rows_and_the_strictest_category(spark):
     assert rows(scan_licenses(docs)) == [
         *((doc_id, [], None, None) for doc_id in (1, 2, 3)),
         (4, ["All-Rights-Reserved"], "proprietary", 1),
-        (5, ["All-Rights-Reserved", "MIT"], "proprietary", 1),
+        (5, ["All-Rights-Reserved", "MIT"], "permissive", 1),
         (6, ["MIT"], "permissive", 1),
     ]
     assert scan_licenses(documents(spark, [])).isEmpty()

@@ -1,4 +1,4 @@
-"""The notices and opening clauses by which common licences are recognised."""
+"""The tags, notices and clauses by which common licences are recognised."""
 
 from typing import NamedTuple
 
@@ -7,12 +7,26 @@ CATEGORIES = ("public-domain", "permissive", "copyleft", "restricted", "propriet
 
 
 class License(NamedTuple):
-    """A licence and its wordings. Licences of one ``family`` read alike, so only the best match counts."""
+    """A licence and its wordings. Those of one ``family`` read alike, and a fallback yields to any other licence."""
 
     name: str
     family: str
     category: str
     wordings: tuple[str, ...]
+    is_fallback: bool = False
+
+
+def _tag(identifier: str) -> str:
+    return f"SPDX-License-Identifier: {identifier}"
+
+
+def _tagged(name: str, category: str, *wordings: str) -> License:
+    return License(name, name.partition("-")[0], category, (_tag(name), *wordings))
+
+
+def _versions(code: str, title: str, category: str, *versions: str) -> list[License]:
+    forms = ("{}, Version {}", "{}, v. {}", "{} v{}", "{} {}")
+    return [_tagged(f"{code}-{one}", category, *(form.format(title, one) for form in forms)) for one in versions]
 
 
 def _gnu(name: str, title: str, version: str) -> License:
@@ -21,63 +35,71 @@ def _gnu(name: str, title: str, version: str) -> License:
         f"License as published by the Free Software Foundation, either version {version} of the License"
     )
     notices = (f"GNU {title} Public License, version {version}", f"GNU {title} Public License v{version}")
-    return License(name, "GNU", "copyleft", (header, *notices))
+    return License(name, "GNU", "copyleft", (_tag(name), header, *notices))
+
 
+def _creative_commons(code: str, category: str, *titles: str) -> list[License]:
+    def of_version(version: str) -> License:
+        named = (f"Creative Commons {title} {version}" for title in titles)
+        link = f"creativecommons.org/licenses/{code}/{version}"
+        return License(f"CC-{code}-{version}", "CC", category, (f"CC {code} {version}", link, *named))
 
-def _creative_commons(code: str, title: str, category: str) -> License:
-    name = f"CC-{code}-4.0"
-    return License(name, name, category, (f"CC {code} 4.0", f"Creative Commons {title} 4.0"))
+    return [of_version(version) for version in ("1.0", "2.0", "2.5", "3.0", "4.0")]
 
 
 # Names are SPDX identifiers where there is one. The long wordings quote the licences' public texts.
 LICENSES = (
-    License("CC0-1.0", "CC0", "public-domain", ("CC0 1.0 Universal",)),
-    License(
-        "Unlicense",
-        "Unlicense",
-        "public-domain",
-        ("This is free and unencumbered software released into the public domain.",),
-    ),
-    License(
-        "MIT",
+    _tagged("CC0-1.0", "public-domain", "CC0 1.0 Universal"),
+    _tagged("Unlicense", "public-domain", "This is free and unencumbered software released into the public domain."),
+    _tagged(
         "MIT",
         "permissive",
-        (
-            "under the MIT License",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            'associated documentation files (the "Software"), to deal in the Software without restriction',
-        ),
+        "under the MIT License",
+        "The MIT License (MIT)",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+        'associated documentation files (the "Software"), to deal in the Software without restriction',
     ),
-    License("Apache-2.0", "Apache", "permissive", ("Apache License, Version 2.0", "Apache License 2.0")),
     License(
         "BSD",
         "BSD",
         "permissive",
         (
+            *(_tag(f"BSD-{clauses}-Clause") for clauses in (2, 3, 4)),
+            *(f"BSD {clauses}-Clause License" for clauses in (2, 3, 4)),
             "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met",
         ),
     ),
-    License(
-        "ISC",
+    _tagged(
         "ISC",
         "permissive",
-        (
-            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
-            "is hereby granted",
-        ),
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+        "is hereby granted",
     ),
-    License("MPL-2.0", "MPL", "copyleft", ("Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0")),
+    _tagged(
+        "Zlib",
+        "permissive",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+        "and to alter it and redistribute it freely, subject to the following restrictions",
+    ),
+    *_versions("Apache", "Apache License", "permissive", "1.0", "1.1", "2.0"),
+    *_versions("BSL", "Boost Software License", "permissive", "1.0"),
+    *_versions("MPL", "Mozilla Public License", "copyleft", "1.0", "1.1", "2.0"),
+    *_versions("EPL", "Eclipse Public License", "copyleft", "1.0", "2.0"),
+    *_versions("GFDL", "GNU Free Documentation License", "copyleft", "1.1", "1.2", "1.3"),
     _gnu("GPL-2.0", "General", "2"),
     _gnu("GPL-3.0", "General", "3"),
+    _gnu("LGPL-2.0", "Library General", "2"),
     _gnu("LGPL-2.1", "Lesser General", "2.1"),
     _gnu("LGPL-3.0", "Lesser General", "3"),
     _gnu("AGPL-3.0", "Affero General", "3"),
-    _creative_commons("BY", "Attribution", "permissive"),
-    _creative_commons("BY-SA", "Attribution-ShareAlike", "copyleft"),
-    _creative_commons("BY-ND", "Attribution-NoDerivatives", "restricted"),
-    _creative_commons("BY-NC", "Attribution-NonCommercial", "restricted"),
-    _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "restricted"),
-    _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "restricted"),
-    License("All-Rights-Reserved", "Reserved", "proprietary", ("All rights reserved",)),
+    *_creative_commons("BY", "permissive", "Attribution"),
+    *_creative_commons("BY-SA", "copyleft", "Attribution-ShareAlike", "Attribution-Share Alike"),
+    *_creative_commons("BY-ND", "restricted", "Attribution-NoDerivatives", "Attribution-NoDerivs"),
+    *_creative_commons("BY-NC", "restricted", "Attribution-NonCommercial"),
+    *_creative_commons("BY-NC-SA", "restricted", "Attribution-NonCommercial-ShareAlike"),
+    *_creative_commons(
+        "BY-NC-ND", "restricted", "Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs"
+    ),
+    License("All-Rights-Reserved", "Reserved", "proprietary", ("All rights reserved",), is_fallback=True),
 )

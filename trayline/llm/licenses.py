@@ -2,7 +2,8 @@
 
 A document is cut into overlapping windows of shingles, and a template into pieces so short that each
 occurrence lies whole in one window. Windows look their band keys up in the broadcast keys of the
-pieces as they are scanned. Only the documents that hit a template are read again and verified.
+pieces as they are scanned. Only the shingles of the windows that hit go on, with their positions, and a
+template is verified on those that lie as they do in its own text. So a document is read once.
 """
 
 import re
@@ -16,11 +17,14 @@ from pyspark.sql import functions as F
 from trayline.jobs import job
 from trayline.llm.corpus import read_corpus
 from trayline.llm.license_templates import CATEGORIES, LICENSES, License
+from trayline.operators.reshape import local_rows
 from trayline.operators.skew import broadcast_if_few
 from trayline.session import materialize
 
 SHINGLE_WORDS = 3
 
+_TEXT = ("doc_id", "text_hash")
+
 
 class Banding(NamedTuple):
     """Windows of ``window`` shingles, template pieces of ``piece`` shingles, and bands of ``rows`` minima.
@@ -61,62 +65,74 @@ def _starts(step: int) -> Column:
     return F.sequence(F.lit(0), F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0)), F.lit(step))
 
 
-def _band_keys(rows: DataFrame, owner: str, length: int, step: int, banding: Banding) -> DataFrame:
-    """Rows (owner, key) for each band of each stretch of ``length`` shingles.
+def _band_keys(rows: DataFrame, length: int, step: int, banding: Banding) -> DataFrame:
+    """Replace ``words`` by a row for each band of each stretch: its ``start``, its ``length`` shingles and a ``key``.
 
     Stretches and bands are generated rows and not lambdas over arrays, which keeps the hashing in compiled code.
     """
-    stretches = rows.withColumn("start", F.explode(_starts(step)))
-    names = [f"shingle_{offset}" for offset in range(length)]
-    shingles = stretches.select(owner, *(_shingle(F.col("start") + at).alias(name) for at, name in enumerate(names)))
-    bands = shingles.withColumn("band", F.explode(F.lit(list(range(banding.bands)))))
+    shingles = {name: _shingle(F.col("start") + offset) for offset, name in enumerate(_shingle_names(length))}
+    stretches = rows.withColumn("start", F.explode(_starts(step))).withColumns(shingles).drop("words")
+    bands = stretches.withColumn("band", F.explode(F.lit(list(range(banding.bands)))))
     seeds = (F.col("band") * banding.rows + row for row in range(banding.rows))
     # A stretch at the end of a text repeats its first shingle, which changes no minimum.
-    minima = (F.least(*(F.xxhash64(seed, F.coalesce(name, names[0])) for name in names)) for seed in seeds)
-    return bands.select(owner, F.xxhash64(*minima).alias("key"))
+    minima = (F.least(*(F.xxhash64(seed, F.coalesce(name, "shingle_0")) for name in shingles)) for seed in seeds)
+    return bands.withColumn("key", F.xxhash64(*minima)).drop("band")
 
 
-def _shingle_set() -> Column:
-    phrases = F.transform(_starts(1), lambda at: F.array_join(F.slice("words", at + 1, SHINGLE_WORDS), " "))
-    return F.array_distinct(phrases)
+def _shingle_names(length: int) -> list[str]:
+    return [f"shingle_{offset}" for offset in range(length)]
 
 
 def _templates(spark: SparkSession, licenses: Sequence[License]) -> DataFrame:
-    """One row (template, license, family, category, words) per wording."""
-    wordings = [(one.name, one.family, one.category, text) for one in licenses for text in one.wordings]
+    """One row (template, license, family, category, is_fallback, words) per wording."""
+    wordings = [(*one[:3], one.is_fallback, text) for one in licenses for text in one.wordings]
     if not wordings or any(len(re.findall(r"[^\W_]+", wording[-1])) < SHINGLE_WORDS for wording in wordings):
         raise ValueError(f"There must be wordings, each of at least {SHINGLE_WORDS} words.")
-    rows = F.array(*(F.struct(F.lit(number), *map(F.lit, wording)) for number, wording in enumerate(wordings)))
-    table = spark.range(0, 1, 1, 1).select(F.inline(rows)).toDF("template", "license", "family", "category", "text")
-    return materialize(_with_words(table))
+    columns = "template int, license string, family string, category string, is_fallback boolean, text string"
+    table = local_rows(spark, columns, [(number, *wording) for number, wording in enumerate(wordings)])
+    return materialize(_with_words(table.coalesce(1)))
+
+
+def _shared_shingles(texts: DataFrame, templates: DataFrame, banding: Banding) -> DataFrame:
+    """Each shingle that a text has ``at`` some word, and a template that its window retrieves at an ``offset``."""
+    pieces = _band_keys(templates.select("template", "words"), banding.piece, banding.piece, banding)
+    index = materialize(pieces.select("key", "template").distinct())
+    windows = _band_keys(_with_words(texts), banding.window, banding.stride, banding)
+    hits = windows.join(broadcast_if_few(index), "key").drop("key").distinct()
+    found = hits.select("*", F.posexplode(F.array(_shingle_names(banding.window))).alias("step", "shingle"))
+    wanted = templates.withColumn("offset", F.explode(_starts(1))).withColumns(
+        {"shingle": _shingle(F.col("offset")), "length": F.size("words") - (SHINGLE_WORDS - 1)}
+    )
+    placed = found.selectExpr(*_TEXT, "template", "shingle", "start + step AS at")
+    return placed.join(broadcast_if_few(wanted.drop("words")), ["template", "shingle"])
 
 
 def match_licenses(
     docs: DataFrame, licenses: Sequence[License] = LICENSES, min_percent: int = 85, banding: Banding = Banding()
 ) -> DataFrame:
-    """Rows (doc_id, license, category, containment) for the licences whose wording ``docs`` (doc_id, text) contain.
+    """The licence notices in ``docs`` (doc_id, text): each with its licence, ``containment`` and words (start, end).
 
-    A document matches when it has ``min_percent`` of a wording's shingles, whatever their case and
-    punctuation. Of a family's licences only the best contained count, all of them if they tie.
+    A notice has ``min_percent`` of a wording's shingles, whatever their case and punctuation, in their order
+    and displaced by no more words than shingles may be missing. Of overlapping notices of one family, only
+    the best contained counts, and of those the longest.
     """
-    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    templates = _templates(docs.sparkSession, licenses)
-    index = materialize(_band_keys(templates, "template", banding.piece, banding.piece, banding).distinct())
-    windows = _band_keys(_with_words(texts), "doc_id", banding.window, banding.stride, banding)
-    hits = materialize(windows.join(broadcast_if_few(index), "key").select("doc_id", "template").distinct())
-
-    retrieved = materialize(hits.groupBy("doc_id").agg(F.collect_list("template").alias("templates")))
-    suspects = _with_words(texts.join(broadcast_if_few(retrieved), "doc_id")).withColumn("present", _shingle_set())
-    wanted = broadcast_if_few(templates.withColumn("wanted", _shingle_set()).drop("words"))
-    pairs = suspects.select("doc_id", "present", F.explode("templates").alias("template")).join(wanted, "template")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").dropna()
+    shared = _shared_shingles(texts, _templates(docs.sparkSession, licenses), banding)
+    # A shingle votes for every place near enough to where it says that the wording begins.
+    origin = f"explode(sequence(at - offset - int(length * {100 - min_percent} DIV 100), at - offset)) AS origin"
     verified = (
-        pairs.withColumn("shared", F.size(F.array_intersect("present", "wanted")))
-        .where(f"100 * shared >= {min_percent} * size(wanted)")
-        .groupBy("doc_id", "license", "family", "category")
-        .agg(F.expr("max(shared / size(wanted)) AS containment"))
+        shared.selectExpr("*", origin)
+        .groupBy(*_TEXT, "template", "origin", "license", "family", "category", "is_fallback", "length")
+        .agg(F.count_distinct("offset").alias("found"), F.min("at").alias("start"), F.max("at").alias("last"))
+        .where(f"100 * found >= {min_percent} * length")
+        .withColumn("merit", F.expr("struct(found / length AS containment, found)"))
     )
-    best = F.max("containment").over(Window.partitionBy("doc_id", "family"))
-    return verified.withColumn("best", best).where("containment = best").drop("family", "best")
+    in_order = Window.partitionBy(*_TEXT, "family").orderBy("start")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    placed = verified.withColumn("passage", F.count_if(F.col("start") > reached).over(in_order))
+    judged = placed.withColumn("best", F.max("merit").over(Window.partitionBy(*_TEXT, "family", "passage")))
+    notice = ("doc_id", "license", "category", "is_fallback", "merit.containment", "start")
+    return judged.where("merit = best").selectExpr(*notice, f"last + {SHINGLE_WORDS} AS end").distinct()
 
 
 def scan_licenses(
@@ -124,11 +140,12 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per document: its sorted ``licenses``, their strictest ``category`` and their best ``containment``.
 
+    A fallback such as "All rights reserved" decides the category only where nothing is granted.
     Without a match, as for a null, empty or very short text, the list is empty and the others are
-    null. Rows without an id are left out, a repeated id gets the licences of all its texts, and other
-    columns are ignored.
+    null. A text of any length is scanned whole. Rows without an id are left out, a repeated id gets
+    the licences of all its texts, no rows give no rows, and other columns are ignored.
     """
-    strictness = F.array_position(F.lit(list(CATEGORIES)), F.col("category"))
+    strictness = F.struct(~F.col("is_fallback"), F.array_position(F.lit(list(CATEGORIES)), F.col("category")))
     matches = match_licenses(docs, licenses, min_percent, banding)
     everything = docs.select("doc_id").where("doc_id IS NOT NULL").unionByName(matches, allowMissingColumns=True)
     return everything.groupBy("doc_id").agg(
