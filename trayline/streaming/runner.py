@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from trayline.operators.reshape import no_rows
 from trayline.session import scoped_scratch
 from trayline.sources.bucketed import BucketedSpec
+from trayline.sources.files import Files
 from trayline.sources.schemas import FEED_SCHEMAS
 from trayline.sources.warehouse import TableSpec, Warehouse
 
@@ -42,6 +43,11 @@ def progress_folder(warehouse: Warehouse, target: TableSpec | BucketedSpec) -> s
     return f"{warehouse.folder}/_progress/{target.name}"
 
 
+def _has_unfinished_batch(progress: Files) -> bool:
+    planned = [int(path.rpartition("/")[2]) for path in progress.glob("offsets/[0-9]*")]
+    return bool(planned) and not progress.exists(f"commits/{max(planned)}")
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start without empty batches. No output waits for a watermark, and expired state can go when rows arrive."""
     with _STARTING:
@@ -73,10 +79,13 @@ def follow(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
-    query = _start(stream.sparkSession, writer.option("checkpointLocation", progress_folder(warehouse, target)))
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    progress = Files(warehouse.spark, progress_folder(warehouse, target))
+    # A run over a Python source ends after one batch, even if that only repeats an unfinished one.
+    for _ in range(2 if not interval and _has_unfinished_batch(progress) else 1):
+        query = _start(stream.sparkSession, writer.option("checkpointLocation", progress.root))
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
     if not warehouse[target].exists:
         merge_batch(warehouse, no_rows(warehouse.spark, stream.schema), 0)
