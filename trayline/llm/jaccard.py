@@ -19,7 +19,15 @@ from trayline.jobs import job
 from trayline.llm.batches import as_flat, as_lists, in_small_batches
 from trayline.llm.corpus import read_corpus
 from trayline.llm.parity import Sketcher, shingle_sets
-from trayline.llm.tiles import EDGES, choose_cells, compare_in_tiles, settle_large_cells, shared_buckets, with_components
+from trayline.llm.tiles import (
+    EDGES,
+    choose_cells,
+    compare_in_tiles,
+    settle_large_cells,
+    shared_buckets,
+    with_components,
+)
+from trayline.operators.probing import concerning
 from trayline.operators.ranking import latest_by_key
 from trayline.operators.skew import as_lookup, broadcast_if_few
 from trayline.session import materialize
@@ -34,8 +42,8 @@ _WEIGHT_PER_SET = 200
 def _suspects(texts: DataFrame, sketcher: Sketcher, width: int) -> DataFrame:
     """The ids of the documents that share enough blocks with any others to have a link, and all repeated ids.
 
-    This is the only shuffle of the whole corpus. A batch sends each key once, however common it is,
-    and only the few keys that meet another go on.
+    Counting the keys is the only shuffle of the whole corpus, and a task sends each key once, however common
+    it is. The few keys that meet another then pick their blocks out where those are stored.
     """
 
     @F.arrow_udf(_SKETCHES)
@@ -45,7 +53,9 @@ def _suspects(texts: DataFrame, sketcher: Sketcher, width: int) -> DataFrame:
     sketches = texts.select("doc_id", F.inline(sketch("text")))
     # A sketch whose keys have all been sent by others still needs a row.
     blocks = sketches.withColumn("key", F.explode_outer("keys")).withColumn("key", F.coalesce("key", "doc_id"))
-    crowded = blocks.withColumn("crowd", F.count("*").over(Window.partitionBy("key"))).where("crowd > 1 OR spare < 0")
+    blocks = materialize(blocks.drop("keys"))
+    shared = blocks.groupBy("key").count().where("count > 1")
+    crowded = concerning(blocks, shared, ["key"]).union(blocks.where("spare < 0"))
     sharing = crowded.groupBy("doc_id", "band", "spare").count().where("count > spare")
     return sharing.select("doc_id").union(_repeated_ids(texts)).distinct()
 
