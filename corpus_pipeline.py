@@ -2,7 +2,7 @@
 
 Each stage takes all documents that the one before has kept. Its result is written as Parquet and read
 again, so a lost executor never repeats an earlier stage. A stage ignores columns beyond those of
-``documents``, and gives no rows for no rows.
+``documents``, takes texts of any length whole, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,25 +24,38 @@ def _documents(rows: DataFrame) -> DataFrame:
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are probably junk or toxic, and those without words. Without labels, keep all."""
+    """Drop the documents that are probably junk or toxic, and those without words. Without labels, keep all.
+
+    Repeated rows stay or go together. A very long text is scored whole, but left out of the fit if it has no room.
+    """
     return _documents(judge_by_labels(_documents(docs), read_corpus(spark, sf_dir, "labels")).where("kept"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, with its least id. Blank texts stay; rows without an id go."""
+    """Keep one row of each group of near duplicates, with its least id. Blank texts stay; rows without an id go.
+
+    Of repeated rows one stays. A very long text is compared by all its shingles.
+    """
     return drop_near_duplicates(_documents(docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources, null among them, have their weights. Copies keep their id."""
+    """Repeat or leave out documents until the sources, null among them, have their weights. Copies keep their id.
+
+    Repeated rows count again and are copied alike. A very long text is taken whole or not at all.
+    """
     return _documents(repeat_documents(mix_sources(_documents(docs), word_count())))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row, copies included, and say whether its ids decode to its text. A null text is empty."""
-    lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
-    decoded = round_trip(_documents(docs), load_tokenizer())
-    return decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", lossless.alias("lossless"))
+    """Encode every row and say whether its ids decode to its text. A null text is empty, and none is cut short.
+
+    A document's copies are encoded once and numbered from 0 in ``epoch``.
+    """
+    lossless = (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless")
+    distinct = _documents(docs).groupBy(*DOCUMENT_COLUMNS).agg(F.count("*").alias("copies"))
+    described = ("doc_id", "lang", "source", "copies", "n_tokens", "token_ids", lossless)
+    return repeat_documents(round_trip(distinct, load_tokenizer()).select(*described)).drop("copies")
 
 
 STAGES = [
