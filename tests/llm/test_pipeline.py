@@ -40,7 +40,8 @@ def test_the_decisions_of_every_stage_take_effect(spark, folder):
     assert ids["quality"] == [*CLEAN, *COPIES]
     assert ids["near_duplicates"] == list(CLEAN)
     assert Counter(doc_id % 3 for doc_id in ids["mixing"]) == {0: 68, 1: 27, 2: 55}
-    assert ids["bpe"] == ids["mixing"]
+    copies = Counter(ids["mixing"])
+    assert rows(docs, "doc_id", "epoch") == [(doc_id, epoch) for doc_id in copies for epoch in range(copies[doc_id])]
     assert set(rows(docs, "lossless AND n_tokens = size(token_ids)")) == {True}
     assert rows(corpus_pipeline.run(spark, folder)) == rows(docs)
 
