@@ -2,12 +2,13 @@
 
 Each task cuts its texts into shards, enumerates a shard's phrases from a bidirectional FM-index, and the
 counts are summed across shards. Most phrases occur once and would only fill that shuffle. So a first pass
-sums words and word pairs into hashed counters, which can only overestimate, and a shard's text is broken
-wherever a pair's counter stays below the threshold.
+sums word pairs and triples into hashed counters, which can only overestimate. A shard's text is broken
+wherever a pair's counter stays below the threshold, and a phrase is sent only if no triple's in it does.
 """
 
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from math import ceil
 from typing import NamedTuple
 
@@ -28,18 +29,21 @@ BREAKS = ".,;:!?\n\v\f\r"
 _NORMALISED = bytes.maketrans(
     f"{string.ascii_uppercase}\t{BREAKS}".encode(), f"{string.ascii_lowercase} ".encode() + b"\n" * len(BREAKS)
 )
-# Counters come in banks. There is a bank for so many bytes of text, which puts about five counts on a counter.
+# Counters come in banks. There is a bank for so many bytes of text, which puts about four counts on a counter.
 _BANK_COUNTERS, _BANK_BYTES = 1 << 20, 16 << 20
 # The bitmap of full counters takes at most 32 MB. Beyond that it passes more rare phrases on to the exact sum.
 _BITS_PER_COUNTER, _MOST_BITMAP_WORDS = 64, 1 << 22
 _COUNTS = pa.schema({"lang": pa.string(), "phrase": pa.string(), "length": pa.int32(), "f": pa.int64()})
 
+Screen = Callable[[np.ndarray], np.ndarray]
+
 
 class Shard(NamedTuple):
     """Texts of one language: their ``distinct`` words, ``codes`` that name them, and if each ``continues`` a piece."""
 
     lang: str
     distinct: pa.Array
+    hashes: np.ndarray
     codes: np.ndarray
     continues: np.ndarray
 
@@ -54,15 +58,22 @@ class Shard(NamedTuple):
         coded = pa.StringArray.from_buffers(len(last), offsets, letters).dictionary_encode()
         continues = np.ones(len(last) + 1, bool)
         continues[np.searchsorted(last, np.flatnonzero(is_break))] = False
-        return cls(lang, coded.dictionary, coded.indices.to_numpy(), continues[:-1])
+        spellings = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        hashes = hash_all(spellings) ^ hash_all([lang.encode()])
+        return cls(lang, coded.dictionary, hashes, coded.indices.to_numpy(), continues[:-1])
+
+    def runs(self, length: int) -> list[np.ndarray]:
+        """The codes of the first, second, ... word of every ``length`` consecutive words within a piece."""
+        last = np.flatnonzero(reduce(np.logical_and, (np.roll(self.continues, back) for back in range(length - 1))))
+        return [self.codes[last - back] for back in reversed(range(length))]
+
+    def hashed(self, columns: Iterable[np.ndarray]) -> np.ndarray:
+        """A hash of each phrase that is the same in all shards of the language."""
+        return scramble(reduce(lambda so_far, word: scramble(so_far) + word, map(self.hashes.take, columns)))
+
 
-    def counters(self, banks: int) -> tuple[np.ndarray, np.ndarray]:
-        """The counter of each distinct word, and that of the pair which each continuing word ends."""
-        words = hash_all(self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist())
-        words = scramble(words ^ hash_all([self.lang.encode()]))
-        second = np.flatnonzero(self.continues)
-        pairs = scramble(scramble(words)[self.codes[second - 1]] + words[self.codes[second]])
-        return tuple((hashes % np.uint64(banks * _BANK_COUNTERS)).astype(np.int64) for hashes in (words, pairs))
+def _counters(hashes: np.ndarray, banks: int) -> np.ndarray:
+    return (hashes % np.uint64(banks * _BANK_COUNTERS)).astype(np.int64)
 
 
 def _shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[Shard]:
@@ -86,8 +97,8 @@ def _full_counters(texts: DataFrame, banks: int, min_count: int, shard_bytes: in
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, shard_bytes):
-            words, pairs = shard.counters(banks)
-            counters, counts = np.unique(np.r_[words[shard.codes], pairs], return_counts=True)
+            hashes = np.concatenate([shard.hashed(shard.runs(length)) for length in (2, 3)])
+            counters, counts = np.unique(_counters(hashes, banks), return_counts=True)
             bank, sizes = np.unique(counters // _BANK_COUNTERS, return_counts=True)
             slots, counts = (as_lists(values.astype(np.int32), sizes) for values in (counters % _BANK_COUNTERS, counts))
             yield pa.record_batch({"bank": bank, "slots": slots, "counts": counts})
@@ -107,25 +118,28 @@ def _full_counters(texts: DataFrame, banks: int, min_count: int, shard_bytes: in
     return bitmap
 
 
-def shard_counts(shard: Shard, words: np.ndarray, pairs: np.ndarray, max_words: int) -> Iterator[pa.RecordBatch]:
-    """The counts of all a shard's words together, of its wanted ``words``, and of its phrases of wanted ``pairs``."""
+def shard_counts(shard: Shard, may_be_frequent: Screen, max_words: int) -> Iterator[pa.RecordBatch]:
+    """The counts of all a shard's words together, of each word, and of the phrases whose hashes pass the screen."""
 
     def rows(phrases: pa.Array, length: int, counts: np.ndarray) -> pa.RecordBatch:
         lengths = np.full(len(counts), length, np.int32)
         return pa.record_batch([pa.repeat(shard.lang, len(counts)), phrases, lengths, counts], _COUNTS)
 
     yield rows(pa.array([""]), 0, np.array([len(shard.codes)]))
-    yield rows(shard.distinct.filter(words), 1, np.bincount(shard.codes)[words])
-    if not pairs.any():
+    yield rows(shard.distinct, 1, np.bincount(shard.codes))
+    tied_back = shard.continues.copy()
+    tied_back[shard.continues] = may_be_frequent(shard.hashed(shard.runs(2)))
+    if not tied_back.any():
         return
-    tied_back = np.zeros(len(shard.codes), bool)
-    tied_back[shard.continues] = pairs
     in_pair = tied_back | np.roll(tied_back, -1)
     present, ids = np.unique(shard.codes[in_pair], return_inverse=True)
     lengths = np.diff(np.flatnonzero(~tied_back[in_pair]), append=len(ids))
     for phrases, counts in BidirectionalIndex(ids + 1, lengths, max_words).phrases():
-        columns = [shard.distinct.take(present[column - 1]) for column in phrases.T]
-        yield rows(pc.binary_join_element_wise(*columns, " "), len(columns), counts)
+        columns, passes = present[phrases.T - 1], np.ones(len(counts), bool)
+        for first in range(len(columns) - 2):
+            passes &= may_be_frequent(shard.hashed(columns[first : first + 3]))
+        texts = pc.binary_join_element_wise(*map(shard.distinct.take, columns[:, passes]), " ")
+        yield rows(texts, len(columns), counts[passes])
 
 
 def count_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100, shard_bytes: int = 8 << 20) -> DataFrame:
@@ -139,12 +153,13 @@ def count_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100, sha
     banks = ceil((texts.agg(F.sum(F.length("text"))).first()[0] or 1) / _BANK_BYTES)
     bitmap = docs.sparkSession.sparkContext.broadcast(_full_counters(texts, banks, min_count, shard_bytes))
 
-    def is_full(counters: np.ndarray) -> np.ndarray:
+    def is_full(hashes: np.ndarray) -> np.ndarray:
+        counters = _counters(hashes, banks)
         return bitmap.value[(counters >> 6) % len(bitmap.value)] >> (counters & 63) & 1 == 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, shard_bytes):
-            yield from shard_counts(shard, *map(is_full, shard.counters(banks)), max_words)
+            yield from shard_counts(shard, is_full, max_words)
 
     counts = texts.mapInArrow(count, "lang string, phrase string, length int, f long")
     return counts.groupBy("lang", "phrase", "length").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
