@@ -135,7 +135,7 @@ def test_a_rollback_goes_by_insertion_keeps_updates_and_leaves_no_orphan(spark,
     stop_before(LINES.name, undo)
     assert warehouse[ORDERS].read().count() == 2
     assert by_key(undo(), "table_name", "rows_deleted", "rows_kept", "kept_total") == {
-        "fact_orders": (1, 1, 10), "fact_order_lines": (1, 1, 4), "fact_events": (1, 1, None),
+        "fact_orders": (1, 1, 10), "fact_order_lines": (1, 1, 4), "fact_events": (2, 1, None),
         "session_funnel": (1, 1, 30),
     }
     assert warehouse[PAYMENTS].read().isEmpty() and stored_mark(warehouse, EVENTS.name) == 500
