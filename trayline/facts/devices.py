@@ -34,8 +34,9 @@ def _epoch_seconds(time: str) -> str:
 DEVICE_STATES = TableSpec(
     "fact_device_state",
     (*DEVICE_KEY, "lasteventtime"),
-    partition_by=("utc_date",),
-    key_dates=("utc_date",),
+    partition_by=("utc_month",),
+    key_dates=("utc_month", "utc_date"),
+    sort_by=("utc_date",),
     mark=f"{_epoch_seconds('lasteventtime')} - {MARK_OVERLAP_SECONDS}",
     stamped=True,
 )
@@ -62,7 +63,7 @@ def device_states(readings: DataFrame, live: DataFrame) -> DataFrame:
     in_service = live.where("devicestate NOT IN ('New', 'Deleted')")
     microseconds = F.expr("greatest(CAST(lasteventtime - statuschangetime AS decimal(18,6)), 0) * 1000000")
     return (
-        latest_by_key(reports, [*DEVICE_KEY, "readingtime"], ["statuschangetime", "readingid"])
+        latest_by_key(reports, ["readingtime", *DEVICE_KEY], ["statuschangetime", "readingid"])
         .join(in_service, list(DEVICE_KEY), "left_semi")
         .withColumnRenamed("readingtime", "lasteventtime")
         .select(
@@ -73,6 +74,7 @@ def device_states(readings: DataFrame, live: DataFrame) -> DataFrame:
             dateid("lasteventtime").alias("dateid"),
             "statusmessage",
             F.expr("CAST(lasteventtime AS date) AS utc_date"),
+            F.expr("trunc(CAST(lasteventtime AS date), 'month') AS utc_month"),
         )
     )
 
@@ -151,7 +153,7 @@ def device_state(
         advance_marks(warehouse, [DEVICE_STATES])
 
     FolderRegistry(warehouse, DEVICE_STATES.name).load_in_one_pass(load, reading_deliveries(feeds))
-    return warehouse[DEVICE_STATES].read().drop("utc_date", STORED_AT)
+    return warehouse[DEVICE_STATES].read().drop(*DEVICE_STATES.key_dates, STORED_AT)
 
 
 @job

@@ -10,13 +10,13 @@ from functools import partial
 from threading import Lock
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trayline.operators.reshape import local_rows
 from trayline.session import map_concurrently, observed, run_concurrently
 from trayline.sources.bucketed import BucketedSpec
-from trayline.sources.warehouse import TableSpec, Warehouse
+from trayline.sources.warehouse import Table, TableSpec, Warehouse
 
 LOAD_MARKS = TableSpec("load_marks", ("table_name",))
 
@@ -25,8 +25,8 @@ OPEN_HOURS = 2
 
 # A frequent-items sketch counts exactly until it is full. This one has room for a century of hours.
 _FOLDER_COUNTS = "to_json(map_from_entries(approx_top_k(bronze_folderpath, 1000000, 1000000)))"
-_REGISTRY_COLUMNS = "bronze_folderpath string, file_count long, status string, run_number int, files_read long"
-_MARK_COLUMNS = "table_name string, mark long, table_version int, rows_written long"
+_REGISTRY_TYPES = ("string", "int64", "string", "int32", "int64")
+_MARK_TYPES = ("string", "int64", "int32", "int64")
 # Loads that run side by side share the table of marks.
 _MARKING = Lock()
 
@@ -72,9 +72,10 @@ def _held(warehouse: Warehouse, spec: TableSpec, entry: type) -> dict:
     return {row.pop(spec.keys[0]): entry(**row) for row in rows}
 
 
-def _write_back(warehouse: Warehouse, spec: TableSpec, columns: str, entries: Mapping[str, tuple]) -> None:
-    records = [(key, *entry) for key, entry in sorted(entries.items())]
-    warehouse[spec].replace(local_rows(warehouse.spark, columns, records).coalesce(1))
+def _write_back(table: Table, entry: type, types: Sequence[str], entries: Mapping[str, tuple]) -> None:
+    schema = pa.schema(zip((*table.spec.keys, *entry._fields), types))
+    records = [dict(zip(schema.names, (key, *values))) for key, values in sorted(entries.items())]
+    table.replace_entries(pa.Table.from_pylist(records, schema))
 
 
 class FolderRegistry:
@@ -98,7 +99,7 @@ class FolderRegistry:
     def enter(self, entries: Mapping[str, FolderEntry]) -> None:
         """Store new and changed entries."""
         self.entries |= entries
-        _write_back(self.warehouse, registry_spec(self.load), _REGISTRY_COLUMNS, self.entries)
+        _write_back(self.warehouse[registry_spec(self.load)], FolderEntry, _REGISTRY_TYPES, self.entries)
         self.is_new = False
 
     def record(self, *taken: Mapping[str, int]) -> None:
@@ -162,7 +163,7 @@ def _change_marks(warehouse: Warehouse, changes: Mapping[str, Callable[[_Mark],
     with _MARKING:
         marks = _held(warehouse, LOAD_MARKS, _Mark)
         marks |= {name: change(marks.get(name, _Mark())) for name, change in changes.items()}
-        _write_back(warehouse, LOAD_MARKS, _MARK_COLUMNS, marks)
+        _write_back(warehouse[LOAD_MARKS], _Mark, _MARK_TYPES, marks)
 
 
 def raise_marks(warehouse: Warehouse, marks: DataFrame) -> None:

@@ -1,5 +1,6 @@
 """The few file-system calls that DataFrames cannot make, through the session's Hadoop connectors."""
 
+import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -52,16 +53,19 @@ class Files:
         finally:
             stream.close()
 
-    def publish_text(self, relative: str, text: str) -> None:
-        """Create a small file that appears whole or not at all. It must not exist yet."""
-        target = self._path(relative)
-        draft = self._path_class(target.getParent(), f".draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
+    def create(self, relative: str, content: bytes) -> None:
+        """Write a small new file."""
+        stream = self._system.create(self._path(relative), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        self._rename(draft, target)
+
+    def publish_text(self, relative: str, text: str) -> None:
+        """Create a small file that appears whole or not at all. It must not exist yet."""
+        draft = posixpath.join(posixpath.dirname(relative), f".draft-{uuid.uuid4().hex}")
+        self.create(draft, text.encode())
+        self._rename(self._path(draft), self._path(relative))
 
     def publish(self, draft: str, relative: str) -> None:
         """Give a finished file or folder its final name, which must be free. A missing draft is an empty folder."""

@@ -6,6 +6,7 @@ names the folders that make up the table. A stop before that last step changes n
 rewrites only the folders it touches, and nothing is ever deleted. A table has one writer at a time.
 """
 
+import io
 import json
 import uuid
 from bisect import bisect_left
@@ -16,7 +17,10 @@ from functools import partial
 from itertools import count
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from trayline.operators import merge
@@ -60,6 +64,10 @@ class _Version:
     folders: dict[str, int]
 
 
+def _new_batch(base: _Version) -> str:
+    return f"batch=v{base.number + 1}-{uuid.uuid4().hex[:12]}"
+
+
 def _version_file(name: str, number: int) -> str:
     return f"{name}/_versions/{number:010d}.json"
 
@@ -111,6 +119,14 @@ class Table:
         """Make ``rows`` the whole table."""
         return self._write(self._stamped(rows), _Version(self.version, StructType(), {}))
 
+    def replace_entries(self, entries: pa.Table) -> None:
+        """:meth:`replace` for the few rows of a control table, which are not worth a Spark job."""
+        base, content = _Version(self.version, StructType(), {}), io.BytesIO()
+        batch = _new_batch(base)
+        pq.write_table(entries, content)
+        self._files.create(f"{self.spec.name}/{batch}/entries.parquet", content.getvalue())
+        self._commit(base, from_arrow_schema(entries.schema), [batch])
+
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows``. New columns widen the table; missing ones read as null."""
         return self._write(self._stamped(rows), self._current())
@@ -218,8 +234,7 @@ class Table:
         return self._run.stamped(rows) if self.spec.stamped else rows
 
     def _write(self, rows: DataFrame, base: _Version) -> DataFrame:
-        name, partition_by, number = self.spec.name, self.spec.partition_by, base.number + 1
-        batch = f"batch=v{number}-{uuid.uuid4().hex[:12]}"
+        partition_by, batch = self.spec.partition_by, _new_batch(base)
         if partition_by and not self.spec.sort_by:
             # Rebalancing gives each partition few files, yet splits a partition that is too large.
             rows = rows.hint("rebalance", *partition_by)
@@ -230,14 +245,17 @@ class Table:
 
         # Unpartitioned, even a write of no rows leaves a file. A table should not collect those.
         written = self._data_folders(batch) if measures()["row_count"] else []
-        added = [field for field in rows.schema if field.name not in base.schema.names]
-        schema = StructType(base.schema.fields + added)
-        folders = base.folders | dict.fromkeys(written, number)
-        content = {"number": number, "partition_by": partition_by, "schema": schema.jsonValue(), "folders": folders}
-        self._files.publish_text(_version_file(name, number), json.dumps(content))
-        self._run.note(name, base.number, number, measures())
+        schema = self._commit(base, rows.schema, written)
+        self._run.note(self.spec.name, base.number, base.number + 1, measures())
         return self._scan(schema, [batch] if written else [])
 
+    def _commit(self, base: _Version, columns: StructType, written: Sequence[str]) -> StructType:
+        schema = StructType(base.schema.fields + [field for field in columns if field.name not in base.schema.names])
+        content = {"number": base.number + 1, "partition_by": self.spec.partition_by, "schema": schema.jsonValue()}
+        content["folders"] = base.folders | dict.fromkeys(written, base.number + 1)
+        self._files.publish_text(_version_file(self.spec.name, base.number + 1), json.dumps(content))
+        return schema
+
 
 class Warehouse:
     """The tables under one folder, as one job sees them. Without a folder, a scratch warehouse for this application.
