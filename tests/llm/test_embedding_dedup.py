@@ -8,7 +8,8 @@ import pytest
 from tests.llm.brute_force import least_reachable
 from tests.llm.samples import embeddings, with_clashes
 from tests.support import by_key, rows, written_plans
-from trayline.llm.embedding_dedup import CrossPolytopeHash, hadamard, link_embeddings
+from trayline.llm import embedding_dedup
+from trayline.llm.embedding_dedup import CrossPolytopeHash, embedding_duplicates, hadamard, link_embeddings
 
 
 def unit(vectors):
@@ -68,3 +69,22 @@ def test_a_large_tight_cluster_is_counted_without_comparing_its_members(spark):
     assert set(rows(found, "n_links", "component_id")) == {(19_999, 0)}
     (tile_results,) = (path for path, plan in plans if "compare_tile" in plan)
     assert spark.read.parquet(tile_results).isEmpty()
+
+
+def test_vectors_that_share_a_direction_are_not_all_compared(spark, tmp_path, monkeypatch):
+    draw = np.random.default_rng(3)
+    vectors = unit(np.sqrt(0.7) * unit(draw.normal(size=64)) + np.sqrt(0.3) * unit(draw.normal(size=(19_000, 64))))
+    noise, originals = draw.normal(size=(1000, 64)), vectors[:1000]
+    sideways = unit(noise - (noise * originals).sum(axis=1, keepdims=True) * originals)
+    vectors = np.vstack([vectors, 0.9801 * originals + np.sqrt(1 - 0.9801**2) * sideways])
+    table = embeddings(spark, [(number, vector, 0) for number, vector in enumerate(vectors)])
+    table.write.parquet(str(tmp_path / "embeddings.parquet"))
+    compared, verify = spark.sparkContext.accumulator(0), embedding_dedup._verify
+
+    def count_and_verify(tile, hosts, min_cosine):
+        compared.add(hosts * (hosts - 1) // 2 if hosts == len(tile) else hosts * (len(tile) - hosts))
+        return verify(tile, hosts, min_cosine)
+
+    monkeypatch.setattr(embedding_dedup, "_verify", count_and_verify)
+    found = embedding_duplicates(spark, str(tmp_path)).where("component_id = vec_id - 19000").count()
+    assert found >= 990 and 1000 <= compared.value < 0.01 * len(vectors) ** 2 / 2

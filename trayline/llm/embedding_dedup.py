@@ -6,6 +6,9 @@ A table's bucket joins several hashes, and a vector also probes the buckets in w
 went the other way. Only ids travel to the buckets. Vectors that share one meet in bounded tiles, where
 their cosines are computed exactly. The tight core of a large cluster needs no cosines between its members:
 all vectors within half the threshold angle of one centre link with each other.
+
+Real embeddings often share a direction, which would put strangers into the same buckets. Such a label is
+hashed as seen from a centre along its mean. That widens the angles of true pairs too, so it gets twice the tables.
 """
 
 from functools import partial
@@ -22,7 +25,7 @@ from trayline.llm.batches import as_lists, scramble
 from trayline.llm.corpus import read_corpus
 from trayline.llm.tiles import EDGES, Forest, compare_in_tiles, settle_large_cells, shared_buckets, with_components
 from trayline.llm.vectors import as_matrix, has_direction, one_per_id
-from trayline.operators.skew import as_lookup
+from trayline.operators.skew import as_lookup, broadcast_if_few
 from trayline.session import materialize
 
 _ROUNDS = 3
@@ -30,6 +33,10 @@ _LEAST_WIDTH = 32
 _ROUNDING = 1e-12
 # Rotating this many numbers at a time keeps them in the processor's cache.
 _CHUNK_VALUES = 1 << 16
+# A mean unit vector up to this long crowds no bucket, so only the excess is subtracted.
+_HARMLESS_LEAN = 0.33
+# Seen from no farther off the origin than this, an angle between unit vectors at most doubles.
+_LONGEST_CENTRE = 0.5
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -90,17 +97,42 @@ def _scaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-def _postings(vectors: DataFrame, hashing: CrossPolytopeHash) -> DataFrame:
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    scaled = _scaled(vectors)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def _centres(vectors: DataFrame, fewest: int) -> DataFrame:
+    """The ``centre`` of each ``scope`` with more than ``fewest`` vectors that lean one way."""
+    norm = "sqrt(aggregate(embedding, 0D, (sum, value) -> sum + double(value) * value)) AS norm"
+    parts = vectors.selectExpr("scope", "embedding", norm).selectExpr("scope", "norm", "posexplode(embedding)")
+    size = F.count("*").alias("size")
+    means = parts.groupBy("scope", "pos").agg(F.expr("avg(nvl(try_divide(col, norm), 0)) AS mean"), size)
+    scopes = means.where(F.col("size") > fewest).groupBy("scope").agg(
+        F.expr("sort_array(collect_list(struct(pos, mean))).mean AS mean"), F.expr("sqrt(sum(mean * mean)) AS lean")
+    )
+    centre = f"transform(mean, value -> value / lean * least(lean - {_HARMLESS_LEAN}, {_LONGEST_CENTRE})) AS centre"
+    return materialize(scopes.where(F.col("lean") > _HARMLESS_LEAN).selectExpr("scope", centre))
+
+
+def _postings(vectors: DataFrame, hashing: CrossPolytopeHash, tile_vectors: int) -> DataFrame:
     @F.arrow_udf("array<long>")
-    def bucket_keys(batch: pa.Array) -> pa.Array:
-        lengths = pc.list_value_length(batch).to_numpy()
-        keys = np.empty((len(batch), hashing.tables * hashing.probes), np.int64)
-        for length in np.unique(lengths):
-            keys[lengths == length] = hashing.keys(as_matrix(batch.filter(lengths == length)))
-        return as_lists(keys.ravel(), np.full(len(keys), keys.shape[1]))
-
-    scope = F.xxhash64("label", F.size("embedding")).alias("scope")
-    hashed = materialize(vectors.select("id", scope, bucket_keys("embedding").alias("keys")))
+    def bucket_keys(batch: pa.Array, centres: pa.Array) -> pa.Array:
+        lengths, is_centred = pc.list_value_length(batch).to_numpy(), np.asarray(centres.is_valid())
+        counts = hashing.tables * hashing.probes * (1 + is_centred)
+        keys = np.empty(counts.sum(), np.int64)
+        for length, centred in set(zip(lengths, is_centred)):
+            chosen = (lengths == length) & (is_centred == centred)
+            points = as_matrix(batch.filter(chosen))
+            if centred:
+                points = _directions(points) - as_matrix(centres.filter(chosen))
+            found = hashing._replace(tables=hashing.tables * (2 if centred else 1)).keys(points)
+            keys[np.repeat(chosen, counts)] = found.ravel()
+        return as_lists(keys, counts)
+
+    scoped = vectors.withColumn("scope", F.xxhash64("label", F.size("embedding")))
+    placed = scoped.join(broadcast_if_few(_centres(scoped, tile_vectors)), "scope", "left")
+    hashed = materialize(placed.select("id", "scope", bucket_keys("embedding", "centre").alias("keys")))
     return hashed.selectExpr("id", "scope", "explode(keys) AS bucket").selectExpr("scope ^ bucket AS key", "id")
 
 
@@ -122,9 +154,8 @@ def _verify(tile: pa.Table, hosts: int, min_cosine: float) -> pa.Table:
 
 def _core(rows: pa.Table, min_cosine: float) -> pa.Table:
     """Edges that connect all vectors within half the threshold angle of the pivots' median."""
-    vectors, ids, is_pivot = _scaled(as_matrix(rows["embedding"])), rows["id"].to_numpy(), rows["is_pivot"].to_numpy()
-    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    centre = np.median(directions[is_pivot], axis=0)
+    directions, ids = _directions(as_matrix(rows["embedding"])), rows["id"].to_numpy()
+    centre = np.median(directions[rows["is_pivot"].to_numpy()], axis=0)
     half_angle_cosine = np.sqrt((1 + min_cosine) / 2) + _ROUNDING
     members = ids[directions @ centre > half_angle_cosine * np.linalg.norm(centre)]
     return pa.table({"node": members, "other": members[:1].repeat(len(members))})
@@ -132,7 +163,7 @@ def _core(rows: pa.Table, min_cosine: float) -> pa.Table:
 
 def _link_counts(vectors: DataFrame, min_cosine: float, hashing: CrossPolytopeHash, tile_vectors: int) -> DataFrame:
     """Rows (node, other, links): edges that connect all that links do, and shares of each node's number of links."""
-    buckets, items = shared_buckets(_postings(vectors, hashing)), vectors.drop("label")
+    buckets, items = shared_buckets(_postings(vectors, hashing, tile_vectors)), vectors.drop("label")
     cells, _ = settle_large_cells(buckets, items, lambda rows: _core(rows, min_cosine), tile_vectors)
     verify = partial(_verify, min_cosine=min_cosine)
     verified = compare_in_tiles(buckets, cells, items, verify, f"{EDGES}, links long", tile_vectors)
