@@ -12,7 +12,7 @@ from trayline.facts.payments import PAYMENTS
 from trayline.facts.upsells import OFFERS
 from trayline.features.menu import weekly_item_share
 from trayline.plans.events import load_event_warehouse, load_events
-from trayline.plans.exports import DATASETS, export_training_sets
+from trayline.plans.exports import DATASETS, export_training_sets, read_training_set
 from trayline.plans.features import TRANSACTIONS, refresh_feature_tables
 from trayline.plans.orders import load_order_warehouse, load_orders, order_summary, validate_orders
 from trayline.plans.upsells import load_upsell_warehouse
@@ -207,6 +207,7 @@ def test_a_narrow_export_replaces_only_its_own_slices(spark, make_feeds, warehou
     assert rows(
         spark.read.parquet(lines.folder(warehouse)).join(revisions, revisions.columns), "itemquantity"
     ) == [1, 1, 1, 2]
+    assert rows(read_training_set(spark, warehouse.folder, lines.name, week="2601"), "itemquantity") == [1, 2]
     one_slice = spark.read.parquet(f"{lines.folder(warehouse)}/organization=org-1/location=loc-1/week=2610")
     assert rows(one_slice, "locationid", "yyww", "kioskid", "paymentstatus") == [("loc-1", "2610", "ksk-1", "paid")]
 

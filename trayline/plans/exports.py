@@ -68,11 +68,21 @@ class Dataset:
         known = with_matches(found, stored, found.columns)
         return materialize(known.withColumn("revision", F.coalesce("revision", revision)))
 
+    def _scope(self, tenant: str | None, week: str | None) -> Column:
+        scope = tenant_scope(tenant, organization="organization", location="location")
+        return scope & (F.col("week") == week) if self.date and week else scope
+
+    def read(self, warehouse: Warehouse, tenant: str | None, week: str | None) -> DataFrame:
+        """The exported rows of a tenant and week, each slice in its current revision."""
+        identity, scope = (*_FOLDERS, "revision"), self._scope(tenant, week)
+        found = warehouse.spark.read.parquet(self.folder(warehouse))
+        schema = found.withColumns({name: F.col(name).cast("string") for name in identity}).schema
+        rows = warehouse.spark.read.schema(schema).parquet(self.folder(warehouse)).where(scope)
+        return matching(rows, broadcast_if_few(warehouse[self.slices].read().where(scope)), identity).drop(*identity)
+
     def export(self, star: Star, tenant: str | None, week: str | None) -> DataFrame:
         """Bring the slices of a tenant and week up to date in one write, and read their rows back."""
-        scope = tenant_scope(tenant, organization="organization", location="location")
-        if self.date and week:
-            scope &= F.col("week") == week
+        scope = self._scope(tenant, week)
         rows, folder = materialize(self._sliced(star).where(scope)), self.folder(star.warehouse)
         revision = F.lit(f"{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}")
         slices, rows = self._revised(star.warehouse, rows, revision), rows.withColumn("revision", revision)
@@ -120,3 +130,11 @@ def export_training_sets(
     written = map_concurrently(spark, lambda dataset: dataset.export(star, tenant, week), DATASETS)
     slices = {dataset.name: rows.select(*_FOLDERS.values()) for dataset, rows in zip(DATASETS, written)}
     return union_labelled(slices, "dataset").groupBy("dataset", *_FOLDERS.values()).agg(F.count("*").alias("row_count"))
+
+
+@job
+def read_training_set(
+    spark: SparkSession, warehouse_dir: str, dataset: str, tenant: str | None = None, week: str | None = None
+) -> DataFrame:
+    """Return an exported dataset, or one tenant or week of it, without the revisions that later exports replaced."""
+    return {one.name: one for one in DATASETS}[dataset].read(Warehouse(spark, warehouse_dir), tenant, week)
