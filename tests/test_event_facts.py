@@ -3,6 +3,8 @@
 from datetime import UTC, datetime
 from decimal import Decimal
 
+import pytest
+
 from tests.builders import answer, event, kiosk, order, reading, setting, unit
 from tests.support import bag, by_key, rows
 from trayline.facts.checkins import fact_checkins
@@ -36,6 +38,16 @@ def test_events_are_stored_once_and_only_inserted_ones_move_the_mark(run, wareho
     assert stored_mark(warehouse, EVENTS.name) == 100
 
 
+@pytest.mark.parametrize("load", [fact_events, clickstream, device_state])
+def test_a_first_load_that_stores_nothing_leaves_a_table_for_the_next(run, load):
+    def deliveries(hour):
+        tap = event("insight/tap", hour=f"03/02/{hour}", payload={"view": "Menu"})
+        return {"device_events": [tap], "device_readings": [reading("health", "Ok", f"02 {hour}:00")]}
+
+    assert run(load, **deliveries(17)).isEmpty()
+    assert run(load, **deliveries(18), **LIVE).count() == 1
+
+
 def test_clicks_keep_their_member_keys_across_loads(run):
     menu = event("insight/first", payload={"view": " Menu ", "elementId": "z", "quantity": "2"})
     run(clickstream, device_events=[menu], **LIVE)

@@ -84,6 +84,7 @@ def test_the_bloom_filter_passes_on_only_equal_keys_and_leaves_the_session_alone
         found = concerning(history, pairs([("x", None), (None, None)] * 2), ["a", "b"])
     assert rows(found) == [(None, None), ("x", None)]
     assert "might_contain" in plans[-1][1] and unbroadcast.conf.getAll == settings
+    assert rows(concerning(unbroadcast.range(9), frame(unbroadcast, "id int", [(7,)]), ["id"]), "id") == [7]
 
 
 def test_a_broadcast_is_judged_by_its_bytes(spark):

@@ -14,9 +14,9 @@ import pytest
 from tests.builders import event, item, order, reading
 from tests.support import by_key, rows, write_feed, write_files
 from trayline.facts.devices import HOURLY_PEAKS, RUNNING_PEAKS, stored_peaks
-from trayline.session import scratch_folder
 from trayline.sources import accumulated
 from trayline.sources.bucketed import BucketedTable
+from trayline.sources.files import Files
 from trayline.staging.ingest import BAD_ORDER_FILES
 from trayline.staging.orders import STAGED
 from trayline.streaming import loads
@@ -41,6 +41,20 @@ def deliver(spark, tmp_path):
     return drop
 
 
+@pytest.fixture
+def scratch(monkeypatch):
+    """The scratch folders that are made during the test."""
+    folders, make = [], Files.make_temporary_folder
+
+    def make_and_note(files, name):
+        folder = make(files, name)
+        folders.append(Path(folder.removeprefix("file:")))
+        return folder
+
+    monkeypatch.setattr(Files, "make_temporary_folder", make_and_note)
+    return folders
+
+
 def test_a_failed_order_batch_is_retried_without_duplicates(spark, deliver, warehouse, stop_before):
     inbox = deliver("order_docs", order("a", orderitems=[item("1"), item("2")]))
     stop_before(STAGED["item"].name, lambda: loads.follow_order_entities(spark, inbox, warehouse.folder))
@@ -203,7 +217,7 @@ def test_a_batch_writes_only_its_changed_peaks_and_state_stays_bounded(spark, de
     assert spark.read.format("statestore").load(progress_folder(warehouse, HOURLY_PEAKS)).count() <= 2
 
 
-def test_raw_files_are_staged_once_across_a_stop_and_leave_no_scratch(spark, tmp_path, warehouse, stop_before):
+def test_raw_files_are_staged_once_across_a_stop_and_leave_no_scratch(spark, tmp_path, warehouse, stop_before, scratch):
     def document(name, kind="order-placed", **fields):
         return json.dumps({"id": name, "type": kind, **fields})
 
@@ -212,8 +226,7 @@ def test_raw_files_are_staged_once_across_a_stop_and_leave_no_scratch(spark, tmp
     write_files(orders, {"01/m.json": document("a", items=[{}, {}]), "01/cut.json": "{", "01/empty.json": ""})
     write_files(orders, {"01/note.json": document("b", "order-status"), "09/again.json": document("a")})
     write_files(events, {"01/tap.json": document("1", application="NGE", module="kiosk", location="loc-1")})
-    shared_space = Path(scratch_folder(spark, "probe").removeprefix("file:")).parent
-    scratch, follow = set(shared_space.iterdir()), partial(follow_landed_files, spark, str(tmp_path), warehouse.folder)
+    follow = partial(follow_landed_files, spark, str(tmp_path), warehouse.folder)
     stop_before(STAGED["item"].name, follow)
 
     write_files(orders, {"01/before.json": document("a"), "01/refund.json": document("a", "order-refund-amount")})
@@ -229,7 +242,7 @@ def test_raw_files_are_staged_once_across_a_stop_and_leave_no_scratch(spark, tmp
         **dict.fromkeys(["cut.json", "empty.json", "x.json"], ("bad", None, 0)),
     }
     assert rows(warehouse[BAD_ORDER_FILES].read(), "body") == ["", "{"]
-    assert set(shared_space.iterdir()) == scratch
+    assert scratch and not any(folder.exists() for folder in scratch)
 
 
 def test_a_file_stream_starts_on_an_empty_folder(spark, tmp_path, warehouse):

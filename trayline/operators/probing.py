@@ -91,7 +91,8 @@ class BatchKeys:
         wanted = self._hashed.where(F.col("_wanted_hash") >= -(1 << 63))
         wanted = wanted.select("_wanted_hash", F.struct(*self.keys).alias("_wanted"))
         same_key = [F.col(key).eqNullSafe(F.col("_wanted")[key]) for key in self.keys]
-        found = history.join(wanted, [F.xxhash64(*self.keys) == F.col("_wanted_hash"), *same_key], "left_semi")
+        key_hash = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in self.rows.schema))
+        found = history.join(wanted, [key_hash == F.col("_wanted_hash"), *same_key], "left_semi")
         return materialize(found, _bloom_settings(self._count))
 
     def outside(self, rows: DataFrame) -> DataFrame:

@@ -17,8 +17,9 @@ from trayline.sources.warehouse import Warehouse
 
 HOUR_FORMAT = "%Y/%m/%d/%H"
 
-# The registries of the jobs that fill a feed's intake table, from raw files and from compacted ones.
-INGESTS = {"order_docs": ("order_files", "landed_orders"), "device_events": ("event_files", "landed_events")}
+# The feeds that can come from raw files, and the registries of the ingests of raw and of compacted ones.
+_RAW_FOLDERS = {"order_docs": "orders/raw", "device_events": "events/raw"}
+_INGESTS = {"order_docs": ("order_files", "landed_orders"), "device_events": ("event_files", "landed_events")}
 
 # The column that tells when a row arrived, and its SQL value at a given hour. Other feeds are always read whole.
 _ARRIVAL = {
@@ -67,7 +68,7 @@ class Feeds:
         return rows
 
     def _intake_of(self, name: str) -> Warehouse | None:
-        if self.intake and name in INGESTS:
+        if self.intake and name in _INGESTS:
             return self.intake
         is_table = not self._files.exists(f"{name}.parquet") and self._files.exists(name)
         return Warehouse(self.spark, self.folder) if is_table else None
@@ -77,11 +78,10 @@ class Feeds:
         if not intake:
             return self.spark.read.schema(FEED_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
         rows = intake.find(name).read()
-        if name in INGESTS:
+        if name in _INGESTS:
             # Spelt from the partition column, a condition on the folder prunes whole partitions.
-            prefix = _ARRIVAL[name][1].strip("'").partition("{")[0]
-            hour = F.regexp_replace(F.col("folder_hour").cast("string"), "(.{4})(..)(..)(..)", f"{prefix}$1/$2/$3/$4")
-            rows = rows.withColumn("bronze_folderpath", hour)
+            hour = F.regexp_replace(F.col("folder_hour").cast("string"), "(.{4})(..)(..)(..)", "/$1/$2/$3/$4")
+            rows = rows.withColumn("bronze_folderpath", F.concat(F.lit(_RAW_FOLDERS[name]), hour))
         return rows.to(StructType.fromDDL(FEED_SCHEMAS[name]))
 
     def deliveries(self, name: str) -> Deliveries:
@@ -93,7 +93,7 @@ class Feeds:
         if not intake:
             return Deliveries(self.read(name))
         registered = Counter()
-        for ingest in INGESTS[name]:
+        for ingest in _INGESTS[name]:
             for folder, entry in FolderRegistry(intake, ingest).entries.items():
                 if (self.since or "") <= hour_of(folder) and not (self.before and self.before <= hour_of(folder)):
                     registered[folder] += entry.files_read
