@@ -6,6 +6,8 @@ from datetime import date
 from decimal import Decimal
 from functools import partial
 
+import pytest
+
 from tests.builders import event, item, listing, option, order, refund, unit
 from tests.support import by_key, plan_of, rows, write_files
 from trayline.dimensions.menu import MENU_ITEMS
@@ -121,6 +123,15 @@ def test_only_a_grown_file_is_reopened_and_only_its_hour_rewritten(spark, tmp_pa
     assert re.search("PartitionFilters: .*orders/raw/2026/03/16/02", plan_of(deliveries.rows))
 
 
+@pytest.mark.parametrize("table", ["registry_event_files", "ledger_event_files"])
+def test_the_loads_learn_of_a_file_wherever_its_ingest_stopped(spark, tmp_path, warehouse, stop_before, table):
+    hour, ingest = "events/raw/2026/03/16/01", partial(ingest_events, spark, str(tmp_path), warehouse.folder)
+    write_files(tmp_path / hour, {"1.json": '{"id": "1"}'})
+    stop_before(table, ingest)
+    assert rows(ingest(), "id") == ["1"]
+    assert list(Feeds(spark, warehouse.folder).deliveries("device_events").registered) == [hour]
+
+
 def test_one_hour_is_opened_by_several_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(landing, "MOST_FILES_PER_TASK", 100)
     hour, source = "events/raw/2026/03/16/01", Landing(spark, str(tmp_path))

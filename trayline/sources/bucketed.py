@@ -121,7 +121,6 @@ class BucketedTable:
         definition = json.dumps({"spec": asdict(self.spec), "build": asdict(build)})
         self._files.publish_text(f"{build.folder}/{_DEFINITION}", definition)
         self._run.note(self.spec.name, before, self.version, measures)
-        return self.read()
 
     def insert_first(self, deliveries: DataFrame, order: Sequence[Column | str]) -> None:
         """Add the first delivery, in ``order``, of each key that is not stored yet. A retry adds what is missing."""

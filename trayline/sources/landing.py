@@ -122,12 +122,14 @@ class Landing:
             files = self.read_files(unread, sum(pending[folder] for folder in folders))
             seen = files.groupBy("bronze_folderpath").agg(F.count("*"), F.bool_or("read_failed")).collect()
             read = {folder: outcome for folder, *outcome in seen}
+            entries = {folder: entry(folder, *read.get(folder, ())) for folder in folders}
             if read or registry.is_new:
                 take(files.drop("size"), sorted(read))
-                ledger.append(with_folder_hour(files.where("NOT read_failed")).select(*ledger.spec.keys, "folder_hour"))
-            entries = {folder: entry(folder, *read.get(folder, ())) for folder in folders}
+            # The registry tells the loads of new rows, so it is written before the ledger hides their files.
             if entries.items() - registry.entries.items() or registry.is_new:
                 registry.enter(entries)
+            if read:
+                ledger.append(with_folder_hour(files.where("NOT read_failed")).select(*ledger.spec.keys, "folder_hour"))
 
     def list_files(self, known_counts: Mapping[str, int | None]) -> DataFrame:
         """The ``file_path`` and ``size`` of the files in those hour folders that differ from their known count."""

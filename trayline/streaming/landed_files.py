@@ -65,6 +65,8 @@ def _judged(files: DataFrame, outcomes: Table) -> DataFrame:
 def _stage_batch(landing_dir: str, warehouse: Warehouse, listing: DataFrame, number: int) -> None:
     outcomes = warehouse[FILE_OUTCOMES]
     files = _open_new_files(Landing(warehouse.spark, landing_dir), outcomes, listing, number)
+    if number and files.isEmpty():
+        return
     orders, events = materialize_all(
         parse_documents(files.where("startswith(file_path, 'orders/')"), ORDER_FIELDS),
         parse_documents(files.where("startswith(file_path, 'events/')"), EVENT_FIELDS),
