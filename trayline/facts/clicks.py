@@ -13,7 +13,7 @@ from trayline.functions.payloads import leaf, with_payload
 from trayline.functions.text import non_blank, non_empty
 from trayline.jobs import job
 from trayline.operators.ranking import first_per_key
-from trayline.operators.skew import as_lookup
+from trayline.operators.skew import as_lookup, spread_if_small
 from trayline.session import cached, materialize, run_concurrently
 from trayline.sources.bookkeeping import FolderRegistry
 from trayline.sources.feeds import Feeds
@@ -37,7 +37,8 @@ CLICK_COLUMNS = (*_SHOWN, "syscosmosts", "event_time", *EVENT_DATES)
 
 def screen_actions(events: DataFrame) -> DataFrame:
     """Every delivery of a screen event, as :func:`parsed_actions`."""
-    return parsed_actions(with_event_identity(kiosk_events(events, f"eventmodule = 'kiosk' AND {IN_SCREEN_CATEGORY}")))
+    on_screen = kiosk_events(events, f"eventmodule = 'kiosk' AND {IN_SCREEN_CATEGORY}")
+    return parsed_actions(with_event_identity(spread_if_small(on_screen, "token")))
 
 
 def parsed_actions(on_screen: DataFrame) -> DataFrame:

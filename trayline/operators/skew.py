@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 BROADCAST_BYTES = 64 << 20
+_SMALL_SCAN_BYTES, _BYTES_WORTH_A_TASK = 32 << 20, 256 << 10
 
 # What a field, and a row's entry in a hash table, take beside any text or elements.
 _FIELD_BYTES, _ENTRY_BYTES = 8, 32
@@ -36,6 +37,13 @@ def broadcast_if_few(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame
     return F.broadcast(rows) if rows.agg(broadcast_bytes(rows)).first()[0] <= limit else rows
 
 
+def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
+    """Deal a small scan over all cores ahead of costly work per row, as its few row groups would occupy only some."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    tasks = min(size // _BYTES_WORTH_A_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, key) if tasks > 1 and size <= _SMALL_SCAN_BYTES else rows
+
+
 def as_lookup(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, fit to be joined to a table in which one of the ``keys`` may be hot.
 
