@@ -61,7 +61,7 @@ def test_event_payloads_are_shuffled_once_and_stored_events_never(run, warehouse
 def test_a_batch_too_large_to_broadcast_shuffles_as_much_on_a_long_history(unbroadcast, tmp_path, merge):
     def sales(first, end, version):
         keys = "md5(string(id)) AS code", "if(id % 2 = 0, NULL, 'odd') AS kind"
-        day = "date_sub('2026-03-01', if(id = 0, 365, int(id DIV 5000))) AS day"
+        day = "date_sub('2026-03-01', if(id = 0, 365, int(pmod(id, 4)))) AS day"
         return unbroadcast.range(first, end, 1, 4).selectExpr(*keys, day, f"{version} AS version")
 
     shuffled = []

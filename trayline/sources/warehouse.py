@@ -10,7 +10,7 @@ import io
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
@@ -20,19 +20,23 @@ from urllib.parse import unquote
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from trayline.operators import merge
 from trayline.operators.probing import BatchKeys, concerning
 from trayline.operators.reshape import no_rows, union_all
-from trayline.session import cached, run_concurrently, scratch_folder, tune
+from trayline.operators.skew import BROADCAST_BYTES, broadcast_bytes
+from trayline.session import cached, materialize_measured, run_concurrently, scratch_folder, tune
 from trayline.sources.bucketed import BucketedSpec, BucketedTable
 from trayline.sources.files import Files
 from trayline.sources.runs import STORED_AT, Run, measured
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_POSITION = ["_file", "_row_index"]
+
 
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
@@ -63,6 +67,9 @@ class _Version:
     schema: StructType
     folders: dict[str, int]
 
+    def without(self, folders: Collection[str]) -> "_Version":
+        return replace(self, folders={name: written for name, written in self.folders.items() if name not in folders})
+
 
 def _new_batch(base: _Version) -> str:
     return f"batch=v{base.number + 1}-{uuid.uuid4().hex[:12]}"
@@ -146,7 +153,7 @@ class Table:
             return self.append(derive(rows))
         policy = replace(policy, rules={**policy.rules, STORED_AT: merge.keep})
         with cached(rows):
-            return self.rewrite(
+            return self._swap(
                 BatchKeys(rows, self.spec.keys, self.spec.key_dates).among,
                 lambda stored: derive(merge.upsert(stored, self._stamped(rows), self.spec.keys, policy)),
             )
@@ -165,14 +172,13 @@ class Table:
             return merge.outdated(concerning(stored, changes, keys), changes, keys, policy)
 
         with cached(changes):
-            return self.rewrite(affected, lambda stored: derive(merge.update(stored, changes, keys, policy)))
+            return self._swap(affected, lambda stored: derive(merge.update(stored, changes, keys, policy)))
 
     def replace_keys(self, wanted: BatchKeys, rows: DataFrame) -> DataFrame:
         """Swap the stored rows that have a ``wanted`` key for ``rows``."""
         if not self.exists:
             return self.append(rows)
-        fresh = self._stamped(rows)
-        return self.rewrite(wanted.among, lambda stored: union_all([wanted.outside(stored), fresh]))
+        return self._swap(wanted.among, lambda _: self._stamped(rows))
 
     def replace_where(self, condition: Column, rows: DataFrame) -> DataFrame:
         """Swap the stored rows that meet ``condition`` for those of ``rows`` that do, even if none do."""
@@ -193,10 +199,26 @@ class Table:
     def rewrite(self, affected: Transform, change: Transform) -> DataFrame:
         """Replace the folders that hold a row picked by ``affected`` with ``change`` of all their rows."""
         current = self._current()
-        touched = self._folders_with(current, affected)
-        kept = {folder: written for folder, written in current.folders.items() if folder not in touched}
-        rows = change(self._scan(current.schema, sorted(touched)))
-        return self._write(rows, _Version(current.number, current.schema, kept))
+        touched = {unquote(row[0]) for row in affected(self._located(current)).select("_folder").distinct().collect()}
+        return self._write(change(self._scan(current.schema, touched)), current.without(touched))
+
+    def compact_after(self, version: int) -> None:
+        """Merge the folders written after a version into large files."""
+        current = self._current()
+        recent = {folder for folder, written in current.folders.items() if written > version}
+        self._write(self._scan(current.schema, recent).hint("rebalance"), current.without(recent))
+
+    def _swap(self, affected: Transform, change: Transform) -> DataFrame:
+        """Replace the rows picked by ``affected`` with their ``change``. Their folders' other rows are only copied."""
+        current = self._current()
+        picked = affected(self._located(current))
+        size = broadcast_bytes(picked.select(*_POSITION))
+        picked, measures = materialize_measured(picked, folders=F.collect_set("_folder"), size=size)
+        base, positions = current.without(set(map(unquote, measures["folders"]))), picked.select(*_POSITION)
+        if measures["size"] <= BROADCAST_BYTES:
+            positions = F.broadcast(positions)
+        copied = self._located(current.without(base.folders)).join(positions, _POSITION, "left_anti")
+        return self._write(change(picked.select(current.schema.names)), base, copied.select(current.schema.names))
 
     def superseded(self) -> list[str]:
         """The folders that later writes replaced or that a stopped write left. A write under way is not among them."""
@@ -210,19 +232,21 @@ class Table:
         found = self._files.glob(f"{self.spec.name}/{batch}" + "/*=*" * len(self.spec.partition_by))
         return [folder.removeprefix(f"{self.spec.name}/") for folder in found]
 
-    def _folders_with(self, current: _Version, affected: Transform) -> set[str]:
-        if not current.folders:
-            return set()
+    def _located(self, version: _Version) -> DataFrame:
+        """The rows with their ``_folder`` and position."""
+        if not version.folders:
+            rows = no_rows(self._spark, version.schema)
+            return rows.selectExpr("*", "'' AS _folder", *(f"0L AS {name}" for name in _POSITION))
         depth = 1 + len(self.spec.partition_by)
         folder = f"substring_index(substring_index(_metadata.file_path, '/', {-depth - 1}), '/', {depth}) AS _folder"
-        located = affected(self._scan(current.schema, list(current.folders), folder))
-        return {unquote(row[0]) for row in located.select("_folder").distinct().collect()}
+        position = "xxhash64(_metadata.file_path) AS _file", "_metadata.row_index AS _row_index"
+        return self._scan(version.schema, version.folders, folder, *position)
 
-    def _scan(self, schema: StructType, folders: Sequence[str], *extra: str) -> DataFrame:
+    def _scan(self, schema: StructType, folders: Collection[str], *extra: str) -> DataFrame:
         if not folders:
             return no_rows(self._spark, schema)
         reader = self._spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr(*schema.names, *extra)
+        return reader.parquet(*(f"{self.path}/{name}" for name in sorted(folders))).selectExpr(*schema.names, *extra)
 
     def _current(self) -> _Version:
         content = _latest_version_file(self._files, self.spec.name)
@@ -233,12 +257,12 @@ class Table:
     def _stamped(self, rows: DataFrame) -> DataFrame:
         return self._run.stamped(rows) if self.spec.stamped else rows
 
-    def _write(self, rows: DataFrame, base: _Version) -> DataFrame:
+    def _write(self, rows: DataFrame, base: _Version, copied: DataFrame | None = None) -> DataFrame:
         partition_by, batch = self.spec.partition_by, _new_batch(base)
         if partition_by and not self.spec.sort_by:
             # Rebalancing gives each partition few files, yet splits a partition that is too large.
             rows = rows.hint("rebalance", *partition_by)
-        rows, measures = measured(rows, self.spec.mark)
+        rows, measures = measured(rows if copied is None else union_all([copied, rows]), self.spec.mark)
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(*partition_by, *self.spec.sort_by)
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{batch}")
