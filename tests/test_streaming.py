@@ -14,15 +14,17 @@ import pytest
 from tests.builders import event, item, order, reading
 from tests.support import by_key, rows, write_feed, write_files
 from trayline.facts.devices import HOURLY_PEAKS, RUNNING_PEAKS, stored_peaks
+from trayline.session import materialize
 from trayline.sources import accumulated
 from trayline.sources.bucketed import BucketedTable
 from trayline.sources.files import Files
+from trayline.sources.warehouse import TableSpec
 from trayline.staging.ingest import BAD_ORDER_FILES
 from trayline.staging.orders import STAGED
-from trayline.streaming import loads
+from trayline.streaming import loads, runner
 from trayline.streaming.landed_files import follow_landed_files
 from trayline.streaming.order_timings import ORDER_TIMINGS, TIMING_PARTS, follow_order_timings, stored_timings
-from trayline.streaming.runner import progress_folder
+from trayline.streaming.runner import progress_folder, read_inbox
 
 ID = "transactionheaderid"
 
@@ -217,6 +219,19 @@ def test_a_batch_writes_only_its_changed_peaks_and_state_stays_bounded(spark, de
     assert spark.read.format("statestore").load(progress_folder(warehouse, HOURLY_PEAKS)).count() <= 2
 
 
+def test_a_hundred_batches_leave_no_scratch_and_few_folders(spark, deliver, warehouse, scratch):
+    def store(target, batch, number):
+        assert sum(folder.exists() for folder in scratch) == 1
+        target[table].append(batch if number % 10 else materialize(batch))
+
+    for minute in range(100):
+        inbox = deliver("device_readings", reading("cpu", str(minute), "02 10:00"))
+    table, readings = TableSpec("readings"), read_inbox(spark, "device_readings", inbox, max_batch_bytes=1)
+    runner.follow(readings.select("readingvalue"), warehouse, table, store)
+    assert len(scratch) == 100 and len(warehouse[table].read().inputFiles()) <= 16
+    assert rows(warehouse[table].read(), "int(readingvalue)") == list(range(100))
+
+
 def test_raw_files_are_staged_once_across_a_stop_and_leave_no_scratch(spark, tmp_path, warehouse, stop_before, scratch):
     def document(name, kind="order-placed", **fields):
         return json.dumps({"id": name, "type": kind, **fields})

@@ -2,7 +2,7 @@
 
 Events are reduced to one row per session in three tables: page times, line behaviour and A/B test.
 They first complete the orders stored earlier, and new orders then look their sessions up. Stored tables
-are filtered by the batch's keys, so a load shuffles its batch and the days it touches, not the history.
+are filtered by the batch's keys, so a load shuffles its batch and the rows it concerns, not the history.
 """
 
 from functools import partial

@@ -52,14 +52,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def tune(spark: SparkSession, extra: Mapping[str, str] | None = None) -> SparkSession:
     """Apply the library's defaults, and ``extra`` ones, to every setting that the session has not chosen itself."""
-    defaults = RUNTIME_DEFAULTS | LOCAL_DEFAULTS if _is_local(spark) else RUNTIME_DEFAULTS
+    defaults = RUNTIME_DEFAULTS | LOCAL_DEFAULTS if is_local(spark) else RUNTIME_DEFAULTS
     for name, value in (defaults | dict(extra or {})).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
-def _is_local(spark: SparkSession) -> bool:
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process."""
     return spark.sparkContext.master.startswith("local")
 
 
@@ -80,7 +81,7 @@ def with_settings(rows: DataFrame, settings: Mapping[str, object]) -> DataFrame:
 def _shared_space(spark: SparkSession) -> Files:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not _is_local(spark):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="trayline-"))
         root = spark.sparkContext.getCheckpointDir()

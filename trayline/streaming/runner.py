@@ -6,6 +6,7 @@ tables work. Every batch is an idempotent merge into them, which also makes a re
 """
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trayline.operators.reshape import no_rows
-from trayline.session import scoped_scratch
+from trayline.session import is_local, scoped_scratch
 from trayline.sources.bucketed import BucketedSpec
 from trayline.sources.files import Files
 from trayline.sources.schemas import FEED_SCHEMAS
-from trayline.sources.warehouse import TableSpec, Warehouse
+from trayline.sources.warehouse import Table, TableSpec, Warehouse
 
 MAX_BATCH_BYTES = 256 * 1024**3
 STATE_SECONDS = 3600
+COMPACTION_SPANS = (16, 256, 4096)
 
-_BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
 _STARTING = Lock()
 
 
@@ -43,20 +44,33 @@ def progress_folder(warehouse: Warehouse, target: TableSpec | BucketedSpec) -> s
     return f"{warehouse.folder}/_progress/{target.name}"
 
 
+def _compact_small_batches(warehouse: Warehouse) -> None:
+    """Let every so many writes to a table merge the ones before, so that it does not gain a folder per batch."""
+    for name, writes in list(warehouse.run.writes.items()):
+        version = writes[-1].after + 1
+        due = [span for span in COMPACTION_SPANS if version % span == 0]
+        if due and isinstance(table := warehouse.find(name), Table):
+            table.compact_after(version - max(due))
+
+
 def _has_unfinished_batch(progress: Files) -> bool:
     planned = [int(path.rpartition("/")[2]) for path in progress.glob("offsets/[0-9]*")]
     return bool(planned) and not progress.exists(f"commits/{max(planned)}")
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start without empty batches. No output waits for a watermark, and expired state can go when rows arrive."""
-    with _STARTING:
-        chosen = spark.conf.get(_BATCHES_WITHOUT_DATA)
-        spark.conf.set(_BATCHES_WITHOUT_DATA, False)
-        try:
-            return writer.start()
-        finally:
-            spark.conf.set(_BATCHES_WITHOUT_DATA, chosen)
+    """A query copies the session's settings as it starts, so they are changed just for that moment."""
+    # No output waits for a watermark, and expired state can go when rows next arrive.
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": False}
+    if is_local(spark):
+        # Every batch commits each partition's state, however little it holds.
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        settings["spark.sql.shuffle.partitions"] = min(partitions, spark.sparkContext.defaultParallelism)
+    with _STARTING, ExitStack() as undo:
+        for name, value in settings.items():
+            undo.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+        return writer.start()
 
 
 def follow(
@@ -75,7 +89,8 @@ def follow(
 
     def on_batch(batch: DataFrame, number: int) -> None:
         with scoped_scratch(batch.sparkSession):
-            merge_batch(Warehouse(batch.sparkSession, warehouse.folder), batch, number)
+            merge_batch(written := Warehouse(batch.sparkSession, warehouse.folder), batch, number)
+            _compact_small_batches(written)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
