@@ -51,6 +51,23 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark):
     assert rows(mix(spark, records, seed=1, **options), "doc_id", "copies") != copies
 
 
+def test_copies_equal_those_of_filling_and_drawing_one_document_at_a_time(spark):
+    draw = random.Random(1)
+    records = [(number, draw.choice("abbbbccccccd"), draw.randint(1, 100)) for number in range(3000)]
+    mixed = mix(spark, records)
+    sizes = {name: sum(size for _, source, size in records if source == name) for name in "abcd"}
+    free, targets, budget = dict(zip("abcd", (3, 1, 2, 3))), {}, 1.5 * sum(sizes.values())
+    for name in sorted(free, key=lambda name: sizes[name] / free[name]):
+        targets[name] = min(2 * sizes[name], budget / sum(free.values()) * free.pop(name))
+        budget -= targets[name]
+    expected, passed = {}, dict.fromkeys(sizes, 0)
+    for _, doc_id, source, size in rows(mixed, "xxhash64(0, doc_id)", "doc_id", "source", "words"):
+        epochs, rest = divmod(targets[source], sizes[source])
+        expected[doc_id] = epochs + (passed[source] + size / 2 <= rest)
+        passed[source] += size
+    assert by_key(mixed, "doc_id", "copies") == expected
+
+
 def test_nulls_repeats_and_clashing_names(spark):
     records = [(1, "a", 5), (1, "a", 5), (None, "a", 5), (2, "a", None), (3, "empty", 0)]
     table = with_clashes(frame(spark, SIZED, records), "target", "copies", "key", "draw", "size", "row", "epoch")
