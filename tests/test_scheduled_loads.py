@@ -14,6 +14,7 @@ from trayline.facts.orders import ORDERS, feed_orders
 from trayline.facts.payments import PAYMENTS, order_payments
 from trayline.plans.clicks import load_clicks, load_events_late_orders
 from trayline.plans.schedule import HOUR_REGISTRY, load_due_hours, load_pending_hours, seed_hours
+from trayline.plans.upkeep import reopen_folders
 from trayline.quality.rollback import roll_back
 from trayline.sources.bookkeeping import stored_mark
 from trayline.sources.warehouse import Warehouse
@@ -140,3 +141,8 @@ def test_a_rollback_goes_by_insertion_keeps_updates_and_leaves_no_orphan(spark,
     }
     assert warehouse[PAYMENTS].read().isEmpty() and stored_mark(warehouse, EVENTS.name) == 500
     assert set(rows(undo(), "rows_deleted")) == {0}
+
+    reopen_folders(spark, warehouse.folder, EVENTS.name, since="2026/03/02/18")
+    corrected = [event("Session/Closed", "17:00:31", token, **closing) for token in ("s-a", "s-b")]
+    load_event_facts(warehouse, make_feeds(device_events=corrected, org_feed=[unit()]))
+    assert rows(warehouse[EVENTS].read(), "second(event_time)") == [0, 31, 31]

@@ -4,7 +4,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from trayline.jobs import job
+from trayline.sources.bookkeeping import FolderRegistry
 from trayline.sources.bucketed import BucketedTable
+from trayline.sources.feeds import hour_of
 from trayline.sources.warehouse import Warehouse
 
 
@@ -32,3 +34,16 @@ def superseded_folders(spark: SparkSession, warehouse_dir: str, table: str) -> D
     """List the folders that a table no longer uses. They can go once the jobs reading them have ended."""
     folders = Warehouse(spark, warehouse_dir).find(table).superseded()
     return spark.createDataFrame(pa.table({"folder": pa.array(folders, pa.string())}))
+
+
+@job
+def reopen_folders(spark: SparkSession, warehouse_dir: str, load: str, since: str) -> None:
+    """Make a load's folders from an hour (``yyyy/MM/dd/HH``) on pending again, as after a rollback.
+
+    ``load`` is the name of its table ``registry_<load>``, such as ``order_warehouse`` or ``event_warehouse``.
+    """
+    registry = FolderRegistry(Warehouse(spark, warehouse_dir), load)
+    if registry.is_new:
+        raise FileNotFoundError(f"No load called {load} has run in {warehouse_dir}.")
+    recent = {folder: entry for folder, entry in registry.entries.items() if hour_of(folder) >= since}
+    registry.enter({folder: entry._replace(status="pending") for folder, entry in recent.items()})
