@@ -25,6 +25,7 @@ from trayline.llm.batches import (
 from trayline.llm.corpus import read_corpus
 from trayline.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from trayline.operators.ranking import latest_by_key
+from trayline.operators.reshape import local_rows
 from trayline.session import materialize
 
 JUNK, TOXIC, CLEAN = range(3)
@@ -114,8 +115,8 @@ def fit_quality_model(
 
     if not (sizes := sample.select("draw", F.size("columns")).collect()):
         return None
-    fitting = ", ".join(map(str, _draws_within(sizes, sample_values)))
-    table = sample.where(f"draw IN ({fitting})").toArrow().sort_by("draw")
+    fitting = local_rows(docs.sparkSession, "draw long", zip(_draws_within(sizes, sample_values)))
+    table = sample.join(F.broadcast(fitting), "draw", "left_semi").toArrow().sort_by("draw")
     rows = SparseRows(as_flat(table["columns"])[0], *as_flat(table["values"]))
     return fit_ordinal(rows, table["grade"].to_numpy(), n_grades, n_weights, penalty)
 
