@@ -41,5 +41,7 @@ def score_later_examples(examples: DataFrame, label: str, features: Sequence[str
     model = regression.fit(hasher.transform(past).withColumn("label", F.col(label).cast("double")))
     if model.summary.totalIterations >= MAX_ITERATIONS:
         raise RuntimeError(f"The model of {label} has not converged after {MAX_ITERATIONS} iterations.")
+    # The summary holds the session, which cannot be sent to executors once it has observed a write.
+    model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
     scored = model.transform(hasher.transform(later))
     return scored.select(*later.columns, vector_to_array("probability")[1].alias("probability"))
