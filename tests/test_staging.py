@@ -184,6 +184,33 @@ def test_after_a_rerun_a_plain_read_of_a_compacted_hour_gives_each_line_once(spa
     assert len(list((tmp_path / hour).iterdir())) == 36
 
 
+def test_compacting_late_files_opens_no_earlier_one(spark, tmp_path):
+    day = tmp_path / "events/raw/2026/03/16"
+    write_files(day, {"01/a.json": "{}", "01/b.json": "[1]", "01/x.json": b"\xff", "01/y.json": b'"\xc3', "03/c": "0"})
+    compact_hours(spark, str(tmp_path))
+
+    # The first is spoilt for the test at the same size: opening it again would add a line.
+    write_files(day, {"01/a.json": "??", "01/b.json": "[1]\n", "01/y.json": '"é"', "01/twin.json": "{}"})
+    summary = compact_hours(spark, str(tmp_path))
+    assert rows(summary, "total_source_files", "failed_file_count", "line_count") == [(5, 1, 4)]
+    write_files(day, {"01/triplet.json": "{}", "01/quadruplet.json": "{}"})
+    summary = compact_hours(spark, str(tmp_path))
+    assert rows(summary, "total_source_files", "failed_file_count", "line_count") == [(7, 1, 6)]
+    output = spark.read.text(str(tmp_path / "events/compacted/2026/03/16/01"))
+    assert rows(output, "value") == ['"é"', "[1]"] + ["{}"] * 4
+
+
+def test_a_compaction_stopped_after_publishing_adds_no_line_twice(spark, tmp_path, stop_before):
+    day, compact = tmp_path / "events/raw/2026/03/16", partial(compact_hours, spark, str(tmp_path))
+    write_files(day, {"01/a.json": "{}", "03/next.json": "{}"})
+    compact()
+    write_files(day, {"01/b.json": "{}", "01/c.json": "[]"})
+    stop_before("ledger_events", compact)
+    write_files(day, {"01/d.json": "[]"})
+    assert rows(compact(), "total_source_files", "line_count") == [(4, 4)]
+    assert rows(spark.read.text(str(tmp_path / "events/compacted/2026/03/16/01")), "value") == ["[]"] * 2 + ["{}"] * 2
+
+
 def test_rating_files(spark, tmp_path, warehouse, make_feeds):
     header = "menuitemid,menuitemname,average_rating,rating_count,rating_stddev"
     accepted = [

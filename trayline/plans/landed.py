@@ -23,7 +23,7 @@ from trayline.sources.feeds import Feeds
 from trayline.sources.landing import RAW_ENTITIES, Landing, parse_documents
 from trayline.sources.schemas import EVENT_FIELDS, ORDER_FIELDS
 from trayline.sources.warehouse import TableSpec, Warehouse
-from trayline.staging.compaction import compact, read_compacted
+from trayline.staging.compaction import compact, line_notes, read_compacted
 from trayline.staging.entities import ORDER_KEY
 from trayline.staging.events import EVENT_STAGING, stage_events
 from trayline.staging.ingest import EVENT_INTAKE, FILE_KEY, ORDER_INTAKE, set_aside, taken_in
@@ -41,13 +41,14 @@ def _ingest_compacted(
 ) -> None:
     """A compacted file never changes, so its lines are taken in together and once, under its path."""
     intake, fields = _INTAKES[entity]
+    registry = FolderRegistry(warehouse, f"landed_{entity}")
 
     def take(files: DataFrame, folders: Sequence[str]) -> None:
-        compact(landing, files, folders)
+        compact(landing, registry, files, folders)
         with cached(parse_documents(read_compacted(landing, folders), fields)) as lines:
             warehouse.insert_new({intake: taken_in(lines), BAD_LINES[entity]: set_aside(lines)})
 
-    landing.take_pending(entity, FolderRegistry(warehouse, f"landed_{entity}"), take, hours, again, whole_hours=True)
+    landing.take_pending(entity, registry, take, hours, again, line_notes())
 
 
 def hourly_account(warehouse: Warehouse) -> DataFrame:
@@ -80,7 +81,7 @@ def load_landing(
 ) -> DataFrame:
     """Take the pending hours of raw order and event files through to the facts, and account for them by hour.
 
-    Raw files are opened only to compact them; everything else reads the compacted lines. The newest
+    A raw file is opened once, to compact it; everything else reads the compacted lines. The newest
     hours stay open, and a late file reopens its hour however old that is. ``hours`` narrows the search,
     and ``again`` reads their raw files anew. ``source_dir`` holds the other feeds.
     """

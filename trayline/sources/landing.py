@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from functools import partial
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trayline.functions.payloads import STRICT_JSON, as_json_list
@@ -15,7 +15,7 @@ from trayline.sources.bookkeeping import OPEN_HOURS, FolderEntry, FolderRegistry
 from trayline.sources.feeds import HOUR_FORMAT, hour_of
 from trayline.sources.files import Files
 from trayline.sources.listing import LISTED, OPENED, ChangedHours, list_changed, open_listed
-from trayline.sources.warehouse import Table, TableSpec
+from trayline.sources.warehouse import TableSpec
 
 RAW_ENTITIES = ("orders", "events")
 RATING_COLUMNS = ("menuitemid", "menuitemname", "average_rating", "rating_count", "rating_stddev")
@@ -40,15 +40,14 @@ def with_folder_hour(files: DataFrame) -> DataFrame:
     return files.withColumn("folder_hour", F.expr("int(replace(right(bronze_folderpath, 13), '/'))"))
 
 
-def _unread(listing: DataFrame, ledger: Table, folders: Sequence[str], whole_hours: bool) -> DataFrame:
-    """The listed files that the ledger lacks at their size, or all files of the hours that have such a one."""
-    if not (ledger.exists and folders):
-        return listing
+def ledger_entries(registry: FolderRegistry, folders: Sequence[str]) -> DataFrame | None:
+    """What a load has noted of the files in some hour folders. None without folders, or before its first file."""
+    ledger = registry.warehouse[ledger_spec(registry.load)]
+    if not (folders and ledger.exists):
+        return None
     hours = ", ".join(hour_of(folder).replace("/", "") for folder in folders)
-    unread = listing.join(ledger.read().where(f"folder_hour IN ({hours})"), list(ledger.spec.keys), "left_anti")
-    if whole_hours:
-        return listing.join(F.broadcast(unread.select("bronze_folderpath").distinct()), "bronze_folderpath")
-    return unread
+    entries = ledger.read().where(f"folder_hour IN ({hours})")
+    return entries.withColumn("bronze_folderpath", F.regexp_replace("file_path", "/[^/]*$", ""))
 
 
 def in_passes(file_counts: Mapping[str, int]) -> Iterator[list[str]]:
@@ -90,15 +89,15 @@ class Landing:
         take: Callable[[DataFrame, Sequence[str]], object],
         hours: Sequence[str] | None = None,
         again: bool = False,
-        whole_hours: bool = False,
+        notes: Sequence[Column] = (),
     ) -> None:
         """Call ``take``, pass by pass, with the :meth:`read_files` not taken yet and with their folders.
 
         A ledger of files lets each be opened once, unless it grows or cannot be read. The newest hours, and
         those with a failed read, stay open. A completed hour is only counted, and is listed again when a late
-        file has changed its count. ``hours`` (``yyyy/MM/dd/HH``) narrows the choice, ``whole_hours`` brings a
-        new file with all others of its hour, and ``again`` brings every file. After a stop, ``take`` may
-        see a file twice.
+        file has changed its count. ``hours`` (``yyyy/MM/dd/HH``) narrows the choice, and ``again`` brings
+        every file. ``notes`` are further values that the ledger keeps of each file, so that it need not be
+        opened for them again. After a stop, ``take`` may see a file twice.
         """
         expected, ledger = self.expected_folders(entity), registry.warehouse[ledger_spec(registry.load)]
         first_open = min(expected[-OPEN_HOURS:], default="")
@@ -117,8 +116,9 @@ class Landing:
             return old if new == old else new._replace(run_number=registry.run_number)
 
         for folders in in_passes(pending):
-            chosen = listing.where(in_folders(folders))
-            unread = chosen if again else _unread(chosen, ledger, folders, whole_hours)
+            unread = listing.where(in_folders(folders))
+            if not again and (taken := ledger_entries(registry, folders)) is not None:
+                unread = unread.join(taken, list(ledger.spec.keys), "left_anti")
             files = self.read_files(unread, sum(pending[folder] for folder in folders))
             seen = files.groupBy("bronze_folderpath").agg(F.count("*"), F.bool_or("read_failed")).collect()
             read = {folder: outcome for folder, *outcome in seen}
@@ -129,7 +129,8 @@ class Landing:
             if entries.items() - registry.entries.items() or registry.is_new:
                 registry.enter(entries)
             if read:
-                ledger.append(with_folder_hour(files.where("NOT read_failed")).select(*ledger.spec.keys, "folder_hour"))
+                opened = with_folder_hour(files.where("NOT read_failed"))
+                ledger.append(opened.select(*ledger.spec.keys, "folder_hour", *notes))
 
     def list_files(self, known_counts: Mapping[str, int | None]) -> DataFrame:
         """The ``file_path`` and ``size`` of the files in those hour folders that differ from their known count."""

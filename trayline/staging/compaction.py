@@ -1,26 +1,49 @@
 """Merging an hour's many small JSON files into a few line-delimited ones.
 
 The output lies directly in ``<entity>/compacted/yyyy/MM/dd/HH``, where any tool can read it. Raw hours
-only ever gain files, so a rerun adds the lines that are missing and each line stands there once.
+only ever gain files, so a rerun adds the lines that are missing and each line stands there once. The ledger
+of files keeps a digest of each one's line, which tells what is missing without opening an earlier file again.
 """
 
 import uuid
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trayline.functions.numbers import zero_filled
 from trayline.jobs import job
 from trayline.operators.reshape import no_rows, union_all
 from trayline.session import map_concurrently
-from trayline.sources.bookkeeping import OPEN_HOURS, FolderRegistry
+from trayline.sources.bookkeeping import OPEN_HOURS, FolderRegistry, in_folders
 from trayline.sources.feeds import hour_of
-from trayline.sources.landing import RAW_ENTITIES, Landing
+from trayline.sources.landing import RAW_ENTITIES, Landing, ledger_entries
 from trayline.sources.warehouse import Warehouse
 
 # The registries and unfinished files of compaction, below the landing folder.
 _WORK_FOLDER = "_compaction"
+_NOTED = "bronze_folderpath string, file_path string, size long, line_digest binary, is_unreadable boolean"
+_SUMMARY = """hour_folder string, compacted_folder string, total_source_files long, failed_file_count long,
+    line_count long, char_count long, output_file_count long"""
+
+
+def _line() -> Column:
+    return F.trim(F.replace(F.replace("body", F.lit("\r")), F.lit("\n")))
+
+
+def _digest(line: Column | str) -> Column:
+    return F.unhex(F.md5(line)).alias("line_digest")
+
+
+def line_notes() -> list[Column]:
+    """What :func:`compact` needs the ledger to keep of each raw file."""
+    return [_digest(_line()), F.isnull("body").alias("is_unreadable")]
+
+
+def _noted(registry: FolderRegistry, hour_folders: Sequence[str]) -> DataFrame:
+    entries = ledger_entries(registry, hour_folders)
+    return no_rows(registry.warehouse.spark, _NOTED) if entries is None else entries
 
 
 def _compacted(hour_folder: str) -> str:
@@ -41,14 +64,32 @@ def read_compacted(landing: Landing, hour_folders: Sequence[str]) -> DataFrame:
     return lines.withColumn("bronze_folderpath", F.regexp_replace("file_path", "/compacted/(.{13}).*", "/raw/$1"))
 
 
-def compact(landing: Landing, files: DataFrame, hour_folders: Sequence[str]) -> None:
-    """Write the lines of raw ``files`` that their hours' output lacks. Each output file appears whole."""
-    lines = files.select(F.trim(F.translate("body", "\r\n", "")).alias("body"), "bronze_folderpath").where("body <> ''")
-    begun = _with_output(landing, hour_folders)
-    if begun:
-        is_begun = F.col("bronze_folderpath").isin(begun)
-        missing = lines.where(is_begun).exceptAll(read_compacted(landing, begun).drop("file_path"))
-        lines = lines.where(~is_begun).union(missing)
+def _missing(lines: DataFrame, noted: DataFrame, output: DataFrame) -> DataFrame:
+    """The ``lines`` of new files, as far as the ``output`` has fewer copies than they and the ``noted`` files need.
+
+    So a late file that equals an earlier one adds its line, and one that a stopped run has published does not.
+    Earlier lines are shuffled only as digests, and a line's copies are counted before the shuffle.
+    """
+    new = lines.select("*", _digest("body"))
+    earlier = noted.select("bronze_folderpath", "file_path", "line_digest").distinct()
+    needed = union_all([new, earlier.join(new, ["file_path", "line_digest"], "left_anti")])
+    present = output.select("bronze_folderpath", _digest("body"))
+    balance = union_all([needed.withColumn("copies", F.lit(1)), present.withColumn("copies", F.lit(-1))])
+    lacking = balance.groupBy("bronze_folderpath", "line_digest").agg(
+        F.max("body").alias("body"), F.least(F.sum("copies"), F.count("body")).alias("copies")
+    )
+    return lacking.where("copies > 0").selectExpr("bronze_folderpath", "body", "explode(sequence(1, copies)) AS copy")
+
+
+def compact(landing: Landing, registry: FolderRegistry, files: DataFrame, hour_folders: Sequence[str]) -> None:
+    """Write the lines of raw ``files`` that their hours' output lacks. Each output file appears whole.
+
+    The hours' other files must be in the ledger of ``registry``, with their :func:`line_notes`.
+    """
+    lines = files.select("bronze_folderpath", "file_path", _line().alias("body")).where("body <> ''")
+    if begun := _with_output(landing, hour_folders):
+        missing = _missing(lines.where(in_folders(begun)), _noted(registry, begun), read_compacted(landing, begun))
+        lines = union_all([lines.where(~in_folders(begun)), missing])
 
     draft = f"{_WORK_FOLDER}/draft-{uuid.uuid4().hex}"
     by_hour = lines.select("body", F.translate("bronze_folderpath", "/", "-").alias("hour")).hint("rebalance", "hour")
@@ -58,9 +99,13 @@ def compact(landing: Landing, files: DataFrame, hour_folders: Sequence[str]) ->
         landing.files.publish(path, f"{_compacted(hour.removeprefix('hour=').replace('-', '/'))}/{name}")
 
 
-def _summary(landing: Landing, files: DataFrame, hour_folders: Sequence[str]) -> DataFrame:
-    sources = files.groupBy("bronze_folderpath").agg(
-        F.count("*").alias("total_source_files"), F.expr("count_if(body IS NULL) AS failed_file_count")
+def _summary(landing: Landing, registry: FolderRegistry, files: DataFrame, hour_folders: Sequence[str]) -> DataFrame:
+    earlier = _noted(registry, hour_folders).join(files, "file_path", "left_anti")
+    # A file that has grown is in the ledger once for each size.
+    earlier = earlier.groupBy("bronze_folderpath", "file_path").agg(F.expr("max_by(is_unreadable, size) AS failed"))
+    every_file = earlier.union(files.select("bronze_folderpath", "file_path", F.isnull("body")))
+    sources = every_file.groupBy("bronze_folderpath").agg(
+        F.count("*").alias("total_source_files"), F.count_if("failed").alias("failed_file_count")
     )
     output = read_compacted(landing, hour_folders).groupBy("bronze_folderpath").agg(
         F.count("*").alias("line_count"),
@@ -81,24 +126,26 @@ def compact_hours(spark: SparkSession, landing_dir: str, hour_folders: Sequence[
 
     Each document becomes one line, valid or not. Unreadable files are counted and skipped, and the
     raw files stay. An hour that is still filling is compacted only when named, as each run would add a
-    file to it. Returns one row per hour taken that has files, checked against the lines read back.
+    file to it. A named hour is read whole, and of any other only the new files are opened. Returns one row
+    per hour taken that has files, checked against the lines read back.
     """
     named = [folder.strip("/").partition("/raw/") for folder in hour_folders or ()]
     if any(entity not in RAW_ENTITIES for entity, _, _ in named):
         raise ValueError(f"Expected folders like orders/raw/2026/03/16/07, got {hour_folders}")
     landing = Landing(spark, landing_dir)
     registries = Warehouse(spark, f"{landing.files.root}/{_WORK_FOLDER}")
-    summaries = [_summary(landing, no_rows(spark, "bronze_folderpath string, body string"), [])]
+    summaries = [no_rows(spark, _SUMMARY)]
 
-    def take(files: DataFrame, folders: Sequence[str]) -> None:
-        compact(landing, files, folders)
-        summaries.append(_summary(landing, files, folders))
+    def take(registry: FolderRegistry, files: DataFrame, folders: Sequence[str]) -> None:
+        compact(landing, registry, files, folders)
+        summaries.append(_summary(landing, registry, files, folders))
 
     def take_entity(entity: str) -> None:
         closed = [hour_of(folder) for folder in landing.expected_folders(entity)[:-OPEN_HOURS]]
         hours = [hour for name, _, hour in named if name == entity] if named else closed
         if hours:
-            landing.take_pending(entity, FolderRegistry(registries, entity), take, hours, bool(named), whole_hours=True)
+            registry = FolderRegistry(registries, entity)
+            landing.take_pending(entity, registry, partial(take, registry), hours, bool(named), line_notes())
 
     map_concurrently(spark, take_entity, RAW_ENTITIES)
     return union_all(summaries)
