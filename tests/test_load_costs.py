@@ -76,6 +76,23 @@ def test_a_batch_too_large_to_broadcast_shuffles_as_much_on_a_long_history(unbro
     assert shuffled[1] < 1.05 * shuffled[0]
 
 
+def test_an_upsert_with_too_many_matches_to_broadcast_shuffles_no_other_row(unbroadcast, tmp_path, monkeypatch):
+    def sales(end, step, version):
+        return unbroadcast.range(0, end, step, 2).selectExpr("id", "md5(string(id)) AS code", f"{version} AS version")
+
+    def shuffled(stored, limit):
+        monkeypatch.setattr("trayline.sources.warehouse.BROADCAST_BYTES", limit)
+        table = Warehouse(unbroadcast, str(tmp_path / f"{stored}-{limit}"))[TableSpec("sales", ("code",))]
+        table.append(sales(stored, 1, 1))
+        with task_totals(unbroadcast, tmp_path / f"log-{stored}-{limit}") as totals:
+            table.upsert(sales(15_000, 3, 2))
+        outcomes = table.read().groupBy(F.expr("id < 15000 AND id % 3 = 0 AS is_matched"), "version").count()
+        assert rows(outcomes) == [(False, 1, stored - 5000), (True, 2, 5000)]
+        return totals["shuffled_bytes"]
+
+    assert shuffled(320_000, 20_000) < 1.05 * shuffled(20_000, 20_000) < shuffled(20_000, 0)
+
+
 def test_the_bloom_filter_passes_on_only_equal_keys_and_leaves_the_session_alone(unbroadcast, tmp_path):
     pairs = partial(frame, unbroadcast, "a string, b string")
     pairs([("x", None), (None, "x"), (None, None), ("x", "")]).write.parquet(str(tmp_path / "history"))

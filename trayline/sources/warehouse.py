@@ -27,8 +27,8 @@ from pyspark.sql.types import StructType
 from trayline.operators import merge
 from trayline.operators.probing import BatchKeys, concerning
 from trayline.operators.reshape import no_rows, union_all
-from trayline.operators.skew import BROADCAST_BYTES, broadcast_bytes
-from trayline.session import cached, materialize_measured, run_concurrently, scratch_folder, tune
+from trayline.operators.skew import BROADCAST_BYTES, broadcast_bytes, broadcast_if_few
+from trayline.session import cached, materialize, materialize_measured, run_concurrently, scratch_folder, tune
 from trayline.sources.bucketed import BucketedSpec, BucketedTable
 from trayline.sources.files import Files
 from trayline.sources.runs import STORED_AT, Run, measured
@@ -42,6 +42,20 @@ def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _except_at(rows: DataFrame, positions: DataFrame, position_bytes: int) -> DataFrame:
+    """The ``rows`` that are at none of the ``positions``, filtered where they are read if at all possible.
+
+    Positions too many to broadcast are packed into a bit mask for each run of 64 rows. A large merge mostly
+    meets rows that were written together, so the masks are far fewer. If they too are many, rows are shuffled.
+    """
+    if position_bytes <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(positions), _POSITION, "left_anti")
+    run, bit = "shiftright(_row_index, 6)", "shiftleft(1L, int(_row_index & 63))"
+    masks = positions.groupBy("_file", F.expr(run)).agg(F.expr(f"bit_or({bit})")).toDF("_of_file", "_run", "_mask")
+    is_masked = F.expr(f"_file = _of_file AND {run} = _run AND (_mask & {bit}) <> 0")
+    return rows.join(broadcast_if_few(materialize(masks), BROADCAST_BYTES), is_masked, "left_anti")
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """Name, key and layout of a stored table.
@@ -215,9 +229,7 @@ class Table:
         size = broadcast_bytes(picked.select(*_POSITION))
         picked, measures = materialize_measured(picked, folders=F.collect_set("_folder"), size=size)
         base, positions = current.without(set(map(unquote, measures["folders"]))), picked.select(*_POSITION)
-        if measures["size"] <= BROADCAST_BYTES:
-            positions = F.broadcast(positions)
-        copied = self._located(current.without(base.folders)).join(positions, _POSITION, "left_anti")
+        copied = _except_at(self._located(current.without(base.folders)), positions, measures["size"])
         return self._write(change(picked.select(current.schema.names)), base, copied.select(current.schema.names))
 
     def superseded(self) -> list[str]:
