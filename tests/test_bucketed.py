@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, plan_of, rows
+from tests.support import frame, plan_of, rows, written_plans
 from trayline.plans.upkeep import compact_table, read_table, superseded_folders
 from trayline.quality.validation import IntegrityError, duplicate_keys, require_unique_in_buckets
+from trayline.sources import bucketed
 from trayline.sources.bookkeeping import advance_marks, stored_mark
 from trayline.sources.bucketed import BUCKETS_SETTING, KEY_DIGEST, BucketedSpec
 from trayline.sources.warehouse import Warehouse
@@ -61,6 +62,25 @@ def test_uniqueness_is_checked_without_a_shuffle(spark, warehouse):
         require_unique_in_buckets(table)
 
 
+def test_small_files_are_merged_bucket_by_bucket_without_a_shuffle(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(bucketed, "MOST_SMALL_FILES_PER_BUCKET", 2)
+    table, keys = warehouse[TAPS], [(str(n), None, MONDAY) for n in range(90)]
+    for part in range(3):
+        table.insert_first(deliveries(spark, keys[part::3], part), ["v"])
+    before = rows(table.read())
+    assert table.is_fragmented
+    with monkeypatch.context() as patch:
+        patch.setattr(bucketed, "SMALL_FILE_BYTES", 100)
+        assert not table.is_fragmented
+
+    with written_plans() as plans:
+        compact_table(spark, warehouse.folder, TAPS.name)
+    assert not any("Exchange" in plan for _, plan in plans)
+    assert len(table.read().inputFiles()) == 3 and not table.is_fragmented
+    table.insert_first(deliveries(spark, keys, 9), ["v"])
+    assert rows(table.read()) == before
+
+
 def test_a_rebuild_changes_rows_or_buckets_in_one_step(spark, warehouse, stop_before):
     table = warehouse[TAPS]
     table.replace(deliveries(spark, KEYS[:2], 1).union(deliveries(spark, KEYS[2:], 2)))

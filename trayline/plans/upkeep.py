@@ -20,11 +20,11 @@ def read_table(spark: SparkSession, warehouse_dir: str, table: str, where: str =
 def compact_table(spark: SparkSession, warehouse_dir: str, table: str, where: str = "true") -> None:
     """Merge the small batches that hold rows meeting an SQL condition, such as one day's, into large files.
 
-    A bucketed table is rebuilt whole, with as many buckets as the session asks for.
+    A bucketed table is rebuilt whole, and without a shuffle unless the session asks for another number of buckets.
     """
     stored = Warehouse(spark, warehouse_dir).find(table)
     if isinstance(stored, BucketedTable):
-        stored.replace(stored.read())
+        stored.compact()
     else:
         stored.rewrite(lambda rows: rows.where(where), lambda rows: rows.hint("rebalance"))
 

@@ -27,6 +27,9 @@ from trayline.sources.runs import Run, measured
 KEY_DIGEST = ("key_hash", "key_check")
 # The number of buckets of a new or rebuilt table. By default, the session's number of shuffle partitions.
 BUCKETS_SETTING = "spark.trayline.buckets"
+# Opening a file costs about as much as reading this much of it.
+SMALL_FILE_BYTES = 1 << 20
+MOST_SMALL_FILES_PER_BUCKET = 16
 
 _DEFINITION = "_table.json"
 
@@ -86,6 +89,14 @@ class BucketedTable:
         """The number of its files, which tells whether the table has been written to since."""
         return self._files.file_count(self._current().folder) if self.exists else 0
 
+    @property
+    def is_fragmented(self) -> bool:
+        """Whether its buckets lie in many files, and those are so small that opening them costs more than reading."""
+        build, files = self._current(), self.version
+        buckets = build.buckets * max(len(self._files.glob(f"{build.folder}/*=*")), 1)
+        is_scattered = files > MOST_SMALL_FILES_PER_BUCKET * buckets
+        return is_scattered and self._files.byte_count(build.folder) < SMALL_FILE_BYTES * files
+
     def read(self) -> DataFrame:
         """The rows as of now, unaffected by later writes, in splits of the usual size."""
         build = self._current()
@@ -108,12 +119,12 @@ class BucketedTable:
 
     def rebuild(self, grouped: DataFrame, buckets: int | None = None) -> None:
         """:meth:`replace` for rows that come grouped by their digest, and so need no further shuffle."""
-        rows, conf = self._run.stamped(grouped), self._spark.conf
+        rows = self._run.stamped(grouped)
         number = int(self._current().folder.split("-")[-2]) + 1 if self.exists else 1
         build = _Build(
             folder=f"{self.spec.name}/build-{number:06d}-{uuid.uuid4().hex[:12]}",
             columns=rows.schema.toNullable().toDDL(),
-            buckets=buckets or int(conf.get(BUCKETS_SETTING, None) or conf.get("spark.sql.shuffle.partitions")),
+            buckets=buckets or self._chosen_buckets() or int(self._spark.conf.get("spark.sql.shuffle.partitions")),
         )
         before = self.version
         with self._in_catalog(build) as name:
@@ -142,11 +153,24 @@ class BucketedTable:
             with self.by_bucket() as rows:
                 self.rebuild(rows.where(~condition.eqNullSafe(True)), self._current().buckets)
 
+    def compact(self) -> None:
+        """Rebuild the table with one file per bucket and folder. Only a new number of buckets needs a shuffle."""
+        buckets = self._current().buckets
+        if self._chosen_buckets() not in (None, buckets):
+            self.replace(self.read())
+            return
+        with self.by_bucket() as rows:
+            self.rebuild(rows, buckets)
+
     def superseded(self) -> list[str]:
         """The folders of earlier builds."""
         current = self._current().folder
         return [f"{self._files.root}/{old}" for old in self._files.glob(f"{self.spec.name}/build-*") if old < current]
 
+    def _chosen_buckets(self) -> int | None:
+        chosen = self._spark.conf.get(BUCKETS_SETTING, None)
+        return int(chosen) if chosen else None
+
     def _current(self) -> _Build:
         found = _definition_files(self._files, self.spec.name)
         if not found:

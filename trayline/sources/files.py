@@ -45,6 +45,10 @@ class Files:
         """The number of files below a folder; 0 if it is missing."""
         return self._system.getContentSummary(self._path(relative)).getFileCount() if self.exists(relative) else 0
 
+    def byte_count(self, relative: str) -> int:
+        """The size of all files below a folder."""
+        return self._system.getContentSummary(self._path(relative)).getLength()
+
     def read_text(self, relative: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path(relative))
