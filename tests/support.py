@@ -117,7 +117,7 @@ def written_plans():
 
 @contextmanager
 def task_totals(spark, folder):
-    """The ``shuffled_bytes`` and ``rows_read`` of all tasks inside the block, from an event log in a new folder."""
+    """The ``shuffled_bytes``, ``shuffled_rows`` and ``rows_read`` of the block, from an event log in a new folder."""
     context, jvm, totals = spark._jsc.sc(), spark._jvm, Counter()
     folder.mkdir()
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -136,4 +136,5 @@ def task_totals(spark, folder):
     for line in (folder / "log").read_text().splitlines():
         if metrics := json.loads(line).get("Task Metrics"):
             totals["shuffled_bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            totals["shuffled_rows"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             totals["rows_read"] += metrics["Input Metrics"]["Records Read"]

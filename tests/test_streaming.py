@@ -12,10 +12,10 @@ from pathlib import Path
 import pytest
 
 from tests.builders import event, item, order, reading
-from tests.support import by_key, rows, write_feed, write_files
+from tests.support import by_key, rows, task_totals, write_feed, write_files
 from trayline.facts.devices import HOURLY_PEAKS, RUNNING_PEAKS, stored_peaks
 from trayline.session import materialize
-from trayline.sources import accumulated
+from trayline.sources import accumulated, bucketed
 from trayline.sources.bucketed import BucketedTable
 from trayline.sources.files import Files
 from trayline.sources.warehouse import TableSpec
@@ -203,6 +203,21 @@ def test_a_repeat_reaches_the_table_check_only_once_its_state_has_expired(
     assert rows(distinct, "eventtype") == ["1", "2", "3"]
 
 
+def test_a_hot_events_copies_are_not_shuffled_to_the_state_store(spark, deliver, warehouse, tmp_path):
+    inbox = deliver("device_events", *[event("A/stuck", id="1")] * 5000, event("A/other", id="2"))
+    with task_totals(spark, tmp_path / "log") as totals:
+        distinct = loads.follow_distinct_events(spark, inbox, warehouse.folder)
+    assert rows(distinct, "id") == ["1", "2"] and totals["shuffled_rows"] < 20
+
+
+def test_a_stream_merges_the_small_files_of_its_bucketed_table(spark, deliver, warehouse, monkeypatch):
+    monkeypatch.setattr(bucketed, "MOST_SMALL_FILES_PER_BUCKET", 2)
+    for first in (0, 20, 40):
+        inbox = deliver("device_events", *(event(f"A/{kind}") for kind in range(first, first + 40)))
+        distinct = loads.follow_distinct_events(spark, inbox, warehouse.folder)
+    assert rows(distinct, "int(eventtype)") == list(range(80)) and len(distinct.inputFiles()) == 3
+
+
 def test_a_batch_writes_only_its_changed_peaks_and_state_stays_bounded(spark, deliver, warehouse, monkeypatch):
     def follow(*readings):
         time.sleep(1)

@@ -3,6 +3,10 @@
 ``state_seconds`` sets how long a key stays in the state store. It changes the work done, and never a result.
 """
 
+from collections.abc import Iterator
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from trayline.facts.devices import HOURLY_PEAKS, RUNNING_PEAKS, peak_rows, stored_peaks
@@ -19,6 +23,19 @@ from trayline.streaming.runner import STATE_SECONDS, follow, read_inbox, with_ar
 
 DISTINCT_EVENTS = BucketedSpec("distinct_events", EVENT_KEY, "event_month", EVENT_DATES)
 
+# With Spark's 10,000 rows in an Arrow batch, a task holds 16 MB of digests at a time.
+_BATCHES_THINNED_TOGETHER = 100
+
+
+def _thinned(digests: DataFrame) -> DataFrame:
+    """Drop the repeats within each task. A stream's deduplication does not, and would shuffle a hot key whole."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in map(pa.Table.from_batches, batched(batches, _BATCHES_THINNED_TOGETHER)):
+            yield from some.group_by(some.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return digests.mapInArrow(thin, digests.schema.toNullable())
+
 
 def with_first_sightings(events: DataFrame, state_seconds: int) -> DataFrame:
     """A stream's deliveries, and a row that ``is_sighting`` for each key that has not been seen lately.
@@ -26,7 +43,8 @@ def with_first_sightings(events: DataFrame, state_seconds: int) -> DataFrame:
     Only digests pass through the state store. It keeps an arbitrary one of a batch's copies, and the earliest counts.
     """
     deliveries = DISTINCT_EVENTS.with_digest(with_event_dates(with_event_identity(events)))
-    fresh = with_arrival(deliveries.select(*KEY_DIGEST), state_seconds).dropDuplicatesWithinWatermark(list(KEY_DIGEST))
+    digests = with_arrival(_thinned(deliveries.select(*KEY_DIGEST)), state_seconds)
+    fresh = digests.dropDuplicatesWithinWatermark(list(KEY_DIGEST))
     return union_all([deliveries, fresh.selectExpr(*KEY_DIGEST, "true AS is_sighting")])
 
 

@@ -15,10 +15,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trayline.operators.reshape import no_rows
 from trayline.session import is_local, scoped_scratch
-from trayline.sources.bucketed import BucketedSpec
+from trayline.sources.bucketed import BucketedSpec, BucketedTable
 from trayline.sources.files import Files
 from trayline.sources.schemas import FEED_SCHEMAS
-from trayline.sources.warehouse import Table, TableSpec, Warehouse
+from trayline.sources.warehouse import TableSpec, Warehouse
 
 MAX_BATCH_BYTES = 256 * 1024**3
 STATE_SECONDS = 3600
@@ -45,11 +45,13 @@ def progress_folder(warehouse: Warehouse, target: TableSpec | BucketedSpec) -> s
 
 
 def _compact_small_batches(warehouse: Warehouse) -> None:
-    """Let every so many writes to a table merge the ones before, so that it does not gain a folder per batch."""
+    """Let every so many writes to a table merge the ones before, so that it does not gain files with every batch."""
     for name, writes in list(warehouse.run.writes.items()):
-        version = writes[-1].after + 1
-        due = [span for span in COMPACTION_SPANS if version % span == 0]
-        if due and isinstance(table := warehouse.find(name), Table):
+        table, version = warehouse.find(name), writes[-1].after + 1
+        if isinstance(table, BucketedTable):
+            if table.is_fragmented:
+                table.compact()
+        elif due := [span for span in COMPACTION_SPANS if version % span == 0]:
             table.compact_after(version - max(due))
 
 
