@@ -20,6 +20,7 @@ from trayline.operators.probing import concerning
 from trayline.operators.skew import broadcast_if_few
 from trayline.plans.features import TRANSACTIONS, WEATHER
 from trayline.plans.orders import load_orders
+from trayline.session import SHARED_CODE, materialize
 from trayline.sources.bookkeeping import LOAD_MARKS, FolderRegistry
 from trayline.sources.files import Files
 from trayline.sources.warehouse import TableSpec, Warehouse
@@ -104,6 +105,18 @@ def test_the_bloom_filter_passes_on_only_equal_keys_and_leaves_the_session_alone
     assert rows(concerning(unbroadcast.range(9), frame(unbroadcast, "id int", [(7,)]), ["id"]), "id") == [7]
 
 
+def test_a_repeated_write_with_its_own_settings_compiles_no_code_again(spark):
+    def compiled_on_repeating(settings):
+        compilations = spark._jvm.org.apache.spark.metrics.source.CodegenMetrics.METRIC_COMPILATION_TIME()
+        for _ in range(2):
+            before = compilations.getCount()
+            materialize(spark.range(9).groupBy(F.expr("id % 2 AS parity")).count(), settings)
+        return compilations.getCount() - before
+
+    assert compiled_on_repeating({"spark.sql.shuffle.partitions": 2}) == 0
+    assert compiled_on_repeating(dict.fromkeys(SHARED_CODE, "true")) > 0
+
+
 def test_a_broadcast_is_judged_by_its_bytes(spark):
     def is_marked(value):
         marked = broadcast_if_few(spark.range(10).selectExpr(f"{value} AS value"), limit=10_000)

@@ -30,7 +30,11 @@ LOCAL_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.shuffle.partitions": "32",
 }
+# A session with isolated artifacts gets its own class loader and Python workers, and so compiles and warms up all
+# generated code anew. Every stream and every write with settings of its own is such a session, and none adds artifacts.
+SHARED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
 STARTUP_DEFAULTS = {
+    **SHARED_CODE,
     "spark.ui.enabled": "false",
     # Recording a Python call site for every Column makes building a wide plan take seconds.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -68,8 +72,9 @@ def with_settings(rows: DataFrame, settings: Mapping[str, object]) -> DataFrame:
     """The same rows in a session of their own, so that ``settings`` reach their plan and no job beside it."""
     spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
     session = spark.newSession()
-    inherited = spark.conf.getAll.items() - session.conf.getAll.items()
-    for name, value in (*(entry for entry in inherited if spark.conf.isModifiable(entry[0])), *settings.items()):
+    changed = spark.conf.getAll.items() - session.conf.getAll.items()
+    inherited = {name: value for name, value in changed if spark.conf.isModifiable(name)}
+    for name, value in (inherited | SHARED_CODE | dict(settings)).items():
         session.conf.set(name, value)
     rows.createGlobalTempView(view)
     try:
