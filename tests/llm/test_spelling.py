@@ -10,6 +10,7 @@ import pytest
 from tests.llm.brute_force import variants_by_every_edit
 from tests.llm.samples import documents, with_clashes
 from tests.support import by_key, frame, rows
+from trayline.llm import spelling
 from trayline.llm.corpus import read_corpus
 from trayline.llm.spelling import count_words, group_variants, letter_runs, spelling_variants
 
@@ -27,6 +28,16 @@ def test_a_dense_vocabulary_with_anagrams_and_overflowing_counts(spark, branch_w
     assert rows(grouped) == variants_by_every_edit(counts)
 
 
+def test_the_driver_gathers_a_bounded_sample_of_a_large_vocabulary(spark, monkeypatch):
+    counts = {"".join(letters): 1 + place % 7 * 4 for place, letters in enumerate(permutations("etaoinsh", 4))}
+    words, gathered = frame(spark, COUNTED, counts.items()), []
+    to_arrow = type(words).toArrow
+    monkeypatch.setattr(type(words), "toArrow", lambda sample: gathered.append(to_arrow(sample)) or gathered[-1])
+    monkeypatch.setattr(spelling, "MOST_SAMPLED_PATHS", 10)
+    assert rows(group_variants(words, branch_words=60)) == variants_by_every_edit(counts)
+    assert 0 < sum(map(len, gathered)) <= 20
+
+
 def test_ties_chains_and_odd_rows(spark):
     long = "abc" * 40_000
     records = [("x" * length, 5**length) for length in range(1, 8)]

@@ -24,6 +24,8 @@ LETTER_RUN = "[A-Za-zÀ-ÿ]+"
 # A tile takes up to so many times a branch's intended size in words of the trie, and in words that search it.
 _MEMBERS_PER_TILE, _SEEKERS_PER_TILE = 2, 4
 _SAMPLED_PER_BRANCH = 32
+# The driver holds about 8 MB of sampled paths at most. A thinner sample only makes the branches less even.
+MOST_SAMPLED_PATHS = 1 << 20
 
 
 def letter_runs(docs: DataFrame) -> DataFrame:
@@ -48,7 +50,7 @@ def _placed(words: DataFrame, branch_words: int) -> DataFrame:
     def path_of(texts: pa.Array) -> pa.Array:
         return pa.array(Spellings(texts).paths)
 
-    one_in = ceil(branch_words / _SAMPLED_PER_BRANCH)
+    one_in = ceil(max(branch_words / _SAMPLED_PER_BRANCH, words.count() / MOST_SAMPLED_PATHS))
     sample = words.where(F.pmod(F.xxhash64("word"), F.lit(one_in)) == 0).select(path_of("word")).toArrow()
     step = ceil(branch_words / one_in)
     bounds = np.unique(np.sort(sample.column(0).to_numpy())[step::step])
