@@ -16,7 +16,7 @@ from trayline.facts.devices import DEVICE_STATES, device_state
 from trayline.facts.events import EVENTS, fact_events
 from trayline.facts.session_orders import SESSION_ORDERS, index_pending_orders, orders_of_sessions
 from trayline.operators import probing
-from trayline.operators.probing import concerning
+from trayline.operators.probing import BatchKeys, concerning
 from trayline.operators.skew import broadcast_if_few
 from trayline.plans.features import TRANSACTIONS, WEATHER
 from trayline.plans.orders import load_orders
@@ -94,6 +94,29 @@ def test_an_upsert_with_too_many_matches_to_broadcast_shuffles_no_other_row(unbr
     assert shuffled(320_000, 20_000) < 1.05 * shuffled(20_000, 20_000) < shuffled(20_000, 0)
 
 
+@pytest.mark.parametrize("key_bytes", [-1, probing.KEY_BROADCAST_BYTES])
+def test_merges_read_only_the_keys_of_folders_without_a_match(spark, warehouse, monkeypatch, key_bytes):
+    monkeypatch.setattr(probing, "KEY_BROADCAST_BYTES", key_bytes)
+    notes = partial(frame, spark, "code string, note string, day int")
+    table = warehouse[TableSpec("notes", ("code",), ("day",))]
+    table.append(notes([("old", "first", 1), *((code, "first", 2) for code in ("a", "b", "c", None))]))
+    # Spoilt for the test: reading the old day's notes fails, while its keys are intact.
+    (old,) = Path(table.path.removeprefix("file:")).glob("*/day=1/*.parquet")
+    column, content = pq.read_metadata(old).row_group(0).column(1), bytearray(old.read_bytes())
+    content[column.data_page_offset : column.data_page_offset + 8] = bytes(8)
+    old.write_bytes(content)
+    old.with_name(f".{old.name}.crc").unlink(missing_ok=True)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        table.read().collect()
+
+    table.upsert(notes([(None, "upserted", 2), ("new", "upserted", 3)]))
+    table.update(notes([("a", "updated", 2), ("b", "first", 2)]).drop("day"))
+    table.replace_keys(BatchKeys(replacement := notes([("c", "replaced", 3)]), ["code"]), replacement)
+    assert by_key(table.read().where("day > 1"), "code", "note") == {
+        None: "upserted", "new": "upserted", "a": "updated", "b": "first", "c": "replaced"
+    }
+
+
 def test_the_bloom_filter_passes_on_only_equal_keys_and_leaves_the_session_alone(unbroadcast, tmp_path):
     pairs = partial(frame, unbroadcast, "a string, b string")
     pairs([("x", None), (None, "x"), (None, None), ("x", "")]).write.parquet(str(tmp_path / "history"))

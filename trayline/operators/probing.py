@@ -63,8 +63,8 @@ class BatchKeys:
     """
 
     def __init__(self, batch: DataFrame, keys: Sequence[str], key_dates: Sequence[str] = ()):
-        self.keys, self._columns = list(keys), list(dict.fromkeys([*keys, *key_dates]))
-        distinct = batch.select(self._columns).distinct()
+        self.keys, self.columns = list(keys), list(dict.fromkeys([*keys, *key_dates]))
+        distinct = batch.select(self.columns).distinct()
         self._hashed, measures = materialize_measured(
             distinct.withColumn("_wanted_hash", F.xxhash64(*keys)),
             key_count=F.count("*"),
@@ -101,7 +101,7 @@ class BatchKeys:
 
     def unstored(self, batch: DataFrame, history: DataFrame) -> DataFrame:
         """The rows of the ``batch`` whose key is not in ``history``."""
-        return unseen(batch, self._hinted(self.among(history.select(self._columns)).distinct()), self.keys)
+        return unseen(batch, self._hinted(self.among(history.select(self.columns)).distinct()), self.keys)
 
 
 def concerning(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

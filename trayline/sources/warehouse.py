@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from trayline.operators import merge
-from trayline.operators.probing import BatchKeys, concerning
+from trayline.operators.probing import BatchKeys
 from trayline.operators.reshape import no_rows, union_all
 from trayline.operators.skew import BROADCAST_BYTES, broadcast_bytes, broadcast_if_few
 from trayline.session import cached, materialize, materialize_measured, run_concurrently, scratch_folder, tune
@@ -42,18 +42,20 @@ def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _except_at(rows: DataFrame, positions: DataFrame, position_bytes: int) -> DataFrame:
-    """The ``rows`` that are at none of the ``positions``, filtered where they are read if at all possible.
+def _split_at(rows: DataFrame, positions: DataFrame, position_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` at the ``positions`` and the others, told apart where they are read if at all possible.
 
     Positions too many to broadcast are packed into a bit mask for each run of 64 rows. A large merge mostly
     meets rows that were written together, so the masks are far fewer. If they too are many, rows are shuffled.
     """
     if position_bytes <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(positions), _POSITION, "left_anti")
-    run, bit = "shiftright(_row_index, 6)", "shiftleft(1L, int(_row_index & 63))"
-    masks = positions.groupBy("_file", F.expr(run)).agg(F.expr(f"bit_or({bit})")).toDF("_of_file", "_run", "_mask")
-    is_masked = F.expr(f"_file = _of_file AND {run} = _run AND (_mask & {bit}) <> 0")
-    return rows.join(broadcast_if_few(materialize(masks), BROADCAST_BYTES), is_masked, "left_anti")
+        marks, is_marked = F.broadcast(positions), _POSITION
+    else:
+        run, bit = "shiftright(_row_index, 6)", "shiftleft(1L, int(_row_index & 63))"
+        masks = positions.groupBy("_file", F.expr(run)).agg(F.expr(f"bit_or({bit})")).toDF("_of_file", "_run", "_mask")
+        marks = broadcast_if_few(materialize(masks), BROADCAST_BYTES)
+        is_marked = F.expr(f"_file = _of_file AND {run} = _run AND (_mask & {bit}) <> 0")
+    return rows.join(marks, is_marked, "left_semi"), rows.join(marks, is_marked, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -168,7 +170,7 @@ class Table:
         policy = replace(policy, rules={**policy.rules, STORED_AT: merge.keep})
         with cached(rows):
             return self._swap(
-                BatchKeys(rows, self.spec.keys, self.spec.key_dates).among,
+                BatchKeys(rows, self.spec.keys, self.spec.key_dates),
                 lambda stored: derive(merge.upsert(stored, self._stamped(rows), self.spec.keys, policy)),
             )
 
@@ -181,18 +183,18 @@ class Table:
     ) -> DataFrame:
         """Apply the columns of ``changes`` to the stored rows with the same ``keys``, where that changes them."""
         keys = keys or self.spec.keys
-
-        def affected(stored: DataFrame) -> DataFrame:
-            return merge.outdated(concerning(stored, changes, keys), changes, keys, policy)
-
         with cached(changes):
-            return self._swap(affected, lambda stored: derive(merge.update(stored, changes, keys, policy)))
+            return self._swap(
+                BatchKeys(changes, keys),
+                lambda stored: derive(merge.update(stored, changes, keys, policy)),
+                only=lambda stored: merge.outdated(stored, changes, keys, policy),
+            )
 
     def replace_keys(self, wanted: BatchKeys, rows: DataFrame) -> DataFrame:
         """Swap the stored rows that have a ``wanted`` key for ``rows``."""
         if not self.exists:
             return self.append(rows)
-        return self._swap(wanted.among, lambda _: self._stamped(rows))
+        return self._swap(wanted, lambda _: self._stamped(rows))
 
     def replace_where(self, condition: Column, rows: DataFrame) -> DataFrame:
         """Swap the stored rows that meet ``condition`` for those of ``rows`` that do, even if none do."""
@@ -222,16 +224,27 @@ class Table:
         recent = {folder for folder, written in current.folders.items() if written > version}
         self._write(self._scan(current.schema, recent).hint("rebalance"), current.without(recent))
 
-    def _swap(self, affected: Transform, change: Transform) -> DataFrame:
-        """Replace the rows picked by ``affected`` with their ``change``. Their folders' other rows are only copied."""
+    def _swap(self, wanted: BatchKeys, change: Transform, only: Transform | None = None) -> DataFrame:
+        """Replace the rows with a ``wanted`` key, or ``only`` some of them, with their ``change``.
+
+        The search reads just the key columns of the history. Whole rows are read in the folders that
+        hold a match, whose other rows are copied.
+        """
         current = self._current()
-        picked = affected(self._located(current))
-        size = broadcast_bytes(picked.select(*_POSITION))
-        picked, measures = materialize_measured(picked, folders=F.collect_set("_folder"), size=size)
-        base, positions = current.without(set(map(unquote, measures["folders"]))), picked.select(*_POSITION)
-        copied = _except_at(self._located(current.without(base.folders)), positions, measures["size"])
+        stored_keys = self._located(current).select(*wanted.columns, "_folder", *_POSITION)
+        base, picked, copied = self._take_out(current, wanted.among(stored_keys))
+        if only:
+            base, picked, copied = self._take_out(current, only(picked))
         return self._write(change(picked.select(current.schema.names)), base, copied.select(current.schema.names))
 
+    def _take_out(self, version: _Version, found: DataFrame) -> tuple[_Version, DataFrame, DataFrame]:
+        """The ``version`` without the folders of the ``found`` positions, the rows there, and those folders' others."""
+        found, size = found.select("_folder", *_POSITION), broadcast_bytes(found.select(*_POSITION))
+        found, measures = materialize_measured(found, folders=F.collect_set("_folder"), size=size)
+        base = version.without(set(map(unquote, measures["folders"])))
+        touched = self._located(version.without(base.folders))
+        return base, *_split_at(touched, found.select(*_POSITION), measures["size"])
+
     def superseded(self) -> list[str]:
         """The folders that later writes replaced or that a stopped write left. A write under way is not among them."""
         present = self._data_folders("batch=*")
