@@ -95,7 +95,7 @@ def test_an_upsert_with_too_many_matches_to_broadcast_shuffles_no_other_row(unbr
 
 
 @pytest.mark.parametrize("key_bytes", [-1, probing.KEY_BROADCAST_BYTES])
-def test_merges_read_only_the_keys_of_folders_without_a_match(spark, warehouse, monkeypatch, key_bytes):
+def test_merges_and_lookups_read_only_the_keys_of_folders_without_a_match(spark, warehouse, monkeypatch, key_bytes):
     monkeypatch.setattr(probing, "KEY_BROADCAST_BYTES", key_bytes)
     notes = partial(frame, spark, "code string, note string, day int")
     table = warehouse[TableSpec("notes", ("code",), ("day",))]
@@ -115,6 +115,8 @@ def test_merges_read_only_the_keys_of_folders_without_a_match(spark, warehouse,
     assert by_key(table.read().where("day > 1"), "code", "note") == {
         None: "upserted", "new": "upserted", "a": "updated", "b": "first", "c": "replaced"
     }
+    assert rows(table.lookup(BatchKeys(replacement, ["code"]))) == [("c", "replaced", 3)]
+    assert table.lookup(BatchKeys(notes([]), ["code"])).isEmpty()
 
 
 def test_the_bloom_filter_passes_on_only_equal_keys_and_leaves_the_session_alone(unbroadcast, tmp_path):

@@ -16,7 +16,7 @@ from trayline.functions.text import non_blank
 from trayline.functions.times import dateid, epoch_date, iso_date, local_time
 from trayline.jobs import job
 from trayline.operators.merge import Policy, fill, keep, newer_wins
-from trayline.operators.probing import concerning
+from trayline.operators.probing import BatchKeys, concerning
 from trayline.operators.ranking import latest_by_key
 from trayline.operators.skew import as_lookup
 from trayline.session import cached
@@ -130,6 +130,11 @@ def stored_orders(warehouse: Warehouse) -> DataFrame:
     return warehouse[ORDERS].read().where(f"sourceid = {FROM_DOCUMENTS}")
 
 
+def orders_stored_from(warehouse: Warehouse, order_docs: DataFrame) -> DataFrame:
+    """The :func:`stored_orders` that came from the hour folders of ``order_docs``, in whichever run."""
+    return warehouse[ORDERS].lookup(BatchKeys(order_docs, ["bronze_folderpath"])).where(f"sourceid = {FROM_DOCUMENTS}")
+
+
 def order_types(orders: DataFrame) -> DataFrame:
     """The order types seen on each kiosk, under the label of the newest order, which is ``labelled_by``."""
     typed = orders.where("kioskid <> '' AND ordertypeid IS NOT NULL")

@@ -64,7 +64,8 @@ def load_refunds(warehouse: Warehouse, order_docs: DataFrame, loaded: DataFrame)
     named = concerning(table.read(), arrived, ORDER_KEY).select(*_REFUNDED_ORDER)
     order_ids = BatchKeys(named.union(loaded.select(*_REFUNDED_ORDER)), _REFUNDED_ORDER)
     deliveries = concerning(table.read(), order_ids.among(table.read()), ORDER_KEY)
-    headers = order_ids.among(warehouse[ORDERS].read())
+    judged_by = dict.fromkeys([*ORDER_KEY, *_REFUNDED_ORDER, "numberofpayments", "paymentstatus"])
+    headers = order_ids.among(warehouse[ORDERS].read().select(*judged_by))
     kept = materialize(paid_refunds(deliveries, headers))
     warehouse[REFUNDS].insert_new(kept)
     warehouse[ORDERS].update(status_changes(headers, kept))

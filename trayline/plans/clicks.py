@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from trayline.dimensions.organizations import locations
 from trayline.facts.clicks import CLICK_SESSION, CLICKS, discover_actions, first_orders, resolved_clicks
 from trayline.facts.events import EVENT_KEY
-from trayline.facts.orders import ORDERS, order_headers, placed_orders, stored_orders
+from trayline.facts.orders import ORDERS, order_headers, orders_stored_from, placed_orders, stored_orders
 from trayline.facts.session_orders import index_orders
 from trayline.jobs import job
-from trayline.operators.probing import concerning
 from trayline.quality.click_backfill import backfill_clicks
 from trayline.session import run_concurrently
 from trayline.sources.bookkeeping import FolderRegistry
@@ -38,7 +37,7 @@ def load_clicks(
     def store_orders(docs: DataFrame) -> None:
         warehouse[ORDERS].insert_new(order_headers(placed_orders(docs, sites)).withColumns(this_run))
         # Read back by folder, the headers include those that a stopped run or the order load has stored.
-        index_orders(warehouse, concerning(stored_orders(warehouse), docs, ["bronze_folderpath"]))
+        index_orders(warehouse, orders_stored_from(warehouse, docs))
 
     def load(docs: DataFrame, events: DataFrame) -> None:
         steps = [partial(discover_actions, warehouse, events), partial(store_orders, docs)]

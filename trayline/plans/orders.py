@@ -54,14 +54,16 @@ def _complete_lines(warehouse: Warehouse, events: DataFrame) -> None:
     # Before the first order load, the table can hold only placeholders.
     if warehouse[LINES].exists and "itemsessionid" in warehouse[LINES].read().columns:
         sessions = BatchKeys(arrived, SESSION_KEY)
-        lines.revise_stored_behaviour(warehouse, sessions.among(stored_lines(warehouse)), sessions.among(table.read()))
+        line_keys = stored_lines(warehouse).select(*dict.fromkeys([*LINE_KEY, *SESSION_KEY, "itemsessionid"]))
+        lines.revise_stored_behaviour(warehouse, sessions.among(line_keys), sessions.among(table.read()))
 
 
 def _load_headers(warehouse: Warehouse, docs: DataFrame, sites: DataFrame, run_number: int) -> None:
     """Append the unseen orders with their page times, test and order-type key."""
     table, headers = warehouse[ORDERS], orders.order_headers(placed_orders(docs, sites))
     if table.exists:
-        headers = unseen(headers, concerning(table.read(), orders.order_deliveries(docs), ORDER_KEY), ORDER_KEY)
+        stored = concerning(table.read().select(*ORDER_KEY), orders.order_deliveries(docs), ORDER_KEY)
+        headers = unseen(headers, stored, ORDER_KEY)
     headers = materialize(headers.withColumn("loaded_in_run", F.lit(run_number)))
     lookups = [
         partial(timings.stored_pages, warehouse, headers),
@@ -112,7 +114,7 @@ def load_order_facts(warehouse: Warehouse, feeds: Feeds) -> None:
         completions = (partial(complete, warehouse, events) for complete in (_complete_headers, _complete_lines))
         run_concurrently(warehouse.spark, completions)
         _load_headers(warehouse, docs, sites, registry.run_number)
-        loaded = materialize(concerning(stored_orders(warehouse), docs, ["bronze_folderpath"]))
+        loaded = materialize(orders.orders_stored_from(warehouse, docs))
         dependents = [
             partial(_load_children, warehouse, docs, loaded, sites),
             partial(_load_checked_refunds, warehouse, docs, loaded),

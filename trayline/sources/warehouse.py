@@ -138,6 +138,11 @@ class Table:
         """The rows, or no rows in the shape of ``template`` before the first write."""
         return self.read() if self.exists else template.limit(0)
 
+    def lookup(self, wanted: BatchKeys) -> DataFrame:
+        """The rows that have a ``wanted`` key. Of the folders without one, only the key columns are read."""
+        _, found, _ = self._search(self._current(), wanted)
+        return found.drop("_folder", *_POSITION)
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
         return self._write(self._stamped(rows), _Version(self.version, StructType(), {}))
@@ -231,12 +236,15 @@ class Table:
         hold a match, whose other rows are copied.
         """
         current = self._current()
-        stored_keys = self._located(current).select(*wanted.columns, "_folder", *_POSITION)
-        base, picked, copied = self._take_out(current, wanted.among(stored_keys))
+        base, picked, copied = self._search(current, wanted)
         if only:
             base, picked, copied = self._take_out(current, only(picked))
         return self._write(change(picked.select(current.schema.names)), base, copied.select(current.schema.names))
 
+    def _search(self, version: _Version, wanted: BatchKeys) -> tuple[_Version, DataFrame, DataFrame]:
+        stored_keys = self._located(version).select(*wanted.columns, "_folder", *_POSITION)
+        return self._take_out(version, wanted.among(stored_keys))
+
     def _take_out(self, version: _Version, found: DataFrame) -> tuple[_Version, DataFrame, DataFrame]:
         """The ``version`` without the folders of the ``found`` positions, the rows there, and those folders' others."""
         found, size = found.select("_folder", *_POSITION), broadcast_bytes(found.select(*_POSITION))
