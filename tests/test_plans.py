@@ -216,6 +216,15 @@ def test_a_narrow_export_replaces_only_its_own_slices(spark, make_feeds, warehou
     assert export(customers, 1, "loc-2").isEmpty()
 
 
+def test_an_export_stores_one_file_per_slice_and_lists_none_in_the_driver(spark, make_feeds, warehouse, stored_files):
+    docs = [order(day, businessdate=day, orderitems=[item("1")]) for day in ("2025-12-30", "2026-03-02")]
+    star = Star(spark, make_feeds(order_docs=docs, org_feed=[unit()]).folder, warehouse.folder)
+    exported = DATASETS[0].export(star, None, None)
+    assert rows(exported, "yyww") == ["2601", "2610"]
+    assert sum(path.is_file() and "training" in path.parts for path in stored_files()) == 2
+    assert not any("/training/" in path for path in exported.inputFiles())
+
+
 def test_rerunning_a_week_of_item_shares_leaves_the_others(run):
     def orders(line_count):
         lines = [item(str(number), categoryId="cat-1") for number in range(line_count)]

@@ -5,7 +5,7 @@ whose rows have changed, each as a further ``revision=`` folder there, because e
 removed. The table ``training_slices/<dataset>`` names the revision that counts.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -25,6 +25,7 @@ from trayline.operators.reshape import union_labelled
 from trayline.operators.skew import broadcast_if_few
 from trayline.reports.locations import location_profiles
 from trayline.session import map_concurrently, materialize
+from trayline.sources.slices import read_slices, write_slices
 from trayline.sources.warehouse import TableSpec, Warehouse
 from trayline.star import Star
 
@@ -80,8 +81,8 @@ class Dataset:
         rows = warehouse.spark.read.schema(schema).parquet(self.folder(warehouse)).where(scope)
         return matching(rows, broadcast_if_few(warehouse[self.slices].read().where(scope)), identity).drop(*identity)
 
-    def export(self, star: Star, tenant: str | None, week: str | None) -> DataFrame:
-        """Bring the slices of a tenant and week up to date in one write, and read their rows back."""
+    def export(self, star: Star, tenant: str | None, week: str | None, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """Bring the slices of a tenant and week up to date in one write, and read ``columns`` of their rows back."""
         scope = self._scope(tenant, week)
         rows, folder = materialize(self._sliced(star).where(scope)), self.folder(star.warehouse)
         revision = F.lit(f"{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}")
@@ -90,10 +91,9 @@ class Dataset:
 
         applies = {"location": self.per_location, "week": self.date}
         levels = [name for name in identity if applies.get(name, True)]
-        changed = matching(rows, current, identity).hint("rebalance", *levels)
-        changed.write.mode("append").partitionBy(*levels).parquet(folder)
+        write_slices(matching(rows, current, identity), folder, levels)
         star.warehouse[self.slices].replace_where(scope, slices)
-        return matching(star.spark.read.schema(rows.schema).parquet(folder).where(scope), current, identity)
+        return read_slices(slices.select(levels), folder, rows.drop(*levels).select(*columns).schema)
 
 
 DATASETS = (
@@ -127,9 +127,10 @@ def export_training_sets(
     star = Star(spark, source_dir, Warehouse(spark, warehouse_dir).folder)
     star.precompute("sites", "menu_items", "listings", "categories", "modifiers")
     star.precompute("orders", "lines", "line_modifiers", "offers", "weather")
-    written = map_concurrently(spark, lambda dataset: dataset.export(star, tenant, week), DATASETS)
-    slices = {dataset.name: rows.select(*_FOLDERS.values()) for dataset, rows in zip(DATASETS, written)}
-    return union_labelled(slices, "dataset").groupBy("dataset", *_FOLDERS.values()).agg(F.count("*").alias("row_count"))
+    keys = list(_FOLDERS.values())
+    written = map_concurrently(spark, lambda dataset: dataset.export(star, tenant, week, keys), DATASETS)
+    slices = {dataset.name: rows for dataset, rows in zip(DATASETS, written)}
+    return union_labelled(slices, "dataset").groupBy("dataset", *keys).agg(F.count("*").alias("row_count"))
 
 
 @job
