@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import documents, prose, with_clashes, words
 from tests.support import bag, by_key, duckdb_over, rows, stated
+from trayline.llm import passages
 from trayline.llm.passages import deal_passages
 from trayline.llm.substrings import passage_digests, remove_repeats
+from trayline.session import materialize
 
 
 def split(text):
@@ -67,6 +69,20 @@ def test_a_passage_in_every_document_is_spread_over_bounded_shards(spark):
     assert max(sizes) < 4 * 4000 and sum(sizes) < 3 * 600 * 140
 
 
+def test_the_copies_in_a_crowded_home_are_not_cut_into_windows(spark, monkeypatch):
+    def counted(step):
+        stored = materialize(step)
+        if {"anchor", "start"} <= set(stored.columns):
+            anchored.append(stored.count())
+        return stored
+
+    anchored, text = [], prose(200, 1)
+    monkeypatch.setattr(passages, "materialize", counted)
+    texts = [f"{prose(20, 2)} {text}", *[text, f"{text} {prose(20, 3)}"] * 100]
+    assert_as_by_every_window(spark, texts, 50, shard_words=4000)
+    assert len(anchored) == 2 and anchored[1] <= sum(len(split(one)) for one in set(texts))
+
+
 def test_odd_rows_long_texts_and_layout(spark):
     line, long = "one two\tthree x four", prose(60_000, 0)
     texts = [

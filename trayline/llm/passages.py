@@ -4,8 +4,9 @@ A window's anchor is the least hash of the short phrases in it, so equal windows
 neighbouring windows mostly share theirs. The place where an anchor first occurs is the home of all its
 windows. Only hashes are shuffled to find the homes, and only text whose anchor is in two documents moves.
 
-A much-used line can crowd a home with different passages. Those are anchored again by whole windows. Then
-the first occurrence alone needs indexing, and the later ones can be spread over any number of shards.
+Copies, or a much-used line in different passages, can crowd a home. A later copy of a passage then only has to
+meet the first, and the first copies are anchored again by whole windows. Either way the first occurrence alone
+needs indexing, and the later ones can be spread over any number of shards.
 """
 
 from collections.abc import Callable
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trayline.llm.batches import as_lists, as_structs, hash_all, offsets_of, owners_of, scramble, spans, split_words
+from trayline.operators.reshape import union_all
 from trayline.operators.skew import as_lookup, broadcast_if_few
 from trayline.session import materialize
 
@@ -62,7 +64,9 @@ def _homed(pieces: DataFrame, window: int, phrase: int) -> DataFrame:
         return anchor_runs(texts, window, phrase)
 
     pieces = pieces.select("doc_id", "text_hash", "offset", "text").withColumn("piece", F.xxhash64("text"))
-    runs = materialize(pieces.select(*_PIECE, F.inline(runs_of("text"))))
+    # Whole windows give a row for every word, so a passage that its document repeats is anchored only once.
+    anchored = pieces.select(*_PIECE, "text").distinct() if phrase == window else pieces
+    runs = materialize(anchored.select(*_PIECE, F.inline(runs_of("text"))))
     shared = runs.groupBy("anchor").agg(
         F.min("doc_id").alias("first"),
         F.max("doc_id").alias("last"),
@@ -90,6 +94,17 @@ def _homed(pieces: DataFrame, window: int, phrase: int) -> DataFrame:
     return materialize(passages.withColumn("offset", F.col("offset") + F.col("start")).drop("start"))
 
 
+def _rehomed(passages: DataFrame, window: int) -> DataFrame:
+    """New homes for crowded ``passages``. Only the first document with a passage has it cut into windows."""
+    texts = passages.groupBy("text", "words").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    texts = materialize(texts)
+    dated = passages.join(texts.select("text", "first"), "text")
+    copies = dated.where("doc_id > first").withColumn("indexed", F.lit(False))
+    originals = texts.where("first < last").selectExpr("first AS doc_id", "text", "words", "true AS indexed")
+    whole = union_all([copies, originals]).withColumns({"home": F.xxhash64("text"), "streamed": ~F.col("indexed")})
+    return _homed(dated.where("doc_id = first"), window, window).unionByName(whole.select(passages.columns))
+
+
 def _crowded_homes(passages: DataFrame, most_words: int) -> DataFrame:
     """The homes with more than ``most_words``, and the number of ``salts`` that would bring each below."""
     loads = passages.groupBy("home").agg(F.ceil(F.sum("words") / most_words).alias("salts"))
@@ -106,16 +121,16 @@ def _salted(passages: DataFrame, most_words: int) -> DataFrame:
 def deal_passages(docs: DataFrame, window: int, shard_words: int) -> DataFrame:
     """The passages of ``docs`` (doc_id, text_hash, text) that may share a window, in shards of about ``shard_words``.
 
-    A row has its document's keys, its ``offset`` there in words, its ``text`` and its ``shard``. Any window that
-    a document with a smaller id has too lies in a ``streamed`` passage, and in an ``indexed`` passage of such a
-    document in the same shard.
+    A row has its ``doc_id``, ``text`` and ``shard``, and if ``streamed`` also its document's ``text_hash`` and its
+    ``offset`` there in words. Any window that a document with a smaller id has too lies in a ``streamed`` passage,
+    and in an ``indexed`` passage of such a document in the same shard.
     """
     home_words = max(shard_words // 4, 1)
     passages = _homed(docs.withColumn("offset", F.lit(0)), window, max(window // _PHRASES_PER_WINDOW, 1))
     crowded = materialize(_crowded_homes(passages, home_words).select("home"))
     if not crowded.isEmpty():
         crowded = broadcast_if_few(crowded)
-        rehomed = _homed(passages.join(crowded, "home", "left_semi"), window, window)
+        rehomed = _rehomed(passages.join(crowded, "home", "left_semi"), window)
         passages = passages.join(crowded, "home", "left_anti").unionByName(_salted(rehomed, home_words))
     shards = ceil((passages.agg(F.sum("words")).first()[0] or 1) / shard_words)
     return passages.withColumn("shard", F.pmod("home", F.lit(shards))).drop("home", "words")
