@@ -1,6 +1,7 @@
 """The ordinal regression and the quality classifier. The junk and the insult are made up."""
 
 import math
+import os
 import re
 import string
 from collections import Counter
@@ -171,3 +172,8 @@ def test_flags_become_grades(spark):
     flags = [(1, 0, None), (2, 1, 1), (3, 1, 0), (4, 1, None), (5, None, 1)]
     labels = frame(spark, "doc_id long, quality int, toxic int", flags)
     assert by_key(grades_from_labels(labels), "doc_id", "grade") == {1: JUNK, 2: TOXIC, 3: CLEAN, 4: None, 5: None}
+
+
+def test_the_features_of_the_sample_stay_out_of_the_driver(rated, monkeypatch):
+    monkeypatch.setattr(quality, "fit_ordinal", lambda *_: os.getpid())
+    assert fit_quality_model(*rated, 3) not in (None, os.getpid())

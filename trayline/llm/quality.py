@@ -1,13 +1,14 @@
 """Grading documents with an ordinal regression on hashed text, and selecting the good ones.
 
 Features are hashed and texts are scored where they are read. Only the features of a bounded sample
-of rated documents are gathered for the fit.
+of rated documents are gathered for the fit, which runs in a task so that the driver never holds them.
 """
 
 import string
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,6 +105,12 @@ def fit_quality_model(
         found = hashed_features(texts)
         return as_structs(columns=as_lists(found.columns, found.counts), values=as_lists(found.values, found.counts))
 
+    def fit(gathered: pa.Table) -> pa.Table:
+        table = gathered.sort_by("draw")
+        rows = SparseRows(as_flat(table["columns"])[0], *as_flat(table["values"]))
+        model = fit_ordinal(rows, table["grade"].to_numpy(), n_grades, n_weights, penalty)
+        return pa.table({"model": [cloudpickle.dumps(model)]})
+
     texts = in_small_batches(docs).select("doc_id", "text")
     draw = F.xxhash64(F.lit(seed), "doc_id").alias("draw")
     known = ratings.where(F.col("grade").isin(*range(n_grades)))
@@ -116,9 +123,8 @@ def fit_quality_model(
     if not (sizes := sample.select("draw", F.size("columns")).collect()):
         return None
     fitting = local_rows(docs.sparkSession, "draw long", zip(_draws_within(sizes, sample_values)))
-    table = sample.join(F.broadcast(fitting), "draw", "left_semi").toArrow().sort_by("draw")
-    rows = SparseRows(as_flat(table["columns"])[0], *as_flat(table["values"]))
-    return fit_ordinal(rows, table["grade"].to_numpy(), n_grades, n_weights, penalty)
+    fitted = sample.join(F.broadcast(fitting), "draw", "left_semi").groupBy().applyInArrow(fit, "model binary")
+    return cloudpickle.loads(fitted.collect()[0].model)
 
 
 def score_quality(
