@@ -1,6 +1,7 @@
 """Streams that are stopped, resumed and fed late rows."""
 
 import json
+import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -210,6 +211,18 @@ def test_a_hot_events_copies_are_not_shuffled_to_the_state_store(spark, deliver,
     assert rows(distinct, "id") == ["1", "2"] and totals["shuffled_rows"] < 20
 
 
+def test_events_are_shuffled_whole_only_once(spark, deliver, warehouse, tmp_path):
+    payloads = [random.Random(number).randbytes(2000).hex() for number in range(300)]
+    inbox = deliver("device_events", *(event(f"A/{kind}", summary=text) for kind, text in enumerate(payloads)))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with task_totals(spark, tmp_path / "log") as totals:
+            distinct = loads.follow_distinct_events(spark, inbox, warehouse.folder)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert distinct.count() == len(payloads) and totals["shuffled_bytes"] < 1.5 * sum(map(len, payloads))
+
+
 def test_a_stream_merges_the_small_files_of_its_bucketed_table(spark, deliver, warehouse, monkeypatch):
     monkeypatch.setattr(bucketed, "MOST_SMALL_FILES_PER_BUCKET", 2)
     for first in (0, 20, 40):

@@ -8,13 +8,15 @@ from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trayline.facts.devices import HOURLY_PEAKS, RUNNING_PEAKS, peak_rows, stored_peaks
 from trayline.facts.events import EVENT_DATES, EVENT_KEY, with_event_dates, with_event_identity
 from trayline.facts.funnel import FUNNEL_KEY, FUNNEL_MILESTONES, FUNNELS, RUNNING_FUNNELS, funnel_milestones
 from trayline.jobs import job
 from trayline.operators.reshape import union_all
-from trayline.session import materialize
+from trayline.operators.skew import broadcast_if_few
+from trayline.session import materialize, materialize_measured
 from trayline.sources.bucketed import KEY_DIGEST, BucketedSpec
 from trayline.sources.warehouse import Warehouse
 from trayline.staging.events import kiosk_events
@@ -49,10 +51,17 @@ def with_first_sightings(events: DataFrame, state_seconds: int) -> DataFrame:
 
 
 def append_distinct_events(warehouse: Warehouse, batch: DataFrame, _number: int) -> None:
-    """Append the first delivery of each newly sighted event, unless the table has it from longer ago."""
-    batch = materialize(batch)
-    sighted = batch.where("is_sighting IS NULL").join(batch.where("is_sighting"), list(KEY_DIGEST), "left_semi")
-    if not sighted.isEmpty() or not warehouse[DISTINCT_EVENTS].exists:
+    """Append the first delivery of each newly sighted event, unless the table has it from longer ago.
+
+    Nearly all keys of a batch are new. The few others are found by their digests and left out where the
+    deliveries are read, so that whole rows are shuffled only once, into the table's buckets.
+    """
+    sightings = F.count("is_sighting")
+    batch, measures = materialize_measured(batch, sightings=sightings)
+    if measures.get("sightings") or not warehouse[DISTINCT_EVENTS].exists:
+        keys = batch.groupBy(*KEY_DIGEST).agg(sightings.alias("sightings"))
+        repeats = broadcast_if_few(materialize(keys.where("sightings = 0").select(*KEY_DIGEST)))
+        sighted = batch.where("is_sighting IS NULL").join(repeats, list(KEY_DIGEST), "left_anti")
         warehouse[DISTINCT_EVENTS].insert_first(sighted.drop("is_sighting", *KEY_DIGEST), ["bronze_folderpath", "id"])
 
 
