@@ -23,7 +23,7 @@ from trayline.operators.merge import Policy, newer_wins, unseen
 from trayline.operators.probing import BatchKeys, concerning, dates_of
 from trayline.operators.reshape import union_all
 from trayline.quality.validation import require_parents, require_unique
-from trayline.session import materialize, run_concurrently
+from trayline.session import materialize, materialize_all, run_concurrently
 from trayline.sources.bookkeeping import FolderRegistry, advance_marks
 from trayline.sources.feeds import Feeds
 from trayline.sources.warehouse import TableSpec, Warehouse
@@ -38,13 +38,20 @@ _CHILDREN = (LINES, LINE_MODIFIERS, PAYMENTS)
 
 def _complete_headers(warehouse: Warehouse, events: DataFrame) -> None:
     """Store the sessions' page times and tests, and fill in what stored headers lack of them."""
-    pages, tests = materialize(timings.session_pages(events)), materialize(orders.experiment_assignments(events))
-    timings.load_session_pages(warehouse, pages)
+    pages, tests = materialize_all(timings.session_pages(events), orders.experiment_assignments(events))
     dated = tests.withColumn("received_date", epoch_date("assigned_by.syscosmosts"))
-    warehouse[SESSION_EXPERIMENTS].upsert(dated, newer_wins("assigned_by"))
-    if warehouse[ORDERS].exists:
-        timings.fill_stored_timings(warehouse[ORDERS], pages)
-        orders.fill_stored_experiments(warehouse[ORDERS], tests)
+
+    def fill_stored_headers() -> None:
+        if warehouse[ORDERS].exists:
+            timings.fill_stored_timings(warehouse[ORDERS], pages)
+            orders.fill_stored_experiments(warehouse[ORDERS], tests)
+
+    merges = [
+        fill_stored_headers,
+        partial(timings.load_session_pages, warehouse, pages),
+        partial(warehouse[SESSION_EXPERIMENTS].upsert, dated, newer_wins("assigned_by")),
+    ]
+    run_concurrently(warehouse.spark, merges)
 
 
 def _complete_lines(warehouse: Warehouse, events: DataFrame) -> None:
@@ -58,20 +65,24 @@ def _complete_lines(warehouse: Warehouse, events: DataFrame) -> None:
         lines.revise_stored_behaviour(warehouse, sessions.among(line_keys), sessions.among(table.read()))
 
 
-def _load_headers(warehouse: Warehouse, docs: DataFrame, sites: DataFrame, run_number: int) -> None:
-    """Append the unseen orders with their page times, test and order-type key."""
+def _unseen_headers(warehouse: Warehouse, docs: DataFrame, sites: DataFrame, run_number: int) -> DataFrame:
+    """The headers that are not stored yet. Completing stored ones changes no key, so this need not wait for that."""
     table, headers = warehouse[ORDERS], orders.order_headers(placed_orders(docs, sites))
     if table.exists:
         stored = concerning(table.read().select(*ORDER_KEY), orders.order_deliveries(docs), ORDER_KEY)
         headers = unseen(headers, stored, ORDER_KEY)
-    headers = materialize(headers.withColumn("loaded_in_run", F.lit(run_number)))
+    return materialize(headers.withColumn("loaded_in_run", F.lit(run_number)))
+
+
+def _load_headers(warehouse: Warehouse, headers: DataFrame) -> None:
+    """Append new ``headers`` with their page times, test and order-type key."""
     lookups = [
         partial(timings.stored_pages, warehouse, headers),
         partial(concerning, warehouse[SESSION_EXPERIMENTS].read(), headers, SESSION_EXPERIMENTS.keys),
         partial(orders.extend_order_types, warehouse, headers),
     ]
     pages, tests, types = run_concurrently(warehouse.spark, lookups)
-    table.append(
+    warehouse[ORDERS].append(
         timings.with_page_timings(headers, pages)
         .join(tests.drop("assigned_by", "received_date"), "ordersessionid", "left")
         .join(types.drop("ordertypelabel"), list(ORDER_TYPES.keys), "left")
@@ -112,8 +123,8 @@ def load_order_facts(warehouse: Warehouse, feeds: Feeds) -> None:
 
     def load(docs: DataFrame, events: DataFrame) -> None:
         completions = (partial(complete, warehouse, events) for complete in (_complete_headers, _complete_lines))
-        run_concurrently(warehouse.spark, completions)
-        _load_headers(warehouse, docs, sites, registry.run_number)
+        first_steps = [partial(_unseen_headers, warehouse, docs, sites, registry.run_number), *completions]
+        _load_headers(warehouse, run_concurrently(warehouse.spark, first_steps)[0])
         loaded = materialize(orders.orders_stored_from(warehouse, docs))
         dependents = [
             partial(_load_children, warehouse, docs, loaded, sites),
